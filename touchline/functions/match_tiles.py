@@ -1,0 +1,69 @@
+"""The closest provider rows for the players of one bounded tile, by name and club."""
+
+import numpy as np
+import pyarrow as pa
+
+from touchline.functions.batched import ship_with_tasks
+from touchline.functions.similarity import common_length_table, measure_texts, partial_ratios, ratio_of, text_lengths
+
+ship_with_tasks(__name__)
+
+NAME_WEIGHT = 0.7
+CLUB_WEIGHT = 0.3
+
+WINNER_SCHEMA = "player_id BIGINT, name_ratio DOUBLE, club_ratio DOUBLE, row_id BIGINT"
+_NO_WINNERS = pa.schema({"player_id": "int64", "name_ratio": "double", "club_ratio": "double", "row_id": "int64"})
+
+# Covers single-precision bounds and the rounding of scores, so that no possible winner is cut.
+_SLACK = 1e-3
+
+
+def _ceiling(common: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The ratio or slightly more, in single precision; the tiny terms make two empty texts equal."""
+    return (np.float32(200) * common + np.float32(1e-4)) / (total + np.float32(1e-6))
+
+
+def _club_ceilings(clubs: pa.Array, other_clubs: pa.Array) -> np.ndarray:
+    """No window shares more with the shorter text than the whole longer one does, nor is shorter than what it shares."""
+    left, right = (texts.fill_null("").to_numpy(False) for texts in (clubs, other_clubs))
+    common = common_length_table(left, right).astype(np.float32)
+    shorter = np.minimum.outer(*(text_lengths(texts).astype(np.float32) for texts in (left, right)))
+    return _ceiling(common, shorter + common)
+
+
+def tile_winners(players: pa.Table, candidates: pa.Table) -> pa.Table:
+    """For each player, the candidates that score best in this tile, if they can reach the player's ``floor``.
+
+    Cheap upper bounds come first. The costly club similarity is only computed where the bound reaches a known score.
+    """
+    if not players.num_rows or not candidates.num_rows:
+        return _NO_WINNERS.empty_table()
+    names, matches = players["name"].to_numpy(), candidates["match"].to_numpy()
+    clubs, match_clubs = (
+        column.combine_chunks().dictionary_encode("encode") for column in (players["club"], candidates["match_club"])
+    )
+    club_of, match_club_of = clubs.indices.to_numpy(), match_clubs.indices.to_numpy()
+    name_lengths, match_lengths = text_lengths(names), text_lengths(matches)
+    common = common_length_table(names, matches)
+
+    def measure(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        name_ratio = ratio_of(common[rows, columns], name_lengths[rows] + match_lengths[columns])
+        pairs, pair_of = np.unique(club_of[rows] * len(matches) + match_club_of[columns], return_inverse=True)
+        left, right = clubs.dictionary.take(pairs // len(matches)), match_clubs.dictionary.take(pairs % len(matches))
+        club_ratio = measure_texts(partial_ratios, left, right)[pair_of]
+        return name_ratio, club_ratio, name_ratio * NAME_WEIGHT + club_ratio * CLUB_WEIGHT
+
+    totals = np.add.outer(name_lengths.astype(np.float32), match_lengths.astype(np.float32))
+    ceilings = NAME_WEIGHT * _ceiling(common.astype(np.float32), totals)
+    ceilings += CLUB_WEIGHT * _club_ceilings(clubs.dictionary, match_clubs.dictionary).take(match_club_of, axis=1)[club_of]
+
+    *_, promising = measure(np.arange(len(names)), ceilings.argmax(axis=1))
+    floors = np.maximum(players["floor"].to_numpy(), promising)
+    rows, columns = np.nonzero(ceilings >= (floors - _SLACK).astype(np.float32)[:, None])
+    name_ratio, club_ratio, scores = measure(rows, columns)
+    np.maximum.at(floors, rows, scores)
+    best = scores >= floors[rows] - _SLACK
+
+    key = {"player_id": players["player_id"].take(rows[best]), "name_ratio": name_ratio[best], "club_ratio": club_ratio[best]}
+    winners = pa.table({**key, "row_id": candidates["row_id"].take(columns[best])})
+    return winners.group_by(list(key), use_threads=False).aggregate([("row_id", "min")]).rename_columns([*key, "row_id"])

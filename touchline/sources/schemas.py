@@ -1,0 +1,119 @@
+"""Declared columns of the stored tables. Reading with them skips schema inference, and absent columns come as null."""
+
+from collections.abc import Mapping
+
+from touchline.domain import EXPECTED_GOALS
+
+Columns = Mapping[str, str]
+
+
+def ddl(columns: Columns) -> str:
+    """The schema text that Spark's readers take."""
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+
+
+def _typed(sql_type: str, names: str) -> dict[str, str]:
+    return dict.fromkeys(names.split(), sql_type)
+
+
+# The season file's own header, and the name of each cell once it is stored.
+SEASON_FILE_HEADER = {
+    "Player": "player",
+    "Nation": "nation",
+    "Pos": "pos",
+    "Squad": "squad",
+    "Comp": "comp",
+    "Age": "age",
+    "Born": "born",
+    "MP": "mp",
+    "Min": "mins",
+    "90s": "n90s",
+    "Gls": "gls",
+    "Ast": "ast",
+    "Sh": "sh",
+    "SoT": "sot",
+    "Int": "intc",
+    "TklW": "tklw",
+    "CrdY": "crdy",
+    "CrdR": "crdr",
+    "Fls": "fls",
+    "Fld": "fld",
+    "Crs": "crs",
+    "Mn/MP": "mn_mp",
+    "+/-": "plus_minus",
+    "PPM": "ppm",
+}
+
+TABLES: dict[str, Columns] = {
+    "dim_team": {"team_id": "BIGINT", **_typed("STRING", "team_name competition")},
+    "dim_player": {
+        "player_id": "BIGINT",
+        **_typed("STRING", "player_name nation position"),
+        "birth_year": "INT",
+        "age": "STRING",
+        "team_id": "BIGINT",
+        **_typed("STRING", "position_detail market_value"),
+    },
+    "fact_stats": {
+        **_typed("BIGINT", "stat_id player_id matches_played minutes"),
+        "nineties": "DOUBLE",
+        **_typed("BIGINT", "goals assists shots shots_on_target interceptions tackles_won"),
+        **_typed("BIGINT", "yellow_cards red_cards fouls_committed fouls_drawn"),
+        **_typed("DOUBLE", "min_per_match plus_minus points_per_match"),
+        "crosses": "BIGINT",
+        **dict.fromkeys(EXPECTED_GOALS, "DOUBLE"),
+    },
+    "team_points": {"team_name": "STRING", "points": "BIGINT"},
+    "scorecards": {
+        "term_id": "BIGINT",
+        **_typed("STRING", "scorecard role_code metric"),
+        **_typed("DOUBLE", "cap weight"),
+    },
+    "season_export": {"line_no": "BIGINT", **dict.fromkeys(SEASON_FILE_HEADER.values(), "STRING")},
+    "stat_families": {
+        "row_id": "BIGINT",
+        **_typed("STRING", "stat_type league season team player pos age"),
+        "playing_time": "STRUCT<mp BIGINT, mins BIGINT, n90s DOUBLE>",
+        "performance": f"STRUCT<{ddl(_typed('BIGINT', 'gls ast crdy crdr intc tklw fls fld crs'))}>",
+        "standard": "STRUCT<sh BIGINT, sot BIGINT>",
+    },
+    "xg_feed": {
+        "row_id": "BIGINT",
+        "fetched_at": "TIMESTAMP_NTZ",
+        **_typed("STRING", "league season team player position"),
+        **_typed("BIGINT", "minutes goals"),
+        **_typed("DOUBLE", "xg xa npxg np_xg np_goals npg xg_buildup xgbuildup"),
+    },
+    "site_pages": {
+        "fetch_id": "BIGINT",
+        "fetched_at": "TIMESTAMP_NTZ",
+        **_typed("STRING", "page_kind page_key"),
+        "http_status": "INT",
+        "html": "STRING",
+    },
+    "photo_files": {"file_name": "STRING", "size_bytes": "BIGINT", "modified_at": "TIMESTAMP_NTZ"},
+    "name_rules": {"rule_id": "BIGINT", **_typed("STRING", "rule_kind player_name other_name")},
+    "scout_requests": {"request_id": "BIGINT", "query_text": "STRING", "top_n": "INT", "include_seniors": "BOOLEAN"},
+}
+
+# The flat file of an earlier season.
+PRIOR_SEASON_FILE: Columns = {
+    "row_id": "BIGINT",
+    **_typed("STRING", "competition team_name player_name position age"),
+    **_typed("BIGINT", "matches_played minutes"),
+    "nineties": "DOUBLE",
+    **_typed("BIGINT", "goals assists yellow_cards red_cards interceptions tackles_won"),
+    **_typed("BIGINT", "fouls_committed fouls_drawn crosses shots shots_on_target"),
+}
+
+# A card of the web showcase; each of its statistics has a label, a display value and a percentile.
+CARD: Columns = {
+    "rank": "BIGINT",
+    "name": "STRING",
+    "age": "INT",
+    **_typed("STRING", "pos team league"),
+    "score": "DOUBLE",
+    "photo": "STRING",
+    **_typed("DOUBLE", "raw_score reliability club_coef age_bonus"),
+    "stats": "ARRAY<STRUCT<l STRING, v STRING, p INT>>",
+}
