@@ -1,0 +1,429 @@
+"""The linking jobs by brute force: every pair is compared, and pages are parsed into trees by the standard library."""
+
+import math
+import unicodedata
+from collections import defaultdict
+from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
+from functools import cache
+from html.parser import HTMLParser
+from xml.etree.ElementTree import Element, SubElement
+
+import numpy as np
+import pandas as pd
+
+from tests.support.compare import by, pick, sql_rows
+from touchline.plans import backtest_sql, enrichment_sql, exports_sql, ingest_sql, profiles_sql, scores_sql
+from touchline.plans.shared_sql import over_tables
+
+MEASURES = ("xg", "xa", "npxg", "np_goals", "xg_buildup")
+SCOPES = ("ALL", "FW", "MF", "DF")
+
+
+def rounded(value: float, decimals: int, mode: str = ROUND_HALF_UP) -> float:
+    return float(Decimal(repr(value)).quantize(Decimal(1).scaleb(-decimals), mode))
+
+
+def common_length(a: str, b: str) -> int:
+    previous = [0] * (len(b) + 1)
+    for letter in a:
+        current = [0]
+        for index, other in enumerate(b):
+            current.append(previous[index] + 1 if letter == other else max(previous[index + 1], current[-1]))
+        previous = current
+    return previous[-1]
+
+
+@cache
+def ratio(a: str, b: str) -> float:
+    return 200 * common_length(a, b) / (len(a) + len(b)) if a or b else 100.0
+
+
+@cache
+def partial(a: str | None, b: str | None) -> float:
+    if a is None or b is None:
+        return 0.0
+    if not a or not b:
+        return ratio(a, b)
+    return max(
+        ratio(short, long[max(start, 0) : start + len(short)])
+        for short, long in ((a, b), (b, a))
+        if len(short) <= len(long)
+        for start in range(1 - len(short), len(long))
+    )
+
+
+@cache
+def fold(text: str | None) -> str | None:
+    if text is None:
+        return None
+    bare = "".join(letter for letter in unicodedata.normalize("NFKD", text) if unicodedata.combining(letter) == 0)
+    return bare.translate(str.maketrans("ıİłŁđĐ", "iIlLdD")).lower()
+
+
+def pair_score(player: dict, offered: dict) -> float:
+    if player["player_name"] is None or offered["player"] is None:
+        return 0.0
+    names = ratio(fold(player["player_name"]), fold(offered["player"]))
+    return rounded(names * 0.7 + partial(fold(player["team_name"]), fold(offered["team"])) * 0.3, 6)
+
+
+def closest(player: dict, snapshot: list[dict]) -> tuple[dict | None, float]:
+    best = max(snapshot, key=lambda row: (pair_score(player, row), -row["row_id"]), default=None)
+    score = pair_score(player, best) if best else 0.0
+    return (best if score else None), score
+
+
+def _unlinked(data_dir: str, worklist: str = exports_sql.EXPORT_UNMATCHED_WORKLIST) -> list[dict]:
+    return sql_rows(data_dir, f"SELECT DISTINCT player_id, player_name, team_name FROM ({worklist})")
+
+
+def link_name_and_club(data_dir: str) -> list[dict]:
+    snapshot, links = sql_rows(data_dir, ingest_sql.PROVIDER_SNAPSHOT), []
+    for player in _unlinked(data_dir):
+        best, score = closest(player, snapshot)
+        found = pick(best, "row_id", "player", "team").values()
+        band = "recoverable" if score >= 90 else "uncertain" if score >= 75 else "absent"
+        links.append(player | dict(zip(("row_id", "provider_name", "provider_team"), found, strict=True)))
+        links[-1] |= {"match_score": score, "band": band}
+    return links
+
+
+def _outcomes(data_dir: str, players: list[dict]) -> dict[int, tuple[str, dict | None]]:
+    snapshot = sql_rows(data_dir, ingest_sql.PROVIDER_SNAPSHOT)
+    blocked = {row["player_name"] for row in sql_rows(data_dir, "FROM name_rules WHERE rule_kind = 'block'")}
+    outcomes = {}
+    for player in players:
+        best, _ = closest(player, snapshot)
+        found = ("linked", best) if best else ("no_candidate", None)
+        outcomes[player["player_id"]] = ("blocked", None) if player["player_name"] in blocked else found
+    return outcomes
+
+
+def enrich_name_and_club(data_dir: str) -> list[dict]:
+    outcomes, rows = _outcomes(data_dir, _unlinked(data_dir)), []
+    for fact in sql_rows(data_dir, "FROM fact_stats"):
+        outcome, best = outcomes.get(fact["player_id"], ("untouched", None))
+        values = pick(best or fact, *MEASURES) | {"source_row_id": best and best["row_id"]}
+        rows.append(pick(fact, "stat_id", "player_id") | {"outcome": outcome} | values)
+    return rows
+
+
+def enrich_cascade(data_dir: str) -> list[dict]:
+    worklist = over_tables(exports_sql.EXPORT_UNMATCHED_WORKLIST, fact_stats=enrichment_sql.ENRICHED_FACTS)
+    similar = _outcomes(data_dir, _unlinked(data_dir, worklist))
+    overrides = by(sql_rows(data_dir, f"FROM ({enrichment_sql.ENRICH_OVERRIDES}) WHERE status = 'applied'"), "player_id")
+    rows = []
+    for fact in sql_rows(data_dir, enrichment_sql.ENRICH_EXACT_NAMES):
+        stage, source = ("none" if fact["source_row_id"] is None else "exact"), fact
+        if best := similar.get(fact["player_id"], (None, None))[1]:
+            stage, source = "name_and_club", best | {"source_row_id": best["row_id"]}
+        if fact["player_id"] in overrides:
+            stage, source = "override", overrides[fact["player_id"]]
+        rows.append(pick(fact, "stat_id", "player_id") | {"stage": stage} | pick(source, "source_row_id", *MEASURES))
+    return rows
+
+
+class _TreeBuilder(HTMLParser):
+    """Builds the element tree of a well-formed page, with each text node as an element of its own."""
+
+    def __init__(self):
+        super().__init__()
+        self.open = [Element("page")]
+
+    def handle_starttag(self, tag, attrs):
+        element = SubElement(self.open[-1], tag, {name: value or "" for name, value in reversed(attrs)})
+        if tag not in ("img", "meta", "br"):
+            self.open.append(element)
+
+    def handle_endtag(self, tag):
+        if self.open[-1].tag == tag:
+            self.open.pop()
+
+    def handle_data(self, data):
+        if self.open[-1].tag not in ("script", "style"):
+            SubElement(self.open[-1], "text").text = data.strip()
+
+
+def _elements(parent: Element | str, tag: str, *classes: str) -> list[Element]:
+    if isinstance(parent, str):
+        builder = _TreeBuilder()
+        builder.feed(parent)
+        parent = builder.open[0]
+    return [element for element in parent.iter(tag) if set(classes) & set(element.get("class", "").split())]
+
+
+def search_page(html: str) -> dict | None:
+    tables = _elements(html, "table", "items")
+    if not tables:
+        return None
+    rows, candidates = _elements(tables[0], "tr", "odd", "even"), []
+    for row in rows:
+        cells = ["".join(cell.itertext()) for cell in row.iter("td")]
+        paths = [link.get("href") for link in row.iter("a") if "/profil/spieler/" in link.get("href", "")]
+        if len(cells) >= 9:
+            names = ("site_name", "site_club", "position_detail", "age_text", "market_value", "profile_path")
+            values = (cells[2], cells[3], cells[4], cells[6], cells[8], paths[0] if paths else None)
+            candidates.append(dict(zip(names, values, strict=True)))
+    return {"result_rows": len(rows), "candidates": candidates}
+
+
+def portrait(html: str) -> str | None:
+    images = _elements(html, "img", "data-header__profile-image")
+    return (images[0].get("src") or images[0].get("data-src") or None) if images else None
+
+
+def _current_pages(data_dir: str, kind: str) -> dict[str, dict]:
+    fetches = f"FROM site_pages WHERE page_kind = '{kind}' AND http_status = 200 AND html IS NOT NULL"
+    return {page["page_key"]: page for page in sql_rows(data_dir, f"{fetches} ORDER BY fetched_at, fetch_id")}
+
+
+@cache
+def _searches(data_dir: str) -> dict[str, dict]:
+    searches = {}
+    for key, page in _current_pages(data_dir, "search").items():
+        found = search_page(page["html"]) or {"result_rows": None, "candidates": []}
+        numbered = [{"candidate_no": no, "fetch_id": page["fetch_id"]} | row for no, row in enumerate(found["candidates"], 1)]
+        searches[key] = found | {"candidates": numbered, "fetch_id": page["fetch_id"]}
+    return searches
+
+
+def search_candidates(data_dir: str) -> list[dict]:
+    return [{"page_key": key} | row for key, search in _searches(data_dir).items() for row in search["candidates"]]
+
+
+def profile_images(data_dir: str) -> list[dict]:
+    rows = []
+    for path, page in _current_pages(data_dir, "profile").items():
+        url = portrait(page["html"])
+        url = url and url.replace("/header/", "/big/").replace("/medium/", "/big/").replace("/small/", "/big/")
+        rows.append({"profile_path": path, "fetch_id": page["fetch_id"], "image_url": url})
+    return rows
+
+
+def _candidates(data_dir: str, name: str | None) -> list[dict]:
+    return [] if name is None else _searches(data_dir).get(name.replace(" ", "+"), {}).get("candidates", [])
+
+
+def _ranked(data_dir: str, name: str | None, club: str | None, weights: tuple[float, float] = (0.7, 0.3)) -> list[dict]:
+    scored = []
+    for row in _candidates(data_dir, name):
+        name_score = ratio(*(" ".join(sorted(text.lower().split())) for text in (name, row["site_name"])))
+        club_score = partial(club and club.lower(), row["site_club"].lower())
+        match_score = rounded(name_score * weights[0] + club_score * weights[1], 6)
+        scored.append(row | {"name_score": name_score, "club_score": club_score, "match_score": match_score})
+    return sorted(scored, key=lambda row: -row["match_score"])
+
+
+def rank_search_candidates(data_dir: str) -> list[dict]:
+    shown = ("candidate_no", "site_name", "name_score", "club_score", "match_score")
+    return [
+        pick(player, "player_id") | pick(row, *shown) | {"candidate_rank": rank}
+        for player in sql_rows(data_dir, profiles_sql.SEARCHED_PLAYERS)
+        for rank, row in enumerate(_ranked(data_dir, player["player_name"], player["team_name"]), 1)
+    ]
+
+
+def best_search_name(data_dir: str) -> list[dict]:
+    rows = []
+    for player in sql_rows(data_dir, profiles_sql.SEARCHED_PLAYERS):
+        name = player["player_name"]
+        scored = [(ratio(name.lower(), row["site_name"].lower()), row) for row in _candidates(data_dir, name)]
+        best_ratio, best = max(scored, key=lambda pair: pair[0], default=(0.0, None))
+        found = pick(best if best_ratio >= 60 else None, "candidate_no", "site_name", "position_detail", "market_value")
+        rows.append(pick(player, "player_id", "player_name") | {"best_ratio": best_ratio} | found)
+    return rows
+
+
+def _winner(ranked: list[dict]) -> dict | None:
+    return ranked[0] if ranked and ranked[0]["match_score"] > 0 else None
+
+
+def link_player_profiles(data_dir: str) -> list[dict]:
+    rows = []
+    for player in sql_rows(data_dir, profiles_sql.SEARCHED_PLAYERS):
+        best = _winner(_ranked(data_dir, player["player_name"], player["team_name"]))
+        score = rounded(best["match_score"], 1, ROUND_HALF_EVEN) if best else 0.0
+        flag = "not_found" if not best else "accepted" if score >= 85 else "review"
+        found = pick(best, "site_name", "site_club", "position_detail", "market_value", "profile_path")
+        rows.append(player | found | {"match_score": score, "flag": flag})
+    return rows
+
+
+def stream_profile_links(data_dir: str) -> list[dict]:
+    shown = ("site_name", "position_detail", "market_value", "match_score", "flag")
+    return [
+        pick(link, "player_id") | pick(search, "fetch_id") | pick(link, *shown)
+        for link in link_player_profiles(data_dir)
+        if (search := _searches(data_dir).get(link["player_name"].replace(" ", "+")))
+    ]
+
+
+def link_review_queue(data_dir: str) -> list[dict]:
+    doubtful = [link for link in link_player_profiles(data_dir) if link["match_score"] < 85]
+    doubtful.sort(key=lambda link: (link["match_score"], link["player_name"], link["player_id"]))
+    shown = ("player_id", "player_name", "team_name", "site_name", "site_club", "position_detail", "match_score")
+    return [{"queue_no": number} | pick(link, *shown) for number, link in enumerate(doubtful, 1)]
+
+
+def attach_profiles(data_dir: str) -> list[dict]:
+    links, rows = by(link_player_profiles(data_dir), "player_id"), []
+    for player in sql_rows(data_dir, "FROM dim_player"):
+        link = links.get(player["player_id"], {"flag": None})
+        old = pick(player, "position_detail", "market_value")
+        new = {column: link[column] or None for column in old} if link["flag"] in ("accepted", "review") else old
+        rows.append(pick(player, "player_id", "player_name") | new | {"flag": link["flag"], "changed": new != old})
+    return rows
+
+
+def diagnose_missing_photos(data_dir: str) -> list[dict]:
+    fetched = {row["page_key"] for row in sql_rows(data_dir, "SELECT page_key FROM site_pages WHERE page_kind = 'search'")}
+    rows = []
+    for player in sql_rows(data_dir, profiles_sql.MISSING_PHOTOS):
+        key = player["player_name"].replace(" ", "+")
+        search = _searches(data_dir).get(key)
+        result_rows = search and search["result_rows"]
+        best = next(iter(_ranked(data_dir, player["player_name"], player["team_name"])), None)
+        steps = {
+            "not_fetched": key not in fetched,
+            "fetch_failed": search is None,
+            "no_table": result_rows is None,
+            "empty_table": result_rows == 0,
+            "no_usable_row": best is None,
+            "without_link": best and best["profile_path"] is None,
+            "with_link": True,
+        }
+        outcome = {"outcome": next(step for step, holds in steps.items() if holds), "result_rows": result_rows}
+        rows.append(pick(player, "player_name", "team_name") | outcome | pick(best, "site_name", "site_club", "match_score"))
+    return rows
+
+
+def resolve_player_photos(data_dir: str) -> list[dict]:
+    rules = sql_rows(data_dir, "FROM name_rules WHERE rule_kind = 'alias' ORDER BY rule_id")
+    aliases = {rule["player_name"]: rule["other_name"] for rule in rules}
+    files = {row["file_name"] for row in sql_rows(data_dir, "FROM photo_files")}
+    images = {row["profile_path"]: row["image_url"] for row in profile_images(data_dir)}
+    rows = []
+    for card in sql_rows(data_dir, scores_sql.SCORED):
+        name = card["player_name"]
+        search_name = name if aliases.get(name) is None else aliases[name]
+        present = name is not None and name.replace(" ", "_") + ".png" in files
+        best = None if present else _winner(_ranked(data_dir, search_name, card["team_name"], (0.9, 0.1)))
+        found = pick(best, "match_score", "profile_path")
+        found["image_url"] = images.get(found["profile_path"])
+        steps = {
+            "present": present,
+            "no_candidate": best is None,
+            "no_link": found["profile_path"] is None,
+            "no_image": found["image_url"] is None,
+            "to_download": True,
+        }
+        status = next(step for step, holds in steps.items() if holds)
+        rows.append(pick(card, "stat_id", "player_name") | {"search_name": search_name, "status": status} | found)
+    return rows
+
+
+@cache
+def link_seasons(data_dir: str) -> list[dict]:
+    query = "SELECT player_name FROM fact_stats JOIN dim_player USING (player_id) GROUP BY 1 ORDER BY min(stat_id)"
+    stored = [row["player_name"] for row in sql_rows(data_dir, query) if row["player_name"] is not None]
+    rows = []
+    for prior in sql_rows(data_dir, backtest_sql.BACKTEST_SCORES):
+        name = prior["player_name"]
+        scored = [(other, ratio(name.lower(), other.lower())) for other in stored if name is not None]
+        best = max((pair for pair in scored if pair[1] >= 85), key=lambda pair: pair[1], default=(None, None))
+        rows.append(pick(prior, "row_id", "player_name") | {"matched_name": best[0], "name_ratio": best[1]})
+    return rows
+
+
+def season_panel(data_dir: str) -> list[dict]:
+    shares = defaultdict(list)
+    for fact in sql_rows(data_dir, "FROM fact_stats JOIN dim_player USING (player_id) WHERE player_name IS NOT NULL"):
+        if fact["minutes"] is not None and fact["matches_played"]:
+            shares[fact["player_name"]].append(round(fact["minutes"] * 100 / (fact["matches_played"] * 90) * 10) / 10)
+    scores, rows = by(sql_rows(data_dir, backtest_sql.BACKTEST_SCORES), "row_id"), []
+    for link in link_seasons(data_dir):
+        if known := shares[link["matched_name"]]:
+            prior, mean = scores[link["row_id"]], sum(known) / len(known)
+            change = {
+                "prior_min_pct": prior["min_pct"],
+                "next_min_pct": rounded(mean, 6),
+                "delta_min_pct": rounded(mean - prior["min_pct"], 6),
+            }
+            rows.append(pick(link, "row_id", "player_name", "matched_name") | pick(prior, "position", "score") | change)
+    return rows
+
+
+def two_sided_p(r: float, rows: int) -> float:
+    """Student's tail by integrating the density of a correlation's angle under independence."""
+    angles = np.linspace(math.asin(min(abs(r), 1.0)), math.pi / 2, 400_001)
+    scale = 2 * math.exp(math.lgamma((rows - 1) / 2) - math.lgamma((rows - 2) / 2)) / math.sqrt(math.pi)
+    p = float(scale * np.trapezoid(np.cos(angles) ** (rows - 3), angles))
+    return p if p >= 1e-12 else 0.0
+
+
+def spearman(rows: list[dict], x: str, y: str, fewest: int = 3) -> dict:
+    xs, ys = (pd.Series([row[column] for row in rows], dtype=float) for column in (x, y))
+    if len(rows) < fewest or xs.nunique() < 2 or ys.nunique() < 2:
+        return dict.fromkeys(("spearman_r", "p_value", "slope", "intercept"))
+    r = round(float(np.corrcoef(xs.rank(), ys.rank())[0, 1]), 14)
+    slope, intercept = np.polyfit(xs, ys, 1).tolist()
+    return {"spearman_r": r, "p_value": two_sided_p(r, len(rows)), "slope": slope, "intercept": intercept}
+
+
+def _in_scope(rows: list[dict], scope: str) -> list[dict]:
+    return [row for row in rows if scope in ("ALL", row["position"])]
+
+
+def season_backtest(data_dir: str) -> list[dict]:
+    scores, panel, rows = sql_rows(data_dir, backtest_sql.BACKTEST_SCORES), season_panel(data_dir), []
+    for scope in SCOPES:
+        scored, linked = len(_in_scope(scores, scope)), _in_scope(panel, scope)
+        counts = {"scope": scope, "scored_rows": scored, "panel_rows": len(linked)}
+        counts |= {"attrition": 1 - len(linked) / scored if scored else None, "small_sample": len(linked) < 15}
+        rows.append(counts | spearman(linked, "score", "delta_min_pct", 3 if scope == "ALL" else 10))
+    return rows
+
+
+def mean_reversion_check(data_dir: str) -> list[dict]:
+    panel = season_panel(data_dir)
+    return [
+        {"x_name": x, "y_name": y, "panel_rows": len(panel)} | pick(spearman(panel, x, y), "spearman_r", "p_value")
+        for x, y in (("score", "delta_min_pct"), ("prior_min_pct", "delta_min_pct"), ("score", "next_min_pct"))
+    ]
+
+
+def least_squares(panel: list[dict]) -> list[dict]:
+    rows = []
+    for scope in SCOPES:
+        linked, figures = _in_scope(panel, scope), [None] * 5
+        design = np.array([[1.0, row["score"], row["prior_min_pct"]] for row in linked])
+        target = np.array([row["next_min_pct"] for row in linked])
+        if len(linked) >= 10 and np.ptp(target) and np.linalg.matrix_rank(design) == 3:
+            solution = np.linalg.lstsq(design, target)[0]
+            error = float(np.mean((target - design @ solution) ** 2))
+            figures = [*solution.tolist(), 1 - error / float(target.var()), math.sqrt(error)]
+        names = ("intercept", "score_coef", "prior_coef", "r_squared", "rmse")
+        rows.append({"scope": scope, "panel_rows": len(linked)} | dict(zip(names, figures, strict=True)))
+    return rows
+
+
+def fit_next_share(data_dir: str) -> list[dict]:
+    return least_squares(season_panel(data_dir))
+
+
+def player_crosswalk(data_dir: str) -> list[dict]:
+    enriched = {row["player_id"]: row for row in enrich_cascade(data_dir)}
+    paths = {row["player_id"]: row["profile_path"] for row in link_player_profiles(data_dir) if row["flag"] == "accepted"}
+    matched = [link for link in link_seasons(data_dir) if link["name_ratio"]]
+    earlier = {row["matched_name"]: row["row_id"] for row in sorted(matched, key=lambda r: (r["name_ratio"], -r["row_id"]))}
+    rows = []
+    for player in sql_rows(data_dir, "SELECT player_id, player_name FROM dim_player"):
+        fact = enriched.get(player["player_id"], {"stage": "none", "source_row_id": None})
+        sources = {
+            "provider_row_id": fact["source_row_id"],
+            "profile_path": paths.get(player["player_id"]),
+            "prior_row_id": earlier.get(player["player_name"]),
+        }
+        found = sum(value is not None for value in sources.values())
+        rows.append(player | {"provider_stage": fact["stage"]} | sources | {"sources": found})
+    return rows

@@ -1,0 +1,135 @@
+"""The playing-style jobs on dense matrices: a singular value decomposition, and the full table of cosines."""
+
+import numpy as np
+
+from tests.support.brute_force import rounded
+from tests.support.compare import by, pick, sql_rows
+from touchline.plans import scores_sql, styles_sql
+
+FEATURES = ("goals_p90", "assists_p90", "shots_p90", "tackles_p90", "interceptions_p90", "fouls_drawn_p90", "min_pct", "ppm")
+AXES = ("pc1", "pc2", "pc3")
+GROUPS = {"Défenseurs": ("CB", "LB", "RB"), "Milieux": ("CM", "DM", "AM", "LM"), "Attaquants": ("CF", "RW", "LW")}
+
+
+def matrix(rows: list[dict], columns: tuple[str, ...]) -> np.ndarray:
+    return np.array([[row[column] for column in columns] for row in rows], dtype=float)
+
+
+def z_scores(rows: list[dict]) -> np.ndarray:
+    values = matrix(rows, FEATURES)
+    return (values - values.mean(axis=0)) / np.where(np.ptp(values, axis=0) > 0, values.std(axis=0), np.inf)
+
+
+def components(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    _, singular, vectors = np.linalg.svd(z, full_matrices=False)
+    signs = np.sign(vectors[np.arange(len(vectors)), np.abs(vectors).argmax(axis=1)])
+    return (vectors * signs[:, None])[:3], (singular**2 / (singular**2).sum())[:3]
+
+
+def _placed(rows: list[dict]) -> list[dict]:
+    z = z_scores(rows)
+    coordinates = (z[:, None, :] * components(z)[0]).sum(axis=2).tolist()
+    return [row | dict(zip(AXES, place, strict=True)) for row, place in zip(rows, coordinates, strict=True)]
+
+
+def population(data_dir: str) -> list[dict]:
+    return _placed(sql_rows(data_dir, f"{styles_sql.STYLE_POPULATION} ORDER BY stat_id"))
+
+
+def style_loadings(data_dir: str) -> list[dict]:
+    loadings, shares = components(z_scores(population(data_dir)))
+    return [
+        {"component": index + 1, "feature": feature, "loading": loading, "explained_share": float(shares[index])}
+        for index, vector in enumerate(loadings.tolist())
+        for feature, loading in zip(FEATURES, vector, strict=True)
+    ]
+
+
+def style_components(data_dir: str) -> list[dict]:
+    return [pick(row, "stat_id", "player_name", "age", "position", *AXES) for row in population(data_dir)]
+
+
+def is_young(row: dict) -> bool:
+    return row["age"] is not None and row["age"] <= 20
+
+
+def component_extremes(data_dir: str) -> list[dict]:
+    young = list(filter(is_young, population(data_dir)))
+    return [
+        {"axis": axis, "side": side, "place": place} | pick(row, "stat_id", "player_name") | {"coordinate": row[axis]}
+        for axis in ("pc1", "pc3")
+        for side, sign, count in (("high", -1, 6), ("low", 1, 4))
+        for place, row in enumerate(sorted(young, key=lambda row: sign * row[axis])[:count], 1)
+    ]
+
+
+def cluster_candidates(data_dir: str) -> list[dict]:
+    query = f"""
+        SELECT m.*, position_detail, market_value FROM ({scores_sql.PLAYER_METRICS}) m JOIN dim_player USING (player_id)
+        WHERE m.age <= 20 AND minutes >= 200 AND position_detail <> 'GK' ORDER BY stat_id"""
+    return sql_rows(data_dir, query)
+
+
+def role_groups(data_dir: str) -> dict[str, list[dict]]:
+    complete = [row for row in cluster_candidates(data_dir) if None not in pick(row, *FEATURES).values()]
+    groups = {name: [row for row in complete if row["position_detail"] in details] for name, details in GROUPS.items()}
+    return {name: rows for name, rows in groups.items() if len(rows) >= 6}
+
+
+def group_components(data_dir: str) -> list[dict]:
+    rows = []
+    for name, members in role_groups(data_dir).items():
+        marks = ["low"] * 2 + [None] * (len(members) - 5) + ["high"] * 3
+        for row, mark in zip(sorted(_placed(members), key=lambda row: row["pc1"]), marks, strict=True):
+            rows.append(pick(row, "stat_id", "player_name") | {"role_group": name} | pick(row, "pc1", "pc2") | {"extreme": mark})
+    return rows
+
+
+class Candidates:
+    """Rows to search, ranked against a probe by computing every cosine."""
+
+    def __init__(self, rows: list[dict]):
+        self.rows = sorted(rows, key=lambda row: row["stat_id"])
+        self.directions = self._unit(matrix(self.rows, AXES).reshape(-1, 3))
+
+    @staticmethod
+    def _unit(vectors: np.ndarray) -> np.ndarray:
+        lengths = np.sqrt((vectors**2).sum(axis=1, keepdims=True))
+        return vectors / np.where(lengths > 0, lengths, 1.0)
+
+    def nearest(self, probe: dict, count: int) -> list[tuple[dict, float]]:
+        cosines = (self.directions * self._unit(matrix([probe], AXES))).sum(axis=1)
+        best = np.argsort(-cosines, kind="stable")[: count + 1]
+        return [(self.rows[i], float(cosines[i])) for i in best if self.rows[i]["stat_id"] != probe["stat_id"]][:count]
+
+
+def neighbour_table(probes: list[dict], candidates: list[dict], count: int) -> list[dict]:
+    index = Candidates(candidates)
+    return [
+        {"stat_id": probe["stat_id"], "neighbour_rank": rank, "neighbour_stat_id": row["stat_id"], "cosine": cosine}
+        for probe in probes
+        for rank, (row, cosine) in enumerate(index.nearest(probe, count), 1)
+    ]
+
+
+def similar_players_all(data_dir: str) -> list[dict]:
+    rows = population(data_dir)
+    return neighbour_table(rows, list(filter(is_young, rows)), 5)
+
+
+def similar_players(data_dir: str) -> list[dict]:
+    rows = population(data_dir)
+    probes, everyone, young = by(rows, "stat_id"), Candidates(rows), Candidates(list(filter(is_young, rows)))
+    resolved = f"FROM ({styles_sql.RESOLVE_REQUESTS}) JOIN scout_requests USING (request_id) WHERE hits > 0"
+    answers = []
+    for request in sql_rows(data_dir, resolved):
+        count = 5 if request["top_n"] is None else max(request["top_n"], 0)
+        found = (everyone if request["include_seniors"] else young).nearest(probes[request["stat_id"]], count)
+        answers += [
+            {"request_id": request["request_id"], "neighbour_rank": rank, "reference_stat_id": request["stat_id"]}
+            | pick(row, "stat_id", "player_name", "team_name", "age", "position")
+            | {"similarity": rounded(cosine * 100, 1)}
+            | pick(row, "xg_p90", "xa_p90")
+            for rank, (row, cosine) in enumerate(found, 1)
+        ]
+    return answers
