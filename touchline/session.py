@@ -1,25 +1,46 @@
 """The Spark session and the shared folder that holds intermediate results."""
 
 import tempfile
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 from touchline.errors import ConfigurationError
 
+# The jobs give the same results in any session. These settings only make them faster.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Successive steps and micro-batches generate the same code. One class loader and a larger cache let them reuse it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Sizing for one machine. On a cluster it is left to spark-submit.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-Xms2g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Sizing (memory, shuffle partitions) is left to the cluster or to ``settings``."""
-    builder = SparkSession.builder.appName("touchline").config(map={**SETTINGS, **(settings or {})})
+    """Start or join a session. Without a ``master``, the one given to spark-submit is used."""
+    sizing = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("touchline").config(map={**SETTINGS, **sizing, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -30,9 +51,10 @@ def shared_dir(spark: SparkSession) -> str:
     one machine is invisible to the others and is lost with it.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="touchline-"))
+    with _CHOOSING_FOLDER:
+        if context.getCheckpointDir() is None:
+            configured = spark.conf.get("spark.checkpoint.dir", None)
+            if not configured and not context.master.startswith("local"):
+                raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share.")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="touchline-"))
     return context.getCheckpointDir()
