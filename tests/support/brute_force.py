@@ -111,7 +111,9 @@ def enrich_name_and_club(data_dir: str) -> list[dict]:
 def enrich_cascade(data_dir: str) -> list[dict]:
     worklist = over_tables(exports_sql.EXPORT_UNMATCHED_WORKLIST, fact_stats=enrichment_sql.ENRICHED_FACTS)
     similar = _outcomes(data_dir, _unlinked(data_dir, worklist))
-    overrides = by(sql_rows(data_dir, f"FROM ({enrichment_sql.ENRICH_OVERRIDES}) WHERE status = 'applied'"), "player_id")
+    overrides = by(
+        sql_rows(data_dir, f"FROM ({enrichment_sql.ENRICH_OVERRIDES}) WHERE status = 'applied'"), "player_id"
+    )
     rows = []
     for fact in sql_rows(data_dir, enrichment_sql.ENRICH_EXACT_NAMES):
         stage, source = ("none" if fact["source_row_id"] is None else "exact"), fact
@@ -182,7 +184,9 @@ def _searches(data_dir: str) -> dict[str, dict]:
     searches = {}
     for key, page in _current_pages(data_dir, "search").items():
         found = search_page(page["html"]) or {"result_rows": None, "candidates": []}
-        numbered = [{"candidate_no": no, "fetch_id": page["fetch_id"]} | row for no, row in enumerate(found["candidates"], 1)]
+        numbered = [
+            {"candidate_no": no, "fetch_id": page["fetch_id"]} | row for no, row in enumerate(found["candidates"], 1)
+        ]
         searches[key] = found | {"candidates": numbered, "fetch_id": page["fetch_id"]}
     return searches
 
@@ -276,7 +280,9 @@ def attach_profiles(data_dir: str) -> list[dict]:
 
 
 def diagnose_missing_photos(data_dir: str) -> list[dict]:
-    fetched = {row["page_key"] for row in sql_rows(data_dir, "SELECT page_key FROM site_pages WHERE page_kind = 'search'")}
+    fetched = {
+        row["page_key"] for row in sql_rows(data_dir, "SELECT page_key FROM site_pages WHERE page_kind = 'search'")
+    }
     rows = []
     for player in sql_rows(data_dir, profiles_sql.MISSING_PHOTOS):
         key = player["player_name"].replace(" ", "+")
@@ -293,7 +299,9 @@ def diagnose_missing_photos(data_dir: str) -> list[dict]:
             "with_link": True,
         }
         outcome = {"outcome": next(step for step, holds in steps.items() if holds), "result_rows": result_rows}
-        rows.append(pick(player, "player_name", "team_name") | outcome | pick(best, "site_name", "site_club", "match_score"))
+        rows.append(
+            pick(player, "player_name", "team_name") | outcome | pick(best, "site_name", "site_club", "match_score")
+        )
     return rows
 
 
@@ -413,9 +421,13 @@ def fit_next_share(data_dir: str) -> list[dict]:
 
 def player_crosswalk(data_dir: str) -> list[dict]:
     enriched = {row["player_id"]: row for row in enrich_cascade(data_dir)}
-    paths = {row["player_id"]: row["profile_path"] for row in link_player_profiles(data_dir) if row["flag"] == "accepted"}
+    paths = {
+        row["player_id"]: row["profile_path"] for row in link_player_profiles(data_dir) if row["flag"] == "accepted"
+    }
     matched = [link for link in link_seasons(data_dir) if link["name_ratio"]]
-    earlier = {row["matched_name"]: row["row_id"] for row in sorted(matched, key=lambda r: (r["name_ratio"], -r["row_id"]))}
+    earlier = {
+        row["matched_name"]: row["row_id"] for row in sorted(matched, key=lambda r: (r["name_ratio"], -r["row_id"]))
+    }
     rows = []
     for player in sql_rows(data_dir, "SELECT player_id, player_name FROM dim_player"):
         fact = enriched.get(player["player_id"], {"stage": "none", "source_row_id": None})

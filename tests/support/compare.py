@@ -8,7 +8,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from touchline.sources.schemas import TABLES
+from touchline.schemas import TABLES
 
 
 @cache
@@ -17,7 +17,9 @@ def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+            connection.sql(
+                f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')"
+            )
     return connection
 
 

@@ -6,7 +6,16 @@ from tests.support.brute_force import rounded
 from tests.support.compare import by, pick, sql_rows
 from touchline.plans import scores_sql, styles_sql
 
-FEATURES = ("goals_p90", "assists_p90", "shots_p90", "tackles_p90", "interceptions_p90", "fouls_drawn_p90", "min_pct", "ppm")
+FEATURES = (
+    "goals_p90",
+    "assists_p90",
+    "shots_p90",
+    "tackles_p90",
+    "interceptions_p90",
+    "fouls_drawn_p90",
+    "min_pct",
+    "ppm",
+)
 AXES = ("pc1", "pc2", "pc3")
 GROUPS = {"Défenseurs": ("CB", "LB", "RB"), "Milieux": ("CM", "DM", "AM", "LM"), "Attaquants": ("CF", "RW", "LW")}
 
@@ -81,7 +90,9 @@ def group_components(data_dir: str) -> list[dict]:
     for name, members in role_groups(data_dir).items():
         marks = ["low"] * 2 + [None] * (len(members) - 5) + ["high"] * 3
         for row, mark in zip(sorted(_placed(members), key=lambda row: row["pc1"]), marks, strict=True):
-            rows.append(pick(row, "stat_id", "player_name") | {"role_group": name} | pick(row, "pc1", "pc2") | {"extreme": mark})
+            rows.append(
+                pick(row, "stat_id", "player_name") | {"role_group": name} | pick(row, "pc1", "pc2") | {"extreme": mark}
+            )
     return rows
 
 

@@ -39,7 +39,9 @@ _MODULES = (
     *(ingest, scores, rankings, showcase, exports, enrichment, profiles, styles, backtest, audits, publishing),
     *(season, pages, provider),
 )
-JOBS: dict[str, Callable[..., DataFrame]] = {name: getattr(module, name) for module in _MODULES for name in module.__all__}
+JOBS: dict[str, Callable[..., DataFrame]] = {
+    name: getattr(module, name) for module in _MODULES for name in module.__all__
+}
 
 # The jobs whose result can say that the season must not be published.
 _IS_BLOCKED: dict[Callable, Callable[[DataFrame], bool]] = {
@@ -97,10 +99,14 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         command.add_argument("--data", required=True, metavar="DIR", help="the store to read")
         if "out_dir" in inspect.signature(job).parameters:
-            command.add_argument("--out", required=True, metavar="DIR", help="the store to write, which may be the same")
+            command.add_argument(
+                "--out", required=True, metavar="DIR", help="the store to write, which may be the same"
+            )
         command.add_argument("--save", metavar="DIR", help="write the result to this new Parquet folder instead")
         command.add_argument("--rows", type=int, default=40, help="rows of the result to print (default: %(default)s)")
         command.add_argument("--master", help="Spark master, if it is not set by spark-submit")

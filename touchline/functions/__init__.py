@@ -1,5 +1,6 @@
 """Column-level building blocks.
 
-Formulas are composed as Spark SQL text, which reaches the JVM in one call however long the formula is. The few things
-that Spark has no built-in for (Unicode normalisation, name similarity, HTML) are Arrow-batched Python functions.
+Formulas are composed as Spark SQL text, which reaches the JVM in one call however long the formula is; building the
+score from ``Column`` objects takes longer than running it on a season. The few things that Spark has no built-in for
+(name similarity, HTML, pixels) are Arrow-batched Python functions.
 """

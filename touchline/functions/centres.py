@@ -1,0 +1,47 @@
+"""Starting centres for k-means, worked out on a sample of bounded size."""
+
+import numpy as np
+import pyarrow as pa
+
+from touchline.functions.batched import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+CLUSTERS = 3
+STARTS = 10
+MAX_STEPS = 300
+
+START_SCHEMA = "group STRING, fit INT, centres ARRAY<ARRAY<DOUBLE>>"
+
+
+def _drawn(points: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """As in k-means++, a point is the likelier to become a centre the further it lies from the earlier ones."""
+    centres, distances = [], np.ones(len(points))
+    while len(centres) < CLUSTERS:
+        chances = weights * distances if distances.any() else weights
+        centres.append(points[random.choice(len(points), p=chances / chances.sum())])
+        distances = np.min([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
+    return np.array(centres)
+
+
+def _refined(centres: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    for _ in range(MAX_STEPS):
+        nearest = ((centres**2).sum(axis=1) - points @ (2 * centres.T)).argmin(axis=1)
+        shares = (nearest == np.arange(CLUSTERS)[:, None]) * weights
+        sizes = shares.sum(axis=1, keepdims=True)
+        previous, centres = centres, np.divide(shares @ points, sizes, out=centres.copy(), where=sizes > 0)
+        if np.array_equal(previous, centres):
+            break
+    return centres[np.lexsort(centres.T)]
+
+
+def starting_centres(sample: pa.Table) -> pa.Table:
+    """The distinct starts for the sampled ``point`` and ``weight`` of one ``group``, ``fit`` and ``seed``."""
+    points = np.stack(sample["point"].to_numpy())
+    # Rows arrive in any order, and the draws must not depend on it.
+    order = np.lexsort(points.T)
+    points, weights = points[order], sample["weight"].to_numpy()[order]
+    random = np.random.default_rng(sample["seed"][0].as_py())
+    starts = (_refined(_drawn(points, weights, random), points, weights) for _ in range(STARTS))
+    distinct = list({centres.round(9).tobytes(): centres.tolist() for centres in starts}.values())
+    return sample.select(["group", "fit"]).take([0] * len(distinct)).append_column("centres", pa.array(distinct))

@@ -14,10 +14,11 @@ def age_in_years(text: str) -> str:
 
 def number(text: str, sql_type: str) -> str:
     """Finite decimal text as ``sql_type``, integer types dropping the fraction; null if unreadable or too large."""
-    parsed = f"try_cast(IF({text} RLIKE r'{_DECIMAL_TEXT}', {text}, NULL) AS DOUBLE)"
-    if sql_type == "DOUBLE":
-        return f"IF(abs({parsed}) < double('inf'), {parsed}, NULL)"
-    return f"try_cast({parsed} AS {sql_type})"
+    decimal = f"IF({text} RLIKE r'{_DECIMAL_TEXT}', {text}, NULL)"
+    if sql_type != "DOUBLE":
+        return f"try_cast(try_cast({decimal} AS DECIMAL(38, 18)) AS {sql_type})"
+    parsed = f"try_cast({decimal} AS DOUBLE)"
+    return f"IF(abs({parsed}) < double('inf'), {parsed}, NULL)"
 
 
 def nation_code(text: str) -> str:

@@ -24,7 +24,9 @@ PORTRAIT_CLASS = "data-header__profile-image"
 
 CANDIDATE_FIELDS = (*CANDIDATE_CELLS, "profile_path")
 _CANDIDATE = StructType([StructField(name, StringType()) for name in CANDIDATE_FIELDS])
-_SEARCH_RESULTS = StructType([StructField("result_rows", IntegerType()), StructField("candidates", ArrayType(_CANDIDATE))])
+_SEARCH_RESULTS = StructType(
+    [StructField("result_rows", IntegerType()), StructField("candidates", ArrayType(_CANDIDATE))]
+)
 
 _TOKEN = re.compile(
     r"""(?P<text>(?:[^<]++|<(?![a-z/!?]))*+)

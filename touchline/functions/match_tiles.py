@@ -1,69 +1,80 @@
-"""The closest provider rows for the players of one bounded tile, by name and club."""
+"""The closest provider row for each name and club of one bounded tile."""
 
 import numpy as np
 import pyarrow as pa
 
 from touchline.functions.batched import ship_with_tasks
-from touchline.functions.similarity import common_length_table, measure_texts, partial_ratios, ratio_of, text_lengths
+from touchline.functions.similarity import Comparison
 
 ship_with_tasks(__name__)
 
 NAME_WEIGHT = 0.7
 CLUB_WEIGHT = 0.3
+SCORE_DECIMALS = 6
 
-WINNER_SCHEMA = "player_id BIGINT, name_ratio DOUBLE, club_ratio DOUBLE, row_id BIGINT"
-_NO_WINNERS = pa.schema({"player_id": "int64", "name_ratio": "double", "club_ratio": "double", "row_id": "int64"})
+WINNER_SCHEMA = "name STRING, club STRING, row_id BIGINT, match_score DOUBLE"
 
 # Covers single-precision bounds and the rounding of scores, so that no possible winner is cut.
 _SLACK = 1e-3
+# Pairs whose bounds are held at once.
+_STRIP_PAIRS = 1 << 19
+# Each player first tries the most promising candidate of this many slices, which gives a score to beat.
+_FIRST_TRIES = 8
 
 
-def _ceiling(common: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """The ratio or slightly more, in single precision; the tiny terms make two empty texts equal."""
-    return (np.float32(200) * common + np.float32(1e-4)) / (total + np.float32(1e-6))
+def _weighted_ratio(common: np.ndarray, total: np.ndarray, weight: float) -> np.ndarray:
+    """Computed in place and in single precision. The tiny term keeps nulls, which have no length, at 0."""
+    common *= 200 * weight
+    total += 1e-9
+    return np.divide(common, total, out=common)
 
 
-def _club_ceilings(clubs: pa.Array, other_clubs: pa.Array) -> np.ndarray:
-    """No window shares more with the shorter text than the whole longer one does, nor is shorter than what it shares."""
-    left, right = (texts.fill_null("").to_numpy(False) for texts in (clubs, other_clubs))
-    common = common_length_table(left, right).astype(np.float32)
-    shorter = np.minimum.outer(*(text_lengths(texts).astype(np.float32) for texts in (left, right)))
-    return _ceiling(common, shorter + common)
+def _ceilings(names: Comparison, clubs: Comparison, players: np.ndarray) -> np.ndarray:
+    """A score that each (player, candidate) cannot exceed.
+
+    No window of a club's name has more in common with the other club than the whole name does, and none is shorter
+    than what it has in common.
+    """
+    name_lengths = np.add.outer(names.left_lengths[players], names.right_lengths)
+    ceilings = _weighted_ratio(names.common_lengths(players), name_lengths, NAME_WEIGHT)
+    common = clubs.common_lengths(players)
+    club_lengths = np.minimum.outer(clubs.left_lengths[players], clubs.right_lengths)
+    club_lengths += common
+    ceilings += _weighted_ratio(common, club_lengths, CLUB_WEIGHT)
+    return ceilings
 
 
 def tile_winners(players: pa.Table, candidates: pa.Table) -> pa.Table:
-    """For each player, the candidates that score best in this tile, if they can reach the player's ``floor``.
+    """Each player's best candidate, ties to the lowest ``row_id``, provided that it reaches the player's ``floor``.
 
     Cheap upper bounds come first. The costly club similarity is only computed where the bound reaches a known score.
     """
     if not players.num_rows or not candidates.num_rows:
-        return _NO_WINNERS.empty_table()
-    names, matches = players["name"].to_numpy(), candidates["match"].to_numpy()
-    clubs, match_clubs = (
-        column.combine_chunks().dictionary_encode("encode") for column in (players["club"], candidates["match_club"])
-    )
-    club_of, match_club_of = clubs.indices.to_numpy(), match_clubs.indices.to_numpy()
-    name_lengths, match_lengths = text_lengths(names), text_lengths(matches)
-    common = common_length_table(names, matches)
-
-    def measure(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        name_ratio = ratio_of(common[rows, columns], name_lengths[rows] + match_lengths[columns])
-        pairs, pair_of = np.unique(club_of[rows] * len(matches) + match_club_of[columns], return_inverse=True)
-        left, right = clubs.dictionary.take(pairs // len(matches)), match_clubs.dictionary.take(pairs % len(matches))
-        club_ratio = measure_texts(partial_ratios, left, right)[pair_of]
-        return name_ratio, club_ratio, name_ratio * NAME_WEIGHT + club_ratio * CLUB_WEIGHT
-
-    totals = np.add.outer(name_lengths.astype(np.float32), match_lengths.astype(np.float32))
-    ceilings = NAME_WEIGHT * _ceiling(common.astype(np.float32), totals)
-    ceilings += CLUB_WEIGHT * _club_ceilings(clubs.dictionary, match_clubs.dictionary).take(match_club_of, axis=1)[club_of]
-
-    *_, promising = measure(np.arange(len(names)), ceilings.argmax(axis=1))
-    floors = np.maximum(players["floor"].to_numpy(), promising)
-    rows, columns = np.nonzero(ceilings >= (floors - _SLACK).astype(np.float32)[:, None])
-    name_ratio, club_ratio, scores = measure(rows, columns)
-    np.maximum.at(floors, rows, scores)
-    best = scores >= floors[rows] - _SLACK
-
-    key = {"player_id": players["player_id"].take(rows[best]), "name_ratio": name_ratio[best], "club_ratio": club_ratio[best]}
-    winners = pa.table({**key, "row_id": candidates["row_id"].take(columns[best])})
-    return winners.group_by(list(key), use_threads=False).aggregate([("row_id", "min")]).rename_columns([*key, "row_id"])
+        return pa.table({})
+    names = Comparison(players["name"].combine_chunks(), candidates["match"].combine_chunks())
+    clubs = Comparison(players["club"].combine_chunks(), candidates["match_club"].combine_chunks())
+    row_ids, floors = candidates["row_id"].to_numpy(), players["floor"].to_numpy().copy()
+
+    def raise_floors(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        scores = names.ratio(rows, columns) * NAME_WEIGHT + clubs.partial_ratio(rows, columns) * CLUB_WEIGHT
+        np.maximum.at(floors, rows, scores)
+        return scores
+
+    contenders = []
+    by_length = np.argsort(names.left_lengths)
+    strip_size, slice_size = 1 + _STRIP_PAIRS // len(row_ids), 1 + len(row_ids) // _FIRST_TRIES
+    for strip in np.split(by_length, range(strip_size, len(by_length), strip_size)):
+        ceilings = _ceilings(names, clubs, strip)
+        tries = [at + ceilings[:, at : at + slice_size].argmax(axis=1) for at in range(0, len(row_ids), slice_size)]
+        raise_floors(np.tile(strip, len(tries)), np.concatenate(tries))
+        within_reach = np.flatnonzero(ceilings >= (floors[strip, None] - _SLACK).astype(np.float32))
+        rows, columns = strip[within_reach // len(row_ids)], within_reach % len(row_ids)
+        scores = raise_floors(rows, columns)
+        best = scores >= floors[rows] - _SLACK
+        contenders.append((rows[best], row_ids[columns[best]], scores[best]))
+
+    rows, ids, scores = map(np.concatenate, zip(*contenders, strict=True))
+    order = np.lexsort((ids, -scores.round(SCORE_DECIMALS)))
+    won = order[np.unique(rows[order], return_index=True)[1]]
+    winners = players.take(rows[won])
+    return pa.table({"name": winners["name"], "club": winners["club"], "row_id": ids[won], "match_score": scores[won]})

@@ -1,75 +1,79 @@
-"""The keys derived from a name. Sources share no id, so these keys are what ties them together."""
+"""The keys derived from a name, as Spark SQL. Sources share no id, so these keys are what ties them together."""
 
-import re
 import unicodedata
+from functools import cache
 
-from pyspark.sql import Column
-from pyspark.sql.types import StringType
+# Letters whose stroke or dot is no combining mark, and the plain letters that other sources write for them.
+_SPECIAL_LETTERS = "ıİłŁđĐ"
+_PLAIN_LETTERS = "iIlLdD"
 
-from touchline.functions.batched import map_texts, ship_with_tasks
+# Unicode has combining marks only in its first two planes.
+_LAST_MARK = 0x1FFFF
 
-ship_with_tasks(__name__)
 
-# Letters whose stroke or dot is no combining mark, and the plain letters that other sources write for them.
-_PLAIN_LETTERS = str.maketrans("ıİłŁđĐ", "iIlLdD")
-_ACCENTS = re.compile(r"[\N{COMBINING GRAVE ACCENT}-\N{COMBINING LATIN SMALL LETTER X}]")
-_SLUG_WORDS = re.compile("[a-z0-9]+")
+@cache
+def _combining_marks() -> str:
+    """A pattern for the characters of non-zero combining class, which leaves out marks such as vowel signs."""
+    marks = {point for point in range(_LAST_MARK) if unicodedata.combining(chr(point))}
+    firsts = sorted(point for point in marks if point - 1 not in marks)
+    lasts = sorted(point for point in marks if point + 1 not in marks)
+    ranges = "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts, strict=True))
+    return rf"(?=\p{{M}})[{ranges}]"
 
 
-def fold_text(text: str) -> str:
-    """Drop accents and case, and nothing else: ``Łuvo Meïk`` gives ``luvo meik``."""
-    if text.isascii():
-        return text.lower()
-    letters = [letter for letter in unicodedata.normalize("NFKD", text) if not unicodedata.combining(letter)]
-    return "".join(letters).translate(_PLAIN_LETTERS).lower()
+def _is_ascii(text: str) -> str:
+    return f"octet_length({text}) <=> length({text})"
 
 
-def slug_text(text: str) -> str:
-    """Join the runs of unaccented Latin letters and digits with hyphens: ``Kader Meïté`` gives ``kader-meite``."""
-    return "-".join(_SLUG_WORDS.findall(_ACCENTS.sub("", unicodedata.normalize("NFD", text.lower()))))
+def _decomposed(text: str, compatibility: bool) -> str:
+    """Unicode NFKD or NFD. Spark has no function for it, but ``reflect`` reaches the ICU library that Spark ships."""
+    return f"reflect('com.ibm.icu.text.Normalizer', 'decompose', {text}, {compatibility})"
 
 
-def folded(name: Column | str) -> Column:
-    """The key on which two sources' spellings of a name are joined."""
-    return map_texts(fold_text, StringType(), name)
+def folded(name: str) -> str:
+    """The key on which two sources' spellings are joined: no accents, no case. ``Łuvo Meïk`` gives ``luvo meik``."""
+    bare = f"regexp_replace({_decomposed(name, compatibility=True)}, r'{_combining_marks()}', '')"
+    return f"lower(IF({_is_ascii(name)}, {name}, translate({bare}, '{_SPECIAL_LETTERS}', '{_PLAIN_LETTERS}')))"
 
 
-def slug(name: Column | str) -> Column:
-    """The address of a player's page in the showcase."""
-    return map_texts(slug_text, StringType(), name)
+def slug(name: str) -> str:
+    """The address of a player's page in the showcase: ``Kavo Meïté`` gives ``kavo-meite``."""
+    lowered = f"lower({name})"
+    bare = rf"regexp_replace({_decomposed(lowered, compatibility=False)}, r'\p{{InCombiningDiacriticalMarks}}', '')"
+    return f"array_join(regexp_extract_all(IF({_is_ascii(name)}, {lowered}, {bare}), '[a-z0-9]+', 0), '-')"
 
 
 def initials(name: str) -> str:
-    """SQL for the capitals shown on a card that has no photo."""
+    """The capitals shown on a card that has no photo."""
     first_words = f"slice(array_remove(split({name}, ' '), ''), 1, 2)"
     return f"upper(array_join(transform({first_words}, word -> left(word, 1)), ''))"
 
 
 def file_key(name: str) -> str:
-    """SQL for the name as it is written in file names."""
+    """The name as it is written in file names."""
     return f"replace({name}, ' ', '_')"
 
 
 def photo_file(name: str) -> str:
-    """SQL for the file name of a player's photo."""
+    """The file name of a player's photo."""
     return f"concat({file_key(name)}, '.png')"
 
 
 def search_key(name: str) -> str:
-    """SQL for the name as it is sent to the profile site's search."""
+    """The name as it is sent to the profile site's search."""
     return f"replace({name}, ' ', '+')"
 
 
-def words(text: str) -> str:
-    """SQL for the words of a text, split at any Unicode white space."""
-    return rf"regexp_extract_all({text}, r'(?U)\S+', 0)"
+def letter_runs(text: str) -> str:
+    """The words of a text without their punctuation, so that a hyphen separates them as a space does."""
+    return rf"regexp_extract_all({text}, r'[\p{{L}}\p{{N}}]+', 0)"
 
 
 def trigrams(text: str) -> str:
-    """SQL for every run of three characters in a text."""
+    """Every run of three characters in a text."""
     return f"regexp_extract_all({text}, '(?s)(?=(...))', 1)"
 
 
 def sorted_words(text: str) -> str:
-    """SQL for a text with its words in code point order, so that given name and surname may be swapped."""
-    return f"array_join(sort_array({words(text)}), ' ')"
+    """A text with its words in code point order, so that given name and surname may be swapped."""
+    return rf"array_join(sort_array(regexp_extract_all({text}, r'(?U)\S+', 0)), ' ')"

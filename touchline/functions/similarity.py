@@ -1,11 +1,13 @@
 """Similarity of names from 0 to 100, computed for a whole batch of pairs at once.
 
-``ratio`` is 200 * longest common subsequence / sum of lengths. ``partial ratio`` is the best ratio of the shorter text
-as it slides along the longer one, overhanging either end; it makes ``Lyon`` equal to ``FC Lyon 09``. Subsequence
-lengths come from the bit-vector recurrence of Crochemore et al. (2001), with one machine word per pair.
+The *ratio* is 200 * longest common subsequence / sum of lengths. The *partial ratio* is the best ratio of the shorter
+text as it slides along the longer one, overhanging either end; it makes ``Lyon`` equal to ``FC Lyon 09``. Two empty
+texts are equal, and a null resembles nothing. Subsequence lengths come from the bit-vector recurrence of Crochemore
+et al. (2001), with one machine word per pair.
 """
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -17,36 +19,15 @@ from touchline.functions.batched import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-# Cells in a working array: few enough to stay in the processor's cache.
-_CELLS = 1 << 16
-
-
-def text_lengths(texts: np.ndarray) -> np.ndarray:
-    """The length of each text in code points."""
-    return np.fromiter(map(len, texts), np.int64, len(texts))
-
-
-def _letters(texts: np.ndarray, padding: int) -> np.ndarray:
-    """Code points by (position, text). The two sides use different negative paddings, which match nothing."""
-    lengths = text_lengths(texts)
-    width = max(lengths.max(), 1)
-    codes = texts.astype(f"U{width}").view(np.int32).reshape(-1, width).T
-    return np.ascontiguousarray(np.where(np.arange(width)[:, None] < lengths, codes, padding))
-
-
-def _match_masks(patterns: np.ndarray, letters: np.ndarray) -> np.ndarray:
-    """For each letter, a word with a bit at each position where its pattern has that letter."""
-    word = np.uint32 if len(patterns) <= 32 else np.uint64 if len(patterns) <= 64 else object
-    masks = np.zeros((len(letters), patterns.shape[1]), word)
-    for position, pattern_letters in enumerate(patterns):
-        masks[letters == pattern_letters] += 1 << position
-    return masks
+# Letters in a working array: few enough to stay in the processor's cache.
+_CHUNK_LETTERS = 1 << 15
+_NULL = 0
+# The empty text is spelt as a code point that no text contains, so it resembles only itself.
+_EMPTY = chr(0xD800)
 
 
 def _common_lengths(masks: Iterator[np.ndarray]) -> np.ndarray:
-    """Longest common subsequence lengths, given the match masks of the other texts' successive letters."""
+    """Longest common subsequence lengths, given where each successive letter of one text occurs in the other."""
     first = next(masks)
     state = ~(first & -first)
     matched, carried = np.empty_like(state), np.empty_like(state)
@@ -55,82 +36,119 @@ def _common_lengths(masks: Iterator[np.ndarray]) -> np.ndarray:
         np.add(state, matched, out=carried)
         state -= matched
         state |= carried
-    return np.bitwise_count(~state).astype(np.int32)
-
-
-def _chunks(lengths: np.ndarray, rows: int) -> Iterator[np.ndarray]:
-    """Indexes in groups of like length, so that one long text does not widen the arrays of the others."""
-    order = np.argsort(lengths, kind="stable")
-    for group in np.split(order, np.searchsorted(lengths[order], 32 << np.arange(20), side="right")):
-        for start in range(0, len(group), rows):
-            yield group[start : start + rows]
-
-
-def ratio_of(common: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """The ratio for a subsequence length and a sum of text lengths. Two empty texts are equal."""
-    return np.where(total > 0, 200.0 * common / np.maximum(total, 1), 100.0)
-
-
-def ratios(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The ratio of each text to the one at the same index."""
-    sizes = np.array([text_lengths(left), text_lengths(right)])
-    common = np.zeros(len(left), np.int32)
-    for rows in _chunks(sizes.max(axis=0), _CELLS // 16):
-        common[rows] = _common_lengths(iter(_match_masks(_letters(left[rows], -1), _letters(right[rows], -2))))
-    return ratio_of(common, sizes.sum(axis=0))
-
-
-def _best_windows(short: np.ndarray, long: np.ndarray) -> np.ndarray:
-    best = np.zeros(len(short))
-    for rows in _chunks(text_lengths(long), _CELLS // 32):
-        width, length = text_lengths(short[rows]), text_lengths(long[rows])
-        patterns = _letters(short[rows], -1)
-        masks = _match_masks(patterns, _letters(long[rows], -2))
-        starts = np.arange(1 - len(patterns), len(masks))[:, None]
-        overhang = np.zeros((len(patterns) - 1, len(rows)), masks.dtype)
+    return np.bitwise_count(~state).astype(np.float32)
+
+
+class Comparison:
+    """Two columns of texts, prepared so that any row on the left can be compared with any row on the right.
+
+    Distinct texts are numbered from the shortest to the longest, and each distinct pair is measured once.
+    """
+
+    def __init__(self, left: pa.Array, right: pa.Array):
+        both = pa.concat_arrays([left, right]).dictionary_encode()
+        texts = ["", *(text or _EMPTY for text in both.dictionary.to_numpy(zero_copy_only=False))]
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        by_length = np.argsort(lengths, kind="stable")
+        self._lengths, self._starts = lengths[by_length], (lengths.cumsum() - lengths)[by_length]
+        numbers = np.argsort(by_length)[both.indices.fill_null(-1).to_numpy() + 1]
+        self._left, self._right = np.split(numbers, [len(left)])
+        self.left_lengths, self.right_lengths = np.split(self._lengths[numbers].astype(np.float32), [len(left)])
+
+        # All texts end to end, with their letters numbered from 1. The final 0 is a padding that matches nothing.
+        code_points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.int32)
+        letter_numbers = np.cumsum(np.bincount(code_points, minlength=1) > 0)
+        self._alphabet_size = letter_numbers[-1] + 1
+        self._spelling = np.append(letter_numbers[code_points], 0)
+
+    def ratio(self, left_rows: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+        """The ratio of each given pair of rows."""
+        return self._measure(self._whole_texts, left_rows, right_rows)
+
+    def partial_ratio(self, left_rows: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+        """The partial ratio of each given pair of rows. At equal lengths either text may slide."""
+        return self._measure(self._sliding_either_way, left_rows, right_rows)
+
+    def common_lengths(self, left_rows: np.ndarray) -> np.ndarray:
+        """Longest common subsequence lengths of a few left rows (first axis) with every right row (second axis)."""
+        chunks, column_of_row = self._right_masks
+        letters = self._letters(self._left[left_rows])
+        tables = [_common_lengths(masks.take(letter, axis=0) for letter in letters) for masks in chunks]
+        return np.hstack(tables).take(column_of_row, axis=1)
+
+    @cached_property
+    def _right_masks(self) -> tuple[list[np.ndarray], np.ndarray]:
+        texts, column_of_row = np.unique(self._right, return_inverse=True)
+        return [self._masks(texts[chunk]) for chunk in self._chunks(texts)], column_of_row
+
+    def _chunks(self, texts: np.ndarray) -> Iterator[slice]:
+        """Cut ascending text numbers into runs of like length, so that a long text does not widen the others."""
+        lengths, start = self._lengths[texts], 0
+        while start < len(texts):
+            width = max(16, 1 << int(lengths[start] - 1).bit_length())
+            end = min(start + 1 + _CHUNK_LETTERS // width, np.searchsorted(lengths, width, side="right"))
+            yield slice(start, end)
+            start = end
+
+    def _letters(self, texts: np.ndarray) -> np.ndarray:
+        """Letter numbers by (position, text)."""
+        positions = np.arange(max(self._lengths[texts].max(), 1))[:, None]
+        return self._spelling[np.where(positions < self._lengths[texts], self._starts[texts] + positions, -1)]
+
+    def _masks(self, texts: np.ndarray) -> np.ndarray:
+        """By (letter, text), a word with a bit at each position where the text has that letter."""
+        letters, columns = self._letters(texts), np.arange(len(texts))
+        masks = np.zeros((self._alphabet_size, len(texts)), np.min_scalar_type((1 << len(letters)) - 1))
+        for position, letter in enumerate(letters):
+            masks[letter, columns] |= 1 << position
+        masks[0] = 0
+        return masks
+
+    def _paired_masks(self, short: np.ndarray, long: np.ndarray) -> np.ndarray:
+        """By (position in the long text, pair), where the short text has that letter."""
+        texts, column = np.unique(short, return_inverse=True)
+        return self._masks(texts)[self._letters(long), column]
+
+    def _measure(self, measure: Callable, left_rows: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+        left, right, count = self._left[left_rows], self._right[right_rows], len(self._lengths)
+        pairs, pair_of_row = np.unique(np.maximum(left, right) * count + np.minimum(left, right), return_inverse=True)
+        long, short = np.divmod(pairs, count)
+        scores = np.where(short == _NULL, 0.0, 100.0)
+        unequal = np.flatnonzero((short != long) & (short != _NULL))
+        for chunk in self._chunks(long[unequal]):
+            scores[unequal[chunk]] = measure(short[unequal[chunk]], long[unequal[chunk]])
+        return scores[pair_of_row]
+
+    def _whole_texts(self, short: np.ndarray, long: np.ndarray) -> np.ndarray:
+        common = _common_lengths(iter(self._paired_masks(short, long)))
+        return 200.0 * common.astype(float) / (self._lengths[short] + self._lengths[long])
+
+    def _sliding(self, short: np.ndarray, long: np.ndarray) -> np.ndarray:
+        width, length = self._lengths[short], self._lengths[long]
+        masks, steps = self._paired_masks(short, long), max(width.max(), 1)
+        starts = np.arange(1 - steps, len(masks))[:, None]
+        overhang = np.zeros((steps - 1, len(short)), masks.dtype)
         masks = np.concatenate([overhang, masks, overhang])
-        common = _common_lengths(masks[step : step + len(starts)] * (step < width) for step in range(len(patterns)))
+        common = _common_lengths(masks[step : step + len(starts)] * (step < width) for step in range(steps))
         covered = np.minimum(starts + width, length) - np.maximum(starts, 0)
-        best[rows] = np.where(length == 0, 100.0, (200.0 * common / np.maximum(width + covered, 1)).max(axis=0))
-    return best
-
-
-def partial_ratios(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The partial ratio of each text to the one at the same index. At equal lengths either may slide."""
-    excess = text_lengths(left) - text_lengths(right)
-    best = _best_windows(np.where(excess > 0, right, left), np.where(excess > 0, left, right))
-    both_ways = (excess == 0) & (best < 100)
-    best[both_ways] = np.maximum(best[both_ways], _best_windows(right[both_ways], left[both_ways]))
-    return best
-
+        return (200.0 * common.astype(float) / np.maximum(width + covered, 1)).max(axis=0)
 
-def common_length_table(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Longest common subsequence lengths by (left text, right text), for two blocks of bounded size."""
-    table = np.zeros((len(right), len(left)), np.int32)
-    for columns in _chunks(text_lengths(left), 1024):
-        patterns = _letters(left[columns], -1)
-        alphabet = np.unique(np.append(patterns[patterns >= 0], -2))
-        masks = _match_masks(patterns, alphabet[:, None])
-        for rows in _chunks(text_lengths(right), _CELLS // len(columns)):
-            letters = _letters(right[rows], -2)
-            codes = np.where(np.isin(letters, alphabet), np.searchsorted(alphabet, letters), 0)
-            table[np.ix_(rows, columns)] = _common_lengths(masks.take(position, axis=0) for position in codes)
-    return table.T
+    def _sliding_either_way(self, short: np.ndarray, long: np.ndarray) -> np.ndarray:
+        best, same_length = self._sliding(short, long), self._lengths[short] == self._lengths[long]
+        if same_length.any():
+            best[same_length] = np.maximum(best[same_length], self._sliding(long[same_length], short[same_length]))
+        return best
 
 
-def measure_texts(measure: Measure, left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Apply ``measure`` to two Arrow columns. A null resembles nothing and scores 0."""
-    known = left.is_valid().to_numpy(False) & right.is_valid().to_numpy(False)
-    scores = np.zeros(len(left))
-    scores[known] = measure(left.to_numpy(False)[known], right.to_numpy(False)[known])
-    return scores
+Measure = Callable[[Comparison, np.ndarray, np.ndarray], np.ndarray]
 
 
 def similarity(measure: Measure, left: Column | str, right: Column | str) -> Column:
-    """The column of ``measure`` between two text columns."""
+    """``Comparison.ratio`` or ``Comparison.partial_ratio`` between two text columns."""
 
     def compare(texts: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(measure_texts(measure, texts, others))
+        rows = np.arange(len(texts))
+        return pa.array(measure(Comparison(texts, others), rows, rows))
 
     return F.arrow_udf(compare, DoubleType())(left, right)
 
@@ -140,7 +158,8 @@ def similarity_to_each(measure: Measure, text: Column | str, others: Column | st
 
     def compare_with_each(texts: pa.Array, lists: pa.Array) -> pa.Array:
         sizes = lists.value_lengths().to_numpy()
-        scores = measure_texts(measure, texts.take(np.repeat(np.arange(len(sizes)), sizes)), lists.flatten())
+        owners = np.repeat(np.arange(len(sizes)), sizes)
+        scores = measure(Comparison(texts, lists.flatten()), owners, np.arange(len(owners)))
         return pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), scores)
 
     return F.arrow_udf(compare_with_each, ArrayType(DoubleType()))(text, others)

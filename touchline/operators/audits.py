@@ -17,7 +17,12 @@ def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
     def fill(name: str, table: DataFrame) -> DataFrame:
         values = {c: without_nan(f"`{c}`") if kind in ("double", "float") else f"`{c}`" for c, kind in table.dtypes}
         entries = (
-            record(table_name=literal(name), column_name=literal(column), total_rows="count(*)", filled_rows=f"count({value})")
+            record(
+                table_name=literal(name),
+                column_name=literal(column),
+                total_rows="count(*)",
+                filled_rows=f"count({value})",
+            )
             for column, value in values.items()
         )
         return summarise(table, entries=array_of(entries)).selectExpr("inline(entries)")
@@ -51,5 +56,7 @@ def populations(scores_of_all_ages: DataFrame) -> DataFrame:
 def statistics_of(names: DataFrame, players: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per statistic of every fact of the players whose ``player_name`` is in ``names``."""
     wanted = players.join(names, "player_name", "left_semi").select("player_id", "player_name")
-    fields = facts.join(wanted, "player_id").unpivot(["stat_id", "player_id", "player_name"], None, "field", "field_value")
+    fields = facts.join(wanted, "player_id").unpivot(
+        ["stat_id", "player_id", "player_name"], None, "field", "field_value"
+    )
     return fields.selectExpr("stat_id", "field", "player_id", "player_name", "field_value")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from touchline.domain import EXPECTED_GOALS, IS_YOUNG, OUTFIELD_POSITIONS
 from touchline.functions.expressions import round_half_even, round_half_up
-from touchline.operators.frames import derive, local_frame, materialize, project, summarise
+from touchline.operators.frames import derive, local_frame, materialize_all, project, summarise
 from touchline.operators.joins import lookup
 from touchline.operators.metrics import minutes_share, with_metrics
 from touchline.operators.name_join import similar_names
@@ -22,7 +22,16 @@ SMALL_SAMPLE = 15
 FEWEST_ROWS = 10
 
 SCOPES = ("ALL", *OUTFIELD_POSITIONS)
-PANEL_COLUMNS = ("row_id", "player_name", "matched_name", "position", "score", "prior_min_pct", "next_min_pct", "delta_min_pct")
+PANEL_COLUMNS = (
+    "row_id",
+    "player_name",
+    "matched_name",
+    "position",
+    "score",
+    "prior_min_pct",
+    "next_min_pct",
+    "delta_min_pct",
+)
 # The backtest's own pair, the pull towards the mean, and the score against a target that is free of that pull.
 REVERSION_PAIRS = (("score", "delta_min_pct"), ("prior_min_pct", "delta_min_pct"), ("score", "next_min_pct"))
 
@@ -48,7 +57,9 @@ def score_prior_season(season: DataFrame, scorecard: Scorecard) -> DataFrame:
 def _stored_names(facts: DataFrame, players: DataFrame) -> DataFrame:
     """Per lower-cased name (``match``), its first spelling in the facts and that spelling's mean playing-time share."""
     rows = facts.join(players.where("player_name IS NOT NULL"), "player_id")
-    spellings = summarise(rows, "player_name", first_stat_id="min(stat_id)", share=f"avg({minutes_share(round_half_even)})")
+    spellings = summarise(
+        rows, "player_name", first_stat_id="min(stat_id)", share=f"avg({minutes_share(round_half_even)})"
+    )
     spellings = project(spellings, "first_stat_id", "share", matched_name="player_name", match="lower(player_name)")
     return first_per_key(spellings, ["match"], "first_stat_id")
 
@@ -58,8 +69,8 @@ def link_to_stored_season(prior_scores: DataFrame, facts: DataFrame, players: Da
 
     Most names recur unchanged and are settled by equality. Only the others enter the similarity join.
     """
-    prior = materialize(project(prior_scores, "*", name="lower(player_name)"))
-    stored = materialize(_stored_names(facts, players))
+    prior = project(prior_scores, "*", name="lower(player_name)")
+    prior, stored = materialize_all(prior, _stored_names(facts, players))
     same = project(stored, "*", name="match", name_ratio="100D")
     respelt = prior.select("name").where("name IS NOT NULL").distinct().join(same, "name", "left_anti")
     near = similar_names(respelt, stored.select("match"), SAME_PLAYER_RATIO).join(stored, "match")
@@ -83,7 +94,9 @@ def _in_scopes(rows: DataFrame) -> DataFrame:
 
 
 def _per_scope(figures: DataFrame) -> DataFrame:
-    return local_frame(figures.sparkSession, [(scope,) for scope in SCOPES], "scope STRING").join(figures, "scope", "left")
+    return local_frame(
+        figures.sparkSession, [(scope,) for scope in SCOPES], "scope STRING"
+    ).join(figures, "scope", "left")
 
 
 def backtest_summary(linked: DataFrame) -> DataFrame:

@@ -1,87 +1,139 @@
 """Each player's closest provider row: 0.7 * name ratio + 0.3 * partial club ratio, on folded text.
 
-``closest_rows`` is exact. A similarity join settles everyone whose name has a near twin at a like club. There is no
-threshold, so for the others no key can rule a row out; they are searched in bounded tiles, under upper bounds, and
-only winners leave a tile. That step grows with unsettled players times provider rows. ``likely_rows`` avoids it by
-comparing only rows that share a key, and may miss a weak best match.
+Both searches work on *probes*, the distinct folded (``name``, ``club``) of the players, and compare them with provider
+rows in *tiles* of bounded size, from which only the winners leave.
+
+``closest_rows`` is exact. A similarity join settles every probe whose name has a near twin at a like club. There is no
+threshold, so for the others no key can rule a row out, and they visit all provider rows: that step grows with
+unsettled probes times provider rows. ``likely_rows`` only visits rows that share a key with the probe, so it grows
+with the tables and not with their product, and may miss a weak best match.
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from touchline.functions.expressions import literal, round_half_up
-from touchline.functions.match_tiles import CLUB_WEIGHT, NAME_WEIGHT, WINNER_SCHEMA, tile_winners
-from touchline.functions.names import folded, trigrams
-from touchline.functions.similarity import partial_ratios, ratios, similarity
+from touchline.functions.match_tiles import CLUB_WEIGHT, NAME_WEIGHT, SCORE_DECIMALS, WINNER_SCHEMA, tile_winners
+from touchline.functions.names import folded, letter_runs
+from touchline.functions.similarity import Comparison, similarity
 from touchline.operators.frames import (
-    BROADCAST_ROWS,
     derive,
-    materialize,
-    materialize_counted,
+    materialize_all,
+    materialize_for_join,
     materialize_measured,
     project,
     summarise,
 )
 from touchline.operators.joins import lookup
 from touchline.operators.name_join import similar_names
-from touchline.operators.ranking import first_per_key
+from touchline.reporting import Tally
+
+# The scores from which a link is taken to be the same person, or worth a look.
+BANDS = {"recoverable": 90, "uncertain": 75, "absent": 0}
 
 # The name ratio down to which the similarity join looks, and the score that a row it misses cannot exceed.
 NEAR_NAME = 85
 SETTLED_ABOVE = NEAR_NAME * NAME_WEIGHT + 100 * CLUB_WEIGHT
-# A key shared by more provider rows than this is never expanded into pairs; it is searched in tiles.
+# A name on more provider rows than this is never expanded into pairs; its probes are left to the tiles.
 CROWD = 256
-TILE_PLAYERS = 512
-TILE_CANDIDATES = 4096
-TILES_PER_TASK = 256
+# Up to this many players are matched in one pass over the provider's rows, which costs less than indexing those.
+FEW_PLAYERS = 4096
 
-# The scores from which a link is taken to be the same person, or worth a look.
-BANDS = {"recoverable": 90, "uncertain": 75, "absent": 0}
+TILE_PROBES = 1024
+TILE_CANDIDATES = 16384
+TILES_PER_TASK = 64
+# Provider rows per bucket of ``likely_rows``. Each row has about six keys, so a bucket holds about six times this.
+ROWS_PER_BUCKET = 256
 
-_SCORE = round_half_up(f"name_ratio * {literal(NAME_WEIGHT)} + club_ratio * {literal(CLUB_WEIGHT)}", 6)
-_BEST = {"match_score": f"max({_SCORE})", "row_id": f"min_by(row_id, struct(-{_SCORE}, row_id))"}
+_BEST = {"match_score": "max(match_score)", "row_id": "min_by(row_id, struct(-match_score, row_id))"}
 
 
-def _fold_players(players: DataFrame) -> DataFrame:
-    return players.withColumns({"name": folded("player_name"), "club": folded("team_name")})
+class _Sides(NamedTuple):
+    """Players and provider rows with their folded texts, materialised and counted."""
 
+    players: DataFrame
+    candidates: DataFrame
+    player_count: int
+    candidate_count: int
 
-def _fold_provider(snapshot: DataFrame) -> DataFrame:
-    """Of rows that read the same once folded, only the first can win a tie."""
-    rows = snapshot.where("player IS NOT NULL").withColumns({"match": folded("player"), "match_club": folded("team")})
-    return first_per_key(rows, ["match", "match_club"], "row_id")
+    @property
+    def probes(self) -> DataFrame:
+        return self.players.where("name IS NOT NULL").select("name", "club").distinct()
 
 
-def _search_tiles(players: DataFrame, candidates: DataFrame, tiles: int) -> DataFrame:
-    """Search each ``block``, cut into ``player_parts`` times ``candidate_parts`` tiles, and return the tiles' winners."""
-    players = project(
-        players,
-        *("player_id", "name", "club", "floor", "block"),
-        player_part="pmod(hash(player_id), player_parts)",
+def _fold_sides(players: DataFrame, snapshot: DataFrame) -> _Sides:
+    players = project(players, "*", name=folded("player_name"), club=folded("team_name"))
+    candidates = project(snapshot.where("player IS NOT NULL"), "*", match=folded("player"), match_club=folded("team"))
+    tallies = [Tally(side, rows="count(*)") for side in (players, candidates)]
+    stored = materialize_all(*(tally.rows for tally in tallies))
+    return _Sides(*stored, *(tally.figures["rows"] for tally in tallies))
+
+
+def _search_tiles(probes: DataFrame, candidates: DataFrame, tiles: int) -> DataFrame:
+    """Cut each ``bucket`` into ``probe_parts`` by ``candidate_parts`` tiles, and return each probe's best row."""
+    probes = project(
+        probes,
+        "name",
+        "club",
+        "floor",
+        "bucket",
+        probe_part="pmod(hash(name, club), probe_parts)",
         candidate_part="explode(sequence(0, candidate_parts - 1))",
     )
     candidates = project(
         candidates,
-        *("row_id", "match", "match_club", "block"),
-        player_part="explode(sequence(0, player_parts - 1))",
+        "row_id",
+        "match",
+        "match_club",
+        "bucket",
+        probe_part="explode(sequence(0, probe_parts - 1))",
         candidate_part="pmod(hash(row_id), candidate_parts)",
     )
     # Tiles are small in bytes and long to compute, so the number of tasks is not left to their size.
-    tasks = max(min(tiles, players.sparkSession.sparkContext.defaultParallelism), tiles // TILES_PER_TASK, 1)
-    tile = ("block", "player_part", "candidate_part")
-    left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (players, candidates))
-    return left.cogroup(right).applyInArrow(tile_winners, WINNER_SCHEMA)
+    tasks = max(min(tiles, probes.sparkSession.sparkContext.defaultParallelism), tiles // TILES_PER_TASK, 1)
+    tile = ("bucket", "probe_part", "candidate_part")
+    left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (probes, candidates))
+    winners = left.cogroup(right).applyInArrow(tile_winners, WINNER_SCHEMA)
+    return summarise(derive(winners, match_score=round_half_up("match_score", SCORE_DECIMALS)), "name", "club", **_BEST)
+
 
+def _among_all_rows(probes: DataFrame, probe_count: int, sides: _Sides) -> DataFrame:
+    probe_parts = max(math.ceil(probe_count / TILE_PROBES), 1)
+    candidate_parts = max(math.ceil(sides.candidate_count / TILE_CANDIDATES), 1)
+    layout = {"bucket": "0L", "probe_parts": literal(probe_parts), "candidate_parts": literal(candidate_parts)}
+    probes, candidates = project(probes, "*", **layout), project(sides.candidates, "*", **layout)
+    return _search_tiles(probes, candidates, probe_parts * candidate_parts)
 
-def _among_near_names(players: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each player's best row among those with a near name, and whether that is proven to be the best of all."""
+
+def _among_near_names(probes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each probe's best row among those with a near name, if any, and whether that is proven to be the best of all."""
     spellings = summarise(candidates, "match", crowded=f"count(*) > {CROWD}")
-    near = players.join(similar_names(players.select("name").distinct(), spellings, NEAR_NAME), "name")
-    pairs = lookup(derive(near, match="IF(crowded, NULL, match)"), candidates, "match", spread_by="player_id")
-    pairs = pairs.withColumn("club_ratio", similarity(partial_ratios, "club", "match_club"))
-    return summarise(pairs, "player_id", **_BEST, settled=f"max({_SCORE}) > {literal(SETTLED_ABOVE)} AND NOT any(crowded)")
+    near = lookup(probes, similar_names(probes.select("name").distinct(), spellings, NEAR_NAME), "name", "club")
+    pairs = lookup(derive(near, match="IF(crowded, NULL, match)"), candidates, "match", spread_by="name, club")
+    pairs = pairs.withColumn("club_ratio", similarity(Comparison.partial_ratio, "club", "match_club"))
+    score = f"name_ratio * {literal(NAME_WEIGHT)} + club_ratio * {literal(CLUB_WEIGHT)}"
+    settled = f"(max(match_score) > {literal(SETTLED_ABOVE)} AND NOT any(crowded)) IS TRUE"
+    scored = project(pairs, "*", match_score=round_half_up(score, SCORE_DECIMALS))
+    return summarise(scored, "name", "club", **_BEST, settled=settled)
+
+
+def _exact_winners(sides: _Sides) -> DataFrame:
+    if sides.player_count <= FEW_PLAYERS:
+        return _among_all_rows(project(sides.probes, "*", floor="0D"), sides.player_count, sides)
+    near = _among_near_names(sides.probes, sides.candidates)
+    near, figures = materialize_measured(near, unsettled="count_if(NOT settled)")
+    unsettled = project(near.where("NOT settled"), "name", "club", floor="coalesce(match_score, 0D)")
+    return near.where("settled").drop("settled").unionByName(_among_all_rows(unsettled, figures["unsettled"], sides))
+
+
+def _with_winners(players: DataFrame, winners: DataFrame) -> DataFrame:
+    # As a field of a struct, a null club equals a null club.
+    probe = "struct(name, club)"
+    winners = project(winners.where("match_score > 0"), *_BEST, probe=probe)
+    players = project(players, "* EXCEPT (name, club)", probe=probe)
+    return lookup(players, winners, "probe", spread_by="player_id").drop("probe")
 
 
 def closest_rows(players: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -89,69 +141,45 @@ def closest_rows(players: DataFrame, snapshot: DataFrame) -> DataFrame:
 
     Ties go to the lowest ``row_id``. If nothing scores above 0, the snapshot's columns are null and the score is 0.
     """
-    players = materialize(_fold_players(players))
-    candidates, candidate_count = materialize_counted(_fold_provider(snapshot))
-    with_name = players.where("name IS NOT NULL")
-    progress, figures = materialize_measured(
-        with_name.join(_among_near_names(with_name, candidates), "player_id", "left"),
-        unsettled="count_if(settled IS NOT TRUE)",
-    )
-
-    player_parts = max(math.ceil(figures["unsettled"] / TILE_PLAYERS), 1)
-    candidate_parts = max(math.ceil(candidate_count / TILE_CANDIDATES), 1)
-    one_block = {"block": "0L", "player_parts": literal(player_parts), "candidate_parts": literal(candidate_parts)}
-    unsettled = project(progress.where("settled IS NOT TRUE"), "*", floor="coalesce(match_score, 0D)", **one_block)
-    searched = _search_tiles(unsettled, project(candidates, "*", **one_block), player_parts * candidate_parts)
-
-    settled = progress.where("settled").selectExpr("player_id", *_BEST)
-    winners = settled.unionByName(summarise(searched, "player_id", **_BEST)).where("match_score > 0")
-    linked = lookup(players.join(winners, "player_id", "left"), candidates, "row_id", spread_by="player_id")
+    sides = _fold_sides(players, snapshot)
+    matched = _with_winners(sides.players, _exact_winners(sides)).fillna(0, ["match_score"])
+    linked = lookup(matched, sides.candidates.drop("match", "match_club"), "row_id", spread_by="player_id")
     bands = " ".join(f"WHEN match_score >= {lowest} THEN '{band}'" for band, lowest in BANDS.items())
-    return project(linked.fillna(0, ["match_score"]), "* EXCEPT (name, club, match, match_club)", band=f"CASE {bands} END")
-
-
-def _with_blocks(rows: DataFrame, name: str, club: str) -> DataFrame:
-    """Repeat each row for the name itself, each of its words, and the club's longest word with each name trigram."""
+    return project(linked, "*", band=f"CASE {bands} END")
 
-    def letter_runs(text: str) -> str:
-        return rf"regexp_extract_all({text}, r'[\p{{L}}\p{{N}}]+', 0)"
 
-    main_word = f"array_min(transform({letter_runs(club)}, word -> struct(-length(word), word))).word"
-    by_word = f"transform(array_append({letter_runs(name)}, {name}), word -> xxhash64(word))"
-    by_club = f"transform({trigrams(name)}, trigram -> xxhash64(0, main_word, trigram))"
-    return project(project(rows, "*", main_word=main_word), "*", block=f"explode(array_union({by_word}, {by_club}))")
+def _in_buckets(rows: DataFrame, name: str, club: str, buckets: int) -> DataFrame:
+    """Repeat each row for each word of its name, and for either end of a word with its club's longest word."""
+    worded = project(
+        rows,
+        "*",
+        words=f"coalesce(nullif({letter_runs(name)}, array()), array({name}))",
+        club_word=f"array_min(transform({letter_runs(club)}, word -> struct(-length(word), word))).word",
+    )
+    keys = "array(xxhash64(word), xxhash64(1, club_word, left(word, 3)), xxhash64(2, club_word, right(word, 3)))"
+    numbers = f"transform(flatten(transform(words, word -> {keys})), key -> pmod(key, {buckets}))"
+    return project(worded, *rows.columns, bucket=f"explode(array_distinct({numbers}))")
 
 
 def likely_rows(players: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Each player with ``row_id`` and true ``match_score`` of the best row among those that look related, or nulls.
 
-    Related rows share a word of the name, or the club's main word and any three letters of the name. All of them are
-    compared, however common the key.
+    Related rows share a word of the name or, at a like club, the start or the end of one. Keys are hashed into
+    buckets so that rare ones share a tile and a common one fills many. All related rows are compared.
     """
-    players = materialize(_fold_players(players))
-    probes = _with_blocks(players.where("name IS NOT NULL"), "name", "club")
-    index = _with_blocks(materialize(_fold_provider(snapshot.select("row_id", "player", "team"))), "match", "match_club")
-
-    crowded = summarise(index, "block", size="count(*)", candidate_parts=f"int(ceil(count(*) / {TILE_CANDIDATES}))")
-    demand = summarise(probes, "block", player_parts=f"int(ceil(count(*) / {TILE_PLAYERS}))")
-    crowded, figures = materialize_measured(
-        crowded.where(f"size > {CROWD}").join(demand.hint("merge"), "block", "left"),
-        blocks="count(*)",
-        tiles="coalesce(sum(bigint(player_parts) * candidate_parts), 0)",
-    )
-    crowded = F.broadcast(crowded) if figures["blocks"] <= BROADCAST_ROWS else crowded.hint("merge")
-
-    pairs = probes.join(crowded, "block", "left_anti").join(index.join(crowded, "block", "left_anti").hint("merge"), "block")
-    measured = (
-        pairs.selectExpr("player_id", "name", "club", "row_id", "match", "match_club")
-        .distinct()
-        .withColumn("name_ratio", similarity(ratios, "name", "match"))
-        .withColumn("club_ratio", similarity(partial_ratios, "club", "match_club"))
-        .selectExpr("player_id", "name_ratio", "club_ratio", "row_id")
+    sides = _fold_sides(players, snapshot.select("row_id", "player", "team"))
+    buckets = sides.candidate_count // ROWS_PER_BUCKET + 1
+    probes = project(_in_buckets(sides.probes, "name", "club", buckets), "*", floor="0D")
+    candidates = _in_buckets(sides.candidates, "match", "match_club", buckets)
+
+    members = project(probes, "bucket", is_probe="true").union(project(candidates, "bucket", is_probe="false"))
+    layout = summarise(
+        members,
+        "bucket",
+        probe_parts=f"int(ceil(count_if(is_probe) / {TILE_PROBES}))",
+        candidate_parts=f"int(ceil(count_if(NOT is_probe) / {TILE_CANDIDATES}))",
     )
-    if figures["tiles"]:
-        wanted = crowded.where("player_parts IS NOT NULL")
-        tiled_players = project(probes.join(wanted, "block"), "*", floor="0D")
-        measured = measured.unionByName(_search_tiles(tiled_players, index.join(wanted, "block"), figures["tiles"]))
-    winners = summarise(measured, "player_id", **_BEST).where("match_score > 0")
-    return players.join(winners, "player_id", "left").drop("name", "club")
+    tiles = "bigint(probe_parts) * candidate_parts"
+    layout, figures = materialize_for_join(layout.where(f"{tiles} > 0"), tiles=f"coalesce(sum({tiles}), 0)")
+    winners = _search_tiles(probes.join(layout, "bucket"), candidates.join(layout, "bucket"), figures["tiles"])
+    return _with_winners(sides.players, winners)

@@ -19,7 +19,9 @@ VARIANTS = {"no_reliability": "club_factor", "no_club": "reliability"}
 
 def tuned_values(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
     """``term_id``, ``cap`` and ``metric_value`` for each scored row and tuned term of its role."""
-    rows = rows_per_term(scored, scorecard.tuned_terms, lambda t: {"cap": f"double({literal(t.cap)})", "metric_value": t.value})
+    rows = rows_per_term(
+        scored, scorecard.tuned_terms, lambda t: {"cap": f"double({literal(t.cap)})", "metric_value": t.value}
+    )
     return rows.selectExpr("term_id", "cap", "metric_value")
 
 
@@ -65,12 +67,20 @@ def recalibrate(scored: DataFrame, scorecard: Scorecard) -> Scorecard:
 
 def shift_without_coefficients(scored: DataFrame) -> DataFrame:
     """Two rows per scored row: its score and rank without the reliability, and without the club factor."""
-    variants = project(scored, "stat_id", "age", "score", **{name: final_score(kept) for name, kept in VARIANTS.items()})
+    variants = project(
+        scored, "stat_id", "age", "score", **{name: final_score(kept) for name, kept in VARIANTS.items()}
+    )
     ranked = rank_each(variants, {"overall_rank": "score", **{f"{name}_rank": name for name in VARIANTS}})
     entries = (record(variant=literal(name), variant_score=name, variant_rank=f"{name}_rank") for name in VARIANTS)
     return project(
         ranked.selectExpr("*", f"inline({array_of(entries)})"),
-        *("stat_id", "variant", "age", "score", "overall_rank", "variant_score", "variant_rank"),
+        "stat_id",
+        "variant",
+        "age",
+        "score",
+        "overall_rank",
+        "variant_score",
+        "variant_rank",
         places_gained="overall_rank - variant_rank",
     )
 
@@ -81,7 +91,12 @@ def shift_under(scored: DataFrame, other: Scorecard) -> DataFrame:
     both = project(rescored, "stat_id", "role_code", score="old_score", new_score="score")
     return project(
         rank_each(both, {"overall_rank": "score", "new_rank": "new_score"}),
-        *("stat_id", "role_code", "score", "overall_rank", "new_score", "new_rank"),
+        "stat_id",
+        "role_code",
+        "score",
+        "overall_rank",
+        "new_score",
+        "new_rank",
         places_gained="overall_rank - new_rank",
     )
 

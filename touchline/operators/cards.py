@@ -1,6 +1,6 @@
 """The player cards of the web showcase: peer percentiles, the six statistics of each role, and browsing."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -11,19 +11,27 @@ from touchline.functions.names import slug
 from touchline.operators.frames import broadcast_if_small, derive, materialize, project, summarise
 from touchline.operators.joins import lookup
 from touchline.operators.photos import with_photo_status
-from touchline.operators.ranking import BEST_FIRST, average_ranks, number_rows, top_per_group
+from touchline.operators.ranking import BEST_FIRST, PERCENTILE, average_ranks, leaders, number_rows
 from touchline.operators.scorecard import DEFAULT_SHOT_ACCURACY
-from touchline.sources.schemas import CARD
-
+from touchline.schemas import CARD
+
+_ZERO_IF_MISSING = (
+    "goals_p90",
+    "assists_p90",
+    "shots_p90",
+    "tackles_p90",
+    "interceptions_p90",
+    "fouls_drawn_p90",
+    "fouls_committed_p90",
+    "crosses_p90",
+    "np_goals_p90",
+    "npxg_p90",
+    "min_pct",
+    "ppm",
+)
 # The metrics on which players are placed among their peers, with the value that stands in for a missing one.
 PEER_METRICS = {
-    **{
-        metric: f"coalesce({metric}, 0D)"
-        for metric in (
-            *("goals_p90", "assists_p90", "shots_p90", "tackles_p90", "interceptions_p90", "fouls_drawn_p90"),
-            *("fouls_committed_p90", "crosses_p90", "np_goals_p90", "npxg_p90", "min_pct", "ppm"),
-        )
-    },
+    **{metric: f"coalesce({metric}, 0D)" for metric in _ZERO_IF_MISSING},
     "shot_accuracy": f"coalesce(shot_accuracy, {literal(DEFAULT_SHOT_ACCURACY)})",
     "attack_p90": round_half_up("coalesce(goals_p90, 0D) + coalesce(assists_p90, 0D)", 2),
     "defence_p90": round_half_up("coalesce(tackles_p90, 0D) + coalesce(interceptions_p90, 0D)", 2),
@@ -36,6 +44,7 @@ CARD_METRICS = {
     "MF_OFF": ("attack_p90", "shots_p90", "defence_p90", "fouls_drawn_p90", "ppm", "min_pct"),
     "DF": ("tackles_p90", "interceptions_p90", "crosses_p90", "fouls_drawn_p90", "ppm", "min_pct"),
 }
+SLOTS = range(1, 7)
 LABELS = {
     "np_goals_p90": "Buts hors pen./90",
     "npxg_p90": "npxG/90",
@@ -67,37 +76,62 @@ _DISPLAY = choose(
     otherwise="format_string('%.2f', metric_value)",
 )
 _BAND = "CASE WHEN percentile >= 70 THEN 'high' WHEN percentile >= 40 THEN 'middle' ELSE 'low' END"
+_CLUB_EFFECT = "CASE WHEN club_coef > 1.02D THEN 'bonus' WHEN club_coef < 0.98D THEN 'penalty' ELSE 'neutral' END"
 _SHOWN_FACTORS = {factor: round_half_even(factor, 2) for factor in ("reliability", "club_coef")}
 
 
-def _with_percentiles(values: DataFrame) -> DataFrame:
-    """Rank each ``metric_value`` within its role and metric. The rows stay put and look up a table of distinct values."""
-    peers = ["role_code", "metric"]
-    ranks = average_ranks(values, peers, "metric_value")
-    percentiles = project(ranks, *peers, "metric_value", percentile="int(rint(average_rank / group_rows * 100D))")
-    return values.join(broadcast_if_small(percentiles), [*peers, "metric_value"], "left")
+def _percentiles(values: DataFrame, metric: str) -> DataFrame:
+    """Each distinct ``metric_value`` of a role and metric with its percentile. Rates are rounded, so they are few."""
+    ranks = average_ranks(values, ["role_code", metric], "metric_value")
+    return project(ranks, "role_code", metric, "metric_value", percentile=PERCENTILE)
 
 
 def peer_percentiles(scored: DataFrame) -> DataFrame:
     """One row per scored row and peer metric, with its percentile among the players of the same role."""
     filled = materialize(project(scored, "stat_id", "role_code", **PEER_METRICS))
     values = filled.unpivot(["stat_id", "role_code"], None, "metric", "metric_value")
-    return _with_percentiles(values).selectExpr("stat_id", "metric", "role_code", "metric_value", "percentile")
+    percentiles = broadcast_if_small(_percentiles(values, "metric"))
+    placed = values.join(percentiles, ["role_code", "metric", "metric_value"], "left")
+    return placed.select("stat_id", "metric", "role_code", "metric_value", "percentile")
+
+
+def _per_slot(describe: Callable[[str], str]) -> str:
+    """SQL for an array with ``describe(metric)`` for each slot on the card of the row's role."""
+    return choose("role_code", {role: array_of(map(describe, metrics)) for role, metrics in CARD_METRICS.items()})
+
 
+def _slots(rows: DataFrame) -> DataFrame:
+    numbered = rows.selectExpr("stat_id", "role_code", "posexplode(readings) AS (index, metric_value)")
+    return project(numbered, "stat_id", "role_code", "metric_value", slot="index + 1")
 
-def _with_entries(filled: DataFrame) -> DataFrame:
-    def entry(slot: int, metric: str) -> str:
-        return record(slot=literal(slot), metric=literal(metric), label=literal(LABELS[metric]), metric_value=metric)
 
-    slots = {role: array_of(entry(*slot) for slot in enumerate(metrics, 1)) for role, metrics in CARD_METRICS.items()}
-    entries = _with_percentiles(filled.selectExpr("*", f"inline({choose('role_code', slots)})"))
-    return project(entries, "*", display=_DISPLAY, band=_BAND)
+def _distinct_entries(rows: DataFrame) -> DataFrame:
+    """How each distinct reading of a role and slot is shown, so that it is ranked and formatted only once."""
+    entries = project(_percentiles(_slots(rows), "slot"), "*", metric=f"element_at({_per_slot(literal)}, slot)")
+    labels = {metric: literal(label) for metric, label in LABELS.items()}
+    return project(entries, "*", label=choose("metric", labels), display=_DISPLAY, band=_BAND)
 
 
 def card_entries(scored: DataFrame) -> DataFrame:
     """The six labelled and formatted statistics of each scored row."""
-    entries = _with_entries(materialize(project(scored, "stat_id", "role_code", **PEER_METRICS)))
-    return entries.selectExpr("stat_id", "slot", "metric", "label", "display", "percentile", "band")
+    rows = materialize(project(scored, "stat_id", "role_code", readings=_per_slot(PEER_METRICS.get)))
+    entries = broadcast_if_small(_distinct_entries(rows))
+    shown = _slots(rows).join(entries, ["role_code", "slot", "metric_value"], "left")
+    return shown.select("stat_id", "slot", "metric", "label", "display", "percentile", "band")
+
+
+def _with_stats(rows: DataFrame) -> DataFrame:
+    """Turn ``readings`` into ``stats``. Each slot is looked up in place, so no card is taken apart and regrouped."""
+
+    def reading(slot: str, value: str) -> str:
+        return record(role_code="role_code", slot=slot, metric_value=value)
+
+    entry = record(l="label", v="display", p="percentile")
+    entries = broadcast_if_small(project(_distinct_entries(rows), reading=reading("slot", "metric_value"), entry=entry))
+    for slot in SLOTS:
+        rows = project(rows, "*", reading=reading(literal(slot), f"element_at(readings, {slot})"))
+        rows = project(rows.join(entries, "reading", "left"), "* EXCEPT (reading, entry)", **{f"entry{slot}": "entry"})
+    return project(rows, "*", stats=array_of(f"entry{slot}" for slot in SLOTS))
 
 
 def player_cards(scored: DataFrame, photo_files: DataFrame) -> DataFrame:
@@ -114,11 +148,10 @@ def player_cards(scored: DataFrame, photo_files: DataFrame) -> DataFrame:
         **_SHOWN_FACTORS,
         "age_bonus": "age_bonus",
     }
-    faces = project(with_photo_status(scored, photo_files), "stat_id", "role_code", **face, **PEER_METRICS)
-    ranked = number_rows(faces, BEST_FIRST, "rank")
-    slots = f"sort_array(collect_list(struct(slot, {record(l='label', v='display', p='percentile')} AS entry)))"
-    stats = summarise(_with_entries(ranked), "rank", stats=f"{slots}.entry")
-    return ranked.join(stats, "rank").selectExpr(*CARD).orderBy("rank")
+    rows = with_photo_status(scored, photo_files)
+    faces = materialize(project(rows, "stat_id", "role_code", **face, readings=_per_slot(PEER_METRICS.get)))
+    cards = _with_stats(faces).selectExpr("stat_id", *face, "stats")
+    return number_rows(cards, BEST_FIRST, "rank").selectExpr(*CARD)
 
 
 def explanations(scored: DataFrame) -> DataFrame:
@@ -126,8 +159,14 @@ def explanations(scored: DataFrame) -> DataFrame:
     shown = derive(scored, **_SHOWN_FACTORS)
     return project(
         shown,
-        *("stat_id", "player_name", "raw_score", "reliability", "club_coef", "club_factor", "score"),
-        club_effect="CASE WHEN club_coef > 1.02D THEN 'bonus' WHEN club_coef < 0.98D THEN 'penalty' ELSE 'neutral' END",
+        "stat_id",
+        "player_name",
+        "raw_score",
+        "reliability",
+        "club_coef",
+        "club_factor",
+        "score",
+        club_effect=_CLUB_EFFECT,
         club_pct="IF(club_effect = 'neutral', 0, int(rint(abs(club_coef - 1D) * 100D)))",
         discount_pct="IF(reliability >= 0.99D, 0, int(rint((1D - reliability) * 100D)))",
     )
@@ -136,11 +175,17 @@ def explanations(scored: DataFrame) -> DataFrame:
 def card_addresses(scored: DataFrame) -> DataFrame:
     """The slug of each named card, and the card that it opens: the best-ranked one among namesakes."""
     named_cards = scored.selectExpr("stat_id", "player_name", "score").where("player_name IS NOT NULL")
-    cards = materialize(named_cards.withColumn("slug", slug("player_name")))
-    pages = summarise(cards, "slug", opens_stat_id="min_by(stat_id, struct(-score, stat_id))", cards_with_slug="count(*)")
+    cards = materialize(project(named_cards, "*", slug=slug("player_name")))
+    pages = summarise(
+        cards, "slug", opens_stat_id="min_by(stat_id, struct(-score, stat_id))", cards_with_slug="count(*)"
+    )
     return project(
         lookup(cards, pages, "slug", spread_by="stat_id"),
-        *("stat_id", "player_name", "slug", "opens_stat_id", "cards_with_slug"),
+        "stat_id",
+        "player_name",
+        "slug",
+        "opens_stat_id",
+        "cards_with_slug",
         reachable="stat_id = opens_stat_id",
     )
 
@@ -149,7 +194,7 @@ def first_pages(cards: DataFrame, pages: int, facets: Mapping[str, str] = FACETS
     """The first ``pages`` pages of each facet, with the number of cards that the facet has in all."""
     memberships = array_of(f"IF({condition}, {literal(facet)}, NULL)" for facet, condition in facets.items())
     members = derive(cards, facet=f"explode({memberships})").where("facet IS NOT NULL")
-    shown = top_per_group(members, ["facet"], ["rank"], pages * CARDS_PER_PAGE, "place")
+    shown = leaders(members, ["facet"], ["rank"], pages * CARDS_PER_PAGE, "place")
     shown = derive(shown, page_no=f"int((place - 1) DIV {CARDS_PER_PAGE} + 1)")
     totals = summarise(members, "facet", facet_total="count(*)")
     return shown.join(totals, "facet").selectExpr(

@@ -8,7 +8,7 @@ from touchline.domain import EXPORT_CODES, IS_YOUNG
 from touchline.functions.expressions import one_of
 from touchline.functions.fields import age_in_years, nation_code, number, primary_position
 from touchline.operators.frames import project, summarise
-from touchline.sources.schemas import Columns
+from touchline.schemas import Columns
 
 
 class NumericCell(NamedTuple):
@@ -46,19 +46,19 @@ STATISTICS = {
     "points_per_match": NumericCell("ppm", "DOUBLE", False),
 }
 
-# The export repeats its header every so often, and adds a total line for a player who had two or three clubs.
-_LINE_OUTCOME = f"""
-    CASE WHEN player IS NULL OR player = '' THEN 'no_name'
-         WHEN player = 'Player' THEN 'header'
-         WHEN squad IN ('2TM', '3TM') THEN 'multi_club_total'
-         WHEN {one_of("comp", EXPORT_CODES)} THEN 'kept'
-         ELSE 'other_league' END"""
+# What a line must meet to be kept, under the first reason for which it is otherwise dropped. The export repeats its
+# header every so often, and adds a total line for a player who had two or three clubs.
+LINE_REQUIREMENTS = {
+    "no_name": "player <> ''",
+    "header": "player <> 'Player'",
+    "multi_club_total": "squad IS NULL OR squad NOT IN ('2TM', '3TM')",
+    "other_league": one_of("comp", EXPORT_CODES),
+}
 
 
 def clean_lines(export: DataFrame) -> DataFrame:
     """The typed player lines of the followed leagues, repeats included."""
-    # The league test is repeated on its own because the scan can apply it in that form.
-    kept = export.where(f"{one_of('comp', EXPORT_CODES)} AND {_LINE_OUTCOME} = 'kept'")
+    kept = export.where(" AND ".join(f"({requirement})" for requirement in LINE_REQUIREMENTS.values()))
     return project(
         kept,
         "line_no",
@@ -75,9 +75,16 @@ def clean_lines(export: DataFrame) -> DataFrame:
 
 def line_outcomes(export: DataFrame) -> DataFrame:
     """Per competition, how many lines were kept and how many were dropped for each reason."""
-    lines = project(export, "line_no", comp="nullif(comp, '')", outcome=_LINE_OUTCOME, age=age_in_years("age"))
+    reasons = " ".join(f"WHEN ({met}) IS NOT TRUE THEN '{reason}'" for reason, met in LINE_REQUIREMENTS.items())
+    outcome = f"CASE {reasons} ELSE 'kept' END"
+    lines = project(export, "line_no", comp="nullif(comp, '')", outcome=outcome, age=age_in_years("age"))
     return summarise(
-        lines, "comp", "outcome", line_count="count(*)", young_lines=f"count_if({IS_YOUNG})", first_line_no="min(line_no)"
+        lines,
+        "comp",
+        "outcome",
+        line_count="count(*)",
+        young_lines=f"count_if({IS_YOUNG})",
+        first_line_no="min(line_no)",
     )
 
 
@@ -90,4 +97,5 @@ def ensure_columns(table: DataFrame, columns: Columns) -> DataFrame:
 
 def stage(table: DataFrame, columns: Columns) -> DataFrame:
     """Exactly ``columns`` with their types. Numbers stored as text are parsed, and empty text among them is null."""
-    return project(ensure_columns(table, columns), **{name: f"try_cast({name} AS {t})" for name, t in columns.items()})
+    typed = {name: f"try_cast({name} AS {sql_type})" for name, sql_type in columns.items()}
+    return project(ensure_columns(table, columns), **typed)

@@ -21,7 +21,9 @@ def build_crosswalk(
     )
     joined = (
         lookup(players, earlier, "player_name", spread_by="player_id")
-        .join(project(enriched, "player_id", provider_stage="stage", provider_row_id="source_row_id"), "player_id", "left")
+        .join(
+            project(enriched, "player_id", provider_stage="stage", provider_row_id="source_row_id"), "player_id", "left"
+        )
         .join(accepted, "player_id", "left")
         .fillna("none", ["provider_stage"])
     )

@@ -12,10 +12,11 @@ from touchline.domain import COVERAGE_TARGET, EXPECTED_GOALS, IS_REGULAR
 from touchline.functions.expressions import literal, without_nan
 from touchline.functions.names import folded
 from touchline.operators.best_match import closest_rows
-from touchline.operators.frames import computed_once, derive, materialize, materialize_measured, project, summarise
+from touchline.operators.frames import derive, materialize, materialize_measured, project, summarise
 from touchline.operators.joins import lookup
 from touchline.operators.name_rules import latest_rules
 from touchline.operators.ranking import first_per_key, last_per_key
+from touchline.session import side_by_side
 
 LINK_COLUMNS = ("player_id", "source_row_id", *EXPECTED_GOALS)
 # The ways of linking in the order in which they are applied; a later one overwrites an earlier one.
@@ -27,7 +28,7 @@ NEEDS_XG = f"{IS_REGULAR} AND NOT {HAS_XG}"
 
 def with_folded(rows: DataFrame, name: str) -> DataFrame:
     """Add ``folded``, the join key of the column ``name``."""
-    return computed_once(rows.withColumn("folded", folded(name)), "folded")
+    return project(rows, "*", folded=folded(name))
 
 
 def match_exact_names(folded_snapshot: DataFrame, players: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def exact_links(snapshot: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def apply_links(facts: DataFrame, links: DataFrame) -> DataFrame:
-    """Overwrite the five measures, even with nulls, on every fact of a linked player. The links' other columns are added."""
+    """Overwrite the five measures, even with nulls, on every fact of a linked player; add the links' other columns."""
     offered = links.withColumnsRenamed({measure: f"new_{measure}" for measure in EXPECTED_GOALS})
     joined = lookup(facts.drop("source_row_id"), offered, "player_id", spread_by="stat_id")
     updated = derive(joined, **{m: f"IF(source_row_id IS NULL, {m}, new_{m})" for m in EXPECTED_GOALS})
@@ -79,7 +80,9 @@ def match_overrides(name_rules: DataFrame, snapshot: DataFrame, players: DataFra
     offered = project(snapshot, *EXPECTED_GOALS, source_row_id="row_id", other_name="player")
     owners = summarise(players, "player_name", player_id="min(player_id)")
     pairs = latest_rules(name_rules, "override").join(owners, "player_name", "left")
-    pairs = lookup(pairs, first_per_key(offered, ["other_name"], "source_row_id"), "other_name", spread_by="player_name")
+    pairs = lookup(
+        pairs, first_per_key(offered, ["other_name"], "source_row_id"), "other_name", spread_by="player_name"
+    )
     status = """
         CASE WHEN source_row_id IS NULL THEN 'missing_in_provider'
              WHEN player_id IS NULL THEN 'missing_in_players'
@@ -107,14 +110,16 @@ def link_cascade(
 ) -> Cascade:
     """Exact names, then name and club for those who still or newly lack expected goals, then the overrides."""
     snapshot = materialize(snapshot)
-    exact = materialize(exact_links(snapshot, players))
+    pairs = match_overrides(name_rules, snapshot, players)
+    exact, (overrides, missed) = side_by_side(
+        facts.sparkSession,
+        lambda: materialize(exact_links(snapshot, players)),
+        lambda: materialize_measured(pairs, overrides="count_if(status <> 'applied')"),
+    )
     remaining = unlinked_players(apply_links(facts, exact), players, teams)
     similar, blocked = materialize_measured(
         match_name_and_club(remaining, snapshot, name_rules), players="count_if(outcome = 'blocked')"
     )
-    overrides, missed = materialize_measured(
-        match_overrides(name_rules, snapshot, players), overrides="count_if(status <> 'applied')"
-    )
     first, second, third = (
         project(as_links(matches), "*", stage=literal(stage), precedence=literal(precedence))
         for precedence, (stage, matches) in enumerate(zip(STAGES, (exact, similar, overrides), strict=True))
@@ -149,7 +154,9 @@ def coverage_by_club(facts: DataFrame, players: DataFrame, teams: DataFrame, lin
     per_team = summarise(updated.join(players, "player_id"), "team_id", **counts)
     return project(
         teams.join(per_team, "team_id", "left").fillna(0, list(counts)),
-        *("team_id", "team_name", *counts),
+        "team_id",
+        "team_name",
+        *counts,
         coverage="try_divide(with_xg_after, regular_rows)",
         below_target=f"coalesce(coverage < {literal(COVERAGE_TARGET)}, false)",
     )

@@ -27,8 +27,10 @@ def axis_ends(placed: DataFrame, axes: Sequence[str] = ("pc1", "pc3"), high: int
 
 
 def mark_group_ends(placed: DataFrame, group: str, high: int = 3, low: int = 2) -> DataFrame:
-    """Add ``extreme``: 'low' for the first and 'high' for the last rows of each group in (``pc1``, ``stat_id``) order."""
-    entries = array_of(record(extreme=literal(side), inwards=f"{s}pc1", tie=f"{s}stat_id") for side, s in _SIGNS.items())
+    """Add ``extreme``: 'low' for the first and 'high' for the last rows of each group, by ``pc1`` and then id."""
+    entries = array_of(
+        record(extreme=literal(side), inwards=f"{s}pc1", tie=f"{s}stat_id") for side, s in _SIGNS.items()
+    )
     ends = placed.selectExpr("stat_id", group, f"inline({entries})")
     outermost = top_per_group(ends, [group, "extreme"], ["inwards", "tie"], max(high, low), "place")
     marks = project(outermost.where(f"place <= IF(extreme = 'high', {high:d}, {low:d})"), "stat_id", "extreme")

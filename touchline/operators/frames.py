@@ -1,20 +1,21 @@
 """Everyday DataFrame steps, and the only ways in which rows are checkpointed, broadcast or collected."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from touchline.errors import ConfigurationError
 from touchline.functions.expressions import named
 from touchline.reporting import Tally
-from touchline.session import shared_dir
+from touchline.session import shared_dir, side_by_side
 
-# Narrow rows that may be sent to every executor: a few tens of megabytes.
-BROADCAST_ROWS = 500_000
+# The largest table, as measured, that is sent to every executor.
+BROADCAST_BYTES = 64 << 20
 
 
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
@@ -40,33 +41,55 @@ def computed_once(frame: DataFrame, column: str) -> DataFrame:
     return derive(frame, **{column: f"explode(array({column}))"})
 
 
+def spread(frame: DataFrame, *by: str) -> DataFrame:
+    """Deal rows over all cores before a costly step. Left alone, Spark sizes tasks by bytes and not by work."""
+    spark = frame.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(tasks, *by)
+
+
+def has_few_files(table: DataFrame) -> bool:
+    """Whether scanning a stored table may leave cores idle."""
+    return len(table.inputFiles()) < table.sparkSession.sparkContext.defaultParallelism
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute rows once into the shared checkpoint folder, where they outlive any executor."""
     shared_dir(frame.sparkSession)
     return frame.checkpoint()
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` unrelated frames at the same time."""
+    return side_by_side(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
+
+
 def materialize_measured(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
     """``materialize``, together with aggregates of the rows taken in the same pass."""
     tally = Tally(frame, **aggregates)
     return materialize(tally.rows), tally.figures
 
 
-def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, together with the number of rows."""
-    stored, figures = materialize_measured(frame, rows="count(*)")
-    return stored, figures["rows"]
+def materialize_for_join(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+    """``materialize_measured`` with a join hint that follows the measured size; ``is_small`` says which it got.
+
+    Spark's estimates know nothing of exploded or grouped rows, so they must decide neither for nor against.
+    """
+    texts = [field.name for field in frame.schema if not isinstance(field.dataType, NumericType | BooleanType)]
+    sizes = [f"{8 * (len(frame.columns) + 2)}L", *(f"nvl(octet_length(string(`{text}`)), 0)" for text in texts)]
+    is_small = f"coalesce(sum({' + '.join(sizes)}), 0) < {BROADCAST_BYTES}"
+    stored, figures = materialize_measured(frame, is_small=is_small, **aggregates)
+    return stored.hint("broadcast" if figures["is_small"] else "merge"), figures
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Materialise a narrow table and mark it for broadcast if its real size allows; otherwise joins shuffle it."""
-    stored, rows = materialize_counted(frame)
-    return F.broadcast(stored) if rows <= BROADCAST_ROWS else stored
+    """Materialise a table that joins will broadcast if its real size allows, and otherwise shuffle."""
+    return materialize_for_join(frame)[0]
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch settings or summaries that are small by nature, and refuse to go on if they are not."""
-    rows = frame.coalesce(1).take(limit + 1)
+    rows = frame.take(limit + 1)
     if len(rows) > limit:
         raise ConfigurationError(f"More than {limit} {what}.")
     return rows

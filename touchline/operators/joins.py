@@ -1,36 +1,37 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from touchline.operators.frames import BROADCAST_ROWS, derive, materialize_counted, summarise
+from touchline.operators.frames import broadcast_if_small, derive, materialize_for_join, project, summarise
+
+# The probes of one key that a single task of ``salted_join`` takes on.
+BLOCK_ROWS = 1024
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a table that has one row per ``key``. A null key matches nothing.
+    """Left-join a table that has one row, or a bounded few, per ``key``. A null key matches nothing.
 
     Spark broadcasts the table while it is small. Beyond that, the join also runs on a hash of the key, for two reasons.
-    Rows without a key hash by ``spread_by`` (SQL) and so do not pile up in one task. And the table gets a shuffle of its
-    own even if it was just grouped by the key, without which adaptive execution cannot split a hot key.
+    Rows without a key hash by ``spread_by`` (SQL) and so do not pile up in one task. And the table gets a shuffle of
+    its own even if it was just grouped by the key, without which adaptive execution cannot split a hot key.
     """
-    rows = rows.selectExpr("*", f"IF({key} IS NULL, xxhash64({spread_by}), xxhash64({key})) AS _route")
-    table = table.selectExpr("*", f"xxhash64({key}) AS _route")
+    rows = project(rows, "*", _route=f"IF({key} IS NULL, xxhash64({spread_by}), xxhash64({key}))")
+    table = project(table, "*", _route=f"xxhash64({key})")
     return rows.join(table, [key, "_route"], "left").drop("_route")
 
 
-def salted_join(probes: DataFrame, index: DataFrame, key: str, spread_by: str, block_rows: int = 2048) -> DataFrame:
+def salted_join(probes: DataFrame, index: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner-join two sides that both repeat ``key``.
 
-    Such a key costs the product of its two sides, long before it has the bytes to look skewed. So the ``index`` rows of
-    a key are dealt by ``spread_by`` (SQL) into blocks of about ``block_rows``, and its probes visit every block.
+    Few probes are broadcast, and the index does not move. Otherwise a key costs the product of its two sides, long
+    before it has the bytes to look skewed. So the probes of a key are dealt by ``spread_by`` (SQL) into blocks of
+    about ``BLOCK_ROWS``, and its index rows visit every block.
     """
-    blocks = summarise(index, key, _blocks=f"int(ceil(count(*) / {block_rows}))").where("_blocks > 1")
-    blocks, hot_keys = materialize_counted(blocks)
-    # Size estimates ignore exploded rows, so the merge hint keeps either side from being broadcast on a wrong guess.
-    if hot_keys == 0:
-        return probes.join(index.hint("merge"), key)
-    if hot_keys <= BROADCAST_ROWS:
-        blocks = F.broadcast(blocks)
-    index = derive(index.join(blocks, key, "left"), _salt=f"pmod(hash({spread_by}), coalesce(_blocks, 1))")
-    probes = derive(probes.join(blocks, key, "left"), _salt="explode(sequence(0, coalesce(_blocks, 1) - 1))")
-    return probes.drop("_blocks").join(index.drop("_blocks").hint("merge"), [key, "_salt"]).drop("_salt")
+    probes, figures = materialize_for_join(probes)
+    if figures["is_small"]:
+        return index.join(probes, key)
+    hot_keys = summarise(probes, key, _blocks=f"int(ceil(count(*) / {BLOCK_ROWS}))").where("_blocks > 1")
+    hot_keys = broadcast_if_small(hot_keys)
+    probes = derive(probes.join(hot_keys, key, "left"), _salt=f"pmod(hash({spread_by}), coalesce(_blocks, 1))")
+    index = derive(index.join(hot_keys, key, "left"), _salt="explode(sequence(0, coalesce(_blocks, 1) - 1))")
+    return index.drop("_blocks").join(probes.drop("_blocks").hint("merge"), [key, "_salt"]).drop("_salt")

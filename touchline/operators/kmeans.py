@@ -2,29 +2,27 @@
 
 Fitting each with MLlib would scan the rows once per model and iteration. Here every model is one row of centres, and
 one join and one aggregation advance them all by a Lloyd step. The starts are first refined on a sample of fixed size
-(Bradley and Fayyad, 1998), so few steps over the full data are needed, and starts that coincide run only once.
+(Bradley and Fayyad, 1998) and then judged on all rows, so only the best needs further steps, and few of them.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import array_of, uniform
-from touchline.operators.frames import collect_at_most, local_frame, materialize, project, summarise
-from touchline.operators.ranking import top_per_group
+from touchline.functions.centres import CLUSTERS, MAX_STEPS, START_SCHEMA, STARTS, starting_centres
+from touchline.functions.expressions import array_of, choose, literal, record, uniform
+from touchline.operators.frames import collect_at_most, local_frame, materialize, project, spread, summarise
 
-CLUSTERS = 3
-STARTS = 10
-MAX_STEPS = 300
-# A model has converged when no centre moves further than this, in standard deviations.
-TOLERANCE = 0.004
-# The sample of each group is drawn in lots, each small enough for Spark to cut before the shuffle.
-SAMPLE_LOTS = 4
-LOT_ROWS = 1000
+# A model has converged when no centre would move further than this, in standard deviations.
+TOLERANCE = 0.005
+# Each group's sample has at most about twice this many points.
+SAMPLE_POINTS = 20_000
+
+_MAX_GROUPS = 1000
 
 
 class Fit(NamedTuple):
@@ -34,9 +32,9 @@ class Fit(NamedTuple):
     weight: str = "1D"
 
 
-@dataclass
+@dataclass(frozen=True)
 class Model:
-    """One start of one fit of one group. ``means``, ``sizes`` and ``error`` describe the rows nearest to ``centres``."""
+    """The centres of one fit of one group. ``means``, ``sizes`` and ``error`` describe the rows nearest to them."""
 
     group: str
     fit: int
@@ -45,12 +43,17 @@ class Model:
     sizes: np.ndarray | None = None
     error: float = 0.0
 
-    def absorb(self, totals: Sequence[Row]) -> None:
-        """Take in the totals of its clusters. An empty cluster keeps its centre."""
-        self.means, self.sizes = self.centres.copy(), np.zeros(CLUSTERS)
+    def measured(self, totals: Sequence[Row]) -> "Model":
+        """The model with the totals of its clusters taken in. An empty cluster keeps its centre."""
+        means, sizes = self.centres.copy(), np.zeros(CLUSTERS)
         for total in totals:
-            self.means[total.cluster], self.sizes[total.cluster] = np.array(total.sums) / total.size, total.size
-        self.error = sum(total.error for total in totals)
+            means[total.cluster], sizes[total.cluster] = np.array(total.sums) / total.size, total.size
+        return replace(self, means=means, sizes=sizes, error=sum(total.error for total in totals))
+
+    def ordered_by(self, feature: int) -> "Model":
+        """The model with its clusters in ascending order of one feature's mean, the empty ones last."""
+        order = np.lexsort((self.means[:, feature], self.sizes == 0))
+        return replace(self, centres=self.centres[order], means=self.means[order], sizes=self.sizes[order])
 
     @property
     def converged(self) -> bool:
@@ -58,41 +61,23 @@ class Model:
         return bool(np.linalg.norm(self.means - self.centres, axis=1).max() <= TOLERANCE)
 
 
-def _refined_start(points: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Centres drawn as in k-means++ and run to convergence on the sample."""
-    centres, distances = [], np.ones(len(points))
-    while len(centres) < CLUSTERS:
-        chances = weights * distances if distances.any() else weights
-        centres.append(points[random.choice(len(points), p=chances / chances.sum())])
-        distances = np.min([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
-    centres = np.array(centres)
-    for _ in range(MAX_STEPS):
-        nearest = ((centres**2).sum(axis=1) - points @ (2 * centres.T)).argmin(axis=1)
-        shares = (nearest == np.arange(CLUSTERS)[:, None]) * weights
-        sizes = shares.sum(axis=1, keepdims=True)
-        previous, centres = centres, np.divide(shares @ points, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(previous, centres):
-            break
-    return centres[np.lexsort(centres.T)]
-
-
 def _starts(points: DataFrame, group: str, features: Sequence[str], fits: Sequence[Fit]) -> list[Model]:
-    # Priority sampling: a point is the likelier to be drawn the more rows share it, and is weighted back by its chance.
-    drawn = project(points, "*", draw=f"{uniform(*features)} / copies", lot=f"pmod(hash({', '.join(features)}), {SAMPLE_LOTS})")
-    sample = top_per_group(drawn, [group, "lot"], ["draw"], LOT_ROWS, "place").toArrow().to_pandas()
-    models = []
-    for value, rows in sample.sort_values("draw").groupby(group):
-        chances = np.minimum(rows["copies"].to_numpy() * rows["draw"].max(), 1.0)
-        coordinates, weights = rows[list(features)].to_numpy(), np.stack(rows["weights"]) / chances[:, None]
-        for index, fit in enumerate(fits):
-            random = np.random.default_rng(fit.seed)
-            refined = (_refined_start(coordinates, weights[:, index], random) for _ in range(STARTS))
-            models += [Model(value, index, centres) for centres in {c.round(9).tobytes(): c for c in refined}.values()]
-    return models
+    sizes = collect_at_most(summarise(points, group, points="count(*)", rows="sum(copies)"), _MAX_GROUPS, "groups")
+    # A point is the likelier to be drawn the more rows share it, and is weighted back by its chance.
+    shares = {size[group]: f"greatest(copies / {size.rows}D, 1D / {size.points}D)" for size in sizes}
+    drawn = project(points, "*", chance=f"least(1D, {SAMPLE_POINTS} * {choose(group, shares)})")
+    per_fit = array_of(
+        record(fit=literal(index), seed=literal(fit.seed), weight=f"weights[{index}] / chance")
+        for index, fit in enumerate(fits)
+    )
+    sample = project(drawn.where("draw < chance"), f"inline({per_fit})", group=group, point=array_of(features))
+    starts = spread(sample, "group", "fit").groupBy("group", "fit").applyInArrow(starting_centres, START_SCHEMA)
+    starts = collect_at_most(starts, len(sizes) * len(fits) * STARTS, "starts")
+    return [Model(start.group, start.fit, np.array(start.centres)) for start in sorted(starts)]
 
 
 def assign(rows: DataFrame, group: str, features: Sequence[str], models: Sequence[Model]) -> DataFrame:
-    """Repeat each row for every model of its group, adding ``model``, ``fit``, the nearest ``cluster`` and its ``error``.
+    """Repeat each row for every model of its group, adding ``model``, ``fit``, the nearest ``cluster`` and ``error``.
 
     A row whose group has no model appears once, with nulls.
     """
@@ -103,7 +88,7 @@ def assign(rows: DataFrame, group: str, features: Sequence[str], models: Sequenc
         f"{group} STRING, model INT, fit INT, " + ", ".join(f"{column} DOUBLE" for column in columns),
     )
     errors = {
-        f"_error{cluster}": " + ".join(f"({f} - _centre{cluster}_{f}) * ({f} - _centre{cluster}_{f})" for f in features)
+        f"_error{cluster}": " + ".join(f"pow({feature} - _centre{cluster}_{feature}, 2)" for feature in features)
         for cluster in range(CLUSTERS)
     }
     measured = project(rows.join(F.broadcast(table), group, "left"), f"* EXCEPT ({', '.join(columns)})", **errors)
@@ -112,7 +97,7 @@ def assign(rows: DataFrame, group: str, features: Sequence[str], models: Sequenc
     return project(measured, f"* EXCEPT ({listed})", error=f"least({listed})", cluster=f"CASE error {nearest} END")
 
 
-def _step(points: DataFrame, group: str, features: Sequence[str], models: Sequence[Model]) -> None:
+def _measure(points: DataFrame, group: str, features: Sequence[str], models: Sequence[Model]) -> list[Model]:
     totals = summarise(
         project(assign(points, group, features, models).where("model IS NOT NULL"), "*", weight="weights[fit]"),
         "model",
@@ -122,30 +107,28 @@ def _step(points: DataFrame, group: str, features: Sequence[str], models: Sequen
         sums=array_of(f"sum(weight * {feature})" for feature in features),
     )
     totals = collect_at_most(totals, CLUSTERS * len(models), "cluster totals")
-    for index, model in enumerate(models):
-        model.absorb([total for total in totals if total.model == index])
+    return [model.measured([total for total in totals if total.model == index]) for index, model in enumerate(models)]
 
 
-def fit_kmeans(rows: DataFrame, group: str, features: Sequence[str], fits: Sequence[Fit], order_by: str) -> list[Model]:
-    """The start with the least squared error for each of a few groups and each fit.
+def _best_of_each(models: Sequence[Model]) -> list[Model]:
+    best = {}
+    for model in sorted(models, key=lambda model: (np.count_nonzero(model.sizes == 0), model.error)):
+        best.setdefault((model.group, model.fit), model)
+    return list(best.values())
+
+
+def fit_kmeans(rows: DataFrame, group: str, features: Sequence[str], row_id: str, fits: Sequence[Fit]) -> list[Model]:
+    """For each of a few groups and each fit, the start with the least squared error, run to convergence.
 
-    Its clusters are ordered by their mean of the feature ``order_by``. Empty ones, which a group with fewer distinct
-    points than clusters must have, come last.
+    A cluster is only empty in a group that has fewer distinct points than clusters.
     """
     weights = array_of(f"sum({fit.weight})" for fit in fits)
-    points = materialize(summarise(rows, group, *features, copies="count(*)", weights=weights))
-    models = moving = _starts(points, group, features, fits)
-    for step in range(MAX_STEPS):
-        if not moving:
+    points = summarise(rows, group, *features, copies="count(*)", draw=uniform(f"min({row_id})"), weights=weights)
+    points = materialize(points)
+    models = _best_of_each(_measure(points, group, features, _starts(points, group, features, fits)))
+    for _ in range(MAX_STEPS):
+        moved = [replace(model, centres=model.means) for model in models if not model.converged]
+        if not moved:
             break
-        for model in moving if step else ():
-            model.centres = model.means
-        _step(points, group, features, moving)
-        moving = [model for model in moving if not model.converged]
-
-    best = {}
-    for model in sorted(models, key=lambda model: (np.count_nonzero(model.sizes == 0), model.error)):
-        order = np.lexsort((model.means[:, features.index(order_by)], model.sizes == 0))
-        ordered = Model(model.group, model.fit, model.centres[order], model.means[order], model.sizes[order], model.error)
-        best.setdefault((model.group, model.fit), ordered)
-    return list(best.values())
+        models = [model for model in models if model.converged] + _measure(points, group, features, moved)
+    return models

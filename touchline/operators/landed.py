@@ -8,9 +8,10 @@ from touchline.domain import PRIOR_SEASON, PROVIDER_CODES, STORED_SEASON
 from touchline.functions.expressions import literal, one_of, record, without_nan
 from touchline.operators.frames import project, summarise
 from touchline.operators.ranking import last_per_key
-from touchline.sources.schemas import PRIOR_SEASON_FILE
+from touchline.schemas import PRIOR_SEASON_FILE
 
-SOURCE_KEY = ("league", "team", "player")
+# Grouping on these sorts the rows, which is fastest when the first column tells most of them apart.
+SOURCE_KEY = ("player", "team", "league")
 
 # What each statistic family adds to the flat season, and where its two-level header keeps it.
 FAMILY_COLUMNS = {
@@ -51,7 +52,9 @@ def _in_scope(rows: DataFrame, season: str, leagues: Sequence[str]) -> DataFrame
     return rows.where(f"season = {literal(season)} AND {one_of('league', leagues)}")
 
 
-def merge_families(families: DataFrame, season: str = PRIOR_SEASON, leagues: Sequence[str] = PROVIDER_CODES) -> DataFrame:
+def merge_families(
+    families: DataFrame, season: str = PRIOR_SEASON, leagues: Sequence[str] = PROVIDER_CODES
+) -> DataFrame:
     """One flat row per player and club that has a standard row, from the last landed row of each family.
 
     The families are lined up by one grouping instead of two joins: one scan, one shuffle, and null names pair up.
@@ -62,13 +65,16 @@ def merge_families(families: DataFrame, season: str = PRIOR_SEASON, leagues: Seq
         for family, columns in FAMILY_COLUMNS.items()
     }
     merged = summarise(rows, *SOURCE_KEY, **latest).where("standard IS NOT NULL")
-    flat = project(merged, *(f"{f}.*" for f in FAMILY_COLUMNS), competition="league", team_name="team", player_name="player")
+    statistics = [f"{family}.*" for family in FAMILY_COLUMNS]
+    flat = project(merged, *statistics, competition="league", team_name="team", player_name="player")
     return flat.selectExpr(*PRIOR_SEASON_FILE)
 
 
 def current_totals(pulls: DataFrame, season: str = STORED_SEASON, leagues: Sequence[str] = PROVIDER_CODES) -> DataFrame:
     """The provider's snapshot: the most recently fetched row of each player and club. It also works on a stream."""
     measures = {name: f"coalesce({', '.join(map(without_nan, known))})" for name, known in MEASURE_NAMES.items()}
-    rows = project(_in_scope(pulls, season, leagues), "row_id", "fetched_at", *SOURCE_KEY, *_PROVIDER_DETAILS, **measures)
+    rows = project(
+        _in_scope(pulls, season, leagues), "row_id", "fetched_at", *SOURCE_KEY, *_PROVIDER_DETAILS, **measures
+    )
     latest = last_per_key(rows, SOURCE_KEY, "fetched_at, row_id")
-    return latest.selectExpr("row_id", *SOURCE_KEY, *_PROVIDER_DETAILS, *MEASURE_NAMES)
+    return latest.selectExpr("row_id", "league", "team", "player", *_PROVIDER_DETAILS, *MEASURE_NAMES)

@@ -8,8 +8,8 @@ where such a piece could stand. No pair that reaches the threshold is missed.
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.similarity import ratios, similarity
-from touchline.operators.frames import computed_once, project
+from touchline.functions.similarity import Comparison, similarity
+from touchline.operators.frames import computed_once, project, spread
 from touchline.operators.joins import salted_join
 
 # The lookups of a name grow with the cube of its length. Longer candidates, which are rare, are keyed by length alone.
@@ -43,22 +43,30 @@ def _described(rows: DataFrame, text: str) -> DataFrame:
     def bitmap(operator: str) -> str:
         return f"aggregate(split({text}, ''), 0L, (bits, letter) -> bits {operator} shiftleft(1L, ascii(letter)))"
 
-    return project(rows, "*", **{f"{text}_length": f"length({text})", f"{text}_any": bitmap("|"), f"{text}_odd": bitmap("^")})
+    description = {f"{text}_length": f"length({text})", f"{text}_any": bitmap("|"), f"{text}_odd": bitmap("^")}
+    return project(spread(rows, text), "*", **description)
 
 
 def _pieces(candidates: DataFrame, threshold: int) -> DataFrame:
+    """Cut each candidate once for every number of edits that a partner of some length is allowed."""
     edits = f"name_length -> name_length + match_length - 2 * {_least_common(threshold)}"
     allowances = f"array_distinct(transform({_partner_lengths('match_length', threshold)}, {edits}))"
-    rows = project(project(_described(candidates, "match"), "*", edits=f"explode({allowances})"), "*", piece=_up_to("edits"))
-    return project(rows, *candidates.columns, "match_any", "match_odd", piece_key=_piece_key("match", "piece", "edits", "0"))
+    cuts = project(_described(candidates, "match"), "*", edits=f"explode({allowances})")
+    pieces = project(cuts, "*", piece=_up_to("edits"))
+    key = _piece_key("match", piece="piece", edits="edits", shift="0")
+    return project(pieces, *candidates.columns, "match_any", "match_odd", piece_key=key)
 
 
 def _lookups(names: DataFrame, threshold: int) -> DataFrame:
-    rows = project(_described(names, "name"), "*", match_length=f"explode({_partner_lengths('name_length', threshold)})")
+    """One key per partner length and number of letters that may have been inserted and deleted before a piece."""
     common = _least_common(threshold)
+    rows = project(
+        _described(names, "name"), "*", match_length=f"explode({_partner_lengths('name_length', threshold)})"
+    )
     rows = project(rows, "*", name_spare=f"name_length - {common}", match_spare=f"match_length - {common}")
-    rows = project(project(rows, "*", inserted=_up_to("name_spare")), "*", deleted=_up_to("match_spare"))
-    key = _piece_key("name", "inserted + deleted", "name_spare + match_spare", "inserted - deleted")
+    rows = project(rows, "*", inserted=_up_to("name_spare"))
+    rows = project(rows, "*", deleted=_up_to("match_spare"))
+    key = _piece_key("name", piece="inserted + deleted", edits="name_spare + match_spare", shift="inserted - deleted")
     return project(rows, "name", "name_any", "name_odd", "name_spare", "match_spare", piece_key=key)
 
 
@@ -68,11 +76,12 @@ def similar_names(names: DataFrame, candidates: DataFrame, threshold: int) -> Da
     Both columns hold distinct non-null texts, and the candidates' other columns are carried along. Each edit changes at
     most one bit of a letter bitmap, which rejects nearly all chance meetings inside the join, before they are emitted.
     """
-    met = salted_join(_lookups(names, threshold), _pieces(candidates, threshold), "piece_key", spread_by="match")
+    met = salted_join(_lookups(names, threshold), _pieces(candidates, threshold), "piece_key", spread_by="name")
     plausible = met.where(
         "bit_count(name_odd ^ match_odd) <= name_spare + match_spare"
         " AND bit_count(name_any & ~match_any) <= name_spare AND bit_count(match_any & ~name_any) <= match_spare"
     )
-    pairs = plausible.selectExpr("name", *candidates.columns).distinct()
-    measured = computed_once(pairs.withColumn("name_ratio", similarity(ratios, "name", "match")), "name_ratio")
-    return measured.where(f"name_ratio >= {threshold}")
+    measured = plausible.select(
+        "name", *candidates.columns, similarity(Comparison.ratio, "name", "match").alias("name_ratio")
+    )
+    return computed_once(measured, "name_ratio").where(f"name_ratio >= {threshold}").distinct()

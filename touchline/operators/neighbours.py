@@ -42,7 +42,9 @@ def _slice(coordinate: str) -> str:
 
 def _cell(slices: Iterable[str]) -> str:
     first, second, third = slices
-    return f"shiftleft(shiftleft(1L, level) | {first}, {2 * FINEST_LEVEL}) | shiftleft({second}, {FINEST_LEVEL}) | {third}"
+    return (
+        f"shiftleft(shiftleft(1L, level) | {first}, {2 * FINEST_LEVEL}) | shiftleft({second}, {FINEST_LEVEL}) | {third}"
+    )
 
 
 _OWN_CELL = _cell(map(_slice, DIRECTION))
@@ -54,7 +56,7 @@ def _in_cells(rows: DataFrame, levels: Iterable[int]) -> DataFrame:
 
 
 def _with_homes(probes: DataFrame, candidates: DataFrame, fewest_wanted: int) -> DataFrame:
-    """Add the ``home_level``, its ``members``, and the distance to their ``farthest`` possible place; null if homeless."""
+    """Add the ``home_level``, its ``members``, and how far the ``farthest`` of them may be; null without a home."""
     box = {f"{end}_{axis}": f"{end}({axis})" for axis in DIRECTION for end in ("min", "max")}
     occupied = _in_cells(candidates.where(f"NOT ({_IS_ZERO})"), range(FINEST_LEVEL + 1))
     cells, figures = materialize_measured(
@@ -63,7 +65,9 @@ def _with_homes(probes: DataFrame, candidates: DataFrame, fewest_wanted: int) ->
     )
     coarse_cells = F.broadcast(cells.where(f"level <= {COARSE_LEVELS}"))
     coarse = _in_cells(probes, range(COARSE_LEVELS + 1)).join(coarse_cells, ["level", "cell"], "left")
-    fine = _in_cells(probes, range(COARSE_LEVELS + 1, figures["finest"] + 1)).join(cells.hint("merge"), ["level", "cell"])
+    fine = _in_cells(probes, range(COARSE_LEVELS + 1, figures["finest"] + 1)).join(
+        cells.hint("merge"), ["level", "cell"]
+    )
 
     spans = (f"greatest({axis} - min_{axis}, max_{axis} - {axis})" for axis in DIRECTION)
     # One member may be the row itself.
@@ -108,23 +112,33 @@ def nearest(probes: DataFrame, candidates: DataFrame, exact: bool = True) -> Dat
     """
     probes, wanted = materialize_measured(probes, fewest="coalesce(min(wanted), 1)", most="coalesce(max(wanted), 1)")
     # Of the rows that share one direction, only the first few can be anyone's neighbours.
-    distinct = top_per_group(candidates.select("stat_id", *DIRECTION), DIRECTION, ["stat_id"], wanted["most"] + 1, "copy")
+    distinct = top_per_group(
+        candidates.select("stat_id", *DIRECTION), DIRECTION, ["stat_id"], wanted["most"] + 1, "copy"
+    )
     candidates = materialize(distinct.drop("copy"))
 
     homed = _with_homes(probes, candidates, wanted["fewest"])
-    searches, used = materialize_measured((_proven_reach if exact else _likely_reach)(homed), levels="collect_set(level)")
+    searches, used = materialize_measured(
+        (_proven_reach if exact else _likely_reach)(homed), levels="collect_set(level)"
+    )
     for axis in DIRECTION:
         last = f"IF({_IS_ZERO}, {_slice(f'{axis} - reach')}, {_slice(f'{axis} + reach')})"
-        searches = project(searches, "*", **{f"{axis}_slice": f"explode(sequence({_slice(f'{axis} - reach')}, {last}))"})
+        searches = project(
+            searches, "*", **{f"{axis}_slice": f"explode(sequence({_slice(f'{axis} - reach')}, {last}))"}
+        )
     visited = f"IF({_IS_ZERO}, {_NO_DIRECTION}, {_cell(f'{axis}_slice' for axis in DIRECTION)})"
     visits = project(searches, *_PROBE, "reach", "home", cell=visited)
 
-    lowest_ids = project(candidates.orderBy("stat_id").limit(min(wanted["most"] + 1, 2**31 - 1)), "*", cell=_NO_DIRECTION)
+    lowest_ids = project(
+        candidates.orderBy("stat_id").limit(min(wanted["most"] + 1, 2**31 - 1)), "*", cell=_NO_DIRECTION
+    )
     index = _in_cells(candidates, sorted(used["levels"])).drop("level").unionByName(lowest_ids)
     index = index.withColumnsRenamed({axis: f"other_{axis}" for axis in DIRECTION})
 
     distance = " + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in DIRECTION)
-    close = visits.join(index.hint("merge"), "cell").where(f"stat_id <> own_id AND (cell = home OR {distance} <= reach * reach)")
+    close = visits.join(index.hint("merge"), "cell").where(
+        f"stat_id <> own_id AND (cell = home OR {distance} <= reach * reach)"
+    )
     cosine = " + ".join(f"{axis} * other_{axis}" for axis in DIRECTION)
     pairs = project(close, "probe_id", "own_id", "wanted", "stat_id", cosine=f"{cosine} + 0D")
     return rank_neighbours(pairs, wanted["most"])
@@ -133,4 +147,6 @@ def nearest(probes: DataFrame, candidates: DataFrame, exact: bool = True) -> Dat
 def rank_neighbours(pairs: DataFrame, most_wanted: int) -> DataFrame:
     """Keep and number each probe's ``wanted`` best pairs."""
     ranked = top_per_group(pairs, ["probe_id"], ["cosine DESC", "stat_id"], most_wanted, "neighbour_rank")
-    return ranked.where("neighbour_rank <= wanted").selectExpr("probe_id", "own_id", "neighbour_rank", "stat_id", "cosine")
+    return ranked.where("neighbour_rank <= wanted").selectExpr(
+        "probe_id", "own_id", "neighbour_rank", "stat_id", "cosine"
+    )

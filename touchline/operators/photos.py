@@ -7,7 +7,7 @@ from touchline.functions.names import photo_file
 from touchline.operators.frames import derive, project, summarise
 from touchline.operators.joins import lookup
 from touchline.operators.name_rules import latest_rules
-from touchline.operators.profiles import PORTRAIT_WEIGHTS, with_ranked_candidates, with_search
+from touchline.operators.profiles import PORTRAIT_WEIGHTS, WINNER, with_ranked_candidates, with_search
 
 PHOTO_STATUSES = ("present", "no_candidate", "no_link", "no_image", "to_download")
 
@@ -52,12 +52,15 @@ def photo_sources(
     rows = with_photo_status(scored.selectExpr("stat_id", "player_name", "team_name"), photo_files)
     rows = project(
         lookup(rows, latest_rules(name_rules, "alias"), "player_name", spread_by="stat_id"),
-        *("stat_id", "player_name", "team_name", "has_photo"),
+        "stat_id",
+        "player_name",
+        "team_name",
+        "has_photo",
         search_name="coalesce(other_name, player_name)",
         wanted="IF(has_photo, NULL, search_name)",
     )
     ranked = with_ranked_candidates(with_search(rows, searches, "wanted", "stat_id"), "wanted", PORTRAIT_WEIGHTS)
-    winners = derive(ranked, best="IF(get(ranked, 0).match_score > 0, get(ranked, 0), NULL)").selectExpr(
+    winners = derive(ranked, best=WINNER).selectExpr(
         "stat_id", "player_name", "search_name", "has_photo", "best.match_score", "best.profile_path"
     )
     status = """

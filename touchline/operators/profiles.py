@@ -12,7 +12,7 @@ from touchline.functions.expressions import literal, record, round_half_up
 from touchline.functions.fields import age_in_years
 from touchline.functions.markup import CANDIDATE_FIELDS
 from touchline.functions.names import search_key, sorted_words
-from touchline.functions.similarity import partial_ratios, ratios, similarity_to_each
+from touchline.functions.similarity import Comparison, similarity_to_each
 from touchline.operators.frames import derive, project
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import number_rows
@@ -30,6 +30,10 @@ LINK_FIELDS = ("site_name", "site_club", *PROFILE_COLUMNS, "profile_path")
 LINK_COLUMNS = ("player_id", "player_name", "team_name", *LINK_FIELDS, "match_score", "flag")
 FLAGS = ("accepted", "review", "not_found")
 
+# The first of the ranked candidates, unless it has nothing at all in common with the player.
+WINNER = "IF(get(ranked, 0).match_score > 0, get(ranked, 0), NULL)"
+_FLAG = f"IF(best IS NULL, 'not_found', IF(match_score >= {ACCEPTED_SCORE}, 'accepted', 'review'))"
+
 
 def searched_players(players: DataFrame, teams: DataFrame) -> DataFrame:
     """The named young players with a known team, goalkeepers included."""
@@ -44,13 +48,14 @@ def with_search(rows: DataFrame, searches: DataFrame, name: str, spread_by: str)
 
 
 def with_ranked_candidates(rows: DataFrame, name: str, weights: tuple[float, float] = PROFILE_WEIGHTS) -> DataFrame:
-    """Add ``ranked``: the row's candidates scored against ``name`` and ``team_name``, best first, then in page order."""
-    site_names = f"transform(candidates.site_name, text -> {sorted_words('lower(text)')})"
-    site_clubs = "transform(candidates.site_club, text -> lower(text))"
+    """Add ``ranked``: the candidates scored against ``name`` and ``team_name``, best first, ties in page order."""
+    own_name, own_club = F.expr(sorted_words(f"lower({name})")), F.lower("team_name")
+    site_names = F.expr(f"transform(candidates.site_name, text -> {sorted_words('lower(text)')})")
+    site_clubs = F.expr("transform(candidates.site_club, text -> lower(text))")
     compared = rows.withColumns(
         {
-            "name_scores": similarity_to_each(ratios, F.expr(sorted_words(f"lower({name})")), F.expr(site_names)),
-            "club_scores": similarity_to_each(partial_ratios, F.expr("lower(team_name)"), F.expr(site_clubs)),
+            "name_scores": similarity_to_each(Comparison.ratio, own_name, site_names),
+            "club_scores": similarity_to_each(Comparison.partial_ratio, own_club, site_clubs),
         }
     )
     name_weight, club_weight = map(literal, weights)
@@ -78,7 +83,7 @@ def best_by_name(searched: DataFrame, searches: DataFrame) -> DataFrame:
     """Each player's most similar candidate by name alone, shown only if it is similar enough."""
     site_names = F.expr("transform(candidates.site_name, text -> lower(text))")
     compared = with_search(searched, searches, "player_name", "player_id").withColumn(
-        "name_ratios", similarity_to_each(ratios, F.expr("lower(player_name)"), site_names)
+        "name_ratios", similarity_to_each(Comparison.ratio, F.lower("player_name"), site_names)
     )
     best = project(
         compared,
@@ -94,11 +99,14 @@ def profile_links(searched: DataFrame, searches: DataFrame) -> DataFrame:
     """``LINK_COLUMNS`` and ``fetch_id`` for every searched player: the best candidate, and whether to trust it."""
     ranked = with_ranked_candidates(with_search(searched, searches, "player_name", "player_id"), "player_name")
     return project(
-        derive(ranked, best="IF(get(ranked, 0).match_score > 0, get(ranked, 0), NULL)"),
-        *("player_id", "player_name", "team_name", "fetch_id"),
+        derive(ranked, best=WINNER),
+        "player_id",
+        "player_name",
+        "team_name",
+        "fetch_id",
         *(f"best.{field}" for field in LINK_FIELDS),
         match_score="coalesce(bround(best.match_score, 1), 0D)",
-        flag=f"CASE WHEN best IS NULL THEN 'not_found' WHEN match_score >= {ACCEPTED_SCORE} THEN 'accepted' ELSE 'review' END",
+        flag=_FLAG,
     )
 
 

@@ -104,8 +104,12 @@ def violations(
 
 
 def _weight_checks(scorecards: DataFrame) -> DataFrame:
-    totals = summarise(scorecards, "scorecard", "role_code", term_id="min(term_id)", observed=round_half_up("sum(weight)", 4))
-    return project(totals, "*", rule="'weights_total'", metric="string(NULL)", passed="observed BETWEEN 0.999D AND 1.001D")
+    totals = summarise(
+        scorecards, "scorecard", "role_code", term_id="min(term_id)", observed=round_half_up("sum(weight)", 4)
+    )
+    return project(
+        totals, "*", rule="'weights_total'", metric="string(NULL)", passed="observed BETWEEN 0.999D AND 1.001D"
+    )
 
 
 def _cap_checks(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
@@ -197,7 +201,7 @@ def gate(
 
 
 def mart_checks(mart: DataFrame) -> DataFrame:
-    """The warehouse's five tests: one row per player, no missing id or name, scores in range, outfield positions only."""
+    """The warehouse's five tests: one row per player, no missing id or name, scores in range, no goalkeepers."""
     per_player = summarise(mart, "player_id", row_count="count(*)", **_counts(MART_RULES))
     broken = {"player_id_unique": _REPEATED_IDS, **{name: f"sum({name})" for name in MART_RULES}}
     tallies = _tallies(per_player, {name: ("sum(row_count)", count) for name, count in broken.items()})

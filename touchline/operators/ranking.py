@@ -12,6 +12,10 @@ from touchline.operators.frames import collect_at_most, derive, materialize, pro
 
 # Ties on a score always go to the lower fact id.
 BEST_FIRST = ("score DESC", "stat_id")
+# A whole percentile from the columns of ``average_ranks``, halves to even.
+PERCENTILE = "int(rint(average_rank / group_rows * 100D))"
+# The default of spark.sql.optimizer.windowGroupLimitThreshold.
+SHORT_LIST = 1000
 
 _DIRECTIONS = {"": F.asc, "DESC": F.desc, "NULLS LAST": F.asc_nulls_last}
 _MAX_RUNS = 1_000_000
@@ -40,16 +44,17 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], choice: str, order: str) -
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered in ``name``.
 
-    For lists of up to a thousand, Spark cuts each group to ``count`` rows in every task before it shuffles.
+    For lists of up to ``SHORT_LIST`` rows, Spark cuts each group in every task before it shuffles.
     """
     place = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)})"
     return project(rows, "*", **{name: place}).where(f"{name} <= {count:d}")
 
 
-def top_rows(rows: DataFrame, order: Sequence[str], count: int, name: str) -> DataFrame:
-    """The first ``count`` rows overall, numbered in ``name``. Only they are numbered."""
-    best = rows.orderBy(*sort_columns(order)).limit(count)
-    return project(best, "*", **{name: f"row_number() OVER (ORDER BY {', '.join(order)})"})
+def leaders(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
+    """``top_per_group`` for a few large groups and a ``count`` that the user chose, however high."""
+    if count <= SHORT_LIST:
+        return top_per_group(rows, by, order, count, name)
+    return derive(number_rows(rows, order, name, by).where(f"{name} <= {count:d}"), **{name: f"int({name})"})
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:

@@ -57,5 +57,7 @@ def repair(facts: DataFrame, players: DataFrame, teams: DataFrame) -> Repaired:
         broken=f"IF({_IS_SOUND} AND stat_id > first_stat_id, array({literal(REPEATED_PLAYER)}), broken)",
     ).drop("first_stat_id")
 
-    dropped = _quarantine(judged_players, "dim_player", "player_id").union(_quarantine(judged_facts, "fact_stats", "stat_id"))
+    dropped = _quarantine(judged_players, "dim_player", "player_id").union(
+        _quarantine(judged_facts, "fact_stats", "stat_id")
+    )
     return Repaired(kept_players, materialize(judged_facts.where(_IS_SOUND).select(*facts.columns)), dropped)

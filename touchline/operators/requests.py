@@ -31,7 +31,9 @@ def resolve(requests: DataFrame, rows: DataFrame) -> DataFrame:
     """
     with_name = project(rows.where("player_name IS NOT NULL"), "stat_id", "player_name", name="lower(player_name)")
     names = summarise(with_name, "name", hits="count(*)", first_hit="min(struct(stat_id, player_name))")
-    anchors = project(names, "*", anchor=f"explode(array_distinct(concat(array(''), split(name, ''), {trigrams('name')})))")
+    anchors = project(
+        names, "*", anchor=f"explode(array_distinct(concat(array(''), split(name, ''), {trigrams('name')})))"
+    )
 
     requests = project(requests, "*", text="lower(query_text)")
     texts = requests.select("text").where("text IS NOT NULL").distinct()
@@ -65,11 +67,13 @@ def _scan(probes: list[dict], players: DataFrame) -> DataFrame:
                 yield pa.record_batch({**constants, "stat_id": ids[rows], "cosine": cosines[rows]})
 
     narrow = project(players, "stat_id", *DIRECTION, young=f"({IS_YOUNG}) IS TRUE")
-    return rank_neighbours(narrow.mapInArrow(best_in_batches, _PAIR_SCHEMA), max((p["wanted"] for p in probes), default=1))
+    return rank_neighbours(
+        narrow.mapInArrow(best_in_batches, _PAIR_SCHEMA), max((p["wanted"] for p in probes), default=1)
+    )
 
 
 def answer(resolved: DataFrame, placed: DataFrame) -> DataFrame:
-    """For each resolved request, the rows of the style space closest to its player; young ones unless it asks for all."""
+    """For each resolved request, the rows closest in style to its player; young ones unless it asks for all."""
     players = with_direction(placed, AXES)
     probes = project(
         resolved.select("request_id", "stat_id", "top_n", "include_seniors").join(players, "stat_id"),
@@ -88,8 +92,15 @@ def answer(resolved: DataFrame, placed: DataFrame) -> DataFrame:
         neighbours = among_young.unionByName(nearest(probes.where("include_seniors"), players))
 
     return neighbours.join(placed.select("stat_id", *NEIGHBOUR_DETAILS), "stat_id").selectExpr(
-        *("probe_id AS request_id", "neighbour_rank", "own_id AS reference_stat_id", "stat_id"),
-        *("player_name", "team_name", "age", "position"),
+        "probe_id AS request_id",
+        "neighbour_rank",
+        "own_id AS reference_stat_id",
+        "stat_id",
+        "player_name",
+        "team_name",
+        "age",
+        "position",
         f"{round_half_up('cosine * 100D', 1)} AS similarity",
-        *("xg_p90", "xa_p90"),
+        "xg_p90",
+        "xa_p90",
     )

@@ -85,8 +85,9 @@ class Scorecard:
 
     def total(self, minimum: Minimum = at_most) -> str:
         """SQL for the unrounded sum of the terms of the row's role; null for a role without terms."""
-        sums = {role: " + ".join(term.points(minimum) for term in terms) for role, terms in _by_role(self.terms).items()}
-        return choose("role_code", sums, _UNKNOWN)
+        points = {role: array_of(t.points(minimum) for t in terms) for role, terms in _by_role(self.terms).items()}
+        # One long sum would be generated into a single method, too large for the JVM to compile.
+        return f"aggregate({choose('role_code', points, array_of([_UNKNOWN]))}, 0D, (total, term) -> total + term)"
 
 
 def rows_per_term(scored: DataFrame, terms: Iterable[Term], describe: Callable[[Term], Mapping[str, str]]) -> DataFrame:

@@ -23,7 +23,13 @@ SCORE_COLUMNS = (
     *PLAYER_COLUMNS,
     *CONTEXT_COLUMNS,
     *METRICS,
-    *("age_bonus", "reliability", "club_coef", "mf_type", "role_code", "raw_score", "score"),
+    "age_bonus",
+    "reliability",
+    "club_coef",
+    "mf_type",
+    "role_code",
+    "raw_score",
+    "score",
 )
 
 
@@ -70,7 +76,9 @@ def with_factors(metrics: DataFrame) -> DataFrame:
         defence="try_divide(double(tackles_won) + interceptions, nineties)",
         attack="try_divide(double(goals) + assists, nineties)",
     )
-    return project(derive(roles, club_coef="coalesce(club_coef, 1D)"), "*", age_bonus=AGE_BONUS, **_coefficients(at_most))
+    return project(
+        derive(roles, club_coef="coalesce(club_coef, 1D)"), "*", age_bonus=AGE_BONUS, **_coefficients(at_most)
+    )
 
 
 def final_score(*factors: str) -> str:
@@ -95,8 +103,9 @@ def _score(factors: DataFrame, eligible: str, total: str) -> DataFrame:
 
 
 def scored_only(scores: DataFrame) -> DataFrame:
-    """The rows that have a score."""
-    return computed_once(scores, "score").where("score IS NOT NULL")
+    """The rows that have a score. The scan can already drop those with too few minutes for any role."""
+    possible = scores.where(f"minutes >= {min(MINIMUM_MINUTES.values())}")
+    return computed_once(possible, "score").where("score IS NOT NULL")
 
 
 def contributions(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
@@ -112,4 +121,6 @@ def contributions(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
         }
 
     rows = rows_per_term(scored, scorecard.terms, describe)
-    return rows.selectExpr("stat_id", "term_id", "role_code", "metric", "metric_value", "points", "max_points", "capped")
+    return rows.selectExpr(
+        "stat_id", "term_id", "role_code", "metric", "metric_value", "points", "max_points", "capped"
+    )

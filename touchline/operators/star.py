@@ -5,12 +5,13 @@ again gives the same ids.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from touchline.operators.cleaning import stage
-from touchline.operators.frames import summarise
+from touchline.operators.cleaning import STATISTICS, stage
+from touchline.operators.frames import project, summarise
+from touchline.operators.joins import lookup
 from touchline.operators.ranking import number_rows
-from touchline.sources.schemas import TABLES
+from touchline.schemas import TABLES
+from touchline.session import side_by_side
 
 PLAYER_KEY = ("player_name", "birth_year")
 
@@ -28,31 +29,33 @@ def season_players(lines: DataFrame) -> DataFrame:
     return players.selectExpr(*PLAYER_KEY, "first_line_no", "first_line.*", "line_count", "total_minutes")
 
 
-def build_teams(lines: DataFrame) -> DataFrame:
-    """One team per name and competition."""
-    teams = summarise(lines, "team_name", "competition", first_line_no="min(line_no)")
-    return stage(number_rows(teams, ["first_line_no"], "team_id"), TABLES["dim_team"])
-
-
-def build_players(lines: DataFrame, teams: DataFrame) -> DataFrame:
-    """One player per name and birth year, at the first team that bears the club name of the player's first line."""
-    players = number_rows(season_players(lines), ["first_line_no"], "player_id")
-    first_teams = summarise(teams, "team_name", team_id="min(team_id)").withColumnRenamed("team_name", "listed_name")
-    return stage(players.join(first_teams, F.expr("team_name <=> listed_name"), "left"), TABLES["dim_player"])
-
-
-def build_facts(lines: DataFrame, players: DataFrame) -> DataFrame:
-    """One fact per line, so a transferred player has several. Expected goals are null until the facts are enriched."""
-    facts = number_rows(lines.drop("nation", "position", "team_name", "competition", "age"), ["line_no"], "stat_id")
-    with_players = facts.join(players.selectExpr(*PLAYER_KEY, "player_id"), list(PLAYER_KEY), "left")
-    return stage(with_players, {**TABLES["fact_stats"], "line_no": "BIGINT"})
+def _with_team_ids(players: DataFrame, teams: DataFrame) -> DataFrame:
+    """A player's team is the first one that bears the club name of their first line."""
+    # As a field of a struct, a null name equals a null name.
+    club = "struct(team_name)"
+    first_teams = summarise(project(teams, "team_id", club=club), "club", team_id="min(team_id)")
+    return lookup(project(players, "*", club=club), first_teams, "club", spread_by="player_id")
 
 
 def build_star(lines: DataFrame) -> dict[str, DataFrame]:
-    """The three tables under their stored names."""
-    teams = build_teams(lines)
-    players = build_players(lines, teams)
-    return {"dim_team": teams, "dim_player": players, "fact_stats": build_facts(lines, players)}
+    """The three tables under their stored names.
+
+    There is one team per name and competition, one player per name and birth year, and one fact per line, so a
+    transferred player has several facts. Expected goals are null until the facts are enriched.
+    """
+    clubs = summarise(lines, "team_name", "competition", first_line_no="min(line_no)")
+    teams, players, facts = side_by_side(
+        lines.sparkSession,
+        lambda: number_rows(clubs, ["first_line_no"], "team_id"),
+        lambda: number_rows(season_players(lines), ["first_line_no"], "player_id"),
+        lambda: number_rows(lines.selectExpr("line_no", *PLAYER_KEY, *STATISTICS), ["line_no"], "stat_id"),
+    )
+    facts = facts.join(players.select(*PLAYER_KEY, "player_id"), list(PLAYER_KEY), "left")
+    return {
+        "dim_team": stage(teams, TABLES["dim_team"]),
+        "dim_player": stage(_with_team_ids(players, teams), TABLES["dim_player"]),
+        "fact_stats": stage(facts, {**TABLES["fact_stats"], "line_no": "BIGINT"}),
+    }
 
 
 def star_join(facts: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:

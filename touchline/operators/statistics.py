@@ -26,13 +26,13 @@ def _pearson(x: str, y: str) -> str:
 
 
 def stack_pairs(rows: DataFrame, pairs: Iterable[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
-    """Repeat each row for every pair of columns in which it has both values, as ``pair`` (the index), ``x`` and ``y``."""
+    """Repeat each row for every pair of columns that are both filled, as ``pair`` (the index), ``x`` and ``y``."""
     entries = array_of(record(pair=literal(index), x=x, y=y) for index, (x, y) in enumerate(pairs))
     return rows.selectExpr(*by, f"inline({entries})").where("x IS NOT NULL AND y IS NOT NULL")
 
 
 def covariances(rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
-    """Per group and ``pair``: ``row_count``, population ``covariance``, and the ``mean`` of x and whether it ``varies``."""
+    """Per group and ``pair``: ``row_count``, population ``covariance``, x's ``mean`` and whether it ``varies``."""
     moments = {"row_count": "count(*)", "covariance": "covar_pop(x, y)", "mean": "avg(x)", "varies": _varies("x")}
     return summarise(stack_pairs(rows, pairs, by), *by, "pair", **moments)
 
@@ -61,7 +61,7 @@ def _two_sided_p(correlation: str, rows: str) -> str:
 
 
 def rank_correlation(points: DataFrame, group: str, fewest_rows: str = "3") -> DataFrame:
-    """Per ``group`` of non-null (``x``, ``y``): ``row_count``, ``spearman_r``, ``p_value``, ``slope`` and ``intercept``.
+    """Per ``group`` of points (``x``, ``y``): ``row_count``, ``spearman_r``, ``p_value``, ``slope`` and ``intercept``.
 
     The last four are null for a constant variable or with fewer rows than ``fewest_rows`` (SQL).
     """
@@ -71,8 +71,14 @@ def rank_correlation(points: DataFrame, group: str, fewest_rows: str = "3") -> D
         axis_ranks = project(ranks.where(f"axis = '{axis}'"), group, **{axis: "value", f"{axis}_rank": "average_rank"})
         points = points.join(axis_ranks, [group, axis], "left")
     usable = f"count(*) >= {fewest_rows} AND {_varies('x')} AND {_varies('y')}"
-    figures = {"spearman_r": _pearson("x_rank", "y_rank"), "slope": "regr_slope(y, x)", "intercept": "regr_intercept(y, x)"}
-    summary = summarise(points, group, row_count="count(*)", **{n: f"IF({usable}, {sql}, NULL)" for n, sql in figures.items()})
+    figures = {
+        "spearman_r": _pearson("x_rank", "y_rank"),
+        "slope": "regr_slope(y, x)",
+        "intercept": "regr_intercept(y, x)",
+    }
+    summary = summarise(
+        points, group, row_count="count(*)", **{n: f"IF({usable}, {sql}, NULL)" for n, sql in figures.items()}
+    )
     return derive(summary, p_value=_two_sided_p("spearman_r", "row_count"))
 
 

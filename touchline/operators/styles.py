@@ -5,9 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from touchline.domain import IS_REGULAR, IS_YOUNG
+from touchline.functions.centres import CLUSTERS
 from touchline.functions.expressions import array_of, choose, literal, uniform
 from touchline.operators.frames import derive, materialize, project, summarise
-from touchline.operators.kmeans import CLUSTERS, Fit, assign, fit_kmeans
+from touchline.operators.kmeans import Fit, assign, fit_kmeans
 from touchline.operators.ranking import top_per_group
 from touchline.operators.style_space import FEATURES, IS_COMPLETE, Z_SCORES, fit_spaces, place_by_group
 
@@ -52,7 +53,8 @@ def place_in_role_groups(metrics: DataFrame) -> DataFrame:
 
 
 def _clustered(placed: DataFrame, fits: list[Fit]) -> DataFrame:
-    models = fit_kmeans(placed.where("role_group IS NOT NULL"), "role_group", Z_SCORES, fits, FEATURES["shots_p90"])
+    models = fit_kmeans(placed.where("role_group IS NOT NULL"), "role_group", Z_SCORES, "stat_id", fits)
+    models = [model.ordered_by(list(FEATURES).index("shots_p90")) for model in models]
     return project(assign(placed, "role_group", Z_SCORES, models), "*", cluster_no="cluster + 1")
 
 
@@ -87,7 +89,9 @@ def style_stability(placed: DataFrame, seed: int = DEFAULT_SEED, reseeds: int =
     numbers = range(1, CLUSTERS + 1)
     votes = summarise(
         _clustered(placed.where("role_group IS NOT NULL"), fits),
-        *("stat_id", "player_name", "role_group"),
+        "stat_id",
+        "player_name",
+        "role_group",
         cluster_no="max(IF(fit = 0, cluster_no, NULL))",
         reseeded=array_of(f"count_if(cluster_no = {no} AND fit BETWEEN 1 AND {reseeds:d})" for no in numbers),
         resampled=array_of(f"count_if(cluster_no = {no} AND fit > {reseeds:d})" for no in numbers),
@@ -95,7 +99,10 @@ def style_stability(placed: DataFrame, seed: int = DEFAULT_SEED, reseeds: int =
     rivals = (f"IF(cluster_no = {no}, 0, reseeded[{no - 1}] + resampled[{no - 1}])" for no in numbers)
     return project(
         project(votes, "*", rivals=array_of(rivals)),
-        *("stat_id", "player_name", "role_group", "cluster_no"),
+        "stat_id",
+        "player_name",
+        "role_group",
+        "cluster_no",
         cluster_label=_label("cluster_no"),
         refits=literal(reseeds + resamples),
         kept_on_reseed="element_at(reseeded, cluster_no)",

@@ -16,6 +16,7 @@ from touchline.plans.profiles import profile_links_of
 from touchline.plans.scores import SCORE_VIEW
 from touchline.plans.season import SCORING_TABLES, STAR_TABLES, Season
 from touchline.reporting import report
+from touchline.session import side_by_side
 from touchline.sources.store import Store
 
 __all__ = [
@@ -35,7 +36,9 @@ _MAX_RULES = 1000
 def gate_of(season: Season, scored: DataFrame) -> DataFrame:
     """The verdict of every rule on a season whose ``scored`` rows have been materialised."""
     settings = season.table("scorecards")
-    return quality.gate(season.facts, season.players, season.teams, season.coefficients, scored, settings, season.scorecard)
+    return quality.gate(
+        season.facts, season.players, season.teams, season.coefficients, scored, settings, season.scorecard
+    )
 
 
 def blocking_failures(gate: DataFrame) -> list[Row]:
@@ -86,7 +89,7 @@ def population_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_players(spark: SparkSession, data_dir: str, *, names: Sequence[str] = ()) -> DataFrame:
-    """Show every stored statistic of the players with exactly these ``names``; by default those that scouts asked for."""
+    """Show every stored statistic of the players with exactly these ``names``, or of those whom scouts asked for."""
     season = Season.at(spark, data_dir)
     if names:
         wanted = local_frame(spark, [(name,) for name in names], "player_name STRING")
@@ -98,5 +101,11 @@ def lookup_players(spark: SparkSession, data_dir: str, *, names: Sequence[str] =
 def player_crosswalk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each player's provider row, profile and row of last season in one table."""
     season = Season.at(spark, data_dir)
-    links = (cascade_of(season).links, profile_links_of(season), season_links_of(season))
-    return Store.for_output(spark, out_dir).replace("player_crosswalk", build_crosswalk(season.players, season.facts, *links))
+    links = side_by_side(
+        spark,
+        lambda: cascade_of(season).links,
+        lambda: materialize(profile_links_of(season)),
+        lambda: materialize(season_links_of(season)),
+    )
+    crosswalk = build_crosswalk(season.players, season.facts, *links)
+    return Store.for_output(spark, out_dir).replace("player_crosswalk", crosswalk)

@@ -9,7 +9,7 @@ from touchline.operators.scorecard import Scorecard
 from touchline.plans.ingest import PRIOR_SEASON_EXPORT
 from touchline.plans.season import Season
 from touchline.reporting import log
-from touchline.sources.schemas import PRIOR_SEASON_FILE, ddl
+from touchline.schemas import PRIOR_SEASON_FILE, ddl
 from touchline.sources.store import Store
 from touchline.sources.text_files import export_csv, read_csv
 

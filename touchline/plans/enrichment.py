@@ -33,7 +33,7 @@ def _unlinked(season: Season) -> DataFrame:
 
 
 def _update_facts(season: Season, links: DataFrame, target: Store, **counts: str) -> tuple[DataFrame, int]:
-    """Store the facts with ``links`` applied. Return them with the links' columns, and the number of rows written over."""
+    """Store the facts with ``links`` applied. Return them with the links' columns, and how many were overwritten."""
     updated = enrichment.apply_links(season.facts_to_update, links)
     tally = Tally(updated, facts="count(*)", updated="count(source_row_id)", **counts)
     target.replace("fact_stats", tally.rows.select(*season.facts_to_update.drop("source_row_id").columns))
@@ -64,8 +64,14 @@ def link_name_and_club(spark: SparkSession, data_dir: str) -> DataFrame:
     links, bands = materialize_measured(links, **count_each("band", BANDS))
     report("Players without expected goals", bands)
     return links.selectExpr(
-        *("player_id", "player_name", "team_name", "row_id"),
-        *("player AS provider_name", "team AS provider_team", "match_score", "band"),
+        "player_id",
+        "player_name",
+        "team_name",
+        "row_id",
+        "player AS provider_name",
+        "team AS provider_team",
+        "match_score",
+        "band",
     )
 
 
@@ -77,7 +83,7 @@ def link_name_and_club_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_name_and_club(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill missing expected goals from each player's closest provider row, however distant, unless the name is blocked."""
+    """Fill missing expected goals from each player's closest provider row, however distant, unless blocked."""
     season = Season.at(spark, data_dir)
     matches, outcomes = materialize_measured(
         enrichment.match_name_and_club(_unlinked(season), _snapshot(season), season.table("name_rules")),
@@ -113,7 +119,9 @@ def enrich_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     per_stage = count_each("stage", enrichment.STAGES)
     updated, _ = _update_facts(season, cascade.links, Store.for_output(spark, out_dir), **per_stage)
     report("Not linked", {"blocked_players": cascade.blocked_players, "missed_overrides": cascade.missed_overrides})
-    return updated.fillna("none", ["stage"]).selectExpr("stat_id", "player_id", "stage", "source_row_id", *EXPECTED_GOALS)
+    return updated.fillna("none", ["stage"]).selectExpr(
+        "stat_id", "player_id", "stage", "source_row_id", *EXPECTED_GOALS
+    )
 
 
 def homonym_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,8 +66,19 @@ def load_season_star(
     """
     season = _load_star(Store(spark, data_dir), Store.for_output(spark, out_dir), season_file)
     return star_join(season.facts, season.players, season.teams).selectExpr(
-        *("stat_id", "line_no", "player_id", "player_name", "birth_year", "nation", "position", "int(age) AS age"),
-        *("team_id", "team_name", "competition", "minutes", "goals"),
+        "stat_id",
+        "line_no",
+        "player_id",
+        "player_name",
+        "birth_year",
+        "nation",
+        "position",
+        "int(age) AS age",
+        "team_id",
+        "team_name",
+        "competition",
+        "minutes",
+        "goals",
     )
 
 
@@ -97,8 +108,16 @@ def rebuild_season_scores(
     season = _load_star(source, target, season_file)
     _store_coefficients(season, target)
     shown = season.scored.selectExpr(
-        *("stat_id", "player_id", "player_name", "age", "position", "role_code"),
-        *("team_name", "club_coef", "raw_score", "score"),
+        "stat_id",
+        "player_id",
+        "player_name",
+        "age",
+        "position",
+        "role_code",
+        "team_name",
+        "club_coef",
+        "raw_score",
+        "score",
     )
     return number_rows(shown, BEST_FIRST, "position_rank", by=["position"])
 

@@ -24,7 +24,8 @@ SELECT line_no, player AS player_name, nullif(upper(regexp_extract(nation, '(\S+
        {position("pos")} AS position, nullif(squad, '') AS team_name, comp AS competition, {age("age")} AS age,
        coalesce({_whole("born", "INTEGER")}, 0) AS birth_year,
        {_count("mp")} AS matches_played, {_count("mins")} AS minutes, coalesce({_decimal("n90s")}, 0) AS nineties,
-       {_count("gls")} AS goals, {_count("ast")} AS assists, {_count("sh")} AS shots, {_count("sot")} AS shots_on_target,
+       {_count("gls")} AS goals, {_count("ast")} AS assists,
+       {_count("sh")} AS shots, {_count("sot")} AS shots_on_target,
        {_count("intc")} AS interceptions, {_count("tklw")} AS tackles_won,
        {_count("crdy")} AS yellow_cards, {_count("crdr")} AS red_cards,
        {_whole("fls")} AS fouls_committed, {_whole("fld")} AS fouls_drawn, {_whole("crs")} AS crosses,
@@ -48,7 +49,8 @@ SELECT row_number() OVER (ORDER BY min(line_no)) AS team_id, team_name, competit
 FROM ({CLEAN_SEASON_ROWS}) GROUP BY team_name, competition"""
 
 _NEW_PLAYERS = f"""
-SELECT row_number() OVER (ORDER BY line_no) AS player_id, player_name, nation, position, birth_year, age::VARCHAR AS age,
+SELECT row_number() OVER (ORDER BY line_no) AS player_id,
+       player_name, nation, position, birth_year, age::VARCHAR AS age,
        (SELECT min(team_id) FROM ({_NEW_TEAMS}) t WHERE t.team_name IS NOT DISTINCT FROM line.team_name) AS team_id
 FROM (
     FROM ({CLEAN_SEASON_ROWS}) QUALIFY row_number() OVER (PARTITION BY player_name, birth_year ORDER BY line_no) = 1

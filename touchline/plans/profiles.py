@@ -28,7 +28,7 @@ REVIEW_QUEUE = "profile_review_queue"
 
 
 def _searches(season: Season) -> DataFrame:
-    return pages.current_searches(season.table("site_pages"))
+    return pages.current_searches(season.fetches)
 
 
 def _searched(season: Season) -> DataFrame:
@@ -51,7 +51,7 @@ def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the address of the largest portrait from the latest successful fetch of each profile."""
-    return pages.portraits(Store(spark, data_dir).read("site_pages"))
+    return pages.portraits(Season.at(spark, data_dir).fetches)
 
 
 def rank_search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,9 @@ def best_search_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_player_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Link each young player to a profile; export all links, and the doubtful ones as a queue to check by hand."""
-    links, flags = materialize_measured(profile_links_of(Season.at(spark, data_dir)), **count_each("flag", profiles.FLAGS))
+    links, flags = materialize_measured(
+        profile_links_of(Season.at(spark, data_dir)), **count_each("flag", profiles.FLAGS)
+    )
     report("Profile links", flags)
     target = Store.for_output(spark, out_dir)
     export_csv(target, "profile_links", links)
@@ -107,7 +109,7 @@ def diagnose_missing_photos(spark: SparkSession, data_dir: str, *, photo_folder:
 
 def find_portraits(season: Season, scored: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """The photo status of each scored row, materialised, and the count per status."""
-    portraits = pages.portraits(season.table("site_pages"))
+    portraits = pages.portraits(season.fetches)
     sources = photos.photo_sources(
         scored, season.table("photo_files"), season.table("name_rules"), _searches(season), portraits
     )

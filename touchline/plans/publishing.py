@@ -7,6 +7,7 @@ stopped run leaves the previous release exactly as it was.
 
 import time
 from collections.abc import Callable
+from functools import partial
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -28,6 +29,7 @@ from touchline.plans.scores import register_score_view
 from touchline.plans.season import SCORING_TABLES, Season
 from touchline.plans.showcase import write_player_cards
 from touchline.reporting import Tally, log
+from touchline.session import side_by_side
 from touchline.sources.store import Store
 from touchline.sources.text_files import export_csv, write_csv
 
@@ -63,7 +65,7 @@ def _score_and_check(season: Season) -> tuple[DataFrame, dict[str, int]]:
 
 
 def _refresh(season: Season, target: Store, delay_seconds: float) -> dict[str, int]:
-    """Each attempt lists the landed files anew."""
+    """Run both refresh stages, which do not depend on each other. Each attempt lists the landed files anew."""
 
     def prior_season() -> int:
         return export_csv(target, PRIOR_SEASON_EXPORT, merge_families(season.store.read("stat_families")))
@@ -71,7 +73,9 @@ def _refresh(season: Season, target: Store, delay_seconds: float) -> dict[str, i
     def enrich() -> int:
         return update_by_exact_names(season, target)[1]
 
-    return {stage.__name__: with_retries(stage, REFRESH_RETRIES, delay_seconds) for stage in (prior_season, enrich)}
+    stages = {"prior_season": prior_season, "enrich": enrich}
+    attempts = (partial(with_retries, stage, REFRESH_RETRIES, delay_seconds) for stage in stages.values())
+    return dict(zip(stages, side_by_side(target.spark, *attempts), strict=True))
 
 
 def refresh_and_publish(
@@ -106,7 +110,11 @@ def refresh_and_publish(
             counts["photos"] = statuses["to_download"]
             counts["cards"] = write_player_cards(spark, season.table("photo_files"), f"{release}/cards")
 
-    status = dict.fromkeys(STAGES, "skipped") | dict.fromkeys(counts, "done") | ({"gate": "failed"} if counts["gate"] else {})
+    status = (
+        dict.fromkeys(STAGES, "skipped")
+        | dict.fromkeys(counts, "done")
+        | ({"gate": "failed"} if counts["gate"] else {})
+    )
     rows = [(number, stage, status[stage], counts.get(stage)) for number, stage in enumerate(STAGES, 1)]
     return local_frame(spark, rows, "stage_no INT, stage STRING, status STRING, row_count BIGINT")
 

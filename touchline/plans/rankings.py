@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.domain import IS_REGULAR
 from touchline.functions.expressions import literal, round_half_up
 from touchline.operators.frames import project
-from touchline.operators.ranking import BEST_FIRST, number_rows, top_per_group, top_rows
+from touchline.operators.ranking import BEST_FIRST, leaders, number_rows
 from touchline.operators.scoring import young_outfield
 from touchline.plans.season import Season
 
@@ -22,10 +22,18 @@ LEADERBOARD_PLACES = 10
 
 def top_per_position(spark: SparkSession, data_dir: str, *, places: int = LEADERBOARD_PLACES) -> DataFrame:
     """List the best young forwards, midfielders and defenders."""
-    best = top_per_group(Season.at(spark, data_dir).scored, ["position"], BEST_FIRST, places, "position_rank")
+    best = leaders(Season.at(spark, data_dir).scored, ["position"], BEST_FIRST, places, "position_rank")
     return best.selectExpr(
-        *("position", "position_rank", "stat_id", "player_name", "age", "mf_type"),
-        *("team_name", "competition", "minutes", "score"),
+        "position",
+        "position_rank",
+        "stat_id",
+        "player_name",
+        "age",
+        "mf_type",
+        "team_name",
+        "competition",
+        "minutes",
+        "score",
     )
 
 
@@ -38,24 +46,51 @@ def overall_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_attacking_midfielders(spark: SparkSession, data_dir: str, *, places: int = 12) -> DataFrame:
     """List the best of the midfielders whom the score treats as attacking, with their attacking rates."""
     attacking = Season.at(spark, data_dir).scored.where("position = 'MF' AND mf_type = 'MF_OFF'")
-    return top_rows(attacking, BEST_FIRST, places, "place").selectExpr(
-        *("place", "stat_id", "player_name", "age", "team_name", "competition", "minutes"),
-        *("goals_p90", "assists_p90", "shots_p90", "fouls_drawn_p90", "score"),
+    return leaders(attacking, ["mf_type"], BEST_FIRST, places, "place").selectExpr(
+        "place",
+        "stat_id",
+        "player_name",
+        "age",
+        "team_name",
+        "competition",
+        "minutes",
+        "goals_p90",
+        "assists_p90",
+        "shots_p90",
+        "fouls_drawn_p90",
+        "score",
     )
 
 
 def scores_by_detailed_role(spark: SparkSession, data_dir: str, *, role: str = "AM") -> DataFrame:
     """Rank the scored players to whom the profile site gives one role, whichever formula scored them."""
-    shown = ("player_name", "age", "team_name", "role_code", "minutes", "assists_p90", "goals_p90", "shots_p90", "score")
+    shown = (
+        "player_name",
+        "age",
+        "team_name",
+        "role_code",
+        "minutes",
+        "assists_p90",
+        "goals_p90",
+        "shots_p90",
+        "score",
+    )
     of_role = Season.at(spark, data_dir).scored.where(f"position_detail = {literal(role)}")
-    return number_rows(of_role.selectExpr("stat_id", *shown), BEST_FIRST, "place").selectExpr("stat_id", "place", *shown)
+    return number_rows(of_role.selectExpr("stat_id", *shown), BEST_FIRST, "place").selectExpr(
+        "stat_id", "place", *shown
+    )
 
 
 def finishing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare young regulars' non-penalty goals with their chances. A positive gap means more goals than expected."""
     return project(
         young_outfield(Season.at(spark, data_dir).metrics).where(IS_REGULAR),
-        *("stat_id", "player_name", "position", "team_name", "np_goals_p90", "npxg_p90"),
+        "stat_id",
+        "player_name",
+        "position",
+        "team_name",
+        "np_goals_p90",
+        "npxg_p90",
         gap=round_half_up("np_goals_p90 - npxg_p90", 2),
         has_npxg="npxg IS NOT NULL",
     )

@@ -21,7 +21,7 @@ SELECT stat_id, row_number() OVER (ORDER BY overall_rank) AS place, player_name,
 FROM ({SCORED}) WHERE player_id IN (SELECT player_id FROM dim_player WHERE position_detail = 'AM')"""
 
 FINISHING_REPORT = f"""
-SELECT stat_id, player_name, position, team_name, np_goals_p90, npxg_p90, {rounded("np_goals_p90 - npxg_p90", 2)} AS gap,
-       {known("npxg")} IS NOT NULL AS has_npxg
+SELECT stat_id, player_name, position, team_name, np_goals_p90, npxg_p90,
+       {rounded("np_goals_p90 - npxg_p90", 2)} AS gap, {known("npxg")} IS NOT NULL AS has_npxg
 FROM ({PLAYER_SCORES}) JOIN (SELECT stat_id, npxg FROM fact_stats) USING (stat_id)
 WHERE minutes >= 200"""

@@ -20,7 +20,7 @@ from touchline.operators.scoring import (
 )
 from touchline.plans.season import SCORING_TABLES, STAR_TABLES, Season
 from touchline.reporting import report_examples
-from touchline.sources.schemas import TABLES
+from touchline.schemas import TABLES
 from touchline.sources.store import Store
 
 __all__ = [

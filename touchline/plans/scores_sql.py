@@ -113,7 +113,8 @@ WHERE score IS NOT NULL"""
 MART_TESTS = f"""
 WITH mart AS ({SCORE_MART}), counts AS (
     SELECT count(*) AS checked,
-           (SELECT count(player_id) FROM (SELECT player_id FROM mart GROUP BY 1 HAVING count(*) > 1)) AS player_id_unique,
+           (SELECT count(player_id) FROM (SELECT player_id FROM mart GROUP BY 1 HAVING count(*) > 1))
+               AS player_id_unique,
            count(*) - count(player_id) AS player_id_not_null,
            count(*) - count(player_name) AS player_name_not_null,
            count(*) FILTER (score < 0 OR score > 10) AS score_range,

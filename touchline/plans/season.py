@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.domain import EXPECTED_GOALS
 from touchline.operators.cleaning import ensure_columns
 from touchline.operators.clubs import coefficient_table, rate_clubs
+from touchline.operators.frames import has_few_files, spread
 from touchline.operators.metrics import with_metrics
 from touchline.operators.scorecard import Scorecard
 from touchline.operators.scoring import SCORE_COLUMNS, scored_only, with_factors, with_scores, young_outfield
@@ -56,9 +57,15 @@ class Season:
         """The team dimension."""
         return self.table("dim_team")
 
+    @cached_property
+    def fetches(self) -> DataFrame:
+        """The stored pages. Parsing them costs far more than reading them, so a few files are dealt over all cores."""
+        pages = self.table("site_pages")
+        return spread(pages, "fetch_id") if has_few_files(pages) else pages
+
     @cached_property
     def facts_to_update(self) -> DataFrame:
-        """The facts with every column that they are stored with, declared or not, and with room for expected goals."""
+        """The facts with every column that they are stored with, declared or not, and room for expected goals."""
         return ensure_columns(self.store.read_as_stored("fact_stats"), dict.fromkeys(EXPECTED_GOALS, "DOUBLE"))
 
     @cached_property

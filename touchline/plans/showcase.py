@@ -25,10 +25,14 @@ __all__ = [
 
 def name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each player's join key, page slug, initials, photo file key and search key from the name."""
-    name = "player_name"
-    keyed = Store(spark, data_dir).read("dim_player").withColumns({"folded": folded(name), "slug": slug(name)})
     return project(
-        keyed, "player_id", "folded", "slug", initials=initials(name), file_key=file_key(name), search_key=search_key(name)
+        Store(spark, data_dir).read("dim_player"),
+        "player_id",
+        folded=folded("player_name"),
+        slug=slug("player_name"),
+        initials=initials("player_name"),
+        file_key=file_key("player_name"),
+        search_key=search_key("player_name"),
     )
 
 
@@ -54,7 +58,9 @@ def lookup_card_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_player_cards(spark: SparkSession, photo_files: DataFrame, path: str) -> int:
     """Write the cards of the registered score view to ``path`` and return how many there are."""
-    podium = {place: f"max(IF(rank = {rank}, name, NULL))" for rank, place in enumerate(("first", "second", "third"), 1)}
+    podium = {
+        place: f"max(IF(rank = {rank}, name, NULL))" for rank, place in enumerate(("first", "second", "third"), 1)
+    }
     tally = Tally(cards.player_cards(scored_only(registered_scores(spark)), photo_files), cards="count(*)", **podium)
     write_cards(tally.rows, path)
     return tally.report(f"Wrote {path}")["cards"]

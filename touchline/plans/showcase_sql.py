@@ -56,7 +56,8 @@ FROM ({SCORED})"""
 
 EXPLAIN_SCORES = f"""
 SELECT stat_id, player_name, raw_score, reliability, club_coef, club_factor, score,
-       CASE WHEN club_coef > 1.02e0 THEN 'bonus' WHEN club_coef < 0.98e0 THEN 'penalty' ELSE 'neutral' END AS club_effect,
+       CASE WHEN club_coef > 1.02e0 THEN 'bonus' WHEN club_coef < 0.98e0 THEN 'penalty' ELSE 'neutral' END
+           AS club_effect,
        if(club_effect = 'neutral', 0, round(abs(club_coef - 1) * 100))::INTEGER AS club_pct,
        if(reliability >= 0.99e0, 0, round((1 - reliability) * 100))::INTEGER AS discount_pct
 FROM ({_SHOWN})"""

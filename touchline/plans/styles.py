@@ -12,7 +12,7 @@ from touchline.operators.statistics import correlation_matrix
 from touchline.operators.style_space import AXES, FEATURES, Z_SCORES, StyleSpace, fit_space, place, style_population
 from touchline.plans.season import Season
 from touchline.reporting import count_each, report, report_examples
-from touchline.sources.schemas import TABLES, ddl
+from touchline.schemas import TABLES, ddl
 from touchline.sources.store import Store
 from touchline.sources.text_files import export_csv
 
@@ -97,7 +97,7 @@ def group_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def style_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = styles.DEFAULT_SEED
 ) -> DataFrame:
-    """Sort young defenders, midfielders and forwards into three named styles each, and export them with their features."""
+    """Sort young defenders, midfielders and forwards into three named styles each, and export them."""
     labels = [label for group in styles.ROLE_GROUPS.values() for label in group.labels]
     clusters = styles.cluster_styles(_role_groups(spark, data_dir), seed)
     clusters, sizes = materialize_measured(clusters, **count_each("cluster_label", labels))

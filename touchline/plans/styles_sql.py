@@ -2,7 +2,16 @@
 
 from touchline.plans.scores_sql import PLAYER_METRICS
 
-_FEATURES = ("goals_p90", "assists_p90", "shots_p90", "tackles_p90", "interceptions_p90", "fouls_drawn_p90", "min_pct", "ppm")
+_FEATURES = (
+    "goals_p90",
+    "assists_p90",
+    "shots_p90",
+    "tackles_p90",
+    "interceptions_p90",
+    "fouls_drawn_p90",
+    "min_pct",
+    "ppm",
+)
 _METRICS = [*_FEATURES, "xg_p90", "xa_p90", "npxg_p90", "np_goals_p90"]
 
 _REGULARS = f"FROM ({PLAYER_METRICS}) WHERE minutes >= 200 AND position <> 'GK'"
@@ -22,7 +31,8 @@ WITH names AS (SELECT unnest({_METRICS}) AS metric), readings AS (
     ON COLUMNS(* EXCLUDE (stat_id)) INTO NAME metric VALUE reading
 ), measured AS (
     SELECT a.metric AS metric_a, b.metric AS metric_b, count(*) AS both_known,
-           if(min(a.reading) < max(a.reading) AND min(b.reading) < max(b.reading), corr(a.reading, b.reading), NULL) AS r
+           if(min(a.reading) < max(a.reading) AND min(b.reading) < max(b.reading),
+              corr(a.reading, b.reading), NULL) AS r
     FROM readings a JOIN readings b USING (stat_id) GROUP BY ALL
 )
 SELECT metric_a, metric_b, coalesce(both_known, 0) AS pair_rows, r AS pearson_r

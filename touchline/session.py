@@ -1,9 +1,11 @@
-"""The Spark session and the shared folder that holds intermediate results."""
+"""The Spark session, its shared folder for intermediate results, and running several of its jobs at once."""
 
 import tempfile
 import threading
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from touchline.errors import ConfigurationError
@@ -20,6 +22,8 @@ SETTINGS = {
     # Successive steps and micro-batches generate the same code. One class loader and a larger cache let them reuse it.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, and would interpret it for every row.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 # Sizing for one machine. On a cluster it is left to spark-submit.
@@ -58,3 +62,13 @@ def shared_dir(spark: SparkSession) -> str:
                 raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="touchline-"))
     return context.getCheckpointDir()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, so that one fills the cores that another leaves idle.
+
+    Returns their results in order. If a step fails, the others are still waited for before its error is raised.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -1,36 +1,41 @@
 """Moving tables from one store to another."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from touchline.errors import ConfigurationError
 from touchline.operators.frames import local_frame
 from touchline.reporting import Tally, log
+from touchline.session import side_by_side
 from touchline.sources.store import Store
 
 _REPORT = "table_name STRING, status STRING, source_rows BIGINT, target_rows BIGINT, column_count INT"
 
 
+def _copy(source: Store, target: Store, name: str) -> tuple:
+    if not source.has(name):
+        return name, "absent", None, None, None
+    tally = Tally(source.read_as_stored(name), rows="count(*)")
+    target.replace(name, tally.rows)
+    copy = target.read_as_stored(name)
+    read, found = tally.figures["rows"], copy.count()
+    if read != found:
+        log.error("%s has %d rows in %s but %d in %s", name, read, source.root, found, target.root)
+    return name, "copied", read, found, len(copy.columns)
+
+
 def copy_tables(source: Store, target: Store, names: Sequence[str]) -> DataFrame:
-    """Replace the named tables in ``target`` and report, per table, the rows read and the rows found there afterwards.
+    """Replace the named tables in ``target``, and report for each the rows read and the rows found there afterwards.
 
     Dimensions become current before facts, so a reader of the target never meets a fact whose player is yet to come.
     """
     if not source.exists():
         raise ConfigurationError(f"There is no store at {source.root}.")
     target.create()
-
-    outcomes = dict.fromkeys(names, ("absent", None, None, None))
-    present = [name for name in outcomes if source.has(name)]
-    facts = [name for name in present if name.startswith("fact_")]
-    for batch in ([name for name in present if name not in facts], facts):
-        tallies = {name: Tally(source.read_as_stored(name), rows="count(*)") for name in batch}
-        target.replace_together({name: tally.rows for name, tally in tallies.items()})
-        for name, tally in tallies.items():
-            copy = target.read_as_stored(name)
-            read, found = tally.figures["rows"], copy.count()
-            if read != found:
-                log.error("%s has %d rows in %s but %d in %s", name, read, source.root, found, target.root)
-            outcomes[name] = ("copied", read, found, len(copy.columns))
-    return local_frame(source.spark, [(name, *outcome) for name, outcome in outcomes.items()], _REPORT)
+    facts = {name for name in names if name.startswith("fact_")}
+    outcomes = []
+    for batch in (set(names) - facts, facts):
+        outcomes += side_by_side(source.spark, *(partial(_copy, source, target, name) for name in sorted(batch)))
+    return local_frame(source.spark, outcomes, _REPORT)

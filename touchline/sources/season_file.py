@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import MissingColumnError
 from touchline.operators.ranking import number_rows
-from touchline.sources.schemas import SEASON_FILE_HEADER, TABLES
+from touchline.schemas import SEASON_FILE_HEADER, TABLES
 from touchline.sources.text_files import BYTE_ORDER_MARK, CSV_DIALECT
 
 _REQUIRED_HEADINGS = ("Player", "Squad", "Comp")

@@ -9,19 +9,18 @@ step renames or deletes, which object stores cannot do atomically.
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline.errors import ConfigurationError, MissingTableError
-from touchline.session import shared_dir
+from touchline.schemas import TABLES, ddl
+from touchline.session import shared_dir, side_by_side
 from touchline.sources.filesystem import FileSystem
-from touchline.sources.schemas import TABLES, ddl
 
 _MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v(?P<number>\d{8})-[0-9a-f]+(?:-upsert-(?P<key>[\w+]+))?")
@@ -105,21 +104,22 @@ class Store:
 
     def replace_together(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write related tables side by side. None becomes current unless all were written."""
-        with ExitStack() as versions, ThreadPoolExecutor() as pool:
+        with ExitStack() as versions:
             paths = {name: versions.enter_context(self.new_version(name)) for name in tables}
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), rows, paths[name])
-                for name, rows in tables.items()
-            }
-            return {name: write.result() for name, write in writes.items()}
-
-    def upsert(self, name: str, changed: DataFrame, key: tuple[str, ...]) -> None:
-        """Replace or add the rows of ``changed`` by ``key``, writing only those. Doing it twice changes nothing."""
+            writes = [partial(self._write, rows, paths[name]) for name, rows in tables.items()]
+            return dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
+
+    def upsert(self, name: str, changed: DataFrame, key: tuple[str, ...]) -> DataFrame:
+        """Replace or add the rows of ``changed`` by ``key``, writing only those, and return them as read back.
+
+        Doing it twice changes nothing.
+        """
         earlier_versions = len(self._versions(name))
         with self.new_version(name, key if earlier_versions else ()) as path:
-            self._write(changed, path)
+            written = self._write(changed, path)
         if earlier_versions >= MAX_UPSERTS:
             self.replace(name, self.read(name, changed.schema))
+        return written
 
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
         rows.write.save(path, self.file_format)
@@ -138,7 +138,9 @@ class Store:
         for folder in reversed(self._files.names(f"{self.root}/{name}")):
             parts, path = _VERSION_NAME.fullmatch(folder), f"{self.root}/{name}/{folder}"
             if parts and self._files.exists(f"{path}/{_MARKER}"):
-                versions.insert(0, _Version(path, int(parts["number"]), parts["key"].split("+") if parts["key"] else []))
+                versions.insert(
+                    0, _Version(path, int(parts["number"]), parts["key"].split("+") if parts["key"] else [])
+                )
                 if not parts["key"]:
                     return versions
         landed = self.landing_path(name)

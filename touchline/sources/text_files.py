@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline.reporting import Tally
-from touchline.sources.schemas import CARD, ddl
+from touchline.schemas import CARD, ddl
 from touchline.sources.store import Store
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"

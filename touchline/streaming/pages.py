@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators.frames import has_few_files, materialize, spread
 from touchline.operators.pages import SUCCEEDED, current_searches, fetch_health
 from touchline.operators.profiles import profile_links, searched_players
 from touchline.plans.season import Season
@@ -22,21 +23,27 @@ LINK_COLUMNS = {
 }
 
 
-def stream_fetch_health(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_fetch_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep daily counts of fetches, failures, rate limiting and timeouts current as pages land."""
     health = fetch_health(landed_stream(Store(spark, data_dir), "site_pages", pace))
     return maintain(health, ("fetch_day", "page_kind"), Store.for_output(spark, out_dir), "fetch_health", pace)
 
 
-def stream_profile_links(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_profile_links(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep each young player's profile link current. A batch rescores only the players whose search it fetched."""
     season, target = Season.at(spark, data_dir), Store.for_output(spark, out_dir)
     searched = searched_players(season.players, season.teams)
 
     def relink(searches: DataFrame) -> None:
-        links = profile_links(searched, searches).where("fetch_id IS NOT NULL")
+        links = profile_links(searched, materialize(searches)).where("fetch_id IS NOT NULL")
         target.upsert(LINKS_TABLE, links.selectExpr(*LINK_COLUMNS), ("player_id",))
 
     fetches = landed_stream(season.store, "site_pages", pace).where(SUCCEEDED)
+    if pace != CATCH_UP or has_few_files(season.table("site_pages")):
+        fetches = spread(fetches, "fetch_id")
     consume(current_searches(fetches), relink, target, LINKS_TABLE, pace)
     return maintained(target, LINKS_TABLE, LINK_COLUMNS)

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.domain import EXPECTED_GOALS
 from touchline.operators.cleaning import ensure_columns
 from touchline.operators.enrichment import apply_links, as_links, match_exact_names, with_folded
-from touchline.operators.frames import materialize
 from touchline.operators.landed import SOURCE_KEY, current_totals
-from touchline.operators.ranking import BEST_FIRST, top_per_group
+from touchline.operators.ranking import BEST_FIRST, leaders
 from touchline.plans.rankings import LEADERBOARD_PLACES
 from touchline.plans.season import Season
 from touchline.sources.store import Store
@@ -33,8 +32,7 @@ def _follow_facts(
     provider_rows = f"{job}_provider_rows"
 
     def relink(changed: DataFrame) -> None:
-        changed = materialize(with_folded(changed, "player"))
-        target.upsert(provider_rows, changed, SOURCE_KEY)
+        changed = target.upsert(provider_rows, with_folded(changed, "player"), SOURCE_KEY)
         touched_names = changed.select("folded").distinct()
         touched = target.read(provider_rows, changed.schema).join(touched_names, "folded", "left_semi")
         links = as_links(match_exact_names(touched, season.players))
@@ -43,7 +41,9 @@ def _follow_facts(
     consume(current_totals(landed_stream(season.store, "xg_feed", pace)), relink, target, job, pace)
 
 
-def stream_enrichment(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_enrichment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the facts' expected goals current as pulls land. A batch writes only the facts of the players in it."""
     season, target = Season.at(spark, data_dir), Store.for_output(spark, out_dir)
     facts = ensure_columns(season.facts_to_update, {"source_row_id": "BIGINT"})
@@ -74,7 +74,7 @@ def stream_leaderboard(
 
     def publish() -> None:
         scored = target.read(SCORES_TABLE, initial.schema).where("score IS NOT NULL")
-        best = top_per_group(scored, ["position"], BEST_FIRST, places, "position_rank")
+        best = leaders(scored, ["position"], BEST_FIRST, places, "position_rank")
         target.replace(LEADERBOARD_TABLE, best.selectExpr("position", "position_rank", *_SHOWN))
 
     def rescore(changed: DataFrame) -> None:

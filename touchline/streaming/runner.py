@@ -1,9 +1,9 @@
 """The shape that all streaming jobs share.
 
 Landed files feed a keyed aggregation in update mode, which hands over the new value of each key that a batch touched.
-Those values are upserted. They are totals, not increments, so a batch that is replayed after a stop writes the same rows
-again and nothing counts twice. There is no watermark: a row counts however late it is, and the state holds one small
-row per key.
+Those values are upserted. They are totals, not increments, so a batch that is replayed after a stop writes the same
+rows again and nothing counts twice. There is no watermark: a row counts however late it is, and the state holds one
+small row per key.
 """
 
 from collections.abc import Callable
@@ -11,8 +11,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from touchline.operators.frames import local_frame, materialize_counted
-from touchline.sources.schemas import TABLES, Columns, ddl
+from touchline.operators.frames import local_frame
+from touchline.schemas import TABLES, Columns, ddl
 from touchline.sources.store import Store
 
 
@@ -41,17 +41,11 @@ def landed_stream(store: Store, name: str, pace: Pace) -> DataFrame:
 def consume(totals: DataFrame, on_change: Callable[[DataFrame], None], target: Store, job: str, pace: Pace) -> None:
     """Pass each batch's changed rows of the streaming aggregation ``totals`` to ``on_change``.
 
-    Progress is kept in the ``target`` store under the job's name, so running the job again resumes it.
+    ``on_change`` must first store the rows, and work from the stored copy: every action on the batch itself would run
+    the stateful aggregation again. Progress is kept in ``target`` under the job's name, so a new run resumes.
     """
-
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        # Every action on the batch itself would run the stateful aggregation again.
-        changed, rows = materialize_counted(batch)
-        if rows:
-            on_change(changed)
-
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
-    writer = totals.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda batch, _: on_change(batch)).trigger(**trigger)
     query = writer.option("checkpointLocation", f"{target.root}/streams/{job}").start()
     try:
         query.awaitTermination()
