@@ -2,10 +2,11 @@
 
 import math
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 from functools import cache
 from html.parser import HTMLParser
+from statistics import fmean, variance
 from xml.etree.ElementTree import Element, SubElement
 
 import numpy as np
@@ -439,3 +440,50 @@ def player_crosswalk(data_dir: str) -> list[dict]:
         found = sum(value is not None for value in sources.values())
         rows.append(player | {"provider_stage": fact["stage"]} | sources | {"sources": found})
     return rows
+
+
+def survivor_bias(data_dir: str) -> list[dict]:
+    in_panel, rows = {row["row_id"] for row in season_panel(data_dir)}, []
+    for scope in SCOPES:
+        scored = _in_scope(sql_rows(data_dir, backtest_sql.BACKTEST_SCORES), scope)
+        panel = [row["score"] for row in scored if row["row_id"] in in_panel]
+        lost = [row["score"] for row in scored if row["row_id"] not in in_panel]
+        enough = min(len(panel), len(lost)) > 1
+        error = enough and math.sqrt(variance(panel) / len(panel) + variance(lost) / len(lost))
+        rows.append(
+            {
+                "scope": scope,
+                "panel_rows": len(panel),
+                "lost_rows": len(lost),
+                "panel_mean_score": fmean(panel) if panel else None,
+                "lost_mean_score": fmean(lost) if lost else None,
+                "welch_t": (fmean(panel) - fmean(lost)) / error if error else None,
+            }
+        )
+    return rows
+
+
+def suggest_club_points(data_dir: str) -> list[dict]:
+    unused, rows = sql_rows(data_dir, "FROM team_points ANTI JOIN dim_team USING (team_name) ORDER BY team_name"), []
+    for club in sql_rows(data_dir, ingest_sql.TEAMS_WITHOUT_POINTS):
+        scored = [(ratio(fold(club["team_name"]), fold(entry["team_name"])), entry) for entry in unused]
+        best, entry = max((pair for pair in scored if pair[0] >= 80), key=lambda pair: pair[0], default=(None, None))
+        found = {"entered_name": entry and entry["team_name"], **pick(entry, "points"), "name_ratio": best}
+        rows.append(pick(club, "team_name") | found)
+    return rows
+
+
+def contested_provider_rows(data_dir: str) -> list[dict]:
+    links = {fact["player_id"]: fact for fact in enrich_cascade(data_dir) if fact["stage"] != "none"}
+    claims = Counter(link["source_row_id"] for link in links.values())
+    players = by(sql_rows(data_dir, "SELECT player_id, player_name FROM dim_player"), "player_id")
+    return [
+        {
+            **pick(link, "source_row_id"),
+            "claimants": claims[link["source_row_id"]],
+            **players[player_id],
+            **pick(link, "stage"),
+        }
+        for player_id, link in links.items()
+        if claims[link["source_row_id"]] > 1
+    ]

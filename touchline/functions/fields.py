@@ -21,6 +21,12 @@ def number(text: str, sql_type: str) -> str:
     return f"IF(abs({parsed}) < double('inf'), {parsed}, NULL)"
 
 
+def millions(amount: str) -> str:
+    """An amount such as ``€8.00m`` or ``€800k`` in millions; null for anything else, such as the site's ``-``."""
+    figure = rf"try_cast(regexp_substr({amount}, r'(?<=^€)[0-9]{{1,9}}([.][0-9]+)?(?=[km]\z)') AS DOUBLE)"
+    return f"{figure} / IF(endswith({amount}, 'k'), 1000D, 1D)"
+
+
 def nation_code(text: str) -> str:
     """The last word in capitals: ``fr FRA`` gives ``FRA``."""
     return rf"upper(regexp_substr({text}, r'(?U)\S++(?=\s*\z)'))"

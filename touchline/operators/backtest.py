@@ -114,6 +114,24 @@ def backtest_summary(linked: DataFrame) -> DataFrame:
     )
 
 
+def found_and_lost(linked: DataFrame) -> DataFrame:
+    """Overall and per position, last season's scores of the players who are in the panel and of those who are not.
+
+    ``welch_t`` is their difference in standard errors. Beyond about 2, the panel is no fair sample of the scored.
+    """
+    moments = {
+        f"{side}_{name}": f"{aggregate}(score) FILTER (WHERE {condition})"
+        for name, aggregate in (("rows", "count"), ("mean_score", "avg"), ("variance", "var_samp"))
+        for side, condition in (("panel", "share IS NOT NULL"), ("lost", "share IS NULL"))
+    }
+    error = "sqrt(try_divide(panel_variance, panel_rows) + try_divide(lost_variance, lost_rows))"
+    return project(
+        _per_scope(summarise(_in_scopes(linked), "scope", **moments)).fillna(0, ["panel_rows", "lost_rows"]),
+        "* EXCEPT (panel_variance, lost_variance)",
+        welch_t=f"try_divide(panel_mean_score - lost_mean_score, {error})",
+    )
+
+
 def mean_reversion(panel: DataFrame) -> DataFrame:
     """Rank correlations that tell a real signal from the fact that a high share can only fall."""
     correlations = rank_correlation(stack_pairs(panel, REVERSION_PAIRS), "pair")

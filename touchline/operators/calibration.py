@@ -6,7 +6,14 @@ from touchline.functions.expressions import array_of, literal, record, round_hal
 from touchline.operators.frames import collect_at_most, derive, local_frame, project, summarise
 from touchline.operators.ranking import rank_each
 from touchline.operators.scorecard import MAX_TERMS, Scorecard, rows_per_term
-from touchline.operators.scoring import final_score, with_scores, with_warehouse_scores
+from touchline.operators.scoring import (
+    OLDER,
+    contributions,
+    final_score,
+    reliability,
+    with_scores,
+    with_warehouse_scores,
+)
 
 # A cap should be reached by the best players of a role and by few others.
 CAP_QUANTILE = 0.95
@@ -85,6 +92,41 @@ def shift_without_coefficients(scored: DataFrame) -> DataFrame:
     )
 
 
+def shift_by_age(scored: DataFrame) -> DataFrame:
+    """Per age, the places gained by being trusted sooner than if every age needed an adult's minutes."""
+    flat = project(scored, "*", flat_reliability=reliability(literal(OLDER.minutes_divisor)))
+    shown = ("stat_id", "age", "score", "reliability", "flat_reliability")
+    both = project(flat, *shown, flat_score=final_score("flat_reliability", "club_factor"))
+    return summarise(
+        rank_each(both, {"overall_rank": "score", "flat_rank": "flat_score"}),
+        "age",
+        scored_rows="count(*)",
+        mean_reliability="avg(reliability)",
+        mean_flat_reliability="avg(flat_reliability)",
+        mean_places_gained="avg(flat_rank - overall_rank)",
+        most_places_gained="max(flat_rank - overall_rank)",
+    )
+
+
+def term_yields(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
+    """Per term, the share of its points that the role's players earn, beside the mean raw score of the role."""
+    terms = summarise(
+        contributions(scored, scorecard),
+        "term_id",
+        "role_code",
+        "metric",
+        "max_points",
+        scored_rows="count(*)",
+        mean_points="avg(points)",
+    )
+    return project(
+        terms,
+        "*",
+        earned_share="try_divide(mean_points, max_points)",
+        role_points="sum(mean_points) OVER (PARTITION BY role_code)",
+    )
+
+
 def shift_under(scored: DataFrame, other: Scorecard) -> DataFrame:
     """Each scored row's score and rank beside those that the ``other`` scorecard gives it."""
     rescored = with_scores(scored.withColumnRenamed("score", "old_score"), other)

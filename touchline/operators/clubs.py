@@ -4,12 +4,18 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.expressions import literal, round_half_even
 from touchline.functions.fields import league_matchdays
-from touchline.operators.frames import derive, summarise
+from touchline.functions.names import folded
+from touchline.operators.frames import derive, materialize, project, summarise
+from touchline.operators.joins import lookup
+from touchline.operators.name_join import similar_names
+from touchline.operators.ranking import first_per_key
 
 # The coefficients of the strongest and the weakest club of all leagues, and the distance between them.
 LOWEST_COEFFICIENT = 0.70
 HIGHEST_COEFFICIENT = 1.15
 COEFFICIENT_SPAN = 0.45
+# The name ratio from which a points entry is offered for a club. It lets a six-letter name gain an "FC".
+SAME_CLUB_RATIO = 80
 
 COEFFICIENT_COLUMNS = ("team_id", "team_name", "rounds", "points_per_match", "club_coef")
 
@@ -41,3 +47,16 @@ def unrated_clubs(teams: DataFrame, points: DataFrame, players: DataFrame) -> Da
     unrated = teams.where("team_name IS NOT NULL").join(points, "team_name", "left_anti")
     squads = summarise(players, "team_id", squad="count(*)")
     return summarise(unrated.join(squads, "team_id", "left"), "team_name", players="coalesce(sum(squad), 0)")
+
+
+def likely_points(teams: DataFrame, points: DataFrame) -> DataFrame:
+    """Each club name without points, with the most similar entry that no club uses; nulls if none is close."""
+    clubs = project(teams.where("team_name IS NOT NULL"), "team_name", is_club="true").distinct()
+    unpaired = clubs.join(points, "team_name", "full").where("is_club IS NULL OR points IS NULL")
+    unpaired = materialize(project(unpaired, "*", name=folded("team_name")))
+    unrated = unpaired.where("is_club").select("team_name", "name")
+    unused = project(unpaired.where("is_club IS NULL"), "points", entered_name="team_name", match="name")
+    entries = first_per_key(unused, ["match"], "entered_name")
+    near = similar_names(unrated.select("name").distinct(), entries, SAME_CLUB_RATIO)
+    suggested = lookup(unrated, first_per_key(near, ["name"], "-name_ratio, entered_name"), "name", "team_name")
+    return suggested.select("team_name", "entered_name", "points", "name_ratio")

@@ -12,7 +12,7 @@ from touchline.domain import COVERAGE_TARGET, EXPECTED_GOALS, IS_REGULAR
 from touchline.functions.expressions import literal, without_nan
 from touchline.functions.names import folded
 from touchline.operators.best_match import closest_rows
-from touchline.operators.frames import derive, materialize, materialize_measured, project, summarise
+from touchline.operators.frames import broadcast_if_small, derive, materialize, materialize_measured, project, summarise
 from touchline.operators.joins import lookup
 from touchline.operators.name_rules import latest_rules
 from touchline.operators.ranking import first_per_key, last_per_key
@@ -160,3 +160,11 @@ def coverage_by_club(facts: DataFrame, players: DataFrame, teams: DataFrame, lin
         coverage="try_divide(with_xg_after, regular_rows)",
         below_target=f"coalesce(coverage < {literal(COVERAGE_TARGET)}, false)",
     )
+
+
+def contested_links(links: DataFrame, facts: DataFrame, players: DataFrame) -> DataFrame:
+    """The links whose provider row also went to another player. At most one of its ``claimants`` can be right."""
+    links = links.join(facts.select("player_id").distinct(), "player_id", "left_semi")
+    claims = summarise(links, "source_row_id", claimants="count(*)").where("claimants > 1")
+    contested = links.join(broadcast_if_small(claims), "source_row_id").join(players, "player_id")
+    return contested.select("source_row_id", "claimants", "player_id", "player_name", "stage")

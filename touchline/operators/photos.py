@@ -1,22 +1,30 @@
-"""Which players lack a photo, where theirs can be downloaded, and why it could not be found."""
+"""Which players lack a photo, where a portrait can be downloaded or why not, and making the photo from it."""
 
 from pyspark.sql import DataFrame
 
 from touchline.domain import IS_REGULAR, IS_YOUNG
 from touchline.functions.names import photo_file
+from touchline.functions.pixels import Matte, photo
 from touchline.operators.frames import derive, project, summarise
 from touchline.operators.joins import lookup
 from touchline.operators.name_rules import latest_rules
 from touchline.operators.profiles import PORTRAIT_WEIGHTS, WINNER, with_ranked_candidates, with_search
 
 PHOTO_STATUSES = ("present", "no_candidate", "no_link", "no_image", "to_download")
+CUT_OUT_STATUSES = ("present", "unusable_name", "unreadable", "no_subject", "cut_out")
+
+# Names come from the data. One that would leave the folder, or that file systems refuse, is never written.
+_IS_FILE_NAME = r"file_name RLIKE r'^[^./\\\x00][^/\\\x00]*\z' AND octet_length(file_name) <= 255"
+
+
+def _mark_listed(rows: DataFrame, photo_files: DataFrame, spread_by: str) -> DataFrame:
+    joined = lookup(rows, summarise(photo_files, "file_name", listings="count(*)"), "file_name", spread_by)
+    return project(joined, "* EXCEPT (listings)", has_photo="listings IS NOT NULL")
 
 
 def with_photo_status(rows: DataFrame, photo_files: DataFrame) -> DataFrame:
     """Add to fact rows the ``file_name`` of the player's photo and whether it is listed (``has_photo``)."""
-    listed = summarise(photo_files, "file_name", listings="count(*)")
-    joined = lookup(project(rows, "*", file_name=photo_file("player_name")), listed, "file_name", spread_by="stat_id")
-    return project(joined, "* EXCEPT (listings)", has_photo="listings IS NOT NULL")
+    return _mark_listed(project(rows, "*", file_name=photo_file("player_name")), photo_files, spread_by="stat_id")
 
 
 def without_photo(metrics: DataFrame, photo_files: DataFrame) -> DataFrame:
@@ -78,3 +86,17 @@ def download_list(sources: DataFrame) -> DataFrame:
     """One ``image_url`` per missing ``file_name``. Namesakes share a file, which goes to the first of them."""
     wanted = project(sources.where("status = 'to_download'"), "*", file_name=photo_file("player_name"))
     return summarise(wanted, "file_name", image_url="min_by(image_url, stat_id)")
+
+
+def cut_outs(portraits: DataFrame, photo_files: DataFrame, matte: Matte) -> DataFrame:
+    """Per portrait, its ``file_name`` and ``status``, and the photo's size and ``png`` if one had to be made."""
+    listed = _mark_listed(portraits, photo_files, spread_by="pixels")
+    wanted = derive(listed, pixels=f"IF(NOT has_photo AND {_IS_FILE_NAME}, pixels, NULL)")
+    status = f"""
+        CASE WHEN has_photo THEN 'present'
+             WHEN ({_IS_FILE_NAME}) IS NOT TRUE THEN 'unusable_name'
+             WHEN pixels IS NULL THEN 'unreadable'
+             WHEN photo IS NULL THEN 'no_subject'
+             ELSE 'cut_out' END"""
+    made = wanted.withColumn("photo", photo("height", "width", "pixels", matte))
+    return made.selectExpr("file_name", f"{status} AS status", "photo.*", "bigint(length(photo.png)) AS size_bytes")

@@ -1,5 +1,7 @@
 """The score of a young outfield player: raw score * reliability * club factor."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from touchline.domain import IS_OUTFIELD, IS_YOUNG
@@ -8,10 +10,17 @@ from touchline.operators.frames import computed_once, derive, project
 from touchline.operators.metrics import METRICS
 from touchline.operators.scorecard import MINIMUM_MINUTES, Scorecard, Term, rows_per_term
 
-# By age, the first line that applies: the youth bonus, and the divisor of minutes in the reliability. The youngest
-# play little because they are young, so they are trusted after fewer minutes (half the divisor).
-AGE_BANDS = {17: (2.0, 1200.0), 18: (1.7, 1800.0), 19: (1.4, 2400.0), 20: (1.1, 3000.0)}
-OLDER = (0.8, 3000.0)
+
+class AgeBand(NamedTuple):
+    """The youth bonus of an age, and the divisor of minutes in its reliability, which is full at half the divisor."""
+
+    bonus: float
+    minutes_divisor: float
+
+
+# By the highest age to which each applies. The youngest play little because they are young, so they are trusted sooner.
+AGE_BANDS = {17: AgeBand(2.0, 1200.0), 18: AgeBand(1.7, 1800.0), 19: AgeBand(1.4, 2400.0), 20: AgeBand(1.1, 3000.0)}
+OLDER = AgeBand(0.8, 3000.0)
 # A midfielder is defensive when ball winning exceeds this many times goals plus assists.
 DEFENSIVE_RATIO = 3.0
 # A full season of 34 matches.
@@ -33,13 +42,13 @@ SCORE_COLUMNS = (
 )
 
 
-def _by_age(field: int) -> str:
-    bands = " ".join(f"WHEN age <= {age} THEN {literal(band[field])}" for age, band in AGE_BANDS.items())
-    return f"CASE {bands} ELSE {literal(OLDER[field])} END"
+def _by_age(setting: str) -> str:
+    bands = " ".join(f"WHEN age <= {age} THEN {literal(getattr(band, setting))}" for age, band in AGE_BANDS.items())
+    return f"CASE {bands} ELSE {literal(getattr(OLDER, setting))} END"
 
 
-AGE_BONUS = _by_age(0)
-_RELIABILITY_DIVISOR = _by_age(1)
+AGE_BONUS = _by_age("bonus")
+_RELIABILITY_DIVISOR = _by_age("minutes_divisor")
 ROLE_MINUTES = choose("role_code", {role: literal(minutes) for role, minutes in MINIMUM_MINUTES.items()})
 
 

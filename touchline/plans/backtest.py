@@ -20,6 +20,7 @@ __all__ = [
     "mean_reversion_check",
     "season_backtest",
     "season_panel",
+    "survivor_bias",
 ]
 
 BACKTEST_SCORECARD = "backtest"
@@ -77,3 +78,8 @@ def mean_reversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_next_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regress next season's playing-time share on the score and the starting share, overall and per position."""
     return backtest.next_share_model(season_panel(spark, data_dir))
+
+
+def survivor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether the players whom the backtest cannot find again had scored differently from those it finds."""
+    return backtest.found_and_lost(season_links_of(Season.at(spark, data_dir)))

@@ -14,6 +14,7 @@ from touchline.sources.store import Store
 
 __all__ = [
     "club_link_coverage",
+    "contested_provider_rows",
     "enrich_cascade",
     "enrich_exact_names",
     "enrich_name_and_club",
@@ -135,3 +136,9 @@ def club_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     season = Season.at(spark, data_dir)
     links = enrichment.exact_links(_snapshot(season), season.players)
     return enrichment.coverage_by_club(season.facts, season.players, season.teams, links)
+
+
+def contested_provider_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the players to whom the cascade would give the same provider row, which is where names need blocking."""
+    season = Season.at(spark, data_dir)
+    return enrichment.contested_links(cascade_of(season).links, season.facts, season.players)

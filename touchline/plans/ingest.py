@@ -5,29 +5,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.domain import PRIOR_SEASON, PROVIDER_CODES, STORED_SEASON
+from touchline.errors import ConfigurationError
 from touchline.operators.cleaning import clean_lines, line_outcomes
-from touchline.operators.clubs import coefficient_table, unrated_clubs
-from touchline.operators.frames import materialize
+from touchline.operators.clubs import coefficient_table, likely_points, unrated_clubs
+from touchline.operators.frames import local_frame, materialize
 from touchline.operators.landed import current_totals, merge_families
 from touchline.operators.ranking import BEST_FIRST, number_rows
 from touchline.operators.star import build_star, star_join
 from touchline.plans.season import Season
 from touchline.reporting import Tally, report, report_examples
+from touchline.schemas import HAND_KEPT_TABLES, TABLES, ddl
 from touchline.sources.migration import copy_tables
 from touchline.sources.provider_feed import read_provider_feed
 from touchline.sources.season_file import read_season_file
 from touchline.sources.store import Store
-from touchline.sources.text_files import export_csv
+from touchline.sources.text_files import export_csv, read_spreadsheet
+from touchline.standard_scorecards import standard_terms
 
 __all__ = [
     "clean_season_rows",
     "club_coefficients",
     "copy_store_tables",
+    "import_table",
+    "install_scorecards",
     "load_season_star",
     "merge_prior_season",
+    "most_discounted_clubs",
     "provider_snapshot",
     "rebuild_season_scores",
     "season_load_report",
+    "suggest_club_points",
     "teams_without_points",
 ]
 
@@ -99,6 +106,17 @@ def teams_without_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return unrated_clubs(season.teams, season.table("team_points"), season.players)
 
 
+def suggest_club_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each club without points, find the hand-typed entry that was probably meant for it."""
+    season = Season.at(spark, data_dir)
+    return likely_points(season.teams, season.table("team_points"))
+
+
+def most_discounted_clubs(spark: SparkSession, data_dir: str, *, places: int = 5) -> DataFrame:
+    """List the clubs with the lowest coefficients, where a mistyped points total shows at once."""
+    return Season.at(spark, data_dir).coefficients.orderBy("club_coef", "team_id").limit(places)
+
+
 def rebuild_season_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, season_file: str | None = None
 ) -> DataFrame:
@@ -155,3 +173,19 @@ def copy_store_tables(
     """Copy tables to a store in another folder and format, and recount each there. Absent tables are skipped."""
     source, target = Store(spark, data_dir, source_format), Store.for_output(spark, out_dir, target_format)
     return copy_tables(source, target, tables)
+
+
+def install_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give a new store the standard scorecards. A store that has its own keeps them."""
+    store = Store(spark, data_dir)
+    if not store.has("scorecards"):
+        terms = [(term_id, *term) for term_id, term in enumerate(standard_terms(), 1)]
+        store.replace("scorecards", local_frame(spark, terms, ddl(TABLES["scorecards"])))
+    return store.read("scorecards")
+
+
+def import_table(spark: SparkSession, data_dir: str, *, table: str, csv_file: str) -> DataFrame:
+    """Replace a table that is kept by hand, such as the league points or the name rules, with a CSV file's rows."""
+    if table not in HAND_KEPT_TABLES:
+        raise ConfigurationError(f"{table} is not one of {', '.join(HAND_KEPT_TABLES)}.")
+    return Store(spark, data_dir).replace(table, read_spreadsheet(spark, csv_file, TABLES[table]))

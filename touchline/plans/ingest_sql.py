@@ -82,6 +82,8 @@ REBUILD_SEASON_SCORES = over_tables(
 
 CLUB_COEFFICIENTS = scores_sql.CLUB_COEFFICIENTS
 
+MOST_DISCOUNTED_CLUBS = f"FROM ({CLUB_COEFFICIENTS}) ORDER BY club_coef, team_id LIMIT 5"
+
 TEAMS_WITHOUT_POINTS = """
 SELECT team_name, count(player_id) AS players
 FROM dim_team LEFT JOIN dim_player USING (team_id)

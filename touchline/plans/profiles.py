@@ -2,18 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.functions.pixels import Matte, plain_backdrop
 from touchline.operators import pages, photos, profiles
 from touchline.operators.cleaning import ensure_columns
 from touchline.operators.frames import materialize, materialize_measured
 from touchline.plans.season import Season
 from touchline.reporting import count_each, report
-from touchline.sources.photo_folder import list_photo_folder
+from touchline.sources.photo_folder import list_photo_folder, read_portraits, saving_photos
 from touchline.sources.store import Store
 from touchline.sources.text_files import export_csv
 
 __all__ = [
     "attach_profiles",
     "best_search_name",
+    "cut_out_photos",
     "diagnose_missing_photos",
     "link_player_profiles",
     "link_review_queue",
@@ -126,3 +128,28 @@ def resolve_player_photos(
     sources, _ = find_portraits(season, season.scored)
     export_csv(Store.for_output(spark, out_dir), "photo_downloads", photos.download_list(sources))
     return sources
+
+
+def store_cut_outs(
+    portraits: DataFrame, photo_files: DataFrame, photo_folder: str, matte: Matte = plain_backdrop
+) -> DataFrame:
+    """Save a photo for each portrait that has none, in ``photo_files`` or in the folder, and say what became of each.
+
+    ``matte`` tells the player from the background. Pass a segmentation model for portraits without a plain backdrop.
+    """
+    spark = portraits.sparkSession
+    Store(spark, photo_folder).create()
+    existing = photo_files.select("file_name").union(list_photo_folder(spark, photo_folder).select("file_name"))
+    outcomes = saving_photos(photos.cut_outs(portraits, existing, matte), photo_folder)
+    outcomes, statuses = materialize_measured(outcomes, **count_each("status", photos.CUT_OUT_STATUSES))
+    report("Portraits", statuses)
+    return outcomes
+
+
+def cut_out_photos(spark: SparkSession, data_dir: str, *, portrait_folder: str, photo_folder: str) -> DataFrame:
+    """Turn downloaded portraits into showcase photos: no background, a margin, and at most 600 by 700 pixels.
+
+    Portraits are named as in the download list. Photos that exist are skipped, so a rerun resumes.
+    """
+    listing = Store(spark, data_dir).read("photo_files")
+    return store_cut_outs(read_portraits(spark, portrait_folder), listing, photo_folder)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.domain import IS_REGULAR
+from touchline.domain import IS_REGULAR, LEADERBOARD_PLACES
 from touchline.functions.expressions import literal, round_half_up
 from touchline.operators.frames import project
+from touchline.operators.market import value_gaps
 from touchline.operators.ranking import BEST_FIRST, leaders, number_rows
 from touchline.operators.scoring import young_outfield
 from touchline.plans.season import Season
@@ -15,10 +16,9 @@ __all__ = [
     "scores_by_detailed_role",
     "top_attacking_midfielders",
     "top_per_position",
+    "undervalued_players",
 ]
 
-LEADERBOARD_PLACES = 10
-
 
 def top_per_position(spark: SparkSession, data_dir: str, *, places: int = LEADERBOARD_PLACES) -> DataFrame:
     """List the best young forwards, midfielders and defenders."""
@@ -94,3 +94,8 @@ def finishing_report(spark: SparkSession, data_dir: str) -> DataFrame:
         gap=round_half_up("np_goals_p90 - npxg_p90", 2),
         has_npxg="npxg IS NOT NULL",
     )
+
+
+def undervalued_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each player's standing in score and in market value. A large ``gap`` marks one whom the market missed."""
+    return value_gaps(Season.at(spark, data_dir).scored)

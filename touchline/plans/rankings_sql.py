@@ -1,7 +1,7 @@
 """The leaderboards and reports in plain SQL; see ``shared_sql``."""
 
 from touchline.plans.scores_sql import PLAYER_SCORES, SCORED
-from touchline.plans.shared_sql import known, rounded
+from touchline.plans.shared_sql import known, rounded, rounded_even
 
 TOP_PER_POSITION = f"""
 SELECT position, row_number() OVER (PARTITION BY position ORDER BY overall_rank)::INTEGER AS position_rank,
@@ -25,3 +25,21 @@ SELECT stat_id, player_name, position, team_name, np_goals_p90, npxg_p90,
        {rounded("np_goals_p90 - npxg_p90", 2)} AS gap, {known("npxg")} IS NOT NULL AS has_npxg
 FROM ({PLAYER_SCORES}) JOIN (SELECT stat_id, npxg FROM fact_stats) USING (stat_id)
 WHERE minutes >= 200"""
+
+
+def _percentile(column: str) -> str:
+    rank = f"rank() OVER (PARTITION BY role_code ORDER BY {column})"
+    ties = f"count(*) OVER (PARTITION BY role_code, {column})"
+    return rounded_even(f"({rank} + ({ties} - 1) / 2) / count(*) OVER (PARTITION BY role_code) * 100", 0) + "::INTEGER"
+
+
+UNDERVALUED_PLAYERS = f"""
+WITH valued AS MATERIALIZED (
+    SELECT stat_id, s.player_name, team_name, role_code, score,
+           TRY_CAST(market_value[2:-2] AS DOUBLE) / if(market_value LIKE '%k', 1000, 1) AS value_millions
+    FROM ({SCORED}) s JOIN dim_player USING (player_id)
+    WHERE market_value SIMILAR TO '€[0-9]+([.][0-9]+)?[km]'
+)
+SELECT *, {_percentile("score")} AS score_percentile, {_percentile("value_millions")} AS value_percentile,
+       score_percentile - value_percentile AS gap
+FROM valued"""

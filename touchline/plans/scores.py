@@ -5,6 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.domain import LEADERBOARD_PLACES
 from touchline.errors import MissingTableError
 from touchline.operators import calibration
 from touchline.operators.cleaning import stage
@@ -31,6 +32,8 @@ __all__ = [
     "player_scores",
     "rank_shift_coefficients",
     "rank_shift_recalibrated",
+    "reliability_by_age",
+    "role_balance",
     "run_sql",
     "score_contributions",
     "score_drift",
@@ -38,6 +41,7 @@ __all__ = [
     "score_mart",
 ]
 
+LEADERBOARD_FILE = str(Path(__file__).with_name("leaderboard.sql"))
 SCORE_VIEW = "player_scores"
 METRICS_VIEW = "player_metrics"
 METRIC_COLUMNS = (*PLAYER_COLUMNS, "team_id", *CONTEXT_COLUMNS, *METRICS)
@@ -74,11 +78,16 @@ def player_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sql(
-    spark: SparkSession, data_dir: str, *, sql_file: str, parameters: Mapping[str, object] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sql_file: str = LEADERBOARD_FILE,
+    parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Run the query in a file against the stored tables, ``player_metrics`` and ``player_scores``.
+    """Run the query in a file, by default the leaderboard, against the stored tables and the two views.
 
-    ``parameters`` fill the query's ``:name`` markers.
+    The views are ``player_metrics`` and ``player_scores``. ``parameters`` fill the query's ``:name`` markers;
+    ``:places`` is 10 unless it is given.
     """
     season = Season.at(spark, data_dir)
     season.store.require(*SCORING_TABLES)
@@ -86,7 +95,8 @@ def run_sql(
         season.table(name).createOrReplaceTempView(name)
     season.metrics.selectExpr(*METRIC_COLUMNS).createOrReplaceTempView(METRICS_VIEW)
     register_score_view(season.score_view)
-    return spark.sql(Path(sql_file).read_text(encoding="utf-8"), args=dict(parameters or {}))
+    arguments = {"places": LEADERBOARD_PLACES, **dict(parameters or {})}
+    return spark.sql(Path(sql_file).read_text(encoding="utf-8"), args=arguments)
 
 
 def _build_mart(store: Store) -> DataFrame:
@@ -146,3 +156,14 @@ def rank_shift_recalibrated(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = ("stat_id", "role_code", "minutes", *METRICS, "age_bonus", "reliability", "club_factor", "score")
     scored = materialize(season.scored.selectExpr(*inputs))
     return calibration.shift_under(scored, calibration.recalibrate(scored, season.scorecard))
+
+
+def reliability_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many places each age gains from reaching full reliability after fewer minutes than adults do."""
+    return calibration.shift_by_age(Season.at(spark, data_dir).scored)
+
+
+def role_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each role earns on average and from which terms, to spot a role that its caps hold back."""
+    season = Season.at(spark, data_dir)
+    return calibration.term_yields(season.scored, season.scorecard)

@@ -171,3 +171,21 @@ RANK_SHIFT_RECALIBRATED = f"""
 SELECT stat_id, role_code, score, overall_rank, new_score,
        row_number() OVER (ORDER BY new_score DESC, stat_id) AS new_rank, overall_rank - new_rank AS places_gained
 FROM ({SCORED}) JOIN (SELECT stat_id, score AS new_score FROM ({_scores(_RECALIBRATED_TERMS)})) USING (stat_id)"""
+
+RELIABILITY_BY_AGE = f"""
+WITH flat AS (
+    SELECT *, least(1, 0.5e0 + minutes / 3000) AS flat_reliability,
+           {rounded("raw_score * flat_reliability * club_factor", 1)} AS flat_score
+    FROM ({SCORED})
+)
+SELECT age, count(*) AS scored_rows, avg(reliability) AS mean_reliability,
+       avg(flat_reliability) AS mean_flat_reliability,
+       avg(gained) AS mean_places_gained, max(gained) AS most_places_gained
+FROM (SELECT *, row_number() OVER (ORDER BY flat_score DESC, stat_id) - overall_rank AS gained FROM flat)
+GROUP BY age"""
+
+ROLE_BALANCE = f"""
+SELECT term_id, role_code, metric, max_points, count(*) AS scored_rows, avg(points) AS mean_points,
+       mean_points / nullif(max_points, 0) AS earned_share,
+       sum(avg(points)) OVER (PARTITION BY role_code) AS role_points
+FROM ({SCORE_CONTRIBUTIONS}) GROUP BY term_id, role_code, metric, max_points"""

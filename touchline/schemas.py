@@ -96,6 +96,9 @@ TABLES: dict[str, Columns] = {
     "scout_requests": {"request_id": "BIGINT", "query_text": "STRING", "top_n": "INT", "include_seniors": "BOOLEAN"},
 }
 
+# The tables that people edit, as opposed to those that are landed or loaded.
+HAND_KEPT_TABLES = ("team_points", "scorecards", "name_rules", "scout_requests")
+
 # The flat file of an earlier season.
 PRIOR_SEASON_FILE: Columns = {
     "row_id": "BIGINT",

@@ -14,6 +14,10 @@ class FileSystem:
         """Whether a file or folder is at ``path``."""
         return self._hadoop.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The full address of ``path``, with its scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):

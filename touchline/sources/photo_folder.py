@@ -1,7 +1,14 @@
-"""A folder of player photos as a table."""
+"""Folders of player photos and of the downloaded portraits that they are made from."""
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.sources.filesystem import FileSystem
+
 
 def list_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List a folder in the columns of ``photo_files`` without opening its files. Spark skips files of zero bytes."""
@@ -10,3 +17,36 @@ def list_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
         "length AS size_bytes",
         "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
     )
+
+
+def read_portraits(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode a folder of JPEG, PNG, GIF or BMP files, whatever their extension, on the executors.
+
+    Returns ``file_name``, ``height``, ``width`` and ``pixels``, which are null for a file that is no image.
+    """
+    return spark.read.load(folder, "image").selectExpr(
+        "url_decode(replace(substring_index(image.origin, '/', -1), '+', '%2B')) AS file_name",
+        "image.height",
+        "image.width",
+        "IF(image.height > 0, image.data, NULL) AS pixels",
+    )
+
+
+def saving_photos(photos: DataFrame, folder: str) -> DataFrame:
+    """The rows without their ``png``, each of which is written to its ``file_name`` as the rows are computed.
+
+    A file gets its name only once it is whole, so a lost executor leaves no half photo for the next run to skip.
+    """
+    address = FileSystem(photos.sparkSession, folder).uri(folder).replace("s3a://", "s3://")
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(address)
+        for batch in batches:
+            for photo in batch.select(["file_name", "png"]).drop_null().to_pylist():
+                unfinished = f"{root}/.{uuid.uuid4().hex}"
+                with files.open_output_stream(unfinished) as stream:
+                    stream.write(photo["png"])
+                files.move(unfinished, f"{root}/{photo['file_name']}")
+            yield batch.drop_columns("png")
+
+    return photos.mapInArrow(save, photos.drop("png").schema)

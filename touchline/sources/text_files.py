@@ -6,8 +6,9 @@ Every task writes its own part file. The parts of a sorted DataFrame, taken in n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from touchline.errors import MissingColumnError
 from touchline.reporting import Tally
-from touchline.schemas import CARD, ddl
+from touchline.schemas import CARD, Columns, ddl
 from touchline.sources.store import Store
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -44,6 +45,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.csv(path, schema, multiLine=True, lineSep="\n", nullValue="\0", mode="FAILFAST", **CSV_DIALECT)
 
 
+def read_spreadsheet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """Read ``columns`` by their headings from a CSV file that a person saved. Other columns are ignored."""
+    cells = spark.read.csv(path, multiLine=True, **CSV_DIALECT)
+    cells = cells.toDF(*(heading.removeprefix(BYTE_ORDER_MARK) for heading in cells.columns))
+    missing = [name for name in columns if name not in cells.columns]
+    if missing:
+        raise MissingColumnError(f"{path} has no column {', '.join(missing)}")
+    return cells.select(*(cells[name].cast(sql_type) for name, sql_type in columns.items()))
+
+
 def write_cards(cards: DataFrame, path: str) -> None:
     """Write one JSON object per line, with null fields kept and accents unescaped."""
     cards.write.json(path, encoding="UTF-8", ignoreNullFields=False)

@@ -4,12 +4,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.domain import EXPECTED_GOALS
+from touchline.domain import EXPECTED_GOALS, LEADERBOARD_PLACES
 from touchline.operators.cleaning import ensure_columns
 from touchline.operators.enrichment import apply_links, as_links, match_exact_names, with_folded
 from touchline.operators.landed import SOURCE_KEY, current_totals
 from touchline.operators.ranking import BEST_FIRST, leaders
-from touchline.plans.rankings import LEADERBOARD_PLACES
 from touchline.plans.season import Season
 from touchline.sources.store import Store
 from touchline.streaming.runner import CATCH_UP, Pace, consume, landed_stream
