@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterable
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -11,22 +10,16 @@ from pyspark.sql import DataFrame
 from touchline.schemas import TABLES
 
 
-@cache
-def _connection(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.sql(
-                f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')"
-            )
-    return connection
-
-
 def sql_rows(data_dir: str, query: str) -> list[dict]:
     """The result of a DuckDB query over the tables in ``data_dir``."""
-    result = _connection(str(data_dir)).sql(query)
-    return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            path = Path(data_dir, f"{name}.parquet")
+            if name in query and path.exists():
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+        rows = connection.execute(query).fetchall()
+        columns = [column for column, *_ in connection.description]
+    return [dict(zip(columns, row, strict=True)) for row in rows]
 
 
 def rows_of(frame: DataFrame) -> list[dict]:

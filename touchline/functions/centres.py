@@ -10,17 +10,22 @@ ship_with_tasks(__name__)
 CLUSTERS = 3
 STARTS = 10
 MAX_STEPS = 300
+_TRIES_PER_CENTRE = 3
 
 START_SCHEMA = "group STRING, fit INT, centres ARRAY<ARRAY<DOUBLE>>"
 
 
 def _drawn(points: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """As in k-means++, a point is the likelier to become a centre the further it lies from the earlier ones."""
-    centres, distances = [], np.ones(len(points))
+    """Greedy k-means++: each further centre is the best of a few points drawn far from the earlier centres."""
+    centres = [random.choice(points, p=weights / weights.sum())]
+    distances = ((points - centres[0]) ** 2).sum(axis=1)
     while len(centres) < CLUSTERS:
         chances = weights * distances if distances.any() else weights
-        centres.append(points[random.choice(len(points), p=chances / chances.sum())])
-        distances = np.min([((points - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
+        tries = random.choice(points, _TRIES_PER_CENTRE, p=chances / chances.sum())
+        outcomes = np.minimum(distances, ((points - tries[:, None]) ** 2).sum(axis=2))
+        best = (outcomes @ weights).argmin()
+        centres.append(tries[best])
+        distances = outcomes[best]
     return np.array(centres)
 
 

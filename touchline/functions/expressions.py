@@ -1,6 +1,7 @@
 """Small builders of Spark SQL expressions. Arguments and results are SQL text unless they are named ``value``."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
@@ -15,7 +16,8 @@ def literal(value: str | float | None) -> str:
     if value is None:
         return "NULL"
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # An unescaped brace would let Spark substitute ${name} with a setting or an environment variable.
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     if isinstance(value, float):
         return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
     return str(value)

@@ -40,6 +40,12 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Inside an attribute a named entity needs its semicolon, or '&copy=1' in an address would turn into a symbol.
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
+# No character has such a number, and Python refuses to read a very long one.
+_OVERSIZED_ENTITY = re.compile(r"&#[0-9]{100,};?")
+
+
+def _decoded(text: str) -> str:
+    return unescape(_OVERSIZED_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _tags(html: str) -> Iterator[tuple[str, str, str]]:
@@ -52,7 +58,7 @@ def _tags(html: str) -> Iterator[tuple[str, str, str]]:
 def _attribute(attributes: str, wanted: str) -> str:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
-            return _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(spellings))
+            return _ATTRIBUTE_ENTITY.sub(lambda entity: _decoded(entity[0]), "".join(spellings))
     return ""
 
 
@@ -67,7 +73,7 @@ def _result_rows(tags: Iterator[tuple[str, str, str]]) -> list[tuple[list[list[s
     depth, open_rows, open_cells = 0, {}, {}
     for text, tag, attributes in tags:
         if text and open_cells:
-            node = unescape(text).strip()
+            node = _decoded(text).strip()
             for cell in open_cells.values():
                 cell.append(node)
         if tag == "td":

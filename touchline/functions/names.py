@@ -18,7 +18,8 @@ def _combining_marks() -> str:
     firsts = sorted(point for point in marks if point - 1 not in marks)
     lasts = sorted(point for point in marks if point + 1 not in marks)
     ranges = "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts, strict=True))
-    return rf"(?=\p{{M}})[{ranges}]"
+    # The lookahead spares plain letters the long list. Marks newer than the JVM count there as unassigned.
+    return rf"(?=[\p{{M}}\p{{Cn}}])[{ranges}]"
 
 
 def _is_ascii(text: str) -> str:

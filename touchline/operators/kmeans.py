@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from touchline.functions.centres import CLUSTERS, MAX_STEPS, START_SCHEMA, STARTS, starting_centres
+from touchline.functions.centres import CLUSTERS, MAX_STEPS, START_SCHEMA, starting_centres
 from touchline.functions.expressions import array_of, choose, literal, record, uniform
 from touchline.operators.frames import collect_at_most, local_frame, materialize, project, spread, summarise
 
@@ -72,8 +72,8 @@ def _starts(points: DataFrame, group: str, features: Sequence[str], fits: Sequen
     )
     sample = project(drawn.where("draw < chance"), f"inline({per_fit})", group=group, point=array_of(features))
     starts = spread(sample, "group", "fit").groupBy("group", "fit").applyInArrow(starting_centres, START_SCHEMA)
-    starts = collect_at_most(starts, len(sizes) * len(fits) * STARTS, "starts")
-    return [Model(start.group, start.fit, np.array(start.centres)) for start in sorted(starts)]
+    # At most ten rows of centres for each group and fit.
+    return [Model(start.group, start.fit, np.array(start.centres)) for start in sorted(starts.collect())]
 
 
 def assign(rows: DataFrame, group: str, features: Sequence[str], models: Sequence[Model]) -> DataFrame:

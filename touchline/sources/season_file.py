@@ -10,13 +10,18 @@ from touchline.sources.text_files import BYTE_ORDER_MARK, CSV_DIALECT
 _REQUIRED_HEADINGS = ("Player", "Squad", "Comp")
 
 
-def read_season_file(spark: SparkSession, path: str, line_breaks_in_values: bool = False) -> DataFrame:
+def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
+    """A value that goes on in the next line leaves a quote open."""
+    return not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
+
+
+def read_season_file(spark: SparkSession, path: str) -> DataFrame:
     """Read the file as text into the columns of ``season_export``, with ``line_no`` counting its data lines.
 
     Unknown columns are ignored and absent statistics are null. The files of a folder follow each other in name order.
-    A large file is read in parallel pieces unless its values may hold line breaks.
+    A large file is read in parallel pieces unless its values hold line breaks.
     """
-    cells = spark.read.csv(path, multiLine=line_breaks_in_values, **CSV_DIALECT)
+    cells = spark.read.csv(path, multiLine=_has_line_breaks_in_values(spark, path), **CSV_DIALECT)
     present = {heading.removeprefix(BYTE_ORDER_MARK): f"`{heading}`" for heading in cells.columns}
     missing = [heading for heading in _REQUIRED_HEADINGS if heading not in present]
     if missing:
