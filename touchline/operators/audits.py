@@ -9,6 +9,7 @@ from touchline.domain import IS_YOUNG
 from touchline.functions.expressions import array_of, literal, record, without_nan
 from touchline.operators.enrichment import HAS_XG
 from touchline.operators.frames import derive, project, summarise
+from touchline.operators.joins import having_key
 
 
 def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -55,7 +56,7 @@ def populations(scores_of_all_ages: DataFrame) -> DataFrame:
 
 def statistics_of(names: DataFrame, players: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per statistic of every fact of the players whose ``player_name`` is in ``names``."""
-    wanted = players.join(names, "player_name", "left_semi").select("player_id", "player_name")
+    wanted = having_key(players, names, "player_name").select("player_id", "player_name")
     fields = facts.join(wanted, "player_id").unpivot(
         ["stat_id", "player_id", "player_name"], None, "field", "field_value"
     )

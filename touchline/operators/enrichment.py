@@ -92,8 +92,7 @@ def match_overrides(name_rules: DataFrame, snapshot: DataFrame, players: DataFra
 
 def with_updated_counts(overrides: DataFrame, facts: DataFrame) -> DataFrame:
     """Add to ``match_overrides`` how many fact rows each pair overwrites."""
-    touched = facts.join(as_links(overrides), "player_id", "left_semi")
-    counts = summarise(touched, "player_id", facts_updated="count(*)")
+    counts = summarise(facts, "player_id", facts_updated="count(*)")
     return lookup(overrides, counts, "player_id", spread_by="player_name").fillna(0, ["facts_updated"])
 
 

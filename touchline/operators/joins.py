@@ -20,6 +20,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataF
     return rows.join(table, [key, "_route"], "left").drop("_route")
 
 
+def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is among ``keys``. While those are few, the rows do not move."""
+    wanted = broadcast_if_small(project(keys, key, _wanted="true").distinct())
+    return lookup(rows, wanted, key, spread_by=key).where("_wanted").drop("_wanted")
+
+
 def salted_join(probes: DataFrame, index: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner-join two sides that both repeat ``key``.
 

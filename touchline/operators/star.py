@@ -61,3 +61,12 @@ def build_star(lines: DataFrame) -> dict[str, DataFrame]:
 def star_join(facts: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """Each fact with its player and the player's team. Dimensions meet first, so the facts move at most once."""
     return facts.join(players.join(teams, "team_id"), "player_id")
+
+
+def roster(facts: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
+    """``star_join``, and one row with null statistics for each player of a known team who has no facts.
+
+    A left join would say the same, but Spark cannot split a hot key on its right side.
+    """
+    without_facts = players.join(facts.select("player_id").distinct(), "player_id", "left_anti").join(teams, "team_id")
+    return star_join(facts, players, teams).unionByName(without_facts, allowMissingColumns=True)

@@ -7,7 +7,7 @@ from touchline.operators.enrichment import NEEDS_XG
 from touchline.operators.frames import materialize, project
 from touchline.operators.landed import current_totals
 from touchline.operators.ranking import BEST_FIRST, number_rows, sort_columns
-from touchline.operators.star import star_join
+from touchline.operators.star import roster, star_join
 from touchline.plans.scores import register_score_view, registered_scores
 from touchline.plans.season import Season
 from touchline.reporting import Tally
@@ -42,11 +42,11 @@ def export_bi_table(
 def export_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every player of a known team in name order, with the minutes and expected goals of each of their facts."""
     season = Season.at(spark, data_dir)
-    everyone = season.players.join(season.teams, "team_id").join(season.facts, "player_id", "left")
-    roster = materialize(everyone.selectExpr("player_id", "stat_id", *_WHO, "minutes", "xg"))
-    in_order = roster.orderBy("player_name", "player_id", "stat_id")
+    everyone = roster(season.facts, season.players, season.teams)
+    listed = materialize(everyone.selectExpr("player_id", "stat_id", *_WHO, "minutes", "xg"))
+    in_order = listed.orderBy("player_name", "player_id", "stat_id")
     export_csv(Store.for_output(spark, out_dir), "roster", in_order, byte_order_mark=True)
-    return roster
+    return listed
 
 
 def export_unmatched_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -118,7 +118,8 @@ def score_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the warehouse's five tests on the score mart, without storing it."""
-    return mart_checks(_build_mart(Store(spark, data_dir)))
+    tested = _build_mart(Store(spark, data_dir)).select("player_id", "player_name", "position", "score")
+    return mart_checks(materialize(tested))
 
 
 def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.domain import EXPECTED_GOALS, LEADERBOARD_PLACES
 from touchline.operators.cleaning import ensure_columns
 from touchline.operators.enrichment import apply_links, as_links, match_exact_names, with_folded
+from touchline.operators.joins import having_key
 from touchline.operators.landed import SOURCE_KEY, current_totals
 from touchline.operators.ranking import BEST_FIRST, leaders
 from touchline.plans.season import Season
@@ -32,8 +33,7 @@ def _follow_facts(
 
     def relink(changed: DataFrame) -> None:
         changed = target.upsert(provider_rows, with_folded(changed, "player"), SOURCE_KEY)
-        touched_names = changed.select("folded").distinct()
-        touched = target.read(provider_rows, changed.schema).join(touched_names, "folded", "left_semi")
+        touched = having_key(target.read(provider_rows, changed.schema), changed, "folded")
         links = as_links(match_exact_names(touched, season.players))
         on_change(apply_links(facts, links).where("source_row_id IS NOT NULL"))
 
