@@ -42,11 +42,15 @@ def _placed(rows: list[dict]) -> list[dict]:
 
 
 def population(data_dir: str) -> list[dict]:
-    return _placed(sql_rows(data_dir, f"{styles_sql.STYLE_POPULATION} ORDER BY stat_id"))
+    rows = sql_rows(data_dir, f"{styles_sql.STYLE_POPULATION} ORDER BY stat_id")
+    return _placed(rows) if len(rows) >= len(AXES) else []
 
 
 def style_loadings(data_dir: str) -> list[dict]:
-    loadings, shares = components(z_scores(population(data_dir)))
+    rows = population(data_dir)
+    if not rows:
+        return []
+    loadings, shares = components(z_scores(rows))
     return [
         {"component": index + 1, "feature": feature, "loading": loading, "explained_share": float(shares[index])}
         for index, vector in enumerate(loadings.tolist())

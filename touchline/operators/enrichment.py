@@ -93,7 +93,8 @@ def match_overrides(name_rules: DataFrame, snapshot: DataFrame, players: DataFra
 def with_updated_counts(overrides: DataFrame, facts: DataFrame) -> DataFrame:
     """Add to ``match_overrides`` how many fact rows each pair overwrites."""
     counts = summarise(facts, "player_id", facts_updated="count(*)")
-    return lookup(overrides, counts, "player_id", spread_by="player_name").fillna(0, ["facts_updated"])
+    counted = lookup(overrides, counts, "player_id", spread_by="player_name")
+    return derive(counted, facts_updated="IF(status = 'applied', coalesce(facts_updated, 0), 0)")
 
 
 class Cascade(NamedTuple):

@@ -16,6 +16,7 @@ from touchline.operators.frames import materialize, materialize_measured, projec
 from touchline.operators.ranking import top_per_group
 
 DIRECTION = ("x", "y", "z")
+CLOSEST_FIRST = ("cosine DESC", "stat_id")
 FINEST_LEVEL = 20
 # Up to this level about 100,000 cells touch the sphere, whatever the data, so they can be broadcast. In a shuffle they
 # would be the hot keys.
@@ -141,12 +142,9 @@ def nearest(probes: DataFrame, candidates: DataFrame, exact: bool = True) -> Dat
     )
     cosine = " + ".join(f"{axis} * other_{axis}" for axis in DIRECTION)
     pairs = project(close, "probe_id", "own_id", "wanted", "stat_id", cosine=f"{cosine} + 0D")
-    return rank_neighbours(pairs, wanted["most"])
+    return wanted_neighbours(top_per_group(pairs, ["probe_id"], CLOSEST_FIRST, wanted["most"], "neighbour_rank"))
 
 
-def rank_neighbours(pairs: DataFrame, most_wanted: int) -> DataFrame:
-    """Keep and number each probe's ``wanted`` best pairs."""
-    ranked = top_per_group(pairs, ["probe_id"], ["cosine DESC", "stat_id"], most_wanted, "neighbour_rank")
-    return ranked.where("neighbour_rank <= wanted").selectExpr(
-        "probe_id", "own_id", "neighbour_rank", "stat_id", "cosine"
-    )
+def wanted_neighbours(ranked: DataFrame) -> DataFrame:
+    """Cut each probe's ranked pairs to the number that it ``wanted``."""
+    return ranked.where("neighbour_rank <= wanted").select("probe_id", "own_id", "neighbour_rank", "stat_id", "cosine")

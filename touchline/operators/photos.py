@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from touchline.domain import IS_REGULAR, IS_YOUNG
 from touchline.functions.names import photo_file
 from touchline.functions.pixels import Matte, photo
-from touchline.operators.frames import derive, project, summarise
+from touchline.operators.frames import broadcast_if_small, derive, project, summarise
 from touchline.operators.joins import lookup
 from touchline.operators.name_rules import latest_rules
 from touchline.operators.profiles import PORTRAIT_WEIGHTS, WINNER, with_ranked_candidates, with_search
@@ -17,14 +17,14 @@ CUT_OUT_STATUSES = ("present", "unusable_name", "unreadable", "no_subject", "cut
 _IS_FILE_NAME = r"file_name RLIKE r'^[^./\\\x00][^/\\\x00]*\z' AND octet_length(file_name) <= 255"
 
 
-def _mark_listed(rows: DataFrame, photo_files: DataFrame, spread_by: str) -> DataFrame:
-    joined = lookup(rows, summarise(photo_files, "file_name", listings="count(*)"), "file_name", spread_by)
-    return project(joined, "* EXCEPT (listings)", has_photo="listings IS NOT NULL")
+def _listed(photo_files: DataFrame) -> DataFrame:
+    return project(photo_files, "file_name", has_photo="true").distinct()
 
 
 def with_photo_status(rows: DataFrame, photo_files: DataFrame) -> DataFrame:
     """Add to fact rows the ``file_name`` of the player's photo and whether it is listed (``has_photo``)."""
-    return _mark_listed(project(rows, "*", file_name=photo_file("player_name")), photo_files, spread_by="stat_id")
+    named = project(rows, "*", file_name=photo_file("player_name"))
+    return lookup(named, _listed(photo_files), "file_name", spread_by="stat_id").fillna(False, ["has_photo"])
 
 
 def without_photo(metrics: DataFrame, photo_files: DataFrame) -> DataFrame:
@@ -90,8 +90,8 @@ def download_list(sources: DataFrame) -> DataFrame:
 
 def cut_outs(portraits: DataFrame, photo_files: DataFrame, matte: Matte) -> DataFrame:
     """Per portrait, its ``file_name`` and ``status``, and the photo's size and ``png`` if one had to be made."""
-    listed = _mark_listed(portraits, photo_files, spread_by="pixels")
-    wanted = derive(listed, pixels=f"IF(NOT has_photo AND {_IS_FILE_NAME}, pixels, NULL)")
+    listed = portraits.join(broadcast_if_small(_listed(photo_files)), "file_name", "left")
+    wanted = derive(listed, pixels=f"IF(has_photo IS NULL AND {_IS_FILE_NAME}, pixels, NULL)")
     status = f"""
         CASE WHEN has_photo THEN 'present'
              WHEN ({_IS_FILE_NAME}) IS NOT TRUE THEN 'unusable_name'

@@ -11,8 +11,8 @@ from touchline.functions.expressions import round_half_up
 from touchline.functions.names import trigrams
 from touchline.operators.frames import broadcast_if_small, project, summarise
 from touchline.operators.joins import lookup
-from touchline.operators.neighbours import DIRECTION, nearest, rank_neighbours, with_direction
-from touchline.operators.ranking import last_per_key
+from touchline.operators.neighbours import CLOSEST_FIRST, DIRECTION, nearest, wanted_neighbours, with_direction
+from touchline.operators.ranking import last_per_key, leaders
 from touchline.operators.style_space import AXES
 
 DEFAULT_NEIGHBOURS = 5
@@ -67,9 +67,9 @@ def _scan(probes: list[dict], players: DataFrame) -> DataFrame:
                 yield pa.record_batch({**constants, "stat_id": ids[rows], "cosine": cosines[rows]})
 
     narrow = project(players, "stat_id", *DIRECTION, young=f"({IS_YOUNG}) IS TRUE")
-    return rank_neighbours(
-        narrow.mapInArrow(best_in_batches, _PAIR_SCHEMA), max((p["wanted"] for p in probes), default=1)
-    )
+    pairs = narrow.mapInArrow(best_in_batches, _PAIR_SCHEMA)
+    most_wanted = max((probe["wanted"] for probe in probes), default=1)
+    return wanted_neighbours(leaders(pairs, ["probe_id"], CLOSEST_FIRST, most_wanted, "neighbour_rank"))
 
 
 def answer(resolved: DataFrame, placed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from touchline.operators.star import build_star, star_join
 from touchline.plans.season import Season
 from touchline.reporting import Tally, report, report_examples
 from touchline.schemas import HAND_KEPT_TABLES, TABLES, ddl
+from touchline.session import side_by_side
 from touchline.sources.migration import copy_tables
 from touchline.sources.provider_feed import read_provider_feed
 from touchline.sources.season_file import read_season_file
@@ -91,8 +92,10 @@ def load_season_star(
 
 def _store_coefficients(season: Season, target: Store) -> DataFrame:
     rated = materialize(season.rated_clubs)
-    report_examples("Clubs without points", rated.where("points IS NULL").select("team_name"))
-    return target.replace("club_coefficients", coefficient_table(rated))
+    unrated = rated.where("points IS NULL").select("team_id", "team_name")
+    written = target.replace_together({"club_coefficients": coefficient_table(rated), "unrated_clubs": unrated})
+    report_examples("Clubs without points, all listed in unrated_clubs", written["unrated_clubs"])
+    return written["club_coefficients"]
 
 
 def club_coefficients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -124,8 +127,7 @@ def rebuild_season_scores(
     source, target = Store(spark, data_dir), Store.for_output(spark, out_dir)
     source.require("team_points", "scorecards")
     season = _load_star(source, target, season_file)
-    _store_coefficients(season, target)
-    shown = season.scored.selectExpr(
+    shown = season.scored.select(
         "stat_id",
         "player_id",
         "player_name",
@@ -137,7 +139,12 @@ def rebuild_season_scores(
         "raw_score",
         "score",
     )
-    return number_rows(shown, BEST_FIRST, "position_rank", by=["position"])
+    _, ranked = side_by_side(
+        spark,
+        lambda: _store_coefficients(season, target),
+        lambda: number_rows(shown, BEST_FIRST, "position_rank", by=["position"]),
+    )
+    return ranked
 
 
 def merge_prior_season(

@@ -37,10 +37,6 @@ def _searched(season: Season) -> DataFrame:
     return profiles.searched_players(season.players, season.teams)
 
 
-def _with_photo_folder(season: Season, photo_folder: str | None) -> Season:
-    return season.using(photo_files=list_photo_folder(season.store.spark, photo_folder)) if photo_folder else season
-
-
 def profile_links_of(season: Season) -> DataFrame:
     """Each searched player's link to the profile site."""
     return profiles.profile_links(_searched(season), _searches(season)).selectExpr(*profiles.LINK_COLUMNS)
@@ -99,7 +95,7 @@ def attach_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def missing_photos(spark: SparkSession, data_dir: str, *, photo_folder: str | None = None) -> DataFrame:
     """List the young regulars whose photo is not in the stored listing, or not in ``photo_folder`` if one is named."""
-    season = _with_photo_folder(Season.at(spark, data_dir), photo_folder)
+    season = Season.at(spark, data_dir).with_photos_in(photo_folder)
     return photos.without_photo(season.metrics, season.table("photo_files"))
 
 
@@ -124,7 +120,7 @@ def resolve_player_photos(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, photo_folder: str | None = None
 ) -> DataFrame:
     """Find the portrait of every scored player who has no photo yet, and export the list to download."""
-    season = _with_photo_folder(Season.at(spark, data_dir), photo_folder)
+    season = Season.at(spark, data_dir).with_photos_in(photo_folder)
     sources, _ = find_portraits(season, season.scored)
     export_csv(Store.for_output(spark, out_dir), "photo_downloads", photos.download_list(sources))
     return sources

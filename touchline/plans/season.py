@@ -13,6 +13,7 @@ from touchline.operators.metrics import with_metrics
 from touchline.operators.scorecard import Scorecard
 from touchline.operators.scoring import SCORE_COLUMNS, scored_only, with_factors, with_scores, young_outfield
 from touchline.operators.star import star_join
+from touchline.sources.photo_folder import list_photo_folder
 from touchline.sources.store import Store
 
 STAR_TABLES = ("dim_team", "dim_player", "fact_stats")
@@ -36,6 +37,10 @@ class Season:
         """The same season with some tables replaced, such as the facts after an enrichment."""
         return Season(self.store, {**self._tables, **tables})
 
+    def with_photos_in(self, folder: str | None) -> "Season":
+        """The same season with the files of ``folder``, if one is named, in place of the stored photo listing."""
+        return self.using(photo_files=list_photo_folder(self.store.spark, folder)) if folder else self
+
     def table(self, name: str) -> DataFrame:
         """A stored table under its declared schema, or its replacement."""
         if name not in self._tables:

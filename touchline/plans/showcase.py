@@ -1,5 +1,7 @@
 """Jobs behind the web showcase of player cards."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.names import file_key, folded, initials, search_key, slug
@@ -10,12 +12,13 @@ from touchline.plans.scores import register_score_view, registered_scores
 from touchline.plans.season import Season
 from touchline.reporting import Tally
 from touchline.sources.store import Store
-from touchline.sources.text_files import read_cards, write_cards
+from touchline.sources.text_files import read_cards, write_card_arrays, write_cards
 
 __all__ = [
     "browse_cards",
     "card_entries",
     "explain_scores",
+    "export_card_arrays",
     "export_player_cards",
     "lookup_card_slugs",
     "name_keys",
@@ -51,9 +54,10 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.explanations(Season.at(spark, data_dir).scored)
 
 
-def lookup_card_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each card's page address, and show which cards a better-ranked namesake hides."""
-    return cards.card_addresses(Season.at(spark, data_dir).scored)
+def lookup_card_slugs(spark: SparkSession, data_dir: str, *, slugs: Sequence[str] = ()) -> DataFrame:
+    """Show which card each page address, or each of ``slugs``, opens and which ones a better-ranked namesake hides."""
+    addresses = cards.card_addresses(Season.at(spark, data_dir).scored)
+    return addresses.where(addresses.slug.isin(*slugs)) if slugs else addresses
 
 
 def write_player_cards(spark: SparkSession, photo_files: DataFrame, path: str) -> int:
@@ -66,15 +70,32 @@ def write_player_cards(spark: SparkSession, photo_files: DataFrame, path: str) -
     return tally.report(f"Wrote {path}")["cards"]
 
 
-def export_player_cards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_player_cards(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, photo_folder: str | None = None
+) -> DataFrame:
     """Export one nested JSON card per scored player in rank order, and return the cards as read back."""
-    season = Season.at(spark, data_dir)
+    season = Season.at(spark, data_dir).with_photos_in(photo_folder)
     register_score_view(season.score_view)
     with Store.for_output(spark, out_dir).new_version("cards") as path:
         write_player_cards(spark, season.table("photo_files"), path)
     return read_cards(spark, path)
 
 
+def export_card_arrays(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    cards_per_file: int = 1000,
+    photo_folder: str | None = None,
+) -> DataFrame:
+    """Export the cards as JSON arrays for a static web page to fetch, and return them as read back."""
+    season = Season.at(spark, data_dir).with_photos_in(photo_folder)
+    with Store.for_output(spark, out_dir).new_version("card_arrays") as path:
+        write_card_arrays(cards.player_cards(season.scored, season.table("photo_files")), path, cards_per_file)
+    return read_cards(spark, path, as_array=True)
+
+
 def browse_cards(spark: SparkSession, data_dir: str, *, pages: int = 2, cards_path: str | None = None) -> DataFrame:
     """Serve the first pages of each showcase filter from the export at ``cards_path``, or else from a fresh one."""
     exported = read_cards(spark, cards_path) if cards_path else export_player_cards(spark, data_dir)

@@ -83,6 +83,8 @@ JOIN (
 ) USING (stat_id)
 LEFT JOIN (SELECT DISTINCT file_name FROM photo_files) ON file_name = replace(player_name, ' ', '_') || '.png'"""
 
+EXPORT_CARD_ARRAYS = EXPORT_PLAYER_CARDS
+
 BROWSE_CARDS = f"""
 SELECT facet, row_number() OVER (PARTITION BY facet ORDER BY rank)::INTEGER AS place, if(place <= 6, 1, 2) AS page_no,
        rank, name, pos, age, score, photo, count(*) OVER (PARTITION BY facet) AS facet_total

@@ -24,6 +24,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, and would interpret it for every row.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The streams keep one row per key for good, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Sizing for one machine. On a cluster it is left to spark-submit.

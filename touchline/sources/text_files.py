@@ -4,6 +4,7 @@ Every task writes its own part file. The parts of a sorted DataFrame, taken in n
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchline.errors import MissingColumnError
@@ -60,6 +61,14 @@ def write_cards(cards: DataFrame, path: str) -> None:
     cards.write.json(path, encoding="UTF-8", ignoreNullFields=False)
 
 
+def write_card_arrays(cards: DataFrame, path: str, cards_per_file: int) -> None:
+    """Write files that each hold one JSON array of successive cards, which a browser can load as it is."""
+    batches = cards.groupBy(F.expr(f"(rank - 1) DIV {cards_per_file:d} AS file_no"))
+    arrays = batches.agg(F.sort_array(F.collect_list(F.struct(*CARD))).alias("cards")).orderBy("file_no")
+    texts = arrays.select(F.to_json("cards", {"ignoreNullFields": "false"}))
+    texts.write.option("maxRecordsPerFile", 1).text(path)
+
+
 def read_cards(spark: SparkSession, path: str, as_array: bool = False) -> DataFrame:
     """Read cards written one per line or, with ``as_array``, files that each hold one JSON array of cards."""
     return spark.read.json(path, ddl(CARD), multiLine=as_array, mode="FAILFAST")
