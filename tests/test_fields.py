@@ -2,26 +2,28 @@
 
 import re
 import unicodedata
+from functools import partial
 
 import pytest
 
 from tests.support.brute_force import fold
 from touchline.functions import fields, names
-from touchline.functions.expressions import literal, round_half_even, round_half_up
+from touchline.functions.expressions import mapped, round_half_even
 from touchline.operators.frames import local_frame
 
 
-def evaluated(spark, sql: str, texts) -> dict:
-    return dict(local_frame(spark, [(text,) for text in texts], "text STRING").selectExpr("text", sql).collect())
+def evaluated(spark, function, texts) -> dict:
+    rows = local_frame(spark, [(text,) for text in texts], "text STRING")
+    return dict(rows.select("text", function(rows.text)).collect())
 
 
 CASES = {
     "age": (
-        fields.age_in_years("text"),
+        fields.age_in_years,
         {"19-290": 19, " 19": 19, "20.0": 20, "0": 0, "unknown": None, "": None, "9" * 11: None},
     ),
     "whole number": (
-        fields.number("text", "BIGINT"),
+        partial(fields.number, sql_type="BIGINT"),
         {
             " 7 ": 7,
             "+5": 5,
@@ -34,36 +36,35 @@ CASES = {
         },
     ),
     "decimal": (
-        fields.number("text", "DOUBLE"),
+        partial(fields.number, sql_type="DOUBLE"),
         {".5": 0.5, "2.": 2.0, "NaN": None, "Infinity": None, "1e999": None, "0x1p3": None},
     ),
-    "nation": (fields.nation_code("text"), {"xb XBA": "XBA", "xb ": "XB", " ": None, None: None}),
-    "position": (fields.primary_position("text"), {"FW,MF": "FW", " DF ": "DF", "fw": "MF", "": "MF", None: "MF"}),
+    "nation": (fields.nation_code, {"xb XBA": "XBA", "xb ": "XB", " ": None, None: None}),
+    "position": (fields.primary_position, {"FW,MF": "FW", " DF ": "DF", "fw": "MF", "": "MF", None: "MF"}),
     "league": (
-        fields.league_label("text"),
+        fields.league_label,
         {"fr Ligue 1": "Ligue 1", "ITA-Serie A": "Serie A", "other": "other", None: None},
     ),
-    "amount": (fields.millions("text"), {"€8.00m": 8.0, "€800k": 0.8, "-": None, "€8": None, None: None}),
+    "amount": (fields.millions, {"€8.00m": 8.0, "€800k": 0.8, "-": None, "€8": None, None: None}),
     "folded": (
-        names.folded("text"),
+        names.folded,
         {"Łuvo Meïk": "luvo meik", "İlk Yıldo": "ilk yildo", " Ødo ": " ødo ", "": "", None: None},
     ),
-    "slug": (names.slug("text"), {"Łuvo Meïk": "uvo-meik", "Yıldo": "y-ldo", "Жан": "", " A  b! ": "a-b", None: None}),
-    "initials": (names.initials("text"), {"Łuvo Meïk": "ŁM", " a  b c": "AB", "Solo": "S", "": "", None: None}),
-    "half up": (round_half_up("double(text)", 2), {"1.005": 1.01, "-0.125": -0.13}),
-    "half even": (round_half_even("double(text)", 2), {"0.125": 0.12, "0.375": 0.38}),
+    "slug": (names.slug, {"Łuvo Meïk": "uvo-meik", "Yıldo": "y-ldo", "Жан": "", " A  b! ": "a-b", None: None}),
+    "initials": (names.initials, {"Łuvo Meïk": "ŁM", " a  b c": "AB", "Solo": "S", "": "", None: None}),
+    "half even": (lambda text: round_half_even(text.cast("DOUBLE"), 2), {"0.125": 0.12, "0.375": 0.38}),
 }
 
 
 @pytest.mark.parametrize("case", CASES)
 def test_known_values(spark, case):
-    sql, expected = CASES[case]
-    assert evaluated(spark, sql, expected) == expected
+    function, expected = CASES[case]
+    assert evaluated(spark, function, expected) == expected
 
 
-@pytest.mark.parametrize("value", ["O'Mal \\ Ly", "line\nbreak", "${spark.master}", 0.1 + 0.2, float("inf"), -7, None])
-def test_literals_reach_spark_unchanged(spark, value):
-    assert evaluated(spark, literal(value), ["x"]) == {"x": value}
+def test_constants_reach_spark_unchanged(spark):
+    values = {"O'Mal \\ Ly": 0.1 + 0.2, "line\nbreak": float("inf"), "${spark.master}": -7.0, "é😀": 5e-324, "": None}
+    assert evaluated(spark, lambda text: mapped(text, values, "DOUBLE"), values) == values
 
 
 def test_keys_agree_with_python_on_every_character(spark):
@@ -74,5 +75,5 @@ def test_keys_agree_with_python_on_every_character(spark):
         bare = re.sub("[̀-ͯ]", "", unicodedata.normalize("NFD", text.lower()))
         return re.sub("[^a-z0-9]+", "-", bare).strip("-")
 
-    for sql, expected in ((names.folded("text"), fold), (names.slug("text"), slug)):
-        assert [text for text, key in evaluated(spark, sql, texts).items() if key != expected(text)] == []
+    for function, expected in ((names.folded, fold), (names.slug, slug)):
+        assert [text for text, key in evaluated(spark, function, texts).items() if key != expected(text)] == []

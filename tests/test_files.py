@@ -69,7 +69,7 @@ def test_cards_are_plain_json_in_rank_order_and_can_be_browsed(spark, odd_dir, t
     assert [card["rank"] for card in cards] == list(range(1, len(cards) + 1))
     assert '"photo":null' in text
     assert "PPM équipe" in text
-    assert f"cards={len(cards)}, first={cards[0]['name']}" in reported.text
+    assert f"cards={len(cards)}, rank_1={cards[0]['name']}" in reported.text
 
     shown = showcase.browse_cards(spark, odd_dir, pages=3, cards_path=str(files[0].parent)).where("facet = 'ALL'")
     assert sorted((row.rank, row.page_no) for row in shown.collect()) == [(n + 1, n // 6 + 1) for n in range(18)]

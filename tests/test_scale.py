@@ -9,9 +9,9 @@ import pytest
 from touchline.cli import JOBS
 from touchline.errors import ConfigurationError
 from touchline.operators import frames
-from touchline.operators.frames import broadcast_if_small, collect_at_most, project
+from touchline.operators.frames import broadcast_if_small, collect_at_most
 from touchline.operators.joins import lookup
-from touchline.operators.ranking import BEST_FIRST, PERCENTILE, average_ranks, leaders, number_rows
+from touchline.operators.ranking import average_ranks, best_first, leaders, number_rows
 from touchline.session import shared_dir
 
 
@@ -28,36 +28,34 @@ def plan_of(capsys, configure):
 
 def largest_share(frame) -> float:
     """The share of the rows that the busiest task of the last stage produces."""
-    sizes = Counter(row.task for row in project(frame, "*", task="spark_partition_id()").collect())
+    sizes = Counter(row.task for row in frame.selectExpr("*", "spark_partition_id() AS task").collect())
     return max(sizes.values()) / sizes.total()
 
 
 @pytest.fixture
 def tied_scores(spark):
     """Most rows are in one group, and half of them share one score."""
-    position = "CASE id % 10 WHEN 0 THEN NULL WHEN 1 THEN 'FW' ELSE 'MF' END"
-    return project(spark.range(6000), stat_id="id", position=position, score="IF(id % 4 < 2, 5D, id % 97 / 10D)")
+    position = "CASE id % 10 WHEN 0 THEN NULL WHEN 1 THEN 'FW' ELSE 'MF' END AS position"
+    return spark.range(6000).selectExpr("id AS stat_id", position, "IF(id % 4 < 2, 5D, id % 97 / 10D) AS score")
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_ranks_cut_through_a_hot_group(tied_scores):
-    ranked = number_rows(tied_scores, BEST_FIRST, "place", by=["position"])
-    in_one_task = project(
-        tied_scores, "*", place="row_number() OVER (PARTITION BY position ORDER BY score DESC, stat_id)"
-    )
+    ranked = number_rows(tied_scores, best_first(), "place", by=["position"])
+    in_one_task = tied_scores.selectExpr("*", "row_number() OVER (PARTITION BY position ORDER BY score DESC, stat_id)")
     assert sorted(ranked.collect()) == sorted(in_one_task.collect())
     assert largest_share(ranked) < 0.25
 
 
 def test_a_long_top_list_needs_no_window(tied_scores, plan_of):
-    best = leaders(tied_scores, ["position"], BEST_FIRST, 2000, "place")
+    best = leaders(tied_scores, ["position"], best_first(), 2000, "place")
     assert "Window" not in plan_of(best)
     assert dict(best.groupBy("position").max("place").collect()) == {None: 600, "FW": 600, "MF": 2000}
 
 
 def test_ties_share_their_average_rank(spark):
     rows = spark.sql("FROM VALUES ('a', 1D), ('a', 2D), ('a', 2D), ('a', 3D), ('lone', -0.5D) AS t(peers, value)")
-    ranks = project(average_ranks(rows, ["peers"], "value"), "value", percentile=PERCENTILE)
+    ranks = average_ranks(rows, ["peers"], "value").select("value", "percentile")
     assert dict(ranks.collect()) == {1: 25, 2: 62, 3: 100, -0.5: 100}
 
 
@@ -66,15 +64,15 @@ def test_ties_share_their_average_rank(spark):
 def test_lookup_spreads_a_hot_key(spark, configure, hot_key):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = project(spark.range(0, 40000, numPartitions=8), "id", key=f"IF(id % 10 < 8, {hot_key}, id)")
-    table = project(spark.range(40000), key="id").groupBy("key").count()
+    rows = spark.range(0, 40000, numPartitions=8).selectExpr("id", f"IF(id % 10 < 8, {hot_key}, id) AS key")
+    table = spark.range(40000).toDF("key").groupBy("key").count()
     assert largest_share(lookup(rows, table, "key", spread_by="id")) < 0.25
 
 
 def test_broadcast_follows_the_measured_bytes(spark, plan_of, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 10_000)
     for width, join in ((1, "BroadcastHashJoin"), (5000, "SortMergeJoin")):
-        table = broadcast_if_small(project(spark.range(10), "id", text=f"repeat('x', {width})"))
+        table = broadcast_if_small(spark.range(10).selectExpr("id", f"repeat('x', {width}) AS text"))
         assert join in plan_of(spark.range(1000).join(table, "id"))
 
 

@@ -68,6 +68,10 @@ def test_each_role_is_scored_from_its_own_minutes(spark):
     assert [score is not None for score in scored(spark, players)["score"]] == [False, True] * 4
 
 
+def test_rates_round_half_up_on_their_decimal_text(spark):
+    assert scored(spark, [FORWARD | {"points_per_match": ppm} for ppm in (1.005, -0.125)])["ppm"] == [1.01, -0.13]
+
+
 def test_a_missing_metric_is_unscored_in_the_view_and_earns_its_cap_in_the_mart(spark):
     players = [FORWARD | {"points_per_match": None}, FORWARD | {"points_per_match": math.nan}]
     assert scored(spark, players)["score"] == [None, None]
@@ -117,7 +121,7 @@ def test_estimated_caps_are_within_half_a_percent_of_the_rank(spark, larger_dir)
     terms, estimates = by(sql_rows(larger_dir, query), "term_id"), rows_of(
         scores.calibrate_caps_approx(spark, larger_dir)
     )
-    assert len(estimates) == len(STANDARD.tuned_terms)
+    assert len(estimates) == len(STANDARD.tuned().terms)
     for estimate in estimates:
         values = sorted(terms[estimate["term_id"]]["readings"])
         assert estimate["value_count"] == len(values)

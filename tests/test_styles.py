@@ -8,7 +8,7 @@ import pytest
 from tests.support import dense_styles
 from tests.support.compare import assert_same_rows, by, rows_of
 from touchline.operators import kmeans, requests
-from touchline.operators.frames import local_frame, project
+from touchline.operators.frames import local_frame
 from touchline.operators.neighbours import DIRECTION, nearest, with_direction
 from touchline.operators.styles import ROLE_GROUPS
 from touchline.plans import styles
@@ -106,7 +106,7 @@ def test_neighbours_are_exact_among_copies_zero_vectors_and_a_dense_clump(spark)
     ]
     frame = local_frame(spark, [row.values() for row in rows], "stat_id BIGINT, pc1 DOUBLE, pc2 DOUBLE, pc3 DOUBLE")
     placed = with_direction(frame, dense_styles.AXES)
-    probes = project(placed, *DIRECTION, probe_id="stat_id", own_id="stat_id", wanted="4")
+    probes = placed.selectExpr("stat_id AS probe_id", "stat_id AS own_id", "4 AS wanted", *DIRECTION)
 
     for few in (len(rows), 3):
         found = nearest(probes, placed.where(f"stat_id < {few}"))

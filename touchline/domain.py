@@ -38,8 +38,3 @@ COVERAGE_TARGET = 0.95
 YOUNG_AGE = 20
 REGULAR_MINUTES = 200
 LEADERBOARD_PLACES = 10
-
-# Populations, as SQL conditions. A null age, position or minutes belongs to none of them.
-IS_YOUNG = f"age <= {YOUNG_AGE}"
-IS_OUTFIELD = "position <> 'GK'"
-IS_REGULAR = f"minutes >= {REGULAR_MINUTES}"

@@ -1,6 +1,5 @@
-"""Column-level building blocks.
+"""Column expressions.
 
-Formulas are composed as Spark SQL text, which reaches the JVM in one call however long the formula is; building the
-score from ``Column`` objects takes longer than running it on a season. The few things that Spark has no built-in for
-(name similarity, HTML, pixels) are Arrow-batched Python functions.
+They are made of Spark's built-in functions, except for the three things that it has none for: name similarity, HTML
+and pixels. Those are Arrow-batched Python functions.
 """

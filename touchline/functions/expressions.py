@@ -1,79 +1,86 @@
-"""Small builders of Spark SQL expressions. Arguments and results are SQL text unless they are named ``value``."""
+"""General column expressions that Spark has no single function for."""
 
-import math
-import re
+import json
+import operator
 from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-Rounding = Callable[[str, int], str]
-Minimum = Callable[[str, float], str]
+Rounding = Callable[[Column, int], Column]
+Minimum = Callable[[Column, Column], Column]
 
 
-def literal(value: str | float | None) -> str:
-    """Write a constant as SQL. Floats become doubles with all their digits, never decimals."""
-    if value is None:
-        return "NULL"
-    if isinstance(value, str):
-        # An unescaped brace would let Spark substitute ${name} with a setting or an environment variable.
-        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
-    if isinstance(value, float):
-        return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
-    return str(value)
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
-def named(expressions: Mapping[str, str]) -> list[Column]:
-    """Turn ``{name: SQL}`` into aliased columns."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+def record(**fields: Column) -> Column:
+    """A struct of the given fields."""
+    return F.struct(*named(fields))
 
 
-def one_of(sql: str, values: Iterable[str | int]) -> str:
-    """True if ``sql`` is one of ``values``, null if it is null."""
-    return f"{sql} IN ({', '.join(map(literal, values))})"
+def constant(value: list | dict, sql_type: str) -> Column:
+    """A nested value as one literal. ``F.lit`` would cost a call to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
-def choose(sql: str, outcomes: Mapping[str | int, str], otherwise: str = "NULL") -> str:
-    """The outcome listed for the value of ``sql``."""
-    branches = " ".join(f"WHEN {literal(value)} THEN {outcome}" for value, outcome in outcomes.items())
-    return f"CASE {sql} {branches} ELSE {otherwise} END" if outcomes else otherwise
+def mapped(key: Column | str, values: dict[str, object], value_type: str = "STRING") -> Column:
+    """The constant that ``values`` lists for a text, or null."""
+    return F.try_element_at(constant(values, f"MAP<STRING, {value_type}>"), key)
 
 
-def record(**fields: str) -> str:
-    """A struct of the given fields."""
-    return "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
+def cases(branches: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
+    """The outcome of the first (condition, outcome) whose condition is true."""
+    chain = None
+    for condition, outcome in branches:
+        chain = F.when(condition, outcome) if chain is None else chain.when(condition, outcome)
+    return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
 
 
-def array_of(items: Iterable[str]) -> str:
-    """An array of the given expressions."""
-    return f"array({', '.join(items)})"
+def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The label of the first condition that is true."""
+    return cases(((condition, label) for label, condition in conditions.items()), otherwise)
 
 
-def uniform(*keys: str) -> str:
-    """A number strictly between 0 and 1 that looks random but depends only on ``keys``, so a retried task agrees."""
-    return f"((shiftrightunsigned(xxhash64({', '.join(keys)}), 12) + 0.5D) / {1 << 52}D)"
+def every_label(conditions: Mapping[str, Column]) -> Column:
+    """The array of the labels whose conditions are true."""
+    labels = [F.when(condition, label).otherwise("") for label, condition in conditions.items()]
+    return F.array_remove(F.array(*labels), "")
 
 
-def without_nan(sql: str) -> str:
-    """Null in place of NaN, which Spark would otherwise order above every number."""
-    return f"nanvl({sql}, NULL)"
+def added(terms: Iterable[Column]) -> Column:
+    """The sum of some columns of a row, from left to right."""
+    return reduce(operator.add, terms)
+
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition is true."""
+    return reduce(operator.and_, conditions)
 
-def round_half_up(sql: str, decimals: int) -> str:
-    """Round halves away from zero, judged on the number's shortest decimal text: 1.005 gives 1.01."""
-    return f"round({sql}, {decimals})"
 
+def sum_or_zero(column: Column | str) -> Column:
+    """The sum over a group, which is 0 and not null for no rows."""
+    return F.coalesce(F.sum(column), F.lit(0))
 
-def round_half_even(sql: str, decimals: int) -> str:
-    """Scale, take the nearest integer with halves to even, and scale back: 0.125 gives 0.12."""
-    return f"(rint(({sql}) * {10**decimals}D) / {10**decimals}D)"
+
+def uniform(*keys: Column | str) -> Column:
+    """A number strictly between 0 and 1 that looks random but depends only on ``keys``, so a retried task agrees."""
+    return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / 2.0**52
+
+
+def without_nan(number: Column | str) -> Column:
+    """Null in place of NaN, which Spark would otherwise order above every number."""
+    return F.nanvl(number, F.lit(None))
 
 
-def at_most(sql: str, value: float) -> str:
-    """The smaller of ``sql`` and ``value``; a null stays null."""
-    return f"IF({sql} > {literal(value)}, {literal(value)}, {sql})"
+def round_half_even(number: Column, decimals: int) -> Column:
+    """Scale, take the nearest integer with halves to even, and scale back: 0.125 gives 0.12, ``F.round`` 0.13."""
+    return F.rint(number * 10.0**decimals) / 10.0**decimals
 
 
-def at_most_or_limit(sql: str, value: float) -> str:
-    """The smaller of ``sql`` and ``value``; a null gives ``value``, as LEAST does in a SQL warehouse."""
-    return f"least({sql}, {literal(value)})"
+def at_most(number: Column, limit: Column) -> Column:
+    """The smaller of the two. A null number stays null, where ``F.least`` would give the limit."""
+    return F.when(number > limit, limit).otherwise(number)

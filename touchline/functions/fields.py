@@ -1,49 +1,54 @@
-"""Readers for the loosely formatted fields of the statistics sources, as Spark SQL expressions."""
+"""Readers for the loosely formatted fields of the statistics sources."""
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from touchline.domain import DEFAULT_MATCHDAYS, LEAGUE_BY_CODE, POSITIONS
-from touchline.functions.expressions import choose, literal, one_of
+from touchline.functions.expressions import mapped
 
 # Spark's own cast also takes 'NaN', '1d' and hexadecimal, none of which is a statistic.
-_DECIMAL_TEXT = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *\z"
+_DECIMAL_TEXT = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]{1,3})? *\z"
 
 
-def age_in_years(text: str) -> str:
+def age_in_years(text: Column | str) -> Column:
     """The leading digits of an age such as ``19`` or ``19-290`` (years-days); null without any."""
-    return f"try_cast(regexp_substr(ltrim({text}), '^[0-9]+') AS INT)"
+    return F.regexp_substr(F.ltrim(text), F.lit("^[0-9]+")).try_cast("INT")
 
 
-def number(text: str, sql_type: str) -> str:
+def number(text: Column, sql_type: str) -> Column:
     """Finite decimal text as ``sql_type``, integer types dropping the fraction; null if unreadable or too large."""
-    decimal = f"IF({text} RLIKE r'{_DECIMAL_TEXT}', {text}, NULL)"
+    decimal = F.when(text.rlike(_DECIMAL_TEXT), text)
     if sql_type != "DOUBLE":
-        return f"try_cast(try_cast({decimal} AS DECIMAL(38, 18)) AS {sql_type})"
-    parsed = f"try_cast({decimal} AS DOUBLE)"
-    return f"IF(abs({parsed}) < double('inf'), {parsed}, NULL)"
+        return decimal.try_cast("DECIMAL(38, 18)").try_cast(sql_type)
+    parsed = decimal.try_cast("DOUBLE")
+    return F.when(F.abs(parsed) < math.inf, parsed)
 
 
-def millions(amount: str) -> str:
+def millions(amount: Column | str) -> Column:
     """An amount such as ``€8.00m`` or ``€800k`` in millions; null for anything else, such as the site's ``-``."""
-    figure = rf"try_cast(regexp_substr({amount}, r'(?<=^€)[0-9]{{1,9}}([.][0-9]+)?(?=[km]\z)') AS DOUBLE)"
-    return f"{figure} / IF(endswith({amount}, 'k'), 1000D, 1D)"
+    figure = F.regexp_substr(amount, F.lit(r"(?<=^€)[0-9]{1,9}([.][0-9]+)?(?=[km]\z)")).cast("DOUBLE")
+    return figure / F.when(F.endswith(amount, F.lit("k")), 1000.0).otherwise(1.0)
 
 
-def nation_code(text: str) -> str:
+def nation_code(text: Column | str) -> Column:
     """The last word in capitals: ``fr FRA`` gives ``FRA``."""
-    return rf"upper(regexp_substr({text}, r'(?U)\S++(?=\s*\z)'))"
+    return F.upper(F.regexp_substr(text, F.lit(r"(?U)\S++(?=\s*\z)")))
 
 
-def primary_position(text: str) -> str:
+def primary_position(text: Column | str) -> Column:
     """The first of a list of positions such as ``MF,FW``. Anything unrecognised counts as midfield."""
-    first = f"trim(substring_index({text}, ',', 1))"
-    return f"IF({one_of(first, POSITIONS)}, {first}, 'MF')"
+    first = F.trim(F.substring_index(text, ",", 1))
+    return F.when(first.isin(*POSITIONS), first).otherwise("MF")
 
 
-def league_label(code: str) -> str:
+def league_label(code: Column | str) -> Column:
     """The display name for either source's league code; other text passes unchanged."""
-    return choose(code, {known: literal(league.label) for known, league in LEAGUE_BY_CODE.items()}, code)
+    return F.coalesce(mapped(code, {known: league.label for known, league in LEAGUE_BY_CODE.items()}), code)
 
 
-def league_matchdays(code: str) -> str:
+def league_matchdays(code: Column | str) -> Column:
     """How many matches a club of that league plays in a season."""
-    matchdays = {known: literal(league.matchdays) for known, league in LEAGUE_BY_CODE.items()}
-    return choose(code, matchdays, literal(DEFAULT_MATCHDAYS))
+    matchdays = {known: league.matchdays for known, league in LEAGUE_BY_CODE.items()}
+    return F.coalesce(mapped(code, matchdays, "INT"), F.lit(DEFAULT_MATCHDAYS))

@@ -1,8 +1,11 @@
-"""The keys derived from a name, as Spark SQL. Sources share no id, so these keys are what ties them together."""
+"""The keys derived from a name. Sources share no id, so these keys are what ties them together."""
 
 import unicodedata
 from functools import cache
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Letters whose stroke or dot is no combining mark, and the plain letters that other sources write for them.
 _SPECIAL_LETTERS = "ıİłŁđĐ"
 _PLAIN_LETTERS = "iIlLdD"
@@ -19,62 +22,64 @@ def _combining_marks() -> str:
     lasts = sorted(point for point in marks if point + 1 not in marks)
     ranges = "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts, strict=True))
     # The lookahead spares plain letters the long list. Marks newer than the JVM count there as unassigned.
-    return rf"(?=[\p{{M}}\p{{Cn}}])[{ranges}]"
+    return r"(?=[\p{M}\p{Cn}])" + f"[{ranges}]"
 
 
-def _is_ascii(text: str) -> str:
-    return f"octet_length({text}) <=> length({text})"
+def _beyond_ascii(text: Column | str) -> Column:
+    return F.octet_length(text) > F.length(text)
 
 
-def _decomposed(text: str, compatibility: bool) -> str:
+def _decomposed(text: Column | str, compatibility: bool) -> Column:
     """Unicode NFKD or NFD. Spark has no function for it, but ``reflect`` reaches the ICU library that Spark ships."""
-    return f"reflect('com.ibm.icu.text.Normalizer', 'decompose', {text}, {compatibility})"
+    return F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(compatibility))
 
 
-def folded(name: str) -> str:
+def folded(name: Column | str) -> Column:
     """The key on which two sources' spellings are joined: no accents, no case. ``Łuvo Meïk`` gives ``luvo meik``."""
-    bare = f"regexp_replace({_decomposed(name, compatibility=True)}, r'{_combining_marks()}', '')"
-    return f"lower(IF({_is_ascii(name)}, {name}, translate({bare}, '{_SPECIAL_LETTERS}', '{_PLAIN_LETTERS}')))"
+    bare = F.regexp_replace(_decomposed(name, compatibility=True), _combining_marks(), "")
+    plain = F.when(_beyond_ascii(name), F.translate(bare, _SPECIAL_LETTERS, _PLAIN_LETTERS))
+    return F.lower(F.coalesce(plain, name))
 
 
-def slug(name: str) -> str:
+def slug(name: Column | str) -> Column:
     """The address of a player's page in the showcase: ``Kavo Meïté`` gives ``kavo-meite``."""
-    lowered = f"lower({name})"
-    bare = rf"regexp_replace({_decomposed(lowered, compatibility=False)}, r'\p{{InCombiningDiacriticalMarks}}', '')"
-    return f"array_join(regexp_extract_all(IF({_is_ascii(name)}, {lowered}, {bare}), '[a-z0-9]+', 0), '-')"
+    lowered = F.lower(name)
+    bare = F.regexp_replace(_decomposed(lowered, compatibility=False), r"\p{InCombiningDiacriticalMarks}", "")
+    plain = F.when(_beyond_ascii(name), bare).otherwise(lowered)
+    return F.array_join(F.regexp_extract_all(plain, F.lit("[a-z0-9]+"), 0), "-")
 
 
-def initials(name: str) -> str:
+def initials(name: Column | str) -> Column:
     """The capitals shown on a card that has no photo."""
-    first_words = f"slice(array_remove(split({name}, ' '), ''), 1, 2)"
-    return f"upper(array_join(transform({first_words}, word -> left(word, 1)), ''))"
+    first_words = F.slice(F.array_remove(F.split(name, " "), ""), 1, 2)
+    return F.upper(F.array_join(F.transform(first_words, lambda word: word.substr(1, 1)), ""))
 
 
-def file_key(name: str) -> str:
+def file_key(name: Column | str) -> Column:
     """The name as it is written in file names."""
-    return f"replace({name}, ' ', '_')"
+    return F.replace(name, F.lit(" "), F.lit("_"))
 
 
-def photo_file(name: str) -> str:
+def photo_file(name: Column | str) -> Column:
     """The file name of a player's photo."""
-    return f"concat({file_key(name)}, '.png')"
+    return F.concat(file_key(name), F.lit(".png"))
 
 
-def search_key(name: str) -> str:
+def search_key(name: Column | str) -> Column:
     """The name as it is sent to the profile site's search."""
-    return f"replace({name}, ' ', '+')"
+    return F.replace(name, F.lit(" "), F.lit("+"))
 
 
-def letter_runs(text: str) -> str:
+def letter_runs(text: Column | str) -> Column:
     """The words of a text without their punctuation, so that a hyphen separates them as a space does."""
-    return rf"regexp_extract_all({text}, r'[\p{{L}}\p{{N}}]+', 0)"
+    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def trigrams(text: str) -> str:
+def trigrams(text: Column | str) -> Column:
     """Every run of three characters in a text."""
-    return f"regexp_extract_all({text}, '(?s)(?=(...))', 1)"
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), 1)
 
 
-def sorted_words(text: str) -> str:
+def sorted_words(text: Column | str) -> Column:
     """A text with its words in code point order, so that given name and surname may be swapped."""
-    return rf"array_join(sort_array(regexp_extract_all({text}, r'(?U)\S+', 0)), ' ')"
+    return F.array_join(F.sort_array(F.regexp_extract_all(text, F.lit(r"(?U)\S+"), 0)), " ")

@@ -1,63 +1,60 @@
 """Overviews of what is stored, for checking a season by eye."""
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from touchline.domain import IS_YOUNG
-from touchline.functions.expressions import array_of, literal, record, without_nan
-from touchline.operators.enrichment import HAS_XG
-from touchline.operators.frames import derive, project, summarise
+from touchline.functions.expressions import without_nan
+from touchline.functions.populations import has_xg, is_young
+from touchline.operators.frames import materialize, union_of
 from touchline.operators.joins import having_key
 
 
-def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For every column of the named tables, its rows and those that hold a value; one scan per table."""
+def _fill(name: str, table: DataFrame) -> DataFrame:
+    values = {column: without_nan(column) if kind in ("double", "float") else column for column, kind in table.dtypes}
+    filled = [F.count(value).alias(column) for column, value in values.items()]
+    return (
+        table.agg(F.count("*").alias("total_rows"), *filled)
+        .unpivot("total_rows", None, "column_name", "filled_rows")
+        .select(F.lit(name).alias("table_name"), "column_name", "total_rows", "filled_rows")
+    )
 
-    def fill(name: str, table: DataFrame) -> DataFrame:
-        values = {c: without_nan(f"`{c}`") if kind in ("double", "float") else f"`{c}`" for c, kind in table.dtypes}
-        entries = (
-            record(
-                table_name=literal(name),
-                column_name=literal(column),
-                total_rows="count(*)",
-                filled_rows=f"count({value})",
-            )
-            for column, value in values.items()
-        )
-        return summarise(table, entries=array_of(entries)).selectExpr("inline(entries)")
 
-    return reduce(DataFrame.unionByName, (fill(name, table) for name, table in tables.items()))
+def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For every column of the named tables, its rows and those that hold a value; one scan per table."""
+    return union_of(_fill(name, table) for name, table in tables.items())
 
 
 def detailed_roles(players: DataFrame) -> DataFrame:
     """Players per stored position and detailed role, the most frequent role of each position first."""
-    counts = summarise(players, "position", "position_detail", players="count(*)")
-    order = "PARTITION BY position ORDER BY players DESC, position_detail NULLS LAST"
-    return project(counts, "*", frequency_rank=f"row_number() OVER ({order})")
+    counts = players.groupBy("position", "position_detail").agg(F.count("*").alias("players"))
+    by_frequency = Window.partitionBy("position").orderBy(F.desc("players"), F.asc_nulls_last("position_detail"))
+    return counts.withColumn("frequency_rank", F.row_number().over(by_frequency))
 
 
 def populations(scores_of_all_ages: DataFrame) -> DataFrame:
     """Per competition: how many rows there are, how many are young, enriched and scored, and the spread of scores."""
-    return summarise(
-        derive(scores_of_all_ages, score=f"IF({IS_YOUNG}, score, NULL)"),
-        "competition",
-        fact_rows="count(*)",
-        players="count(DISTINCT player_id)",
-        young_rows=f"count_if({IS_YOUNG})",
-        enriched_rows=f"count_if({HAS_XG})",
-        scored_rows="count(score)",
-        min_score="min(score)",
-        max_score="max(score)",
-        mean_score="avg(score)",
+    flags = {"young": is_young(), "enriched": has_xg(), "score": F.when(is_young(), F.col("score"))}
+    # Counting players straight after the join on their id would keep Spark from splitting a hot player there.
+    rows = materialize(scores_of_all_ages.withColumns(flags).select("competition", "player_id", *flags))
+    return rows.groupBy("competition").agg(
+        F.count("*").alias("fact_rows"),
+        F.count_distinct("player_id").alias("players"),
+        F.count_if("young").alias("young_rows"),
+        F.count_if("enriched").alias("enriched_rows"),
+        F.count("score").alias("scored_rows"),
+        F.min("score").alias("min_score"),
+        F.max("score").alias("max_score"),
+        F.avg("score").alias("mean_score"),
     )
 
 
 def statistics_of(names: DataFrame, players: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per statistic of every fact of the players whose ``player_name`` is in ``names``."""
     wanted = having_key(players, names, "player_name").select("player_id", "player_name")
-    fields = facts.join(wanted, "player_id").unpivot(
-        ["stat_id", "player_id", "player_name"], None, "field", "field_value"
+    return (
+        facts.join(wanted, "player_id")
+        .unpivot(["stat_id", "player_id", "player_name"], None, "field", "field_value")
+        .select("stat_id", "field", "player_id", "player_name", "field_value")
     )
-    return fields.selectExpr("stat_id", "field", "player_id", "player_name", "field_value")

@@ -1,22 +1,25 @@
 """Does last season's score say anything about this season's playing time?"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.domain import EXPECTED_GOALS, IS_YOUNG, OUTFIELD_POSITIONS
-from touchline.functions.expressions import round_half_even, round_half_up
-from touchline.operators.frames import derive, local_frame, materialize_all, project, summarise
+from touchline.domain import EXPECTED_GOALS, OUTFIELD_POSITIONS
+from touchline.functions.expressions import round_half_even
+from touchline.functions.populations import is_young
+from touchline.operators.cleaning import ensure_columns
+from touchline.operators.frames import local_frame, materialize_all
 from touchline.operators.joins import lookup
 from touchline.operators.metrics import minutes_share, with_metrics
 from touchline.operators.name_join import similar_names
 from touchline.operators.ranking import first_per_key
 from touchline.operators.scorecard import Scorecard
-from touchline.operators.scoring import AGE_BONUS, ROLE_MINUTES, reliability, scored_only, with_role
+from touchline.operators.scoring import by_age, has_role_minutes, reliability, role_columns, scored_only
 from touchline.operators.statistics import fit_plane, name_pairs, rank_correlation, stack_pairs
 
 # The name ratio from which two seasons' rows are taken to be one player.
 SAME_PLAYER_RATIO = 85
 # The backtest trusts every age after the same minutes.
-RELIABILITY_DIVISOR = "3000D"
+RELIABILITY_DIVISOR = 3000.0
 # Rows under which a result is flagged as fragile, and under which a position or a regression gets none.
 SMALL_SAMPLE = 15
 FEWEST_ROWS = 10
@@ -38,29 +41,27 @@ REVERSION_PAIRS = (("score", "delta_min_pct"), ("prior_min_pct", "delta_min_pct"
 
 def score_prior_season(season: DataFrame, scorecard: Scorecard) -> DataFrame:
     """Score the young players of a flat season. It has no team points or expected goals, so there is no club term."""
-    totals = project(season, "*", points_per_match="0D", **dict.fromkeys(EXPECTED_GOALS, "double(NULL)"))
-    roles = with_role(
-        with_metrics(totals, round_half_even).where(IS_YOUNG),
-        defence="tackles_p90 + interceptions_p90",
-        attack="(goals_p90 + assists_p90)",
-    )
-    raw = derive(
-        project(roles, "*", age_bonus=AGE_BONUS),
-        raw_score=f"IF(minutes >= {ROLE_MINUTES}, {round_half_even(scorecard.total(), 1)}, NULL)",
-    )
-    scores = derive(raw, score=round_half_even(f"raw_score * {reliability(RELIABILITY_DIVISOR)}", 1))
-    return scored_only(scores).selectExpr(
-        "row_id", "player_name", "position", "role_code", "age", "minutes", "min_pct", "raw_score", "score"
+    totals = ensure_columns(season, dict.fromkeys(EXPECTED_GOALS, "DOUBLE")).withColumn("points_per_match", F.lit(0.0))
+    defence, attack = F.col("tackles_p90") + F.col("interceptions_p90"), F.col("goals_p90") + F.col("assists_p90")
+    scores = (
+        with_metrics(totals, round_half_even)
+        .where(is_young())
+        .withColumns({**role_columns(defence, attack), "age_bonus": by_age("bonus")})
+        .withColumn("raw_score", F.when(has_role_minutes(), round_half_even(scorecard.total(), 1)))
+        .withColumn("score", round_half_even(F.col("raw_score") * reliability(RELIABILITY_DIVISOR), 1))
     )
+    shown = ("row_id", "player_name", "position", "role_code", "age", "minutes", "min_pct", "raw_score", "score")
+    return scored_only(scores).select(*shown)
 
 
 def _stored_names(facts: DataFrame, players: DataFrame) -> DataFrame:
     """Per lower-cased name (``match``), its first spelling in the facts and that spelling's mean playing-time share."""
-    rows = facts.join(players.where("player_name IS NOT NULL"), "player_id")
-    spellings = summarise(
-        rows, "player_name", first_stat_id="min(stat_id)", share=f"avg({minutes_share(round_half_even)})"
+    spellings = (
+        facts.join(players.where("player_name IS NOT NULL"), "player_id")
+        .groupBy(F.col("player_name").alias("matched_name"))
+        .agg(F.min("stat_id").alias("first_stat_id"), F.avg(minutes_share(round_half_even)).alias("share"))
+        .withColumn("match", F.lower("matched_name"))
     )
-    spellings = project(spellings, "first_stat_id", "share", matched_name="player_name", match="lower(player_name)")
     return first_per_key(spellings, ["match"], "first_stat_id")
 
 
@@ -69,48 +70,43 @@ def link_to_stored_season(prior_scores: DataFrame, facts: DataFrame, players: Da
 
     Most names recur unchanged and are settled by equality. Only the others enter the similarity join.
     """
-    prior = project(prior_scores, "*", name="lower(player_name)")
+    prior = prior_scores.withColumn("name", F.lower("player_name"))
     prior, stored = materialize_all(prior, _stored_names(facts, players))
-    same = project(stored, "*", name="match", name_ratio="100D")
-    respelt = prior.select("name").where("name IS NOT NULL").distinct().join(same, "name", "left_anti")
-    near = similar_names(respelt, stored.select("match"), SAME_PLAYER_RATIO).join(stored, "match")
-    best = same.unionByName(first_per_key(near, ["name"], "-name_ratio, first_stat_id"))
-    return lookup(prior, best, "name", spread_by="row_id").drop("name", "match", "first_stat_id")
+    same = stored.withColumns({"name": F.col("match"), "name_ratio": F.lit(100.0)})
+    respelt = lookup(prior, same, "name", spread_by="row_id").where("name IS NOT NULL AND match IS NULL")
+    near = similar_names(respelt.select("name").distinct(), stored.select("match"), SAME_PLAYER_RATIO)
+    nearest = first_per_key(near.join(stored, "match"), ["name"], -F.col("name_ratio"), "first_stat_id")
+    return lookup(prior, same.unionByName(nearest), "name", spread_by="row_id").drop("name", "match", "first_stat_id")
 
 
 def build_panel(linked: DataFrame) -> DataFrame:
     """The linked rows with both seasons' shares and their difference, rounded so that equal changes tie."""
-    panel = derive(
-        linked.where("share IS NOT NULL"),
-        prior_min_pct="min_pct",
-        next_min_pct=round_half_up("share", 6),
-        delta_min_pct=round_half_up("share - min_pct", 6),
-    )
-    return panel.selectExpr(*PANEL_COLUMNS)
+    before, after = F.col("min_pct"), F.col("share")
+    shares = {"prior_min_pct": before, "next_min_pct": F.round(after, 6), "delta_min_pct": F.round(after - before, 6)}
+    return linked.where(after.isNotNull()).withColumns(shares).select(*PANEL_COLUMNS)
 
 
 def _in_scopes(rows: DataFrame) -> DataFrame:
-    return project(rows, "*", scope="explode(array('ALL', position))")
+    return rows.withColumn("scope", F.explode(F.array(F.lit("ALL"), "position")))
 
 
-def _per_scope(figures: DataFrame) -> DataFrame:
-    return local_frame(
-        figures.sparkSession, [(scope,) for scope in SCOPES], "scope STRING"
-    ).join(figures, "scope", "left")
+def _per_scope(figures: DataFrame, *counts: str) -> DataFrame:
+    """Every scope beside its ``figures``. One without rows has ``counts`` of 0."""
+    scopes = local_frame(figures.sparkSession, [(scope,) for scope in SCOPES], "scope STRING")
+    return scopes.join(figures, "scope", "left").fillna(0, list(counts))
 
 
 def backtest_summary(linked: DataFrame) -> DataFrame:
     """Overall and per position: attrition, and how the score correlates with the change in playing-time share."""
-    points = project(_in_scopes(build_panel(linked)), "scope", x="score", y="delta_min_pct")
-    correlations = rank_correlation(points, "scope", fewest_rows=f"IF(scope = 'ALL', 3, {FEWEST_ROWS})")
-    counts = summarise(_in_scopes(linked), "scope", scored_rows="count(*)", panel_rows="count(share)")
-    summary = derive(
-        _per_scope(counts).fillna(0).join(correlations, "scope", "left"),
-        attrition="1D - try_divide(panel_rows, scored_rows)",
-        small_sample=f"panel_rows < {SMALL_SAMPLE}",
-    )
-    return summary.selectExpr(
-        "scope", "scored_rows", "panel_rows", "attrition", "small_sample", "spearman_r", "p_value", "slope", "intercept"
+    points = _in_scopes(build_panel(linked)).selectExpr("scope", "score AS x", "delta_min_pct AS y")
+    correlations = rank_correlation(points, "scope", F.when(F.col("scope") == "ALL", 3).otherwise(FEWEST_ROWS))
+    per_scope = _in_scopes(linked).groupBy("scope")
+    counts = per_scope.agg(F.count("*").alias("scored_rows"), F.count("share").alias("panel_rows"))
+    return (
+        _per_scope(counts, "scored_rows", "panel_rows")
+        .withColumn("attrition", 1 - F.try_divide("panel_rows", "scored_rows"))
+        .withColumn("small_sample", F.col("panel_rows") < SMALL_SAMPLE)
+        .join(correlations.select("scope", "spearman_r", "p_value", "slope", "intercept"), "scope", "left")
     )
 
 
@@ -119,36 +115,28 @@ def found_and_lost(linked: DataFrame) -> DataFrame:
 
     ``welch_t`` is their difference in standard errors. Beyond about 2, the panel is no fair sample of the scored.
     """
-    moments = {
-        f"{side}_{name}": f"{aggregate}(score) FILTER (WHERE {condition})"
-        for name, aggregate in (("rows", "count"), ("mean_score", "avg"), ("variance", "var_samp"))
-        for side, condition in (("panel", "share IS NOT NULL"), ("lost", "share IS NULL"))
-    }
-    error = "sqrt(try_divide(panel_variance, panel_rows) + try_divide(lost_variance, lost_rows))"
-    return project(
-        _per_scope(summarise(_in_scopes(linked), "scope", **moments)).fillna(0, ["panel_rows", "lost_rows"]),
-        "* EXCEPT (panel_variance, lost_variance)",
-        welch_t=f"try_divide(panel_mean_score - lost_mean_score, {error})",
+    found, lost = F.when(F.isnotnull("share"), F.col("score")), F.when(F.isnull("share"), F.col("score"))
+    error = F.sqrt(F.try_divide(F.var_samp(found), F.count(found)) + F.try_divide(F.var_samp(lost), F.count(lost)))
+    per_scope = _in_scopes(linked).groupBy("scope")
+    figures = per_scope.agg(
+        F.count(found).alias("panel_rows"),
+        F.count(lost).alias("lost_rows"),
+        F.avg(found).alias("panel_mean_score"),
+        F.avg(lost).alias("lost_mean_score"),
+        F.try_divide(F.avg(found) - F.avg(lost), error).alias("welch_t"),
     )
+    return _per_scope(figures, "panel_rows", "lost_rows")
 
 
 def mean_reversion(panel: DataFrame) -> DataFrame:
     """Rank correlations that tell a real signal from the fact that a high share can only fall."""
     correlations = rank_correlation(stack_pairs(panel, REVERSION_PAIRS), "pair")
-    return name_pairs(correlations, REVERSION_PAIRS, "x_name", "y_name").selectExpr(
-        "x_name", "y_name", "coalesce(row_count, 0) AS panel_rows", "spearman_r", "p_value"
-    )
+    listed = name_pairs(correlations, REVERSION_PAIRS, "x_name", "y_name")
+    return listed.select("x_name", "y_name", F.zeroifnull("row_count").alias("panel_rows"), "spearman_r", "p_value")
 
 
 def next_share_model(panel: DataFrame) -> DataFrame:
     """Overall and per position, next season's share regressed on the score and on the starting share."""
     fits = fit_plane(_in_scopes(panel), "scope", "next_min_pct", "score", "prior_min_pct", FEWEST_ROWS)
-    return _per_scope(fits).selectExpr(
-        "scope",
-        "coalesce(row_count, 0) AS panel_rows",
-        "intercept",
-        "first_coef AS score_coef",
-        "second_coef AS prior_coef",
-        "r_squared",
-        "rmse",
-    )
+    names = {"row_count": "panel_rows", "first_coef": "score_coef", "second_coef": "prior_coef"}
+    return _per_scope(fits.withColumnsRenamed(names), "panel_rows")

@@ -12,21 +12,15 @@ with the tables and not with their product, and may miss a weak best match.
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from touchline.functions.expressions import literal, round_half_up
+from touchline.functions.expressions import first_label, record, sum_or_zero
 from touchline.functions.match_tiles import CLUB_WEIGHT, NAME_WEIGHT, SCORE_DECIMALS, WINNER_SCHEMA, tile_winners
 from touchline.functions.names import folded, letter_runs
 from touchline.functions.similarity import Comparison, similarity
-from touchline.operators.frames import (
-    derive,
-    materialize_all,
-    materialize_for_join,
-    materialize_measured,
-    project,
-    summarise,
-)
-from touchline.operators.joins import lookup
+from touchline.operators.frames import materialize_all, materialize_for_join, materialize_measured
+from touchline.operators.joins import every_part, lookup, one_part
 from touchline.operators.name_join import similar_names
 from touchline.reporting import Tally
 
@@ -47,8 +41,6 @@ TILES_PER_TASK = 64
 # Provider rows per bucket of ``likely_rows``. Each row has about six keys, so a bucket holds about six times this.
 ROWS_PER_BUCKET = 256
 
-_BEST = {"match_score": "max(match_score)", "row_id": "min_by(row_id, struct(-match_score, row_id))"}
-
 
 class _Sides(NamedTuple):
     """Players and provider rows with their folded texts, materialised and counted."""
@@ -64,76 +56,78 @@ class _Sides(NamedTuple):
 
 
 def _fold_sides(players: DataFrame, snapshot: DataFrame) -> _Sides:
-    players = project(players, "*", name=folded("player_name"), club=folded("team_name"))
-    candidates = project(snapshot.where("player IS NOT NULL"), "*", match=folded("player"), match_club=folded("team"))
-    tallies = [Tally(side, rows="count(*)") for side in (players, candidates)]
+    players = players.withColumns({"name": folded("player_name"), "club": folded("team_name")})
+    named_rows = snapshot.where("player IS NOT NULL")
+    candidates = named_rows.withColumns({"match": folded("player"), "match_club": folded("team")})
+    tallies = [Tally(side, rows=F.count("*")) for side in (players, candidates)]
     stored = materialize_all(*(tally.rows for tally in tallies))
     return _Sides(*stored, *(tally.figures["rows"] for tally in tallies))
 
 
+def _best_per_probe(pairs: DataFrame, *others: Column) -> DataFrame:
+    """Scores are rounded before they are compared, so that equal ones tie and the lowest ``row_id`` wins."""
+    per_probe = pairs.withColumn("rounded", F.round("match_score", SCORE_DECIMALS)).groupBy("name", "club")
+    best_row = F.min_by("row_id", F.struct(-F.col("rounded"), "row_id"))
+    return per_probe.agg(F.max("rounded").alias("match_score"), best_row.alias("row_id"), *others)
+
+
 def _search_tiles(probes: DataFrame, candidates: DataFrame, tiles: int) -> DataFrame:
     """Cut each ``bucket`` into ``probe_parts`` by ``candidate_parts`` tiles, and return each probe's best row."""
-    probes = project(
-        probes,
-        "name",
-        "club",
-        "floor",
-        "bucket",
-        probe_part="pmod(hash(name, club), probe_parts)",
-        candidate_part="explode(sequence(0, candidate_parts - 1))",
+    probe_parts, candidate_parts = F.col("probe_parts"), F.col("candidate_parts")
+    tile = ("bucket", "probe_part", "candidate_part")
+    probes = (
+        probes.withColumn("probe_part", one_part(probe_parts, "name", "club"))
+        .withColumn("candidate_part", every_part(candidate_parts))
+        .select(*tile, "name", "club", "floor")
     )
-    candidates = project(
-        candidates,
-        "row_id",
-        "match",
-        "match_club",
-        "bucket",
-        probe_part="explode(sequence(0, probe_parts - 1))",
-        candidate_part="pmod(hash(row_id), candidate_parts)",
+    candidates = (
+        candidates.withColumn("candidate_part", one_part(candidate_parts, "row_id"))
+        .withColumn("probe_part", every_part(probe_parts))
+        .select(*tile, "row_id", "match", "match_club")
     )
     # Tiles are small in bytes and long to compute, so the number of tasks is not left to their size.
     tasks = max(min(tiles, probes.sparkSession.sparkContext.defaultParallelism), tiles // TILES_PER_TASK, 1)
-    tile = ("bucket", "probe_part", "candidate_part")
     left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (probes, candidates))
-    winners = left.cogroup(right).applyInArrow(tile_winners, WINNER_SCHEMA)
-    return summarise(derive(winners, match_score=round_half_up("match_score", SCORE_DECIMALS)), "name", "club", **_BEST)
+    return _best_per_probe(left.cogroup(right).applyInArrow(tile_winners, WINNER_SCHEMA))
 
 
 def _among_all_rows(probes: DataFrame, probe_count: int, sides: _Sides) -> DataFrame:
     probe_parts = max(math.ceil(probe_count / TILE_PROBES), 1)
     candidate_parts = max(math.ceil(sides.candidate_count / TILE_CANDIDATES), 1)
-    layout = {"bucket": "0L", "probe_parts": literal(probe_parts), "candidate_parts": literal(candidate_parts)}
-    probes, candidates = project(probes, "*", **layout), project(sides.candidates, "*", **layout)
+    layout = {"bucket": F.lit(0), "probe_parts": F.lit(probe_parts), "candidate_parts": F.lit(candidate_parts)}
+    probes, candidates = probes.withColumns(layout), sides.candidates.withColumns(layout)
     return _search_tiles(probes, candidates, probe_parts * candidate_parts)
 
 
 def _among_near_names(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each probe's best row among those with a near name, if any, and whether that is proven to be the best of all."""
-    spellings = summarise(candidates, "match", crowded=f"count(*) > {CROWD}")
-    near = lookup(probes, similar_names(probes.select("name").distinct(), spellings, NEAR_NAME), "name", "club")
-    pairs = lookup(derive(near, match="IF(crowded, NULL, match)"), candidates, "match", spread_by="name, club")
-    pairs = pairs.withColumn("club_ratio", similarity(Comparison.partial_ratio, "club", "match_club"))
-    score = f"name_ratio * {literal(NAME_WEIGHT)} + club_ratio * {literal(CLUB_WEIGHT)}"
-    settled = f"(max(match_score) > {literal(SETTLED_ABOVE)} AND NOT any(crowded)) IS TRUE"
-    scored = project(pairs, "*", match_score=round_half_up(score, SCORE_DECIMALS))
-    return summarise(scored, "name", "club", **_BEST, settled=settled)
+    spellings = candidates.groupBy("match").agg((F.count("*") > CROWD).alias("crowded"))
+    near_names = similar_names(probes.select("name").distinct(), spellings, NEAR_NAME)
+    near = lookup(probes, near_names, "name", spread_by="club")
+    uncrowded = near.withColumn("match", F.when(~F.col("crowded"), F.col("match")))
+    pairs = lookup(uncrowded, candidates, "match", spread_by=F.struct("name", "club"))
+
+    score = F.col("name_ratio") * NAME_WEIGHT + similarity(Comparison.partial_ratio, "club", "match_club") * CLUB_WEIGHT
+    best = _best_per_probe(pairs.withColumn("match_score", score), F.bool_or("crowded").alias("crowded"))
+    settled = (F.col("match_score") > SETTLED_ABOVE) & ~F.col("crowded")
+    return best.withColumn("settled", F.coalesce(settled, F.lit(False))).drop("crowded")
 
 
 def _exact_winners(sides: _Sides) -> DataFrame:
     if sides.player_count <= FEW_PLAYERS:
-        return _among_all_rows(project(sides.probes, "*", floor="0D"), sides.player_count, sides)
+        return _among_all_rows(sides.probes.withColumn("floor", F.lit(0.0)), sides.player_count, sides)
     near = _among_near_names(sides.probes, sides.candidates)
-    near, figures = materialize_measured(near, unsettled="count_if(NOT settled)")
-    unsettled = project(near.where("NOT settled"), "name", "club", floor="coalesce(match_score, 0D)")
+    near, figures = materialize_measured(near, unsettled=F.count_if(~F.col("settled")))
+    unsettled = near.where("NOT settled").select("name", "club", F.zeroifnull("match_score").alias("floor"))
     return near.where("settled").drop("settled").unionByName(_among_all_rows(unsettled, figures["unsettled"], sides))
 
 
 def _with_winners(players: DataFrame, winners: DataFrame) -> DataFrame:
     # As a field of a struct, a null club equals a null club.
-    probe = "struct(name, club)"
-    winners = project(winners.where("match_score > 0"), *_BEST, probe=probe)
-    players = project(players, "* EXCEPT (name, club)", probe=probe)
-    return lookup(players, winners, "probe", spread_by="player_id").drop("probe")
+    probe = F.struct("name", "club")
+    winners = winners.where("match_score > 0").select(probe.alias("probe"), "row_id", "match_score")
+    matched = lookup(players.withColumn("probe", probe), winners, "probe", spread_by="player_id")
+    return matched.drop("probe", "name", "club")
 
 
 def closest_rows(players: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -144,21 +138,25 @@ def closest_rows(players: DataFrame, snapshot: DataFrame) -> DataFrame:
     sides = _fold_sides(players, snapshot)
     matched = _with_winners(sides.players, _exact_winners(sides)).fillna(0, ["match_score"])
     linked = lookup(matched, sides.candidates.drop("match", "match_club"), "row_id", spread_by="player_id")
-    bands = " ".join(f"WHEN match_score >= {lowest} THEN '{band}'" for band, lowest in BANDS.items())
-    return project(linked, "*", band=f"CASE {bands} END")
+    bands = {band: F.col("match_score") >= lowest for band, lowest in BANDS.items()}
+    return linked.withColumn("band", first_label(bands))
 
 
 def _in_buckets(rows: DataFrame, name: str, club: str, buckets: int) -> DataFrame:
     """Repeat each row for each word of its name, and for either end of a word with its club's longest word."""
-    worded = project(
-        rows,
-        "*",
-        words=f"coalesce(nullif({letter_runs(name)}, array()), array({name}))",
-        club_word=f"array_min(transform({letter_runs(club)}, word -> struct(-length(word), word))).word",
+
+    def buckets_of(word: Column) -> Column:
+        start, end = F.left(word, F.lit(3)), F.right(word, F.lit(3))
+        keys = (F.xxhash64(word), F.xxhash64("club_word", start), F.xxhash64(end, "club_word"))
+        return F.array(*(F.pmod(key, buckets) for key in keys))
+
+    words = F.coalesce(F.nullif(letter_runs(name), F.array()), F.array(name))
+    club_words = F.transform(letter_runs(club), lambda word: record(length=F.length(word), word=word))
+    return (
+        rows.withColumn("club_word", F.array_max(club_words)["word"])
+        .withColumn("bucket", F.explode(F.array_distinct(F.flatten(F.transform(words, buckets_of)))))
+        .drop("club_word")
     )
-    keys = "array(xxhash64(word), xxhash64(1, club_word, left(word, 3)), xxhash64(2, club_word, right(word, 3)))"
-    numbers = f"transform(flatten(transform(words, word -> {keys})), key -> pmod(key, {buckets}))"
-    return project(worded, *rows.columns, bucket=f"explode(array_distinct({numbers}))")
 
 
 def likely_rows(players: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -169,17 +167,15 @@ def likely_rows(players: DataFrame, snapshot: DataFrame) -> DataFrame:
     """
     sides = _fold_sides(players, snapshot.select("row_id", "player", "team"))
     buckets = sides.candidate_count // ROWS_PER_BUCKET + 1
-    probes = project(_in_buckets(sides.probes, "name", "club", buckets), "*", floor="0D")
+    probes = _in_buckets(sides.probes, "name", "club", buckets).withColumn("floor", F.lit(0.0))
     candidates = _in_buckets(sides.candidates, "match", "match_club", buckets)
 
-    members = project(probes, "bucket", is_probe="true").union(project(candidates, "bucket", is_probe="false"))
-    layout = summarise(
-        members,
-        "bucket",
-        probe_parts=f"int(ceil(count_if(is_probe) / {TILE_PROBES}))",
-        candidate_parts=f"int(ceil(count_if(NOT is_probe) / {TILE_CANDIDATES}))",
+    members = probes.unionByName(candidates, allowMissingColumns=True)
+    layout = members.groupBy("bucket").agg(
+        F.ceil(F.count("name") / TILE_PROBES).alias("probe_parts"),
+        F.ceil(F.count("match") / TILE_CANDIDATES).alias("candidate_parts"),
     )
-    tiles = "bigint(probe_parts) * candidate_parts"
-    layout, figures = materialize_for_join(layout.where(f"{tiles} > 0"), tiles=f"coalesce(sum({tiles}), 0)")
+    tiles = F.col("probe_parts") * F.col("candidate_parts")
+    layout, figures = materialize_for_join(layout.where(tiles > 0), tiles=sum_or_zero(tiles))
     winners = _search_tiles(probes.join(layout, "bucket"), candidates.join(layout, "bucket"), figures["tiles"])
     return _with_winners(sides.players, winners)

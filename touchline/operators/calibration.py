@@ -1,11 +1,12 @@
 """Keeping the score honest: its caps against the season's players, and what each choice does to the ranking."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from touchline.functions.expressions import array_of, literal, record, round_half_up
-from touchline.operators.frames import collect_at_most, derive, local_frame, project, summarise
+from touchline.functions.expressions import first_label, named, record
+from touchline.operators.frames import collect_at_most, local_frame
 from touchline.operators.ranking import rank_each
-from touchline.operators.scorecard import MAX_TERMS, Scorecard, rows_per_term
+from touchline.operators.scorecard import MAX_TERMS, Scorecard
 from touchline.operators.scoring import (
     OLDER,
     contributions,
@@ -26,127 +27,104 @@ VARIANTS = {"no_reliability": "club_factor", "no_club": "reliability"}
 
 def tuned_values(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
     """``term_id``, ``cap`` and ``metric_value`` for each scored row and tuned term of its role."""
-    rows = rows_per_term(
-        scored, scorecard.tuned_terms, lambda t: {"cap": f"double({literal(t.cap)})", "metric_value": t.value}
-    )
-    return rows.selectExpr("term_id", "cap", "metric_value")
+    return scorecard.tuned().rows_per_term(scored).select("term.term_id", "term.cap", "metric_value")
 
 
 def per_tuned_term(figures: DataFrame, scorecard: Scorecard) -> DataFrame:
     """Every tuned term beside its row of ``figures``, if it has one."""
-    settings = [(term.term_id, term.role_code, term.metric, term.cap) for term in scorecard.tuned_terms]
+    settings = [(term.term_id, term.role_code, term.metric, term.cap) for term in scorecard.tuned().terms]
     terms = local_frame(figures.sparkSession, settings, "term_id BIGINT, role_code STRING, metric STRING, cap DOUBLE")
     return terms.join(figures, "term_id", "left")
 
 
 def cap_statistics(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
     """Range and exact 95th percentile of each tuned metric. Rates have two decimals, so counts per value suffice."""
-    histogram = summarise(tuned_values(scored, scorecard), "term_id", "cap", "metric_value", players="count(*)")
-    figures = summarise(
-        histogram,
-        "term_id",
-        value_count="sum(players)",
-        lowest="min(metric_value)",
-        highest="max(metric_value)",
-        p95=f"percentile(metric_value, {literal(CAP_QUANTILE)}, players)",
-        at_cap="sum(IF(metric_value >= cap, players, 0))",
+    value, players = F.col("metric_value"), F.col("count")
+    histogram = tuned_values(scored, scorecard).groupBy("term_id", "cap", value).count()
+    figures = histogram.groupBy("term_id").agg(
+        F.sum(players).alias("value_count"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+        F.percentile(value, CAP_QUANTILE, players).alias("p95"),
+        F.sum(F.when(value >= F.col("cap"), players)).alias("at_cap"),
     )
     return per_tuned_term(figures, scorecard).fillna(0, ["value_count", "at_cap"])
 
 
 def cap_estimates(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
     """The 95th percentile of each tuned metric from a mergeable sketch, in a single aggregation."""
-    figures = summarise(
-        tuned_values(scored, scorecard),
-        "term_id",
-        value_count="count(*)",
-        p95_estimate=f"percentile_approx(metric_value, {literal(CAP_QUANTILE)}, {SKETCH_ACCURACY})",
-    )
+    estimate = F.percentile_approx("metric_value", CAP_QUANTILE, SKETCH_ACCURACY)
+    per_term = tuned_values(scored, scorecard).groupBy("term_id")
+    figures = per_term.agg(F.count("*").alias("value_count"), estimate.alias("p95_estimate"))
     return per_tuned_term(figures, scorecard).drop("cap").fillna(0, ["value_count"])
 
 
 def recalibrate(scored: DataFrame, scorecard: Scorecard) -> Scorecard:
     """The scorecard with each tuned cap at its 95th percentile, to one decimal, wherever that is positive."""
     # The first rounding removes interpolation noise that would tip a value such as 2.25 downwards.
-    caps = project(cap_statistics(scored, scorecard), "term_id", new_cap=round_half_up(round_half_up("p95", 6), 1))
+    caps = cap_statistics(scored, scorecard).select("term_id", F.round(F.round("p95", 6), 1).alias("new_cap"))
     return scorecard.with_caps(dict(collect_at_most(caps.where("new_cap > 0"), MAX_TERMS, "caps")))
 
 
+def term_yields(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
+    """Per term, the share of its points that the role's players earn, beside the mean raw score of the role."""
+    return (
+        contributions(scored, scorecard)
+        .groupBy("term_id", "role_code", "metric", "max_points")
+        .agg(F.count("*").alias("scored_rows"), F.avg("points").alias("mean_points"))
+        .withColumn("earned_share", F.try_divide("mean_points", "max_points"))
+        .withColumn("role_points", F.sum("mean_points").over(Window.partitionBy("role_code")))
+    )
+
+
 def shift_without_coefficients(scored: DataFrame) -> DataFrame:
     """Two rows per scored row: its score and rank without the reliability, and without the club factor."""
-    variants = project(
-        scored, "stat_id", "age", "score", **{name: final_score(kept) for name, kept in VARIANTS.items()}
-    )
-    ranked = rank_each(variants, {"overall_rank": "score", **{f"{name}_rank": name for name in VARIANTS}})
-    entries = (record(variant=literal(name), variant_score=name, variant_rank=f"{name}_rank") for name in VARIANTS)
-    return project(
-        ranked.selectExpr("*", f"inline({array_of(entries)})"),
-        "stat_id",
-        "variant",
-        "age",
-        "score",
-        "overall_rank",
-        "variant_score",
-        "variant_rank",
-        places_gained="overall_rank - variant_rank",
+    variants = {name: final_score(kept) for name, kept in VARIANTS.items()}
+    ranks = {"overall_rank": "score"} | {f"{name}_rank": name for name in VARIANTS}
+    entries = [
+        record(variant=F.lit(name), variant_score=F.col(name), variant_rank=F.col(f"{name}_rank")) for name in VARIANTS
+    ]
+    return (
+        rank_each(scored.select("stat_id", "age", "score", *named(variants)), ranks)
+        .select("*", F.inline(F.array(*entries)))
+        .select("stat_id", "variant", "age", "score", "overall_rank", "variant_score", "variant_rank")
+        .withColumn("places_gained", F.col("overall_rank") - F.col("variant_rank"))
     )
 
 
 def shift_by_age(scored: DataFrame) -> DataFrame:
     """Per age, the places gained by being trusted sooner than if every age needed an adult's minutes."""
-    flat = project(scored, "*", flat_reliability=reliability(literal(OLDER.minutes_divisor)))
-    shown = ("stat_id", "age", "score", "reliability", "flat_reliability")
-    both = project(flat, *shown, flat_score=final_score("flat_reliability", "club_factor"))
-    return summarise(
-        rank_each(both, {"overall_rank": "score", "flat_rank": "flat_score"}),
-        "age",
-        scored_rows="count(*)",
-        mean_reliability="avg(reliability)",
-        mean_flat_reliability="avg(flat_reliability)",
-        mean_places_gained="avg(flat_rank - overall_rank)",
-        most_places_gained="max(flat_rank - overall_rank)",
-    )
-
-
-def term_yields(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
-    """Per term, the share of its points that the role's players earn, beside the mean raw score of the role."""
-    terms = summarise(
-        contributions(scored, scorecard),
-        "term_id",
-        "role_code",
-        "metric",
-        "max_points",
-        scored_rows="count(*)",
-        mean_points="avg(points)",
+    both = (
+        scored.withColumn("flat_reliability", reliability(OLDER.minutes_divisor))
+        .withColumn("flat_score", final_score("flat_reliability", "club_factor"))
+        .select("stat_id", "age", "score", "reliability", "flat_score", "flat_reliability")
     )
-    return project(
-        terms,
-        "*",
-        earned_share="try_divide(mean_points, max_points)",
-        role_points="sum(mean_points) OVER (PARTITION BY role_code)",
+    ranked = rank_each(both, {"overall_rank": "score", "flat_rank": "flat_score"})
+    gained = F.col("flat_rank") - F.col("overall_rank")
+    return ranked.groupBy("age").agg(
+        F.count("*").alias("scored_rows"),
+        F.avg("reliability").alias("mean_reliability"),
+        F.avg("flat_reliability").alias("mean_flat_reliability"),
+        F.avg(gained).alias("mean_places_gained"),
+        F.max(gained).alias("most_places_gained"),
     )
 
 
 def shift_under(scored: DataFrame, other: Scorecard) -> DataFrame:
     """Each scored row's score and rank beside those that the ``other`` scorecard gives it."""
     rescored = with_scores(scored.withColumnRenamed("score", "old_score"), other)
-    both = project(rescored, "stat_id", "role_code", score="old_score", new_score="score")
-    return project(
-        rank_each(both, {"overall_rank": "score", "new_rank": "new_score"}),
-        "stat_id",
-        "role_code",
-        "score",
-        "overall_rank",
-        "new_score",
-        "new_rank",
-        places_gained="overall_rank - new_rank",
+    both = rescored.selectExpr("stat_id", "role_code", "old_score AS score", "score AS new_score")
+    return (
+        rank_each(both, {"overall_rank": "score", "new_rank": "new_score"})
+        .select("stat_id", "role_code", "score", "overall_rank", "new_score", "new_rank")
+        .withColumn("places_gained", F.col("overall_rank") - F.col("new_rank"))
     )
 
 
 def warehouse_drift(scores: DataFrame, scorecard: Scorecard) -> DataFrame:
     """The rows whose score, or place within their position, differs between the view and the warehouse mart."""
-    both = with_warehouse_scores(scores.withColumnRenamed("score", "view_score"), scorecard)
-    both = project(both, "stat_id", "player_name", "position", "view_score", mart_score="score")
+    rescored = with_warehouse_scores(scores.withColumnRenamed("score", "view_score"), scorecard)
+    both = rescored.select("stat_id", "player_name", "position", "view_score", F.col("score").alias("mart_score"))
     ranked = rank_each(both, {"view_rank": "view_score", "mart_rank": "mart_score"}, by=["position"])
-    cause = "CASE WHEN NOT view_score <=> mart_score THEN 'score' WHEN view_rank <> mart_rank THEN 'displaced' END"
-    return derive(ranked, cause=cause).where("cause IS NOT NULL")
+    causes = {"score": ~F.equal_null("view_score", "mart_score"), "displaced": ~F.equal_null("view_rank", "mart_rank")}
+    return ranked.withColumn("cause", first_label(causes)).where("cause IS NOT NULL")

@@ -1,17 +1,16 @@
 """The player cards of the web showcase: peer percentiles, the six statistics of each role, and browsing."""
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from touchline.domain import OUTFIELD_POSITIONS
-from touchline.functions.expressions import array_of, choose, literal, record, round_half_even, round_half_up
+from touchline.functions.expressions import cases, every_label, first_label, mapped, named, record, round_half_even
 from touchline.functions.fields import league_label
 from touchline.functions.names import slug
-from touchline.operators.frames import broadcast_if_small, derive, materialize, project, summarise
+from touchline.operators.frames import broadcast_if_small, materialize
 from touchline.operators.joins import lookup
 from touchline.operators.photos import with_photo_status
-from touchline.operators.ranking import BEST_FIRST, PERCENTILE, average_ranks, leaders, number_rows
+from touchline.operators.ranking import average_ranks, best_first, leaders, number_rows
 from touchline.operators.scorecard import DEFAULT_SHOT_ACCURACY
 from touchline.schemas import CARD
 
@@ -29,13 +28,6 @@ _ZERO_IF_MISSING = (
     "min_pct",
     "ppm",
 )
-# The metrics on which players are placed among their peers, with the value that stands in for a missing one.
-PEER_METRICS = {
-    **{metric: f"coalesce({metric}, 0D)" for metric in _ZERO_IF_MISSING},
-    "shot_accuracy": f"coalesce(shot_accuracy, {literal(DEFAULT_SHOT_ACCURACY)})",
-    "attack_p90": round_half_up("coalesce(goals_p90, 0D) + coalesce(assists_p90, 0D)", 2),
-    "defence_p90": round_half_up("coalesce(tackles_p90, 0D) + coalesce(interceptions_p90, 0D)", 2),
-}
 
 # The six statistics on each role's card, in order, and the showcase's label for each.
 CARD_METRICS = {
@@ -62,59 +54,65 @@ LABELS = {
     "crosses_p90": "Centres/90",
 }
 
-# The showcase's filters, its page size, and the folder from which it serves photos.
-FACETS = {"ALL": "true", **{position: f"pos = '{position}'" for position in OUTFIELD_POSITIONS}, "U19": "age <= 19"}
+# The percentile from which each band starts.
+BANDS = {"high": 70, "middle": 40, "low": 0}
+# The showcase's page size, and the folder from which it serves photos.
 CARDS_PER_PAGE = 6
 PHOTO_FOLDER = "data/photos/"
 
-_DISPLAY = choose(
-    "metric",
-    {
-        "min_pct": "format_string('%.1f%%', metric_value)",
-        "shot_accuracy": "format_string('%.0f%%', rint(metric_value * 100D))",
-    },
-    otherwise="format_string('%.2f', metric_value)",
-)
-_BAND = "CASE WHEN percentile >= 70 THEN 'high' WHEN percentile >= 40 THEN 'middle' ELSE 'low' END"
-_CLUB_EFFECT = "CASE WHEN club_coef > 1.02D THEN 'bonus' WHEN club_coef < 0.98D THEN 'penalty' ELSE 'neutral' END"
-_SHOWN_FACTORS = {factor: round_half_even(factor, 2) for factor in ("reliability", "club_coef")}
 
-
-def _percentiles(values: DataFrame, metric: str) -> DataFrame:
-    """Each distinct ``metric_value`` of a role and metric with its percentile. Rates are rounded, so they are few."""
-    ranks = average_ranks(values, ["role_code", metric], "metric_value")
-    return project(ranks, "role_code", metric, "metric_value", percentile=PERCENTILE)
+def _peer_metrics() -> dict[str, Column]:
+    """The metrics on which players are placed among their peers, with a stand-in for each missing value."""
+    filled = {metric: F.zeroifnull(metric) for metric in _ZERO_IF_MISSING}
+    return filled | {
+        "shot_accuracy": F.coalesce("shot_accuracy", F.lit(DEFAULT_SHOT_ACCURACY)),
+        "attack_p90": F.round(filled["goals_p90"] + filled["assists_p90"], 2),
+        "defence_p90": F.round(filled["tackles_p90"] + filled["interceptions_p90"], 2),
+    }
 
 
 def peer_percentiles(scored: DataFrame) -> DataFrame:
-    """One row per scored row and peer metric, with its percentile among the players of the same role."""
-    filled = materialize(project(scored, "stat_id", "role_code", **PEER_METRICS))
+    """One row per scored row and peer metric, with its percentile among the players of the same role.
+
+    Rates are rounded, so their distinct values are few. Only those are ranked, and the rows look them up.
+    """
+    filled = materialize(scored.select("stat_id", "role_code", *named(_peer_metrics())))
     values = filled.unpivot(["stat_id", "role_code"], None, "metric", "metric_value")
-    percentiles = broadcast_if_small(_percentiles(values, "metric"))
+    percentiles = broadcast_if_small(average_ranks(values, ["role_code", "metric"], "metric_value"))
     placed = values.join(percentiles, ["role_code", "metric", "metric_value"], "left")
     return placed.select("stat_id", "metric", "role_code", "metric_value", "percentile")
 
 
-def _per_slot(describe: Callable[[str], str]) -> str:
-    """SQL for an array with ``describe(metric)`` for each slot on the card of the row's role."""
-    return choose("role_code", {role: array_of(map(describe, metrics)) for role, metrics in CARD_METRICS.items()})
+def _readings() -> Column:
+    """The array of the six values that the card of the row's role shows."""
+    values, role = _peer_metrics(), F.col("role_code")
+    return cases((role == code, F.array(*map(values.get, metrics))) for code, metrics in CARD_METRICS.items())
 
 
 def _slots(rows: DataFrame) -> DataFrame:
-    numbered = rows.selectExpr("stat_id", "role_code", "posexplode(readings) AS (index, metric_value)")
-    return project(numbered, "stat_id", "role_code", "metric_value", slot="index + 1")
+    numbered = rows.select("stat_id", "role_code", F.posexplode("readings").alias("slot", "metric_value"))
+    return numbered.withColumn("slot", F.col("slot") + 1)
 
 
 def _distinct_entries(rows: DataFrame) -> DataFrame:
     """How each distinct reading of a role and slot is shown, so that it is ranked and formatted only once."""
-    entries = project(_percentiles(_slots(rows), "slot"), "*", metric=f"element_at({_per_slot(literal)}, slot)")
-    labels = {metric: literal(label) for metric, label in LABELS.items()}
-    return project(entries, "*", label=choose("metric", labels), display=_DISPLAY, band=_BAND)
+    metric, value = F.col("metric"), F.col("metric_value")
+    display = (
+        F.when(metric == "min_pct", F.format_string("%.1f%%", value))
+        .when(metric == "shot_accuracy", F.format_string("%.0f%%", F.rint(value * 100)))
+        .otherwise(F.format_string("%.2f", value))
+    )
+    band = first_label({name: F.col("percentile") >= lowest for name, lowest in BANDS.items()})
+    return (
+        average_ranks(_slots(rows), ["role_code", "slot"], "metric_value")
+        .withColumn("metric", F.element_at(mapped("role_code", CARD_METRICS, "ARRAY<STRING>"), F.col("slot")))
+        .withColumns({"label": mapped(metric, LABELS), "display": display, "band": band})
+    )
 
 
 def card_entries(scored: DataFrame) -> DataFrame:
     """The six labelled and formatted statistics of each scored row."""
-    rows = materialize(project(scored, "stat_id", "role_code", readings=_per_slot(PEER_METRICS.get)))
+    rows = materialize(scored.select("stat_id", "role_code", _readings().alias("readings")))
     entries = broadcast_if_small(_distinct_entries(rows))
     shown = _slots(rows).join(entries, ["role_code", "slot", "metric_value"], "left")
     return shown.select("stat_id", "slot", "metric", "label", "display", "percentile", "band")
@@ -122,81 +120,76 @@ def card_entries(scored: DataFrame) -> DataFrame:
 
 def _with_stats(rows: DataFrame) -> DataFrame:
     """Turn ``readings`` into ``stats``. Each slot is looked up in place, so no card is taken apart and regrouped."""
+    entries = _distinct_entries(rows).select(
+        F.struct("role_code", "slot", "metric_value").alias("reading"),
+        record(l=F.col("label"), v=F.col("display"), p=F.col("percentile")).alias("entry"),
+    )
+    entries, role = broadcast_if_small(entries), F.col("role_code")
+    for slot in SLOTS:
+        reading = record(role_code=role, slot=F.lit(slot), metric_value=F.element_at("readings", slot))
+        rows = rows.join(entries.alias(f"slot{slot}"), reading == F.col(f"slot{slot}.reading"), "left")
+    return rows.withColumn("stats", F.array(*(f"slot{slot}.entry" for slot in SLOTS)))
 
-    def reading(slot: str, value: str) -> str:
-        return record(role_code="role_code", slot=slot, metric_value=value)
 
-    entry = record(l="label", v="display", p="percentile")
-    entries = broadcast_if_small(project(_distinct_entries(rows), reading=reading("slot", "metric_value"), entry=entry))
-    for slot in SLOTS:
-        rows = project(rows, "*", reading=reading(literal(slot), f"element_at(readings, {slot})"))
-        rows = project(rows.join(entries, "reading", "left"), "* EXCEPT (reading, entry)", **{f"entry{slot}": "entry"})
-    return project(rows, "*", stats=array_of(f"entry{slot}" for slot in SLOTS))
+def _with_shown_factors(scored: DataFrame) -> DataFrame:
+    return scored.withColumns({factor: round_half_even(F.col(factor), 2) for factor in ("reliability", "club_coef")})
 
 
 def player_cards(scored: DataFrame, photo_files: DataFrame) -> DataFrame:
     """One nested card per scored row, in rank order."""
-    face = {
-        "name": "player_name",
-        "age": "age",
-        "pos": "position",
-        "team": "team_name",
-        "league": league_label("competition"),
-        "score": "score",
-        "photo": f"IF(has_photo, concat({literal(PHOTO_FOLDER)}, file_name), NULL)",
-        "raw_score": "raw_score",
-        **_SHOWN_FACTORS,
-        "age_bonus": "age_bonus",
-    }
-    rows = with_photo_status(scored, photo_files)
-    faces = materialize(project(rows, "stat_id", "role_code", **face, readings=_per_slot(PEER_METRICS.get)))
-    cards = _with_stats(faces).selectExpr("stat_id", *face, "stats")
-    return number_rows(cards, BEST_FIRST, "rank").selectExpr(*CARD)
+    face = [field for field in CARD if field not in ("rank", "stats")]
+    photo = F.when(F.col("has_photo"), F.concat(F.lit(PHOTO_FOLDER), "file_name"))
+    faces = (
+        with_photo_status(_with_shown_factors(scored), photo_files)
+        .withColumns({"league": league_label("competition"), "photo": photo, "readings": _readings()})
+        .withColumnsRenamed({"player_name": "name", "position": "pos", "team_name": "team"})
+        .select("stat_id", "role_code", "readings", *face)
+    )
+    cards = _with_stats(materialize(faces)).select("stat_id", *face, "stats")
+    return number_rows(cards, best_first(), "rank").select(*CARD)
 
 
 def explanations(scored: DataFrame) -> DataFrame:
     """What the card says about each factor: bonus, penalty or neutral for the club, and the small-sample discount."""
-    shown = derive(scored, **_SHOWN_FACTORS)
-    return project(
-        shown,
-        "stat_id",
-        "player_name",
-        "raw_score",
-        "reliability",
-        "club_coef",
-        "club_factor",
-        "score",
-        club_effect=_CLUB_EFFECT,
-        club_pct="IF(club_effect = 'neutral', 0, int(rint(abs(club_coef - 1D) * 100D)))",
-        discount_pct="IF(reliability >= 0.99D, 0, int(rint((1D - reliability) * 100D)))",
-    )
+
+    def percent_from_one(factor: Column) -> Column:
+        return F.rint(F.abs(factor - 1) * 100).cast("INT")
+
+    club_coef, reliability = F.col("club_coef"), F.col("reliability")
+    club_effect = first_label({"bonus": club_coef > 1.02, "penalty": club_coef < 0.98}, otherwise="neutral")
+    effects = {
+        "club_effect": club_effect,
+        "club_pct": F.when(club_effect == "neutral", 0).otherwise(percent_from_one(club_coef)),
+        "discount_pct": F.when(reliability >= 0.99, 0).otherwise(percent_from_one(reliability)),
+    }
+    shown = ("stat_id", "player_name", "raw_score", "reliability", "club_coef", "club_factor", "score")
+    return _with_shown_factors(scored).select(*shown, *named(effects))
 
 
 def card_addresses(scored: DataFrame) -> DataFrame:
     """The slug of each named card, and the card that it opens: the best-ranked one among namesakes."""
-    named_cards = scored.selectExpr("stat_id", "player_name", "score").where("player_name IS NOT NULL")
-    cards = materialize(project(named_cards, "*", slug=slug("player_name")))
-    pages = summarise(
-        cards, "slug", opens_stat_id="min_by(stat_id, struct(-score, stat_id))", cards_with_slug="count(*)"
+    named_cards = scored.select("stat_id", "player_name", "score").where("player_name IS NOT NULL")
+    cards = materialize(named_cards.withColumn("slug", slug("player_name")))
+    pages = cards.groupBy("slug").agg(
+        F.min_by("stat_id", F.struct(-F.col("score"), "stat_id")).alias("opens_stat_id"),
+        F.count("*").alias("cards_with_slug"),
     )
-    return project(
-        lookup(cards, pages, "slug", spread_by="stat_id"),
-        "stat_id",
-        "player_name",
-        "slug",
-        "opens_stat_id",
-        "cards_with_slug",
-        reachable="stat_id = opens_stat_id",
+    return (
+        lookup(cards, pages, "slug", spread_by="stat_id")
+        .select("stat_id", "player_name", "slug", "opens_stat_id", "cards_with_slug")
+        .withColumn("reachable", F.col("stat_id") == F.col("opens_stat_id"))
     )
 
 
-def first_pages(cards: DataFrame, pages: int, facets: Mapping[str, str] = FACETS) -> DataFrame:
-    """The first ``pages`` pages of each facet, with the number of cards that the facet has in all."""
-    memberships = array_of(f"IF({condition}, {literal(facet)}, NULL)" for facet, condition in facets.items())
-    members = derive(cards, facet=f"explode({memberships})").where("facet IS NOT NULL")
-    shown = leaders(members, ["facet"], ["rank"], pages * CARDS_PER_PAGE, "place")
-    shown = derive(shown, page_no=f"int((place - 1) DIV {CARDS_PER_PAGE} + 1)")
-    totals = summarise(members, "facet", facet_total="count(*)")
-    return shown.join(totals, "facet").selectExpr(
-        "facet", "place", "page_no", "rank", "name", "pos", "age", "score", "photo", "facet_total"
+def first_pages(cards: DataFrame, pages: int) -> DataFrame:
+    """The first ``pages`` pages of each of the showcase's filters, with the number of cards that it has in all."""
+    by_position = {position: F.col("pos") == position for position in OUTFIELD_POSITIONS}
+    facets = {"ALL": F.lit(True), **by_position, "U19": F.col("age") <= 19}
+    members = cards.withColumn("facet", F.explode(every_label(facets)))
+    totals = members.groupBy("facet").agg(F.count("*").alias("facet_total"))
+    return (
+        leaders(members, ["facet"], ["rank"], pages * CARDS_PER_PAGE, "place")
+        .withColumn("page_no", F.ceil(F.col("place") / CARDS_PER_PAGE).cast("INT"))
+        .join(totals, "facet")
+        .select("facet", "place", "page_no", "rank", "name", "pos", "age", "score", "photo", "facet_total")
     )

@@ -2,12 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from touchline.domain import EXPORT_CODES, IS_YOUNG
-from touchline.functions.expressions import one_of
+from touchline.domain import EXPORT_CODES
+from touchline.functions.expressions import all_of, first_label, named
 from touchline.functions.fields import age_in_years, nation_code, number, primary_position
-from touchline.operators.frames import project, summarise
+from touchline.functions.populations import is_young
 from touchline.schemas import Columns
 
 
@@ -18,11 +19,10 @@ class NumericCell(NamedTuple):
     sql_type: str
     zero_if_unreadable: bool
 
-    @property
-    def sql(self) -> str:
-        """The cell's typed value."""
-        parsed = number(self.cell, self.sql_type)
-        return f"coalesce({parsed}, 0)" if self.zero_if_unreadable else parsed
+    def value(self) -> Column:
+        """The cell as a number."""
+        parsed = number(F.col(self.cell), self.sql_type)
+        return F.zeroifnull(parsed) if self.zero_if_unreadable else parsed
 
 
 BIRTH_YEAR = NumericCell("born", "INT", True)
@@ -46,56 +46,53 @@ STATISTICS = {
     "points_per_match": NumericCell("ppm", "DOUBLE", False),
 }
 
-# What a line must meet to be kept, under the first reason for which it is otherwise dropped. The export repeats its
-# header every so often, and adds a total line for a player who had two or three clubs.
-LINE_REQUIREMENTS = {
-    "no_name": "player <> ''",
-    "header": "player <> 'Player'",
-    "multi_club_total": "squad IS NULL OR squad NOT IN ('2TM', '3TM')",
-    "other_league": one_of("comp", EXPORT_CODES),
-}
+
+def _reasons_to_drop() -> dict[str, Column]:
+    """The export repeats its header every so often, and adds a total line for a player who had two or three clubs."""
+    player, squad, comp = F.col("player"), F.col("squad"), F.col("comp")
+    return {
+        "no_name": player.isNull() | (player == ""),
+        "header": player == "Player",
+        "multi_club_total": squad.isNotNull() & squad.isin("2TM", "3TM"),
+        "other_league": comp.isNull() | ~comp.isin(*EXPORT_CODES),
+    }
 
 
 def clean_lines(export: DataFrame) -> DataFrame:
     """The typed player lines of the followed leagues, repeats included."""
-    kept = export.where(" AND ".join(f"({requirement})" for requirement in LINE_REQUIREMENTS.values()))
-    return project(
-        kept,
+    return export.where(all_of(~reason for reason in _reasons_to_drop().values())).select(
         "line_no",
-        player_name="player",
-        nation=nation_code("nation"),
-        position=primary_position("pos"),
-        team_name="nullif(squad, '')",
-        competition="comp",
-        age=age_in_years("age"),
-        birth_year=BIRTH_YEAR.sql,
-        **{name: cell.sql for name, cell in STATISTICS.items()},
+        F.col("player").alias("player_name"),
+        nation_code("nation").alias("nation"),
+        primary_position("pos").alias("position"),
+        F.nullif("squad", F.lit("")).alias("team_name"),
+        F.col("comp").alias("competition"),
+        age_in_years("age").alias("age"),
+        BIRTH_YEAR.value().alias("birth_year"),
+        *(cell.value().alias(name) for name, cell in STATISTICS.items()),
     )
 
 
 def line_outcomes(export: DataFrame) -> DataFrame:
     """Per competition, how many lines were kept and how many were dropped for each reason."""
-    reasons = " ".join(f"WHEN ({met}) IS NOT TRUE THEN '{reason}'" for reason, met in LINE_REQUIREMENTS.items())
-    outcome = f"CASE {reasons} ELSE 'kept' END"
-    lines = project(export, "line_no", comp="nullif(comp, '')", outcome=outcome, age=age_in_years("age"))
-    return summarise(
-        lines,
-        "comp",
-        "outcome",
-        line_count="count(*)",
-        young_lines=f"count_if({IS_YOUNG})",
-        first_line_no="min(line_no)",
+    outcome = first_label(_reasons_to_drop(), otherwise="kept")
+    lines = export.withColumns({"comp": F.nullif("comp", F.lit("")), "outcome": outcome, "age": age_in_years("age")})
+    return lines.groupBy("comp", "outcome").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(is_young()).alias("young_lines"),
+        F.min("line_no").alias("first_line_no"),
     )
 
 
 def ensure_columns(table: DataFrame, columns: Columns) -> DataFrame:
     """Add, as typed nulls, those of ``columns`` that the table lacks. Its own columns stay as they are."""
     present = {column.lower() for column in table.columns}
-    absent = {name: f"CAST(NULL AS {sql_type})" for name, sql_type in columns.items() if name not in present}
-    return project(table, "*", **absent)
+    absent = {name: F.lit(None).cast(sql_type) for name, sql_type in columns.items() if name not in present}
+    return table.select("*", *named(absent))
 
 
 def stage(table: DataFrame, columns: Columns) -> DataFrame:
     """Exactly ``columns`` with their types. Numbers stored as text are parsed, and empty text among them is null."""
-    typed = {name: f"try_cast({name} AS {sql_type})" for name, sql_type in columns.items()}
-    return project(ensure_columns(table, columns), **typed)
+    table = ensure_columns(table, columns).select(*columns)
+    drifted = [name for name, stored_type in table.dtypes if stored_type.upper() != columns[name]]
+    return table.withColumns({name: F.col(name).try_cast(columns[name]) for name in drifted})

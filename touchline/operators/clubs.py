@@ -1,11 +1,12 @@
 """The club coefficient, which lifts players of weak clubs that nobody watches and discounts those of strong ones."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.functions.expressions import literal, round_half_even
+from touchline.functions.expressions import record, round_half_even, sum_or_zero
 from touchline.functions.fields import league_matchdays
 from touchline.functions.names import folded
-from touchline.operators.frames import derive, materialize, project, summarise
+from touchline.operators.frames import materialize
 from touchline.operators.joins import lookup
 from touchline.operators.name_join import similar_names
 from touchline.operators.ranking import first_per_key
@@ -22,41 +23,40 @@ COEFFICIENT_COLUMNS = ("team_id", "team_name", "rounds", "points_per_match", "cl
 
 def rate_clubs(teams: DataFrame, points: DataFrame) -> DataFrame:
     """Every team with its points per match and coefficient, both null if no points were entered under its name."""
-    matchdays = league_matchdays("competition")
-    rated = derive(
-        teams.join(points, "team_name", "left"),
-        rounds=matchdays,
-        points_per_match=round_half_even(f"points / {matchdays}", 2),
+    matchdays, level = league_matchdays("competition"), F.col("points_per_match")
+    rated = teams.join(points, "team_name", "left").withColumns(
+        {"rounds": matchdays, "points_per_match": round_half_even(F.col("points") / matchdays, 2)}
     )
-    extremes = summarise(rated, extremes="struct(min(points_per_match) AS lowest, max(points_per_match) AS highest)")
-    discount = (
-        f"try_divide({literal(COEFFICIENT_SPAN)} * (points_per_match - extremes.lowest),"
-        " extremes.highest - extremes.lowest)"
+    extremes = rated.agg(record(lowest=F.min(level), highest=F.max(level))).scalar()
+    lowest, highest = F.col("extremes.lowest"), F.col("extremes.highest")
+    coefficient = HIGHEST_COEFFICIENT - F.try_divide(COEFFICIENT_SPAN * (level - lowest), highest - lowest)
+    return (
+        rated.withColumn("extremes", extremes).withColumn("club_coef", round_half_even(coefficient, 3)).drop("extremes")
     )
-    coefficient = round_half_even(f"{literal(HIGHEST_COEFFICIENT)} - {discount}", 3)
-    return derive(rated.withColumn("extremes", extremes.scalar()), club_coef=coefficient).drop("extremes")
 
 
 def coefficient_table(rated: DataFrame) -> DataFrame:
     """The teams of ``rate_clubs`` that have points."""
-    return rated.where("points IS NOT NULL").selectExpr(*COEFFICIENT_COLUMNS)
+    return rated.where("points IS NOT NULL").select(*COEFFICIENT_COLUMNS)
 
 
 def unrated_clubs(teams: DataFrame, points: DataFrame, players: DataFrame) -> DataFrame:
     """The club names without points, and how many players get a neutral coefficient because of it."""
     unrated = teams.where("team_name IS NOT NULL").join(points, "team_name", "left_anti")
-    squads = summarise(players, "team_id", squad="count(*)")
-    return summarise(unrated.join(squads, "team_id", "left"), "team_name", players="coalesce(sum(squad), 0)")
+    squads = players.groupBy("team_id").count()
+    return unrated.join(squads, "team_id", "left").groupBy("team_name").agg(sum_or_zero("count").alias("players"))
 
 
 def likely_points(teams: DataFrame, points: DataFrame) -> DataFrame:
     """Each club name without points, with the most similar entry that no club uses; nulls if none is close."""
-    clubs = project(teams.where("team_name IS NOT NULL"), "team_name", is_club="true").distinct()
+    clubs = teams.where("team_name IS NOT NULL").select("team_name", F.lit(True).alias("is_club")).distinct()
     unpaired = clubs.join(points, "team_name", "full").where("is_club IS NULL OR points IS NULL")
-    unpaired = materialize(project(unpaired, "*", name=folded("team_name")))
+    unpaired = materialize(unpaired.withColumn("name", folded("team_name")))
     unrated = unpaired.where("is_club").select("team_name", "name")
-    unused = project(unpaired.where("is_club IS NULL"), "points", entered_name="team_name", match="name")
+    unused = unpaired.where("is_club IS NULL").selectExpr("points", "team_name AS entered_name", "name AS match")
+
     entries = first_per_key(unused, ["match"], "entered_name")
     near = similar_names(unrated.select("name").distinct(), entries, SAME_CLUB_RATIO)
-    suggested = lookup(unrated, first_per_key(near, ["name"], "-name_ratio, entered_name"), "name", "team_name")
+    best = first_per_key(near, ["name"], -F.col("name_ratio"), "entered_name")
+    suggested = lookup(unrated, best, "name", spread_by="team_name")
     return suggested.select("team_name", "entered_name", "points", "name_ratio")

@@ -1,8 +1,9 @@
 """One table that ties each stored player to the other sources."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.operators.frames import project, summarise
+from touchline.functions.expressions import added
 from touchline.operators.joins import lookup
 
 _SOURCES = ("provider_row_id", "profile_path", "prior_row_id")
@@ -13,19 +14,16 @@ def build_crosswalk(
 ) -> DataFrame:
     """Each player with the provider row that enriches their facts, their accepted profile, and last season's row."""
     enriched = provider_links.join(facts.select("player_id").distinct(), "player_id", "left_semi")
+    enriched = enriched.selectExpr("player_id", "stage AS provider_stage", "source_row_id AS provider_row_id")
     accepted = profile_links.where("flag = 'accepted'").select("player_id", "profile_path")
-    earlier = summarise(
-        project(season_links, "row_id", "name_ratio", player_name="matched_name"),
-        "player_name",
-        prior_row_id="min_by(row_id, struct(-name_ratio, row_id))",
+    earlier = season_links.groupBy(F.col("matched_name").alias("player_name")).agg(
+        F.min_by("row_id", F.struct(-F.col("name_ratio"), "row_id")).alias("prior_row_id")
     )
-    joined = (
+    return (
         lookup(players, earlier, "player_name", spread_by="player_id")
-        .join(
-            project(enriched, "player_id", provider_stage="stage", provider_row_id="source_row_id"), "player_id", "left"
-        )
+        .join(enriched, "player_id", "left")
         .join(accepted, "player_id", "left")
+        .select("player_id", "player_name", "provider_stage", *_SOURCES)
         .fillna("none", ["provider_stage"])
+        .withColumn("sources", added(F.isnotnull(source).cast("INT") for source in _SOURCES))
     )
-    found = " + ".join(f"int({source} IS NOT NULL)" for source in _SOURCES)
-    return project(joined, "player_id", "player_name", "provider_stage", *_SOURCES, sources=found)

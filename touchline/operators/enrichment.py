@@ -7,12 +7,14 @@ measures. The wide fact table is joined to links once, however many ways were co
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.domain import COVERAGE_TARGET, EXPECTED_GOALS, IS_REGULAR
-from touchline.functions.expressions import literal, without_nan
+from touchline.domain import COVERAGE_TARGET, EXPECTED_GOALS
+from touchline.functions.expressions import first_label, named
 from touchline.functions.names import folded
+from touchline.functions.populations import has_xg, is_regular, needs_xg
 from touchline.operators.best_match import closest_rows
-from touchline.operators.frames import broadcast_if_small, derive, materialize, materialize_measured, project, summarise
+from touchline.operators.frames import broadcast_if_small, materialize, materialize_measured, union_of
 from touchline.operators.joins import lookup
 from touchline.operators.name_rules import latest_rules
 from touchline.operators.ranking import first_per_key, last_per_key
@@ -22,13 +24,10 @@ LINK_COLUMNS = ("player_id", "source_row_id", *EXPECTED_GOALS)
 # The ways of linking in the order in which they are applied; a later one overwrites an earlier one.
 STAGES = ("exact", "name_and_club", "override")
 
-HAS_XG = f"{without_nan('xg')} IS NOT NULL"
-NEEDS_XG = f"{IS_REGULAR} AND NOT {HAS_XG}"
-
 
 def with_folded(rows: DataFrame, name: str) -> DataFrame:
     """Add ``folded``, the join key of the column ``name``."""
-    return project(rows, "*", folded=folded(name))
+    return rows.withColumn("folded", folded(name))
 
 
 def match_exact_names(folded_snapshot: DataFrame, players: DataFrame) -> DataFrame:
@@ -36,15 +35,18 @@ def match_exact_names(folded_snapshot: DataFrame, players: DataFrame) -> DataFra
 
     Both sides are reduced to one row per name before they meet, so a common name costs no more than a rare one.
     """
-    latest = f"max_by(struct(row_id AS source_row_id, {', '.join(EXPECTED_GOALS)}), row_id)"
-    offered = summarise(folded_snapshot, "folded", latest=latest, provider_rows="count(*)")
-    owners = summarise(with_folded(players, "player_name"), "folded", player_id="min(player_id)")
-    return offered.join(owners, "folded", "left").selectExpr("player_id", "latest.*", "provider_rows")
+    offered = folded_snapshot.groupBy("folded").agg(
+        F.max("row_id").alias("source_row_id"),
+        *(F.max_by(measure, "row_id").alias(measure) for measure in EXPECTED_GOALS),
+        F.count("*").alias("provider_rows"),
+    )
+    owners = with_folded(players, "player_name").groupBy("folded").agg(F.min("player_id").alias("player_id"))
+    return offered.join(owners, "folded", "left").drop("folded")
 
 
 def as_links(matches: DataFrame) -> DataFrame:
     """The rows that tie a player to a provider row, in the columns of a link."""
-    return matches.where("player_id IS NOT NULL AND source_row_id IS NOT NULL").selectExpr(*LINK_COLUMNS)
+    return matches.where("player_id IS NOT NULL AND source_row_id IS NOT NULL").select(*LINK_COLUMNS)
 
 
 def exact_links(snapshot: DataFrame, players: DataFrame) -> DataFrame:
@@ -54,47 +56,47 @@ def exact_links(snapshot: DataFrame, players: DataFrame) -> DataFrame:
 
 def apply_links(facts: DataFrame, links: DataFrame) -> DataFrame:
     """Overwrite the five measures, even with nulls, on every fact of a linked player; add the links' other columns."""
-    offered = links.withColumnsRenamed({measure: f"new_{measure}" for measure in EXPECTED_GOALS})
-    joined = lookup(facts.drop("source_row_id"), offered, "player_id", spread_by="stat_id")
-    updated = derive(joined, **{m: f"IF(source_row_id IS NULL, {m}, new_{m})" for m in EXPECTED_GOALS})
-    return updated.drop(*(f"new_{measure}" for measure in EXPECTED_GOALS))
+    offered = {measure: f"new_{measure}" for measure in EXPECTED_GOALS}
+    joined = lookup(facts.drop("source_row_id"), links.withColumnsRenamed(offered), "player_id", spread_by="stat_id")
+    is_linked = F.isnotnull("source_row_id")
+    updated = {stored: F.when(is_linked, F.col(new)).otherwise(F.col(stored)) for stored, new in offered.items()}
+    return joined.withColumns(updated).drop(*offered.values())
 
 
 def unlinked_players(facts: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """The players with a known team who have a regular's row without expected goals."""
-    lacking = players.join(facts.where(NEEDS_XG).select("player_id").distinct(), "player_id", "left_semi")
-    return lacking.join(teams, "team_id").selectExpr("player_id", "player_name", "team_name")
+    lacking = players.join(facts.where(needs_xg()).select("player_id").distinct(), "player_id", "left_semi")
+    return lacking.join(teams, "team_id").select("player_id", "player_name", "team_name")
 
 
 def match_name_and_club(unlinked: DataFrame, snapshot: DataFrame, name_rules: DataFrame) -> DataFrame:
     """The link columns and an ``outcome`` for each unlinked player. Blocked names are not even searched."""
-    blocks = project(latest_rules(name_rules, "block"), "player_name", blocked="true")
+    blocks = latest_rules(name_rules, "block").select("player_name", F.lit(True).alias("blocked"))
     flagged = lookup(unlinked, blocks, "player_name", spread_by="player_id")
-    closest = closest_rows(derive(flagged, player_name="IF(blocked, NULL, player_name)"), snapshot)
-    outcome = "CASE WHEN blocked THEN 'blocked' WHEN row_id IS NULL THEN 'no_candidate' ELSE 'linked' END"
-    return project(closest, "player_id", *EXPECTED_GOALS, source_row_id="row_id", outcome=outcome)
+    searched = flagged.withColumn("player_name", F.when(F.isnull("blocked"), F.col("player_name")))
+    closest = closest_rows(searched, snapshot).withColumnRenamed("row_id", "source_row_id")
+    outcome = first_label({"blocked": F.col("blocked"), "no_candidate": F.isnull("source_row_id")}, otherwise="linked")
+    return closest.select(*LINK_COLUMNS, outcome.alias("outcome"))
 
 
 def match_overrides(name_rules: DataFrame, snapshot: DataFrame, players: DataFrame) -> DataFrame:
     """Each hand-confirmed pair of names with the first row found on either side, and its ``status``."""
-    offered = project(snapshot, *EXPECTED_GOALS, source_row_id="row_id", other_name="player")
-    owners = summarise(players, "player_name", player_id="min(player_id)")
+    offered = snapshot.selectExpr("player AS other_name", "row_id AS source_row_id", *EXPECTED_GOALS)
+    offered = first_per_key(offered, ["other_name"], "source_row_id")
+    owners = players.groupBy("player_name").agg(F.min("player_id").alias("player_id"))
     pairs = latest_rules(name_rules, "override").join(owners, "player_name", "left")
-    pairs = lookup(
-        pairs, first_per_key(offered, ["other_name"], "source_row_id"), "other_name", spread_by="player_name"
-    )
-    status = """
-        CASE WHEN source_row_id IS NULL THEN 'missing_in_provider'
-             WHEN player_id IS NULL THEN 'missing_in_players'
-             ELSE 'applied' END"""
-    return derive(pairs, status=status, **{m: f"IF(player_id IS NULL, NULL, {m})" for m in EXPECTED_GOALS})
+    pairs = lookup(pairs, offered, "other_name", spread_by="player_name")
+
+    misses = {"missing_in_provider": F.isnull("source_row_id"), "missing_in_players": F.isnull("player_id")}
+    applied = {measure: F.when(F.isnotnull("player_id"), F.col(measure)) for measure in EXPECTED_GOALS}
+    return pairs.withColumns({"status": first_label(misses, otherwise="applied"), **applied})
 
 
 def with_updated_counts(overrides: DataFrame, facts: DataFrame) -> DataFrame:
     """Add to ``match_overrides`` how many fact rows each pair overwrites."""
-    counts = summarise(facts, "player_id", facts_updated="count(*)")
-    counted = lookup(overrides, counts, "player_id", spread_by="player_name")
-    return derive(counted, facts_updated="IF(status = 'applied', coalesce(facts_updated, 0), 0)")
+    counted = lookup(overrides, facts.groupBy("player_id").count(), "player_id", spread_by="player_name")
+    updated = F.zeroifnull(F.when(F.col("status") == "applied", F.col("count")))
+    return counted.withColumn("facts_updated", updated).drop("count")
 
 
 class Cascade(NamedTuple):
@@ -114,57 +116,55 @@ def link_cascade(
     exact, (overrides, missed) = side_by_side(
         facts.sparkSession,
         lambda: materialize(exact_links(snapshot, players)),
-        lambda: materialize_measured(pairs, overrides="count_if(status <> 'applied')"),
+        lambda: materialize_measured(pairs, overrides=F.count_if(F.col("status") != "applied")),
     )
     remaining = unlinked_players(apply_links(facts, exact), players, teams)
     similar, blocked = materialize_measured(
-        match_name_and_club(remaining, snapshot, name_rules), players="count_if(outcome = 'blocked')"
+        match_name_and_club(remaining, snapshot, name_rules), players=F.count_if(F.col("outcome") == "blocked")
     )
-    first, second, third = (
-        project(as_links(matches), "*", stage=literal(stage), precedence=literal(precedence))
-        for precedence, (stage, matches) in enumerate(zip(STAGES, (exact, similar, overrides), strict=True))
+    offers = union_of(
+        as_links(matches).withColumns({"stage": F.lit(stage), "precedence": F.lit(STAGES.index(stage))})
+        for stage, matches in zip(STAGES, (exact, similar, overrides), strict=True)
     )
-    links = last_per_key(first.unionByName(second).unionByName(third), ["player_id"], "precedence")
-    return Cascade(links.drop("precedence"), blocked["players"], missed["overrides"])
+    links = last_per_key(offers, ["player_id"], "precedence").drop("precedence")
+    return Cascade(links, blocked["players"], missed["overrides"])
+
+
+def contested_links(links: DataFrame, facts: DataFrame, players: DataFrame) -> DataFrame:
+    """The links whose provider row also went to another player. At most one of its ``claimants`` can be right."""
+    links = materialize(links.join(facts.select("player_id").distinct(), "player_id", "left_semi"))
+    claims = links.groupBy("source_row_id").agg(F.count("*").alias("claimants")).where("claimants > 1")
+    contested = links.join(broadcast_if_small(claims), "source_row_id").join(players, "player_id")
+    return contested.select("source_row_id", "claimants", "player_id", "player_name", "stage")
 
 
 def shared_names(players: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The folded names that several players bear, and how many provider rows compete for each."""
-    bearers = summarise(
-        with_folded(players.where("player_name IS NOT NULL"), "player_name"),
-        "folded",
-        players="count(*)",
-        birth_years="count(DISTINCT birth_year)",
-        teams="count(DISTINCT team_id)",
-        first_player_id="min(player_id)",
+    named_players = with_folded(players.where("player_name IS NOT NULL"), "player_name")
+    bearers = named_players.groupBy("folded").agg(
+        F.count("*").alias("players"),
+        F.count_distinct("birth_year").alias("birth_years"),
+        F.count_distinct("team_id").alias("teams"),
+        F.min("player_id").alias("first_player_id"),
     )
-    offered = summarise(with_folded(snapshot, "player"), "folded", provider_rows="count(*)")
+    offered = with_folded(snapshot, "player").groupBy("folded").agg(F.count("*").alias("provider_rows"))
     return bearers.where("players > 1").join(offered, "folded", "left").fillna(0, ["provider_rows"])
 
 
 def coverage_by_club(facts: DataFrame, players: DataFrame, teams: DataFrame, links: DataFrame) -> DataFrame:
     """Per team, its regular players' rows that have expected goals before and after ``links`` are applied."""
-    updated = apply_links(project(facts.where(IS_REGULAR), "*", had_xg=HAS_XG), links)
+    updated = apply_links(facts.where(is_regular()).withColumn("had_xg", has_xg()), links)
     counts = {
-        "regular_rows": "count(*)",
-        "with_xg_before": "count_if(had_xg)",
-        "with_xg_after": f"count_if({HAS_XG})",
-        "refreshed_rows": "count(source_row_id)",
+        "regular_rows": F.count("*"),
+        "with_xg_before": F.count_if("had_xg"),
+        "with_xg_after": F.count_if(has_xg()),
+        "refreshed_rows": F.count("source_row_id"),
     }
-    per_team = summarise(updated.join(players, "player_id"), "team_id", **counts)
-    return project(
-        teams.join(per_team, "team_id", "left").fillna(0, list(counts)),
-        "team_id",
-        "team_name",
-        *counts,
-        coverage="try_divide(with_xg_after, regular_rows)",
-        below_target=f"coalesce(coverage < {literal(COVERAGE_TARGET)}, false)",
+    per_team = updated.join(players, "player_id").groupBy("team_id").agg(*named(counts))
+    return (
+        teams.select("team_id", "team_name")
+        .join(per_team, "team_id", "left")
+        .fillna(0, list(counts))
+        .withColumn("coverage", F.try_divide("with_xg_after", "regular_rows"))
+        .withColumn("below_target", F.coalesce(F.col("coverage") < COVERAGE_TARGET, F.lit(False)))
     )
-
-
-def contested_links(links: DataFrame, facts: DataFrame, players: DataFrame) -> DataFrame:
-    """The links whose provider row also went to another player. At most one of its ``claimants`` can be right."""
-    links = links.join(facts.select("player_id").distinct(), "player_id", "left_semi")
-    claims = summarise(links, "source_row_id", claimants="count(*)").where("claimants > 1")
-    contested = links.join(broadcast_if_small(claims), "source_row_id").join(players, "player_id")
-    return contested.select("source_row_id", "claimants", "player_id", "player_name", "stage")

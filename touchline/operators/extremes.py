@@ -3,36 +3,30 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.domain import IS_YOUNG
-from touchline.functions.expressions import array_of, literal, record
-from touchline.operators.frames import project
-from touchline.operators.ranking import top_per_group
+from touchline.functions.expressions import constant
+from touchline.functions.populations import is_young
+from touchline.operators.ranking import Order, top_per_group
 
-_SIGNS = {"low": "", "high": "-"}
+
+def _both_ends(rows: DataFrame, group: str, order: Order, high: int, low: int) -> DataFrame:
+    """Each group's outermost rows, by ``side`` and ``place``. In ``order``, ``sign`` is -1 on the high side."""
+    sides = F.explode(constant({"low": 1, "high": -1}, "MAP<STRING, INT>")).alias("side", "sign")
+    outermost = top_per_group(rows.select("*", sides), [group, "side"], order, max(high, low), "place")
+    return outermost.where(F.col("place") <= F.when(F.col("side") == "high", high).otherwise(low))
 
 
 def axis_ends(placed: DataFrame, axes: Sequence[str] = ("pc1", "pc3"), high: int = 6, low: int = 4) -> DataFrame:
     """The young rows with the ``high`` highest and the ``low`` lowest coordinates on each axis."""
-    entries = array_of(
-        record(axis=literal(axis), side=literal(side), coordinate=axis, inwards=sign + axis)
-        for axis in axes
-        for side, sign in _SIGNS.items()
-    )
-    ends = placed.where(IS_YOUNG).selectExpr("stat_id", "player_name", f"inline({entries})")
-    outermost = top_per_group(ends, ["axis", "side"], ["inwards", "stat_id"], max(high, low), "place")
-    return outermost.where(f"place <= IF(side = 'high', {high:d}, {low:d})").selectExpr(
-        "axis", "side", "place", "stat_id", "player_name", "coordinate"
-    )
+    coordinates = placed.where(is_young()).unpivot(["stat_id", "player_name"], list(axes), "axis", "coordinate")
+    ends = _both_ends(coordinates, "axis", [F.col("sign") * F.col("coordinate"), "stat_id"], high, low)
+    return ends.select("axis", "side", "place", "stat_id", "player_name", "coordinate")
 
 
 def mark_group_ends(placed: DataFrame, group: str, high: int = 3, low: int = 2) -> DataFrame:
     """Add ``extreme``: 'low' for the first and 'high' for the last rows of each group, by ``pc1`` and then id."""
-    entries = array_of(
-        record(extreme=literal(side), inwards=f"{s}pc1", tie=f"{s}stat_id") for side, s in _SIGNS.items()
-    )
-    ends = placed.selectExpr("stat_id", group, f"inline({entries})")
-    outermost = top_per_group(ends, [group, "extreme"], ["inwards", "tie"], max(high, low), "place")
-    marks = project(outermost.where(f"place <= IF(extreme = 'high', {high:d}, {low:d})"), "stat_id", "extreme")
+    order = [F.col("sign") * F.col("pc1"), F.col("sign") * F.col("stat_id")]
+    marks = _both_ends(placed, group, order, high, low).select("stat_id", F.col("side").alias("extreme"))
     # A handful of rows for each of a few groups.
-    return placed.join(marks.hint("broadcast"), "stat_id", "left")
+    return placed.join(F.broadcast(marks), "stat_id", "left")

@@ -1,16 +1,16 @@
-"""Everyday DataFrame steps, and the only ways in which rows are checkpointed, broadcast or collected."""
+"""Where rows are computed and kept: checkpoints, size-checked broadcasts and bounded collects."""
 
 from collections.abc import Iterable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from touchline.errors import ConfigurationError
-from touchline.functions.expressions import named
+from touchline.functions.expressions import added, sum_or_zero
 from touchline.reporting import Tally
 from touchline.session import shared_dir, side_by_side
 
@@ -18,19 +18,9 @@ from touchline.session import shared_dir, side_by_side
 BROADCAST_BYTES = 64 << 20
 
 
-def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
-    """Add or replace columns given as SQL."""
-    return frame.withColumns({name: F.expr(sql) for name, sql in columns.items()})
-
-
-def project(frame: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
-    """Keep the listed columns, followed by new ones given as SQL."""
-    return frame.selectExpr(*kept, *(f"{sql} AS `{name}`" for name, sql in columns.items()))
-
-
-def summarise(frame: DataFrame, /, *by: str, **aggregates: str) -> DataFrame:
-    """Group by the listed columns, or by nothing, and compute aggregates given as SQL."""
-    return frame.groupBy(*by).agg(*named(aggregates))
+def union_of(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several frames that have the same columns."""
+    return reduce(lambda rows, more: rows.unionByName(more), frames)
 
 
 def computed_once(frame: DataFrame, column: str) -> DataFrame:
@@ -38,7 +28,7 @@ def computed_once(frame: DataFrame, column: str) -> DataFrame:
 
     Spark pushes a filter below a projection by copying the column's expression into it, but not below a generator.
     """
-    return derive(frame, **{column: f"explode(array({column}))"})
+    return frame.withColumn(column, F.explode(F.array(column)))
 
 
 def spread(frame: DataFrame, *by: str) -> DataFrame:
@@ -64,20 +54,24 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return side_by_side(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
-def materialize_measured(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+def materialize_measured(frame: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize``, together with aggregates of the rows taken in the same pass."""
     tally = Tally(frame, **aggregates)
     return materialize(tally.rows), tally.figures
 
 
-def materialize_for_join(frame: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+def _row_bytes(frame: DataFrame) -> Column:
+    fixed = F.lit(8 * (len(frame.columns) + 2))
+    texts = [field.name for field in frame.schema if not isinstance(field.dataType, NumericType | BooleanType)]
+    return added([fixed, *(F.zeroifnull(F.octet_length(F.col(text).cast("STRING"))) for text in texts)])
+
+
+def materialize_for_join(frame: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize_measured`` with a join hint that follows the measured size; ``is_small`` says which it got.
 
     Spark's estimates know nothing of exploded or grouped rows, so they must decide neither for nor against.
     """
-    texts = [field.name for field in frame.schema if not isinstance(field.dataType, NumericType | BooleanType)]
-    sizes = [f"{8 * (len(frame.columns) + 2)}L", *(f"nvl(octet_length(string(`{text}`)), 0)" for text in texts)]
-    is_small = f"coalesce(sum({' + '.join(sizes)}), 0) < {BROADCAST_BYTES}"
+    is_small = sum_or_zero(_row_bytes(frame)) < BROADCAST_BYTES
     stored, figures = materialize_measured(frame, is_small=is_small, **aggregates)
     return stored.hint("broadcast" if figures["is_small"] else "merge"), figures
 

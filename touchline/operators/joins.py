@@ -1,43 +1,54 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from touchline.operators.frames import broadcast_if_small, derive, materialize_for_join, project, summarise
+from touchline.operators.frames import broadcast_if_small, materialize_for_join
 
 # The probes of one key that a single task of ``salted_join`` takes on.
 BLOCK_ROWS = 1024
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
     """Left-join a table that has one row, or a bounded few, per ``key``. A null key matches nothing.
 
     Spark broadcasts the table while it is small. Beyond that, the join also runs on a hash of the key, for two reasons.
-    Rows without a key hash by ``spread_by`` (SQL) and so do not pile up in one task. And the table gets a shuffle of
-    its own even if it was just grouped by the key, without which adaptive execution cannot split a hot key.
+    Rows without a key hash by ``spread_by`` and so do not pile up in one task. And the join shares its shuffle with no
+    grouping before or after it, which would keep adaptive execution from splitting a hot key.
     """
-    rows = project(rows, "*", _route=f"IF({key} IS NULL, xxhash64({spread_by}), xxhash64({key}))")
-    table = project(table, "*", _route=f"xxhash64({key})")
-    return rows.join(table, [key, "_route"], "left").drop("_route")
+    route = F.xxhash64(key)
+    rows = rows.withColumn("_route", F.when(F.isnull(key), F.xxhash64(spread_by)).otherwise(route))
+    return rows.join(table.withColumn("_route", route), [key, "_route"], "left").drop("_route")
 
 
 def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is among ``keys``. While those are few, the rows do not move."""
-    wanted = broadcast_if_small(project(keys, key, _wanted="true").distinct())
+    wanted = broadcast_if_small(keys.select(key, F.lit(True).alias("_wanted")).distinct())
     return lookup(rows, wanted, key, spread_by=key).where("_wanted").drop("_wanted")
 
 
+def one_part(parts: Column, *of: str) -> Column:
+    """The part, counted from 0, to which a row is dealt by the columns ``of``."""
+    return F.pmod(F.hash(*of), parts)
+
+
+def every_part(parts: Column) -> Column:
+    """Repeat a row for each part, so that it meets the rows of the other side wherever they were dealt."""
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
+
 def salted_join(probes: DataFrame, index: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Inner-join two sides that both repeat ``key``.
 
     Few probes are broadcast, and the index does not move. Otherwise a key costs the product of its two sides, long
-    before it has the bytes to look skewed. So the probes of a key are dealt by ``spread_by`` (SQL) into blocks of
-    about ``BLOCK_ROWS``, and its index rows visit every block.
+    before it has the bytes to look skewed. So the probes of a key are dealt by ``spread_by`` into blocks of about
+    ``BLOCK_ROWS``, and its index rows visit every block.
     """
     probes, figures = materialize_for_join(probes)
     if figures["is_small"]:
         return index.join(probes, key)
-    hot_keys = summarise(probes, key, _blocks=f"int(ceil(count(*) / {BLOCK_ROWS}))").where("_blocks > 1")
-    hot_keys = broadcast_if_small(hot_keys)
-    probes = derive(probes.join(hot_keys, key, "left"), _salt=f"pmod(hash({spread_by}), coalesce(_blocks, 1))")
-    index = derive(index.join(hot_keys, key, "left"), _salt="explode(sequence(0, coalesce(_blocks, 1) - 1))")
-    return index.drop("_blocks").join(probes.drop("_blocks").hint("merge"), [key, "_salt"]).drop("_salt")
+    sizes = probes.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_blocks"))
+    hot_keys, blocks = broadcast_if_small(sizes.where("_blocks > 1")), F.coalesce("_blocks", F.lit(1))
+    probes = probes.join(hot_keys, key, "left").withColumn("_salt", one_part(blocks, spread_by)).drop("_blocks")
+    index = index.join(hot_keys, key, "left").withColumn("_salt", every_part(blocks)).drop("_blocks")
+    return index.join(probes.hint("merge"), [key, "_salt"]).drop("_salt")

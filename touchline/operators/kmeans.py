@@ -7,15 +7,16 @@ one join and one aggregation advance them all by a Lloyd step. The starts are fi
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from touchline.functions.centres import CLUSTERS, MAX_STEPS, START_SCHEMA, starting_centres
-from touchline.functions.expressions import array_of, choose, literal, record, uniform
-from touchline.operators.frames import collect_at_most, local_frame, materialize, project, spread, summarise
+from touchline.functions.expressions import added, constant, mapped, uniform
+from touchline.operators.frames import collect_at_most, local_frame, materialize, spread
 
 # A model has converged when no centre would move further than this, in standard deviations.
 TOLERANCE = 0.005
@@ -26,10 +27,10 @@ _MAX_GROUPS = 1000
 
 
 class Fit(NamedTuple):
-    """One clustering of every group: the seed of its starts, and SQL for the positive weight of a row."""
+    """One clustering of every group: the seed of its starts, and the positive weight of a row."""
 
     seed: int
-    weight: str = "1D"
+    weight: Column | float = 1.0
 
 
 @dataclass(frozen=True)
@@ -61,50 +62,61 @@ class Model:
         return bool(np.linalg.norm(self.means - self.centres, axis=1).max() <= TOLERANCE)
 
 
+def _sample(points: DataFrame, group: str) -> DataFrame:
+    """Points with the ``chance`` that they had to be drawn, which is the higher the more rows share them."""
+    sizes = points.groupBy(group).agg(F.count("*").alias("points"), F.sum("copies").alias("rows"))
+    sizes = {size[group]: size.asDict() for size in collect_at_most(sizes, _MAX_GROUPS, "groups")}
+    size = mapped(group, sizes, "STRUCT<points BIGINT, rows BIGINT>")
+    share = F.greatest(F.col("copies") / size["rows"], 1 / size["points"])
+    return points.withColumn("chance", F.least(SAMPLE_POINTS * share, F.lit(1.0))).where("draw < chance")
+
+
 def _starts(points: DataFrame, group: str, features: Sequence[str], fits: Sequence[Fit]) -> list[Model]:
-    sizes = collect_at_most(summarise(points, group, points="count(*)", rows="sum(copies)"), _MAX_GROUPS, "groups")
-    # A point is the likelier to be drawn the more rows share it, and is weighted back by its chance.
-    shares = {size[group]: f"greatest(copies / {size.rows}D, 1D / {size.points}D)" for size in sizes}
-    drawn = project(points, "*", chance=f"least(1D, {SAMPLE_POINTS} * {choose(group, shares)})")
-    per_fit = array_of(
-        record(fit=literal(index), seed=literal(fit.seed), weight=f"weights[{index}] / chance")
-        for index, fit in enumerate(fits)
+    per_fit = _sample(points, group).select("*", F.posexplode("weights").alias("fit", "weight"))
+    sample = per_fit.select(
+        F.col(group).alias("group"),
+        "fit",
+        F.get(constant([fit.seed for fit in fits], "ARRAY<BIGINT>"), "fit").alias("seed"),
+        F.array(*features).alias("point"),
+        (F.col("weight") / F.col("chance")).alias("weight"),
     )
-    sample = project(drawn.where("draw < chance"), f"inline({per_fit})", group=group, point=array_of(features))
     starts = spread(sample, "group", "fit").groupBy("group", "fit").applyInArrow(starting_centres, START_SCHEMA)
     # At most ten rows of centres for each group and fit.
     return [Model(start.group, start.fit, np.array(start.centres)) for start in sorted(starts.collect())]
 
 
+@cache
+def _squared_distances(features: tuple[str, ...]) -> Column:
+    point, centres = [F.col(feature) for feature in features], [F.get("_centres", index) for index in range(CLUSTERS)]
+    return F.array(*(added(F.pow(x - centre[axis], 2) for axis, x in enumerate(point)) for centre in centres))
+
+
 def assign(rows: DataFrame, group: str, features: Sequence[str], models: Sequence[Model]) -> DataFrame:
     """Repeat each row for every model of its group, adding ``model``, ``fit``, the nearest ``cluster`` and ``error``.
 
     A row whose group has no model appears once, with nulls.
     """
-    columns = [f"_centre{cluster}_{feature}" for cluster in range(CLUSTERS) for feature in features]
-    table = local_frame(
+    centres = local_frame(
         rows.sparkSession,
-        [(model.group, index, model.fit, *model.centres.ravel()) for index, model in enumerate(models)],
-        f"{group} STRING, model INT, fit INT, " + ", ".join(f"{column} DOUBLE" for column in columns),
+        [(model.group, index, model.fit, model.centres.tolist()) for index, model in enumerate(models)],
+        f"{group} STRING, model INT, fit INT, _centres ARRAY<ARRAY<DOUBLE>>",
+    )
+    error = F.array_min("_distances")
+    return (
+        rows.join(F.broadcast(centres), group, "left")
+        .withColumn("_distances", _squared_distances(tuple(features)))
+        .withColumns({"error": error, "cluster": F.array_position("_distances", error).cast("INT") - 1})
+        .drop("_centres", "_distances")
     )
-    errors = {
-        f"_error{cluster}": " + ".join(f"pow({feature} - _centre{cluster}_{feature}, 2)" for feature in features)
-        for cluster in range(CLUSTERS)
-    }
-    measured = project(rows.join(F.broadcast(table), group, "left"), f"* EXCEPT ({', '.join(columns)})", **errors)
-    nearest = " ".join(f"WHEN {error} THEN {cluster}" for cluster, error in enumerate(errors))
-    listed = ", ".join(errors)
-    return project(measured, f"* EXCEPT ({listed})", error=f"least({listed})", cluster=f"CASE error {nearest} END")
 
 
 def _measure(points: DataFrame, group: str, features: Sequence[str], models: Sequence[Model]) -> list[Model]:
-    totals = summarise(
-        project(assign(points, group, features, models).where("model IS NOT NULL"), "*", weight="weights[fit]"),
-        "model",
-        "cluster",
-        size="sum(weight)",
-        error="sum(weight * error)",
-        sums=array_of(f"sum(weight * {feature})" for feature in features),
+    weight = F.get("weights", "fit")
+    clusters = assign(points, group, features, models).where("model IS NOT NULL").groupBy("model", "cluster")
+    totals = clusters.agg(
+        F.sum(weight).alias("size"),
+        F.sum(weight * F.col("error")).alias("error"),
+        F.array(*(F.sum(weight * F.col(feature)) for feature in features)).alias("sums"),
     )
     totals = collect_at_most(totals, CLUSTERS * len(models), "cluster totals")
     return [model.measured([total for total in totals if total.model == index]) for index, model in enumerate(models)]
@@ -122,8 +134,11 @@ def fit_kmeans(rows: DataFrame, group: str, features: Sequence[str], row_id: str
 
     A cluster is only empty in a group that has fewer distinct points than clusters.
     """
-    weights = array_of(f"sum({fit.weight})" for fit in fits)
-    points = summarise(rows, group, *features, copies="count(*)", draw=uniform(f"min({row_id})"), weights=weights)
+    points = rows.groupBy(group, *features).agg(
+        F.count("*").alias("copies"),
+        uniform(F.min(row_id)).alias("draw"),
+        F.array(*(F.sum(F.lit(fit.weight)) for fit in fits)).alias("weights"),
+    )
     points = materialize(points)
     models = _best_of_each(_measure(points, group, features, _starts(points, group, features, fits)))
     for _ in range(MAX_STEPS):

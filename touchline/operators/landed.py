@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from touchline.domain import PRIOR_SEASON, PROVIDER_CODES, STORED_SEASON
-from touchline.functions.expressions import literal, one_of, record, without_nan
-from touchline.operators.frames import project, summarise
+from touchline.functions.expressions import named, without_nan
 from touchline.operators.ranking import last_per_key
 from touchline.schemas import PRIOR_SEASON_FILE
 
@@ -45,11 +45,16 @@ MEASURE_NAMES = {
     "np_goals": ("np_goals", "npg"),
     "xg_buildup": ("xg_buildup", "xgbuildup"),
 }
-_PROVIDER_DETAILS = ("position", "minutes", "goals")
+_PROVIDER_DETAILS = ("row_id", "league", "team", "player", "position", "minutes", "goals")
 
 
 def _in_scope(rows: DataFrame, season: str, leagues: Sequence[str]) -> DataFrame:
-    return rows.where(f"season = {literal(season)} AND {one_of('league', leagues)}")
+    return rows.where((F.col("season") == season) & F.col("league").isin(*leagues))
+
+
+def _last_landed(family: str) -> Column:
+    statistics = F.struct(*(F.col(source).alias(name) for name, source in FAMILY_COLUMNS[family].items()))
+    return F.max_by(statistics, F.when(F.col("stat_type") == family, F.col("row_id")))
 
 
 def merge_families(
@@ -59,22 +64,20 @@ def merge_families(
 
     The families are lined up by one grouping instead of two joins: one scan, one shuffle, and null names pair up.
     """
-    rows = _in_scope(families, season, leagues).where(one_of("stat_type", FAMILY_COLUMNS))
-    latest = {
-        family: f"max_by({record(**columns)}, row_id) FILTER (WHERE stat_type = '{family}')"
-        for family, columns in FAMILY_COLUMNS.items()
-    }
-    merged = summarise(rows, *SOURCE_KEY, **latest).where("standard IS NOT NULL")
-    statistics = [f"{family}.*" for family in FAMILY_COLUMNS]
-    flat = project(merged, *statistics, competition="league", team_name="team", player_name="player")
-    return flat.selectExpr(*PRIOR_SEASON_FILE)
+    return (
+        _in_scope(families, season, leagues)
+        .where(F.col("stat_type").isin(*FAMILY_COLUMNS))
+        .groupBy(*SOURCE_KEY)
+        .agg(*(_last_landed(family).alias(family) for family in FAMILY_COLUMNS))
+        .where("standard IS NOT NULL")
+        .select(*SOURCE_KEY, *(f"{family}.*" for family in FAMILY_COLUMNS))
+        .withColumnsRenamed({"league": "competition", "team": "team_name", "player": "player_name"})
+        .select(*PRIOR_SEASON_FILE)
+    )
 
 
 def current_totals(pulls: DataFrame, season: str = STORED_SEASON, leagues: Sequence[str] = PROVIDER_CODES) -> DataFrame:
     """The provider's snapshot: the most recently fetched row of each player and club. It also works on a stream."""
-    measures = {name: f"coalesce({', '.join(map(without_nan, known))})" for name, known in MEASURE_NAMES.items()}
-    rows = project(
-        _in_scope(pulls, season, leagues), "row_id", "fetched_at", *SOURCE_KEY, *_PROVIDER_DETAILS, **measures
-    )
-    latest = last_per_key(rows, SOURCE_KEY, "fetched_at, row_id")
-    return latest.selectExpr("row_id", "league", "team", "player", *_PROVIDER_DETAILS, *MEASURE_NAMES)
+    measures = {name: F.coalesce(*map(without_nan, known)) for name, known in MEASURE_NAMES.items()}
+    rows = _in_scope(pulls, season, leagues).select("fetched_at", *_PROVIDER_DETAILS, *named(measures))
+    return last_per_key(rows, SOURCE_KEY, "fetched_at", "row_id").select(*_PROVIDER_DETAILS, *MEASURE_NAMES)

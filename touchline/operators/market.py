@@ -1,22 +1,20 @@
 """The score set against the market's opinion of the same players."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions.fields import millions
-from touchline.operators.frames import broadcast_if_small, materialize, project
-from touchline.operators.ranking import PERCENTILE, average_ranks
-
-_PERCENTILES = {"score": "score_percentile", "value_millions": "value_percentile"}
+from touchline.operators.frames import materialize
+from touchline.operators.ranking import with_average_ranks
 
 
 def value_gaps(scored: DataFrame) -> DataFrame:
     """For each scored row with a market value, its percentiles in score and in value within its role, and the gap."""
-    shown = ("stat_id", "player_name", "team_name", "role_code", "score")
-    valued = project(scored, *shown, value_millions=millions("market_value")).where("value_millions IS NOT NULL")
-    valued = materialize(valued)
-    readings = valued.unpivot("role_code", list(_PERCENTILES), "measure", "reading")
-    ranks = broadcast_if_small(average_ranks(readings, ["role_code", "measure"], "reading"))
-    for measure, name in _PERCENTILES.items():
-        places = project(ranks.where(f"measure = '{measure}'"), "role_code", **{measure: "reading", name: PERCENTILE})
-        valued = valued.join(places, ["role_code", measure], "left")
-    return project(valued, *shown, "value_millions", *_PERCENTILES.values(), gap="score_percentile - value_percentile")
+    value = millions("market_value").alias("value_millions")
+    valued = scored.select("stat_id", "player_name", "team_name", "role_code", "score", value)
+    valued = materialize(valued.where("value_millions IS NOT NULL"))
+    return (
+        with_average_ranks(valued, "role_code", ["score", "value_millions"])
+        .select(*valued.columns, "score_percentile", F.col("value_millions_percentile").alias("value_percentile"))
+        .withColumn("gap", F.col("score_percentile") - F.col("value_percentile"))
+    )

@@ -1,12 +1,14 @@
 """Season totals turned into rates that can be compared between players."""
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from touchline.functions.expressions import Rounding, round_half_up, without_nan
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from touchline.functions.expressions import Rounding, without_nan
 from touchline.functions.fields import age_in_years
-from touchline.operators.frames import derive, project
 
-# Each rate per 90 minutes and its total. Without the provider's data, all goals count and npxG is nothing.
+# Each rate per 90 minutes and its total.
 RATE_TOTALS = {
     "goals_p90": "goals",
     "assists_p90": "assists",
@@ -18,27 +20,32 @@ RATE_TOTALS = {
     "crosses_p90": "crosses",
     "xg_p90": "xg",
     "xa_p90": "xa",
-    "np_goals_p90": "coalesce(np_goals, goals)",
-    "npxg_p90": "coalesce(npxg, 0)",
+    "np_goals_p90": "np_goals",
+    "npxg_p90": "npxg",
 }
 METRICS = ("min_pct", "ppm", *RATE_TOTALS, "shot_accuracy")
 
 _MAY_BE_NAN = ("nineties", "points_per_match", "xg", "xa", "npxg", "np_goals")
 
 
-def minutes_share(rounding: Rounding) -> str:
-    """SQL for the percentage of their own matches that a player spent on the pitch."""
-    return rounding("try_divide(minutes * 100D, matches_played * 90D)", 1)
+def minutes_share(rounding: Rounding) -> Column:
+    """The percentage of their own matches that a player spent on the pitch."""
+    return rounding(F.try_divide(F.col("minutes") * 100.0, F.col("matches_played") * 90.0), 1)
+
+
+@cache
+def _metrics(rounding: Rounding) -> dict[str, Column]:
+    # Without the provider's data, all goals count and npxG is nothing.
+    totals = RATE_TOTALS | {"np_goals_p90": F.coalesce("np_goals", "goals"), "npxg_p90": F.zeroifnull("npxg")}
+    return {
+        "min_pct": minutes_share(rounding),
+        "ppm": rounding(F.col("points_per_match"), 2),
+        **{rate: rounding(F.try_divide(total, "nineties"), 2) for rate, total in totals.items()},
+        "shot_accuracy": rounding(F.try_divide(F.zeroifnull("shots_on_target"), "shots"), 3),
+    }
 
 
-def with_metrics(rows: DataFrame, rounding: Rounding = round_half_up) -> DataFrame:
+def with_metrics(rows: DataFrame, rounding: Rounding = F.round) -> DataFrame:
     """Add ``METRICS`` to rows of season totals, read ``age`` as a number, and treat NaN as null."""
-    clean = derive(rows, age=age_in_years("age"), **{column: without_nan(column) for column in _MAY_BE_NAN})
-    return project(
-        clean,
-        "*",
-        min_pct=minutes_share(rounding),
-        ppm=rounding("points_per_match", 2),
-        **{rate: rounding(f"try_divide({total}, nineties)", 2) for rate, total in RATE_TOTALS.items()},
-        shot_accuracy=rounding("try_divide(coalesce(shots_on_target, 0), shots)", 3),
-    )
+    cleaned = {"age": age_in_years("age"), **{column: without_nan(column) for column in _MAY_BE_NAN}}
+    return rows.withColumns(cleaned).withColumns(_metrics(rounding))

@@ -6,82 +6,96 @@ d + 1 pieces and one of them appears unchanged in the other; more exactly, some
 where such a piece could stand. No pair that reaches the threshold is missed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from touchline.functions.similarity import Comparison, similarity
-from touchline.operators.frames import computed_once, project, spread
+from touchline.operators.frames import computed_once, spread
 from touchline.operators.joins import salted_join
 
 # The lookups of a name grow with the cube of its length. Longer candidates, which are rare, are keyed by length alone.
 LONGEST_CUT_NAME = 64
 
-_IS_CUT = f"match_length <= {LONGEST_CUT_NAME}"
+# Each edit changes at most one bit of a letter bitmap, which rejects nearly all chance meetings inside the join.
+_LETTERS_AGREE = """
+    bit_count(name_odd ^ match_odd) <= name_spare + match_spare
+    AND bit_count(name_any & ~match_any) <= name_spare
+    AND bit_count(match_any & ~name_any) <= match_spare"""
 
 
-def _piece_key(text: str, piece: str, edits: str, shift: str) -> str:
-    start, end = (f"({index}) * match_length DIV ({edits} + 1)" for index in (piece, f"{piece} + 1"))
-    content = f"substring({text}, int({start} + {shift} + 1), int({end} - {start}))"
-    return f"IF({_IS_CUT}, xxhash64(match_length, {edits}, {piece}, {content}), match_length)"
+def _is_cut() -> Column:
+    return F.col("match_length") <= LONGEST_CUT_NAME
 
 
-def _up_to(count: str) -> str:
-    return f"explode(sequence(0, IF({_IS_CUT}, {count}, 0)))"
+def _piece_key(text: str, piece: Column, edits: Column, shift: Column | int) -> Column:
+    """The key of the part of ``text`` where a candidate's ``piece`` stands once it has moved by ``shift`` letters."""
+    length, pieces = F.col("match_length"), edits + 1
+    start, end = F.floor(piece * length / pieces), F.floor((piece + 1) * length / pieces)
+    content = F.substring(text, (start + shift + 1).cast("INT"), (end - start).cast("INT"))
+    return F.when(_is_cut(), F.xxhash64(length, edits, piece, content)).otherwise(length)
 
 
-def _partner_lengths(length: str, threshold: int) -> str:
-    shortest = f"({length} * {threshold} + {199 - threshold}) DIV {200 - threshold}"
-    return f"sequence(int({shortest}), int({length} * {200 - threshold} DIV {threshold}))"
+def _from_zero_to(last: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.when(_is_cut(), F.col(last)).otherwise(0)))
 
 
-def _least_common(threshold: int) -> str:
-    return f"int(((name_length + match_length) * {threshold} + 199) DIV 200)"
+def _partner_lengths(length: Column, threshold: int) -> Column:
+    return F.sequence(F.ceil(length * threshold / (200 - threshold)), F.floor(length * (200 - threshold) / threshold))
 
 
-def _described(rows: DataFrame, text: str) -> DataFrame:
-    """Add the text's length, and bitmaps of the letters that it has at all and an odd number of times."""
+def _least_common(length: Column, other_length: Column, threshold: int) -> Column:
+    return F.ceil((length + other_length) * threshold / 200)
 
-    def bitmap(operator: str) -> str:
-        return f"aggregate(split({text}, ''), 0L, (bits, letter) -> bits {operator} shiftleft(1L, ascii(letter)))"
 
-    description = {f"{text}_length": f"length({text})", f"{text}_any": bitmap("|"), f"{text}_odd": bitmap("^")}
-    return project(spread(rows, text), "*", **description)
+def _described(rows: DataFrame, text: str) -> DataFrame:
+    """Add the text's length, and bitmaps of the letters that it has at all and an odd number of times."""
+    zero, one = F.lit(0).cast("BIGINT"), F.lit(1).cast("BIGINT")
+    bits = F.transform(F.split(text, ""), lambda letter: F.call_function("shiftleft", one, F.ascii(letter)))
+    description = {
+        f"{text}_length": F.length(text).cast("BIGINT"),
+        f"{text}_any": F.aggregate("_bits", zero, lambda bitmap, bit: bitmap.bitwiseOR(bit)),
+        f"{text}_odd": F.aggregate("_bits", zero, lambda bitmap, bit: bitmap.bitwiseXOR(bit)),
+    }
+    return spread(rows, text).withColumn("_bits", bits).withColumns(description)
 
 
 def _pieces(candidates: DataFrame, threshold: int) -> DataFrame:
     """Cut each candidate once for every number of edits that a partner of some length is allowed."""
-    edits = f"name_length -> name_length + match_length - 2 * {_least_common(threshold)}"
-    allowances = f"array_distinct(transform({_partner_lengths('match_length', threshold)}, {edits}))"
-    cuts = project(_described(candidates, "match"), "*", edits=f"explode({allowances})")
-    pieces = project(cuts, "*", piece=_up_to("edits"))
-    key = _piece_key("match", piece="piece", edits="edits", shift="0")
-    return project(pieces, *candidates.columns, "match_any", "match_odd", piece_key=key)
+    length = F.col("match_length")
+    allowances = F.transform(
+        _partner_lengths(length, threshold), lambda other: length + other - 2 * _least_common(length, other, threshold)
+    )
+    key = _piece_key("match", F.col("piece"), F.col("edits"), shift=0)
+    return (
+        _described(candidates, "match")
+        .withColumn("edits", F.explode(F.array_distinct(allowances)))
+        .withColumn("piece", _from_zero_to("edits"))
+        .select(*candidates.columns, "match_any", "match_odd", key.alias("piece_key"))
+    )
 
 
 def _lookups(names: DataFrame, threshold: int) -> DataFrame:
     """One key per partner length and number of letters that may have been inserted and deleted before a piece."""
-    common = _least_common(threshold)
-    rows = project(
-        _described(names, "name"), "*", match_length=f"explode({_partner_lengths('name_length', threshold)})"
+    length, partner_length = F.col("name_length"), F.col("match_length")
+    common = _least_common(length, partner_length, threshold)
+    inserted, deleted = F.col("inserted"), F.col("deleted")
+    key = _piece_key("name", inserted + deleted, F.col("name_spare") + F.col("match_spare"), shift=inserted - deleted)
+    return (
+        _described(names, "name")
+        .withColumn("match_length", F.explode(_partner_lengths(length, threshold)))
+        .withColumns({"name_spare": length - common, "match_spare": partner_length - common})
+        .withColumn("inserted", _from_zero_to("name_spare"))
+        .withColumn("deleted", _from_zero_to("match_spare"))
+        .select("name", "name_any", "name_odd", "name_spare", "match_spare", key.alias("piece_key"))
     )
-    rows = project(rows, "*", name_spare=f"name_length - {common}", match_spare=f"match_length - {common}")
-    rows = project(rows, "*", inserted=_up_to("name_spare"))
-    rows = project(rows, "*", deleted=_up_to("match_spare"))
-    key = _piece_key("name", piece="inserted + deleted", edits="name_spare + match_spare", shift="inserted - deleted")
-    return project(rows, "name", "name_any", "name_odd", "name_spare", "match_spare", piece_key=key)
 
 
 def similar_names(names: DataFrame, candidates: DataFrame, threshold: int) -> DataFrame:
     """All pairs of ``names.name`` and ``candidates.match`` whose ``name_ratio`` is at least ``threshold``.
 
-    Both columns hold distinct non-null texts, and the candidates' other columns are carried along. Each edit changes at
-    most one bit of a letter bitmap, which rejects nearly all chance meetings inside the join, before they are emitted.
+    Both columns hold distinct non-null texts, and the candidates' other columns are carried along.
     """
     met = salted_join(_lookups(names, threshold), _pieces(candidates, threshold), "piece_key", spread_by="name")
-    plausible = met.where(
-        "bit_count(name_odd ^ match_odd) <= name_spare + match_spare"
-        " AND bit_count(name_any & ~match_any) <= name_spare AND bit_count(match_any & ~name_any) <= match_spare"
-    )
-    measured = plausible.select(
-        "name", *candidates.columns, similarity(Comparison.ratio, "name", "match").alias("name_ratio")
-    )
-    return computed_once(measured, "name_ratio").where(f"name_ratio >= {threshold}").distinct()
+    ratio = similarity(Comparison.ratio, "name", "match")
+    measured = met.where(_LETTERS_AGREE).select("name", *candidates.columns, ratio.alias("name_ratio"))
+    return computed_once(measured, "name_ratio").where(F.col("name_ratio") >= threshold).distinct()

@@ -1,12 +1,10 @@
 """Decisions on names that were made by hand: ``block``, ``override`` and ``alias`` entries."""
 
 from pyspark.sql import DataFrame
-
-from touchline.functions.expressions import literal
-from touchline.operators.frames import summarise
+from pyspark.sql import functions as F
 
 
 def latest_rules(name_rules: DataFrame, kind: str) -> DataFrame:
     """One row per ``player_name`` with entries of that kind. Its last entry gives ``other_name``, even a null one."""
-    entries = name_rules.where(f"rule_kind = {literal(kind)}")
-    return summarise(entries, "player_name", other_name="max_by(other_name, rule_id)")
+    entries = name_rules.where(F.col("rule_kind") == kind)
+    return entries.groupBy("player_name").agg(F.max_by("other_name", "rule_id").alias("other_name"))

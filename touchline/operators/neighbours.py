@@ -1,148 +1,152 @@
 """Nearest neighbours by cosine in three dimensions, as an equi-join on grid cells.
 
 Scaled to length one, the rows lie on a sphere, where a higher cosine is a shorter distance. The cube around the sphere
-is cut into cells at many levels, each twice as fine as the one before. The finest cell around a row that holds enough
-candidates (its *home*) bounds how far its neighbours can be, and the row then meets only the candidates of the at
-most eight cells within that reach. Dense regions get fine cells, so the work per row does not grow with the data.
+is cut by many grids, each twice as fine as the one before; ``grid`` is the number of slices per axis. The finest cell
+around a row that holds enough candidates (its *home*) bounds how far its neighbours can be, and the row then meets
+only the candidates of the at most eight cells within that reach. Dense regions get fine cells, so the work per row
+does not grow with the data.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import array_of, literal
-from touchline.operators.frames import materialize, materialize_measured, project, summarise
-from touchline.operators.ranking import top_per_group
+from touchline.functions.expressions import added, constant, named
+from touchline.operators.frames import materialize, materialize_measured
+from touchline.operators.ranking import best_first, top_per_group
 
 DIRECTION = ("x", "y", "z")
-CLOSEST_FIRST = ("cosine DESC", "stat_id")
-FINEST_LEVEL = 20
-# Up to this level about 100,000 cells touch the sphere, whatever the data, so they can be broadcast. In a shuffle they
+GRIDS = [2**power for power in range(21)]
+# Up to this grid about 100,000 cells touch the sphere, whatever the data, so they can be broadcast. In a shuffle they
 # would be the hot keys.
-COARSE_LEVELS = 7
+COARSE_GRID = 128
+# The narrow search looks this much further than where the wanted neighbours would end at an even density.
+REACH_MARGIN = 1.25
 
+_DIAMETER = 2.0
+_PROBE = ("probe_id", "own_id", "wanted", *DIRECTION)
 _IS_ZERO = "x = 0 AND y = 0 AND z = 0"
-_DIAMETER = "2D"
+_COSINE = "0D + x * other_x + y * other_y + z * other_z"
+_IS_WITHIN_REACH = "pow(x - other_x, 2) + pow(y - other_y, 2) + pow(z - other_z, 2) <= reach * reach"
 # A zero vector has cosine 0 with everything, so its neighbours are the lowest ids. They wait in a cell of their own.
-_NO_DIRECTION = "-1L"
-_PROBE = ("probe_id", "own_id", "wanted", *DIRECTION)
+_NO_DIRECTION = -1
 
 
 def with_direction(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Add ``x``, ``y`` and ``z``: the three ``axes`` scaled to length one, or zeros for a zero vector."""
-    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
-    scaled = {name: f"coalesce(try_divide({axis}, {length}), 0D)" for name, axis in zip(DIRECTION, axes, strict=True)}
-    return project(rows, "*", **scaled)
+    length = F.sqrt(added(axis * axis for axis in map(F.col, axes)))
+    scaled = (F.zeroifnull(F.try_divide(axis, length)) for axis in axes)
+    return rows.withColumns(dict(zip(DIRECTION, scaled, strict=True)))
 
 
-def _slice(coordinate: str) -> str:
-    """Which of the 2^level slices of the range from -1 to 1 holds the coordinate."""
-    return f"least(greatest(floor(({coordinate} + 1D) * shiftleft(1L, level) * 0.5D), 0L), shiftleft(1L, level) - 1)"
+def _slice(coordinate: Column) -> Column:
+    """Which slice of the range from -1 to 1 holds the coordinate."""
+    grid = F.col("grid")
+    return F.least(F.greatest(F.floor((coordinate + 1) * grid / _DIAMETER), F.lit(0)), grid - 1)
 
 
-def _cell(slices: Iterable[str]) -> str:
-    first, second, third = slices
-    return (
-        f"shiftleft(shiftleft(1L, level) | {first}, {2 * FINEST_LEVEL}) | shiftleft({second}, {FINEST_LEVEL}) | {third}"
-    )
+def _cell(x_slice: Column, y_slice: Column, z_slice: Column) -> Column:
+    """A number for the cell that no cell of any other grid has."""
+    return ((F.col("grid") + x_slice) * GRIDS[-1] + y_slice) * GRIDS[-1] + z_slice
+
+
+@cache
+def _own_cell() -> Column:
+    return _cell(*(_slice(F.col(axis)) for axis in DIRECTION))
 
 
-_OWN_CELL = _cell(map(_slice, DIRECTION))
+def _in_cells(rows: DataFrame, grids: list[int]) -> DataFrame:
+    """Repeat each row for its ``cell`` in each of the ``grids``."""
+    return rows.withColumn("grid", F.explode(constant(grids, "ARRAY<BIGINT>"))).withColumn("cell", _own_cell())
 
 
-def _in_cells(rows: DataFrame, levels: Iterable[int]) -> DataFrame:
-    levelled = project(rows, "*", level=f"explode(CAST({array_of(map(literal, levels))} AS ARRAY<INT>))")
-    return project(levelled, "*", cell=_OWN_CELL)
+def _possible_homes(candidates: DataFrame, fewest_wanted: int) -> tuple[DataFrame, int]:
+    """The cells with enough ``members`` for some probe, with the box around those; and the finest grid among them."""
+    box = {f"{end}_{axis}": extreme(axis) for axis in DIRECTION for end, extreme in (("min", F.min), ("max", F.max))}
+    occupied = _in_cells(candidates.where(~F.expr(_IS_ZERO)), GRIDS)
+    cells = occupied.groupBy("grid", "cell").agg(F.count("*").alias("members"), *named(box))
+    cells, figures = materialize_measured(cells.where(F.col("members") > fewest_wanted), finest=F.max("grid"))
+    return cells, figures["finest"] or 0
 
 
 def _with_homes(probes: DataFrame, candidates: DataFrame, fewest_wanted: int) -> DataFrame:
-    """Add the ``home_level``, its ``members``, and how far the ``farthest`` of them may be; null without a home."""
-    box = {f"{end}_{axis}": f"{end}({axis})" for axis in DIRECTION for end in ("min", "max")}
-    occupied = _in_cells(candidates.where(f"NOT ({_IS_ZERO})"), range(FINEST_LEVEL + 1))
-    cells, figures = materialize_measured(
-        summarise(occupied, "level", "cell", members="count(*)", **box).where(f"members > {fewest_wanted}"),
-        finest="coalesce(max(level), 0)",
-    )
-    coarse_cells = F.broadcast(cells.where(f"level <= {COARSE_LEVELS}"))
-    coarse = _in_cells(probes, range(COARSE_LEVELS + 1)).join(coarse_cells, ["level", "cell"], "left")
-    fine = _in_cells(probes, range(COARSE_LEVELS + 1, figures["finest"] + 1)).join(
-        cells.hint("merge"), ["level", "cell"]
-    )
+    """Add the ``home_grid``, its ``members``, and how far the ``farthest`` of them may be; null without a home."""
+    cells, finest = _possible_homes(candidates, fewest_wanted)
+    coarse = _in_cells(probes, [grid for grid in GRIDS if grid <= COARSE_GRID])
+    coarse = coarse.join(F.broadcast(cells.where(F.col("grid") <= COARSE_GRID)), ["grid", "cell"], "left")
+    fine = _in_cells(probes, [grid for grid in GRIDS if COARSE_GRID < grid <= finest])
+    fine = fine.join(cells.hint("merge"), ["grid", "cell"])
 
-    spans = (f"greatest({axis} - min_{axis}, max_{axis} - {axis})" for axis in DIRECTION)
     # One member may be the row itself.
-    enough = "FILTER (WHERE members > wanted)"
-    return summarise(
-        coarse.unionByName(fine),
-        *_PROBE,
-        home_level=f"max(level) {enough}",
-        members=f"min(members) {enough}",
-        farthest=f"sqrt(min({' + '.join(f'{span} * {span}' for span in spans)}) {enough})",
+    enough = F.col("members") > F.col("wanted")
+    spans = [F.greatest(F.col(axis) - F.col(f"min_{axis}"), F.col(f"max_{axis}") - F.col(axis)) for axis in DIRECTION]
+    around = coarse.unionByName(fine).groupBy(*_PROBE)
+    return around.agg(
+        F.max(F.when(enough, F.col("grid"))).alias("home_grid"),
+        F.min(F.when(enough, F.col("members"))).alias("members"),
+        F.sqrt(F.min(F.when(enough, added(span * span for span in spans)))).alias("farthest"),
     )
 
 
 def _proven_reach(homed: DataFrame) -> DataFrame:
     """Search as far as the farthest member of the home may be, in cells at least twice that wide."""
-    return project(
-        homed,
-        *_PROBE,
-        reach=f"coalesce(farthest, {_DIAMETER}) + 1e-9D",
-        level=f"int(least({FINEST_LEVEL}, greatest(0, floor(-log2(reach)))))",
-        home=f"IF({_IS_ZERO}, {_NO_DIRECTION}, NULL)",
-    )
+    reach = F.coalesce("farthest", F.lit(_DIAMETER)) + 1e-9
+    grid = F.least(F.ceil(F.pow(2.0, F.floor(-F.log2(reach)))), F.lit(GRIDS[-1]))
+    return homed.withColumns({"reach": reach, "grid": grid, "home": F.lit(None).cast("BIGINT")})
 
 
 def _likely_reach(homed: DataFrame) -> DataFrame:
-    """Search the home, and beyond it only as far as the wanted neighbours lie at the home's density."""
-    return project(
-        homed,
-        *_PROBE,
-        level="coalesce(home_level, 0)",
-        reach=f"{_DIAMETER} / shiftleft(1L, level) * least(0.5D, sqrt(wanted / (pi() * members)))",
-        home=f"IF({_IS_ZERO}, {_NO_DIRECTION}, {_OWN_CELL})",
-    )
+    """Search the whole ``home``, and beyond it only as far as the wanted neighbours lie at the home's density."""
+    cells_across = F.least(REACH_MARGIN * F.sqrt(F.col("wanted") / (math.pi * F.col("members"))), F.lit(0.5))
+    at_home = homed.withColumn("grid", F.coalesce("home_grid", F.lit(1)))
+    return at_home.withColumns({"reach": cells_across * _DIAMETER / F.col("grid"), "home": _own_cell()})
+
+
+def _visits(searches: DataFrame) -> DataFrame:
+    """Repeat each search for every ``cell`` that it must look into."""
+    reach, nowhere = F.col("reach"), F.lit(_NO_DIRECTION)
+    directed = searches.where(~F.expr(_IS_ZERO))
+    for axis in DIRECTION:
+        slices = F.sequence(_slice(F.col(axis) - reach), _slice(F.col(axis) + reach))
+        directed = directed.withColumn(f"{axis}_slice", F.explode(slices))
+    cell = _cell(*(F.col(f"{axis}_slice") for axis in DIRECTION))
+    undirected = searches.where(_IS_ZERO).withColumns({"home": nowhere, "cell": nowhere})
+    return directed.select(*searches.columns, cell.alias("cell")).unionByName(undirected)
+
+
+def _index(candidates: DataFrame, grids: list[int], most_wanted: int) -> DataFrame:
+    lowest_ids = candidates.orderBy("stat_id").limit(min(most_wanted + 1, 2**31 - 1))
+    index = _in_cells(candidates, grids).drop("grid").unionByName(lowest_ids.withColumn("cell", F.lit(_NO_DIRECTION)))
+    return index.withColumnsRenamed({axis: f"other_{axis}" for axis in DIRECTION})
 
 
 def nearest(probes: DataFrame, candidates: DataFrame, exact: bool = True) -> DataFrame:
     """For each probe, the ``wanted`` candidates other than ``own_id`` with the highest cosine, ties to the lower id.
 
     Probes have ``probe_id``, ``own_id``, a positive ``wanted`` and a direction; candidates ``stat_id`` and a direction.
-    Returns ``probe_id``, ``own_id``, ``neighbour_rank``, ``stat_id`` and ``cosine``. With ``exact`` off, about a third
-    as many pairs are ranked; the count is still met, but a few of the farthest true neighbours may be missed.
+    Returns ``probe_id``, ``own_id``, ``neighbour_rank``, ``stat_id`` and ``cosine``. With ``exact`` off, far fewer
+    pairs are ranked; the count is still met, but a few of the farthest true neighbours may be missed.
     """
-    probes, wanted = materialize_measured(probes, fewest="coalesce(min(wanted), 1)", most="coalesce(max(wanted), 1)")
+    probes, wanted = materialize_measured(probes, fewest=F.min("wanted"), most=F.max("wanted"))
+    fewest, most = wanted["fewest"] or 1, wanted["most"] or 1
     # Of the rows that share one direction, only the first few can be anyone's neighbours.
-    distinct = top_per_group(
-        candidates.select("stat_id", *DIRECTION), DIRECTION, ["stat_id"], wanted["most"] + 1, "copy"
-    )
-    candidates = materialize(distinct.drop("copy"))
-
-    homed = _with_homes(probes, candidates, wanted["fewest"])
-    searches, used = materialize_measured(
-        (_proven_reach if exact else _likely_reach)(homed), levels="collect_set(level)"
-    )
-    for axis in DIRECTION:
-        last = f"IF({_IS_ZERO}, {_slice(f'{axis} - reach')}, {_slice(f'{axis} + reach')})"
-        searches = project(
-            searches, "*", **{f"{axis}_slice": f"explode(sequence({_slice(f'{axis} - reach')}, {last}))"}
-        )
-    visited = f"IF({_IS_ZERO}, {_NO_DIRECTION}, {_cell(f'{axis}_slice' for axis in DIRECTION)})"
-    visits = project(searches, *_PROBE, "reach", "home", cell=visited)
-
-    lowest_ids = project(
-        candidates.orderBy("stat_id").limit(min(wanted["most"] + 1, 2**31 - 1)), "*", cell=_NO_DIRECTION
-    )
-    index = _in_cells(candidates, sorted(used["levels"])).drop("level").unionByName(lowest_ids)
-    index = index.withColumnsRenamed({axis: f"other_{axis}" for axis in DIRECTION})
-
-    distance = " + ".join(f"({axis} - other_{axis}) * ({axis} - other_{axis})" for axis in DIRECTION)
-    close = visits.join(index.hint("merge"), "cell").where(
-        f"stat_id <> own_id AND (cell = home OR {distance} <= reach * reach)"
+    first_copies = top_per_group(candidates.select("stat_id", *DIRECTION), DIRECTION, ["stat_id"], most + 1, "copy")
+    candidates = materialize(first_copies.drop("copy"))
+
+    homed = _with_homes(probes, candidates, fewest)
+    searches = (_proven_reach(homed) if exact else _likely_reach(homed)).select(*_PROBE, "grid", "reach", "home")
+    searches, used = materialize_measured(searches, grids=F.collect_set("grid"))
+    pairs = (
+        _visits(searches)
+        .join(_index(candidates, sorted(used["grids"]), most).hint("merge"), "cell")
+        .where("stat_id <> own_id")
+        .where((F.col("cell") == F.col("home")) | F.expr(_IS_WITHIN_REACH))
+        .select("probe_id", "own_id", "wanted", "stat_id", F.expr(_COSINE).alias("cosine"))
     )
-    cosine = " + ".join(f"{axis} * other_{axis}" for axis in DIRECTION)
-    pairs = project(close, "probe_id", "own_id", "wanted", "stat_id", cosine=f"{cosine} + 0D")
-    return wanted_neighbours(top_per_group(pairs, ["probe_id"], CLOSEST_FIRST, wanted["most"], "neighbour_rank"))
+    return wanted_neighbours(top_per_group(pairs, ["probe_id"], best_first("cosine"), most, "neighbour_rank"))
 
 
 def wanted_neighbours(ranked: DataFrame) -> DataFrame:

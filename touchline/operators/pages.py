@@ -4,18 +4,21 @@ Pages are read in the tasks that scan them, before the latest fetch of each key
 pages for nothing, but only the extracted fields are shuffled, never the HTML.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.markup import CANDIDATE_FIELDS, portrait_address, search_results
-from touchline.operators.frames import project, summarise
+from touchline.functions.expressions import named
+from touchline.functions.markup import portrait_address, search_results
 from touchline.operators.ranking import last_per_key
 
 # The site puts the size of a portrait in its path.
 SMALLER_SIZES = ("/header/", "/medium/", "/small/")
 LARGEST_SIZE = "/big/"
 
-SUCCEEDED = "http_status <=> 200 AND html IS NOT NULL"
+
+def succeeded() -> Column:
+    """Whether a fetch brought a page. It is never null."""
+    return F.col("http_status").eqNullSafe(200) & F.isnotnull("html")
 
 
 def current_searches(fetches: DataFrame) -> DataFrame:
@@ -23,40 +26,34 @@ def current_searches(fetches: DataFrame) -> DataFrame:
 
     ``fetched`` is false if all its fetches failed. ``result_rows`` and ``candidates`` are null without a result table.
     """
-    searches = project(fetches.where("page_kind = 'search'"), "*", fetched=SUCCEEDED)
-    results = search_results(F.expr("IF(fetched, html, NULL)")).alias("results")
-    parsed = searches.select("page_key", "fetched", "fetched_at", "fetch_id", results)
-    latest = last_per_key(parsed, ["page_key"], "fetched, fetched_at, fetch_id")
-    return latest.selectExpr("page_key", "fetched", "fetch_id", "results.*")
+    fetched = succeeded()
+    reading = {"fetched": fetched, "results": search_results(F.when(fetched, F.col("html")))}
+    parsed = fetches.where("page_kind = 'search'").select("page_key", "fetched_at", "fetch_id", *named(reading))
+    latest = last_per_key(parsed, ["page_key"], "fetched", "fetched_at", "fetch_id")
+    return latest.select("page_key", "fetched", "fetch_id", "results.*")
 
 
 def candidate_rows(searches: DataFrame) -> DataFrame:
     """One row per candidate of each current search, numbered from 1 in page order."""
-    rows = searches.selectExpr("page_key", "fetch_id", "posexplode(candidates) AS (index, candidate)")
-    return rows.selectExpr(
-        "page_key", "index + 1 AS candidate_no", "fetch_id", *(f"candidate.{field}" for field in CANDIDATE_FIELDS)
-    )
+    rows = searches.select("page_key", "fetch_id", F.posexplode("candidates").alias("index", "candidate"))
+    return rows.select("page_key", (F.col("index") + 1).alias("candidate_no"), "fetch_id", "candidate.*")
 
 
 def portraits(fetches: DataFrame) -> DataFrame:
     """One row per successfully fetched profile, with the address of its portrait in the largest size."""
-    profiles = fetches.where(f"page_kind = 'profile' AND {SUCCEEDED}")
-    parsed = profiles.select("page_key", "fetched_at", "fetch_id", portrait_address("html").alias("address"))
-    largest = "address"
+    address = portrait_address("html")
     for size in SMALLER_SIZES:
-        largest = f"replace({largest}, '{size}', '{LARGEST_SIZE}')"
-    latest = last_per_key(parsed, ["page_key"], "fetched_at, fetch_id")
-    return project(latest, profile_path="page_key", fetch_id="fetch_id", image_url=largest)
+        address = F.replace(address, F.lit(size), F.lit(LARGEST_SIZE))
+    profiles = fetches.where("page_kind = 'profile'").where(succeeded()).withColumnRenamed("page_key", "profile_path")
+    parsed = profiles.select("profile_path", "fetched_at", "fetch_id", address.alias("image_url"))
+    return last_per_key(parsed, ["profile_path"], "fetched_at", "fetch_id").drop("fetched_at")
 
 
 def fetch_health(fetches: DataFrame) -> DataFrame:
     """Fetches, failures, rate limiting and timeouts per day and kind of page. It also works on a stream."""
-    return summarise(
-        project(fetches, "*", fetch_day="CAST(fetched_at AS DATE)"),
-        "fetch_day",
-        "page_kind",
-        fetches="count(*)",
-        failed=f"count_if(NOT ({SUCCEEDED}))",
-        rate_limited="count_if(http_status = 429)",
-        timeouts="count_if(http_status IS NULL)",
+    return fetches.groupBy(F.col("fetched_at").cast("DATE").alias("fetch_day"), "page_kind").agg(
+        F.count("*").alias("fetches"),
+        F.count_if(~succeeded()).alias("failed"),
+        F.count_if(F.col("http_status") == 429).alias("rate_limited"),
+        F.count_if(F.isnull("http_status")).alias("timeouts"),
     )

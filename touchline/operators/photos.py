@@ -1,52 +1,57 @@
 """Which players lack a photo, where a portrait can be downloaded or why not, and making the photo from it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from touchline.domain import IS_REGULAR, IS_YOUNG
+from touchline.functions.expressions import first_label
 from touchline.functions.names import photo_file
 from touchline.functions.pixels import Matte, photo
-from touchline.operators.frames import broadcast_if_small, derive, project, summarise
+from touchline.functions.populations import is_regular, is_young
+from touchline.operators.frames import broadcast_if_small
 from touchline.operators.joins import lookup
 from touchline.operators.name_rules import latest_rules
-from touchline.operators.profiles import PORTRAIT_WEIGHTS, WINNER, with_ranked_candidates, with_search
+from touchline.operators.profiles import PORTRAIT_WEIGHTS, winner, with_ranked_candidates, with_search
 
 PHOTO_STATUSES = ("present", "no_candidate", "no_link", "no_image", "to_download")
 CUT_OUT_STATUSES = ("present", "unusable_name", "unreadable", "no_subject", "cut_out")
 
-# Names come from the data. One that would leave the folder, or that file systems refuse, is never written.
-_IS_FILE_NAME = r"file_name RLIKE r'^[^./\\\x00][^/\\\x00]*\z' AND octet_length(file_name) <= 255"
-
 
 def _listed(photo_files: DataFrame) -> DataFrame:
-    return project(photo_files, "file_name", has_photo="true").distinct()
+    return photo_files.select("file_name", F.lit(True).alias("has_photo")).distinct()
 
 
 def with_photo_status(rows: DataFrame, photo_files: DataFrame) -> DataFrame:
     """Add to fact rows the ``file_name`` of the player's photo and whether it is listed (``has_photo``)."""
-    named = project(rows, "*", file_name=photo_file("player_name"))
+    named = rows.withColumn("file_name", photo_file("player_name"))
     return lookup(named, _listed(photo_files), "file_name", spread_by="stat_id").fillna(False, ["has_photo"])
 
 
 def without_photo(metrics: DataFrame, photo_files: DataFrame) -> DataFrame:
     """The distinct names and clubs of young regular players whose photo is not listed."""
-    regulars = metrics.where(f"{IS_YOUNG} AND {IS_REGULAR} AND player_name IS NOT NULL")
+    regulars = metrics.where(is_young() & is_regular() & F.isnotnull("player_name"))
     unlisted = with_photo_status(regulars, photo_files).where("NOT has_photo")
-    return unlisted.selectExpr("player_name", "team_name", "file_name").distinct()
+    return unlisted.select("player_name", "team_name", "file_name").distinct()
 
 
 def search_diagnosis(missing: DataFrame, searches: DataFrame) -> DataFrame:
     """For each name and club, the step at which the search broke down, or its best candidate."""
     ranked = with_ranked_candidates(with_search(missing, searches, "player_name", "team_name"), "player_name")
-    outcome = """
-        CASE WHEN fetched IS NULL THEN 'not_fetched'
-             WHEN NOT fetched THEN 'fetch_failed'
-             WHEN result_rows IS NULL THEN 'no_table'
-             WHEN result_rows = 0 THEN 'empty_table'
-             WHEN best IS NULL THEN 'no_usable_row'
-             WHEN best.profile_path IS NULL THEN 'without_link'
-             ELSE 'with_link' END"""
-    return derive(derive(ranked, best="get(ranked, 0)"), outcome=outcome).selectExpr(
-        "player_name", "team_name", "outcome", "result_rows", "best.site_name", "best.site_club", "best.match_score"
+    failures = {
+        "not_fetched": F.isnull("fetched"),
+        "fetch_failed": ~F.col("fetched"),
+        "no_table": F.isnull("result_rows"),
+        "empty_table": F.col("result_rows") == 0,
+        "no_usable_row": F.isnull("best"),
+        "without_link": F.isnull("best.candidate.profile_path"),
+    }
+    return ranked.withColumn("best", F.get("ranked", 0)).select(
+        "player_name",
+        "team_name",
+        first_label(failures, otherwise="with_link").alias("outcome"),
+        "result_rows",
+        "best.candidate.site_name",
+        "best.candidate.site_club",
+        "best.match_score",
     )
 
 
@@ -57,46 +62,50 @@ def photo_sources(
 
     Players whose photo exists are not searched, and an alias replaces a name that the site knows differently.
     """
-    rows = with_photo_status(scored.selectExpr("stat_id", "player_name", "team_name"), photo_files)
-    rows = project(
-        lookup(rows, latest_rules(name_rules, "alias"), "player_name", spread_by="stat_id"),
-        "stat_id",
-        "player_name",
-        "team_name",
-        "has_photo",
-        search_name="coalesce(other_name, player_name)",
-        wanted="IF(has_photo, NULL, search_name)",
+    rows = with_photo_status(scored.select("stat_id", "player_name", "team_name"), photo_files)
+    rows = (
+        lookup(rows, latest_rules(name_rules, "alias"), "player_name", spread_by="stat_id")
+        .withColumn("search_name", F.coalesce("other_name", "player_name"))
+        .withColumn("wanted", F.when(~F.col("has_photo"), F.col("search_name")))
     )
-    ranked = with_ranked_candidates(with_search(rows, searches, "wanted", "stat_id"), "wanted", PORTRAIT_WEIGHTS)
-    winners = derive(ranked, best=WINNER).selectExpr(
-        "stat_id", "player_name", "search_name", "has_photo", "best.match_score", "best.profile_path"
-    )
-    status = """
-        CASE WHEN has_photo THEN 'present'
-             WHEN match_score IS NULL THEN 'no_candidate'
-             WHEN profile_path IS NULL THEN 'no_link'
-             WHEN image_url IS NULL THEN 'no_image'
-             ELSE 'to_download' END"""
-    return derive(lookup(winners, portraits, "profile_path", spread_by="stat_id"), status=status).selectExpr(
-        "stat_id", "player_name", "search_name", "status", "match_score", "profile_path", "image_url"
+    winners = (
+        with_ranked_candidates(with_search(rows, searches, "wanted", "stat_id"), "wanted", PORTRAIT_WEIGHTS)
+        .withColumn("best", winner())
+        .select("stat_id", "player_name", "search_name", "has_photo", "best.match_score", "best.candidate.profile_path")
     )
+    nothing_to_download = {
+        "present": F.col("has_photo"),
+        "no_candidate": F.isnull("match_score"),
+        "no_link": F.isnull("profile_path"),
+        "no_image": F.isnull("image_url"),
+    }
+    status = first_label(nothing_to_download, otherwise="to_download").alias("status")
+    found = lookup(winners, portraits, "profile_path", spread_by="stat_id")
+    return found.select("stat_id", "player_name", "search_name", status, "match_score", "profile_path", "image_url")
 
 
 def download_list(sources: DataFrame) -> DataFrame:
     """One ``image_url`` per missing ``file_name``. Namesakes share a file, which goes to the first of them."""
-    wanted = project(sources.where("status = 'to_download'"), "*", file_name=photo_file("player_name"))
-    return summarise(wanted, "file_name", image_url="min_by(image_url, stat_id)")
+    per_file = sources.where("status = 'to_download'").groupBy(photo_file("player_name").alias("file_name"))
+    return per_file.agg(F.min_by("image_url", "stat_id").alias("image_url"))
+
+
+def _is_file_name(name: Column) -> Column:
+    """Names come from the data. One that would leave the folder, or that file systems refuse, is never written."""
+    return name.isNotNull() & ~name.rlike(r"^[.]|[/\\\x00]") & F.octet_length(name).between(1, 255)
 
 
 def cut_outs(portraits: DataFrame, photo_files: DataFrame, matte: Matte) -> DataFrame:
     """Per portrait, its ``file_name`` and ``status``, and the photo's size and ``png`` if one had to be made."""
-    listed = portraits.join(broadcast_if_small(_listed(photo_files)), "file_name", "left")
-    wanted = derive(listed, pixels=f"IF(has_photo IS NULL AND {_IS_FILE_NAME}, pixels, NULL)")
-    status = f"""
-        CASE WHEN has_photo THEN 'present'
-             WHEN ({_IS_FILE_NAME}) IS NOT TRUE THEN 'unusable_name'
-             WHEN pixels IS NULL THEN 'unreadable'
-             WHEN photo IS NULL THEN 'no_subject'
-             ELSE 'cut_out' END"""
-    made = wanted.withColumn("photo", photo("height", "width", "pixels", matte))
-    return made.selectExpr("file_name", f"{status} AS status", "photo.*", "bigint(length(photo.png)) AS size_bytes")
+    reasons_to_skip = {
+        "present": F.col("has_photo"),
+        "unusable_name": ~_is_file_name(F.col("file_name")),
+        "unreadable": F.isnull("pixels"),
+    }
+    status = F.coalesce("skipped", F.when(F.isnull("photo"), "no_subject").otherwise("cut_out"))
+    return (
+        portraits.join(broadcast_if_small(_listed(photo_files)), "file_name", "left")
+        .withColumn("skipped", first_label(reasons_to_skip))
+        .withColumn("photo", photo("height", "width", F.when(F.isnull("skipped"), F.col("pixels")), matte))
+        .select("file_name", status.alias("status"), "photo.*", F.length("photo.png").alias("size_bytes"))
+    )

@@ -4,16 +4,14 @@ A page's candidates travel with the player as an array and are scored and sorted
 the searched name nothing is shuffled again.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.domain import YOUNG_AGE
-from touchline.functions.expressions import literal, record, round_half_up
+from touchline.functions.expressions import all_of, first_label, record
 from touchline.functions.fields import age_in_years
-from touchline.functions.markup import CANDIDATE_FIELDS
 from touchline.functions.names import search_key, sorted_words
+from touchline.functions.populations import is_young
 from touchline.functions.similarity import Comparison, similarity_to_each
-from touchline.operators.frames import derive, project
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import number_rows
 
@@ -30,97 +28,111 @@ LINK_FIELDS = ("site_name", "site_club", *PROFILE_COLUMNS, "profile_path")
 LINK_COLUMNS = ("player_id", "player_name", "team_name", *LINK_FIELDS, "match_score", "flag")
 FLAGS = ("accepted", "review", "not_found")
 
-# The first of the ranked candidates, unless it has nothing at all in common with the player.
-WINNER = "IF(get(ranked, 0).match_score > 0, get(ranked, 0), NULL)"
-_FLAG = f"IF(best IS NULL, 'not_found', IF(match_score >= {ACCEPTED_SCORE}, 'accepted', 'review'))"
-
 
 def searched_players(players: DataFrame, teams: DataFrame) -> DataFrame:
     """The named young players with a known team, goalkeepers included."""
-    young = players.where(f"player_name IS NOT NULL AND {age_in_years('age')} <= {YOUNG_AGE}")
-    return young.join(teams, "team_id").selectExpr("player_id", "player_name", "team_name")
+    young = players.withColumn("age", age_in_years("age")).where(is_young() & F.isnotnull("player_name"))
+    return young.join(teams, "team_id").select("player_id", "player_name", "team_name")
 
 
 def with_search(rows: DataFrame, searches: DataFrame, name: str, spread_by: str) -> DataFrame:
     """Add the current search for the column ``name``. ``candidates`` is empty, not null, if there are none."""
-    joined = lookup(project(rows, "*", page_key=search_key(name)), searches, "page_key", spread_by)
-    return derive(joined, candidates="coalesce(candidates, array())")
+    joined = lookup(rows.withColumn("page_key", search_key(name)), searches, "page_key", spread_by)
+    return joined.withColumn("candidates", F.coalesce("candidates", F.array()))
 
 
 def with_ranked_candidates(rows: DataFrame, name: str, weights: tuple[float, float] = PROFILE_WEIGHTS) -> DataFrame:
-    """Add ``ranked``: the candidates scored against ``name`` and ``team_name``, best first, ties in page order."""
-    own_name, own_club = F.expr(sorted_words(f"lower({name})")), F.lower("team_name")
-    site_names = F.expr(f"transform(candidates.site_name, text -> {sorted_words('lower(text)')})")
-    site_clubs = F.expr("transform(candidates.site_club, text -> lower(text))")
-    compared = rows.withColumns(
-        {
-            "name_scores": similarity_to_each(Comparison.ratio, own_name, site_names),
-            "club_scores": similarity_to_each(Comparison.partial_ratio, own_club, site_clubs),
-        }
-    )
-    name_weight, club_weight = map(literal, weights)
-    scored = record(
-        match_score=round_half_up(f"name_scores[i] * {name_weight} + club_scores[i] * {club_weight}", 6),
-        earliness="-i",
-        candidate_no="i + 1",
-        name_score="name_scores[i]",
-        club_score="club_scores[i]",
-        **{field: f"candidate.{field}" for field in CANDIDATE_FIELDS},
-    )
-    return project(compared, "*", ranked=f"sort_array(transform(candidates, (candidate, i) -> {scored}), false)")
+    """Add ``ranked``: each ``candidate`` scored against ``name`` and ``team_name``, best first, ties in page order."""
+    name_weight, club_weight = weights
+
+    def comparable(text: Column) -> Column:
+        return sorted_words(F.lower(text))
+
+    def scored(candidate: Column, index: Column) -> Column:
+        name_score, club_score = F.get("name_scores", index), F.get("club_scores", index)
+        # Structs sort by their fields in order.
+        return record(
+            match_score=F.round(name_score * name_weight + club_score * club_weight, 6),
+            earliness=-index,
+            candidate_no=index + 1,
+            name_score=name_score,
+            club_score=club_score,
+            candidate=candidate,
+        )
+
+    site_names = F.transform("candidates.site_name", comparable)
+    site_clubs = F.transform("candidates.site_club", F.lower)
+    similarities = {
+        "name_scores": similarity_to_each(Comparison.ratio, comparable(F.col(name)), site_names),
+        "club_scores": similarity_to_each(Comparison.partial_ratio, F.lower("team_name"), site_clubs),
+    }
+    ranked = F.sort_array(F.transform("candidates", scored), asc=False)
+    return rows.withColumns(similarities).withColumn("ranked", ranked)
+
+
+def winner() -> Column:
+    """The first of the ranked candidates, unless it has nothing at all in common with the player."""
+    best = F.get("ranked", 0)
+    return F.when(best["match_score"] > 0, best)
 
 
 def candidate_ranking(searched: DataFrame, searches: DataFrame) -> DataFrame:
     """One row per player and candidate, with its scores and its rank."""
     ranked = with_ranked_candidates(with_search(searched, searches, "player_name", "player_id"), "player_name")
     # For the plain form Spark derives a filter on the array's size, and would score every candidate again for it.
-    rows = ranked.selectExpr("player_id", "posexplode_outer(ranked) AS (index, candidate)").where("index IS NOT NULL")
-    fields = ("candidate_no", "site_name", "name_score", "club_score", "match_score")
-    return project(rows, "player_id", *(f"candidate.{field}" for field in fields), candidate_rank="index + 1")
+    rows = ranked.select("player_id", F.posexplode_outer("ranked").alias("index", "scored")).where("index IS NOT NULL")
+    return rows.select(
+        "player_id",
+        "scored.candidate_no",
+        "scored.candidate.site_name",
+        "scored.name_score",
+        "scored.club_score",
+        "scored.match_score",
+        (F.col("index") + 1).alias("candidate_rank"),
+    )
 
 
 def best_by_name(searched: DataFrame, searches: DataFrame) -> DataFrame:
     """Each player's most similar candidate by name alone, shown only if it is similar enough."""
-    site_names = F.expr("transform(candidates.site_name, text -> lower(text))")
-    compared = with_search(searched, searches, "player_name", "player_id").withColumn(
-        "name_ratios", similarity_to_each(Comparison.ratio, F.lower("player_name"), site_names)
-    )
-    best = project(
-        compared,
-        "*",
-        best_ratio="coalesce(array_max(name_ratios), 0D)",
-        candidate_no=f"IF(best_ratio >= {NAME_ONLY_RATIO}, int(array_position(name_ratios, best_ratio)), NULL)",
+    ratios = similarity_to_each(Comparison.ratio, F.lower("player_name"), F.transform("candidates.site_name", F.lower))
+    best_ratio = F.col("best_ratio")
+    best_no = F.when(best_ratio >= NAME_ONLY_RATIO, F.array_position("ratios", best_ratio).cast("INT"))
+    details = ("best.site_name", "best.position_detail", "best.market_value")
+    return (
+        with_search(searched, searches, "player_name", "player_id")
+        .withColumn("ratios", ratios)
+        .withColumn("best_ratio", F.zeroifnull(F.array_max("ratios")))
+        .withColumns({"candidate_no": best_no, "best": F.element_at("candidates", best_no)})
+        .select("player_id", "player_name", "best_ratio", "candidate_no", *details)
     )
-    fields = {field: f"element_at(candidates, candidate_no).{field}" for field in ("site_name", *PROFILE_COLUMNS)}
-    return project(best, "player_id", "player_name", "best_ratio", "candidate_no", **fields)
 
 
 def profile_links(searched: DataFrame, searches: DataFrame) -> DataFrame:
     """``LINK_COLUMNS`` and ``fetch_id`` for every searched player: the best candidate, and whether to trust it."""
     ranked = with_ranked_candidates(with_search(searched, searches, "player_name", "player_id"), "player_name")
-    return project(
-        derive(ranked, best=WINNER),
-        "player_id",
-        "player_name",
-        "team_name",
-        "fetch_id",
-        *(f"best.{field}" for field in LINK_FIELDS),
-        match_score="coalesce(bround(best.match_score, 1), 0D)",
-        flag=_FLAG,
+    score = F.bround("best.match_score", 1)
+    flag = first_label({"not_found": score.isNull(), "accepted": score >= ACCEPTED_SCORE}, otherwise="review")
+    return (
+        ranked.withColumn("best", winner())
+        .select("*", "best.candidate.*", F.zeroifnull(score).alias("match_score"), flag.alias("flag"))
+        .select(*LINK_COLUMNS, "fetch_id")
     )
 
 
 def review_queue(links: DataFrame) -> DataFrame:
     """The links that were not accepted, numbered from the worst."""
     shown = ("player_id", "player_name", "team_name", "site_name", "site_club", "position_detail", "match_score")
-    doubtful = links.where("flag <> 'accepted'").selectExpr(*shown)
-    return number_rows(doubtful, ["match_score", "player_name", "player_id"], "queue_no").selectExpr("queue_no", *shown)
+    doubtful = links.where("flag <> 'accepted'").select(*shown)
+    return number_rows(doubtful, ["match_score", "player_name", "player_id"], "queue_no").select("queue_no", *shown)
 
 
 def with_profiles(players: DataFrame, links: DataFrame) -> DataFrame:
     """The players with the detailed role and market value of their link, plus its ``flag`` and ``changed``."""
-    found = project(links, "player_id", "flag", **{f"linked_{name}": f"nullif({name}, '')" for name in PROFILE_COLUMNS})
-    updated = {name: f"IF(flag <> 'not_found', linked_{name}, {name})" for name in PROFILE_COLUMNS}
-    changed = " OR ".join(f"NOT {name} <=> {new}" for name, new in updated.items())
-    merged = derive(players.join(found, "player_id", "left"), changed=changed, **updated)
+    found = links.select("player_id", "flag", F.struct(*PROFILE_COLUMNS).alias("profile"))
+    updated = {
+        column: F.when(F.col("flag") != "not_found", F.nullif(f"profile.{column}", F.lit(""))).otherwise(F.col(column))
+        for column in PROFILE_COLUMNS
+    }
+    changed = ~all_of(F.equal_null(column, new) for column, new in updated.items())
+    merged = players.join(found, "player_id", "left").withColumns({"changed": changed, **updated})
     return merged.select(*players.columns, "flag", "changed")

@@ -1,169 +1,185 @@
 """The rules that a season must meet before it is published.
 
-A row rule is a SQL condition that is true for an offending row; null breaks nothing. The same conditions list the
+A row rule is a condition that is true for an offending row; null breaks nothing. The same conditions list the
 offenders, fill the gate and drive the repair, and all the rules of one table share a single scan.
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from touchline.domain import COVERAGE_TARGET, DEFAULT_MATCHDAYS, IS_REGULAR, OUTFIELD_POSITIONS, POSITIONS
-from touchline.functions.expressions import array_of, choose, literal, one_of, record, round_half_up, without_nan
+from touchline.domain import COVERAGE_TARGET, DEFAULT_MATCHDAYS, OUTFIELD_POSITIONS, POSITIONS
+from touchline.functions.expressions import cases, every_label, record, sum_or_zero, without_nan
 from touchline.functions.fields import age_in_years
+from touchline.functions.populations import has_xg, is_regular
 from touchline.operators.calibration import per_tuned_term, tuned_values
 from touchline.operators.clubs import HIGHEST_COEFFICIENT, LOWEST_COEFFICIENT
-from touchline.operators.enrichment import NEEDS_XG
-from touchline.operators.frames import project, summarise
+from touchline.operators.frames import union_of
 from touchline.operators.joins import lookup
 from touchline.operators.scorecard import Scorecard
 
-Rules = Mapping[str, str]
-
-_ACCURACY = "try_divide(shots_on_target, shots)"
-_ENOUGH_SHOTS = "shots >= 5"
-
-FACT_VALUE_RULES: Rules = {
-    "on_target_above_shots": "shots_on_target > shots",
-    "accuracy_range": f"{_ENOUGH_SHOTS} AND {_ACCURACY} NOT BETWEEN 0 AND 1",
-    "nineties_mismatch": f"abs({without_nan('nineties')} - minutes / 90D) > 0.05D",
-    "npxg_above_xg": f"{without_nan('npxg')} > {without_nan('xg')} + 0.01D",
-    "match_volume": f"minutes < 0 OR matches_played > {DEFAULT_MATCHDAYS}",
-}
-FACT_RULES: Rules = {"fact_orphan": "has_parent IS NULL", **FACT_VALUE_RULES}
-PLAYER_RULES: Rules = {
-    "player_orphan": "has_parent IS NULL",
-    "position_value": f"NOT {one_of('position', POSITIONS)}",
-    "age_format": "contains(age, '-')",
-    "age_range": f"{age_in_years('age')} NOT BETWEEN 14 AND 45",
-}
-COEFFICIENT_RULES: Rules = {
-    "coef_range": f"club_coef NOT BETWEEN {literal(LOWEST_COEFFICIENT)} AND {literal(HIGHEST_COEFFICIENT)}",
-}
-SCORE_RULES: Rules = {
-    "raw_range": "raw_score NOT BETWEEN 0 AND 10",
-    "score_band": f"score < 0 OR score > raw_score * {literal(HIGHEST_COEFFICIENT)} + 0.05D",
-    "factor_side": "(club_coef < 1 AND club_factor > 1) OR (club_coef > 1 AND club_factor < 1)",
-}
-REPEATED_PLAYER = "repeated_player"
-
-# Rules on a share of the facts: the rows checked, those that count against it, and the share that passes. Accuracies
-# bunched at 0 and 1 betray an integer division upstream; a drop in coverage betrays broken name matching.
-SHARE_RULES = {
-    "accuracy_spread": (
-        f"{_ENOUGH_SHOTS} AND shots_on_target IS NOT NULL",
-        f"{_ENOUGH_SHOTS} AND ({_ACCURACY} <= 0 OR {_ACCURACY} >= 1)",
-        "observed > 0.8D",
-    ),
-    "xg_coverage": (IS_REGULAR, NEEDS_XG, f"observed >= {literal(COVERAGE_TARGET)}"),
-}
+Rules = dict[str, Column]
+
 # Older loads added up namesakes and mid-season transfers, so this rule is known to fail and must not block.
 WARNING_RULES = ("match_volume",)
-
-MART_RULES: Rules = {
-    "player_id_not_null": "player_id IS NULL",
-    "player_name_not_null": "player_name IS NULL",
-    "score_range": "score NOT BETWEEN 0 AND 10",
-    "position_accepted": f"NOT {one_of('position', OUTFIELD_POSITIONS)}",
-}
-
+# The shots from which an accuracy is judged, and the share of such accuracies that must lie strictly inside 0 to 1.
+ENOUGH_SHOTS = 5
+ACCURACY_SPREAD = 0.8
 # How far a cap may lie above the best value of its role before it flattens the term.
 CAP_HEADROOM = 1.3
 
-_REPEATED_IDS = "count_if(player_id IS NOT NULL AND row_count > 1)"
+
+class ShareRule(NamedTuple):
+    """A rule on a share of the facts: the rows checked, those that count against it, and when ``observed`` passes."""
+
+    checked: Column
+    broken: Column
+    passes: Column
+
+
+def _accuracy() -> Column:
+    return F.when(F.col("shots") >= ENOUGH_SHOTS, F.try_divide("shots_on_target", "shots"))
+
+
+def _fact_value_rules() -> Rules:
+    return {
+        "on_target_above_shots": F.col("shots_on_target") > F.col("shots"),
+        "accuracy_range": ~_accuracy().between(0, 1),
+        "nineties_mismatch": F.abs(without_nan("nineties") - F.col("minutes") / 90) > 0.05,
+        "npxg_above_xg": without_nan("npxg") > without_nan("xg") + 0.01,
+        "match_volume": (F.col("minutes") < 0) | (F.col("matches_played") > DEFAULT_MATCHDAYS),
+    }
+
+
+def fact_rules() -> Rules:
+    """The rules on facts, once ``with_parent`` has looked for their player."""
+    return {"fact_orphan": F.isnull("has_parent"), **_fact_value_rules()}
+
+
+def player_rules() -> Rules:
+    """The rules on players, once ``with_parent`` has looked for their team."""
+    return {
+        "player_orphan": F.isnull("has_parent"),
+        "position_value": ~F.col("position").isin(*POSITIONS),
+        "age_format": F.col("age").contains("-"),
+        "age_range": ~age_in_years("age").between(14, 45),
+    }
+
+
+def _coefficient_rules() -> Rules:
+    return {"coef_range": ~F.col("club_coef").between(LOWEST_COEFFICIENT, HIGHEST_COEFFICIENT)}
+
+
+def _score_rules() -> Rules:
+    raw_score, score = F.col("raw_score"), F.col("score")
+    return {
+        "raw_range": ~raw_score.between(0, 10),
+        "score_band": ~score.between(0, raw_score * HIGHEST_COEFFICIENT + 0.05),
+        "factor_side": (F.col("club_coef") - 1) * (F.col("club_factor") - 1) < 0,
+    }
+
+
+def _share_rules() -> dict[str, ShareRule]:
+    """Accuracies bunched at 0 and 1 betray an integer division upstream; low coverage betrays broken name matching."""
+    accuracy, observed = _accuracy(), F.col("observed")
+    is_extreme = (accuracy <= 0) | (accuracy >= 1)
+    return {
+        "accuracy_spread": ShareRule(accuracy.isNotNull(), is_extreme, observed > ACCURACY_SPREAD),
+        "xg_coverage": ShareRule(is_regular(), ~has_xg(), observed >= COVERAGE_TARGET),
+    }
+
+
+def _mart_rules() -> Rules:
+    return {
+        "player_id_not_null": F.isnull("player_id"),
+        "player_name_not_null": F.isnull("player_name"),
+        "score_range": ~F.col("score").between(0, 10),
+        "position_accepted": ~F.col("position").isin(*OUTFIELD_POSITIONS),
+    }
 
 
 def with_parent(rows: DataFrame, parents: DataFrame, key: str, row_id: str) -> DataFrame:
     """Add ``has_parent``, which the orphan rules read: true if ``key`` is in ``parents``, otherwise null."""
-    return lookup(rows, project(parents, key, has_parent="true"), key, spread_by=row_id)
+    return lookup(rows, parents.select(key, F.lit(True).alias("has_parent")), key, spread_by=row_id)
 
 
-def broken_rules(rules: Rules) -> str:
-    """SQL for an array with the name of each rule that the row breaks, and null for each that it does not."""
-    return array_of(f"IF({condition}, {literal(name)}, NULL)" for name, condition in rules.items())
+def _per_player(rows: DataFrame, conditions: Rules) -> DataFrame:
+    """Each ``player_id`` with its ``row_count`` and, under each condition's name, how many of its rows meet it."""
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    return rows.groupBy("player_id").agg(F.count("*").alias("row_count"), *counts)
+
+
+def _is_repeated() -> Column:
+    return F.isnotnull("player_id") & (F.col("row_count") > 1)
 
 
 def _offenders(rows: DataFrame, rules: Rules, row_id: str) -> DataFrame:
-    return project(rows, rule=f"explode({broken_rules(rules)})", row_ref=row_id).where("rule IS NOT NULL")
+    return rows.select(F.explode(every_label(rules)).alias("rule"), F.col(row_id).alias("row_ref"))
 
 
 def violations(
     facts: DataFrame, players: DataFrame, teams: DataFrame, coefficients: DataFrame, scored: DataFrame
 ) -> DataFrame:
     """One row per broken rule and offending id."""
-    repeated = summarise(facts, "player_id", row_count="count(*)").where("player_id IS NOT NULL AND row_count > 1")
     parts = [
-        _offenders(with_parent(facts, players, "player_id", "stat_id"), FACT_RULES, "stat_id"),
-        project(repeated, rule=literal(REPEATED_PLAYER), row_ref="player_id"),
-        _offenders(with_parent(players, teams, "team_id", "player_id"), PLAYER_RULES, "player_id"),
-        _offenders(coefficients, COEFFICIENT_RULES, "team_id"),
-        _offenders(scored, SCORE_RULES, "stat_id"),
+        _offenders(with_parent(facts, players, "player_id", "stat_id"), fact_rules(), "stat_id"),
+        _offenders(_per_player(facts, {}), {"repeated_player": _is_repeated()}, "player_id"),
+        _offenders(with_parent(players, teams, "team_id", "player_id"), player_rules(), "player_id"),
+        _offenders(coefficients, _coefficient_rules(), "team_id"),
+        _offenders(scored, _score_rules(), "stat_id"),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return union_of(parts)
 
 
 def _weight_checks(scorecards: DataFrame) -> DataFrame:
-    totals = summarise(
-        scorecards, "scorecard", "role_code", term_id="min(term_id)", observed=round_half_up("sum(weight)", 4)
-    )
-    return project(
-        totals, "*", rule="'weights_total'", metric="string(NULL)", passed="observed BETWEEN 0.999D AND 1.001D"
+    return (
+        scorecards.groupBy("scorecard", "role_code")
+        .agg(F.min("term_id").alias("term_id"), F.round(F.sum("weight"), 4).alias("observed"))
+        .withColumns({"rule": F.lit("weights_total"), "passed": F.col("observed").between(0.999, 1.001)})
     )
 
 
 def _cap_checks(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
-    maxima = summarise(tuned_values(scored, scorecard), "term_id", observed="max(metric_value)")
-    out_of_reach = f"observed <> 0 AND cap > observed * {literal(CAP_HEADROOM)}"
-    return project(
-        per_tuned_term(maxima, scorecard),
-        "* EXCEPT (cap)",
-        rule="'caps_reachable'",
-        scorecard=literal(scorecard.name),
-        passed=f"({out_of_reach}) IS NOT TRUE",
+    maxima = tuned_values(scored, scorecard).groupBy("term_id").agg(F.max("metric_value").alias("observed"))
+    within_reach = F.col("cap") <= F.nullifzero("observed") * CAP_HEADROOM
+    return (
+        per_tuned_term(maxima, scorecard)
+        .withColumns({"rule": F.lit("caps_reachable"), "scorecard": F.lit(scorecard.name)})
+        .withColumn("passed", F.coalesce(within_reach, F.lit(True)))
     )
 
 
 def formula_checks(scorecards: DataFrame, scorecard: Scorecard, scored: DataFrame) -> DataFrame:
     """Whether the weights of every role of every scorecard total one, and the caps of ``scorecard`` can be reached."""
-    checks = _weight_checks(scorecards).unionByName(_cap_checks(scored, scorecard))
-    return checks.selectExpr("rule", "term_id", "scorecard", "role_code", "metric", "observed", "passed")
-
+    checks = _weight_checks(scorecards).unionByName(_cap_checks(scored, scorecard), allowMissingColumns=True)
+    return checks.select("rule", "term_id", "scorecard", "role_code", "metric", "observed", "passed")
 
-def _counts(rules: Rules) -> dict[str, str]:
-    return {name: f"count_if({condition})" for name, condition in rules.items()}
 
-
-def _tallies(rows: DataFrame, tallies: Mapping[str, tuple[str, str]]) -> DataFrame:
+def _tallies(rows: DataFrame, tallies: Mapping[str, tuple[Column, Column]]) -> DataFrame:
     """One row per ``{rule: (checked, violations)}``, both given as aggregates."""
-    entries = (
-        record(rule=literal(rule), checked=f"coalesce({checked}, 0)", violations=f"coalesce({broken}, 0)")
-        for rule, (checked, broken) in tallies.items()
-    )
-    return summarise(rows, entries=array_of(entries)).selectExpr("inline(entries)")
+    entries = [record(rule=F.lit(rule), checked=seen, violations=broken) for rule, (seen, broken) in tallies.items()]
+    return rows.agg(F.array(*entries).alias("entries")).select(F.inline_outer("entries"))
 
 
 def _row_tallies(rows: DataFrame, rules: Rules) -> DataFrame:
-    return _tallies(rows, {name: ("count(*)", broken) for name, broken in _counts(rules).items()})
+    return _tallies(rows, {name: (F.count("*"), F.count_if(broken)) for name, broken in rules.items()})
 
 
-def _fact_tallies(facts: DataFrame, players: DataFrame) -> DataFrame:
+def _fact_tallies(facts: DataFrame, players: DataFrame, share_rules: Mapping[str, ShareRule]) -> DataFrame:
     """Counting per player first serves the uniqueness rule, and leaves the join for orphans without a hot key."""
-    per_player = summarise(
-        facts,
-        "player_id",
-        row_count="count(*)",
-        **_counts(FACT_VALUE_RULES),
-        **_counts({f"{name}_checked": checked for name, (checked, _, _) in SHARE_RULES.items()}),
-        **_counts({name: broken for name, (_, broken, _) in SHARE_RULES.items()}),
-    )
+    conditions, all_rows = _fact_value_rules(), sum_or_zero("row_count")
     tallies = {
-        "fact_orphan": ("sum(row_count)", f"sum(IF({FACT_RULES['fact_orphan']}, row_count, 0))"),
-        REPEATED_PLAYER: ("count(player_id)", _REPEATED_IDS),
-        **{name: ("sum(row_count)", f"sum({name})") for name in FACT_VALUE_RULES},
-        **{name: (f"sum({name}_checked)", f"sum({name})") for name in SHARE_RULES},
+        "fact_orphan": (all_rows, sum_or_zero(F.when(F.isnull("has_parent"), F.col("row_count")))),
+        "repeated_player": (F.count("player_id"), F.count_if(_is_repeated())),
+        **{name: (all_rows, sum_or_zero(name)) for name in conditions},
     }
-    return _tallies(per_player.join(project(players, "player_id", has_parent="true"), "player_id", "left"), tallies)
+    for name, rule in share_rules.items():
+        conditions |= {f"{name}_checked": rule.checked, name: rule.checked & rule.broken}
+        tallies[name] = sum_or_zero(f"{name}_checked"), sum_or_zero(name)
+    known = players.select("player_id", F.lit(True).alias("has_parent"))
+    return _tallies(_per_player(facts, conditions).join(known, "player_id", "left"), tallies)
 
 
 def gate(
@@ -176,33 +192,29 @@ def gate(
     scorecard: Scorecard,
 ) -> DataFrame:
     """One row per rule: its severity, what was checked, what broke it, and whether it passed."""
-    checks = formula_checks(scorecards.where(f"scorecard = {literal(scorecard.name)}"), scorecard, scored)
-    formula = {
-        rule: (f"count_if(rule = '{rule}')", f"count_if(rule = '{rule}' AND NOT passed)")
-        for rule in ("weights_total", "caps_reachable")
-    }
+    share_rules, failed = _share_rules(), ~F.col("passed")
     parts = [
-        _fact_tallies(facts, players),
-        _row_tallies(with_parent(players, teams, "team_id", "player_id"), PLAYER_RULES),
-        _row_tallies(coefficients, COEFFICIENT_RULES),
-        _row_tallies(scored, SCORE_RULES),
-        _tallies(checks, formula),
+        _fact_tallies(facts, players, share_rules),
+        _row_tallies(with_parent(players, teams, "team_id", "player_id"), player_rules()),
+        _row_tallies(coefficients, _coefficient_rules()),
+        _row_tallies(scored, _score_rules()),
+        _row_tallies(_weight_checks(scorecards.where(F.col("scorecard") == scorecard.name)), {"weights_total": failed}),
+        _row_tallies(_cap_checks(scored, scorecard), {"caps_reachable": failed}),
     ]
-    verdicts = {name: f"({passes}) IS TRUE" for name, (_, _, passes) in SHARE_RULES.items()}
-    return project(
-        reduce(DataFrame.unionByName, parts),
-        "rule",
-        severity=f"IF({one_of('rule', WARNING_RULES)}, 'warn', 'block')",
-        checked="checked",
-        violations="violations",
-        observed=f"IF({one_of('rule', SHARE_RULES)}, try_divide(checked - violations, checked), NULL)",
-        passed=choose("rule", verdicts, otherwise="violations = 0"),
+    rule, checked, broken = F.col("rule"), F.col("checked"), F.col("violations")
+    severity = F.when(rule.isin(*WARNING_RULES), "warn").otherwise("block")
+    passed = cases(((rule == name, share.passes) for name, share in share_rules.items()), otherwise=broken == 0)
+    return (
+        union_of(parts)
+        .select(rule, severity.alias("severity"), checked, broken)
+        .withColumn("observed", F.when(rule.isin(*share_rules), F.try_divide(checked - broken, checked)))
+        .withColumn("passed", F.coalesce(passed, F.lit(False)))
     )
 
 
 def mart_checks(mart: DataFrame) -> DataFrame:
     """The warehouse's five tests: one row per player, no missing id or name, scores in range, no goalkeepers."""
-    per_player = summarise(mart, "player_id", row_count="count(*)", **_counts(MART_RULES))
-    broken = {"player_id_unique": _REPEATED_IDS, **{name: f"sum({name})" for name in MART_RULES}}
-    tallies = _tallies(per_player, {name: ("sum(row_count)", count) for name, count in broken.items()})
-    return tallies.selectExpr("rule AS test", "checked", "violations", "violations = 0 AS passed")
+    rules, all_rows = _mart_rules(), sum_or_zero("row_count")
+    broken = {"player_id_unique": F.count_if(_is_repeated())} | {name: sum_or_zero(name) for name in rules}
+    tallies = _tallies(_per_player(mart, rules), {name: (all_rows, count) for name, count in broken.items()})
+    return tallies.withColumnRenamed("rule", "test").withColumn("passed", F.col("violations") == 0)

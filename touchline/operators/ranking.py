@@ -1,88 +1,80 @@
 """Firsts, top lists and ranks that never bring a whole group into one task."""
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import array_of, literal, record
-from touchline.operators.frames import collect_at_most, derive, materialize, project, summarise
+from touchline.functions.expressions import named, record
+from touchline.operators.frames import broadcast_if_small, collect_at_most, local_frame, materialize
+
+Order = Sequence[Column | str]
 
-# Ties on a score always go to the lower fact id.
-BEST_FIRST = ("score DESC", "stat_id")
-# A whole percentile from the columns of ``average_ranks``, halves to even.
-PERCENTILE = "int(rint(average_rank / group_rows * 100D))"
 # The default of spark.sql.optimizer.windowGroupLimitThreshold.
 SHORT_LIST = 1000
-
-_DIRECTIONS = {"": F.asc, "DESC": F.desc, "NULLS LAST": F.asc_nulls_last}
+# There is about one run of rows per shuffle partition.
 _MAX_RUNS = 1_000_000
 
 
-def sort_columns(order: Sequence[str]) -> list[Column]:
-    """Turn ``column``, ``column DESC`` or ``column NULLS LAST`` into sort orders."""
-    return [_DIRECTIONS[direction](column) for column, _, direction in (term.partition(" ") for term in order)]
+def best_first(score: str = "score") -> Order:
+    """By descending score. Ties always go to the lower fact id."""
+    return [F.desc(score), "stat_id"]
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """The whole row with the lowest ``order`` (SQL, comma-separated) of each key, reduced before the shuffle."""
-    return _one_per_key(rows, key, "min_by", order)
+def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """The whole row with the lowest ``order`` of each key, reduced before the shuffle."""
+    return _one_per_key(rows, key, F.min_by, order)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+def last_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The whole row with the highest ``order`` of each key. It also works on a stream."""
-    return _one_per_key(rows, key, "max_by", order)
+    return _one_per_key(rows, key, F.max_by, order)
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], choice: str, order: str) -> DataFrame:
-    others = ", ".join(column for column in rows.columns if column not in key)
-    return summarise(rows, *key, _row=f"{choice}(struct({others}), struct({order}))").selectExpr(*key, "_row.*")
+def _one_per_key(rows: DataFrame, key: Sequence[str], choose: Callable, order: Order) -> DataFrame:
+    others = F.struct(*(column for column in rows.columns if column not in key))
+    return rows.groupBy(*key).agg(choose(others, F.struct(*order)).alias("_row")).select(*key, "_row.*")
 
 
-def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
+def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered in ``name``.
 
     For lists of up to ``SHORT_LIST`` rows, Spark cuts each group in every task before it shuffles.
     """
-    place = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)})"
-    return project(rows, "*", **{name: place}).where(f"{name} <= {count:d}")
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
-def leaders(rows: DataFrame, by: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
+def leaders(rows: DataFrame, by: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
     """``top_per_group`` for a few large groups and a ``count`` that the user chose, however high."""
     if count <= SHORT_LIST:
         return top_per_group(rows, by, order, count, name)
-    return derive(number_rows(rows, order, name, by).where(f"{name} <= {count:d}"), **{name: f"int({name})"})
+    return number_rows(rows, order, name, by).where(F.col(name) <= count).withColumn(name, F.col(name).cast("INT"))
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, by: Sequence[str] = ()) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Number all rows from 1 along ``order``, which must have no ties, restarting for each of a few groups ``by``.
 
     A window would sort each group in a single task. Here the rows are sorted into ranges of even size, which cut
-    through groups and through equal scores alike, and a row's number is its place in its range plus the sizes of the
-    ranges before. Range boundaries come from a sample, so the sorted rows are checkpointed before they are counted.
-    They stay in that order, and can be written out without another sort.
+    through groups and through equal scores alike. A group's rows in one range are a *run*, and a row's number is its
+    place in its run plus the sizes of the group's earlier runs. Range boundaries come from a sample, so the sorted rows
+    are checkpointed before they are counted. They stay in that order, and can be written out without another sort.
     """
-    keys = sort_columns([*by, *order])
-    ranges = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     placed = materialize(
-        project(ranges, "*", _range="spark_partition_id()", _place=f"monotonically_increasing_id() % {1 << 33}")
+        ranges.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    runs = summarise(placed, "_range", *by, _first="min(_place)", _rows="count(*)")
-    runs = sorted(collect_at_most(runs, _MAX_RUNS, "ranked groups"), key=lambda run: (run["_range"], run["_first"]))
+    runs = placed.groupBy("_range", *by).agg(F.min("_place"), F.max("_place"))
 
-    range_sizes, group_sizes = Counter(), Counter()
-    for run in runs:
-        range_sizes[run["_range"]] += run["_rows"]
-        group_sizes[tuple(run[column] for column in by)] += run["_rows"]
-    range_starts = accumulate((range_sizes[index] for index in range(max(range_sizes, default=0))), initial=0)
-    group_starts = accumulate(group_sizes.values(), initial=0)
+    offsets, numbered = [], Counter()
+    for range_no, *group, first, last in sorted(collect_at_most(runs, _MAX_RUNS, "runs"), key=lambda run: run[0]):
+        offsets.append((range_no, first, last, numbered[tuple(group)] + 1 - first))
+        numbered[tuple(group)] += last + 1 - first
+    offsets = local_frame(rows.sparkSession, offsets, "_range INT, _first BIGINT, _last BIGINT, _offset BIGINT")
 
-    placed = project(placed, "*", _before=f"{array_of(f'{start}L' for start in range_starts)}[_range] + _place")
-    group_start = f"greatest(0L, {', '.join(f'IF(_before >= {start}L, {start}L, 0L)' for start in group_starts)})"
-    return project(placed, "* EXCEPT (_range, _place, _before)", **{name: f"_before - {group_start} + 1"})
+    in_runs = placed.join(F.broadcast(offsets), "_range").where("_place BETWEEN _first AND _last")
+    return in_runs.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(name))
 
 
 def rank_each(rows: DataFrame, scores: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
@@ -90,27 +82,37 @@ def rank_each(rows: DataFrame, scores: Mapping[str, str], by: Sequence[str] = ()
 
     A null score has a null rank, and a row without any score is dropped.
     """
-    entries = array_of(record(_list=literal(rank), _score=score) for rank, score in scores.items())
-    stacked = rows.selectExpr("*", f"inline({entries})").where("_score IS NOT NULL")
-    ranked = number_rows(stacked, ["_score DESC", "stat_id"], "_rank", by=["_list", *by])
-    return summarise(ranked, *rows.columns, **{rank: f"max(IF(_list = '{rank}', _rank, NULL))" for rank in scores})
+    entries = F.array(*(record(_list=F.lit(rank), _score=F.col(score)) for rank, score in scores.items()))
+    stacked = rows.select("*", F.inline(entries)).where("_score IS NOT NULL")
+    ranked = number_rows(stacked, best_first("_score"), "_rank", by=["_list", *by])
+    ranks = {rank: F.max(F.when(F.col("_list") == rank, F.col("_rank"))) for rank in scores}
+    return ranked.groupBy(*rows.columns).agg(*named(ranks))
 
 
 def average_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Per group and distinct ``value``: its ``average_rank`` in ascending order, ties sharing one, and ``group_rows``.
+    """Per group and distinct ``value``: its ascending ``average_rank``, ties sharing one, and whole ``percentile``.
 
     Only counts per value are ranked. They are summed within whole units of the value and then across units, so for
     values rounded to d decimals no window holds more than 10^d rows. Groups and values must not be null.
     """
-    group = ", ".join(by)
-    counts = derive(summarise(rows, *by, value, _ties="count(*)"), _unit=f"floor({value})")
-    units = project(
-        summarise(counts, *by, "_unit", _rows="sum(_ties)"),
-        *by,
-        "_unit",
-        _below=f"sum(_rows) OVER (PARTITION BY {group} ORDER BY _unit) - _rows",
-        group_rows=f"sum(_rows) OVER (PARTITION BY {group})",
+    group, unit = Window.partitionBy(*by), Window.partitionBy(*by, "_unit")
+    counts = rows.groupBy(*by, value).agg(F.count("*").alias("_ties")).withColumn("_unit", F.floor(value))
+    units = counts.groupBy(*by, "_unit").agg(F.sum("_ties").alias("_rows"))
+    units = units.withColumns(
+        {"_below": F.sum("_rows").over(group.orderBy("_unit")) - F.col("_rows"), "_total": F.sum("_rows").over(group)}
     )
-    last_tie = f"_below + sum(_ties) OVER (PARTITION BY {group}, _unit ORDER BY {value})"
-    joined = counts.join(units, [*by, "_unit"])
-    return project(joined, *by, value, "group_rows", average_rank=f"{last_tie} - (_ties - 1) / 2D")
+    rank = F.col("_below") + F.sum("_ties").over(unit.orderBy(value)) - (F.col("_ties") - 1) / 2
+    percentile = F.rint(F.col("average_rank") / F.col("_total") * 100).cast("INT")
+    ranked = counts.join(units, [*by, "_unit"]).withColumn("average_rank", rank)
+    return ranked.select(*by, value, "average_rank", percentile.alias("percentile"))
+
+
+def with_average_ranks(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_rank`` and ``<column>_percentile`` within ``group``. The rows, read twice, look their ranks up."""
+    values = rows.unpivot(group, list(columns), "_column", "_value")
+    ranks = broadcast_if_small(average_ranks(values, [group, "_column"], "_value"))
+    for column in columns:
+        names = {"_value": column, "average_rank": f"{column}_rank", "percentile": f"{column}_percentile"}
+        own_ranks = ranks.where(F.col("_column") == column).drop("_column").withColumnsRenamed(names)
+        rows = rows.join(own_ranks, [group, column], "left")
+    return rows

@@ -1,22 +1,16 @@
 """Mending the known defects of a stored season, and setting aside the records that cannot be mended."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.functions.expressions import literal
+from touchline.functions.expressions import every_label
 from touchline.functions.fields import age_in_years, primary_position
-from touchline.operators.frames import derive, materialize, project, summarise
+from touchline.operators.frames import materialize
 from touchline.operators.joins import lookup
-from touchline.operators.quality import (
-    FACT_RULES,
-    PLAYER_RULES,
-    REPEATED_PLAYER,
-    WARNING_RULES,
-    Rules,
-    broken_rules,
-    with_parent,
-)
+from touchline.operators.quality import WARNING_RULES, Rules, fact_rules, player_rules, with_parent
 
 _IS_SOUND = "size(broken) = 0"
 
@@ -30,34 +24,38 @@ class Repaired(NamedTuple):
 
 
 def _judge(rows: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``broken``, the blocking rules that the row breaks."""
     blocking = {name: condition for name, condition in rules.items() if name not in WARNING_RULES}
-    return project(rows, "* EXCEPT (has_parent)", broken=f"array_compact({broken_rules(blocking)})")
+    return rows.withColumn("broken", every_label(blocking)).drop("has_parent")
 
 
-def _quarantine(judged: DataFrame, table: str, row_id: str) -> DataFrame:
-    return project(
-        project(judged, "* EXCEPT (broken)", rule="explode(broken)"),
-        table_name=literal(table),
-        row_ref=row_id,
-        rule="rule",
-        record="to_json(struct(* EXCEPT (rule)))",
+def _judge_repeats(facts: DataFrame) -> DataFrame:
+    """Of a player's sound facts, all but the first break ``repeated_player``."""
+    firsts = facts.where(_IS_SOUND).groupBy("player_id").agg(F.min("stat_id").alias("first_stat_id"))
+    is_repeat = F.expr(_IS_SOUND) & (F.col("stat_id") > F.col("first_stat_id"))
+    broken = F.concat("broken", every_label({"repeated_player": is_repeat}))
+    return lookup(facts, firsts, "player_id", spread_by="stat_id").withColumn("broken", broken).drop("first_stat_id")
+
+
+def _quarantine(judged: DataFrame, table: str, row_id: str, columns: Sequence[str]) -> DataFrame:
+    return judged.select(
+        F.lit(table).alias("table_name"),
+        F.col(row_id).alias("row_ref"),
+        F.explode("broken").alias("rule"),
+        F.to_json(F.struct(*columns)).alias("record"),
     )
 
 
 def repair(facts: DataFrame, players: DataFrame, teams: DataFrame) -> Repaired:
     """Clean positions and ages, drop what still breaks a blocking rule, and keep each player's first remaining fact."""
-    mended = derive(players, position=primary_position("position"), age=f"string({age_in_years('age')})")
-    judged_players = materialize(_judge(with_parent(mended, teams, "team_id", "player_id"), PLAYER_RULES))
-    kept_players = judged_players.where(_IS_SOUND).select(*players.columns)
-
-    judged_facts = materialize(_judge(with_parent(facts, kept_players, "player_id", "stat_id"), FACT_RULES))
-    firsts = summarise(judged_facts.where(_IS_SOUND), "player_id", first_stat_id="min(stat_id)")
-    judged_facts = derive(
-        lookup(judged_facts, firsts, "player_id", spread_by="stat_id"),
-        broken=f"IF({_IS_SOUND} AND stat_id > first_stat_id, array({literal(REPEATED_PLAYER)}), broken)",
-    ).drop("first_stat_id")
-
-    dropped = _quarantine(judged_players, "dim_player", "player_id").union(
-        _quarantine(judged_facts, "fact_stats", "stat_id")
-    )
-    return Repaired(kept_players, materialize(judged_facts.where(_IS_SOUND).select(*facts.columns)), dropped)
+    mended = players.withColumns({"position": primary_position("position"), "age": age_in_years("age").cast("STRING")})
+    judged_players = materialize(_judge(with_parent(mended, teams, "team_id", "player_id"), player_rules()))
+    kept_players = judged_players.where(_IS_SOUND).drop("broken")
+
+    judged_facts = _judge(with_parent(facts, kept_players, "player_id", "stat_id"), fact_rules())
+    judged_facts = materialize(_judge_repeats(judged_facts))
+    kept_facts = judged_facts.where(_IS_SOUND).drop("broken")
+
+    dropped_players = _quarantine(judged_players, "dim_player", "player_id", players.columns)
+    dropped_facts = _quarantine(judged_facts, "fact_stats", "stat_id", facts.columns)
+    return Repaired(kept_players, kept_facts, dropped_players.unionByName(dropped_facts))

@@ -5,14 +5,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.domain import IS_YOUNG
-from touchline.functions.expressions import round_half_up
+from touchline.functions.expressions import first_label
 from touchline.functions.names import trigrams
-from touchline.operators.frames import broadcast_if_small, project, summarise
+from touchline.functions.populations import is_young
+from touchline.operators.frames import broadcast_if_small
 from touchline.operators.joins import lookup
-from touchline.operators.neighbours import CLOSEST_FIRST, DIRECTION, nearest, wanted_neighbours, with_direction
-from touchline.operators.ranking import last_per_key, leaders
+from touchline.operators.neighbours import DIRECTION, nearest, wanted_neighbours, with_direction
+from touchline.operators.ranking import best_first, last_per_key, leaders
 from touchline.operators.style_space import AXES
 
 DEFAULT_NEIGHBOURS = 5
@@ -23,42 +24,50 @@ NEIGHBOUR_DETAILS = ("player_name", "team_name", "age", "position", "xg_p90", "x
 _PAIR_SCHEMA = "probe_id BIGINT, own_id BIGINT, wanted BIGINT, stat_id BIGINT, cosine DOUBLE"
 
 
-def resolve(requests: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add to each request the first of ``rows`` whose name equals its text or, failing that, contains it.
+def _hits(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per ``text``, the number of ``hits`` and the ``first_hit``, among equal names if there are any (``is_exact``).
 
-    Case is ignored. Containment is an equi-join: a text can only be in a name that has its first three characters (or
-    its first one, if it is shorter).
+    Containment is an equi-join: a text can only be in a name that has its first three characters, or its first one if
+    it is shorter.
     """
-    with_name = project(rows.where("player_name IS NOT NULL"), "stat_id", "player_name", name="lower(player_name)")
-    names = summarise(with_name, "name", hits="count(*)", first_hit="min(struct(stat_id, player_name))")
-    anchors = project(
-        names, "*", anchor=f"explode(array_distinct(concat(array(''), split(name, ''), {trigrams('name')})))"
+    names = (
+        rows.where("player_name IS NOT NULL")
+        .groupBy(F.lower("player_name").alias("name"))
+        .agg(F.count("*").alias("hits"), F.min(F.struct("stat_id", "player_name")).alias("first_hit"))
+    )
+    name_anchors = F.array_distinct(F.concat(F.array(F.lit("")), F.split("name", ""), trigrams("name")))
+    text_anchor = F.left("text", F.when(F.length("text") < 3, 1).otherwise(3))
+    kinds = (
+        names.withColumn("anchor", F.explode(name_anchors))
+        .join(broadcast_if_small(texts.withColumn("anchor", text_anchor)), "anchor")
+        .where(F.contains("name", "text"))
+        .groupBy("text", (F.col("name") == F.col("text")).alias("is_exact"))
+        .agg(F.sum("hits").alias("hits"), F.min("first_hit").alias("first_hit"))
     )
+    return last_per_key(kinds, ["text"], "is_exact")
 
-    requests = project(requests, "*", text="lower(query_text)")
-    texts = requests.select("text").where("text IS NOT NULL").distinct()
-    texts = broadcast_if_small(project(texts, "text", anchor="left(text, IF(length(text) < 3, 1, 3))"))
-
-    found = project(anchors.join(texts, "anchor").where("contains(name, text)"), "*", is_exact="name = text")
-    kinds = summarise(found, "text", "is_exact", hits="sum(hits)", first_hit="min(first_hit)")
-    return project(
-        lookup(requests, last_per_key(kinds, ["text"], "is_exact"), "text", spread_by="request_id").fillna(0, ["hits"]),
-        "* EXCEPT (text, is_exact, first_hit)",
-        "first_hit.*",
-        match_kind="CASE WHEN is_exact THEN 'exact' WHEN NOT is_exact THEN 'partial' ELSE 'absent' END",
-        ambiguous="hits > 1",
+
+def resolve(requests: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add to each request the first of ``rows`` whose name, in any case, equals its text or else contains it."""
+    requests = requests.withColumn("text", F.lower("query_text"))
+    hits = _hits(requests.select("text").dropna().distinct(), rows)
+    match_kind = first_label({"exact": F.col("is_exact"), "partial": ~F.col("is_exact")}, otherwise="absent")
+    return (
+        lookup(requests, hits, "text", spread_by="request_id")
+        .fillna(0, ["hits"])
+        .select("*", "first_hit.*", match_kind.alias("match_kind"), (F.col("hits") > 1).alias("ambiguous"))
+        .drop("text", "is_exact", "first_hit")
     )
 
 
 def _scan(probes: list[dict], players: DataFrame) -> DataFrame:
     """Carry a few probes to the players. Each batch of players gives up only its best rows for each probe."""
-    axes = DIRECTION
 
     def best_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, young = batch["stat_id"].to_numpy(), batch["young"].to_numpy(False)
             for probe in probes:
-                cosines = sum(batch[axis].to_numpy() * probe[axis] for axis in axes)
+                cosines = sum(batch[axis].to_numpy() * probe[axis] for axis in DIRECTION)
                 rows = np.flatnonzero((ids != probe["own_id"]) & (young | probe["include_seniors"]))
                 if len(rows) > probe["wanted"]:
                     rows = rows[cosines[rows] >= np.partition(cosines[rows], -probe["wanted"])[-probe["wanted"]]]
@@ -66,41 +75,41 @@ def _scan(probes: list[dict], players: DataFrame) -> DataFrame:
                 constants = {name: np.full(len(rows), probe[name]) for name in ("probe_id", "own_id", "wanted")}
                 yield pa.record_batch({**constants, "stat_id": ids[rows], "cosine": cosines[rows]})
 
-    narrow = project(players, "stat_id", *DIRECTION, young=f"({IS_YOUNG}) IS TRUE")
+    narrow = players.select("stat_id", *DIRECTION, F.coalesce(is_young(), F.lit(False)).alias("young"))
     pairs = narrow.mapInArrow(best_in_batches, _PAIR_SCHEMA)
     most_wanted = max((probe["wanted"] for probe in probes), default=1)
-    return wanted_neighbours(leaders(pairs, ["probe_id"], CLOSEST_FIRST, most_wanted, "neighbour_rank"))
+    return wanted_neighbours(leaders(pairs, ["probe_id"], best_first("cosine"), most_wanted, "neighbour_rank"))
 
 
-def answer(resolved: DataFrame, placed: DataFrame) -> DataFrame:
-    """For each resolved request, the rows closest in style to its player; young ones unless it asks for all."""
-    players = with_direction(placed, AXES)
-    probes = project(
-        resolved.select("request_id", "stat_id", "top_n", "include_seniors").join(players, "stat_id"),
-        *DIRECTION,
-        probe_id="request_id",
-        own_id="stat_id",
-        wanted=f"coalesce(top_n, {DEFAULT_NEIGHBOURS})",
-        include_seniors="include_seniors IS TRUE",
-    ).where("wanted > 0")
-
+def _neighbours(probes: DataFrame, players: DataFrame) -> DataFrame:
     first_probes = probes.take(FEW_REQUESTS + 1)
     if len(first_probes) <= FEW_REQUESTS:
-        neighbours = _scan([probe.asDict() for probe in first_probes], players)
-    else:
-        among_young = nearest(probes.where("NOT include_seniors"), players.where(IS_YOUNG))
-        neighbours = among_young.unionByName(nearest(probes.where("include_seniors"), players))
+        return _scan([probe.asDict() for probe in first_probes], players)
+    among_young = nearest(probes.where("NOT include_seniors"), players.where(is_young()))
+    return among_young.unionByName(nearest(probes.where("include_seniors"), players))
+
 
-    return neighbours.join(placed.select("stat_id", *NEIGHBOUR_DETAILS), "stat_id").selectExpr(
-        "probe_id AS request_id",
+def answer(resolved: DataFrame, placed: DataFrame) -> DataFrame:
+    """For each resolved request, the rows closest in style to its player; young ones unless it asks for all."""
+    players = with_direction(placed, AXES)
+    probes = (
+        resolved.select("request_id", "stat_id", "top_n", "include_seniors")
+        .fillna({"top_n": DEFAULT_NEIGHBOURS, "include_seniors": False})
+        .where("top_n > 0")
+        .join(players.select("stat_id", *DIRECTION), "stat_id")
+        .withColumnsRenamed({"request_id": "probe_id", "stat_id": "own_id", "top_n": "wanted"})
+    )
+    described = _neighbours(probes, players).join(placed.select("stat_id", *NEIGHBOUR_DETAILS), "stat_id")
+    return described.select(
+        F.col("probe_id").alias("request_id"),
         "neighbour_rank",
-        "own_id AS reference_stat_id",
+        F.col("own_id").alias("reference_stat_id"),
         "stat_id",
         "player_name",
         "team_name",
         "age",
         "position",
-        f"{round_half_up('cosine * 100D', 1)} AS similarity",
+        F.round(F.col("cosine") * 100, 1).alias("similarity"),
         "xg_p90",
         "xa_p90",
     )

@@ -1,36 +1,30 @@
-"""The raw score's formula, generated from the ``scorecards`` table.
+"""The raw score's formula, with its terms taken from the ``scorecards`` table.
 
-The view, the mart, the backtest, the breakdown and the formula checks all take their terms from here, so a weight
-changed in the table changes everywhere. A scorecard is a few dozen settings; it is compiled into one expression, and
-scoring needs no join.
+The view, the mart, the backtest, the breakdown and the formula checks all come here, so a weight changed in the table
+changes everywhere. A scorecard is a few dozen settings. They enter the plan as a constant, and scoring needs no join.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from touchline.functions.expressions import Minimum, array_of, at_most, choose, literal, record
+from touchline.functions.expressions import Minimum, at_most, cases, mapped
 from touchline.operators.frames import collect_at_most
 from touchline.operators.metrics import METRICS
 
-# The minutes from which each role is scored.
-MINIMUM_MINUTES = {"FW": 300, "MF_DEF": 400, "MF_OFF": 400, "DF": 500}
 # The accuracy granted to a player who has not shot.
 DEFAULT_SHOT_ACCURACY = 0.35
 # The bonus of the youngest players, which earns the age term in full.
 FULL_AGE_BONUS = 2.0
 # Metrics whose cap is a natural limit and is not tuned to the season.
 NATURALLY_CAPPED = ("min_pct", "ppm", "age_bonus")
+KNOWN_METRICS = (*METRICS, "attack_p90", "age_bonus")
 
 MAX_TERMS = 1000
 
-_METRIC_VALUES = {
-    **{metric: metric for metric in (*METRICS, "age_bonus")},
-    "attack_p90": "(goals_p90 + assists_p90)",
-    "shot_accuracy": f"coalesce(shot_accuracy, {literal(DEFAULT_SHOT_ACCURACY)})",
-}
-_UNKNOWN = "double(NULL)"
+_TERM_TYPE = "STRUCT<term_id BIGINT, metric STRING, cap DOUBLE, weight DOUBLE, usable BOOLEAN>"
 
 
 @dataclass(frozen=True)
@@ -44,20 +38,28 @@ class Term:
     weight: float
 
     @property
-    def value(self) -> str:
-        """SQL for the metric before capping; null for a metric that does not exist."""
-        return _METRIC_VALUES.get(self.metric, _UNKNOWN)
-
-    def points(self, minimum: Minimum = at_most) -> str:
-        """SQL for the points earned, out of ten times the weight. The order of operations decides near-ties."""
-        weight = literal(self.weight)
-        if self.cap == 0 or self.metric not in _METRIC_VALUES:
-            return _UNKNOWN
-        if self.metric == "age_bonus":
-            return f"age_bonus * {weight} * 10D / {literal(FULL_AGE_BONUS)}"
-        if self.cap is None:
-            return f"{self.value} * 10D * {weight}"
-        return f"{minimum(self.value, self.cap)} / {literal(self.cap)} * 10D * {weight}"
+    def usable(self) -> bool:
+        """Whether the term can be computed. One that cannot leaves its whole role unscored."""
+        return self.metric in KNOWN_METRICS and self.cap != 0
+
+    def value(self) -> Column | str:
+        """The metric before capping."""
+        if self.metric == "attack_p90":
+            return F.col("goals_p90") + F.col("assists_p90")
+        if self.metric == "shot_accuracy":
+            return F.coalesce("shot_accuracy", F.lit(DEFAULT_SHOT_ACCURACY))
+        return self.metric if self.metric in KNOWN_METRICS else F.lit(None)
+
+
+def term_points(value: Column, term: Column, minimum: Minimum = at_most) -> Column:
+    """The points that a metric earns, out of ten times the term's weight. The order of operations decides near-ties."""
+    cap, weight = term["cap"], term["weight"]
+    return (
+        F.when(~term["usable"], None)
+        .when(term["metric"] == "age_bonus", value * weight * 10 / FULL_AGE_BONUS)
+        .when(cap.isNull(), value * 10 * weight)
+        .otherwise(minimum(value, cap) / cap * 10 * weight)
+    )
 
 
 @dataclass(frozen=True)
@@ -70,39 +72,36 @@ class Scorecard:
     @classmethod
     def load(cls, scorecards: DataFrame, name: str) -> "Scorecard":
         """Read the scorecard called ``name`` from the settings table."""
-        settings = scorecards.where(f"scorecard = {literal(name)}").drop("scorecard")
+        settings = scorecards.where(F.col("scorecard") == name).drop("scorecard")
         terms = [Term(**row.asDict()) for row in collect_at_most(settings, MAX_TERMS, f"terms in scorecard '{name}'")]
         return cls(name, tuple(sorted(terms, key=lambda term: term.term_id)))
 
-    @property
-    def tuned_terms(self) -> tuple[Term, ...]:
-        """The terms whose cap is calibrated on each season's players."""
-        return tuple(term for term in self.terms if term.cap is not None and term.metric not in NATURALLY_CAPPED)
+    def tuned(self) -> "Scorecard":
+        """Only the terms whose cap is calibrated on each season's players."""
+        terms = (term for term in self.terms if term.cap is not None and term.metric not in NATURALLY_CAPPED)
+        return replace(self, terms=tuple(terms))
 
     def with_caps(self, caps: Mapping[int, float]) -> "Scorecard":
         """A copy in which the terms with these ids have new caps."""
         return replace(self, terms=tuple(replace(term, cap=caps.get(term.term_id, term.cap)) for term in self.terms))
 
-    def total(self, minimum: Minimum = at_most) -> str:
-        """SQL for the unrounded sum of the terms of the row's role; null for a role without terms."""
-        points = {role: array_of(t.points(minimum) for t in terms) for role, terms in _by_role(self.terms).items()}
-        # One long sum would be generated into a single method, too large for the JVM to compile.
-        return f"aggregate({choose('role_code', points, array_of([_UNKNOWN]))}, 0D, (total, term) -> total + term)"
-
-
-def rows_per_term(scored: DataFrame, terms: Iterable[Term], describe: Callable[[Term], Mapping[str, str]]) -> DataFrame:
-    """Repeat each row for every term of its role, with ``term_id`` and the SQL columns that ``describe`` gives."""
-
-    def entry(term: Term) -> str:
-        return record(term_id=f"{term.term_id}L", **describe(term))
-
-    entries = {role: array_of(map(entry, role_terms)) for role, role_terms in _by_role(terms).items()}
-    no_entries = f"array_repeat({entry(Term(0, '', '', None, 0.0))}, 0)"
-    return scored.selectExpr("*", f"inline({choose('role_code', entries, no_entries)})")
-
-
-def _by_role(terms: Iterable[Term]) -> dict[str, list[Term]]:
-    roles = {}
-    for term in terms:
-        roles.setdefault(term.role_code, []).append(term)
-    return roles
+    def total(self, minimum: Minimum = at_most) -> Column:
+        """The unrounded sum of the terms of the row's role; null for a role without terms."""
+        points = F.zip_with(*self._of_role(), lambda value, term: term_points(value, term, minimum))
+        return F.aggregate(points, F.lit(0.0), lambda total, earned: total + earned)
+
+    def rows_per_term(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every ``term`` (a struct) of its role, with the ``metric_value`` that the term reads."""
+        values, terms = self._of_role()
+        paired = rows.withColumns({"metric_value": values, "term": terms})
+        return paired.select("stat_id", "role_code", F.inline(F.arrays_zip("metric_value", "term")))
+
+    def _of_role(self) -> tuple[Column, Column]:
+        """Two parallel arrays for the row's role: the values of its metrics, and the settings of its terms."""
+        values, settings = {}, {}
+        for term in self.terms:
+            values.setdefault(term.role_code, []).append(term.value())
+            settings.setdefault(term.role_code, []).append(asdict(term) | {"usable": term.usable})
+        role = F.col("role_code")
+        per_role = cases((role == code, F.array(*metrics)) for code, metrics in values.items())
+        return per_role.cast("ARRAY<DOUBLE>"), mapped(role, settings, f"ARRAY<{_TERM_TYPE}>")

@@ -1,14 +1,16 @@
 """The score of a young outfield player: raw score * reliability * club factor."""
 
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from touchline.domain import IS_OUTFIELD, IS_YOUNG
-from touchline.functions.expressions import Minimum, at_most, at_most_or_limit, choose, literal, round_half_up
-from touchline.operators.frames import computed_once, derive, project
+from touchline.functions.expressions import Minimum, at_most, cases, mapped
+from touchline.functions.populations import is_outfield, is_young
+from touchline.operators.frames import computed_once
 from touchline.operators.metrics import METRICS
-from touchline.operators.scorecard import MINIMUM_MINUTES, Scorecard, Term, rows_per_term
+from touchline.operators.scorecard import Scorecard, term_points
 
 
 class AgeBand(NamedTuple):
@@ -21,6 +23,8 @@ class AgeBand(NamedTuple):
 # By the highest age to which each applies. The youngest play little because they are young, so they are trusted sooner.
 AGE_BANDS = {17: AgeBand(2.0, 1200.0), 18: AgeBand(1.7, 1800.0), 19: AgeBand(1.4, 2400.0), 20: AgeBand(1.1, 3000.0)}
 OLDER = AgeBand(0.8, 3000.0)
+# The minutes from which each role is scored.
+MINIMUM_MINUTES = {"FW": 300, "MF_DEF": 400, "MF_OFF": 400, "DF": 500}
 # A midfielder is defensive when ball winning exceeds this many times goals plus assists.
 DEFENSIVE_RATIO = 3.0
 # A full season of 34 matches.
@@ -28,108 +32,99 @@ SEASON_MINUTES = 3060.0
 
 PLAYER_COLUMNS = ("stat_id", "player_id", "player_name", "position")
 CONTEXT_COLUMNS = ("team_name", "competition", "age", "minutes", "nineties", "matches_played")
-SCORE_COLUMNS = (
-    *PLAYER_COLUMNS,
-    *CONTEXT_COLUMNS,
-    *METRICS,
-    "age_bonus",
-    "reliability",
-    "club_coef",
-    "mf_type",
-    "role_code",
-    "raw_score",
-    "score",
-)
+FACTOR_COLUMNS = ("age_bonus", "reliability", "club_coef", "mf_type", "role_code")
+SCORE_COLUMNS = (*PLAYER_COLUMNS, *CONTEXT_COLUMNS, *METRICS, *FACTOR_COLUMNS, "raw_score", "score")
 
 
-def _by_age(setting: str) -> str:
-    bands = " ".join(f"WHEN age <= {age} THEN {literal(getattr(band, setting))}" for age, band in AGE_BANDS.items())
-    return f"CASE {bands} ELSE {literal(getattr(OLDER, setting))} END"
+def by_age(setting: str) -> Column:
+    """A field of the ``AgeBand`` that the row falls in."""
+    age = F.col("age")
+    bands = ((age <= highest, getattr(band, setting)) for highest, band in AGE_BANDS.items())
+    return cases(bands, otherwise=getattr(OLDER, setting))
 
 
-AGE_BONUS = _by_age("bonus")
-_RELIABILITY_DIVISOR = _by_age("minutes_divisor")
-ROLE_MINUTES = choose("role_code", {role: literal(minutes) for role, minutes in MINIMUM_MINUTES.items()})
+def has_role_minutes() -> Column:
+    """Whether the row has the minutes that its role needs."""
+    return F.col("minutes") >= mapped("role_code", MINIMUM_MINUTES, "BIGINT")
 
 
 def young_outfield(metrics: DataFrame) -> DataFrame:
     """The rows that the score is meant for, however few their minutes."""
-    return metrics.where(f"{IS_YOUNG} AND {IS_OUTFIELD}")
+    return metrics.where(is_young() & is_outfield())
 
 
-def with_role(rows: DataFrame, defence: str, attack: str) -> DataFrame:
-    """Add ``mf_type`` and ``role_code``, splitting midfielders by their ``defence`` and ``attack`` rates (SQL)."""
-    mf_type = f"IF({defence} > {attack} * {literal(DEFENSIVE_RATIO)}, 'MF_DEF', 'MF_OFF')"
-    typed = project(rows, "*", mf_type=f"IF(position = 'MF', {mf_type}, NULL)")
-    return project(typed, "*", role_code="IF(position IN ('FW', 'DF'), position, mf_type)")
+def role_columns(defence: Column, attack: Column) -> dict[str, Column]:
+    """``mf_type`` and ``role_code``, splitting midfielders by their ``defence`` and ``attack`` rates."""
+    position = F.col("position")
+    mf_type = F.when(position == "MF", F.when(defence > attack * DEFENSIVE_RATIO, "MF_DEF").otherwise("MF_OFF"))
+    return {"mf_type": mf_type, "role_code": F.when(position.isin("FW", "DF"), position).otherwise(mf_type)}
 
 
-def reliability(divisor: str, minimum: Minimum = at_most) -> str:
-    """SQL for how far rates can be trusted: one half without minutes, rising to one."""
-    return minimum(f"(0.5D + minutes / {divisor})", 1.0)
+def reliability(divisor: Column | float, minimum: Minimum = at_most) -> Column:
+    """How far rates can be trusted: one half without minutes, rising to one."""
+    return minimum(0.5 + F.col("minutes") / divisor, F.lit(1.0))
 
 
-def _coefficients(minimum: Minimum) -> dict[str, str]:
+@cache
+def _factors(minimum: Minimum) -> dict[str, Column]:
+    defence = F.try_divide(F.col("tackles_won").cast("DOUBLE") + F.col("interceptions"), "nineties")
+    attack = F.try_divide(F.col("goals").cast("DOUBLE") + F.col("assists"), "nineties")
+    club_coef = F.coalesce("club_coef", F.lit(1.0))
     # Playing a lot shows level whatever the club, so minutes move its coefficient up to a quarter of the way to 1.
-    season_share = minimum(f"(minutes / {literal(SEASON_MINUTES)})", 0.5)
+    season_share = minimum(F.col("minutes") / SEASON_MINUTES, F.lit(0.5))
     return {
-        "reliability": reliability(_RELIABILITY_DIVISOR, minimum),
-        "club_factor": f"club_coef + (1D - club_coef) * {season_share} * 0.5D",
+        **role_columns(defence, attack),
+        "age_bonus": by_age("bonus"),
+        "reliability": reliability(by_age("minutes_divisor"), minimum),
+        "club_coef": club_coef,
+        "club_factor": club_coef + (1 - club_coef) * season_share * 0.5,
     }
 
 
-def with_factors(metrics: DataFrame) -> DataFrame:
-    """Add the role, age bonus, reliability and club factor. A null ``club_coef`` becomes the neutral 1."""
-    roles = with_role(
-        metrics,
-        defence="try_divide(double(tackles_won) + interceptions, nineties)",
-        attack="try_divide(double(goals) + assists, nineties)",
-    )
-    return project(
-        derive(roles, club_coef="coalesce(club_coef, 1D)"), "*", age_bonus=AGE_BONUS, **_coefficients(at_most)
-    )
+def with_factors(metrics: DataFrame, minimum: Minimum = at_most) -> DataFrame:
+    """Set the role, age bonus, reliability and club factor. A null ``club_coef`` becomes the neutral 1."""
+    return metrics.withColumns(_factors(minimum))
 
 
-def final_score(*factors: str) -> str:
-    """SQL for the raw score times ``factors``. It is not clamped and can pass ten."""
-    return round_half_up(" * ".join(["raw_score", *factors]), 1)
+def final_score(*factors: str) -> Column:
+    """The raw score times ``factors``. It is not clamped and can pass ten."""
+    product = F.col("raw_score")
+    for factor in factors:
+        product *= F.col(factor)
+    return F.round(product, 1)
 
 
 def with_scores(factors: DataFrame, scorecard: Scorecard) -> DataFrame:
     """Set ``raw_score`` and ``score``. Both are null below the role's minutes or if a needed metric is null."""
-    return _score(factors, f"minutes >= {ROLE_MINUTES}", scorecard.total(at_most))
+    return _score(factors, has_role_minutes(), scorecard.total())
 
 
 def with_warehouse_scores(factors: DataFrame, scorecard: Scorecard) -> DataFrame:
     """Score as a SQL warehouse does, where LEAST skips nulls: a missing metric or missing minutes earn full marks."""
-    lenient = derive(factors, **_coefficients(at_most_or_limit))
-    return _score(lenient, f"minutes IS NULL OR minutes >= {ROLE_MINUTES}", scorecard.total(at_most_or_limit))
+    return _score(with_factors(factors, F.least), F.isnull("minutes") | has_role_minutes(), scorecard.total(F.least))
 
 
-def _score(factors: DataFrame, eligible: str, total: str) -> DataFrame:
-    raw = derive(factors, raw_score=f"IF({eligible}, {round_half_up(total, 1)}, NULL)")
-    return derive(raw, score=final_score("reliability", "club_factor"))
+def _score(factors: DataFrame, eligible: Column, total: Column) -> DataFrame:
+    raw = factors.withColumn("raw_score", F.when(eligible, F.round(total, 1)))
+    return raw.withColumn("score", final_score("reliability", "club_factor"))
 
 
 def scored_only(scores: DataFrame) -> DataFrame:
     """The rows that have a score. The scan can already drop those with too few minutes for any role."""
-    possible = scores.where(f"minutes >= {min(MINIMUM_MINUTES.values())}")
+    possible = scores.where(F.col("minutes") >= min(MINIMUM_MINUTES.values()))
     return computed_once(possible, "score").where("score IS NOT NULL")
 
 
 def contributions(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
     """One row per scored row and term of its role: the metric, the points it earned and the most it could earn."""
-
-    def describe(term: Term) -> dict[str, str]:
-        return {
-            "metric": literal(term.metric),
-            "metric_value": term.value,
-            "points": term.points(),
-            "max_points": literal(10 * term.weight),
-            "capped": "false" if term.cap is None else f"{term.value} > {literal(term.cap)}",
-        }
-
-    rows = rows_per_term(scored, scorecard.terms, describe)
-    return rows.selectExpr(
-        "stat_id", "term_id", "role_code", "metric", "metric_value", "points", "max_points", "capped"
+    value, term = F.col("metric_value"), F.col("term")
+    return scorecard.rows_per_term(scored).select(
+        "stat_id",
+        "term.term_id",
+        "role_code",
+        "term.metric",
+        value,
+        term_points(value, term).alias("points"),
+        (10 * term["weight"]).alias("max_points"),
+        F.coalesce(value > term["cap"], F.lit(False)).alias("capped"),
     )

@@ -5,9 +5,9 @@ again gives the same ids.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.operators.cleaning import STATISTICS, stage
-from touchline.operators.frames import project, summarise
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import number_rows
 from touchline.schemas import TABLES
@@ -18,23 +18,21 @@ PLAYER_KEY = ("player_name", "birth_year")
 
 def season_players(lines: DataFrame) -> DataFrame:
     """One row per name and birth year, described by its first line. It also works on a stream."""
-    players = summarise(
-        lines,
-        *PLAYER_KEY,
-        first_line_no="min(line_no)",
-        first_line="min_by(struct(nation, position, age, team_name), line_no)",
-        line_count="count(*)",
-        total_minutes="try_sum(minutes)",
+    players = lines.groupBy(*PLAYER_KEY).agg(
+        F.min("line_no").alias("first_line_no"),
+        F.min_by(F.struct("nation", "position", "age", "team_name"), "line_no").alias("first_line"),
+        F.count("*").alias("line_count"),
+        F.try_sum("minutes").alias("total_minutes"),
     )
-    return players.selectExpr(*PLAYER_KEY, "first_line_no", "first_line.*", "line_count", "total_minutes")
+    return players.select(*PLAYER_KEY, "first_line_no", "first_line.*", "line_count", "total_minutes")
 
 
 def _with_team_ids(players: DataFrame, teams: DataFrame) -> DataFrame:
     """A player's team is the first one that bears the club name of their first line."""
     # As a field of a struct, a null name equals a null name.
-    club = "struct(team_name)"
-    first_teams = summarise(project(teams, "team_id", club=club), "club", team_id="min(team_id)")
-    return lookup(project(players, "*", club=club), first_teams, "club", spread_by="player_id")
+    club = F.struct("team_name")
+    first_teams = teams.groupBy(club.alias("club")).agg(F.min("team_id").alias("team_id"))
+    return lookup(players.withColumn("club", club), first_teams, "club", spread_by="player_id")
 
 
 def build_star(lines: DataFrame) -> dict[str, DataFrame]:
@@ -43,12 +41,12 @@ def build_star(lines: DataFrame) -> dict[str, DataFrame]:
     There is one team per name and competition, one player per name and birth year, and one fact per line, so a
     transferred player has several facts. Expected goals are null until the facts are enriched.
     """
-    clubs = summarise(lines, "team_name", "competition", first_line_no="min(line_no)")
+    clubs = lines.groupBy("team_name", "competition").agg(F.min("line_no").alias("first_line_no"))
     teams, players, facts = side_by_side(
         lines.sparkSession,
         lambda: number_rows(clubs, ["first_line_no"], "team_id"),
         lambda: number_rows(season_players(lines), ["first_line_no"], "player_id"),
-        lambda: number_rows(lines.selectExpr("line_no", *PLAYER_KEY, *STATISTICS), ["line_no"], "stat_id"),
+        lambda: number_rows(lines.select("line_no", *PLAYER_KEY, *STATISTICS), ["line_no"], "stat_id"),
     )
     facts = facts.join(players.select(*PLAYER_KEY, "player_id"), list(PLAYER_KEY), "left")
     return {

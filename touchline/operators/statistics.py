@@ -3,11 +3,14 @@
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from touchline.functions.expressions import array_of, literal, record
-from touchline.operators.frames import broadcast_if_small, derive, project, summarise
-from touchline.operators.ranking import average_ranks
+from touchline.functions.expressions import named
+from touchline.operators.frames import local_frame
+from touchline.operators.ranking import with_average_ranks
+
+Pairs = Sequence[tuple[str, str]]
 
 # Smaller p-values are reported as 0.
 SMALLEST_P = 1e-12
@@ -15,71 +18,75 @@ SMALLEST_P = 1e-12
 _COLLINEAR = 1e-12
 
 
-def _varies(column: str) -> str:
+def _varies(column: str) -> Column:
     """Rounding can leave a constant column a tiny variance, so its extremes decide."""
-    return f"min({column}) < max({column})"
+    return F.min(column) < F.max(column)
 
 
-def _pearson(x: str, y: str) -> str:
-    correlation = f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))"
-    return f"IF({_varies(x)} AND {_varies(y)}, least(1D, greatest(-1D, {correlation})), NULL)"
+def _pearson(x: str, y: str) -> Column:
+    """Null for a constant column, on which ``F.corr`` fails."""
+    correlation = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return F.when(_varies(x) & _varies(y), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), correlation)))
 
 
-def stack_pairs(rows: DataFrame, pairs: Iterable[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
+def stack_pairs(rows: DataFrame, pairs: Pairs, by: Sequence[str] = ()) -> DataFrame:
     """Repeat each row for every pair of columns that are both filled, as ``pair`` (the index), ``x`` and ``y``."""
-    entries = array_of(record(pair=literal(index), x=x, y=y) for index, (x, y) in enumerate(pairs))
-    return rows.selectExpr(*by, f"inline({entries})").where("x IS NOT NULL AND y IS NOT NULL")
+    xs, ys = zip(*pairs, strict=True)
+    return (
+        rows.select(*by, F.array(*xs).alias("x"), F.array(*ys).alias("y"))
+        .select(*by, F.posexplode(F.arrays_zip("x", "y")).alias("pair", "point"))
+        .select(*by, "pair", "point.*")
+        .where("x IS NOT NULL AND y IS NOT NULL")
+    )
 
 
-def covariances(rows: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()) -> DataFrame:
+def covariances(rows: DataFrame, pairs: Pairs, by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``pair``: ``row_count``, population ``covariance``, x's ``mean`` and whether it ``varies``."""
-    moments = {"row_count": "count(*)", "covariance": "covar_pop(x, y)", "mean": "avg(x)", "varies": _varies("x")}
-    return summarise(stack_pairs(rows, pairs, by), *by, "pair", **moments)
+    moments = {
+        "row_count": F.count("*"),
+        "covariance": F.covar_pop("x", "y"),
+        "mean": F.avg("x"),
+        "varies": _varies("x"),
+    }
+    return stack_pairs(rows, pairs, by).groupBy(*by, "pair").agg(*named(moments))
 
 
-def name_pairs(figures: DataFrame, pairs: Sequence[tuple[str, str]], first: str, second: str) -> DataFrame:
+def name_pairs(figures: DataFrame, pairs: Pairs, first: str, second: str) -> DataFrame:
     """Every pair, under the column names ``first`` and ``second``, beside its row of ``figures`` if it has one."""
-    names = array_of(record(**{first: literal(x), second: literal(y)}) for x, y in pairs)
-    listed = figures.sparkSession.sql(f"SELECT pair, names.* FROM posexplode({names}) AS listed(pair, names)")
+    names = [(index, *pair) for index, pair in enumerate(pairs)]
+    listed = local_frame(figures.sparkSession, names, f"pair INT, {first} STRING, {second} STRING")
     return listed.join(figures, "pair", "left").drop("pair")
 
 
 def correlation_matrix(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Pearson's r for every two of ``columns``, each over the rows that have both."""
     pairs = list(combinations(sorted(columns), 2))
-    figures = summarise(stack_pairs(rows, pairs), "pair", pair_rows="count(*)", pearson_r=_pearson("x", "y"))
+    per_pair = stack_pairs(rows, pairs).groupBy("pair")
+    figures = per_pair.agg(F.count("*").alias("pair_rows"), _pearson("x", "y").alias("pearson_r"))
     return name_pairs(figures, pairs, "metric_a", "metric_b").fillna(0, ["pair_rows"])
 
 
-def _two_sided_p(correlation: str, rows: str) -> str:
+def _two_sided_p(correlation: Column, rows: Column) -> Column:
     """The tail of Student's t for a correlation is an incomplete beta function, which Spark's own Commons Math has."""
-    tail = (
-        "double(reflect('org.apache.commons.math3.special.Beta', 'regularizedBeta',"
-        f" 1D - {correlation} * {correlation}, ({rows} - 2) / 2D, 0.5D))"
-    )
-    return f"CASE WHEN {correlation} IS NULL THEN NULL WHEN {tail} < {literal(SMALLEST_P)} THEN 0D ELSE {tail} END"
+    beta = F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta")
+    tail = F.reflect(*beta, 1 - correlation * correlation, (rows - 2) / 2, F.lit(0.5)).cast("DOUBLE")
+    return F.when(correlation.isNull(), None).when(tail < SMALLEST_P, 0.0).otherwise(tail)
 
 
-def rank_correlation(points: DataFrame, group: str, fewest_rows: str = "3") -> DataFrame:
+def rank_correlation(points: DataFrame, group: str, fewest_rows: Column | int = 3) -> DataFrame:
     """Per ``group`` of points (``x``, ``y``): ``row_count``, ``spearman_r``, ``p_value``, ``slope`` and ``intercept``.
 
-    The last four are null for a constant variable or with fewer rows than ``fewest_rows`` (SQL).
+    The last four are null for a constant variable or with fewer rows than ``fewest_rows``.
     """
-    values = points.unpivot(group, ["x", "y"], "axis", "value")
-    ranks = broadcast_if_small(average_ranks(values, [group, "axis"], "value"))
-    for axis in ("x", "y"):
-        axis_ranks = project(ranks.where(f"axis = '{axis}'"), group, **{axis: "value", f"{axis}_rank": "average_rank"})
-        points = points.join(axis_ranks, [group, axis], "left")
-    usable = f"count(*) >= {fewest_rows} AND {_varies('x')} AND {_varies('y')}"
-    figures = {
-        "spearman_r": _pearson("x_rank", "y_rank"),
-        "slope": "regr_slope(y, x)",
-        "intercept": "regr_intercept(y, x)",
-    }
-    summary = summarise(
-        points, group, row_count="count(*)", **{n: f"IF({usable}, {sql}, NULL)" for n, sql in figures.items()}
+    usable = (F.count("*") >= fewest_rows) & _varies("x") & _varies("y")
+    ranked = with_average_ranks(points, group, ["x", "y"])
+    summary = ranked.groupBy(group).agg(
+        F.count("*").alias("row_count"),
+        F.when(usable, _pearson("x_rank", "y_rank")).alias("spearman_r"),
+        F.when(usable, F.regr_slope("y", "x")).alias("slope"),
+        F.when(usable, F.regr_intercept("y", "x")).alias("intercept"),
     )
-    return derive(summary, p_value=_two_sided_p("spearman_r", "row_count"))
+    return summary.withColumn("p_value", _two_sided_p(F.col("spearman_r"), F.col("row_count")))
 
 
 def fit_plane(rows: DataFrame, group: str, target: str, first: str, second: str, fewest_rows: int) -> DataFrame:
@@ -88,27 +95,20 @@ def fit_plane(rows: DataFrame, group: str, target: str, first: str, second: str,
     Returns ``row_count``, ``intercept``, ``first_coef``, ``second_coef``, ``r_squared`` and ``rmse``. All but the
     count are null with too few rows, for a constant target, or if the solution is not unique.
     """
-    moments = summarise(
-        project(rows, group, a=first, b=second, y=target),
-        group,
-        row_count="count(*)",
-        varied=" AND ".join(map(_varies, "aby")),
-        **{f"mean_{column}": f"avg({column})" for column in "aby"},
-        **{pair: f"covar_pop({pair[0]}, {pair[1]})" for pair in ("aa", "ab", "bb", "ay", "yb", "yy")},
-    )
-    solvable = f"row_count >= {fewest_rows} AND varied AND aa * bb - ab * ab > {literal(_COLLINEAR)} * aa * bb"
-    solved = project(
-        moments,
-        "*",
-        determinant=f"IF({solvable}, aa * bb - ab * ab, NULL)",
-        first_coef="(ay * bb - yb * ab) / determinant",
-        second_coef="(yb * aa - ay * ab) / determinant",
-        residual="abs(yy - first_coef * ay - second_coef * yb)",
-    )
-    return project(
-        solved,
-        *(group, "row_count", "first_coef", "second_coef"),
-        intercept="mean_y - first_coef * mean_a - second_coef * mean_b",
-        r_squared="1D - try_divide(residual, yy)",
-        rmse="sqrt(residual)",
-    )
+    first_variance, second_variance, between = F.var_pop(first), F.var_pop(second), F.covar_pop(first, second)
+    with_first, with_second = F.covar_pop(target, first), F.covar_pop(target, second)
+    determinant = first_variance * second_variance - between * between
+    first_coef = (with_first * second_variance - with_second * between) / determinant
+    second_coef = (with_second * first_variance - with_first * between) / determinant
+    residual = F.abs(F.var_pop(target) - first_coef * with_first - second_coef * with_second)
+    fit = {
+        "intercept": F.avg(target) - first_coef * F.avg(first) - second_coef * F.avg(second),
+        "first_coef": first_coef,
+        "second_coef": second_coef,
+        "r_squared": 1 - residual / F.var_pop(target),
+        "rmse": F.sqrt(residual),
+    }
+    varied = _varies(target) & _varies(first) & _varies(second)
+    solvable = (F.count("*") >= fewest_rows) & varied & (determinant > _COLLINEAR * first_variance * second_variance)
+    figures = {name: F.when(solvable, figure) for name, figure in fit.items()}
+    return rows.groupBy(group).agg(F.count("*").alias("row_count"), *named(figures))

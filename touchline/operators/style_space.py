@@ -6,14 +6,16 @@ constants, so standardising and projecting are plain column arithmetic.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from touchline.domain import IS_OUTFIELD, IS_REGULAR
-from touchline.functions.expressions import choose, literal
-from touchline.operators.frames import collect_at_most, project
+from touchline.functions.expressions import added, all_of, constant, mapped
+from touchline.functions.populations import is_outfield, is_regular
+from touchline.operators.frames import collect_at_most
 from touchline.operators.statistics import covariances
 
 # Each feature and the name of its z-score.
@@ -29,10 +31,10 @@ FEATURES = {
 }
 Z_SCORES = tuple(FEATURES.values())
 AXES = ("pc1", "pc2", "pc3")
-IS_COMPLETE = " AND ".join(f"{feature} IS NOT NULL" for feature in FEATURES)
 
 _PAIRS = list(combinations_with_replacement(FEATURES, 2))
 _MAX_GROUPS = 1000
+_SPACE_TYPE = "STRUCT<means ARRAY<DOUBLE>, deviations ARRAY<DOUBLE>, loadings ARRAY<ARRAY<DOUBLE>>>"
 
 
 @dataclass(frozen=True)
@@ -66,18 +68,12 @@ class StyleSpace:
         """Whether there were enough rows for the components to mean anything."""
         return self.row_count >= len(AXES)
 
-    def z_scores(self) -> dict[str, str]:
-        """SQL for each z-score, by the population deviation."""
+    def as_lists(self) -> dict[str, list]:
+        """What it takes to place a row in the space."""
         return {
-            name: f"({feature} - {literal(mean)}) / {literal(deviation)}" if deviation else "0D"
-            for (feature, name), mean, deviation in zip(FEATURES.items(), self.means, self.deviations, strict=True)
-        }
-
-    def coordinates(self) -> dict[str, str]:
-        """SQL for each component, from the z-score columns."""
-        return {
-            axis: " + ".join(f"{z} * {literal(loading)}" for z, loading in zip(Z_SCORES, vector, strict=True))
-            for axis, vector in zip(AXES, self.loadings, strict=True)
+            "means": self.means.tolist(),
+            "deviations": self.deviations.tolist(),
+            "loadings": self.loadings.tolist(),
         }
 
     def loading_rows(self) -> list[tuple[int, str, float, float | None]]:
@@ -95,9 +91,14 @@ def _oriented(vector: np.ndarray) -> np.ndarray:
     return vector * np.sign(vector[np.argmax(magnitudes >= magnitudes.max() - 1e-12)])
 
 
+def is_complete() -> Column:
+    """Whether the row has all eight features."""
+    return all_of(map(F.isnotnull, FEATURES))
+
+
 def style_population(metrics: DataFrame) -> DataFrame:
     """Regular outfield rows of every age that have all eight features."""
-    return metrics.where(f"{IS_REGULAR} AND {IS_OUTFIELD} AND {IS_COMPLETE}")
+    return metrics.where(is_regular() & is_outfield() & is_complete())
 
 
 def fit_space(rows: DataFrame) -> StyleSpace:
@@ -113,15 +114,31 @@ def fit_spaces(rows: DataFrame, group: str) -> dict[str, StyleSpace]:
     return {value: StyleSpace.from_moments(moments[value]) for value in sorted(moments)}
 
 
+@cache
+def _z_scores() -> dict[str, Column]:
+    means, deviations = F.col("_space.means"), F.col("_space.deviations")
+    return {
+        z_score: F.zeroifnull(F.try_divide(F.col(feature) - means[index], deviations[index]))
+        for index, (feature, z_score) in enumerate(FEATURES.items())
+    }
+
+
+@cache
+def _coordinates() -> dict[str, Column]:
+    z_scores, loadings = [F.col(name) for name in Z_SCORES], F.col("_space.loadings")
+    vectors = {axis: loadings[component] for component, axis in enumerate(AXES)}
+    return {axis: added(z * vector[index] for index, z in enumerate(z_scores)) for axis, vector in vectors.items()}
+
+
+def _place(rows: DataFrame, space: Column) -> DataFrame:
+    return rows.withColumn("_space", space).withColumns(_z_scores()).withColumns(_coordinates()).drop("_space")
+
+
 def place(rows: DataFrame, space: StyleSpace) -> DataFrame:
-    """Add the z-scores and the coordinates."""
-    return project(project(rows, "*", **space.z_scores()), "*", **space.coordinates())
+    """Add the z-scores, by the population deviation, and the coordinates."""
+    return _place(rows, constant(space.as_lists(), _SPACE_TYPE))
 
 
 def place_by_group(rows: DataFrame, group: str, spaces: Mapping[str, StyleSpace]) -> DataFrame:
-    """Add the z-scores and the coordinates in the space of each row's group; null for a group without one."""
-    for names, formulas in ((Z_SCORES, StyleSpace.z_scores), (AXES, StyleSpace.coordinates)):
-        by_group = {value: formulas(space) for value, space in spaces.items()}
-        columns = {n: choose(group, {value: sql[n] for value, sql in by_group.items()}, "double(NULL)") for n in names}
-        rows = project(rows, "*", **columns)
-    return rows
+    """``place`` each row in the space of its group. The coordinates are null for a group without one."""
+    return _place(rows, mapped(group, {value: space.as_lists() for value, space in spaces.items()}, _SPACE_TYPE))

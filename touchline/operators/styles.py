@@ -2,15 +2,16 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from touchline.domain import IS_REGULAR, IS_YOUNG
 from touchline.functions.centres import CLUSTERS
-from touchline.functions.expressions import array_of, choose, literal, uniform
-from touchline.operators.frames import derive, materialize, project, summarise
+from touchline.functions.expressions import mapped, uniform
+from touchline.functions.populations import is_regular, is_young
+from touchline.operators.frames import materialize
 from touchline.operators.kmeans import Fit, assign, fit_kmeans
 from touchline.operators.ranking import top_per_group
-from touchline.operators.style_space import FEATURES, IS_COMPLETE, Z_SCORES, fit_spaces, place_by_group
+from touchline.operators.style_space import FEATURES, Z_SCORES, fit_spaces, is_complete, place_by_group
 
 
 class RoleGroup(NamedTuple):
@@ -32,9 +33,9 @@ NAMES_SHOWN = 8
 DESCRIPTION = ("stat_id", "player_name", "age", "position_detail", "team_name", "market_value")
 
 
-def _label(cluster_no: str) -> str:
-    labels = {name: array_of(map(literal, group.labels)) for name, group in ROLE_GROUPS.items()}
-    return f"element_at({choose('role_group', labels)}, {cluster_no})"
+def _label(cluster_no: Column) -> Column:
+    labels = {name: group.labels for name, group in ROLE_GROUPS.items()}
+    return F.element_at(mapped("role_group", labels, "ARRAY<STRING>"), cluster_no)
 
 
 def place_in_role_groups(metrics: DataFrame) -> DataFrame:
@@ -42,38 +43,39 @@ def place_in_role_groups(metrics: DataFrame) -> DataFrame:
 
     The group is null for other roles, for rows that lack a feature, and where too few complete rows share it.
     """
-    groups = {detail: literal(name) for name, group in ROLE_GROUPS.items() for detail in group.details}
-    young = metrics.where(f"{IS_YOUNG} AND {IS_REGULAR} AND position_detail <> 'GK'")
-    role_group = f"IF({IS_COMPLETE}, {choose('position_detail', groups)}, NULL)"
-    rows = materialize(project(young, *DESCRIPTION, *FEATURES, role_group=role_group))
+    group_of_detail = {detail: name for name, group in ROLE_GROUPS.items() for detail in group.details}
+    role_group = F.when(is_complete(), mapped("position_detail", group_of_detail))
+    young = metrics.where(is_young() & is_regular() & (F.col("position_detail") != "GK"))
+    rows = materialize(young.select(*DESCRIPTION, *FEATURES, role_group.alias("role_group")))
+
     spaces = fit_spaces(rows.where("role_group IS NOT NULL"), "role_group")
     spaces = {name: space for name, space in spaces.items() if space.row_count >= FEWEST_GROUP_ROWS}
-    large_enough = choose("role_group", dict.fromkeys(spaces, "role_group"), otherwise="string(NULL)")
-    return place_by_group(derive(rows, role_group=large_enough), "role_group", spaces)
+    rows = rows.withColumn("role_group", F.when(F.col("role_group").isin(*spaces), F.col("role_group")))
+    return place_by_group(rows, "role_group", spaces)
 
 
 def _clustered(placed: DataFrame, fits: list[Fit]) -> DataFrame:
     models = fit_kmeans(placed.where("role_group IS NOT NULL"), "role_group", Z_SCORES, "stat_id", fits)
     models = [model.ordered_by(list(FEATURES).index("shots_p90")) for model in models]
-    return project(assign(placed, "role_group", Z_SCORES, models), "*", cluster_no="cluster + 1")
+    return assign(placed, "role_group", Z_SCORES, models).withColumn("cluster_no", F.col("cluster") + 1)
 
 
 def cluster_styles(placed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """The rows of ``place_in_role_groups`` with their features, ``cluster_no`` and ``cluster_label``."""
-    clustered = _clustered(placed, [Fit(seed)])
-    return project(clustered, *DESCRIPTION, *FEATURES, "role_group", "cluster_no", cluster_label=_label("cluster_no"))
+    clustered = _clustered(placed, [Fit(seed)]).withColumn("cluster_label", _label(F.col("cluster_no")))
+    return clustered.select(*DESCRIPTION, *FEATURES, "role_group", "cluster_no", "cluster_label")
 
 
 def describe_styles(clusters: DataFrame) -> DataFrame:
     """Size, mean features and first members of each cluster."""
     cluster = ["role_group", "cluster_no", "cluster_label"]
     members = clusters.where("cluster_no IS NOT NULL")
-    means = {f"mean_{z.removeprefix('z_')}": f"avg({feature})" for feature, z in FEATURES.items()}
+    means = [F.avg(feature).alias(f"mean_{feature.removesuffix('_p90')}") for feature in FEATURES]
+    figures = members.groupBy(*cluster).agg(F.count("*").alias("members"), *means)
+
     first = top_per_group(members.where("player_name IS NOT NULL"), cluster, ["stat_id"], NAMES_SHOWN, "place")
-    names = "array_join(sort_array(collect_list(struct(place, player_name))).player_name, ', ')"
-    return summarise(members, *cluster, members="count(*)", **means).join(
-        summarise(first, *cluster, first_names=names), cluster, "left"
-    )
+    names = F.sort_array(F.collect_list(F.struct("place", "player_name")))["player_name"]
+    return figures.join(first.groupBy(*cluster).agg(F.array_join(names, ", ").alias("first_names")), cluster, "left")
 
 
 def style_stability(placed: DataFrame, seed: int = DEFAULT_SEED, reseeds: int = 5, resamples: int = 5) -> DataFrame:
@@ -83,30 +85,31 @@ def style_stability(placed: DataFrame, seed: int = DEFAULT_SEED, reseeds: int =
     bootstrap), which shows what another draw of players would have given. ``runner_up_label`` is the style that the
     row most often moves to.
     """
-    seeds = iter(range(seed, seed + 1 + reseeds + resamples))
-    fits = [Fit(next(seeds)) for _ in range(1 + reseeds)]
-    fits += [Fit(other, weight=f"-ln({uniform('stat_id', literal(other))})") for other in seeds]
-    numbers = range(1, CLUSTERS + 1)
-    votes = summarise(
-        _clustered(placed.where("role_group IS NOT NULL"), fits),
-        "stat_id",
-        "player_name",
-        "role_group",
-        cluster_no="max(IF(fit = 0, cluster_no, NULL))",
-        reseeded=array_of(f"count_if(cluster_no = {no} AND fit BETWEEN 1 AND {reseeds:d})" for no in numbers),
-        resampled=array_of(f"count_if(cluster_no = {no} AND fit > {reseeds:d})" for no in numbers),
+    seeds = range(seed, seed + 1 + reseeds + resamples)
+    fits = [Fit(each) for each in seeds[: 1 + reseeds]]
+    fits += [Fit(each, weight=-F.ln(uniform("stat_id", F.lit(each)))) for each in seeds[1 + reseeds :]]
+    fit, cluster_no = F.col("fit"), F.col("cluster_no")
+
+    def votes_in(refits: Column) -> Column:
+        return F.array(*(F.count_if(refits & (cluster_no == index + 1)) for index in range(CLUSTERS)))
+
+    clustered = _clustered(placed.where("role_group IS NOT NULL"), fits)
+    votes = clustered.groupBy("stat_id", "player_name", "role_group").agg(
+        F.max(F.when(fit == 0, cluster_no)).alias("cluster_no"),
+        votes_in(fit.between(1, reseeds)).alias("reseeded"),
+        votes_in(fit > reseeds).alias("resampled"),
+        votes_in(fit > 0).alias("refitted"),
     )
-    rivals = (f"IF(cluster_no = {no}, 0, reseeded[{no - 1}] + resampled[{no - 1}])" for no in numbers)
-    return project(
-        project(votes, "*", rivals=array_of(rivals)),
+    rivals = F.transform("refitted", lambda count, index: F.when((count > 0) & (index + 1 != cluster_no), count))
+    return votes.select(
         "stat_id",
         "player_name",
         "role_group",
-        "cluster_no",
-        cluster_label=_label("cluster_no"),
-        refits=literal(reseeds + resamples),
-        kept_on_reseed="element_at(reseeded, cluster_no)",
-        kept_on_resample="element_at(resampled, cluster_no)",
-        stability="try_divide(kept_on_reseed + kept_on_resample, refits)",
-        runner_up_label=_label("int(array_position(rivals, nullif(array_max(rivals), 0)))"),
+        cluster_no,
+        _label(cluster_no).alias("cluster_label"),
+        F.lit(reseeds + resamples).alias("refits"),
+        F.element_at("reseeded", cluster_no).alias("kept_on_reseed"),
+        F.element_at("resampled", cluster_no).alias("kept_on_resample"),
+        F.try_divide(F.element_at("refitted", cluster_no), F.lit(reseeds + resamples)).alias("stability"),
+        _label(F.array_position(rivals, F.array_max(rivals)).cast("INT")).alias("runner_up_label"),
     )

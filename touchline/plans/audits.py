@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.functions.expressions import one_of
 from touchline.operators import audits, quality
 from touchline.operators.crosswalk import build_crosswalk
-from touchline.operators.frames import collect_at_most, local_frame, materialize, project
+from touchline.operators.frames import collect_at_most, local_frame, materialize
 from touchline.operators.metrics import METRICS
 from touchline.operators.scoring import SCORE_COLUMNS, with_factors, with_scores
 from touchline.plans.backtest import season_links_of
@@ -53,7 +53,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all nineteen data and formula rules. The season may be published if no blocking one fails."""
     season = Season.at(spark, data_dir)
     season.store.require(*SCORING_TABLES)
-    checked = season.scored.selectExpr("role_code", *METRICS, "club_coef", "club_factor", "raw_score", "score")
+    checked = season.scored.select("stat_id", "role_code", *METRICS, "club_coef", "club_factor", "raw_score", "score")
     return gate_of(season, materialize(checked))
 
 
@@ -74,7 +74,7 @@ def catalog_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     season = Season.at(spark, data_dir)
     season.store.require(*SCORING_TABLES)
     tables = {**{name: season.store.read_as_stored(name) for name in STAR_TABLES}, SCORE_VIEW: season.score_view}
-    return project(audits.column_fill(tables), "*", in_score_view=one_of("column_name", SCORE_COLUMNS))
+    return audits.column_fill(tables).withColumn("in_score_view", F.col("column_name").isin(*SCORE_COLUMNS))
 
 
 def role_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

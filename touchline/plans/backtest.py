@@ -44,7 +44,7 @@ def backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each of last season's scored players in the stored season, by a name similarity of at least 85."""
-    return season_links_of(Season.at(spark, data_dir)).selectExpr("row_id", "player_name", "matched_name", "name_ratio")
+    return season_links_of(Season.at(spark, data_dir)).select("row_id", "player_name", "matched_name", "name_ratio")
 
 
 def season_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Jobs that link stored players to the expected-goals provider and update their facts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.domain import EXPECTED_GOALS
+from touchline.functions.expressions import sum_or_zero
 from touchline.operators import enrichment
 from touchline.operators.best_match import BANDS, closest_rows, likely_rows
 from touchline.operators.frames import materialize, materialize_measured
@@ -33,10 +35,10 @@ def _unlinked(season: Season) -> DataFrame:
     return enrichment.unlinked_players(season.facts, season.players, season.teams)
 
 
-def _update_facts(season: Season, links: DataFrame, target: Store, **counts: str) -> tuple[DataFrame, int]:
+def _update_facts(season: Season, links: DataFrame, target: Store, **counts: Column) -> tuple[DataFrame, int]:
     """Store the facts with ``links`` applied. Return them with the links' columns, and how many were overwritten."""
     updated = enrichment.apply_links(season.facts_to_update, links)
-    tally = Tally(updated, facts="count(*)", updated="count(source_row_id)", **counts)
+    tally = Tally(updated, facts=F.count("*"), updated=F.count("source_row_id"), **counts)
     target.replace("fact_stats", tally.rows.select(*season.facts_to_update.drop("source_row_id").columns))
     return updated, tally.report("Facts stored")["updated"]
 
@@ -45,8 +47,8 @@ def update_by_exact_names(season: Season, target: Store) -> tuple[DataFrame, int
     """Link by folded name and store the facts. Return them with ``source_row_id``, and how many have one."""
     matches, provider_rows = materialize_measured(
         enrichment.match_exact_names(enrichment.with_folded(_snapshot(season), "player"), season.players),
-        linked="coalesce(sum(IF(player_id IS NULL, 0, provider_rows)), 0)",
-        unlinked="coalesce(sum(IF(player_id IS NULL, provider_rows, 0)), 0)",
+        linked=sum_or_zero(F.when(F.isnotnull("player_id"), F.col("provider_rows"))),
+        unlinked=sum_or_zero(F.when(F.isnull("player_id"), F.col("provider_rows"))),
     )
     report("Provider rows", provider_rows)
     return _update_facts(season, enrichment.as_links(matches), target)
@@ -55,7 +57,7 @@ def update_by_exact_names(season: Season, target: Store) -> tuple[DataFrame, int
 def enrich_exact_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update the facts of every player whose name the provider has, apart from accents and case."""
     updated, _ = update_by_exact_names(Season.at(spark, data_dir), Store.for_output(spark, out_dir))
-    return updated.selectExpr("stat_id", "player_id", *EXPECTED_GOALS, "source_row_id")
+    return updated.select("stat_id", "player_id", *EXPECTED_GOALS, "source_row_id")
 
 
 def link_name_and_club(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +82,7 @@ def link_name_and_club_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a provider row for each regular without expected goals, comparing only rows that look related."""
     season = Season.at(spark, data_dir)
     proposals = likely_rows(_unlinked(season), _snapshot(season))
-    return proposals.selectExpr("player_id", "player_name", "row_id", "match_score")
+    return proposals.select("player_id", "player_name", "row_id", "match_score")
 
 
 def enrich_name_and_club(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -92,7 +94,7 @@ def enrich_name_and_club(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     report("Players without expected goals", outcomes)
     updated, _ = _update_facts(season, matches, Store.for_output(spark, out_dir))
-    return updated.fillna("untouched", ["outcome"]).selectExpr(
+    return updated.fillna("untouched", ["outcome"]).select(
         "stat_id", "player_id", "outcome", *EXPECTED_GOALS, "source_row_id"
     )
 
@@ -102,7 +104,7 @@ def enrich_overrides(spark: SparkSession, data_dir: str, out_dir: str | None = N
     season = Season.at(spark, data_dir)
     overrides = materialize(enrichment.match_overrides(season.table("name_rules"), _snapshot(season), season.players))
     _update_facts(season, enrichment.as_links(overrides), Store.for_output(spark, out_dir))
-    return enrichment.with_updated_counts(overrides, season.facts).selectExpr(
+    return enrichment.with_updated_counts(overrides, season.facts).select(
         "player_name", "other_name", "status", "player_id", "source_row_id", "facts_updated", *EXPECTED_GOALS
     )
 
@@ -120,7 +122,7 @@ def enrich_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     per_stage = count_each("stage", enrichment.STAGES)
     updated, _ = _update_facts(season, cascade.links, Store.for_output(spark, out_dir), **per_stage)
     report("Not linked", {"blocked_players": cascade.blocked_players, "missed_overrides": cascade.missed_overrides})
-    return updated.fillna("none", ["stage"]).selectExpr(
+    return updated.fillna("none", ["stage"]).select(
         "stat_id", "player_id", "stage", "source_row_id", *EXPECTED_GOALS
     )
 

@@ -1,12 +1,13 @@
 """CSV exports for the dashboard and for checking names by hand. All start with a byte-order mark."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.domain import REGULAR_MINUTES
-from touchline.operators.enrichment import NEEDS_XG
-from touchline.operators.frames import materialize, project
+from touchline.functions.populations import needs_xg
+from touchline.operators.frames import materialize
 from touchline.operators.landed import current_totals
-from touchline.operators.ranking import BEST_FIRST, number_rows, sort_columns
+from touchline.operators.ranking import best_first, number_rows
 from touchline.operators.star import roster, star_join
 from touchline.plans.scores import register_score_view, registered_scores
 from touchline.plans.season import Season
@@ -23,8 +24,8 @@ _PROVIDER_ROSTER = ("row_id", "player", "team", "league", "position", "minutes",
 
 def write_bi_table(spark: SparkSession, path: str, min_minutes: int = REGULAR_MINUTES) -> int:
     """Write the registered score view's rows with enough minutes to ``path``, best first, and return their number."""
-    rows = registered_scores(spark).where(f"minutes >= {min_minutes:d}").orderBy(*sort_columns(BEST_FIRST))
-    tally = Tally(rows, exported="count(*)", scored="count(score)")
+    rows = registered_scores(spark).where(F.col("minutes") >= min_minutes).orderBy(*best_first())
+    tally = Tally(rows, exported=F.count("*"), scored=F.count("score"))
     write_csv(tally.rows, path, byte_order_mark=True)
     return tally.report(f"Wrote {path}")["exported"]
 
@@ -43,7 +44,7 @@ def export_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Export every player of a known team in name order, with the minutes and expected goals of each of their facts."""
     season = Season.at(spark, data_dir)
     everyone = roster(season.facts, season.players, season.teams)
-    listed = materialize(everyone.selectExpr("player_id", "stat_id", *_WHO, "minutes", "xg"))
+    listed = materialize(everyone.select("player_id", "stat_id", *_WHO, "minutes", "xg"))
     in_order = listed.orderBy("player_name", "player_id", "stat_id")
     export_csv(Store.for_output(spark, out_dir), "roster", in_order, byte_order_mark=True)
     return listed
@@ -52,8 +53,8 @@ def export_roster(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def export_unmatched_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the regulars' facts that lack expected goals, with a blank column for the provider's name."""
     season = Season.at(spark, data_dir)
-    unmatched = star_join(season.facts.where(NEEDS_XG), season.players, season.teams)
-    worklist = materialize(project(unmatched, "stat_id", "player_id", *_WHO, provider_match="''"))
+    unmatched = star_join(season.facts.where(needs_xg()), season.players, season.teams)
+    worklist = materialize(unmatched.select("stat_id", "player_id", *_WHO, F.lit("").alias("provider_match")))
     in_order = worklist.orderBy("player_name", "stat_id")
     export_csv(Store.for_output(spark, out_dir), "unmatched_worklist", in_order, byte_order_mark=True)
     return worklist
@@ -63,7 +64,7 @@ def export_provider_roster(spark: SparkSession, data_dir: str, out_dir: str | No
     """Export the provider's current players in name order, with whichever of the listed columns it delivers."""
     feed = read_provider_feed(Store(spark, data_dir))
     columns = [column for column in _PROVIDER_ROSTER if column in feed.delivered_columns]
-    listed = current_totals(feed.pulls).selectExpr(*columns)
-    roster = number_rows(listed, ["player NULLS LAST", "row_id"], "line_no").selectExpr("line_no", *columns)
-    export_csv(Store.for_output(spark, out_dir), "provider_roster", roster, byte_order_mark=True)
-    return roster
+    listed = current_totals(feed.pulls).select(*columns)
+    lines = number_rows(listed, [F.asc_nulls_last("player"), "row_id"], "line_no").select("line_no", *columns)
+    export_csv(Store.for_output(spark, out_dir), "provider_roster", lines, byte_order_mark=True)
+    return lines

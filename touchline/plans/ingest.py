@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.domain import PRIOR_SEASON, PROVIDER_CODES, STORED_SEASON
 from touchline.errors import ConfigurationError
@@ -10,7 +11,7 @@ from touchline.operators.cleaning import clean_lines, line_outcomes
 from touchline.operators.clubs import coefficient_table, likely_points, unrated_clubs
 from touchline.operators.frames import local_frame, materialize
 from touchline.operators.landed import current_totals, merge_families
-from touchline.operators.ranking import BEST_FIRST, number_rows
+from touchline.operators.ranking import best_first, number_rows
 from touchline.operators.star import build_star, star_join
 from touchline.plans.season import Season
 from touchline.reporting import Tally, report, report_examples
@@ -59,7 +60,7 @@ def season_load_report(spark: SparkSession, data_dir: str, *, season_file: str |
 
 def _load_star(source: Store, target: Store, season_file: str | None) -> Season:
     lines = materialize(clean_lines(_season_export(source, season_file)))
-    tallies = {name: Tally(table, rows="count(*)") for name, table in build_star(lines).items()}
+    tallies = {name: Tally(table, rows=F.count("*")) for name, table in build_star(lines).items()}
     written = target.replace_together({name: tally.rows for name, tally in tallies.items()})
     report("Season loaded", {name: tally.figures["rows"] for name, tally in tallies.items()})
     return Season(source, written)
@@ -142,7 +143,7 @@ def rebuild_season_scores(
     _, ranked = side_by_side(
         spark,
         lambda: _store_coefficients(season, target),
-        lambda: number_rows(shown, BEST_FIRST, "position_rank", by=["position"]),
+        lambda: number_rows(shown, best_first(), "position_rank", by=["position"]),
     )
     return ranked
 

@@ -39,7 +39,7 @@ def _searched(season: Season) -> DataFrame:
 
 def profile_links_of(season: Season) -> DataFrame:
     """Each searched player's link to the profile site."""
-    return profiles.profile_links(_searched(season), _searches(season)).selectExpr(*profiles.LINK_COLUMNS)
+    return profiles.profile_links(_searched(season), _searches(season)).select(*profiles.LINK_COLUMNS)
 
 
 def search_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def attach_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     players = ensure_columns(season.store.read_as_stored("dim_player"), profiles.PROFILE_COLUMNS)
     updated = materialize(profiles.with_profiles(players, profile_links_of(season)))
     Store.for_output(spark, out_dir).replace("dim_player", updated.drop("flag", "changed"))
-    return updated.selectExpr("player_id", "player_name", *profiles.PROFILE_COLUMNS, "flag", "changed")
+    return updated.select("player_id", "player_name", *profiles.PROFILE_COLUMNS, "flag", "changed")
 
 
 def missing_photos(spark: SparkSession, data_dir: str, *, photo_folder: str | None = None) -> DataFrame:

@@ -13,9 +13,10 @@ from typing import TypeVar
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.domain import IS_REGULAR
-from touchline.operators.frames import local_frame, materialize, project
+from touchline.functions.populations import is_regular
+from touchline.operators.frames import local_frame, materialize
 from touchline.operators.landed import merge_families
 from touchline.operators.photos import download_list
 from touchline.operators.repair import repair
@@ -58,7 +59,7 @@ def with_retries(stage: Callable[[], Result], retries: int, delay_seconds: float
 
 def _score_and_check(season: Season) -> tuple[DataFrame, dict[str, int]]:
     """Materialise and register the score view. Return it with its number of rows and of blocking rules that fail."""
-    tally = Tally(season.scores.selectExpr(*SCORE_COLUMNS, "club_factor"), scores="count(*)")
+    tally = Tally(season.scores.select(*SCORE_COLUMNS, "club_factor"), scores=F.count("*"))
     scores = materialize(tally.rows)
     failures = blocking_failures(gate_of(season, scored_only(scores)))
     return register_score_view(scores.drop("club_factor")), {**tally.figures, "gate": len(failures)}
@@ -78,6 +79,12 @@ def _refresh(season: Season, target: Store, delay_seconds: float) -> dict[str, i
     return dict(zip(stages, side_by_side(target.spark, *attempts), strict=True))
 
 
+def _stage_report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    statuses = dict.fromkeys(counts, "done") | {"gate": "failed" if counts["gate"] else "done"}
+    rows = [(no, stage, statuses.get(stage, "skipped"), counts.get(stage)) for no, stage in enumerate(STAGES, 1)]
+    return local_frame(spark, rows, "stage_no INT, stage STRING, status STRING, row_count BIGINT")
+
+
 def refresh_and_publish(
     spark: SparkSession,
     data_dir: str,
@@ -109,14 +116,7 @@ def refresh_and_publish(
             write_csv(download_list(portraits), f"{release}/photo_downloads")
             counts["photos"] = statuses["to_download"]
             counts["cards"] = write_player_cards(spark, season.table("photo_files"), f"{release}/cards")
-
-    status = (
-        dict.fromkeys(STAGES, "skipped")
-        | dict.fromkeys(counts, "done")
-        | ({"gate": "failed"} if counts["gate"] else {})
-    )
-    rows = [(number, stage, status[stage], counts.get(stage)) for number, stage in enumerate(STAGES, 1)]
-    return local_frame(spark, rows, "stage_no INT, stage STRING, status STRING, row_count BIGINT")
+    return _stage_report(spark, counts)
 
 
 def repair_and_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,4 +135,4 @@ def repair_and_publish(spark: SparkSession, data_dir: str, out_dir: str | None =
             write_bi_table(spark, f"{release}/bi_table")
             write_player_cards(spark, season.table("photo_files"), f"{release}/cards")
     shown = ("stat_id", "player_id", "player_name", "position", "age", "minutes", "score")
-    return project(scores.where(IS_REGULAR), *shown, published="false" if counts["gate"] else "true")
+    return scores.where(is_regular()).select(*shown, F.lit(not counts["gate"]).alias("published"))

@@ -1,12 +1,12 @@
 """Leaderboards and reports on the scored players. Ties always go to the lower ``stat_id``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.domain import IS_REGULAR, LEADERBOARD_PLACES
-from touchline.functions.expressions import literal, round_half_up
-from touchline.operators.frames import project
+from touchline.domain import LEADERBOARD_PLACES
+from touchline.functions.populations import is_regular
 from touchline.operators.market import value_gaps
-from touchline.operators.ranking import BEST_FIRST, leaders, number_rows
+from touchline.operators.ranking import best_first, leaders, number_rows
 from touchline.operators.scoring import young_outfield
 from touchline.plans.season import Season
 
@@ -22,8 +22,8 @@ __all__ = [
 
 def top_per_position(spark: SparkSession, data_dir: str, *, places: int = LEADERBOARD_PLACES) -> DataFrame:
     """List the best young forwards, midfielders and defenders."""
-    best = leaders(Season.at(spark, data_dir).scored, ["position"], BEST_FIRST, places, "position_rank")
-    return best.selectExpr(
+    best = leaders(Season.at(spark, data_dir).scored, ["position"], best_first(), places, "position_rank")
+    return best.select(
         "position",
         "position_rank",
         "stat_id",
@@ -40,13 +40,13 @@ def top_per_position(spark: SparkSession, data_dir: str, *, places: int = LEADER
 def overall_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all scored rows in one list, across positions and leagues."""
     scored = Season.at(spark, data_dir).scored
-    return number_rows(scored.selectExpr("stat_id", "player_name", "position", "score"), BEST_FIRST, "overall_rank")
+    return number_rows(scored.select("stat_id", "player_name", "position", "score"), best_first(), "overall_rank")
 
 
 def top_attacking_midfielders(spark: SparkSession, data_dir: str, *, places: int = 12) -> DataFrame:
     """List the best of the midfielders whom the score treats as attacking, with their attacking rates."""
     attacking = Season.at(spark, data_dir).scored.where("position = 'MF' AND mf_type = 'MF_OFF'")
-    return leaders(attacking, ["mf_type"], BEST_FIRST, places, "place").selectExpr(
+    return leaders(attacking, ["mf_type"], best_first(), places, "place").select(
         "place",
         "stat_id",
         "player_name",
@@ -64,35 +64,20 @@ def top_attacking_midfielders(spark: SparkSession, data_dir: str, *, places: int
 
 def scores_by_detailed_role(spark: SparkSession, data_dir: str, *, role: str = "AM") -> DataFrame:
     """Rank the scored players to whom the profile site gives one role, whichever formula scored them."""
-    shown = (
-        "player_name",
-        "age",
-        "team_name",
-        "role_code",
-        "minutes",
-        "assists_p90",
-        "goals_p90",
-        "shots_p90",
-        "score",
-    )
-    of_role = Season.at(spark, data_dir).scored.where(f"position_detail = {literal(role)}")
-    return number_rows(of_role.selectExpr("stat_id", *shown), BEST_FIRST, "place").selectExpr(
-        "stat_id", "place", *shown
-    )
+    who = ("player_name", "age", "team_name", "role_code", "minutes")
+    shown = (*who, "assists_p90", "goals_p90", "shots_p90", "score")
+    of_role = Season.at(spark, data_dir).scored.where(F.col("position_detail") == role)
+    return number_rows(of_role.select("stat_id", *shown), best_first(), "place").select("stat_id", "place", *shown)
 
 
 def finishing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare young regulars' non-penalty goals with their chances. A positive gap means more goals than expected."""
-    return project(
-        young_outfield(Season.at(spark, data_dir).metrics).where(IS_REGULAR),
-        "stat_id",
-        "player_name",
-        "position",
-        "team_name",
-        "np_goals_p90",
-        "npxg_p90",
-        gap=round_half_up("np_goals_p90 - npxg_p90", 2),
-        has_npxg="npxg IS NOT NULL",
+    gap = F.round(F.col("np_goals_p90") - F.col("npxg_p90"), 2)
+    return (
+        young_outfield(Season.at(spark, data_dir).metrics)
+        .where(is_regular())
+        .withColumns({"gap": gap, "has_npxg": F.isnotnull("npxg")})
+        .select("stat_id", "player_name", "position", "team_name", "np_goals_p90", "npxg_p90", "gap", "has_npxg")
     )
 
 

@@ -49,12 +49,12 @@ METRIC_COLUMNS = (*PLAYER_COLUMNS, "team_id", *CONTEXT_COLUMNS, *METRICS)
 
 def player_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute per-90 rates, playing-time share and shot accuracy for every fact with a known player and team."""
-    return Season.at(spark, data_dir).metrics.selectExpr(*METRIC_COLUMNS)
+    return Season.at(spark, data_dir).metrics.select(*METRIC_COLUMNS)
 
 
 def score_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each young outfield row its scoring role, age bonus, reliability and club factor."""
-    return Season.at(spark, data_dir).factors.selectExpr(
+    return Season.at(spark, data_dir).factors.select(
         "stat_id", "mf_type", "role_code", "age_bonus", "reliability", "club_coef", "club_factor"
     )
 
@@ -93,7 +93,7 @@ def run_sql(
     season.store.require(*SCORING_TABLES)
     for name in filter(season.store.has, TABLES):
         season.table(name).createOrReplaceTempView(name)
-    season.metrics.selectExpr(*METRIC_COLUMNS).createOrReplaceTempView(METRICS_VIEW)
+    season.metrics.select(*METRIC_COLUMNS).createOrReplaceTempView(METRICS_VIEW)
     register_score_view(season.score_view)
     arguments = {"places": LEADERBOARD_PLACES, **dict(parameters or {})}
     return spark.sql(Path(sql_file).read_text(encoding="utf-8"), args=arguments)
@@ -105,8 +105,8 @@ def _build_mart(store: Store) -> DataFrame:
     for name, table in staged.items():
         table.createOrReplaceTempView(f"staged_{name}")
     season = Season(store, staged)
-    season.rated_metrics.selectExpr(*METRIC_COLUMNS).createOrReplaceTempView(METRICS_VIEW)
-    return with_warehouse_scores(season.factors, season.scorecard).selectExpr(*SCORE_COLUMNS)
+    season.rated_metrics.select(*METRIC_COLUMNS).createOrReplaceTempView(METRICS_VIEW)
+    return with_warehouse_scores(season.factors, season.scorecard).select(*SCORE_COLUMNS)
 
 
 def score_mart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -155,7 +155,7 @@ def rank_shift_recalibrated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the tuned caps to this season's 95th percentiles, score again, and show who gains places."""
     season = Season.at(spark, data_dir)
     inputs = ("stat_id", "role_code", "minutes", *METRICS, "age_bonus", "reliability", "club_factor", "score")
-    scored = materialize(season.scored.selectExpr(*inputs))
+    scored = materialize(season.scored.select(*inputs))
     return calibration.shift_under(scored, calibration.recalibrate(scored, season.scorecard))
 
 

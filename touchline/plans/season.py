@@ -96,7 +96,7 @@ class Season:
     @cached_property
     def rated_metrics(self) -> DataFrame:
         """``metrics`` with ``club_coef``, which is joined to the teams and so costs the facts no join of its own."""
-        teams = self.rated_clubs.selectExpr("team_id", "team_name", "competition", "club_coef")
+        teams = self.rated_clubs.select("team_id", "team_name", "competition", "club_coef")
         return with_metrics(star_join(self.facts, self.players, teams))
 
     @cached_property
@@ -117,4 +117,4 @@ class Season:
     @cached_property
     def score_view(self) -> DataFrame:
         """The published columns of ``scores``."""
-        return self.scores.selectExpr(*SCORE_COLUMNS)
+        return self.scores.select(*SCORE_COLUMNS)

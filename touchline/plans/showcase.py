@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.functions.names import file_key, folded, initials, search_key, slug
 from touchline.operators import cards
-from touchline.operators.frames import project
 from touchline.operators.scoring import scored_only
 from touchline.plans.scores import register_score_view, registered_scores
 from touchline.plans.season import Season
@@ -28,15 +28,9 @@ __all__ = [
 
 def name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each player's join key, page slug, initials, photo file key and search key from the name."""
-    return project(
-        Store(spark, data_dir).read("dim_player"),
-        "player_id",
-        folded=folded("player_name"),
-        slug=slug("player_name"),
-        initials=initials("player_name"),
-        file_key=file_key("player_name"),
-        search_key=search_key("player_name"),
-    )
+    keys = {"folded": folded, "slug": slug, "initials": initials, "file_key": file_key, "search_key": search_key}
+    players = Store(spark, data_dir).read("dim_player")
+    return players.select("player_id", *(derive("player_name").alias(name) for name, derive in keys.items()))
 
 
 def peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +56,9 @@ def lookup_card_slugs(spark: SparkSession, data_dir: str, *, slugs: Sequence[str
 
 def write_player_cards(spark: SparkSession, photo_files: DataFrame, path: str) -> int:
     """Write the cards of the registered score view to ``path`` and return how many there are."""
-    podium = {
-        place: f"max(IF(rank = {rank}, name, NULL))" for rank, place in enumerate(("first", "second", "third"), 1)
-    }
-    tally = Tally(cards.player_cards(scored_only(registered_scores(spark)), photo_files), cards="count(*)", **podium)
+    podium = {f"rank_{rank}": F.max(F.when(F.col("rank") == rank, F.col("name"))) for rank in (1, 2, 3)}
+    ranked = cards.player_cards(scored_only(registered_scores(spark)), photo_files)
+    tally = Tally(ranked, cards=F.count("*"), **podium)
     write_cards(tally.rows, path)
     return tally.report(f"Wrote {path}")["cards"]
 

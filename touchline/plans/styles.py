@@ -1,12 +1,13 @@
 """Jobs on playing styles: their axes, their clusters, and who resembles whom."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.domain import IS_OUTFIELD, IS_REGULAR, IS_YOUNG
 from touchline.errors import ConfigurationError
+from touchline.functions.populations import is_outfield, is_regular, is_young
 from touchline.operators import requests, styles
 from touchline.operators.extremes import axis_ends, mark_group_ends
-from touchline.operators.frames import local_frame, materialize, materialize_measured, project
+from touchline.operators.frames import local_frame, materialize, materialize_measured
 from touchline.operators.neighbours import DIRECTION, nearest, with_direction
 from touchline.operators.statistics import correlation_matrix
 from touchline.operators.style_space import AXES, FEATURES, Z_SCORES, StyleSpace, fit_space, place, style_population
@@ -42,7 +43,7 @@ def _population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_and_place(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, StyleSpace]:
     """The population with ``columns``, z-scores and coordinates, and its space. The tables are joined only once."""
-    rows = materialize(_population(spark, data_dir).selectExpr("stat_id", *columns, *FEATURES))
+    rows = materialize(_population(spark, data_dir).select("stat_id", *columns, *FEATURES))
     space = fit_space(rows)
     return place(rows, space), space
 
@@ -51,13 +52,13 @@ def _coordinates(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
     placed, space = _fit_and_place(spark, data_dir, *columns)
     for axis, share, loadings in zip(AXES, space.explained_shares, space.loadings.round(3), strict=True):
         report(f"Style axis {axis}", {"explained_share": share, **dict(zip(FEATURES, loadings, strict=True))})
-    return (placed if space.has_axes else placed.where("false")).selectExpr("stat_id", *columns, *AXES)
+    return (placed if space.has_axes else placed.where("false")).select("stat_id", *columns, *AXES)
 
 
 def style_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the eight style features over the regular outfield players of all ages."""
     placed, _ = _fit_and_place(spark, data_dir)
-    return placed.selectExpr("stat_id", *Z_SCORES)
+    return placed.select("stat_id", *Z_SCORES)
 
 
 def style_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def style_components(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Place every regular outfield row on the three style axes, and store the coordinates for later searches."""
     coordinates = _coordinates(spark, data_dir, *requests.NEIGHBOUR_DETAILS)
     stored = Store.for_output(spark, out_dir).replace(COORDINATES_TABLE, coordinates)
-    return stored.selectExpr("stat_id", "player_name", "age", "position", *AXES)
+    return stored.select("stat_id", "player_name", "age", "position", *AXES)
 
 
 def component_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def component_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the style features and the expected-goals rates pair by pair, to spot the redundant ones."""
-    regulars = Season.at(spark, data_dir).metrics.where(f"{IS_REGULAR} AND {IS_OUTFIELD}")
+    regulars = Season.at(spark, data_dir).metrics.where(is_regular() & is_outfield())
     return correlation_matrix(regulars, [*FEATURES, *_PROVIDER_RATES])
 
 
@@ -91,7 +92,7 @@ def _role_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the young players of each role group on that group's own two main axes, and mark both ends of the first."""
     grouped = _role_groups(spark, data_dir).where("role_group IS NOT NULL")
-    return mark_group_ends(grouped.selectExpr("stat_id", "player_name", "role_group", "pc1", "pc2"), "role_group")
+    return mark_group_ends(grouped.select("stat_id", "player_name", "role_group", "pc1", "pc2"), "role_group")
 
 
 def style_clusters(
@@ -103,7 +104,7 @@ def style_clusters(
     clusters, sizes = materialize_measured(clusters, **count_each("cluster_label", labels))
     report("Cluster sizes", sizes)
     export_csv(Store.for_output(spark, out_dir), "style_clusters", clusters)
-    return clusters.selectExpr(*styles.DESCRIPTION, "shots_p90", "role_group", "cluster_no", "cluster_label")
+    return clusters.select(*styles.DESCRIPTION, "shots_p90", "role_group", "cluster_no", "cluster_label")
 
 
 def cluster_summary(spark: SparkSession, data_dir: str, *, seed: int = styles.DEFAULT_SEED) -> DataFrame:
@@ -121,7 +122,7 @@ def cluster_stability(
 def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the name in each scout's request to one row of the style space, flagging unknown and ambiguous names."""
     resolved = requests.resolve(Store(spark, data_dir).read("scout_requests"), _population(spark, data_dir))
-    return resolved.selectExpr("request_id", "match_kind", "hits", "ambiguous", "stat_id", "player_name")
+    return resolved.select("request_id", "match_kind", "hits", "ambiguous", "stat_id", "player_name")
 
 
 def similar_players(
@@ -148,15 +149,15 @@ def similar_players(
     else:
         placed = _coordinates(spark, data_dir, *requests.NEIGHBOUR_DETAILS)
     resolved = materialize(requests.resolve(asked, placed))
-    unclear = resolved.where("hits <> 1").selectExpr("query_text", "IF(ambiguous, 'is ambiguous', 'is absent')")
-    report_examples("Requested names", unclear)
+    problem = F.when(F.col("ambiguous"), "is ambiguous").otherwise("is absent")
+    report_examples("Requested names", resolved.where("hits <> 1").select("query_text", problem))
     return requests.answer(resolved, placed)
 
 
 def _look_alikes(of: DataFrame, among: DataFrame, count: int, exact: bool) -> DataFrame:
     if count < 1:
         raise ConfigurationError("At least one neighbour must be asked for.")
-    probes = project(of, *DIRECTION, probe_id="stat_id", own_id="stat_id", wanted=f"{count:d}")
+    probes = of.selectExpr("stat_id AS probe_id", "stat_id AS own_id", *DIRECTION).withColumn("wanted", F.lit(count))
     neighbours = nearest(probes, among, exact)
     return neighbours.selectExpr("probe_id AS stat_id", "neighbour_rank", "stat_id AS neighbour_stat_id", "cosine")
 
@@ -164,11 +165,11 @@ def _look_alikes(of: DataFrame, among: DataFrame, count: int, exact: bool) -> Da
 def similar_players_all(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top_n: int = 5) -> DataFrame:
     """Store, for every regular outfield row, the young players who are exactly the closest in style."""
     rows = with_direction(_coordinates(spark, data_dir, "age"), AXES)
-    neighbours = _look_alikes(rows, rows.where(IS_YOUNG), top_n, exact=True)
+    neighbours = _look_alikes(rows, rows.where(is_young()), top_n, exact=True)
     return Store.for_output(spark, out_dir).replace("style_neighbours", neighbours)
 
 
 def similar_players_approx(spark: SparkSession, data_dir: str, *, top_n: int = 20) -> DataFrame:
     """List look-alikes of any age for every young player, from a narrower search that may miss a few distant ones."""
     rows = with_direction(_coordinates(spark, data_dir, "age"), AXES)
-    return _look_alikes(rows.where(IS_YOUNG), rows, top_n, exact=False)
+    return _look_alikes(rows.where(is_young()), rows, top_n, exact=False)

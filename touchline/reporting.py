@@ -3,9 +3,10 @@
 import logging
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
-from touchline.functions.expressions import literal, named
+from touchline.functions.expressions import named
 
 log = logging.getLogger("touchline")
 
@@ -26,9 +27,9 @@ def report_examples(subject: str, problems: DataFrame) -> None:
 
 
 class Tally:
-    """Aggregates (SQL) of a DataFrame, known as soon as ``rows`` has been written or materialised."""
+    """Aggregates of a DataFrame, known as soon as ``rows`` has been written or materialised."""
 
-    def __init__(self, frame: DataFrame, /, **aggregates: str):
+    def __init__(self, frame: DataFrame, /, **aggregates: Column):
         self._observation = Observation()
         self.rows = frame.observe(self._observation, *named(aggregates))
 
@@ -44,6 +45,6 @@ class Tally:
         return figures
 
 
-def count_each(column: str, values: Iterable[str]) -> dict[str, str]:
+def count_each(column: str, values: Iterable[str]) -> dict[str, Column]:
     """Aggregates that count the rows having each of ``values`` in ``column``."""
-    return {value: f"count_if({column} = {literal(value)})" for value in values}
+    return {value: F.count_if(F.col(column) == value) for value in values}

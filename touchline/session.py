@@ -19,6 +19,8 @@ SETTINGS = {
     # Split a hot join key even where the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every column triples the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Successive steps and micro-batches generate the same code. One class loader and a larger cache let them reuse it.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchline.errors import ConfigurationError
 from touchline.operators.frames import local_frame
@@ -17,7 +18,7 @@ _REPORT = "table_name STRING, status STRING, source_rows BIGINT, target_rows BIG
 def _copy(source: Store, target: Store, name: str) -> tuple:
     if not source.has(name):
         return name, "absent", None, None, None
-    tally = Tally(source.read_as_stored(name), rows="count(*)")
+    tally = Tally(source.read_as_stored(name), rows=F.count("*"))
     target.replace(name, tally.rows)
     copy = target.read_as_stored(name)
     read, found = tally.figures["rows"], copy.count()

@@ -1,18 +1,19 @@
 """The season's raw CSV export."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from touchline.errors import MissingColumnError
+from touchline.functions.expressions import named
 from touchline.operators.ranking import number_rows
 from touchline.schemas import SEASON_FILE_HEADER, TABLES
-from touchline.sources.text_files import BYTE_ORDER_MARK, CSV_DIALECT
+from touchline.sources.text_files import read_cells
 
 _REQUIRED_HEADINGS = ("Player", "Squad", "Comp")
 
 
 def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
     """A value that goes on in the next line leaves a quote open."""
-    return not spark.read.text(path).where("""regexp_count(value, '"') % 2 = 1""").isEmpty()
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
 def read_season_file(spark: SparkSession, path: str) -> DataFrame:
@@ -21,15 +22,15 @@ def read_season_file(spark: SparkSession, path: str) -> DataFrame:
     Unknown columns are ignored and absent statistics are null. The files of a folder follow each other in name order.
     A large file is read in parallel pieces unless its values hold line breaks.
     """
-    cells = spark.read.csv(path, multiLine=_has_line_breaks_in_values(spark, path), **CSV_DIALECT)
-    present = {heading.removeprefix(BYTE_ORDER_MARK): f"`{heading}`" for heading in cells.columns}
-    missing = [heading for heading in _REQUIRED_HEADINGS if heading not in present]
-    if missing:
-        raise MissingColumnError(f"{path} has no column {', '.join(missing)}")
-    lines = cells.selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS piece",
-        "monotonically_increasing_id() AS place",
-        *(f"{present.get(heading, 'string(NULL)')} AS {name}" for heading, name in SEASON_FILE_HEADER.items()),
+    cells = read_cells(spark, path, _REQUIRED_HEADINGS, _has_line_breaks_in_values(spark, path))
+    absent = F.lit(None).cast("STRING")
+    known = {
+        name: cells[heading] if heading in cells.columns else absent for heading, name in SEASON_FILE_HEADER.items()
+    }
+    lines = cells.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("place"),
+        *named(known),
     )
-    return number_rows(lines, ["file", "piece", "place"], "line_no").selectExpr(*TABLES["season_export"])
+    return number_rows(lines, ["file", "piece", "place"], "line_no").select(*TABLES["season_export"])

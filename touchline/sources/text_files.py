@@ -3,6 +3,8 @@
 Every task writes its own part file. The parts of a sorted DataFrame, taken in name order, keep its order.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,7 +36,7 @@ def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = False) -> None
 
 def export_csv(store: Store, name: str, rows: DataFrame, byte_order_mark: bool = False) -> int:
     """Replace the export ``name`` of a store, and report and return its number of rows."""
-    tally = Tally(rows, rows="count(*)")
+    tally = Tally(rows, rows=F.count("*"))
     with store.new_version(name) as path:
         write_csv(tally.rows, path, byte_order_mark)
     return tally.report(f"Wrote {path}")["rows"]
@@ -46,14 +48,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.csv(path, schema, multiLine=True, lineSep="\n", nullValue="\0", mode="FAILFAST", **CSV_DIALECT)
 
 
-def read_spreadsheet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read ``columns`` by their headings from a CSV file that a person saved. Other columns are ignored."""
-    cells = spark.read.csv(path, multiLine=True, **CSV_DIALECT)
+def read_cells(spark: SparkSession, path: str, required: Iterable[str], line_breaks: bool = True) -> DataFrame:
+    """Read a CSV file from another tool as text, under its own headings, and fail if a ``required`` one is missing."""
+    cells = spark.read.csv(path, multiLine=line_breaks, **CSV_DIALECT)
     cells = cells.toDF(*(heading.removeprefix(BYTE_ORDER_MARK) for heading in cells.columns))
-    missing = [name for name in columns if name not in cells.columns]
+    missing = [heading for heading in required if heading not in cells.columns]
     if missing:
         raise MissingColumnError(f"{path} has no column {', '.join(missing)}")
-    return cells.select(*(cells[name].cast(sql_type) for name, sql_type in columns.items()))
+    return cells
+
+
+def read_spreadsheet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """Read ``columns`` by their headings from a CSV file that a person saved. Other columns are ignored."""
+    return read_cells(spark, path, columns).select(*(F.col(name).cast(sql_type) for name, sql_type in columns.items()))
 
 
 def write_cards(cards: DataFrame, path: str) -> None:
@@ -63,7 +70,7 @@ def write_cards(cards: DataFrame, path: str) -> None:
 
 def write_card_arrays(cards: DataFrame, path: str, cards_per_file: int) -> None:
     """Write files that each hold one JSON array of successive cards, which a browser can load as it is."""
-    batches = cards.groupBy(F.expr(f"(rank - 1) DIV {cards_per_file:d} AS file_no"))
+    batches = cards.groupBy(F.ceil(F.col("rank") / cards_per_file).alias("file_no"))
     arrays = batches.agg(F.sort_array(F.collect_list(F.struct(*CARD))).alias("cards")).orderBy("file_no")
     texts = arrays.select(F.to_json("cards", {"ignoreNullFields": "false"}))
     texts.write.option("maxRecordsPerFile", 1).text(path)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators.frames import has_few_files, materialize, spread
-from touchline.operators.pages import SUCCEEDED, current_searches, fetch_health
+from touchline.operators.pages import current_searches, fetch_health, succeeded
 from touchline.operators.profiles import profile_links, searched_players
 from touchline.plans.season import Season
 from touchline.sources.store import Store
@@ -40,9 +40,9 @@ def stream_profile_links(
 
     def relink(searches: DataFrame) -> None:
         links = profile_links(searched, materialize(searches)).where("fetch_id IS NOT NULL")
-        target.upsert(LINKS_TABLE, links.selectExpr(*LINK_COLUMNS), ("player_id",))
+        target.upsert(LINKS_TABLE, links.select(*LINK_COLUMNS), ("player_id",))
 
-    fetches = landed_stream(season.store, "site_pages", pace).where(SUCCEEDED)
+    fetches = landed_stream(season.store, "site_pages", pace).where(succeeded())
     if pace != CATCH_UP or has_few_files(season.table("site_pages")):
         fetches = spread(fetches, "fetch_id")
     consume(current_searches(fetches), relink, target, LINKS_TABLE, pace)

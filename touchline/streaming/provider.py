@@ -9,7 +9,7 @@ from touchline.operators.cleaning import ensure_columns
 from touchline.operators.enrichment import apply_links, as_links, match_exact_names, with_folded
 from touchline.operators.joins import having_key
 from touchline.operators.landed import SOURCE_KEY, current_totals
-from touchline.operators.ranking import BEST_FIRST, leaders
+from touchline.operators.ranking import best_first, leaders
 from touchline.plans.season import Season
 from touchline.sources.store import Store
 from touchline.streaming.runner import CATCH_UP, Pace, consume, landed_stream
@@ -53,7 +53,7 @@ def stream_enrichment(
         target.upsert("fact_stats", changed.select(*facts.columns), ("stat_id",))
 
     _follow_facts(season, facts, store, target, "enrichment", pace)
-    return target.read("fact_stats", facts.schema).selectExpr("stat_id", "player_id", *EXPECTED_GOALS, "source_row_id")
+    return target.read("fact_stats", facts.schema).select("stat_id", "player_id", *EXPECTED_GOALS, "source_row_id")
 
 
 def stream_leaderboard(
@@ -69,15 +69,15 @@ def stream_leaderboard(
     A batch rescores only the players in it. All scores are kept, because one that falls lets another player back in.
     """
     season, target = Season.at(spark, data_dir), Store.for_output(spark, out_dir)
-    initial = season.scores.selectExpr("position", *_SHOWN)
+    initial = season.scores.select("position", *_SHOWN)
 
     def publish() -> None:
         scored = target.read(SCORES_TABLE, initial.schema).where("score IS NOT NULL")
-        best = leaders(scored, ["position"], BEST_FIRST, places, "position_rank")
-        target.replace(LEADERBOARD_TABLE, best.selectExpr("position", "position_rank", *_SHOWN))
+        best = leaders(scored, ["position"], best_first(), places, "position_rank")
+        target.replace(LEADERBOARD_TABLE, best.select("position", "position_rank", *_SHOWN))
 
     def rescore(changed: DataFrame) -> None:
-        target.upsert(SCORES_TABLE, season.using(fact_stats=changed).scores.selectExpr(*initial.columns), ("stat_id",))
+        target.upsert(SCORES_TABLE, season.using(fact_stats=changed).scores.select(*initial.columns), ("stat_id",))
         publish()
 
     if not target.has(SCORES_TABLE):
