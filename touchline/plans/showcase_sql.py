@@ -86,7 +86,11 @@ LEFT JOIN (SELECT DISTINCT file_name FROM photo_files) ON file_name = replace(pl
 EXPORT_CARD_ARRAYS = EXPORT_PLAYER_CARDS
 
 BROWSE_CARDS = f"""
+WITH cards AS MATERIALIZED ({EXPORT_PLAYER_CARDS}), members AS (
+    SELECT 'ALL' AS facet, * FROM cards
+    UNION ALL SELECT pos, * FROM cards
+    UNION ALL SELECT 'U19', * FROM cards WHERE age <= 19
+)
 SELECT facet, row_number() OVER (PARTITION BY facet ORDER BY rank)::INTEGER AS place, if(place <= 6, 1, 2) AS page_no,
        rank, name, pos, age, score, photo, count(*) OVER (PARTITION BY facet) AS facet_total
-FROM (SELECT *, unnest(['ALL', pos, if(age <= 19, 'U19', NULL)]) AS facet FROM ({EXPORT_PLAYER_CARDS}))
-WHERE facet IS NOT NULL QUALIFY place <= 12"""
+FROM members QUALIFY place <= 12"""
