@@ -31,11 +31,15 @@ def computed_once(frame: DataFrame, column: str) -> DataFrame:
     return frame.withColumn(column, F.explode(F.array(column)))
 
 
-def spread(frame: DataFrame, *by: str) -> DataFrame:
+def task_count(spark: SparkSession) -> int:
+    """Enough tasks for every core, and for the volume that the session's shuffles were sized for."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(frame: DataFrame, by: str) -> DataFrame:
     """Deal rows over all cores before a costly step. Left alone, Spark sizes tasks by bytes and not by work."""
-    spark = frame.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(tasks, *by)
+    # On the bare column, Spark would drop this shuffle after a grouping by it and merge the tasks again.
+    return frame.repartition(task_count(frame.sparkSession), F.xxhash64(by))
 
 
 def has_few_files(table: DataFrame) -> bool:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.centres import CLUSTERS, MAX_STEPS, START_SCHEMA, starting_centres
 from touchline.functions.expressions import added, constant, mapped, uniform
-from touchline.operators.frames import collect_at_most, local_frame, materialize, spread
+from touchline.operators.frames import collect_at_most, local_frame, materialize, task_count
 
 # A model has converged when no centre would move further than this, in standard deviations.
 TOLERANCE = 0.005
@@ -80,7 +80,8 @@ def _starts(points: DataFrame, group: str, features: Sequence[str], fits: Sequen
         F.array(*features).alias("point"),
         (F.col("weight") / F.col("chance")).alias("weight"),
     )
-    starts = spread(sample, "group", "fit").groupBy("group", "fit").applyInArrow(starting_centres, START_SCHEMA)
+    samples = sample.repartition(task_count(points.sparkSession), "group", "fit").groupBy("group", "fit")
+    starts = samples.applyInArrow(starting_centres, START_SCHEMA)
     # At most ten rows of centres for each group and fit.
     return [Model(start.group, start.fit, np.array(start.centres)) for start in sorted(starts.collect())]
 

@@ -16,7 +16,6 @@ from touchline.operators.star import build_star, star_join
 from touchline.plans.season import Season
 from touchline.reporting import Tally, report, report_examples
 from touchline.schemas import HAND_KEPT_TABLES, TABLES, ddl
-from touchline.session import side_by_side
 from touchline.sources.migration import copy_tables
 from touchline.sources.provider_feed import read_provider_feed
 from touchline.sources.season_file import read_season_file
@@ -128,24 +127,10 @@ def rebuild_season_scores(
     source, target = Store(spark, data_dir), Store.for_output(spark, out_dir)
     source.require("team_points", "scorecards")
     season = _load_star(source, target, season_file)
-    shown = season.scored.select(
-        "stat_id",
-        "player_id",
-        "player_name",
-        "age",
-        "position",
-        "role_code",
-        "team_name",
-        "club_coef",
-        "raw_score",
-        "score",
-    )
-    _, ranked = side_by_side(
-        spark,
-        lambda: _store_coefficients(season, target),
-        lambda: number_rows(shown, best_first(), "position_rank", by=["position"]),
-    )
-    return ranked
+    season = season.using(club_coefficients=_store_coefficients(season, target))
+    who = ("stat_id", "player_id", "player_name", "age", "position", "role_code", "team_name")
+    shown = season.scored.select(*who, "club_coef", "raw_score", "score")
+    return number_rows(shown, best_first(), "position_rank", by=["position"])
 
 
 def merge_prior_season(

@@ -95,8 +95,14 @@ class Season:
 
     @cached_property
     def rated_metrics(self) -> DataFrame:
-        """``metrics`` with ``club_coef``, which is joined to the teams and so costs the facts no join of its own."""
-        teams = self.rated_clubs.select("team_id", "team_name", "competition", "club_coef")
+        """``metrics`` with ``club_coef``, which is joined to the teams and so costs the facts no join of its own.
+
+        Coefficients follow the current points, unless a table of them was passed to ``using``.
+        """
+        if "club_coefficients" in self._tables:
+            teams = self.teams.join(self.table("club_coefficients").select("team_id", "club_coef"), "team_id", "left")
+        else:
+            teams = self.rated_clubs.select(*self.teams.columns, "club_coef")
         return with_metrics(star_join(self.facts, self.players, teams))
 
     @cached_property
