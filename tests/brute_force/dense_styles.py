@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tests.support.brute_force import rounded
+from tests.brute_force.measures import rounded
 from tests.support.compare import by, pick, sql_rows
 from touchline.plans import scores_sql, styles_sql
 

@@ -1,49 +1,34 @@
 """For each job with a fixed result, an independent way to compute it."""
 
+import importlib
+import pkgutil
 from collections.abc import Callable
 from functools import partial
 
-from tests.support import brute_force, dense_styles
+import touchline
+from tests.brute_force import dense_styles, dimensions, provider, seasons, site
 from tests.support.compare import sql_rows
-from touchline.cli import JOBS
-from touchline.plans import (
-    audits_sql,
-    backtest_sql,
-    enrichment_sql,
-    exports_sql,
-    ingest_sql,
-    profiles_sql,
-    publishing_sql,
-    rankings_sql,
-    scores_sql,
-    showcase_sql,
-    styles_sql,
-)
-from touchline.streaming import maintained_sql
+from touchline.jobs import JOBS
 
-_SQL_MODULES = (
-    audits_sql,
-    backtest_sql,
-    enrichment_sql,
-    exports_sql,
-    ingest_sql,
-    maintained_sql,
-    profiles_sql,
-    publishing_sql,
-    rankings_sql,
-    scores_sql,
-    showcase_sql,
-    styles_sql,
-)
+Expected = dict[str, Callable[[str], list[dict]]]
+
+_SQL_MODULES = [
+    importlib.import_module(module.name)
+    for module in pkgutil.walk_packages(touchline.__path__, "touchline.")
+    if module.name.endswith("_sql")
+]
 
 # A job's SQL statement bears its name in capitals, and its brute-force version the same name.
-BY_SQL: dict[str, Callable[[str], list[dict]]] = {
+BY_SQL: Expected = {
     name: partial(sql_rows, query=getattr(module, name.upper()))
     for name in JOBS
     for module in _SQL_MODULES
     if hasattr(module, name.upper())
 }
-BY_BRUTE_FORCE: dict[str, Callable[[str], list[dict]]] = {
-    name: getattr(module, name) for name in JOBS for module in (brute_force, dense_styles) if hasattr(module, name)
+BY_BRUTE_FORCE: Expected = {
+    name: getattr(module, name)
+    for name in JOBS
+    for module in (dense_styles, dimensions, provider, seasons, site)
+    if hasattr(module, name)
 }
 EXPECTED = BY_SQL | BY_BRUTE_FORCE

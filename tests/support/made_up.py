@@ -103,7 +103,6 @@ def search_page(*rows: str) -> str:
 def _fact(player_id: int, chance: random.Random) -> dict:
     matches = chance.randint(3, 34)
     minutes = matches * chance.randint(35, 90)
-    minutes += minutes % 9 in (4, 5) and 3
 
     def total(highest_rate: float) -> int:
         return int(chance.uniform(0, highest_rate) * minutes / 90)

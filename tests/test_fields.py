@@ -6,7 +6,7 @@ from functools import partial
 
 import pytest
 
-from tests.support.brute_force import fold
+from tests.brute_force.measures import fold
 from touchline.functions import fields, names
 from touchline.functions.expressions import mapped, round_half_even
 from touchline.operators.frames import local_frame

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import brute_force, made_up
+from tests.brute_force import site
+from tests.support import made_up
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from touchline.errors import ConfigurationError, MissingColumnError, MissingTableError
-from touchline.plans import backtest, exports, ingest, ingest_sql, profiles, showcase
+from touchline.plans import backtest, exports, ingest, ingest_sql, profiles, showcase, upkeep
 from touchline.schemas import SEASON_FILE_HEADER
 from touchline.sources.season_file import read_season_file
 from touchline.sources.store import Store
@@ -57,7 +58,7 @@ def test_doubtful_links_get_a_file_of_their_own(spark, odd_dir, tmp_path):
     links = rows_of(profiles.link_player_profiles(spark, odd_dir, str(tmp_path)))
     queue = [int(row["player_id"]) for row in csv_rows(parts(spark, tmp_path, "profile_review_queue"))]
     assert len(csv_rows(parts(spark, tmp_path, "profile_links"))) == len(links)
-    assert queue == [link["player_id"] for link in brute_force.link_review_queue(odd_dir)]
+    assert queue == [link["player_id"] for link in site.link_review_queue(odd_dir)]
 
 
 @pytest.mark.usefixtures("many_parts")
@@ -125,9 +126,9 @@ def test_a_season_file_needs_its_key_columns(spark, tmp_path):
 def test_a_hand_kept_table_is_imported_by_its_headings(spark, tmp_path):
     file = tmp_path / "points.csv"
     file.write_text('points,note,team_name\n61,x,"Rusa, City"\n', encoding="utf-8-sig")
-    ingest.import_table(spark, str(tmp_path), table="team_points", csv_file=str(file))
+    upkeep.import_table(spark, str(tmp_path), table="team_points", csv_file=str(file))
     assert rows_of(Store(spark, str(tmp_path)).read("team_points")) == [{"team_name": "Rusa, City", "points": 61}]
     with pytest.raises(MissingColumnError, match="rule_id"):
-        ingest.import_table(spark, str(tmp_path), table="name_rules", csv_file=str(file))
+        upkeep.import_table(spark, str(tmp_path), table="name_rules", csv_file=str(file))
     with pytest.raises(ConfigurationError):
-        ingest.import_table(spark, str(tmp_path), table="fact_stats", csv_file=str(file))
+        upkeep.import_table(spark, str(tmp_path), table="fact_stats", csv_file=str(file))

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from tests.support import brute_force, made_up
+from tests.brute_force import measures, provider
+from tests.support import made_up
 from tests.support.compare import assert_same_rows, by, sql_rows
 from touchline.operators import best_match, joins
 from touchline.operators.frames import local_frame
@@ -28,7 +29,7 @@ def assert_join_is_complete(spark, threshold: int) -> None:
         local_frame(spark, [(name,) for name in set(stored)], "match STRING"),
         threshold,
     )
-    every_pair = [{"name": a, "match": b, "name_ratio": brute_force.ratio(a, b)} for a in names for b in set(stored)]
+    every_pair = [{"name": a, "match": b, "name_ratio": measures.ratio(a, b)} for a in names for b in set(stored)]
     assert_same_rows(found, [pair for pair in every_pair if pair["name_ratio"] >= threshold])
 
 
@@ -57,7 +58,7 @@ def tiny_tiles(monkeypatch):
 
 @pytest.mark.usefixtures("tiny_tiles")
 def test_best_match_is_exact_when_indexed_and_tiled(spark, odd_dir):
-    assert_same_rows(enrichment.link_name_and_club(spark, odd_dir), brute_force.link_name_and_club(odd_dir))
+    assert_same_rows(enrichment.link_name_and_club(spark, odd_dir), provider.link_name_and_club(odd_dir))
 
 
 def assert_few_good_matches_are_missed(spark, data_dir: str, exact: dict) -> None:
@@ -66,7 +67,7 @@ def assert_few_good_matches_are_missed(spark, data_dir: str, exact: dict) -> Non
     assert proposals.keys() == exact.keys()
     for player_id, proposal in proposals.items():
         offered = snapshot.get(proposal["row_id"])
-        assert proposal["match_score"] == (offered and brute_force.pair_score(exact[player_id], offered))
+        assert proposal["match_score"] == (offered and provider.pair_score(exact[player_id], offered))
     for lowest, allowed in ((90, 0.02), (75, 0.10)):
         good = [link for link in exact.values() if link["match_score"] >= lowest]
         missed = [link for link in good if proposals[link["player_id"]]["match_score"] != link["match_score"]]
@@ -76,7 +77,7 @@ def assert_few_good_matches_are_missed(spark, data_dir: str, exact: dict) -> Non
 
 @pytest.mark.usefixtures("tiny_tiles")
 def test_likely_rows_on_odd_names(spark, odd_dir):
-    assert_few_good_matches_are_missed(spark, odd_dir, by(brute_force.link_name_and_club(odd_dir), "player_id"))
+    assert_few_good_matches_are_missed(spark, odd_dir, by(provider.link_name_and_club(odd_dir), "player_id"))
 
 
 def test_likely_rows_owe_their_recall_to_the_keys(spark, larger_dir, monkeypatch):

@@ -4,7 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import brute_force, made_up
+from tests.brute_force import site
+from tests.support import made_up
 from tests.support.compare import by, sql_rows
 from touchline.errors import MissingTableError
 from touchline.plans import audits, audits_sql, enrichment_sql, exports_sql, ingest_sql, publishing, scores_sql
@@ -64,7 +65,7 @@ def test_a_sound_season_is_published_despite_a_warning(spark, store_of, tmp_path
         "scores": len(sql_rows(enriched_dir, scores_sql.PLAYER_SCORES)),
         "gate": 0,
         "bi_export": len(sql_rows(enriched_dir, exports_sql.EXPORT_BI_TABLE)),
-        "photos": sum(row["status"] == "to_download" for row in brute_force.resolve_player_photos(enriched_dir)),
+        "photos": sum(row["status"] == "to_download" for row in site.resolve_player_photos(enriched_dir)),
         "cards": len(sql_rows(enriched_dir, scores_sql.SCORED)),
     }
     assert result == {stage: ("done", count) for stage, count in counts.items()}

@@ -5,7 +5,7 @@ import pytest
 from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tests.support.expected import EXPECTED
-from touchline.cli import JOBS
+from touchline.jobs import JOBS
 from touchline.schemas import TABLES
 
 # These have no single right answer, or need files of their own. Other modules test what they must do.
@@ -21,6 +21,7 @@ JUDGED_BY_THEIR_LAWS = {
     "run_sql",
     "similar_players_approx",
     "style_clusters",
+    "superseded_versions",
 }
 
 

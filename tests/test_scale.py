@@ -6,8 +6,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from touchline.cli import JOBS
 from touchline.errors import ConfigurationError
+from touchline.jobs import JOBS
 from touchline.operators import frames
 from touchline.operators.frames import broadcast_if_small, collect_at_most
 from touchline.operators.joins import lookup

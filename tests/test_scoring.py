@@ -10,7 +10,7 @@ from touchline.operators.frames import local_frame
 from touchline.operators.metrics import with_metrics
 from touchline.operators.scorecard import Scorecard, Term
 from touchline.operators.scoring import with_factors, with_scores, with_warehouse_scores
-from touchline.plans import ingest, rankings_sql, scores, scores_sql
+from touchline.plans import rankings_sql, scores, scores_sql, upkeep
 from touchline.schemas import TABLES, ddl
 
 COLUMNS = {**TABLES["fact_stats"], "position": "STRING", "age": "STRING", "club_coef": "DOUBLE"}
@@ -99,11 +99,11 @@ def test_a_scorecard_without_terms_scores_nobody(spark):
 
 
 def test_a_new_store_gets_the_scorecards_of_the_sample(spark, sample_dir, tmp_path):
-    assert_same_rows(ingest.install_scorecards(spark, str(tmp_path)), sql_rows(sample_dir, "FROM scorecards"))
+    assert_same_rows(upkeep.install_scorecards(spark, str(tmp_path)), sql_rows(sample_dir, "FROM scorecards"))
 
 
 def test_installing_keeps_tuned_scorecards(spark, store_of):
-    assert ingest.install_scorecards(spark, store_of(scorecards=made_up.scorecards()[:3])).count() == 3
+    assert upkeep.install_scorecards(spark, store_of(scorecards=made_up.scorecards()[:3])).count() == 3
 
 
 def test_the_view_follows_the_last_season_scored(spark, sample_dir, odd_dir):

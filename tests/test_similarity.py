@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import brute_force
+from tests.brute_force import measures, provider
 from touchline.functions.match_tiles import tile_winners
 from touchline.functions.similarity import Comparison
 
@@ -22,8 +22,8 @@ def measured(pairs: list[tuple]) -> tuple[list[float], list[float]]:
 
 
 def by_definition(pairs: list[tuple]) -> tuple[list[float], list[float]]:
-    ratios = [0.0 if None in pair else brute_force.ratio(*pair) for pair in pairs]
-    return ratios, [brute_force.partial(*pair) for pair in pairs]
+    ratios = [0.0 if None in pair else measures.ratio(*pair) for pair in pairs]
+    return ratios, [measures.partial(*pair) for pair in pairs]
 
 
 def test_known_scores():
@@ -63,6 +63,6 @@ def test_tile_finds_each_players_best_row(players, candidates):
 
     assert {(winner["name"], winner["club"]) for winner in winners} == players
     for winner in winners:
-        best, score = brute_force.closest({"player_name": winner["name"], "team_name": winner["club"]}, snapshot)
+        best, score = provider.closest({"player_name": winner["name"], "team_name": winner["club"]}, snapshot)
         assert winner["match_score"] == pytest.approx(score, abs=1e-6)
         assert best is None or winner["row_id"] == best["row_id"]

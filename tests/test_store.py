@@ -5,7 +5,7 @@ import pytest
 from tests.support.compare import assert_same_rows, rows_of
 from touchline.errors import ConfigurationError, MissingTableError
 from touchline.operators.frames import local_frame
-from touchline.plans import ingest
+from touchline.plans import upkeep
 from touchline.sources import store as store_module
 from touchline.sources.store import Store
 
@@ -39,6 +39,14 @@ def test_upserts_replace_by_key_before_and_after_compaction(spark, store, monkey
         assert_same_rows(store.read("totals"), [{"key": key, "total": total} for key, total in expected.items()])
 
 
+def test_only_versions_that_nothing_rests_on_are_superseded(spark, store):
+    store.replace("numbers", spark.range(1))
+    first = store.path("numbers")
+    store.replace("numbers", spark.range(2))
+    store.upsert("numbers", spark.range(3), ("id",))
+    assert rows_of(upkeep.superseded_versions(spark, store.root)) == [{"name": "numbers", "path": first}]
+
+
 def test_all_missing_tables_are_named(store):
     with pytest.raises(MissingTableError, match="dim_team, fact_stats"):
         store.require("dim_team", "fact_stats")
@@ -46,7 +54,7 @@ def test_all_missing_tables_are_named(store):
 
 def test_a_copy_keeps_every_value_and_can_be_repeated(spark, odd_dir, tmp_path):
     tables = ("dim_player", "fact_stats")
-    reports = [rows_of(ingest.copy_store_tables(spark, odd_dir, str(tmp_path), tables=tables)) for _ in range(2)]
+    reports = [rows_of(upkeep.copy_store_tables(spark, odd_dir, str(tmp_path), tables=tables)) for _ in range(2)]
     assert reports[0] == reports[1]
     for name in tables:
         original, copy = Store(spark, odd_dir).read(name), Store(spark, str(tmp_path), "orc").read_as_stored(name)
@@ -57,7 +65,7 @@ def test_a_copy_keeps_every_value_and_can_be_repeated(spark, odd_dir, tmp_path):
 def test_a_copy_needs_a_source_and_a_usable_target(spark, odd_dir, tmp_path):
     (tmp_path / "a_file").touch()
     with pytest.raises(ConfigurationError, match="no store"):
-        ingest.copy_store_tables(spark, str(tmp_path / "nowhere"), str(tmp_path / "target"))
+        upkeep.copy_store_tables(spark, str(tmp_path / "nowhere"), str(tmp_path / "target"))
     with pytest.raises(ConfigurationError, match="Cannot write"):
-        ingest.copy_store_tables(spark, odd_dir, str(tmp_path / "a_file"))
+        upkeep.copy_store_tables(spark, odd_dir, str(tmp_path / "a_file"))
     assert not (tmp_path / "target").exists()

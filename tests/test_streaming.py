@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tests.support.expected import EXPECTED
-from touchline.cli import JOBS
+from touchline.jobs import JOBS
 from touchline.sources.store import Store
 from touchline.streaming.runner import Pace
 

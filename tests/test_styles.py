@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.support import dense_styles
+from tests.brute_force import dense_styles
 from tests.support.compare import assert_same_rows, by, rows_of
 from touchline.operators import kmeans, requests
 from touchline.operators.frames import local_frame

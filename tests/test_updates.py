@@ -1,5 +1,7 @@
 """Jobs that update a store in place, and sources whose columns have drifted."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -7,9 +9,9 @@ import pytest
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, by, pick, rows_of
 from tests.support.expected import EXPECTED
-from touchline.cli import JOBS
 from touchline.domain import EXPECTED_GOALS
 from touchline.errors import MissingColumnError
+from touchline.jobs import JOBS
 from touchline.plans import enrichment, exports, ingest, scores
 from touchline.sources.store import Store
 
@@ -88,3 +90,13 @@ def test_the_mart_reads_numbers_that_were_stored_as_text(spark, own_dir, odd_dir
     reshape(own_dir, "fact_stats", with_text)
     assert_same_rows(scores.score_mart(spark, own_dir), EXPECTED["score_mart"](odd_dir))
     assert "Failed mart tests" in reported.text
+
+
+def test_a_feed_landed_by_season_and_league_is_pruned_and_can_be_streamed(spark, store_of, odd_dir, capsys):
+    data_dir = store_of(**{name: rows for name, rows in made_up.odd_season().items() if name != "xg_feed"})
+    Store(spark, odd_dir).read("xg_feed").write.partitionBy("season", "league").parquet(f"{data_dir}/xg_feed.parquet")
+    snapshot = ingest.provider_snapshot(spark, data_dir)
+    snapshot.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*season#\d+ = 2526", capsys.readouterr().out)
+    assert_same_rows(snapshot, EXPECTED["provider_snapshot"](odd_dir))
+    assert_same_rows(JOBS["stream_enrichment"](spark, data_dir), EXPECTED["stream_enrichment"](odd_dir))

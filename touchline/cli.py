@@ -15,34 +15,14 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from touchline.errors import TouchlineError
-from touchline.plans import (
-    audits,
-    backtest,
-    enrichment,
-    exports,
-    ingest,
-    profiles,
-    publishing,
-    rankings,
-    scores,
-    showcase,
-    styles,
-)
+from touchline.jobs import JOBS
+from touchline.plans import audits, publishing
 from touchline.reporting import log
 from touchline.session import build_session
-from touchline.streaming import pages, provider, season
 
 EXIT_BLOCKED = 1
 EXIT_UNUSABLE = 2
 
-_MODULES = (
-    *(ingest, scores, rankings, showcase, exports, enrichment, profiles, styles, backtest, audits, publishing),
-    *(season, pages, provider),
-)
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in _MODULES for name in module.__all__
-}
-
 # The jobs whose result can say that the season must not be published.
 _IS_BLOCKED: dict[Callable, Callable[[DataFrame], bool]] = {
     audits.quality_gate: lambda gate: bool(audits.blocking_failures(gate)),
@@ -93,24 +73,24 @@ def _chosen(function: Callable, arguments: argparse.Namespace) -> dict[str, obje
     }
 
 
+def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
+    command.add_argument("--data", required=True, metavar="DIR", help="the store to read")
+    if "out_dir" in inspect.signature(job).parameters:
+        command.add_argument("--out", required=True, metavar="DIR", help="the store to write, which may be the same")
+    command.add_argument("--save", metavar="DIR", help="write the result to this new Parquet folder instead")
+    command.add_argument("--rows", type=int, default=40, help="rows of the result to print (default: %(default)s)")
+    command.add_argument("--master", help="Spark master, if it is not set by spark-submit")
+    _add_options(command, job)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser(prog="touchline", description="Football scouting analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(
-            name, help=description.splitlines()[0].replace("%", "%%"), description=description
-        )
-        command.add_argument("--data", required=True, metavar="DIR", help="the store to read")
-        if "out_dir" in inspect.signature(job).parameters:
-            command.add_argument(
-                "--out", required=True, metavar="DIR", help="the store to write, which may be the same"
-            )
-        command.add_argument("--save", metavar="DIR", help="write the result to this new Parquet folder instead")
-        command.add_argument("--rows", type=int, default=40, help="rows of the result to print (default: %(default)s)")
-        command.add_argument("--master", help="Spark master, if it is not set by spark-submit")
-        _add_options(command, job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 

@@ -114,16 +114,3 @@ SELECT row_id, league, team, player, position, minutes, goals, {known("xg")} AS
        coalesce({known("xg_buildup")}, {known("xgbuildup")}) AS xg_buildup
 FROM xg_feed WHERE season = '2526' AND league IN {_PROVIDER_LEAGUES}
 QUALIFY row_number() OVER (PARTITION BY league, team, player ORDER BY fetched_at DESC, row_id DESC) = 1"""
-
-COPY_STORE_TABLES = " UNION ALL ".join(
-    [
-        *(
-            f"""
-            SELECT '{table}' AS table_name, 'copied' AS status, count(*) AS source_rows, count(*) AS target_rows,
-                   (SELECT count(*)::INTEGER FROM (DESCRIBE {table})) AS column_count
-            FROM {table}"""
-            for table in ("dim_team", "dim_player", "team_points", "fact_stats")
-        ),
-        "SELECT 'club_coefficients', 'absent', NULL, NULL, NULL",
-    ]
-)

@@ -14,6 +14,10 @@ class FileSystem:
         """Whether a file or folder is at ``path``."""
         return self._hadoop.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether what is at ``path`` is a file and not a folder."""
+        return self._hadoop.getFileStatus(self._path(path)).isFile()
+
     def uri(self, path: str) -> str:
         """The full address of ``path``, with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline.errors import ConfigurationError, MissingTableError
+from touchline.operators.upserts import with_upserts
 from touchline.schemas import TABLES, ddl
 from touchline.session import shared_dir, side_by_side
 from touchline.sources.filesystem import FileSystem
@@ -34,6 +35,11 @@ class _Version(NamedTuple):
     number: int
     upsert_key: list[str]
 
+    @classmethod
+    def parse(cls, path: str) -> "_Version | None":
+        parts = _VERSION_NAME.fullmatch(path.rpartition("/")[2])
+        return parts and cls(path, int(parts["number"]), parts["key"].split("+") if parts["key"] else [])
+
 
 class Store:
     """The tables and exports under one root folder. Each name has one writer at a time."""
@@ -80,6 +86,12 @@ class Store:
         """The folder of the newest version."""
         return self._existing_versions(name)[-1].path
 
+    def superseded(self) -> Iterator[tuple[str, str]]:
+        """The name and folder of each version that is older than everything its current table is made of."""
+        for name in self._files.names(self.root):
+            oldest_needed = min((version.number for version in self._versions(name)), default=0)
+            yield from ((name, version.path) for version in self._written(name) if version.number < oldest_needed)
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table with the given or the declared schema; one that has neither is read as stored."""
         return self._read(name, schema or (ddl(TABLES[name]) if name in TABLES else None))
@@ -88,6 +100,18 @@ class Store:
         """Read a table with the columns and types that its files really have."""
         return self._read(name, None)
 
+    def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """The files of a landed table as a stream, under its declared schema."""
+        path = self.landing_path(name)
+        if not self._files.exists(path):
+            raise self._missing(name)
+        if self._files.is_file(path):
+            # A stream takes a folder or a pattern. Braces make a pattern of the file's name.
+            folder, _, file = path.rpartition("/")
+            path = f"{folder}/{{{file}}}"
+        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return self.spark.readStream.load(path, self.file_format, ddl(TABLES[name]), **options)
+
     @contextmanager
     def new_version(self, name: str, upsert_key: tuple[str, ...] = ()) -> Iterator[str]:
         """Yield a fresh folder for the block to fill. It becomes current only if the block ends without an error."""
@@ -126,22 +150,23 @@ class Store:
         return self.spark.read.load(path, self.file_format, rows.schema)
 
     def _read(self, name: str, schema: StructType | str | None) -> DataFrame:
-        table = None
-        for version in self._existing_versions(name):
-            rows = self.spark.read.load(version.path, self.file_format, schema, mergeSchema=True)
-            table = rows if table is None else _overlay(table, rows, version.upsert_key)
-        return table
+        versions = self._existing_versions(name)
+        whole, *upserts = (self.spark.read.load(v.path, self.file_format, schema, mergeSchema=True) for v in versions)
+        return with_upserts(whole, upserts, versions[-1].upsert_key) if upserts else whole
+
+    def _written(self, name: str) -> list[_Version]:
+        """Every version that was ever begun, finished or not, the newest first."""
+        folder = f"{self.root}/{name}"
+        versions = (_Version.parse(f"{folder}/{entry}") for entry in reversed(self._files.names(folder)))
+        return [version for version in versions if version]
 
     def _versions(self, name: str) -> list[_Version]:
         """The newest whole version, which may be the landed table, followed by the upserts made since."""
         versions = []
-        for folder in reversed(self._files.names(f"{self.root}/{name}")):
-            parts, path = _VERSION_NAME.fullmatch(folder), f"{self.root}/{name}/{folder}"
-            if parts and self._files.exists(f"{path}/{_MARKER}"):
-                versions.insert(
-                    0, _Version(path, int(parts["number"]), parts["key"].split("+") if parts["key"] else [])
-                )
-                if not parts["key"]:
+        for version in self._written(name):
+            if self._files.exists(f"{version.path}/{_MARKER}"):
+                versions.insert(0, version)
+                if not version.upsert_key:
                     return versions
         landed = self.landing_path(name)
         return [_Version(landed, 0, []), *versions] if self._files.exists(landed) else []
@@ -154,8 +179,3 @@ class Store:
 
     def _missing(self, *names: str) -> MissingTableError:
         return MissingTableError(f"Missing from {self.root}: {', '.join(names)}")
-
-
-def _overlay(table: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
-    kept = table.join(changed, [table[column].eqNullSafe(changed[column]) for column in key], "left_anti")
-    return kept.unionByName(changed, allowMissingColumns=True)

@@ -7,7 +7,7 @@ from touchline.operators.pages import current_searches, fetch_health, succeeded
 from touchline.operators.profiles import profile_links, searched_players
 from touchline.plans.season import Season
 from touchline.sources.store import Store
-from touchline.streaming.runner import CATCH_UP, Pace, consume, landed_stream, maintain, maintained
+from touchline.streaming.runner import CATCH_UP, Pace, consume, maintain, maintained
 
 __all__ = ["stream_fetch_health", "stream_profile_links"]
 
@@ -27,7 +27,7 @@ def stream_fetch_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep daily counts of fetches, failures, rate limiting and timeouts current as pages land."""
-    health = fetch_health(landed_stream(Store(spark, data_dir), "site_pages", pace))
+    health = fetch_health(Store(spark, data_dir).read_stream("site_pages", pace.files_per_batch))
     return maintain(health, ("fetch_day", "page_kind"), Store.for_output(spark, out_dir), "fetch_health", pace)
 
 
@@ -42,7 +42,7 @@ def stream_profile_links(
         links = profile_links(searched, materialize(searches)).where("fetch_id IS NOT NULL")
         target.upsert(LINKS_TABLE, links.select(*LINK_COLUMNS), ("player_id",))
 
-    fetches = landed_stream(season.store, "site_pages", pace).where(succeeded())
+    fetches = season.store.read_stream("site_pages", pace.files_per_batch).where(succeeded())
     if pace != CATCH_UP or has_few_files(season.table("site_pages")):
         fetches = spread(fetches, "fetch_id")
     consume(current_searches(fetches), relink, target, LINKS_TABLE, pace)

@@ -12,7 +12,7 @@ from touchline.operators.landed import SOURCE_KEY, current_totals
 from touchline.operators.ranking import best_first, leaders
 from touchline.plans.season import Season
 from touchline.sources.store import Store
-from touchline.streaming.runner import CATCH_UP, Pace, consume, landed_stream
+from touchline.streaming.runner import CATCH_UP, Pace, consume
 
 __all__ = ["stream_enrichment", "stream_leaderboard"]
 
@@ -37,7 +37,7 @@ def _follow_facts(
         links = as_links(match_exact_names(touched, season.players))
         on_change(apply_links(facts, links).where("source_row_id IS NOT NULL"))
 
-    consume(current_totals(landed_stream(season.store, "xg_feed", pace)), relink, target, job, pace)
+    consume(current_totals(season.store.read_stream("xg_feed", pace.files_per_batch)), relink, target, job, pace)
 
 
 def stream_enrichment(

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from touchline.operators.frames import local_frame
-from touchline.schemas import TABLES, Columns, ddl
+from touchline.schemas import Columns, ddl
 from touchline.sources.store import Store
 
 
@@ -27,17 +27,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def landed_stream(store: Store, name: str, pace: Pace) -> DataFrame:
-    """The files of a landed table as a stream, under its declared schema."""
-    store.require(name)
-    reader = store.spark.readStream.schema(ddl(TABLES[name])).format(store.file_format)
-    if pace.files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # A stream takes a folder or a pattern, and the table may be a single file. Braces make its name a pattern.
-    folder, _, table = store.landing_path(name).rpartition("/")
-    return reader.load(f"{folder}/{{{table}}}")
-
-
 def consume(totals: DataFrame, on_change: Callable[[DataFrame], None], target: Store, job: str, pace: Pace) -> None:
     """Pass each batch's changed rows of the streaming aggregation ``totals`` to ``on_change``.
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators.cleaning import clean_lines
 from touchline.operators.star import PLAYER_KEY, season_players
 from touchline.sources.store import Store
-from touchline.streaming.runner import CATCH_UP, Pace, landed_stream, maintain
+from touchline.streaming.runner import CATCH_UP, Pace, maintain
 
 __all__ = ["stream_season_players"]
 
@@ -14,5 +14,5 @@ def stream_season_players(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the list of players, with their first line and total minutes, current as lines of the export land."""
-    lines = clean_lines(landed_stream(Store(spark, data_dir), "season_export", pace))
+    lines = clean_lines(Store(spark, data_dir).read_stream("season_export", pace.files_per_batch))
     return maintain(season_players(lines), PLAYER_KEY, Store.for_output(spark, out_dir), "season_players", pace)
