@@ -37,7 +37,7 @@ def rate_clubs(teams: DataFrame, points: DataFrame) -> DataFrame:
 
 def coefficient_table(rated: DataFrame) -> DataFrame:
     """The teams of ``rate_clubs`` that have points."""
-    return rated.where("points IS NOT NULL").select(*COEFFICIENT_COLUMNS)
+    return rated.where("points_per_match IS NOT NULL").select(*COEFFICIENT_COLUMNS)
 
 
 def unrated_clubs(teams: DataFrame, points: DataFrame, players: DataFrame) -> DataFrame:

@@ -57,8 +57,11 @@ def build_star(lines: DataFrame) -> dict[str, DataFrame]:
 
 
 def star_join(facts: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each fact with its player and the player's team. Dimensions meet first, so the facts move at most once."""
-    return facts.join(players.join(teams, "team_id"), "player_id")
+    """Each fact with its player and the player's team.
+
+    Spark takes the result of any join for huge. Had the dimensions met first, it would sooner broadcast the facts.
+    """
+    return facts.join(players, "player_id").join(teams, "team_id")
 
 
 def roster(facts: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.domain import PRIOR_SEASON, PROVIDER_CODES, STORED_SEASON
 from touchline.operators.cleaning import clean_lines, line_outcomes
-from touchline.operators.clubs import coefficient_table, likely_points, unrated_clubs
+from touchline.operators.clubs import likely_points, unrated_clubs
 from touchline.operators.frames import materialize
 from touchline.operators.landed import current_totals, merge_families
 from touchline.operators.ranking import best_first, number_rows
@@ -83,9 +83,8 @@ def load_season_star(
 
 
 def _store_coefficients(season: Season, target: Store) -> DataFrame:
-    rated = materialize(season.rated_clubs)
-    unrated = rated.where("points IS NULL").select("team_id", "team_name")
-    written = target.replace_together({"club_coefficients": coefficient_table(rated), "unrated_clubs": unrated})
+    unrated = season.rated_clubs.where("points IS NULL").select("team_id", "team_name")
+    written = target.replace_together({"club_coefficients": season.coefficients, "unrated_clubs": unrated})
     report_examples("Clubs without points, all listed in unrated_clubs", written["unrated_clubs"])
     return written["club_coefficients"]
 

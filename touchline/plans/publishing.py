@@ -104,7 +104,7 @@ def refresh_and_publish(
     counts = {}
     if not skip_refresh:
         counts |= _refresh(season, target, retry_delay_seconds)
-        season = season.using(fact_stats=target.read("fact_stats"))
+        season = season.with_facts(target.read("fact_stats"))
     scores, checked = _score_and_check(season)
     counts |= checked
     if not counts["gate"]:

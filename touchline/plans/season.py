@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.domain import EXPECTED_GOALS
 from touchline.operators.cleaning import ensure_columns
 from touchline.operators.clubs import coefficient_table, rate_clubs
-from touchline.operators.frames import has_few_files, spread
+from touchline.operators.frames import broadcast_if_small, has_few_files, spread
 from touchline.operators.metrics import with_metrics
 from touchline.operators.scorecard import Scorecard
 from touchline.operators.scoring import SCORE_COLUMNS, scored_only, with_factors, with_scores, young_outfield
@@ -34,9 +34,15 @@ class Season:
         return cls(Store(spark, data_dir))
 
     def using(self, **tables: DataFrame) -> "Season":
-        """The same season with some tables replaced, such as the facts after an enrichment."""
+        """The same season with some tables replaced, such as the players after a repair."""
         return Season(self.store, {**self._tables, **tables})
 
+    def with_facts(self, facts: DataFrame) -> "Season":
+        """The same season with other facts. Its scorecard and its clubs' ratings are not worked out again."""
+        season = self.using(fact_stats=facts)
+        season.scorecard, season.rated_clubs = self.scorecard, self.rated_clubs
+        return season
+
     def with_photos_in(self, folder: str | None) -> "Season":
         """The same season with the files of ``folder``, if one is named, in place of the stored photo listing."""
         return self.using(photo_files=list_photo_folder(self.store.spark, folder)) if folder else self
@@ -80,8 +86,13 @@ class Season:
 
     @cached_property
     def rated_clubs(self) -> DataFrame:
-        """Every team, with a coefficient if it has points."""
-        return rate_clubs(self.teams, self.table("team_points"))
+        """Every team, with a coefficient if it has points; materialised, and broadcast while it is small.
+
+        Coefficients follow the current points, unless a table of them was passed to ``using``.
+        """
+        if "club_coefficients" not in self._tables:
+            return broadcast_if_small(rate_clubs(self.teams, self.table("team_points")))
+        return broadcast_if_small(self.teams.join(self.table("club_coefficients").drop("team_name"), "team_id", "left"))
 
     @cached_property
     def coefficients(self) -> DataFrame:
@@ -95,14 +106,8 @@ class Season:
 
     @cached_property
     def rated_metrics(self) -> DataFrame:
-        """``metrics`` with ``club_coef``, which is joined to the teams and so costs the facts no join of its own.
-
-        Coefficients follow the current points, unless a table of them was passed to ``using``.
-        """
-        if "club_coefficients" in self._tables:
-            teams = self.teams.join(self.table("club_coefficients").select("team_id", "club_coef"), "team_id", "left")
-        else:
-            teams = self.rated_clubs.select(*self.teams.columns, "club_coef")
+        """``metrics`` with ``club_coef``, which comes with the teams and so costs the facts no join of its own."""
+        teams = self.rated_clubs.select("team_id", "team_name", "competition", "club_coef")
         return with_metrics(star_join(self.facts, self.players, teams))
 
     @cached_property

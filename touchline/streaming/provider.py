@@ -77,7 +77,7 @@ def stream_leaderboard(
         target.replace(LEADERBOARD_TABLE, best.select("position", "position_rank", *_SHOWN))
 
     def rescore(changed: DataFrame) -> None:
-        target.upsert(SCORES_TABLE, season.using(fact_stats=changed).scores.select(*initial.columns), ("stat_id",))
+        target.upsert(SCORES_TABLE, season.with_facts(changed).scores.select(*initial.columns), ("stat_id",))
         publish()
 
     if not target.has(SCORES_TABLE):
