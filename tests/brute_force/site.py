@@ -16,19 +16,29 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.open = [Element("page")]
+        self.text = ""
 
     def handle_starttag(self, tag, attrs):
+        self.end_text_node()
         element = SubElement(self.open[-1], tag, {name: value or "" for name, value in reversed(attrs)})
         if tag not in ("img", "meta", "br"):
             self.open.append(element)
 
     def handle_endtag(self, tag):
+        self.end_text_node()
         if self.open[-1].tag == tag:
             self.open.pop()
 
+    def handle_comment(self, data):
+        self.end_text_node()
+
     def handle_data(self, data):
         if self.open[-1].tag not in ("script", "style"):
-            SubElement(self.open[-1], "text").text = data.strip()
+            self.text += data
+
+    def end_text_node(self):
+        SubElement(self.open[-1], "text").text = self.text.strip()
+        self.text = ""
 
 
 def _elements(parent: Element | str, tag: str, *classes: str) -> list[Element]:

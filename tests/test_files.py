@@ -97,8 +97,8 @@ def test_the_backtest_reads_a_prior_season_file_and_warns_of_a_small_panel(spark
 def write_season_file(path: Path, lines: list[dict]) -> str:
     with path.open("w", encoding="utf-8-sig", newline="") as file:
         writer = csv.writer(file)
-        writer.writerow([*SEASON_FILE_HEADER, "Unknown.Column"])
-        writer.writerows([*(line[cell] for cell in SEASON_FILE_HEADER.values()), "x"] for line in lines)
+        writer.writerow([*SEASON_FILE_HEADER, "Unknown.Column", "Gls"])
+        writer.writerows([*(line[cell] for cell in SEASON_FILE_HEADER.values()), "x", "99"] for line in lines)
     return str(path)
 
 

@@ -1,9 +1,10 @@
 """Reading single pages. All markup here is made up, and some of it is broken on purpose."""
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tests.brute_force import site
 from tests.support.made_up import result_row, search_page
 from touchline.functions.markup import read_profile_page, read_search_page
 
@@ -63,6 +64,31 @@ def test_portrait_address(attributes, address):
     assert read_profile_page(page) == address
 
 
+def tables_of(content: st.SearchStrategy[str]) -> st.SearchStrategy[str]:
+    cells = st.lists(content.map("<td>{}</td>".format), min_size=2, max_size=11).map("".join)
+    rows = st.builds("<tr class={}>{}</tr>".format, st.sampled_from(["odd", "'big even'", '"oddity"']), cells)
+    return st.lists(rows, max_size=2).map("".join).map('<TABLE title="a>b" class="items">{}</TABLE>'.format)
+
+
+INLINE = [
+    "a",
+    " 1 < 2 ",
+    "&amp;&nbsp;",
+    "<b> é </b>",
+    "<br>",
+    "<!-- <td> -->",
+    "<a href='/c'>c</a>",
+    "<a href='/profil/spieler/1?a&amp;b'></a>",
+]
+inline = st.lists(st.sampled_from(INLINE), max_size=2).map("".join)
+
+
+@settings(deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@given(tables_of(inline | inline | tables_of(inline)))
+def test_nested_tables_are_read_as_a_tree_parser_reads_them(page):
+    assert read_search_page(page) == site.search_page(page)
+
+
 FRAGMENTS = [
     "<table class=items>",
     "</table>",

@@ -88,7 +88,13 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         shared_dir(session)
 
 
-def test_intermediate_results_go_to_the_configured_folder(spark):
+def test_intermediate_results_need_only_the_configured_folder(spark, tmp_path):
+    source = tmp_path / "lines.txt"
+    source.write_text("before")
+    stored = frames.materialize(spark.read.text(str(source)))
+    source.write_text("after!")
+    assert stored.first().value == "before"
+    assert not stored.is_cached
     assert spark.conf.get("spark.checkpoint.dir") in shared_dir(spark)
 
 

@@ -73,8 +73,8 @@ def link_to_stored_season(prior_scores: DataFrame, facts: DataFrame, players: Da
     prior = prior_scores.withColumn("name", F.lower("player_name"))
     prior, stored = materialize_all(prior, _stored_names(facts, players))
     same = stored.withColumns({"name": F.col("match"), "name_ratio": F.lit(100.0)})
-    respelt = lookup(prior, same, "name", spread_by="row_id").where("name IS NOT NULL AND match IS NULL")
-    near = similar_names(respelt.select("name").distinct(), stored.select("match"), SAME_PLAYER_RATIO)
+    respelt = prior.select("name").dropna().distinct().join(same, "name", "left_anti")
+    near = similar_names(respelt, stored.select("match"), SAME_PLAYER_RATIO)
     nearest = first_per_key(near.join(stored, "match"), ["name"], -F.col("name_ratio"), "first_stat_id")
     return lookup(prior, same.unionByName(nearest), "name", spread_by="row_id").drop("name", "match", "first_stat_id")
 

@@ -100,7 +100,7 @@ def _proven_reach(homed: DataFrame) -> DataFrame:
 
 def _likely_reach(homed: DataFrame) -> DataFrame:
     """Search the whole ``home``, and beyond it only as far as the wanted neighbours lie at the home's density."""
-    cells_across = F.least(REACH_MARGIN * F.sqrt(F.col("wanted") / (math.pi * F.col("members"))), F.lit(0.5))
+    cells_across = F.zeroifnull(REACH_MARGIN * F.sqrt(F.col("wanted") / (math.pi * F.col("members"))))
     at_home = homed.withColumn("grid", F.coalesce("home_grid", F.lit(1)))
     return at_home.withColumns({"reach": cells_across * _DIAMETER / F.col("grid"), "home": _own_cell()})
 

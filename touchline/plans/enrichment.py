@@ -94,9 +94,8 @@ def enrich_name_and_club(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     report("Players without expected goals", outcomes)
     updated, _ = _update_facts(season, matches, Store.for_output(spark, out_dir))
-    return updated.fillna("untouched", ["outcome"]).select(
-        "stat_id", "player_id", "outcome", *EXPECTED_GOALS, "source_row_id"
-    )
+    shown = updated.select("stat_id", "player_id", "outcome", *EXPECTED_GOALS, "source_row_id")
+    return shown.fillna("untouched", ["outcome"])
 
 
 def enrich_overrides(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -122,9 +121,7 @@ def enrich_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     per_stage = count_each("stage", enrichment.STAGES)
     updated, _ = _update_facts(season, cascade.links, Store.for_output(spark, out_dir), **per_stage)
     report("Not linked", {"blocked_players": cascade.blocked_players, "missed_overrides": cascade.missed_overrides})
-    return updated.fillna("none", ["stage"]).select(
-        "stat_id", "player_id", "stage", "source_row_id", *EXPECTED_GOALS
-    )
+    return updated.fillna("none", ["stage"]).select("stat_id", "player_id", "stage", "source_row_id", *EXPECTED_GOALS)
 
 
 def homonym_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

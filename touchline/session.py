@@ -4,6 +4,7 @@ import tempfile
 import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -55,11 +56,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="touchline-", ignore_cleanup_errors=True)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    A local session without that setting gets a temporary folder. On a cluster it is an error, because a folder on
-    one machine is invisible to the others and is lost with it.
+    A local session without that setting gets a temporary folder that lasts as long as the process. On a cluster it is
+    an error, because a folder on one machine is invisible to the others and is lost with it.
     """
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
@@ -67,7 +73,7 @@ def shared_dir(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir", None)
             if not configured and not context.master.startswith("local"):
                 raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors share.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="touchline-"))
+            context.setCheckpointDir(configured or _local_folder().name)
     return context.getCheckpointDir()
 
 

@@ -19,8 +19,8 @@ def _has_line_breaks_in_values(spark: SparkSession, path: str) -> bool:
 def read_season_file(spark: SparkSession, path: str) -> DataFrame:
     """Read the file as text into the columns of ``season_export``, with ``line_no`` counting its data lines.
 
-    Unknown columns are ignored and absent statistics are null. The files of a folder follow each other in name order.
-    A large file is read in parallel pieces unless its values hold line breaks.
+    Unknown and repeated columns are ignored, and absent statistics are null. The files of a folder follow each other in
+    name order. A large file is read in parallel pieces unless its values hold line breaks.
     """
     cells = read_cells(spark, path, _REQUIRED_HEADINGS, _has_line_breaks_in_values(spark, path))
     absent = F.lit(None).cast("STRING")

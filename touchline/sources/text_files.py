@@ -48,10 +48,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.csv(path, schema, multiLine=True, lineSep="\n", nullValue="\0", mode="FAILFAST", **CSV_DIALECT)
 
 
+def _headings(columns: list[str]) -> list[str]:
+    """Spark appends the position to every copy of a repeated heading. Give the first copy its name back."""
+    names = [column.removeprefix(BYTE_ORDER_MARK) for column in columns]
+    stems = [name.removesuffix(str(position)) for position, name in enumerate(names)]
+    for stem in {stem for stem in stems if stems.count(stem) > 1} - set(names):
+        names[stems.index(stem)] = stem
+    return names
+
+
 def read_cells(spark: SparkSession, path: str, required: Iterable[str], line_breaks: bool = True) -> DataFrame:
     """Read a CSV file from another tool as text, under its own headings, and fail if a ``required`` one is missing."""
     cells = spark.read.csv(path, multiLine=line_breaks, **CSV_DIALECT)
-    cells = cells.toDF(*(heading.removeprefix(BYTE_ORDER_MARK) for heading in cells.columns))
+    cells = cells.toDF(*_headings(cells.columns))
     missing = [heading for heading in required if heading not in cells.columns]
     if missing:
         raise MissingColumnError(f"{path} has no column {', '.join(missing)}")
