@@ -117,6 +117,10 @@ def test_filters_reach_the_scan(spark, sample_dir, plan_of, job, pushed):
     assert pushed in plan_of(JOBS[job](spark, sample_dir))
 
 
+def test_counting_provider_names_reads_no_measures(spark, sample_dir, plan_of):
+    assert "npxg" not in plan_of(JOBS["homonym_collisions"](spark, sample_dir))
+
+
 def test_exact_linking_needs_no_python(spark, sample_dir, plan_of):
     assert "Python" not in plan_of(JOBS["club_link_coverage"](spark, sample_dir))
 

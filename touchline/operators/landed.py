@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.domain import PRIOR_SEASON, PROVIDER_CODES, STORED_SEASON
-from touchline.functions.expressions import named, without_nan
+from touchline.functions.expressions import without_nan
 from touchline.operators.ranking import last_per_key
 from touchline.schemas import PRIOR_SEASON_FILE
 
@@ -45,7 +45,7 @@ MEASURE_NAMES = {
     "np_goals": ("np_goals", "npg"),
     "xg_buildup": ("xg_buildup", "xgbuildup"),
 }
-_PROVIDER_DETAILS = ("row_id", "league", "team", "player", "position", "minutes", "goals")
+PROVIDER_DETAILS = ("position", "minutes", "goals", *MEASURE_NAMES)
 
 
 def _in_scope(rows: DataFrame, season: str, leagues: Sequence[str]) -> DataFrame:
@@ -76,8 +76,17 @@ def merge_families(
     )
 
 
-def current_totals(pulls: DataFrame, season: str = STORED_SEASON, leagues: Sequence[str] = PROVIDER_CODES) -> DataFrame:
-    """The provider's snapshot: the most recently fetched row of each player and club. It also works on a stream."""
+def current_totals(
+    pulls: DataFrame,
+    season: str = STORED_SEASON,
+    leagues: Sequence[str] = PROVIDER_CODES,
+    details: Sequence[str] = PROVIDER_DETAILS,
+) -> DataFrame:
+    """The provider's snapshot: the most recently fetched row of each player and club. It also works on a stream.
+
+    Spark cannot prune columns through the choice of a whole row, so name only the ``details`` that are needed.
+    """
     measures = {name: F.coalesce(*map(without_nan, known)) for name, known in MEASURE_NAMES.items()}
-    rows = _in_scope(pulls, season, leagues).select("fetched_at", *_PROVIDER_DETAILS, *named(measures))
-    return last_per_key(rows, SOURCE_KEY, "fetched_at", "row_id").select(*_PROVIDER_DETAILS, *MEASURE_NAMES)
+    columns = ("row_id", "league", "team", "player", *details)
+    rows = _in_scope(pulls, season, leagues).withColumns(measures).select("fetched_at", *columns)
+    return last_per_key(rows, SOURCE_KEY, "fetched_at", "row_id").select(*columns)

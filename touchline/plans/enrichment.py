@@ -1,5 +1,7 @@
 """Jobs that link stored players to the expected-goals provider and update their facts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,8 @@ __all__ = [
 ]
 
 
-def _snapshot(season: Season) -> DataFrame:
-    return current_totals(read_provider_feed(season.store).pulls)
+def _snapshot(season: Season, details: Sequence[str] = EXPECTED_GOALS) -> DataFrame:
+    return current_totals(read_provider_feed(season.store).pulls, details=details)
 
 
 def _unlinked(season: Season) -> DataFrame:
@@ -63,7 +65,7 @@ def enrich_exact_names(spark: SparkSession, data_dir: str, out_dir: str | None =
 def link_name_and_club(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the closest provider row for each regular without expected goals, and grade how likely it is theirs."""
     season = Season.at(spark, data_dir)
-    links = closest_rows(_unlinked(season), _snapshot(season).select("row_id", "player", "team"))
+    links = closest_rows(_unlinked(season), _snapshot(season, details=()))
     links, bands = materialize_measured(links, **count_each("band", BANDS))
     report("Players without expected goals", bands)
     return links.selectExpr(
@@ -81,7 +83,7 @@ def link_name_and_club(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_name_and_club_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a provider row for each regular without expected goals, comparing only rows that look related."""
     season = Season.at(spark, data_dir)
-    proposals = likely_rows(_unlinked(season), _snapshot(season))
+    proposals = likely_rows(_unlinked(season), _snapshot(season, details=()))
     return proposals.select("player_id", "player_name", "row_id", "match_score")
 
 
@@ -127,7 +129,7 @@ def enrich_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def homonym_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the names that several players share, of whom linking by name only ever updates the first."""
     season = Season.at(spark, data_dir)
-    return enrichment.shared_names(season.players, _snapshot(season))
+    return enrichment.shared_names(season.players, _snapshot(season, details=()))
 
 
 def club_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

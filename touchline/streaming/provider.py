@@ -37,7 +37,8 @@ def _follow_facts(
         links = as_links(match_exact_names(touched, season.players))
         on_change(apply_links(facts, links).where("source_row_id IS NOT NULL"))
 
-    consume(current_totals(season.store.read_stream("xg_feed", pace.files_per_batch)), relink, target, job, pace)
+    pulls = season.store.read_stream("xg_feed", pace.files_per_batch)
+    consume(current_totals(pulls, details=EXPECTED_GOALS), relink, target, job, pace)
 
 
 def stream_enrichment(
