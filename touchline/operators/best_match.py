@@ -5,8 +5,8 @@ rows in *tiles* of bounded size, from which only the winners leave.
 
 ``closest_rows`` is exact. A similarity join settles every probe whose name has a near twin at a like club. There is no
 threshold, so for the others no key can rule a row out, and they visit all provider rows: that step grows with
-unsettled probes times provider rows. ``likely_rows`` only visits rows that share a key with the probe, so it grows
-with the tables and not with their product, and may miss a weak best match.
+unsettled probes times provider rows. ``likely_rows`` avoids it by visiting only the rows that share a key with the
+probe, and may miss a weak best match.
 """
 
 import math
@@ -19,7 +19,7 @@ from touchline.functions.expressions import first_label, record, sum_or_zero
 from touchline.functions.match_tiles import CLUB_WEIGHT, NAME_WEIGHT, SCORE_DECIMALS, WINNER_SCHEMA, tile_winners
 from touchline.functions.names import folded, letter_runs
 from touchline.functions.similarity import Comparison, similarity
-from touchline.operators.frames import materialize_all, materialize_for_join, materialize_measured
+from touchline.operators.frames import materialize_all, materialize_measured, materialize_sized
 from touchline.operators.joins import every_part, lookup, one_part
 from touchline.operators.name_join import similar_names
 from touchline.reporting import Tally
@@ -176,6 +176,7 @@ def likely_rows(players: DataFrame, snapshot: DataFrame) -> DataFrame:
         F.ceil(F.count("match") / TILE_CANDIDATES).alias("candidate_parts"),
     )
     tiles = F.col("probe_parts") * F.col("candidate_parts")
-    layout, figures = materialize_for_join(layout.where(tiles > 0), tiles=sum_or_zero(tiles))
-    winners = _search_tiles(probes.join(layout, "bucket"), candidates.join(layout, "bucket"), figures["tiles"])
+    layout = materialize_sized(layout.where(tiles > 0), tiles=sum_or_zero(tiles))
+    probes, candidates = (side.join(layout.for_join(), "bucket") for side in (probes, candidates))
+    winners = _search_tiles(probes, candidates, layout.figures["tiles"])
     return _with_winners(sides.players, winners)

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import record, round_half_even, sum_or_zero
+from touchline.functions.expressions import round_half_even, sum_or_zero
 from touchline.functions.fields import league_matchdays
 from touchline.functions.names import folded
-from touchline.operators.frames import materialize
+from touchline.operators.frames import Sized, materialize, materialize_sized
 from touchline.operators.joins import lookup
 from touchline.operators.name_join import similar_names
 from touchline.operators.ranking import first_per_key
@@ -21,18 +21,19 @@ SAME_CLUB_RATIO = 80
 COEFFICIENT_COLUMNS = ("team_id", "team_name", "rounds", "points_per_match", "club_coef")
 
 
-def rate_clubs(teams: DataFrame, points: DataFrame) -> DataFrame:
-    """Every team with its points per match and coefficient, both null if no points were entered under its name."""
+def rate_clubs(teams: DataFrame, points: DataFrame) -> Sized:
+    """Every team with its points per match and coefficient, both null if no points were entered under its name.
+
+    The pass that materialises the teams also finds the weakest and the strongest.
+    """
     matchdays, level = league_matchdays("competition"), F.col("points_per_match")
     rated = teams.join(points, "team_name", "left").withColumns(
         {"rounds": matchdays, "points_per_match": round_half_even(F.col("points") / matchdays, 2)}
     )
-    extremes = rated.agg(record(lowest=F.min(level), highest=F.max(level))).scalar()
-    lowest, highest = F.col("extremes.lowest"), F.col("extremes.highest")
-    coefficient = HIGHEST_COEFFICIENT - F.try_divide(COEFFICIENT_SPAN * (level - lowest), highest - lowest)
-    return (
-        rated.withColumn("extremes", extremes).withColumn("club_coef", round_half_even(coefficient, 3)).drop("extremes")
-    )
+    stored = materialize_sized(rated, lowest=F.min(level), highest=F.max(level))
+    lowest, highest = stored.figures["lowest"] or 0.0, stored.figures["highest"] or 0.0
+    discount = F.try_divide(COEFFICIENT_SPAN * (level - lowest), F.lit(highest - lowest))
+    return stored._replace(rows=stored.rows.withColumn("club_coef", round_half_even(HIGHEST_COEFFICIENT - discount, 3)))
 
 
 def coefficient_table(rated: DataFrame) -> DataFrame:

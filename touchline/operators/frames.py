@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -70,19 +71,27 @@ def _row_bytes(frame: DataFrame) -> Column:
     return added([fixed, *(F.zeroifnull(F.octet_length(F.col(text).cast("STRING"))) for text in texts)])
 
 
-def materialize_for_join(frame: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """``materialize_measured`` with a join hint that follows the measured size; ``is_small`` says which it got.
+class Sized(NamedTuple):
+    """Materialised rows, whether they are small enough to broadcast, and other ``figures`` taken in the same pass."""
 
-    Spark's estimates know nothing of exploded or grouped rows, so they must decide neither for nor against.
-    """
-    is_small = sum_or_zero(_row_bytes(frame)) < BROADCAST_BYTES
-    stored, figures = materialize_measured(frame, is_small=is_small, **aggregates)
-    return stored.hint("broadcast" if figures["is_small"] else "merge"), figures
+    rows: DataFrame
+    is_small: bool
+    figures: dict
+
+    def for_join(self) -> DataFrame:
+        """The rows with a hint either way, because Spark's own estimates know nothing of exploded or grouped rows."""
+        return self.rows.hint("broadcast" if self.is_small else "merge")
+
+
+def materialize_sized(frame: DataFrame, /, **aggregates: Column) -> Sized:
+    """``materialize_measured`` that also measures the bytes."""
+    stored, figures = materialize_measured(frame, size=sum_or_zero(_row_bytes(frame)), **aggregates)
+    return Sized(stored, figures["size"] < BROADCAST_BYTES, figures)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Materialise a table that joins will broadcast if its real size allows, and otherwise shuffle."""
-    return materialize_for_join(frame)[0]
+    return materialize_sized(frame).for_join()
 
 
 def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:

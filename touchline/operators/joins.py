@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.frames import broadcast_if_small, materialize_for_join
+from touchline.operators.frames import broadcast_if_small, materialize_sized
 
 # The probes of one key that a single task of ``salted_join`` takes on.
 BLOCK_ROWS = 1024
@@ -44,11 +44,11 @@ def salted_join(probes: DataFrame, index: DataFrame, key: str, spread_by: str) -
     before it has the bytes to look skewed. So the probes of a key are dealt by ``spread_by`` into blocks of about
     ``BLOCK_ROWS``, and its index rows visit every block.
     """
-    probes, figures = materialize_for_join(probes)
-    if figures["is_small"]:
-        return index.join(probes, key)
-    sizes = probes.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_blocks"))
+    stored = materialize_sized(probes)
+    if stored.is_small:
+        return index.join(stored.for_join(), key)
+    sizes = stored.rows.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_blocks"))
     hot_keys, blocks = broadcast_if_small(sizes.where("_blocks > 1")), F.coalesce("_blocks", F.lit(1))
-    probes = probes.join(hot_keys, key, "left").withColumn("_salt", one_part(blocks, spread_by)).drop("_blocks")
-    index = index.join(hot_keys, key, "left").withColumn("_salt", every_part(blocks)).drop("_blocks")
-    return index.join(probes.hint("merge"), [key, "_salt"]).drop("_salt")
+    dealt = stored.rows.join(hot_keys, key, "left").withColumn("_salt", one_part(blocks, spread_by)).drop("_blocks")
+    visiting = index.join(hot_keys, key, "left").withColumn("_salt", every_part(blocks)).drop("_blocks")
+    return visiting.join(dealt.hint("merge"), [key, "_salt"]).drop("_salt")

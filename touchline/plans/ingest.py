@@ -83,7 +83,7 @@ def load_season_star(
 
 
 def _store_coefficients(season: Season, target: Store) -> DataFrame:
-    unrated = season.rated_clubs.where("points IS NULL").select("team_id", "team_name")
+    unrated = season.rated_clubs.rows.where("points IS NULL").select("team_id", "team_name")
     written = target.replace_together({"club_coefficients": season.coefficients, "unrated_clubs": unrated})
     report_examples("Clubs without points, all listed in unrated_clubs", written["unrated_clubs"])
     return written["club_coefficients"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.domain import EXPECTED_GOALS
 from touchline.operators.cleaning import ensure_columns
 from touchline.operators.clubs import coefficient_table, rate_clubs
-from touchline.operators.frames import broadcast_if_small, has_few_files, spread
+from touchline.operators.frames import Sized, has_few_files, materialize_sized, spread
 from touchline.operators.metrics import with_metrics
 from touchline.operators.scorecard import Scorecard
 from touchline.operators.scoring import SCORE_COLUMNS, scored_only, with_factors, with_scores, young_outfield
@@ -85,19 +85,19 @@ class Season:
         return Scorecard.load(self.table("scorecards"), CURRENT_SCORECARD)
 
     @cached_property
-    def rated_clubs(self) -> DataFrame:
-        """Every team, with a coefficient if it has points; materialised, and broadcast while it is small.
+    def rated_clubs(self) -> Sized:
+        """Every team, with a coefficient if it has points.
 
         Coefficients follow the current points, unless a table of them was passed to ``using``.
         """
         if "club_coefficients" not in self._tables:
-            return broadcast_if_small(rate_clubs(self.teams, self.table("team_points")))
-        return broadcast_if_small(self.teams.join(self.table("club_coefficients").drop("team_name"), "team_id", "left"))
+            return rate_clubs(self.teams, self.table("team_points"))
+        return materialize_sized(self.teams.join(self.table("club_coefficients").drop("team_name"), "team_id", "left"))
 
     @cached_property
     def coefficients(self) -> DataFrame:
         """The teams that have points, with their coefficient."""
-        return coefficient_table(self.rated_clubs)
+        return coefficient_table(self.rated_clubs.rows)
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -107,7 +107,7 @@ class Season:
     @cached_property
     def rated_metrics(self) -> DataFrame:
         """``metrics`` with ``club_coef``, which comes with the teams and so costs the facts no join of its own."""
-        teams = self.rated_clubs.select("team_id", "team_name", "competition", "club_coef")
+        teams = self.rated_clubs.for_join().select("team_id", "team_name", "competition", "club_coef")
         return with_metrics(star_join(self.facts, self.players, teams))
 
     @cached_property
