@@ -5,6 +5,7 @@ import random
 import unicodedata
 from datetime import datetime, timedelta
 from html import escape
+from itertools import cycle
 from pathlib import Path
 
 import pyarrow as pa
@@ -351,9 +352,11 @@ def _spoil_landed(landed: Tables, names: list[str], chance: random.Random) -> No
         search_page(result_row("§", "§"), result_row("", "")),
         hidden + search_page(result_row("Twin", "A"), result_row("Twin", "A")) + search_page(result_row("Second")),
     )
-    _spoil(pages, chance, http_status=(None, 429, 500) * 2, html=odd_pages * 2)
+    _spoil(pages, chance, http_status=(None, 429, 500) * 2)
+    searches = [page for page in pages if page["page_kind"] == "search"]
+    pages += [page | {"html": html, "fetched_at": day(6)} for page, html in zip(searches[::3], cycle(odd_pages))]
     offered = [pull["player"] for pull in pulls if pull["player"]]
-    rules = [("block", name, None) for name in names[:40:8] * 2]
+    rules = [("block", name, None) for name in names[10::7] * 2]
     rules += [("override", name, chance.choice(offered)) for name in [*names[20:26] * 2, "Not Stored", "Zuvo"]]
     rules += [("override", names[27], "Not Offered"), ("override", names[28], None)]
     rules += [("alias", name, chance.choice([*names[:5], None])) for name in names[30:40] * 2]

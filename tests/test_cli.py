@@ -31,9 +31,8 @@ def test_a_sql_file_runs_with_parameters(sample_dir, tmp_path, capsys):
 
 
 def test_a_stream_takes_its_pace(sample_dir, tmp_path):
-    assert cli.main(
-        ["stream_fetch_health", "--data", sample_dir, "--out", str(tmp_path), "--files-per-batch", "1"]
-    ) == 0
+    stores = ["--data", sample_dir, "--out", str(tmp_path)]
+    assert cli.main(["stream_fetch_health", *stores, "--files-per-batch", "1"]) == 0
 
 
 def test_the_gate_exits_with_an_error_only_for_blocking_rules(store_of, odd_dir, tmp_path):
@@ -41,9 +40,8 @@ def test_the_gate_exits_with_an_error_only_for_blocking_rules(store_of, odd_dir,
     season["fact_stats"][0]["matches_played"] = 39
     assert cli.main(["quality_gate", "--data", store_of(**season)]) == 0
     assert cli.main(["quality_gate", "--data", odd_dir]) == cli.EXIT_BLOCKED
-    assert cli.main(
-        ["refresh_and_publish", "--data", odd_dir, "--out", str(tmp_path), "--skip-refresh"]
-    ) == cli.EXIT_BLOCKED
+    stores = ["--data", odd_dir, "--out", str(tmp_path)]
+    assert cli.main(["refresh_and_publish", *stores, "--skip-refresh"]) == cli.EXIT_BLOCKED
 
 
 def test_a_missing_table_is_reported_without_a_trace(tmp_path, reported):

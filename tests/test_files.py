@@ -85,9 +85,8 @@ def test_an_export_needs_the_score_view(spark, tmp_path):
 def test_the_backtest_reads_a_prior_season_file_and_warns_of_a_small_panel(spark, odd_dir, tmp_path, reported):
     flat = rows_of(ingest.merge_prior_season(spark, odd_dir, str(tmp_path), leagues=["FRA-Ligue 1"]))
     file = Store(spark, str(tmp_path)).path("prior_season")
-    overall = (
-        backtest.season_backtest(spark, odd_dir, str(tmp_path), prior_season_file=file).where("scope = 'ALL'").first()
-    )
+    summary = backtest.season_backtest(spark, odd_dir, str(tmp_path), prior_season_file=file)
+    overall = summary.where("scope = 'ALL'").first()
     assert {row["competition"] for row in flat} == {"FRA-Ligue 1"}
     assert len(csv_rows(parts(spark, tmp_path, "backtest_panel"))) == overall.panel_rows
     assert overall.small_sample

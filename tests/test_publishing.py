@@ -8,7 +8,10 @@ from tests.brute_force import site
 from tests.support import made_up
 from tests.support.compare import by, sql_rows
 from touchline.errors import MissingTableError
+from touchline.operators import quality
+from touchline.operators.frames import local_frame
 from touchline.plans import audits, audits_sql, enrichment_sql, exports_sql, ingest_sql, publishing, scores_sql
+from touchline.plans.season import Season
 from touchline.plans.shared_sql import over_tables
 from touchline.sources.store import Store
 
@@ -43,6 +46,18 @@ def test_each_planted_defect_fails_its_own_rule(spark, store_of):
     assert failed_rules(spark, store_of(**season)) == dict.fromkeys(once, 1) | {"xg_coverage": len(uncovered)}
 
 
+def test_rules_on_computed_values_would_catch_a_broken_formula(spark, store_of):
+    season = Season.at(spark, store_of(**made_up.sound_season()))
+    coefficients = local_frame(spark, [(1, 0.7), (2, 1.15), (3, 1.16), (4, None)], "team_id BIGINT, club_coef DOUBLE")
+    scored = local_frame(
+        spark,
+        [(1, 10.0, 11.5, 1.0, 0.9), (2, 10.1, 5.0, 0.8, 0.9), (3, 4.0, 4.7, 1.1, 1.1), (4, 4.0, 4.0, 1.1, 0.9)],
+        "stat_id BIGINT, raw_score DOUBLE, score DOUBLE, club_coef DOUBLE, club_factor DOUBLE",
+    )
+    found = quality.violations(season.facts, season.players, season.teams, coefficients, scored)
+    assert sorted(found.collect()) == [("coef_range", 3), ("factor_side", 4), ("raw_range", 2), ("score_band", 3)]
+
+
 def test_accuracies_bunched_at_zero_fail_the_gate(spark, store_of):
     season = made_up.sound_season()
     for fact in season["fact_stats"]:

@@ -29,6 +29,26 @@ def test_every_job_has_a_test():
     assert set(JOBS) - set(EXPECTED) == JUDGED_BY_THEIR_LAWS
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "outcomes"),
+    [
+        ("diagnose_missing_photos", "outcome", 7),
+        ("enrich_cascade", "stage", 4),
+        ("enrich_name_and_club", "outcome", 4),
+        ("enrich_overrides", "status", 3),
+        ("link_name_and_club", "band", 3),
+        ("link_player_profiles", "flag", 3),
+        ("quality_violations", "rule", 11),
+        ("resolve_player_photos", "status", 5),
+        ("resolve_requests", "match_kind", 3),
+        ("score_drift", "cause", 2),
+        ("season_load_report", "outcome", 5),
+    ],
+)
+def test_the_odd_season_reaches_every_outcome(odd_dir, job, column, outcomes):
+    assert len({row[column] for row in EXPECTED[job](odd_dir)}) >= outcomes
+
+
 @pytest.mark.parametrize("season", ["odd_dir", "sample_dir"])
 @pytest.mark.parametrize("job", EXPECTED)
 def test_result(spark, request, job, season):

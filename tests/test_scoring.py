@@ -118,9 +118,8 @@ def test_the_leaderboard_file_gives_the_leaderboard(spark, odd_dir):
 
 def test_estimated_caps_are_within_half_a_percent_of_the_rank(spark, larger_dir):
     query = f"SELECT term_id, list(metric_value) AS readings FROM ({scores_sql.SCORE_CONTRIBUTIONS}) GROUP BY 1"
-    terms, estimates = by(sql_rows(larger_dir, query), "term_id"), rows_of(
-        scores.calibrate_caps_approx(spark, larger_dir)
-    )
+    terms = by(sql_rows(larger_dir, query), "term_id")
+    estimates = rows_of(scores.calibrate_caps_approx(spark, larger_dir))
     assert len(estimates) == len(STANDARD.tuned().terms)
     for estimate in estimates:
         values = sorted(terms[estimate["term_id"]]["readings"])

@@ -81,9 +81,8 @@ def test_summary_and_stability_describe_the_same_clusters(spark, odd_dir):
         means = [value for column, value in summary[label].items() if column.startswith("mean_")]
         assert summary[label]["members"] == len(rows)
         assert means == pytest.approx(dense_styles.matrix(rows, dense_styles.FEATURES).mean(axis=0))
-        assert summary[label]["first_names"] == ", ".join(
-            [row["player_name"] for row in rows if row["player_name"]][:8]
-        )
+        names = [row["player_name"] for row in rows if row["player_name"]]
+        assert summary[label]["first_names"] == ", ".join(names[:8])
 
     stability = by(styles.cluster_stability(spark, odd_dir, reseeds=2, resamples=3), "stat_id")
     assert stability.keys() == clustered.keys()
@@ -127,9 +126,8 @@ def test_the_narrow_search_finds_nine_in_ten_true_neighbours(spark, request, sea
         cosines = {row["stat_id"]: cosine for row, cosine in index.nearest(probe, len(rows))}
         pairs = by(found[probe["stat_id"]], "neighbour_stat_id")
         assert [pair["neighbour_rank"] for pair in pairs.values()] == list(range(1, 21))
-        assert [pair["cosine"] for pair in pairs.values()] == pytest.approx(
-            sorted(map(cosines.get, pairs), reverse=True)
-        )
+        true_cosines = sorted(map(cosines.get, pairs), reverse=True)
+        assert [pair["cosine"] for pair in pairs.values()] == pytest.approx(true_cosines)
         good += [cosines[other] >= list(cosines.values())[19] - 1e-12 for other in pairs]
     assert np.mean(good) >= 0.9
 
