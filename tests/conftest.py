@@ -2,6 +2,7 @@
 
 import logging
 import os
+import threading
 from collections.abc import Callable, Iterator
 
 import pytest
@@ -11,10 +12,13 @@ from tests.support import made_up
 from touchline.operators import frames
 from touchline.session import build_session
 
+LOSSES = 30
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    settings = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
+    checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
+    settings = {"spark.checkpoint.dir": checkpoints, "spark.stage.maxConsecutiveAttempts": str(2 * LOSSES)}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
@@ -67,6 +71,23 @@ def as_if_large(configure, monkeypatch) -> None:
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
 
 
+@pytest.fixture
+def losing_executors(spark) -> Iterator[None]:
+    """Forget every shuffle output again and again, as Spark does when it loses the executor that held them."""
+    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose() -> None:
+        for _ in range(LOSSES):
+            if not finished.wait(0.2):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture
 def reported(caplog) -> pytest.LogCaptureFixture:
     """What the jobs log about their run."""

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.support import made_up
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.expected import EXPECTED
 from touchline.jobs import JOBS
 from touchline.schemas import TABLES
@@ -64,6 +64,13 @@ def test_result_without_broadcasts(spark, odd_dir, job):
     assert_same_rows(JOBS[job](spark, odd_dir), EXPECTED[job](odd_dir))
 
 
+@pytest.mark.usefixtures("as_if_large", "losing_executors")
+def test_ids_and_counts_survive_lost_executors(spark, odd_dir, reported):
+    loaded = rows_of(JOBS["load_season_star"](spark, odd_dir))
+    assert_same_rows(loaded, EXPECTED["load_season_star"](odd_dir))
+    assert f"fact_stats={len(loaded)}" in reported.text
+
+
 @pytest.fixture
 def empty_dir(store_of):
     return store_of(**{name: [] for name in TABLES} | {"scorecards": made_up.scorecards()})

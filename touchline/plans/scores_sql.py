@@ -57,21 +57,35 @@ JOIN fact_stats f USING (stat_id)
 LEFT JOIN (SELECT team_id, club_coef AS coef FROM ({CLUB_COEFFICIENTS})) USING (team_id)
 WHERE age <= 20 AND position <> 'GK'"""
 
-METRIC_VALUE = """
-CASE metric WHEN 'goals_p90' THEN goals_p90 WHEN 'assists_p90' THEN assists_p90 WHEN 'shots_p90' THEN shots_p90
-            WHEN 'tackles_p90' THEN tackles_p90 WHEN 'interceptions_p90' THEN interceptions_p90
-            WHEN 'fouls_drawn_p90' THEN fouls_drawn_p90 WHEN 'fouls_committed_p90' THEN fouls_committed_p90
-            WHEN 'crosses_p90' THEN crosses_p90 WHEN 'xg_p90' THEN xg_p90 WHEN 'xa_p90' THEN xa_p90
-            WHEN 'np_goals_p90' THEN np_goals_p90 WHEN 'npxg_p90' THEN npxg_p90
-            WHEN 'attack_p90' THEN goals_p90 + assists_p90 WHEN 'shot_accuracy' THEN coalesce(shot_accuracy, 0.35e0)
-            WHEN 'min_pct' THEN min_pct WHEN 'ppm' THEN ppm WHEN 'age_bonus' THEN age_bonus END"""
+_COLUMN_METRICS = (
+    "goals_p90",
+    "assists_p90",
+    "shots_p90",
+    "tackles_p90",
+    "interceptions_p90",
+    "fouls_drawn_p90",
+    "fouls_committed_p90",
+    "crosses_p90",
+    "xg_p90",
+    "xa_p90",
+    "np_goals_p90",
+    "npxg_p90",
+    "min_pct",
+    "ppm",
+    "age_bonus",
+)
+_KNOWN_METRICS = (*_COLUMN_METRICS, "attack_p90", "shot_accuracy")
+
+METRIC_VALUE = f"""
+CASE metric WHEN 'attack_p90' THEN goals_p90 + assists_p90 WHEN 'shot_accuracy' THEN coalesce(shot_accuracy, 0.35e0)
+            {" ".join(f"WHEN '{metric}' THEN {metric}" for metric in _COLUMN_METRICS)} END"""
 
 
 def term_points(null_earns_cap: bool = False) -> str:
     """The points of one scorecard term, given ``metric_value``."""
     capped = "least(metric_value, cap)" if null_earns_cap else "if(metric_value > cap, cap, metric_value)"
     return f"""
-    CASE WHEN cap = 0 THEN NULL
+    CASE WHEN cap = 0 OR metric NOT IN {_KNOWN_METRICS} THEN NULL
          WHEN metric = 'age_bonus' THEN metric_value * weight * 10 / 2
          WHEN cap IS NULL THEN metric_value * 10 * weight
          ELSE {capped} / cap * 10 * weight END"""
