@@ -76,11 +76,15 @@ def assert_few_good_matches_are_missed(spark, data_dir: str, exact: dict) -> Non
 
 
 @pytest.mark.usefixtures("tiny_tiles")
-def test_likely_rows_on_odd_names(spark, odd_dir):
+def test_the_approximate_search_on_odd_names(spark, odd_dir):
     assert_few_good_matches_are_missed(spark, odd_dir, by(provider.link_name_and_club(odd_dir), "player_id"))
 
 
-def test_likely_rows_owe_their_recall_to_the_keys(spark, larger_dir, monkeypatch):
+def test_the_approximate_search_owes_its_recall_to_the_keys(spark, larger_dir, monkeypatch):
     exact = by(enrichment.link_name_and_club(spark, larger_dir), "player_id")
     monkeypatch.setattr(best_match, "ROWS_PER_BUCKET", 2)
     assert_few_good_matches_are_missed(spark, larger_dir, exact)
+
+
+def test_an_approximate_cascade_is_exact_while_all_rows_share_a_bucket(spark, odd_dir):
+    assert_same_rows(enrichment.enrich_cascade(spark, odd_dir, approximate=True), provider.enrich_cascade(odd_dir))

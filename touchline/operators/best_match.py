@@ -1,12 +1,12 @@
 """Each player's closest provider row: 0.7 * name ratio + 0.3 * partial club ratio, on folded text.
 
-Both searches work on *probes*, the distinct folded (``name``, ``club``) of the players, and compare them with provider
+The search works on *probes*, the distinct folded (``name``, ``club``) of the players, and compares them with provider
 rows in *tiles* of bounded size, from which only the winners leave.
 
-``closest_rows`` is exact. A similarity join settles every probe whose name has a near twin at a like club. There is no
+In the exact search, a similarity join settles every probe whose name has a near twin at a like club. There is no
 threshold, so for the others no key can rule a row out, and they visit all provider rows: that step grows with
-unsettled probes times provider rows. ``likely_rows`` avoids it by visiting only the rows that share a key with the
-probe, and may miss a weak best match.
+unsettled probes times provider rows. The approximate search avoids it. A probe visits only the rows that share a word
+of its name or, at a like club, the start or the end of one, and may miss a weak best match.
 """
 
 import math
@@ -38,7 +38,7 @@ FEW_PLAYERS = 4096
 TILE_PROBES = 1024
 TILE_CANDIDATES = 16384
 TILES_PER_TASK = 64
-# Provider rows per bucket of ``likely_rows``. Each row has about six keys, so a bucket holds about six times this.
+# Provider rows per bucket of the approximate search. A row has about six keys, so a bucket holds six times this.
 ROWS_PER_BUCKET = 256
 
 
@@ -122,26 +122,6 @@ def _exact_winners(sides: _Sides) -> DataFrame:
     return near.where("settled").drop("settled").unionByName(_among_all_rows(unsettled, figures["unsettled"], sides))
 
 
-def _with_winners(players: DataFrame, winners: DataFrame) -> DataFrame:
-    # As a field of a struct, a null club equals a null club.
-    probe = F.struct("name", "club")
-    winners = winners.where("match_score > 0").select(probe.alias("probe"), "row_id", "match_score")
-    matched = lookup(players.withColumn("probe", probe), winners, "probe", spread_by="player_id")
-    return matched.drop("probe", "name", "club")
-
-
-def closest_rows(players: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Each (``player_id``, ``player_name``, ``team_name``) with ``match_score``, ``band`` and its best snapshot row.
-
-    Ties go to the lowest ``row_id``. If nothing scores above 0, the snapshot's columns are null and the score is 0.
-    """
-    sides = _fold_sides(players, snapshot)
-    matched = _with_winners(sides.players, _exact_winners(sides)).fillna(0, ["match_score"])
-    linked = lookup(matched, sides.candidates.drop("match", "match_club"), "row_id", spread_by="player_id")
-    bands = {band: F.col("match_score") >= lowest for band, lowest in BANDS.items()}
-    return linked.withColumn("band", first_label(bands))
-
-
 def _in_buckets(rows: DataFrame, name: str, club: str, buckets: int) -> DataFrame:
     """Repeat each row for each word of its name, and for either end of a word with its club's longest word."""
 
@@ -159,13 +139,8 @@ def _in_buckets(rows: DataFrame, name: str, club: str, buckets: int) -> DataFram
     )
 
 
-def likely_rows(players: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Each player with ``row_id`` and true ``match_score`` of the best row among those that look related, or nulls.
-
-    Related rows share a word of the name or, at a like club, the start or the end of one. Keys are hashed into
-    buckets so that rare ones share a tile and a common one fills many. All related rows are compared.
-    """
-    sides = _fold_sides(players, snapshot.select("row_id", "player", "team"))
+def _likely_winners(sides: _Sides) -> DataFrame:
+    """Keys are hashed into buckets, so that rare ones share a tile and a common one fills many."""
     buckets = sides.candidate_count // ROWS_PER_BUCKET + 1
     probes = _in_buckets(sides.probes, "name", "club", buckets).withColumn("floor", F.lit(0.0))
     candidates = _in_buckets(sides.candidates, "match", "match_club", buckets)
@@ -178,5 +153,24 @@ def likely_rows(players: DataFrame, snapshot: DataFrame) -> DataFrame:
     tiles = F.col("probe_parts") * F.col("candidate_parts")
     layout = materialize_sized(layout.where(tiles > 0), tiles=sum_or_zero(tiles))
     probes, candidates = (side.join(layout.for_join(), "bucket") for side in (probes, candidates))
-    winners = _search_tiles(probes, candidates, layout.figures["tiles"])
-    return _with_winners(sides.players, winners)
+    return _search_tiles(probes, candidates, layout.figures["tiles"])
+
+
+def _with_winners(players: DataFrame, winners: DataFrame) -> DataFrame:
+    # As a field of a struct, a null club equals a null club.
+    probe = F.struct("name", "club")
+    winners = winners.where("match_score > 0").select(probe.alias("probe"), "row_id", "match_score")
+    matched = lookup(players.withColumn("probe", probe), winners, "probe", spread_by="player_id")
+    return matched.drop("probe", "name", "club")
+
+
+def closest_rows(players: DataFrame, snapshot: DataFrame, approximate: bool = False) -> DataFrame:
+    """Each (``player_id``, ``player_name``, ``team_name``) with ``match_score``, ``band`` and its best snapshot row.
+
+    Ties go to the lowest ``row_id``. If nothing scores above 0, the score and the snapshot's columns are null.
+    """
+    sides = _fold_sides(players, snapshot)
+    matched = _with_winners(sides.players, _likely_winners(sides) if approximate else _exact_winners(sides))
+    linked = lookup(matched, sides.candidates.drop("match", "match_club"), "row_id", spread_by="player_id")
+    bands = {band: F.zeroifnull("match_score") >= lowest for band, lowest in BANDS.items()}
+    return linked.withColumn("band", first_label(bands))

@@ -69,12 +69,14 @@ def unlinked_players(facts: DataFrame, players: DataFrame, teams: DataFrame) ->
     return lacking.join(teams, "team_id").select("player_id", "player_name", "team_name")
 
 
-def match_name_and_club(unlinked: DataFrame, snapshot: DataFrame, name_rules: DataFrame) -> DataFrame:
+def match_name_and_club(
+    unlinked: DataFrame, snapshot: DataFrame, name_rules: DataFrame, approximate: bool = False
+) -> DataFrame:
     """The link columns and an ``outcome`` for each unlinked player. Blocked names are not even searched."""
     blocks = latest_rules(name_rules, "block").select("player_name", F.lit(True).alias("blocked"))
     flagged = lookup(unlinked, blocks, "player_name", spread_by="player_id")
     searched = flagged.withColumn("player_name", F.when(F.isnull("blocked"), F.col("player_name")))
-    closest = closest_rows(searched, snapshot).withColumnRenamed("row_id", "source_row_id")
+    closest = closest_rows(searched, snapshot, approximate).withColumnRenamed("row_id", "source_row_id")
     outcome = first_label({"blocked": F.col("blocked"), "no_candidate": F.isnull("source_row_id")}, otherwise="linked")
     return closest.select(*LINK_COLUMNS, outcome.alias("outcome"))
 
@@ -108,7 +110,12 @@ class Cascade(NamedTuple):
 
 
 def link_cascade(
-    facts: DataFrame, players: DataFrame, teams: DataFrame, snapshot: DataFrame, name_rules: DataFrame
+    facts: DataFrame,
+    players: DataFrame,
+    teams: DataFrame,
+    snapshot: DataFrame,
+    name_rules: DataFrame,
+    approximate: bool = False,
 ) -> Cascade:
     """Exact names, then name and club for those who still or newly lack expected goals, then the overrides."""
     snapshot = materialize(snapshot)
@@ -119,9 +126,8 @@ def link_cascade(
         lambda: materialize_measured(pairs, overrides=F.count_if(F.col("status") != "applied")),
     )
     remaining = unlinked_players(apply_links(facts, exact), players, teams)
-    similar, blocked = materialize_measured(
-        match_name_and_club(remaining, snapshot, name_rules), players=F.count_if(F.col("outcome") == "blocked")
-    )
+    similar = match_name_and_club(remaining, snapshot, name_rules, approximate)
+    similar, blocked = materialize_measured(similar, players=F.count_if(F.col("outcome") == "blocked"))
     offers = union_of(
         as_links(matches).withColumns({"stage": F.lit(stage), "precedence": F.lit(STAGES.index(stage))})
         for stage, matches in zip(STAGES, (exact, similar, overrides), strict=True)

@@ -98,12 +98,14 @@ def lookup_players(spark: SparkSession, data_dir: str, *, names: Sequence[str] =
     return audits.statistics_of(wanted, season.players, season.facts)
 
 
-def player_crosswalk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def player_crosswalk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, approximate: bool = False
+) -> DataFrame:
     """Store each player's provider row, profile and row of last season in one table."""
     season = Season.at(spark, data_dir)
     links = side_by_side(
         spark,
-        lambda: cascade_of(season).links,
+        lambda: cascade_of(season, approximate).links,
         lambda: materialize(profile_links_of(season)),
         lambda: materialize(season_links_of(season)),
     )

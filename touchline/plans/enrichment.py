@@ -1,4 +1,8 @@
-"""Jobs that link stored players to the expected-goals provider and update their facts."""
+"""Jobs that link stored players to the expected-goals provider and update their facts.
+
+With ``approximate``, a player is only compared with the provider rows that look related. Use it when so many players
+lack expected goals that checking each against every row would take too long.
+"""
 
 from collections.abc import Sequence
 
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from touchline.domain import EXPECTED_GOALS
 from touchline.functions.expressions import sum_or_zero
 from touchline.operators import enrichment
-from touchline.operators.best_match import BANDS, closest_rows, likely_rows
+from touchline.operators.best_match import BANDS, closest_rows
 from touchline.operators.frames import materialize, materialize_measured
 from touchline.operators.landed import current_totals
 from touchline.plans.season import Season
@@ -66,7 +70,7 @@ def link_name_and_club(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the closest provider row for each regular without expected goals, and grade how likely it is theirs."""
     season = Season.at(spark, data_dir)
     links = closest_rows(_unlinked(season), _snapshot(season, details=()))
-    links, bands = materialize_measured(links, **count_each("band", BANDS))
+    links, bands = materialize_measured(links.fillna(0, ["match_score"]), **count_each("band", BANDS))
     report("Players without expected goals", bands)
     return links.selectExpr(
         "player_id",
@@ -83,15 +87,17 @@ def link_name_and_club(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_name_and_club_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a provider row for each regular without expected goals, comparing only rows that look related."""
     season = Season.at(spark, data_dir)
-    proposals = likely_rows(_unlinked(season), _snapshot(season, details=()))
+    proposals = closest_rows(_unlinked(season), _snapshot(season, details=()), approximate=True)
     return proposals.select("player_id", "player_name", "row_id", "match_score")
 
 
-def enrich_name_and_club(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def enrich_name_and_club(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, approximate: bool = False
+) -> DataFrame:
     """Fill missing expected goals from each player's closest provider row, however distant, unless blocked."""
     season = Season.at(spark, data_dir)
     matches, outcomes = materialize_measured(
-        enrichment.match_name_and_club(_unlinked(season), _snapshot(season), season.table("name_rules")),
+        enrichment.match_name_and_club(_unlinked(season), _snapshot(season), season.table("name_rules"), approximate),
         **count_each("outcome", ("linked", "blocked", "no_candidate")),
     )
     report("Players without expected goals", outcomes)
@@ -110,16 +116,18 @@ def enrich_overrides(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
-def cascade_of(season: Season) -> enrichment.Cascade:
+def cascade_of(season: Season, approximate: bool) -> enrichment.Cascade:
     """All three ways of linking, run on a stored season."""
     rules = season.table("name_rules")
-    return enrichment.link_cascade(season.facts, season.players, season.teams, _snapshot(season), rules)
+    return enrichment.link_cascade(season.facts, season.players, season.teams, _snapshot(season), rules, approximate)
 
 
-def enrich_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def enrich_cascade(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, approximate: bool = False
+) -> DataFrame:
     """Enrich by exact names, then by name and club, then by the overrides, and store the facts once."""
     season = Season.at(spark, data_dir)
-    cascade = cascade_of(season)
+    cascade = cascade_of(season, approximate)
     per_stage = count_each("stage", enrichment.STAGES)
     updated, _ = _update_facts(season, cascade.links, Store.for_output(spark, out_dir), **per_stage)
     report("Not linked", {"blocked_players": cascade.blocked_players, "missed_overrides": cascade.missed_overrides})
@@ -139,7 +147,7 @@ def club_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.coverage_by_club(season.facts, season.players, season.teams, links)
 
 
-def contested_provider_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def contested_provider_rows(spark: SparkSession, data_dir: str, *, approximate: bool = False) -> DataFrame:
     """List the players to whom the cascade would give the same provider row, which is where names need blocking."""
     season = Season.at(spark, data_dir)
-    return enrichment.contested_links(cascade_of(season).links, season.facts, season.players)
+    return enrichment.contested_links(cascade_of(season, approximate).links, season.facts, season.players)
