@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.expected import EXPECTED
+from tests.support.expected import BY_BRUTE_FORCE, BY_SQL, EXPECTED
 from touchline.jobs import JOBS
 from touchline.schemas import TABLES
 
@@ -49,11 +49,19 @@ def test_the_odd_season_reaches_every_outcome(odd_dir, job, column, outcomes):
     assert len({row[column] for row in EXPECTED[job](odd_dir)}) >= outcomes
 
 
-@pytest.mark.parametrize("season", ["odd_dir", "sample_dir"])
 @pytest.mark.parametrize("job", EXPECTED)
-def test_result(spark, request, job, season):
-    data_dir = request.getfixturevalue(season)
-    assert_same_rows(JOBS[job](spark, data_dir), EXPECTED[job](data_dir))
+def test_result_on_the_odd_season(spark, odd_dir, job):
+    assert_same_rows(JOBS[job](spark, odd_dir), EXPECTED[job](odd_dir))
+
+
+@pytest.mark.parametrize("job", BY_SQL)
+def test_result_against_sql_on_the_larger_sample(spark, larger_dir, job):
+    assert_same_rows(JOBS[job](spark, larger_dir), BY_SQL[job](larger_dir))
+
+
+@pytest.mark.parametrize("job", BY_BRUTE_FORCE)
+def test_result_against_brute_force_on_the_sample(spark, sample_dir, job):
+    assert_same_rows(JOBS[job](spark, sample_dir), BY_BRUTE_FORCE[job](sample_dir))
 
 
 @pytest.mark.usefixtures("as_if_large")
