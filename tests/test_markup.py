@@ -3,10 +3,11 @@
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.brute_force import site
 from tests.support.made_up import result_row, search_page
-from touchline.functions.markup import read_profile_page, read_search_page
+from touchline.functions.markup import read_profile_page, read_search_page, search_results
 
 
 def test_cells_of_nested_tables_count_in_document_order():
@@ -114,3 +115,9 @@ def test_broken_markup_never_raises(markup):
     found = read_search_page(page)
     assert len(found["candidates"]) <= found["result_rows"]
     assert read_profile_page(page) is None
+
+
+def test_a_page_that_is_not_valid_utf8_is_still_read(spark):
+    page = search_page(result_row("Kavo Tén")).encode("cp1252")
+    found = spark.range(1).select(search_results(F.lit(page).cast("STRING")).alias("found")).first().found
+    assert found.candidates[0].site_name == "Kavo T\N{REPLACEMENT CHARACTER}n"

@@ -17,7 +17,7 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def map_texts(function: Callable[[str], object], result_type: DataType, text: Column | str) -> Column:
-    """Apply ``function`` once to each distinct text of a batch. Nulls stay null."""
+    """Apply ``function`` once to each distinct text of a batch. Nulls stay null, and invalid bytes are replaced."""
     arrow_type = to_arrow_type(result_type)
 
     def apply(texts: pa.Array) -> pa.Array:
@@ -25,4 +25,4 @@ def map_texts(function: Callable[[str], object], result_type: DataType, text: Co
         return pa.array([function(value) for value in encoded.dictionary.to_pylist()], arrow_type).take(encoded.indices)
 
     apply.__name__ = function.__name__
-    return F.arrow_udf(apply, result_type)(text)
+    return F.arrow_udf(apply, result_type)(F.make_valid_utf8(text))

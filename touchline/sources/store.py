@@ -127,9 +127,9 @@ class Store:
             return self._write(rows, path)
 
     def replace_together(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write related tables side by side. None becomes current unless all were written."""
+        """Write related tables side by side. Once all are written, they become current in the given order."""
         with ExitStack() as versions:
-            paths = {name: versions.enter_context(self.new_version(name)) for name in tables}
+            paths = {name: versions.enter_context(self.new_version(name)) for name in reversed(tables)}
             writes = [partial(self._write, rows, paths[name]) for name, rows in tables.items()]
             return dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
 
