@@ -2,13 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import dense_styles, seasons
 from tests.support.compare import assert_same_rows, by, rows_of
 from touchline.operators.backtest import next_share_model
 from touchline.operators.frames import local_frame
 from touchline.operators.statistics import rank_correlation
-from touchline.operators.style_space import AXES, FEATURES, fit_space, place
+from touchline.operators.style_space import AXES, FEATURES, fit_space, is_complete, place
 from touchline.operators.styles import place_in_role_groups
 
 
@@ -61,6 +62,11 @@ def test_components_are_uncorrelated_and_ignore_a_constant_feature(spark):
     assert covariance == pytest.approx(np.diag(space.explained_shares) * (len(FEATURES) - 1))
 
 
+def test_an_infinite_feature_counts_as_missing(spark):
+    rows = features(spark, 3).withColumn("ppm", F.expr("array(double('inf'), NULL, 1.5D)[stat_id]"))
+    assert [row.ppm for row in rows.where(is_complete()).collect()] == [1.5]
+
+
 def test_two_rows_span_no_space(spark):
     assert fit_space(features(spark, 2)).loading_rows() == []
 

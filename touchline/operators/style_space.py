@@ -34,6 +34,8 @@ AXES = ("pc1", "pc2", "pc3")
 
 _PAIRS = list(combinations_with_replacement(FEATURES, 2))
 _MAX_GROUPS = 1000
+# A value whose square is not finite would spoil the moments for every row, so it counts as missing.
+_LARGEST_FEATURE = 1e140
 _SPACE_TYPE = "STRUCT<means ARRAY<DOUBLE>, deviations ARRAY<DOUBLE>, loadings ARRAY<ARRAY<DOUBLE>>>"
 
 
@@ -93,7 +95,7 @@ def _oriented(vector: np.ndarray) -> np.ndarray:
 
 def is_complete() -> Column:
     """Whether the row has all eight features."""
-    return all_of(map(F.isnotnull, FEATURES))
+    return all_of(F.abs(feature) < _LARGEST_FEATURE for feature in FEATURES)
 
 
 def style_population(metrics: DataFrame) -> DataFrame:
