@@ -1,5 +1,7 @@
 """The maintained tables must not depend on how files are batched, in what order they land, or on restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -45,3 +47,30 @@ def test_shuffled_batches_and_a_crash_give_the_same_table(spark, store_of, odd_d
         patch.setattr(Store, "upsert", upsert_and_crash)
         run()
     assert_same_rows(run(), EXPECTED[job](odd_dir))
+
+
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    store, pages = Store(spark, str(tmp_path)), made_up.sound_season()["site_pages"]
+
+    def land(name: str, rows: list[dict]) -> None:
+        made_up.write_rows(tmp_path / "site_pages.parquet" / f".{name}", "site_pages", rows)
+        (tmp_path / "site_pages.parquet" / f".{name}").rename(tmp_path / "site_pages.parquet" / name)
+
+    def wait_for(fetches: int) -> None:
+        deadline = time.monotonic() + 120
+        while not store.has("fetch_health") or store.read("fetch_health").agg({"fetches": "sum"}).first()[0] != fetches:
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    land("first.parquet", pages[:10])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(JOBS["stream_fetch_health"], spark, store.root, store.root, pace=Pace(poll_seconds=1))
+        try:
+            wait_for(10)
+            land("second.parquet", pages[10:])
+            wait_for(len(pages))
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().agg({"fetches": "sum"}).first()[0] == len(pages)

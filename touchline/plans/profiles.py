@@ -8,6 +8,7 @@ from touchline.operators.cleaning import ensure_columns
 from touchline.operators.frames import materialize, materialize_measured
 from touchline.plans.season import Season
 from touchline.reporting import count_each, report
+from touchline.session import side_by_side
 from touchline.sources.photo_folder import list_photo_folder, read_portraits, saving_photos
 from touchline.sources.store import Store
 from touchline.sources.text_files import export_csv
@@ -66,13 +67,14 @@ def best_search_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_player_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Link each young player to a profile; export all links, and the doubtful ones as a queue to check by hand."""
-    links, flags = materialize_measured(
-        profile_links_of(Season.at(spark, data_dir)), **count_each("flag", profiles.FLAGS)
-    )
+    season, target = Season.at(spark, data_dir), Store.for_output(spark, out_dir)
+    links, flags = materialize_measured(profile_links_of(season), **count_each("flag", profiles.FLAGS))
     report("Profile links", flags)
-    target = Store.for_output(spark, out_dir)
-    export_csv(target, "profile_links", links)
-    export_csv(target, REVIEW_QUEUE, profiles.review_queue(links))
+    side_by_side(
+        spark,
+        lambda: export_csv(target, "profile_links", links),
+        lambda: export_csv(target, REVIEW_QUEUE, profiles.review_queue(links)),
+    )
     return links
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.populations import is_regular
-from touchline.operators.frames import local_frame, materialize
+from touchline.operators.frames import local_frame, materialize_measured
 from touchline.operators.landed import merge_families
 from touchline.operators.photos import download_list
 from touchline.operators.repair import repair
@@ -29,7 +29,7 @@ from touchline.plans.profiles import find_portraits
 from touchline.plans.scores import register_score_view
 from touchline.plans.season import SCORING_TABLES, Season
 from touchline.plans.showcase import write_player_cards
-from touchline.reporting import Tally, log
+from touchline.reporting import log
 from touchline.session import side_by_side
 from touchline.sources.store import Store
 from touchline.sources.text_files import export_csv, write_csv
@@ -59,10 +59,9 @@ def with_retries(stage: Callable[[], Result], retries: int, delay_seconds: float
 
 def _score_and_check(season: Season) -> tuple[DataFrame, dict[str, int]]:
     """Materialise and register the score view. Return it with its number of rows and of blocking rules that fail."""
-    tally = Tally(season.scores.select(*SCORE_COLUMNS, "club_factor"), scores=F.count("*"))
-    scores = materialize(tally.rows)
+    scores, counts = materialize_measured(season.scores.select(*SCORE_COLUMNS, "club_factor"), scores=F.count("*"))
     failures = blocking_failures(gate_of(season, scored_only(scores)))
-    return register_score_view(scores.drop("club_factor")), {**tally.figures, "gate": len(failures)}
+    return register_score_view(scores.drop("club_factor")), counts | {"gate": len(failures)}
 
 
 def _refresh(season: Season, target: Store, delay_seconds: float) -> dict[str, int]:
@@ -79,6 +78,25 @@ def _refresh(season: Season, target: Store, delay_seconds: float) -> dict[str, i
     return dict(zip(stages, side_by_side(target.spark, *attempts), strict=True))
 
 
+def _publish(season: Season, scores: DataFrame, release: str, delay_seconds: float) -> dict[str, int]:
+    """Write the three exports of a release. Each attempt at the photos lists the landed pages anew."""
+
+    def photos() -> int:
+        sources, statuses = with_retries(
+            lambda: find_portraits(Season(season.store), scored_only(scores)), PHOTO_RETRIES, delay_seconds
+        )
+        write_csv(download_list(sources), f"{release}/photo_downloads")
+        return statuses["to_download"]
+
+    spark = scores.sparkSession
+    stages = {
+        "bi_export": lambda: write_bi_table(spark, f"{release}/bi_table"),
+        "photos": photos,
+        "cards": lambda: write_player_cards(spark, season.table("photo_files"), f"{release}/cards"),
+    }
+    return dict(zip(stages, side_by_side(spark, *stages.values()), strict=True))
+
+
 def _stage_report(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     statuses = dict.fromkeys(counts, "done") | {"gate": "failed" if counts["gate"] else "done"}
     rows = [(no, stage, statuses.get(stage, "skipped"), counts.get(stage)) for no, stage in enumerate(STAGES, 1)]
@@ -109,13 +127,7 @@ def refresh_and_publish(
     counts |= checked
     if not counts["gate"]:
         with target.new_version(RELEASE) as release:
-            counts["bi_export"] = write_bi_table(spark, f"{release}/bi_table")
-            portraits, statuses = with_retries(
-                lambda: find_portraits(Season(season.store), scored_only(scores)), PHOTO_RETRIES, retry_delay_seconds
-            )
-            write_csv(download_list(portraits), f"{release}/photo_downloads")
-            counts["photos"] = statuses["to_download"]
-            counts["cards"] = write_player_cards(spark, season.table("photo_files"), f"{release}/cards")
+            counts |= _publish(season, scores, release, retry_delay_seconds)
     return _stage_report(spark, counts)
 
 
@@ -132,7 +144,10 @@ def repair_and_publish(spark: SparkSession, data_dir: str, out_dir: str | None =
     scores, counts = _score_and_check(season.using(fact_stats=repaired.facts, dim_player=repaired.players))
     if not counts["gate"]:
         with target.new_version(RELEASE) as release:
-            write_bi_table(spark, f"{release}/bi_table")
-            write_player_cards(spark, season.table("photo_files"), f"{release}/cards")
+            side_by_side(
+                spark,
+                lambda: write_bi_table(spark, f"{release}/bi_table"),
+                lambda: write_player_cards(spark, season.table("photo_files"), f"{release}/cards"),
+            )
     shown = ("stat_id", "player_id", "player_name", "position", "age", "minutes", "score")
     return scores.where(is_regular()).select(*shown, F.lit(not counts["gate"]).alias("published"))
