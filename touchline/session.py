@@ -20,7 +20,7 @@ SETTINGS = {
     # Split a hot join key even where the next step would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Noting the Python line behind every column triples the time that it takes to build a plan.
+    # Noting the Python line behind every column costs several more calls to the JVM for each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Successive steps and micro-batches generate the same code. One class loader and a larger cache let them reuse it.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -39,10 +39,9 @@ LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": (
-        "-Xms2g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        "-XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
         " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
     ),
-    "spark.python.unix.domain.socket.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
 }
 
