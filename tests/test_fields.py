@@ -1,4 +1,4 @@
-"""Reading loosely formatted fields, and the keys derived from names."""
+"""Reading loosely formatted fields, and the keys derived from names. All names are made up."""
 
 import re
 import unicodedata

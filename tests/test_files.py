@@ -2,6 +2,7 @@
 
 import csv
 import json
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -76,6 +77,12 @@ def test_cards_are_plain_json_in_rank_order_and_can_be_browsed(spark, odd_dir, t
     assert sorted((row.rank, row.page_no) for row in shown.collect()) == [(n + 1, n // 6 + 1) for n in range(18)]
 
 
+def test_card_arrays_are_whole_json_files_of_successive_ranks(spark, odd_dir, tmp_path):
+    count = showcase.export_card_arrays(spark, odd_dir, str(tmp_path), cards_per_file=25).count()
+    ranks = [[card["rank"] for card in json.loads(file.read_bytes())] for file in parts(spark, tmp_path, "card_arrays")]
+    assert ranks == [list(batch) for batch in batched(range(1, count + 1), 25)]
+
+
 def test_an_export_needs_the_score_view(spark, tmp_path):
     spark.catalog.dropTempView("player_scores")
     with pytest.raises(MissingTableError, match="player_scores"):

@@ -68,4 +68,6 @@ def test_a_copy_needs_a_source_and_a_usable_target(spark, odd_dir, tmp_path):
         upkeep.copy_store_tables(spark, str(tmp_path / "nowhere"), str(tmp_path / "target"))
     with pytest.raises(ConfigurationError, match="Cannot write"):
         upkeep.copy_store_tables(spark, odd_dir, str(tmp_path / "a_file"))
+    with pytest.raises(ConfigurationError, match="folder of its own"):
+        upkeep.copy_store_tables(spark, str(tmp_path), f"file://{tmp_path}/")
     assert not (tmp_path / "target").exists()

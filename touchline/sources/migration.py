@@ -34,6 +34,8 @@ def copy_tables(source: Store, target: Store, names: Sequence[str]) -> DataFrame
     """
     if not source.exists():
         raise ConfigurationError(f"There is no store at {source.root}.")
+    if target.is_same_as(source):
+        raise ConfigurationError(f"The copy of {source.root} needs a folder of its own.")
     target.create()
     facts = {name for name in names if name.startswith("fact_")}
     outcomes = []

@@ -59,6 +59,10 @@ class Store:
         """Whether the root folder is there."""
         return self._files.exists(self.root)
 
+    def is_same_as(self, other: "Store") -> bool:
+        """Whether both have the same root, however it is spelt."""
+        return self._files.uri(self.root) == other._files.uri(other.root)
+
     def create(self) -> None:
         """Make the root folder, or fail if it cannot be one."""
         try:

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchline.errors import MissingColumnError
+from touchline.errors import ConfigurationError, MissingColumnError
 from touchline.reporting import Tally
 from touchline.schemas import CARD, Columns, ddl
 from touchline.sources.store import Store
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# An array of cards is built in one task.
+MAX_CARDS_PER_FILE = 100_000
 
 # Quotes are doubled as spreadsheets expect, and text is never trimmed.
 CSV_DIALECT = {
@@ -79,6 +81,8 @@ def write_cards(cards: DataFrame, path: str) -> None:
 
 def write_card_arrays(cards: DataFrame, path: str, cards_per_file: int) -> None:
     """Write files that each hold one JSON array of successive cards, which a browser can load as it is."""
+    if not 1 <= cards_per_file <= MAX_CARDS_PER_FILE:
+        raise ConfigurationError(f"A file holds between 1 and {MAX_CARDS_PER_FILE} cards.")
     batches = cards.groupBy(F.ceil(F.col("rank") / cards_per_file).alias("file_no"))
     arrays = batches.agg(F.sort_array(F.collect_list(F.struct(*CARD))).alias("cards")).orderBy("file_no")
     texts = arrays.select(F.to_json("cards", {"ignoreNullFields": "false"}))
