@@ -43,11 +43,6 @@ def spread(frame: DataFrame, by: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), F.xxhash64(by))
 
 
-def has_few_files(table: DataFrame) -> bool:
-    """Whether scanning a stored table may leave cores idle."""
-    return len(table.inputFiles()) < table.sparkSession.sparkContext.defaultParallelism
-
-
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute rows once into the shared checkpoint folder, where they outlive any executor."""
     shared_dir(frame.sparkSession)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.domain import EXPECTED_GOALS
 from touchline.operators.cleaning import ensure_columns
 from touchline.operators.clubs import coefficient_table, rate_clubs
-from touchline.operators.frames import Sized, has_few_files, materialize_sized, spread
+from touchline.operators.frames import Sized, materialize_sized, spread
 from touchline.operators.metrics import with_metrics
 from touchline.operators.scorecard import Scorecard
 from touchline.operators.scoring import SCORE_COLUMNS, scored_only, with_factors, with_scores, young_outfield
@@ -72,7 +72,7 @@ class Season:
     def fetches(self) -> DataFrame:
         """The stored pages. Parsing them costs far more than reading them, so a few files are dealt over all cores."""
         pages = self.table("site_pages")
-        return spread(pages, "fetch_id") if has_few_files(pages) else pages
+        return spread(pages, "fetch_id") if self.store.leaves_cores_idle("site_pages") else pages
 
     @cached_property
     def facts_to_update(self) -> DataFrame:

@@ -28,6 +28,11 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def extent(self, path: str) -> tuple[int, int]:
+        """The number of files at or under ``path``, and their bytes."""
+        summary = self._hadoop.getContentSummary(self._path(path))
+        return summary.getFileCount(), summary.getLength()
+
     def make_folder(self, path: str) -> bool:
         """Create a folder with its parents, and say whether it now exists."""
         return self._hadoop.mkdirs(self._path(path))

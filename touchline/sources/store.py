@@ -25,6 +25,8 @@ from touchline.sources.filesystem import FileSystem
 
 _MARKER = "_COMMITTED"
 _VERSION_NAME = re.compile(r"v(?P<number>\d{8})-[0-9a-f]+(?:-upsert-(?P<key>[\w+]+))?")
+# The default of spark.sql.files.maxPartitionBytes.
+_SPLIT_BYTES = 128 << 20
 
 # Readers lay upserts over the last whole table. This many are folded into a new whole table.
 MAX_UPSERTS = 8
@@ -90,6 +92,11 @@ class Store:
         """The folder of the newest version."""
         return self._existing_versions(name)[-1].path
 
+    def leaves_cores_idle(self, name: str) -> bool:
+        """Whether a table has too few files, and too few bytes, for every core to get a piece to scan."""
+        files, size = self._files.extent(self.path(name))
+        return max(files, size // _SPLIT_BYTES) < self.spark.sparkContext.defaultParallelism
+
     def superseded(self) -> Iterator[tuple[str, str]]:
         """The name and folder of each version that is older than everything its current table is made of."""
         for name in self._files.names(self.root):

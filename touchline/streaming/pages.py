@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.frames import has_few_files, materialize, spread
+from touchline.operators.frames import materialize, spread
 from touchline.operators.pages import current_searches, fetch_health, succeeded
 from touchline.operators.profiles import profile_links, searched_players
 from touchline.plans.season import Season
@@ -43,7 +43,7 @@ def stream_profile_links(
         target.upsert(LINKS_TABLE, links.select(*LINK_COLUMNS), ("player_id",))
 
     fetches = season.store.read_stream("site_pages", pace.files_per_batch).where(succeeded())
-    if pace != CATCH_UP or has_few_files(season.table("site_pages")):
+    if pace != CATCH_UP or season.store.leaves_cores_idle("site_pages"):
         fetches = spread(fetches, "fetch_id")
     consume(current_searches(fetches), relink, target, LINKS_TABLE, pace)
     return maintained(target, LINKS_TABLE, LINK_COLUMNS)
