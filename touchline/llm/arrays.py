@@ -96,6 +96,12 @@ class Ragged:
         offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
         return cls(np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    @classmethod
+    def of_lists(cls, lists: pa.Array | list[list[int]]) -> "Ragged":
+        """Lists of 32-bit integers, where a null list is empty."""
+        lists = pa.array(lists, pa.list_(pa.int32()))
+        return cls(np.asarray(lists.flatten()), offsets_of(lists.value_lengths().fill_null(0)))
+
     @classmethod
     def of_slices(cls, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> "Ragged":
         """Copies of the given stretches of ``values``, which may overlap."""

@@ -20,15 +20,19 @@ from touchline.functions.expressions import every_label, named, record
 from touchline.llm.arrays import Ragged, sums
 from touchline.llm.batches import per_text, with_fields
 from touchline.llm.piece_model import BYTE, PieceModel, read_vocabulary_file
-from touchline.llm.pieces import ENCODED_BYTES, PieceCodec
-from touchline.llm.segments import SegmentEncoder
+from touchline.llm.pieces import PieceCodec
+from touchline.llm.segments import encode_by_segment
 from touchline.llm.text_statistics import block_entropy, main_scripts, word_counts
 from touchline.operators.frames import broadcast_if_small, materialize
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The pattern with which the public byte-level rank files were made.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-ENTROPY_BLOCK_TOKENS = 128
+# It always splits between a visible ASCII character and a space, so no segment can hold the mark that ends one.
+_PATTERN_CUTS = np.outer(np.isin(np.arange(256), range(0x21, 0x7F)), np.isin(np.arange(256), list(b" \n")))
+_SEGMENT_END = "< >"
+_MEASURED_BYTES = 2 << 20
+ENTROPY_BLOCK_TOKENS = 32
 
 MEASURES = ("chars_per_piece", "chars_per_token", "fallback_share", "token_entropy")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -39,7 +43,7 @@ class Vocabularies:
     """A SentencePiece model with byte fallback, and the content of a byte-level rank file."""
 
     def __init__(self, pieces: PieceModel, ranks: bytes):
-        self._codec, self._ranks = PieceCodec(pieces), ranks
+        self._codec, self._ranks = PieceCodec(pieces, checked=False), ranks
         # White space has no piece of its own, but is no sign of odd characters.
         self._is_fallback = (self._codec.kinds == BYTE) & ~np.isin(pieces.pieces, ["<0x09>", "<0x0A>", "<0x0D>"])
 
@@ -49,23 +53,24 @@ class Vocabularies:
         return cls(PieceModel.read(spark, model_path), read_vocabulary_file(spark, ranks_path, DEFAULT_RANKS))
 
     @cached_property
-    def _byte_level(self) -> tuple[SegmentEncoder, tiktoken.Encoding]:
+    def _byte_level(self) -> tiktoken.Encoding:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._ranks.splitlines())}
-        # The pattern always splits between a visible ASCII character and a space.
-        cuts = np.zeros((256, 256), bool)
-        cuts[0x21:0x7F, [0x0A, 0x20]] = True
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return SegmentEncoder(cuts), encoding
+        ends = {_SEGMENT_END: max(ranks.values()) + 1}
+        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=ends)
+
+    def _byte_level_ids(self, segments: list[str]) -> Ragged:
+        ids = self._byte_level.encode_to_numpy(_SEGMENT_END.join([*segments, ""]), allowed_special="all")
+        ends = np.flatnonzero(ids == self._byte_level.max_token_value)
+        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
     def measure(self, texts: pa.Array) -> dict:
         """The word counts, script and fertility of each text."""
-        encoder, encoding = self._byte_level
-        tokens = encoder.encode(Ragged.of_texts(texts), lambda segments: list(map(encoding.encode_ordinary, segments)))
+        tokens = encode_by_segment(Ragged.of_texts(texts), _PATTERN_CUTS, self._byte_level_ids).lengths
         pieces, chars = self._codec.encode(texts), np.asarray(pc.utf8_length(texts))
         return word_counts(texts) | {
             "script": main_scripts(texts),
             "chars_per_piece": chars / np.maximum(pieces.lengths, 1),
-            "chars_per_token": chars / np.maximum(tokens.lengths, 1),
+            "chars_per_token": chars / np.maximum(tokens, 1),
             "fallback_share": sums(self._is_fallback.take(pieces.values), pieces.offsets) / np.maximum(pieces.lengths, 1),
             "token_entropy": block_entropy(pieces, ENTROPY_BLOCK_TOKENS),
         }
@@ -83,9 +88,9 @@ class FertilityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     spreads: float = 3.0
-    fertility_margin: float = 0.25
+    fertility_margin: float = 0.2
     fallback_margin: float = 0.1
-    entropy_margin: float = 0.08
+    entropy_margin: float = 0.05
     least_texts: int = 20
 
     def base_failed(self) -> Column:
@@ -104,7 +109,7 @@ class FertilityRules:
 
 def measure_fertility(docs: DataFrame, vocabularies: Vocabularies, *, text_col: str = "text") -> DataFrame:
     """Add the word counts, the ``script`` and the ``MEASURES``, which are all zero for a null or empty text."""
-    return with_fields(docs, per_text(vocabularies.measure, _FIELDS, text_col, ENCODED_BYTES // 2))
+    return with_fields(docs, per_text(vocabularies.measure, _FIELDS, text_col, _MEASURED_BYTES))
 
 
 def fertility_bands(measured: DataFrame, rules: FertilityRules) -> DataFrame:

@@ -1,16 +1,16 @@
 """SentencePiece encoding and decoding for merge-type vocabularies.
 
 A text starts as single characters. All adjacent pairs that spell a piece wait on an agenda ordered by score, and the
-best is merged until none is left. Texts are first cut between characters that no piece holds side by side, so a task
-runs the agenda once per distinct segment, and has the ``sentencepiece`` library confirm each batch of new segments.
+best is merged until none is left. Texts are first cut between characters that no piece holds side by side, so the
+agenda runs once per distinct segment of an Arrow batch, and the ``sentencepiece`` library confirms every one of them.
 There is no shuffle.
 """
 
 import re
 from functools import cached_property
-from heapq import heapify, heappop, heappush
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -19,48 +19,59 @@ from sentencepiece import SentencePieceProcessor
 
 from touchline.llm.arrays import Ragged, offsets_of
 from touchline.llm.batches import per_text, with_fields
+from touchline.llm.merge_agenda import MergeRules, merge_symbols
 from touchline.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
-from touchline.llm.segments import SegmentEncoder
+from touchline.llm.segments import encode_by_segment
 
 # Large portions repeat more of their segments.
-ENCODED_BYTES = 2 << 20
+ENCODED_BYTES = 3 << 20
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
 class PieceCodec:
-    """Encodes and decodes Arrow batches. Its tables are built in the task that first needs them."""
+    """Encodes and decodes Arrow batches. Its tables are built in the task that first needs them.
 
-    def __init__(self, model: PieceModel):
-        self._model = model
+    A symbol is a piece's id, or for a character that is no piece, its code point counted on from the last id.
+    """
+
+    def __init__(self, model: PieceModel, *, checked: bool = True):
+        self._model, self._checked = model, checked
         self.kinds = np.array(model.kinds, np.int8)
 
     @cached_property
     def _ids(self) -> dict[str, int]:
         return {self._model.pieces[number]: number for number in np.flatnonzero(self.kinds == NORMAL).tolist()}
 
-    @cached_property
-    def _costs(self) -> dict[str, float]:
-        return {piece: -self._model.scores[number] for piece, number in self._ids.items()}
-
     @cached_property
     def _byte_ids(self) -> dict[int, int]:
         return {self._surface(number)[0]: number for number in np.flatnonzero(self.kinds == BYTE).tolist()}
 
     @cached_property
-    def _surfaces(self) -> Ragged:
-        return Ragged.of_texts(pa.array(map(self._surface, range(len(self.kinds))), pa.binary()))
-
-    @cached_property
-    def _library(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self._model.without_added_space())
+    def _rules(self) -> MergeRules:
+        rules = {}
+        for piece, number in self._ids.items():
+            halves = ((self._symbol(piece[:cut]), self._symbol(piece[cut:])) for cut in range(1, len(piece)))
+            rules |= {pair: (number, self._model.scores[number]) for pair in halves if None not in pair}
+        return MergeRules(rules)
 
     @cached_property
-    def _encoder(self) -> SegmentEncoder:
+    def _cuts(self) -> np.ndarray:
         # 0xFF never occurs in UTF-8, and a byte from 0x80 to 0xBF continues a character.
         spelt = np.frombuffer(b"\xff".join(piece.encode() for piece in self._ids), np.uint8)
         cuts = np.ones((256, 256), bool)
         cuts[spelt[:-1], spelt[1:]] = cuts[:, 0x80:0xC0] = False
-        return SegmentEncoder(cuts)
+        return cuts
+
+    @cached_property
+    def _surfaces(self) -> pa.Array:
+        return pa.array(map(self._surface, range(len(self.kinds))), pa.binary())
+
+    @cached_property
+    def _library(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._model.without_added_space())
+
+    def _symbol(self, text: str) -> int | None:
+        return self._ids.get(text, len(self.kinds) + ord(text) if len(text) == 1 else None)
 
     def _surface(self, number: int) -> bytes:
         piece, kind = self._model.pieces[number], self._model.kinds[number]
@@ -68,32 +79,19 @@ class PieceCodec:
             return bytes.fromhex(piece[3:5])
         return piece.encode() if kind == NORMAL else b"" if kind == CONTROL else self._model.unknown_text
 
-    def _merge(self, segment: str) -> list[int]:
-        """Work off the agenda. The symbol from ``i`` ends at ``ends[i]``, and the one up to ``i`` is from ``begins[i]``."""
-        costs, size = self._costs, len(segment)
-        ends, begins = list(range(1, size + 2)), list(range(-1, size))
-        agenda = [(costs[pair], at, at + 1, at + 2) for at in range(size - 1) if (pair := segment[at : at + 2]) in costs]
-        heapify(agenda)
-        while agenda:
-            _, left, middle, right = heappop(agenda)
-            if ends[left] != middle or ends[middle] != right:
-                continue
-            ends[left], ends[middle], begins[right] = right, 0, left
-            if left and (pair := segment[begins[left] : right]) in costs:
-                heappush(agenda, (costs[pair], begins[left], left, right))
-            if right < size and (pair := segment[left : ends[right]]) in costs:
-                heappush(agenda, (costs[pair], left, right, ends[right]))
-        ids, at = [], 0
-        while at < size:
-            symbol, at = segment[at : ends[at]], ends[at]
-            ids += (self._ids[symbol],) if symbol in costs else map(self._byte_ids.get, symbol.encode())
-        return ids
-
-    def _merge_and_check(self, segments: list[str]) -> list[list[int]]:
-        merged = list(map(self._merge, segments))
-        if segments and merged != self._library.encode(segments, num_threads=1):
+    def _ids_of_symbol(self, symbol: int) -> list[int]:
+        code = symbol - len(self.kinds)
+        return [symbol] if code < 0 else [self._byte_ids[byte] for byte in chr(code).encode()]
+
+    def _encode_segments(self, segments: list[str]) -> Ragged:
+        numbers, codes = pd.factorize(np.frombuffer("".join(segments).encode("utf-32-le"), np.uint32))
+        characters = np.array([self._symbol(chr(code)) for code in codes], np.int64)[numbers]
+        merged = merge_symbols(Ragged(characters, offsets_of(np.fromiter(map(len, segments), np.int64))), self._rules)
+        numbers, symbols = pd.factorize(merged.values)
+        ids = Ragged.of_lists(list(map(self._ids_of_symbol, symbols.tolist()))).take(numbers).joined(merged.offsets)
+        if self._checked and ids.to_lists() != Ragged.of_lists(self._library.encode(segments, num_threads=1)).to_lists():
             raise RuntimeError("The merged pieces differ from those of the sentencepiece library.")
-        return merged
+        return ids
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, without begin or end ids."""
@@ -101,13 +99,13 @@ class PieceCodec:
         if self._model.adds_space:
             filled = data.lengths > 0
             data = Ragged(np.insert(data.values, data.offsets[:-1][filled], 0x20), offsets_of(data.lengths + filled))
-        return self._encoder.encode(data, self._merge_and_check)
+        return encode_by_segment(data, self._cuts, self._encode_segments)
 
     def decode(self, ids: Ragged) -> pa.Array:
         """The text of each list of ids. A byte piece that is no part of a character becomes U+FFFD."""
         if len(ids.values) and not 0 <= ids.values.min() <= ids.values.max() < len(self.kinds):
             raise ValueError("A token id is outside the vocabulary.")
-        kinds, surfaces = self.kinds[ids.values], self._surfaces.take(ids.values)
+        kinds, surfaces = self.kinds[ids.values], Ragged.of_texts(self._surfaces.take(ids.values))
         # A control id has no text, but no character continues across it.
         breaks = np.union1d(ids.offsets, np.flatnonzero(kinds == CONTROL))
         parts = [_valid_text(part) for part in surfaces.joined(breaks).to_binary().to_pylist()]
@@ -148,14 +146,14 @@ def decode_pieces(token_ids: Column | str, model: PieceModel) -> Column:
     codec = PieceCodec(model)
 
     def decode(lists: pa.Array) -> pa.Array:
-        return codec.decode(Ragged(np.asarray(lists.flatten()), offsets_of(lists.value_lengths().fill_null(0))))
+        return codec.decode(Ragged.of_lists(lists))
 
     return F.arrow_udf(decode, "STRING")(F.array_compact(token_ids))
 
 
 def differing_from_library(docs: DataFrame, model: PieceModel, *, text_col: str = "text") -> DataFrame:
     """The rows whose whole text the library encodes or decodes otherwise. Run it before trusting a new vocabulary."""
-    codec = PieceCodec(model)
+    codec = PieceCodec(model, checked=False)
 
     def compare(texts: pa.Array) -> dict:
         library = SentencePieceProcessor(model_proto=model.content)

@@ -1,47 +1,23 @@
 """Tokenising a batch of texts by encoding each distinct segment of them only once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
-from touchline.llm.arrays import Ragged, offsets_of
+from touchline.llm.arrays import Ragged
 
-# What a task may spend on remembered segments, and what Python needs for an entry beside its bytes.
-_MEMORY_BYTES = 48 << 20
-_ENTRY_BYTES = 128
 
-EncodeSegments = Callable[[list[str]], Sequence[Sequence[int]]]
+def encode_by_segment(texts: Ragged, cuts: np.ndarray, encode: Callable[[list[str]], Ragged]) -> Ragged:
+    """The token ids of each text, given ``encode`` for a list of segments.
 
-
-class SegmentEncoder:
-    """Cuts texts where no token can reach across, and remembers the ids of the segments between the cuts.
-
-    ``cuts[a, b]`` says that a token always ends between the bytes ``a`` and ``b``.
+    ``cuts[a, b]`` says that no token reaches across the bytes ``a`` and ``b``, so that a segment may end between them.
     """
-
-    def __init__(self, cuts: np.ndarray):
-        self._cuts = cuts.ravel()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-    def encode(self, texts: Ragged, encode_new: EncodeSegments) -> Ragged:
-        """The token ids of each text. ``encode_new`` gives the ids of each of the segments not met before."""
-        data = texts.values
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[texts.offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        segments = Ragged(data, cuts).to_binary().dictionary_encode()
-        ids = self._ids_of(segments.dictionary.to_numpy(zero_copy_only=False).tolist(), encode_new)
-        return ids.take(segments.indices.to_numpy()).joined(cuts.searchsorted(texts.offsets))
-
-    def _ids_of(self, segments: list[bytes], encode_new: EncodeSegments) -> Ragged:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        packed = list(map(self._known.get, segments))
-        new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, encode_new([segments[place].decode() for place in new]), strict=True):
-            packed[place] = self._known[segments[place]] = np.array(ids, np.int32).tobytes()
-            self._known_bytes += _ENTRY_BYTES + len(segments[place]) + 4 * len(ids)
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return Ragged(np.frombuffer(b"".join(packed), np.int32), offsets_of(lengths))
+    data = texts.values
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_cut[texts.offsets] = True
+    bounds = np.flatnonzero(is_cut)
+    segments = Ragged(data, bounds).to_binary().dictionary_encode()
+    ids = encode(segments.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+    return ids.take(segments.indices.to_numpy()).joined(bounds.searchsorted(texts.offsets))
