@@ -1,28 +1,31 @@
-"""K-means for several groups, starts and resamples at once.
+"""K-means for several groups, starts and resamples at once, all of them on every row.
 
 Fitting each with MLlib would scan the rows once per model and iteration. Here every model is one row of centres, and
-one join and one aggregation advance them all by a Lloyd step. The starts are first refined on a sample of fixed size
-(Bradley and Fayyad, 1998) and then judged on all rows, so only the best needs further steps, and few of them.
+one join and one aggregation draw a next centre for all of them (k-means++) or advance all of them by a Lloyd step.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from touchline.functions.centres import CLUSTERS, MAX_STEPS, START_SCHEMA, starting_centres
-from touchline.functions.expressions import added, constant, mapped, uniform
-from touchline.operators.frames import collect_at_most, local_frame, materialize, task_count
+from touchline.functions.expressions import added, constant, uniform
+from touchline.operators.frames import collect_at_most, local_frame, materialize
+from touchline.reporting import log
 
+CLUSTERS = 3
+STARTS = 10
+MAX_STEPS = 300
 # A model has converged when no centre would move further than this, in standard deviations.
 TOLERANCE = 0.005
-# Each group's sample has at most about twice this many points.
-SAMPLE_POINTS = 20_000
-
+# Centres that keep their direction go this many times as far. Any factor under two still lowers the error.
+_STRIDE = 1.8
 _MAX_GROUPS = 1000
 
 
@@ -35,14 +38,16 @@ class Fit(NamedTuple):
 
 @dataclass(frozen=True)
 class Model:
-    """The centres of one fit of one group. ``means``, ``sizes`` and ``error`` describe the rows nearest to them."""
+    """The centres of one start of one fit of one group. ``means``, ``sizes`` and ``error`` describe their rows."""
 
     group: str
     fit: int
+    start: int
     centres: np.ndarray
     means: np.ndarray | None = None
     sizes: np.ndarray | None = None
     error: float = 0.0
+    last_step: np.ndarray | float = 0.0
 
     def measured(self, totals: Sequence[Row]) -> "Model":
         """The model with the totals of its clusters taken in. An empty cluster keeps its centre."""
@@ -51,6 +56,12 @@ class Model:
             means[total.cluster], sizes[total.cluster] = np.array(total.sums) / total.size, total.size
         return replace(self, means=means, sizes=sizes, error=sum(total.error for total in totals))
 
+    def advanced(self) -> "Model":
+        """The model with its centres moved to the means of their rows, or past them on a steady course."""
+        step = self.means - self.centres
+        stride = _STRIDE if np.sum(step * self.last_step) > 0 else 1.0
+        return replace(self, centres=self.centres + stride * step, last_step=step)
+
     def ordered_by(self, feature: int) -> "Model":
         """The model with its clusters in ascending order of one feature's mean, the empty ones last."""
         order = np.lexsort((self.means[:, feature], self.sizes == 0))
@@ -62,89 +73,84 @@ class Model:
         return bool(np.linalg.norm(self.means - self.centres, axis=1).max() <= TOLERANCE)
 
 
-def _sample(points: DataFrame, group: str) -> DataFrame:
-    """Points with the ``chance`` that they had to be drawn, which is the higher the more rows share them."""
-    sizes = points.groupBy(group).agg(F.count("*").alias("points"), F.sum("copies").alias("rows"))
-    sizes = {size[group]: size.asDict() for size in collect_at_most(sizes, _MAX_GROUPS, "groups")}
-    size = mapped(group, sizes, "STRUCT<points BIGINT, rows BIGINT>")
-    share = F.greatest(F.col("copies") / size["rows"], 1 / size["points"])
-    return points.withColumn("chance", F.least(SAMPLE_POINTS * share, F.lit(1.0))).where("draw < chance")
-
-
-def _starts(points: DataFrame, group: str, features: Sequence[str], fits: Sequence[Fit]) -> list[Model]:
-    per_fit = _sample(points, group).select("*", F.posexplode("weights").alias("fit", "weight"))
-    sample = per_fit.select(
-        F.col(group).alias("group"),
-        "fit",
-        F.get(constant([fit.seed for fit in fits], "ARRAY<BIGINT>"), "fit").alias("seed"),
-        F.array(*features).alias("point"),
-        (F.col("weight") / F.col("chance")).alias("weight"),
-    )
-    samples = sample.repartition(task_count(points.sparkSession), "group", "fit").groupBy("group", "fit")
-    starts = samples.applyInArrow(starting_centres, START_SCHEMA)
-    # At most ten rows of centres for each group and fit.
-    return [Model(start.group, start.fit, np.array(start.centres)) for start in sorted(starts.collect())]
-
-
 @cache
-def _squared_distances(features: tuple[str, ...]) -> Column:
+def _nearest(features: tuple[str, ...]) -> tuple[Column, list[Column]]:
+    """The squared distances to the centres, and the ``error`` and ``cluster`` that follow from them."""
     point, centres = [F.col(feature) for feature in features], [F.get("_centres", index) for index in range(CLUSTERS)]
-    return F.array(*(added(F.pow(x - centre[axis], 2) for axis, x in enumerate(point)) for centre in centres))
+    distances = F.array(*(added(F.pow(x - centre[axis], 2) for axis, x in enumerate(point)) for centre in centres))
+    error = F.array_min("_distances")
+    cluster = F.array_position("_distances", error).cast("INT") - 1
+    return distances.alias("_distances"), [error.alias("error"), cluster.alias("cluster")]
 
 
-def assign(rows: DataFrame, group: str, features: Sequence[str], models: Sequence[Model]) -> DataFrame:
+def assign(rows: DataFrame, group: str, features: Sequence[str], models: Sequence[Model], how: str = "left") -> DataFrame:
     """Repeat each row for every model of its group, adding ``model``, ``fit``, the nearest ``cluster`` and ``error``.
 
-    A row whose group has no model appears once, with nulls.
+    In a left join, a row whose group has no model appears once, with nulls.
     """
     centres = local_frame(
         rows.sparkSession,
-        [(model.group, index, model.fit, model.centres.tolist()) for index, model in enumerate(models)],
-        f"{group} STRING, model INT, fit INT, _centres ARRAY<ARRAY<DOUBLE>>",
-    )
-    error = F.array_min("_distances")
-    return (
-        rows.join(F.broadcast(centres), group, "left")
-        .withColumn("_distances", _squared_distances(tuple(features)))
-        .withColumns({"error": error, "cluster": F.array_position("_distances", error).cast("INT") - 1})
-        .drop("_centres", "_distances")
+        [(model.group, index, model.fit, model.start, model.centres.tolist()) for index, model in enumerate(models)],
+        f"{group} STRING, model INT, fit INT, start INT, _centres ARRAY<ARRAY<DOUBLE>>",
     )
+    distances, outcome = _nearest(tuple(features))
+    joined = rows.join(F.broadcast(centres), group, how)
+    return joined.select("*", distances).select("*", *outcome).drop("_centres", "_distances")
 
 
-def _measure(points: DataFrame, group: str, features: Sequence[str], models: Sequence[Model]) -> list[Model]:
+@cache
+def _cluster_totals(features: tuple[str, ...]) -> list[Column]:
     weight = F.get("weights", "fit")
-    clusters = assign(points, group, features, models).where("model IS NOT NULL").groupBy("model", "cluster")
-    totals = clusters.agg(
-        F.sum(weight).alias("size"),
-        F.sum(weight * F.col("error")).alias("error"),
-        F.array(*(F.sum(weight * F.col(feature)) for feature in features)).alias("sums"),
-    )
-    totals = collect_at_most(totals, CLUSTERS * len(models), "cluster totals")
-    return [model.measured([total for total in totals if total.model == index]) for index, model in enumerate(models)]
+    sums = F.array(*(F.sum(weight * F.col(feature)) for feature in features))
+    return [F.sum(weight).alias("size"), F.sum(weight * F.col("error")).alias("error"), sums.alias("sums")]
+
+
+def _measure(points: DataFrame, group: str, features: Sequence[str], models: Sequence[Model]) -> list[Model]:
+    clusters = assign(points, group, features, models, "inner").groupBy("model", "cluster")
+    totals = defaultdict(list)
+    for total in collect_at_most(clusters.agg(*_cluster_totals(tuple(features))), CLUSTERS * len(models), "clusters"):
+        totals[total.model].append(total)
+    return [model.measured(totals[index]) for index, model in enumerate(models)]
+
+
+def _starts(points: DataFrame, group: str, features: Sequence[str], fits: Sequence[Fit]) -> list[Model]:
+    """Each centre is the point that wins a race whose speeds are weight times squared distance to the earlier ones."""
+    groups = sorted(name for (name,) in collect_at_most(points.select(group).distinct(), _MAX_GROUPS, "groups"))
+    blank = np.zeros((CLUSTERS, len(features)))
+    models = [Model(*which, blank) for which in product(groups, range(len(fits)), range(STARTS))]
+    seed = F.get(constant([fit.seed for fit in fits], "ARRAY<BIGINT>"), "fit")
+    for drawn in range(CLUSTERS):
+        speed = F.get("weights", "fit") * (F.col("error") if drawn else 1)
+        lead = speed / -F.ln(uniform("point_id", seed, "start", F.lit(drawn)))
+        races = assign(points, group, features, models, "inner").groupBy("model")
+        winners = races.agg(F.array(*(F.max_by(feature, lead) for feature in features)))
+        for index, point in collect_at_most(winners, len(models), "centres"):
+            # Until they are drawn, the later centres repeat this one.
+            centres = np.vstack([models[index].centres[:drawn], [point] * (CLUSTERS - drawn)])
+            models[index] = replace(models[index], centres=centres)
+    return models
 
 
 def _best_of_each(models: Sequence[Model]) -> list[Model]:
     best = {}
-    for model in sorted(models, key=lambda model: (np.count_nonzero(model.sizes == 0), model.error)):
+    for model in sorted(models, key=lambda model: (np.count_nonzero(model.sizes == 0), model.error, model.start)):
         best.setdefault((model.group, model.fit), model)
     return list(best.values())
 
 
 def fit_kmeans(rows: DataFrame, group: str, features: Sequence[str], row_id: str, fits: Sequence[Fit]) -> list[Model]:
-    """For each of a few groups and each fit, the start with the least squared error, run to convergence.
+    """For each of a few groups and each fit, the start that converges to the least squared error.
 
     A cluster is only empty in a group that has fewer distinct points than clusters.
     """
-    points = rows.groupBy(group, *features).agg(
-        F.count("*").alias("copies"),
-        uniform(F.min(row_id)).alias("draw"),
-        F.array(*(F.sum(F.lit(fit.weight)) for fit in fits)).alias("weights"),
-    )
-    points = materialize(points)
-    models = _best_of_each(_measure(points, group, features, _starts(points, group, features, fits)))
+    weights = F.array(*(F.sum(F.lit(fit.weight)) for fit in fits))
+    points = materialize(rows.groupBy(group, *features).agg(F.min(row_id).alias("point_id"), weights.alias("weights")))
+    models = _measure(points, group, features, _starts(points, group, features, fits))
     for _ in range(MAX_STEPS):
-        moved = [replace(model, centres=model.means) for model in models if not model.converged]
+        moved = [model.advanced() for model in models if not model.converged]
         if not moved:
             break
         models = [model for model in models if model.converged] + _measure(points, group, features, moved)
-    return models
+    if unfinished := sum(not model.converged for model in models):
+        log.warning("%d of %d k-means starts had not converged after %d steps.", unfinished, len(models), MAX_STEPS)
+    return _best_of_each(models)
