@@ -10,8 +10,9 @@ import pytest
 from tests.brute_force import site
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
-from touchline.errors import ConfigurationError, MissingColumnError, MissingTableError
-from touchline.plans import backtest, exports, ingest, ingest_sql, profiles, showcase, upkeep
+from touchline.errors import ConfigurationError, MalformedFileError, MissingColumnError, MissingTableError
+from touchline.operators.style_space import FEATURES
+from touchline.plans import backtest, exports, ingest, ingest_sql, profiles, showcase, styles, upkeep
 from touchline.schemas import SEASON_FILE_HEADER
 from touchline.sources.season_file import read_season_file
 from touchline.sources.store import Store
@@ -83,6 +84,45 @@ def test_card_arrays_are_whole_json_files_of_successive_ranks(spark, odd_dir, tm
     assert ranks == [list(batch) for batch in batched(range(1, count + 1), 25)]
 
 
+@pytest.mark.usefixtures("many_parts")
+@pytest.mark.parametrize(("export", "order"), [("unmatched_worklist", "player_name"), ("provider_roster", "line_no")])
+def test_the_lists_for_checking_by_hand_hold_the_returned_rows_in_order(spark, odd_dir, tmp_path, export, order):
+    rows = rows_of(getattr(exports, f"export_{export}")(spark, odd_dir, str(tmp_path)))
+    rows.sort(key=lambda row: (row[order] or "", row.get("stat_id")))
+    files = parts(spark, tmp_path, export)
+    assert all(file.read_bytes().startswith(b"\xef\xbb\xbf") for file in files)
+    assert csv_rows(files) == [{name: "" if cell is None else str(cell) for name, cell in row.items()} for row in rows]
+
+
+def test_the_cluster_file_has_the_features_and_the_labels(spark, odd_dir, tmp_path):
+    clustered = styles.style_clusters(spark, odd_dir, str(tmp_path)).collect()
+    rows = csv_rows(parts(spark, tmp_path, "style_clusters"))
+    assert {int(row["stat_id"]): row["cluster_label"] or None for row in rows} == {c.stat_id: c[-1] for c in clustered}
+    assert all(row[feature] for row in rows for feature in FEATURES if row["cluster_label"])
+
+
+def test_the_download_list_has_one_address_per_missing_file(spark, odd_dir, tmp_path):
+    profiles.resolve_player_photos(spark, odd_dir, str(tmp_path))
+    sources = sorted(site.resolve_player_photos(odd_dir), key=lambda row: -row["stat_id"])
+    expected = {f"{row['player_name'].replace(' ', '_')}.png": row["image_url"] for row in sources if row["image_url"]}
+    listed = [tuple(row.values()) for row in csv_rows(parts(spark, tmp_path, "photo_downloads"))]
+    assert sorted(listed) == sorted(expected.items()) != []
+
+
+@pytest.mark.parametrize(
+    ("job", "query", "usual", "other"),
+    [
+        (ingest.merge_prior_season, ingest_sql.MERGE_PRIOR_SEASON, "2425", "2324"),
+        (ingest.provider_snapshot, ingest_sql.PROVIDER_SNAPSHOT, "2526", "2425"),
+    ],
+    ids=["families", "pulls"],
+)
+def test_another_season_can_be_chosen(spark, larger_dir, job, query, usual, other):
+    expected = sql_rows(larger_dir, query.replace(usual, other))
+    assert expected
+    assert_same_rows(job(spark, larger_dir, season=other), expected)
+
+
 def test_an_export_needs_the_score_view(spark, tmp_path):
     spark.catalog.dropTempView("player_scores")
     with pytest.raises(MissingTableError, match="player_scores"):
@@ -123,6 +163,22 @@ def test_a_season_file_read_in_pieces_keeps_its_line_order(spark, tmp_path, conf
     assert dict(read.select("line_no", "player").collect()) == {line["line_no"]: line["player"] for line in lines}
 
 
+@pytest.mark.parametrize("unclosed", [[10], [10, 12], [999]])
+def test_an_unclosed_quote_fails_the_read_and_is_named(spark, tmp_path, unclosed):
+    lines = [f"""{'"' * (number in unclosed)}Kid {number},Rusa,fr Ligue 1""" for number in range(1000)]
+    (tmp_path / "season.csv").write_text("\n".join(["Player,Squad,Comp", *lines]))
+    with pytest.raises(MalformedFileError, match=rf"{len(unclosed)} line.*line {unclosed[0] + 2} of .*season.csv"):
+        read_season_file(spark, str(tmp_path / "season.csv"))
+
+
+def test_closed_and_stray_quotes_cost_no_line(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "32")
+    (tmp_path / "1.csv").write_text('Player,Squad,Comp\n"Two\n\n""lines""\n",a,b\n\nKid 6" tall,a\n"x\ny","a\nb",c\n')
+    (tmp_path / "2.csv").write_text('\nPlayer,Squad,Comp\n"Last, First",a,b')
+    players = dict(read_season_file(spark, str(tmp_path)).select("line_no", "player").collect())
+    assert players == {1: 'Two\n\n"lines"\n', 2: 'Kid 6" tall', 3: "x\ny", 4: "Last, First"}
+
+
 def test_a_season_file_needs_its_key_columns(spark, tmp_path):
     (tmp_path / "season.csv").write_text("Player,Pos\nKavo Ten,FW\n")
     with pytest.raises(MissingColumnError, match="Squad, Comp"):

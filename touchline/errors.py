@@ -15,3 +15,7 @@ class MissingTableError(TouchlineError):
 
 class MissingColumnError(TouchlineError):
     """A source lacks a column that nothing can stand in for."""
+
+
+class MalformedFileError(TouchlineError):
+    """A landed file cannot be read without losing some of it."""
