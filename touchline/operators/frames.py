@@ -32,6 +32,14 @@ def computed_once(frame: DataFrame, column: str) -> DataFrame:
     return frame.withColumn(column, F.explode(F.array(column)))
 
 
+def in_new_method(frame: DataFrame) -> DataFrame:
+    """Let the generated code of the next steps start a method of its own, as the JVM never compiles a very long one.
+
+    Merging into more partitions than there are moves no row, and filters and pruning pass through it.
+    """
+    return frame.coalesce(1 << 30)
+
+
 def task_count(spark: SparkSession) -> int:
     """Enough tasks for every core, and for the volume that the session's shuffles were sized for."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -67,7 +75,7 @@ def _row_bytes(frame: DataFrame) -> Column:
 
 
 class Sized(NamedTuple):
-    """Materialised rows, whether they are small enough to broadcast, and other ``figures`` taken in the same pass."""
+    """Rows, whether they are small enough to broadcast, and other ``figures`` taken while they were measured."""
 
     rows: DataFrame
     is_small: bool
@@ -77,6 +85,10 @@ class Sized(NamedTuple):
         """The rows with a hint either way, because Spark's own estimates know nothing of exploded or grouped rows."""
         return self.rows.hint("broadcast" if self.is_small else "merge")
 
+    def select(self, *columns: str) -> "Sized":
+        """Some of the columns, which are no larger than all."""
+        return self._replace(rows=self.rows.select(*columns))
+
 
 def materialize_sized(frame: DataFrame, /, **aggregates: Column) -> Sized:
     """``materialize_measured`` that also measures the bytes."""
@@ -84,6 +96,20 @@ def materialize_sized(frame: DataFrame, /, **aggregates: Column) -> Sized:
     return Sized(stored, figures["size"] < BROADCAST_BYTES, figures)
 
 
+def sized_by_estimate(frame: DataFrame) -> Sized:
+    """The rows as they are, small if Spark would broadcast them. It knows stored tables, and overrates all others."""
+    limit = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return Sized(frame, int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit, {})
+
+
+def sized(frame: DataFrame | Sized) -> Sized:
+    """The rows with their size, which is measured unless it is already known, or known to be small."""
+    if isinstance(frame, Sized):
+        return frame
+    estimated = sized_by_estimate(frame)
+    return estimated if estimated.is_small else materialize_sized(frame)
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Materialise a table that joins will broadcast if its real size allows, and otherwise shuffle."""
     return materialize_sized(frame).for_join()

@@ -3,31 +3,38 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.frames import broadcast_if_small, materialize_sized
+from touchline.functions.expressions import constant
+from touchline.operators.frames import Sized, broadcast_if_small, materialize_sized, sized, task_count
 
 # The probes of one key that a single task of ``salted_join`` takes on.
 BLOCK_ROWS = 1024
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str) -> DataFrame:
-    """Left-join a table that has one row, or a bounded few, per ``key``. A null key matches nothing.
+def lookup(
+    rows: DataFrame, table: DataFrame | Sized, key: str, spread_by: Column | str, how: str = "left"
+) -> DataFrame:
+    """Join a table that has one row, or a bounded few, per ``key``. A null key matches nothing.
 
-    Spark broadcasts the table while it is small. Beyond that, the join also runs on a hash of the key, for two reasons.
-    Rows without a key hash by ``spread_by`` and so do not pile up in one task. And the join shares its shuffle with no
-    grouping before or after it, which would keep adaptive execution from splitting a hot key.
+    A small table is broadcast. Otherwise one narrow pass over ``rows`` finds every key with more than a task's share of
+    them, among at most as many keys as there are tasks. The rows of those keys, null included, are dealt over all tasks
+    by ``spread_by``, and their rows of the table follow.
     """
-    route = F.xxhash64(key)
-    rows = rows.withColumn("_route", F.when(F.isnull(key), F.xxhash64(spread_by)).otherwise(route))
-    return rows.join(table.withColumn("_route", route), [key, "_route"], "left").drop("_route")
+    table = sized(table)
+    if table.is_small:
+        return rows.join(table.for_join(), key, how)
+    tasks, route = task_count(rows.sparkSession), F.xxhash64(F.col(key).cast("STRING"))
+    (frequent,) = rows.select(route.alias("route")).freqItems(["route"], max(1 / tasks, 1e-4)).first()
+    parts = F.when(F.array_contains(constant(frequent, "ARRAY<BIGINT>"), route), 8 * tasks).otherwise(1)
+    dealt = rows.withColumn("_salt", one_part(parts, spread_by))
+    return dealt.join(table.rows.withColumn("_salt", every_part(parts)).hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is among ``keys``. While those are few, the rows do not move."""
-    wanted = broadcast_if_small(keys.select(key, F.lit(True).alias("_wanted")).distinct())
-    return lookup(rows, wanted, key, spread_by=key).where("_wanted").drop("_wanted")
+    return lookup(rows, keys.select(key).distinct(), key, F.struct("*"), "inner")
 
 
-def one_part(parts: Column, *of: str) -> Column:
+def one_part(parts: Column, *of: Column | str) -> Column:
     """The part, counted from 0, to which a row is dealt by the columns ``of``."""
     return F.pmod(F.hash(*of), parts)
 
@@ -37,7 +44,7 @@ def every_part(parts: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), parts - 1))
 
 
-def salted_join(probes: DataFrame, index: DataFrame, key: str, spread_by: str) -> DataFrame:
+def salted_join(probes: DataFrame, index: DataFrame, key: str, *spread_by: str) -> DataFrame:
     """Inner-join two sides that both repeat ``key``.
 
     Few probes are broadcast, and the index does not move. Otherwise a key costs the product of its two sides, long
@@ -49,6 +56,6 @@ def salted_join(probes: DataFrame, index: DataFrame, key: str, spread_by: str) -
         return index.join(stored.for_join(), key)
     sizes = stored.rows.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_blocks"))
     hot_keys, blocks = broadcast_if_small(sizes.where("_blocks > 1")), F.coalesce("_blocks", F.lit(1))
-    dealt = stored.rows.join(hot_keys, key, "left").withColumn("_salt", one_part(blocks, spread_by)).drop("_blocks")
+    dealt = stored.rows.join(hot_keys, key, "left").withColumn("_salt", one_part(blocks, *spread_by)).drop("_blocks")
     visiting = index.join(hot_keys, key, "left").withColumn("_salt", every_part(blocks)).drop("_blocks")
     return visiting.join(dealt.hint("merge"), [key, "_salt"]).drop("_salt")

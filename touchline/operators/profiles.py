@@ -14,6 +14,7 @@ from touchline.functions.populations import is_young
 from touchline.functions.similarity import Comparison, similarity_to_each
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import number_rows
+from touchline.operators.star import with_team
 
 # The weights of name and club in a candidate's score. A portrait stays right after a transfer, so there the club
 # counts for less.
@@ -32,7 +33,7 @@ FLAGS = ("accepted", "review", "not_found")
 def searched_players(players: DataFrame, teams: DataFrame) -> DataFrame:
     """The named young players with a known team, goalkeepers included."""
     young = players.withColumn("age", age_in_years("age")).where(is_young() & F.isnotnull("player_name"))
-    return young.join(teams, "team_id").select("player_id", "player_name", "team_name")
+    return with_team(young, teams).select("player_id", "player_name", "team_name")
 
 
 def with_search(rows: DataFrame, searches: DataFrame, name: str, spread_by: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import named, record
-from touchline.operators.frames import broadcast_if_small, collect_at_most, local_frame, materialize
+from touchline.operators import frames
+from touchline.operators.frames import Sized, collect_at_most, local_frame, materialize, materialize_measured
+from touchline.reporting import count_each
 
 Order = Sequence[Column | str]
 
@@ -15,6 +17,8 @@ Order = Sequence[Column | str]
 SHORT_LIST = 1000
 # There is about one run of rows per shuffle partition.
 _MAX_RUNS = 1_000_000
+# A group's name, a value, its rank and its percentile.
+_RANK_BYTES = 64
 
 
 def best_first(score: str = "score") -> Order:
@@ -110,9 +114,12 @@ def average_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 def with_average_ranks(rows: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_rank`` and ``<column>_percentile`` within ``group``. The rows, read twice, look their ranks up."""
     values = rows.unpivot(group, list(columns), "_column", "_value")
-    ranks = broadcast_if_small(average_ranks(values, [group, "_column"], "_value"))
+    ranks = average_ranks(values, [group, "_column"], "_value")
+    ranks, counts = materialize_measured(ranks, **count_each("_column", columns))
     for column in columns:
         names = {"_value": column, "average_rank": f"{column}_rank", "percentile": f"{column}_percentile"}
         own_ranks = ranks.where(F.col("_column") == column).drop("_column").withColumnsRenamed(names)
-        rows = rows.join(own_ranks, [group, column], "left")
+        # A column with few values has the hottest ones, and its ranks are broadcast whatever the others need.
+        is_small = counts[column] * _RANK_BYTES < frames.BROADCAST_BYTES
+        rows = rows.join(Sized(own_ranks, is_small, {}).for_join(), [group, column], "left")
     return rows

@@ -7,7 +7,9 @@ again gives the same ids.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.expressions import all_of
 from touchline.operators.cleaning import STATISTICS, stage
+from touchline.operators.frames import Sized, sized_by_estimate
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import number_rows
 from touchline.schemas import TABLES
@@ -48,7 +50,8 @@ def build_star(lines: DataFrame) -> dict[str, DataFrame]:
         lambda: number_rows(season_players(lines), ["first_line_no"], "player_id"),
         lambda: number_rows(lines.select("line_no", *PLAYER_KEY, *STATISTICS), ["line_no"], "stat_id"),
     )
-    facts = facts.join(players.select(*PLAYER_KEY, "player_id"), list(PLAYER_KEY), "left")
+    who = F.when(all_of(map(F.isnotnull, PLAYER_KEY)), F.struct(*PLAYER_KEY)).alias("who")
+    facts = lookup(facts.select("*", who), players.select(who, "player_id"), "who", spread_by="stat_id")
     return {
         "dim_team": stage(teams, TABLES["dim_team"]),
         "dim_player": stage(_with_team_ids(players, teams), TABLES["dim_player"]),
@@ -56,18 +59,20 @@ def build_star(lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def star_join(facts: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
-    """Each fact with its player and the player's team.
+def with_team(rows: DataFrame, teams: DataFrame | Sized, spread_by: str = "player_id") -> DataFrame:
+    """The rows whose ``team_id`` is known, with that team's columns. A large club is spread over the tasks."""
+    return lookup(rows, teams, "team_id", spread_by, "inner")
 
-    Spark takes the result of any join for huge. Had the dimensions met first, it would sooner broadcast the facts.
-    """
-    return facts.join(players, "player_id").join(teams, "team_id")
+
+def star_join(facts: DataFrame, players: DataFrame, teams: DataFrame | Sized) -> DataFrame:
+    """Each fact with its player and the player's team. The players stay lazy, so that filters reach their scan."""
+    return with_team(lookup(facts, sized_by_estimate(players), "player_id", "stat_id", "inner"), teams, "stat_id")
 
 
 def roster(facts: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """``star_join``, and one row with null statistics for each player of a known team who has no facts.
 
-    A left join would say the same, but Spark cannot split a hot key on its right side.
+    A left join would say the same, but a hot key on its right side cannot be split.
     """
-    without_facts = players.join(facts.select("player_id").distinct(), "player_id", "left_anti").join(teams, "team_id")
-    return star_join(facts, players, teams).unionByName(without_facts, allowMissingColumns=True)
+    without_facts = players.join(facts.select("player_id").distinct(), "player_id", "left_anti")
+    return star_join(facts, players, teams).unionByName(with_team(without_facts, teams), allowMissingColumns=True)
