@@ -1,5 +1,7 @@
 """Replacing, upserting and copying tables."""
 
+from contextlib import suppress
+
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
@@ -7,6 +9,7 @@ from touchline.errors import ConfigurationError, MissingTableError
 from touchline.operators.frames import local_frame
 from touchline.plans import upkeep
 from touchline.sources import store as store_module
+from touchline.sources.filesystem import FileSystem
 from touchline.sources.store import Store
 
 
@@ -30,6 +33,33 @@ def test_related_tables_are_replaced_together_or_not_at_all(spark, store):
     assert not store.has("second")
 
 
+@pytest.mark.parametrize("markers_before_the_stop", [0, 1, 2])
+def test_a_stop_while_committing_leaves_the_tables_of_one_load(spark, store, monkeypatch, markers_before_the_stop):
+    names, touch, written = ("teams", "players", "facts"), FileSystem.touch, []
+
+    def touch_until_stopped(files: FileSystem, path: str) -> None:
+        if len(written) == markers_before_the_stop:
+            raise OSError("planted failure")
+        written.append(touch(files, path))
+
+    store.replace_together(dict.fromkeys(names, spark.range(1)))
+    monkeypatch.setattr(FileSystem, "touch", touch_until_stopped)
+    with suppress(OSError):
+        store.replace_together(dict.fromkeys(names, spark.range(2)))
+    assert {store.read(name).count() for name in names} == {2 if written else 1}
+
+
+def test_small_upserts_are_merged_without_rewriting_the_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
+    table_files = set(store.replace("numbers", spark.range(50_000).selectExpr("id", "0 AS batch")).inputFiles())
+    for batch in range(1, 6):
+        store.upsert("numbers", spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS batch"), ("id",))
+    numbers = store.read("numbers")
+    assert dict(numbers.where("batch > 0").collect()) == {1: 1, 2: 2, 3: 3, 4: 4, 5: 5, 6: 5}
+    assert table_files <= set(numbers.inputFiles())
+    assert len({file.rpartition("/")[0] for file in numbers.inputFiles()}) == 2
+
+
 def test_upserts_replace_by_key_before_and_after_compaction(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_UPSERTS", 3)
     expected = {}

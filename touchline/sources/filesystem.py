@@ -1,5 +1,7 @@
 """The few folder operations that DataFrames do not offer, on whatever file system Spark itself would use."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,14 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
+    def files(self, folder: str) -> Iterator[tuple[str, int, int]]:
+        """The name, bytes and time of change in milliseconds of every file in a folder, fetched as they are needed."""
+        listing = self._hadoop.listStatusIterator(self._path(folder))
+        while listing.hasNext():
+            status = listing.next()
+            if status.isFile():
+                yield status.getPath().getName(), status.getLen(), status.getModificationTime()
+
     def extent(self, path: str) -> tuple[int, int]:
         """The number of files at or under ``path``, and their bytes."""
         summary = self._hadoop.getContentSummary(self._path(path))

@@ -3,13 +3,14 @@
 A table that was landed from outside is ``<root>/<name>.parquet``, a file or a folder. Whatever a job writes goes to a
 new folder ``<root>/<name>/v<number>-<run>``, which becomes the current version when a marker file is added to it.
 So a job may replace the very table it is reading, a stopped job leaves nothing that a reader would pick up, and no
-step renames or deletes, which object stores cannot do atomically.
+step renames or deletes, which object stores cannot do atomically. Tables that are written as a set share one marker
+in ``<root>/_sets``, so they become current in the same instant.
 """
 
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -24,23 +25,34 @@ from touchline.session import shared_dir, side_by_side
 from touchline.sources.filesystem import FileSystem
 
 _MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(r"v(?P<number>\d{8})-[0-9a-f]+(?:-upsert-(?P<key>[\w+]+))?")
+_VERSION_NAME = re.compile(
+    r"v(?P<number>\d{8})-(?P<run>[0-9a-f]+)(?P<in_set>-set)?(?:-from(?P<first>\d+))?(?:-upsert-(?P<key>[\w+]+))?"
+)
 # The default of spark.sql.files.maxPartitionBytes.
 _SPLIT_BYTES = 128 << 20
 
-# Readers lay upserts over the last whole table. This many are folded into a new whole table.
+# Readers lay upserts over the last whole table. Beyond this many, some of them are merged.
 MAX_UPSERTS = 8
 
 
 class _Version(NamedTuple):
+    """A folder that is current once ``marker`` exists, and stands for all versions from ``first`` to ``number``."""
+
     path: str
+    marker: str
+    first: int
     number: int
     upsert_key: list[str]
 
     @classmethod
     def parse(cls, path: str) -> "_Version | None":
-        parts = _VERSION_NAME.fullmatch(path.rpartition("/")[2])
-        return parts and cls(path, int(parts["number"]), parts["key"].split("+") if parts["key"] else [])
+        root, _, folder = path.rsplit("/", 2)
+        parts = _VERSION_NAME.fullmatch(folder)
+        if not parts:
+            return None
+        marker = f"{root}/_sets/{parts['run']}" if parts["in_set"] else f"{path}/{_MARKER}"
+        first, key = (int(parts["first"] or parts["number"]), parts["key"].split("+")) if parts["key"] else (0, [])
+        return cls(path, marker, first, int(parts["number"]), key)
 
 
 class Store:
@@ -98,10 +110,11 @@ class Store:
         return max(files, size // _SPLIT_BYTES) < self.spark.sparkContext.defaultParallelism
 
     def superseded(self) -> Iterator[tuple[str, str]]:
-        """The name and folder of each version that is older than everything its current table is made of."""
+        """The name and folder of each earlier version that its current table is no longer made of."""
         for name in self._files.names(self.root):
-            oldest_needed = min((version.number for version in self._versions(name)), default=0)
-            yield from ((name, version.path) for version in self._written(name) if version.number < oldest_needed)
+            current = self._versions(name)
+            earlier = (version for version in self._written(name) if current and version.number < current[-1].number)
+            yield from ((name, version.path) for version in earlier if version not in current)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table with the given or the declared schema; one that has neither is read as stored."""
@@ -123,14 +136,16 @@ class Store:
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return self.spark.readStream.load(path, self.file_format, ddl(TABLES[name]), **options)
 
+    def _next_version(self, name: str, kind: str = "", run: str | None = None) -> _Version:
+        number = max((version.number for version in self._versions(name)), default=0) + 1
+        return _Version.parse(f"{self.root}/{name}/v{number:08d}-{run or uuid.uuid4().hex[:8]}{kind}")
+
     @contextmanager
-    def new_version(self, name: str, upsert_key: tuple[str, ...] = ()) -> Iterator[str]:
+    def new_version(self, name: str, kind: str = "") -> Iterator[str]:
         """Yield a fresh folder for the block to fill. It becomes current only if the block ends without an error."""
-        number = max((version.number for version in self._versions(name)), default=0) + 1
-        suffix = f"-upsert-{'+'.join(upsert_key)}" if upsert_key else ""
-        path = f"{self.root}/{name}/v{number:08d}-{uuid.uuid4().hex[:8]}{suffix}"
-        yield path
-        self._files.touch(f"{path}/{_MARKER}")
+        version = self._next_version(name, kind)
+        yield version.path
+        self._files.touch(version.marker)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the whole table and return it as read back."""
@@ -138,11 +153,13 @@ class Store:
             return self._write(rows, path)
 
     def replace_together(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write related tables side by side. Once all are written, they become current in the given order."""
-        with ExitStack() as versions:
-            paths = {name: versions.enter_context(self.new_version(name)) for name in reversed(tables)}
-            writes = [partial(self._write, rows, paths[name]) for name, rows in tables.items()]
-            return dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
+        """Write related tables side by side. Once all are written, one marker makes all of them current."""
+        run = uuid.uuid4().hex
+        versions = [self._next_version(name, "-set", run) for name in tables]
+        writes = [partial(self._write, rows, new.path) for rows, new in zip(tables.values(), versions, strict=True)]
+        written = dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
+        self._files.touch(versions[0].marker)
+        return written
 
     def upsert(self, name: str, changed: DataFrame, key: tuple[str, ...]) -> DataFrame:
         """Replace or add the rows of ``changed`` by ``key``, writing only those, and return them as read back.
@@ -150,18 +167,31 @@ class Store:
         Doing it twice changes nothing.
         """
         earlier_versions = len(self._versions(name))
-        with self.new_version(name, key if earlier_versions else ()) as path:
-            written = self._write(changed, path)
+        with self.new_version(name, f"-upsert-{'+'.join(key)}" if earlier_versions else "") as path:
+            written = self._write(changed.sortWithinPartitions(*key), path)
         if earlier_versions >= MAX_UPSERTS:
-            self.replace(name, self.read(name, changed.schema))
+            self._compact(name, changed.schema, key)
         return written
 
+    def _compact(self, name: str, schema: StructType, key: tuple[str, ...]) -> None:
+        """Merge the newest versions, back to the oldest that is no larger than all after it.
+
+        So the whole table is only rewritten once the changes have grown to its size.
+        """
+        versions = self._versions(name)
+        sizes = [self._files.extent(version.path)[1] for version in versions]
+        oldest = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+        with self.new_version(name, f"-from{versions[oldest].first}-upsert-{'+'.join(key)}" if oldest else "") as path:
+            self._write(self._laid_over(versions[oldest:], schema).sortWithinPartitions(*key), path)
+
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
         rows.write.save(path, self.file_format)
         return self.spark.read.load(path, self.file_format, rows.schema)
 
     def _read(self, name: str, schema: StructType | str | None) -> DataFrame:
-        versions = self._existing_versions(name)
+        return self._laid_over(self._existing_versions(name), schema)
+
+    def _laid_over(self, versions: list[_Version], schema: StructType | str | None) -> DataFrame:
         whole, *upserts = (self.spark.read.load(v.path, self.file_format, schema, mergeSchema=True) for v in versions)
         return with_upserts(whole, upserts, versions[-1].upsert_key) if upserts else whole
 
@@ -175,12 +205,13 @@ class Store:
         """The newest whole version, which may be the landed table, followed by the upserts made since."""
         versions = []
         for version in self._written(name):
-            if self._files.exists(f"{version.path}/{_MARKER}"):
+            is_merged = versions and version.number >= versions[0].first
+            if not is_merged and self._files.exists(version.marker):
                 versions.insert(0, version)
                 if not version.upsert_key:
                     return versions
         landed = self.landing_path(name)
-        return [_Version(landed, 0, []), *versions] if self._files.exists(landed) else []
+        return [_Version(landed, landed, 0, 0, []), *versions] if self._files.exists(landed) else []
 
     def _existing_versions(self, name: str) -> list[_Version]:
         versions = self._versions(name)
