@@ -1,5 +1,7 @@
 """Reading single pages. All markup here is made up, and some of it is broken on purpose."""
 
+import random
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import site
 from tests.support.made_up import result_row, search_page
-from touchline.functions.markup import read_profile_page, read_search_page, search_results
+from touchline.functions.markup import raw_portrait_address, read_search_page, search_results, with_entities_decoded
+from touchline.operators.frames import local_frame
 
 
 def test_cells_of_nested_tables_count_in_document_order():
@@ -58,11 +61,14 @@ def test_only_the_first_result_table_is_read():
         ("data-src='lazy.jpg' src=''", "lazy.jpg"),
         ('alt="a > b" SRC=bare.jpg', "bare.jpg"),
         ("alt='none'", None),
+        ("alt='src=no.jpg' srcset=no.jpg src = 'yes.jpg' src=later.jpg", "yes.jpg"),
     ],
 )
-def test_portrait_address(attributes, address):
-    page = f'<img src="crest.png"><img {attributes} class="big data-header__profile-image">'
-    assert read_profile_page(page) == address
+def test_portrait_address(spark, attributes, address):
+    decoy = "<img class=data-header__profile-image src=decoy.jpg>"
+    page = f'<!-- {decoy} --><script>{decoy * 5000}</script><a title="{decoy}"><img src="crest.png">'
+    page += f'<img {attributes} class="big data-header__profile-image">{decoy}<a href=\'<!--'
+    assert spark.range(1).select(with_entities_decoded(raw_portrait_address(F.lit(page)))).first()[0] == address
 
 
 def tables_of(content: st.SearchStrategy[str]) -> st.SearchStrategy[str]:
@@ -114,7 +120,12 @@ def test_broken_markup_never_raises(markup):
     page = f"<table class=items><tr class=odd><td>{markup}"
     found = read_search_page(page)
     assert len(found["candidates"]) <= found["result_rows"]
-    assert read_profile_page(page) is None
+
+
+def test_broken_markup_holds_no_portrait(spark):
+    pages = [("".join(random.Random(seed).choices(FRAGMENTS, k=seed % 40)),) for seed in range(300)]
+    addresses = local_frame(spark, pages, "html STRING").select(raw_portrait_address("html"))
+    assert addresses.distinct().collect() == [(None,)]
 
 
 def test_a_page_that_is_not_valid_utf8_is_still_read(spark):

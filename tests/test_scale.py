@@ -12,6 +12,7 @@ from touchline.operators import frames
 from touchline.operators.frames import broadcast_if_small, collect_at_most
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import average_ranks, best_first, leaders, number_rows
+from touchline.operators.star import star_join
 from touchline.session import shared_dir
 
 
@@ -59,14 +60,27 @@ def test_ties_share_their_average_rank(spark):
     assert dict(ranks.collect()) == {1: 25, 2: 62, 3: 100, -0.5: 100}
 
 
-@pytest.mark.usefixtures("as_if_large")
+@pytest.fixture
+def unaided(as_if_large, configure):
+    """No broadcasts, and no adaptive execution to split a hot key."""
+    configure("spark.sql.adaptive.enabled", "false")
+
+
+@pytest.mark.usefixtures("unaided")
 @pytest.mark.parametrize("hot_key", ["NULL", "7"])
-def test_lookup_spreads_a_hot_key(spark, configure, hot_key):
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+def test_lookup_spreads_a_hot_key(spark, hot_key):
     rows = spark.range(0, 40000, numPartitions=8).selectExpr("id", f"IF(id % 10 < 8, {hot_key}, id) AS key")
-    table = spark.range(40000).toDF("key").groupBy("key").count()
-    assert largest_share(lookup(rows, table, "key", spread_by="id")) < 0.25
+    table = spark.range(40000).selectExpr("int(id) AS key").groupBy("key").count()
+    found = lookup(rows, table, "key", spread_by="id")
+    assert largest_share(found) < 0.25
+    assert Counter(found.collect()) == Counter(rows.join(table, "key", "left").collect())
+
+
+@pytest.mark.usefixtures("unaided")
+def test_a_hot_club_is_spread_over_the_tasks(spark):
+    facts = spark.range(40000).selectExpr("id AS stat_id", "IF(id % 3 = 0, 0, id) AS player_id")
+    players = spark.range(40000).selectExpr("id AS player_id", "IF(id % 2 = 0, 0, id % 500) AS team_id")
+    assert largest_share(star_join(facts, players, spark.range(500).toDF("team_id"))) < 0.25
 
 
 def test_broadcast_follows_the_measured_bytes(spark, plan_of, monkeypatch):
@@ -121,6 +135,19 @@ def test_counting_provider_names_reads_no_measures(spark, sample_dir, plan_of):
     assert "npxg" not in plan_of(JOBS["homonym_collisions"](spark, sample_dir))
 
 
+def test_the_score_is_plain_arithmetic_in_generated_code(spark, sample_dir, plan_of, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.debug.maxToStringFields", "1000")
+    plan = plan_of(JOBS["player_scores"](spark, sample_dir), "simple")
+    assert re.search(r"\*\(\d+\) Project .* AS raw_score", plan)
+    assert "lambdafunction" not in plan
+
+
+def test_profile_pages_stay_in_the_jvm(spark, sample_dir, plan_of):
+    (step,) = re.findall("ArrowEvalPython.*", plan_of(JOBS["profile_images"](spark, sample_dir), "simple"))
+    assert "html" not in step
+
+
 def test_exact_linking_needs_no_python(spark, sample_dir, plan_of):
     assert "Python" not in plan_of(JOBS["club_link_coverage"](spark, sample_dir))
 

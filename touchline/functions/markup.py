@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from html import unescape
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from touchline.functions.batched import map_texts, ship_with_tasks
@@ -37,6 +38,12 @@ _TOKEN = re.compile(
           | \Z )""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# The same tokens for the JVM. Its second group holds the attributes of an image.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+_IMAGE_OR_OTHER_MARKUP = (
+    r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)"
+    rf"|img(?![^\s/>])({_ATTRIBUTES})|/?[a-z][^\s/>]*+{_ATTRIBUTES}|[/!?][^>]*+)"
+)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Inside an attribute a named entity needs its semicolon, or '&copy=1' in an address would turn into a symbol.
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
@@ -55,10 +62,14 @@ def _tags(html: str) -> Iterator[tuple[str, str, str]]:
         yield text, tag.lower(), attributes
 
 
+def _attribute_text(value: str) -> str:
+    return _ATTRIBUTE_ENTITY.sub(lambda entity: _decoded(entity[0]), value)
+
+
 def _attribute(attributes: str, wanted: str) -> str:
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
-            return _ATTRIBUTE_ENTITY.sub(lambda entity: _decoded(entity[0]), "".join(spellings))
+            return _attribute_text("".join(spellings))
     return ""
 
 
@@ -115,19 +126,32 @@ def read_search_page(html: str) -> dict | None:
     return {"result_rows": len(rows), "candidates": candidates}
 
 
-def read_profile_page(html: str) -> str | None:
-    """The address of the page's portrait. Lazily loaded images keep it in ``data-src``."""
-    for _, tag, attributes in _tags(html):
-        if tag == "img" and PORTRAIT_CLASS in _classes(attributes):
-            return _attribute(attributes, "src") or _attribute(attributes, "data-src") or None
-    return None
-
-
 def search_results(html: Column | str) -> Column:
     """``read_search_page`` as a struct column."""
     return map_texts(read_search_page, _SEARCH_RESULTS, html)
 
 
-def portrait_address(html: Column | str) -> Column:
-    """``read_profile_page`` as a text column."""
-    return map_texts(read_profile_page, StringType(), html)
+def _raw_attribute(attributes: Column, name: str) -> Column:
+    """``_attribute`` without its entities decoded. The attributes before it are skipped whole, values included."""
+    value = r"""(?:"[^"]*+"|'[^']*+'|\S*+)"""
+    earlier = rf"(?:[\s/=]++|(?!{name}(?![^\s/=]))[^\s/=]++(?:\s*+=\s*+{value})?+)*+"
+    spelt = F.regexp_extract(attributes, rf"(?i)\A{earlier}{name}\s*+=\s*+({value})", 1)
+    return F.regexp_replace(spelt, r"""(?s)\A(["'])(.*)\1\z""", "$2")
+
+
+def raw_portrait_address(html: Column | str) -> Column:
+    """The address of a page's portrait as it is written. Lazily loaded images keep it in ``data-src``."""
+
+    def is_portrait(attributes: Column) -> Column:
+        return (attributes != "") & F.array_contains(F.split(_raw_attribute(attributes, "class"), r"\s+"), PORTRAIT_CLASS)
+
+    def address(attributes: Column) -> Column:
+        return F.get(F.array_remove(F.array(*(_raw_attribute(attributes, name) for name in ("src", "data-src"))), ""), 0)
+
+    images = F.regexp_extract_all(F.make_valid_utf8(html), F.lit(_IMAGE_OR_OTHER_MARKUP), 2)
+    return F.get(F.transform(F.slice(F.filter(images, is_portrait), 1, 1), address), 0)
+
+
+def with_entities_decoded(address: Column) -> Column:
+    """An attribute's value with its entities decoded. Only the few that hold an ampersand are sent to Python."""
+    return F.coalesce(map_texts(_attribute_text, StringType(), F.when(address.contains("&"), address)), address)

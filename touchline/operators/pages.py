@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import named
-from touchline.functions.markup import portrait_address, search_results
+from touchline.functions.markup import raw_portrait_address, search_results, with_entities_decoded
 from touchline.operators.ranking import last_per_key
 
 # The site puts the size of a portrait in its path.
@@ -41,12 +41,13 @@ def candidate_rows(searches: DataFrame) -> DataFrame:
 
 def portraits(fetches: DataFrame) -> DataFrame:
     """One row per successfully fetched profile, with the address of its portrait in the largest size."""
-    address = portrait_address("html")
+    address = with_entities_decoded(F.col("address"))
     for size in SMALLER_SIZES:
         address = F.replace(address, F.lit(size), F.lit(LARGEST_SIZE))
     profiles = fetches.where("page_kind = 'profile'").where(succeeded()).withColumnRenamed("page_key", "profile_path")
-    parsed = profiles.select("profile_path", "fetched_at", "fetch_id", address.alias("image_url"))
-    return last_per_key(parsed, ["profile_path"], "fetched_at", "fetch_id").drop("fetched_at")
+    parsed = profiles.select("profile_path", "fetched_at", "fetch_id", raw_portrait_address("html").alias("address"))
+    latest = last_per_key(parsed, ["profile_path"], "fetched_at", "fetch_id")
+    return latest.select("profile_path", "fetch_id", address.alias("image_url"))
 
 
 def fetch_health(fetches: DataFrame) -> DataFrame:

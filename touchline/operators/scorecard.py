@@ -1,16 +1,17 @@
 """The raw score's formula, with its terms taken from the ``scorecards`` table.
 
 The view, the mart, the backtest, the breakdown and the formula checks all come here, so a weight changed in the table
-changes everywhere. A scorecard is a few dozen settings. They enter the plan as a constant, and scoring needs no join.
+changes everywhere. A scorecard is a few dozen settings. They become plain arithmetic, and scoring needs no join.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, replace
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import Minimum, at_most, cases, mapped
+from touchline.functions.expressions import Minimum, added, at_most, cases, mapped
 from touchline.operators.frames import collect_at_most
 from touchline.operators.metrics import METRICS
 
@@ -42,24 +43,33 @@ class Term:
         """Whether the term can be computed. One that cannot leaves its whole role unscored."""
         return self.metric in KNOWN_METRICS and self.cap != 0
 
-    def value(self) -> Column | str:
+    def value(self) -> Column:
         """The metric before capping."""
         if self.metric == "attack_p90":
             return F.col("goals_p90") + F.col("assists_p90")
         if self.metric == "shot_accuracy":
             return F.coalesce("shot_accuracy", F.lit(DEFAULT_SHOT_ACCURACY))
-        return self.metric if self.metric in KNOWN_METRICS else F.lit(None)
+        return F.col(self.metric) if self.metric in KNOWN_METRICS else F.lit(None).cast("DOUBLE")
 
+    def points(self, minimum: Minimum = at_most) -> Column:
+        """The points that the metric earns, out of ten times the weight. The order of operations decides near-ties."""
+        if not self.usable:
+            return F.lit(None).cast("DOUBLE")
+        if self.metric == "age_bonus":
+            return self.value() * self.weight * 10.0 / FULL_AGE_BONUS
+        share = self.value() if self.cap is None else minimum(self.value(), F.lit(self.cap)) / self.cap
+        return share * 10.0 * self.weight
 
-def term_points(value: Column, term: Column, minimum: Minimum = at_most) -> Column:
-    """The points that a metric earns, out of ten times the term's weight. The order of operations decides near-ties."""
-    cap, weight = term["cap"], term["weight"]
-    return (
-        F.when(~term["usable"], None)
-        .when(term["metric"] == "age_bonus", value * weight * 10 / FULL_AGE_BONUS)
-        .when(cap.isNull(), value * 10 * weight)
-        .otherwise(minimum(value, cap) / cap * 10 * weight)
-    )
+
+@lru_cache(maxsize=16)
+def _total(terms: tuple[Term, ...], minimum: Minimum) -> Column:
+    """Built once per scorecard, as every operator in it costs a call to the JVM."""
+    return _by_role(terms, lambda own: added(term.points(minimum) for term in own)).cast("DOUBLE")
+
+
+def _by_role(terms: tuple[Term, ...], combine: Callable[[list[Term]], Column]) -> Column:
+    roles = dict.fromkeys(term.role_code for term in terms)
+    return cases((F.col("role_code") == role, combine([t for t in terms if t.role_code == role])) for role in roles)
 
 
 @dataclass(frozen=True)
@@ -87,21 +97,16 @@ class Scorecard:
 
     def total(self, minimum: Minimum = at_most) -> Column:
         """The unrounded sum of the terms of the row's role; null for a role without terms."""
-        points = F.zip_with(*self._of_role(), lambda value, term: term_points(value, term, minimum))
-        return F.aggregate(points, F.lit(0.0), lambda total, earned: total + earned)
+        return _total(self.terms, minimum)
 
     def rows_per_term(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every ``term`` (a struct) of its role, with the ``metric_value`` that the term reads."""
-        values, terms = self._of_role()
-        paired = rows.withColumns({"metric_value": values, "term": terms})
-        return paired.select("stat_id", "role_code", F.inline(F.arrays_zip("metric_value", "term")))
-
-    def _of_role(self) -> tuple[Column, Column]:
-        """Two parallel arrays for the row's role: the values of its metrics, and the settings of its terms."""
-        values, settings = {}, {}
+        """Repeat each row for every ``term`` (a struct) of its role, with its ``metric_value`` and ``points``."""
+        settings = {}
         for term in self.terms:
-            values.setdefault(term.role_code, []).append(term.value())
             settings.setdefault(term.role_code, []).append(asdict(term) | {"usable": term.usable})
-        role = F.col("role_code")
-        per_role = cases((role == code, F.array(*metrics)) for code, metrics in values.items())
-        return per_role.cast("ARRAY<DOUBLE>"), mapped(role, settings, f"ARRAY<{_TERM_TYPE}>")
+        arrays = {
+            "metric_value": _by_role(self.terms, lambda own: F.array(*map(Term.value, own))).cast("ARRAY<DOUBLE>"),
+            "points": _by_role(self.terms, lambda own: F.array(*map(Term.points, own))).cast("ARRAY<DOUBLE>"),
+            "term": mapped("role_code", settings, f"ARRAY<{_TERM_TYPE}>"),
+        }
+        return rows.withColumns(arrays).select("stat_id", "role_code", F.inline(F.arrays_zip(*arrays)))

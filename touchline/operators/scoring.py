@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import Minimum, at_most, cases, mapped
 from touchline.functions.populations import is_outfield, is_young
-from touchline.operators.frames import computed_once
+from touchline.operators.frames import computed_once, in_new_method
 from touchline.operators.metrics import METRICS
-from touchline.operators.scorecard import Scorecard, term_points
+from touchline.operators.scorecard import Scorecard
 
 
 class AgeBand(NamedTuple):
@@ -105,7 +105,7 @@ def with_warehouse_scores(factors: DataFrame, scorecard: Scorecard) -> DataFrame
 
 
 def _score(factors: DataFrame, eligible: Column, total: Column) -> DataFrame:
-    raw = factors.withColumn("raw_score", F.when(eligible, F.round(total, 1)))
+    raw = in_new_method(factors).withColumn("raw_score", F.when(eligible, F.round(total, 1)))
     return raw.withColumn("score", final_score("reliability", "club_factor"))
 
 
@@ -124,7 +124,7 @@ def contributions(scored: DataFrame, scorecard: Scorecard) -> DataFrame:
         "role_code",
         "term.metric",
         value,
-        term_points(value, term).alias("points"),
+        "points",
         (10 * term["weight"]).alias("max_points"),
         F.coalesce(value > term["cap"], F.lit(False)).alias("capped"),
     )

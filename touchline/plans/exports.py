@@ -24,7 +24,8 @@ _PROVIDER_ROSTER = ("row_id", "player", "team", "league", "position", "minutes",
 
 def write_bi_table(spark: SparkSession, path: str, min_minutes: int = REGULAR_MINUTES) -> int:
     """Write the registered score view's rows with enough minutes to ``path``, best first, and return their number."""
-    rows = registered_scores(spark).where(F.col("minutes") >= min_minutes).orderBy(*best_first())
+    # Sorting samples its input first, which would compute the scores twice.
+    rows = materialize(registered_scores(spark).where(F.col("minutes") >= min_minutes)).orderBy(*best_first())
     tally = Tally(rows, exported=F.count("*"), scored=F.count("score"))
     write_csv(tally.rows, path, byte_order_mark=True)
     return tally.report(f"Wrote {path}")["exported"]
