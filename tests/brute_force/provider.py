@@ -38,6 +38,11 @@ def link_name_and_club(data_dir: str) -> list[dict]:
     return links
 
 
+def link_name_and_club_from_75(data_dir: str) -> list[dict]:
+    blank = dict.fromkeys(("row_id", "provider_name", "provider_team", "match_score"))
+    return [link | blank if link["match_score"] < 75 else link for link in link_name_and_club(data_dir)]
+
+
 def _outcomes(data_dir: str, players: list[dict]) -> dict[int, tuple[str, dict | None]]:
     snapshot = sql_rows(data_dir, ingest_sql.PROVIDER_SNAPSHOT)
     blocked = {row["player_name"] for row in sql_rows(data_dir, "FROM name_rules WHERE rule_kind = 'block'")}

@@ -1,4 +1,4 @@
-"""The similarity joins, on each of their paths, against comparing every pair."""
+"""The similarity joins against comparing every pair."""
 
 import random
 
@@ -6,7 +6,7 @@ import pytest
 
 from tests.brute_force import measures, provider
 from tests.support import made_up
-from tests.support.compare import assert_same_rows, by, sql_rows
+from tests.support.compare import assert_same_rows, by, rows_of, sql_rows
 from touchline.operators import best_match, joins
 from touchline.operators.frames import local_frame
 from touchline.operators.name_join import similar_names
@@ -23,7 +23,9 @@ def edited(name: str, chance: random.Random) -> str:
 def assert_join_is_complete(spark, threshold: int) -> None:
     chance = random.Random(threshold)
     stored = [made_up.full_name(chance) for _ in range(120)] + ["", "a", "ab", "abc", "aaaaaaa", "x" * 64, "xy" * 33]
-    names = {edited(name, chance) for name in stored * 2} | {""}
+    long = [" ".join(made_up.full_name(chance) for _ in range(2 + each % 9)) for each in range(20)]
+    thinned = {"".join(letter for letter in name if chance.random() > 0.24) for name in long * 2}
+    names, stored = {edited(name, chance) for name in stored * 2 + long} | thinned | {""}, stored + long
     found = similar_names(
         local_frame(spark, [(name,) for name in names], "name STRING"),
         local_frame(spark, [(name,) for name in set(stored)], "match STRING"),
@@ -46,14 +48,8 @@ def test_salted_similarity_join_misses_no_pair(spark, monkeypatch):
 
 @pytest.fixture
 def tiny_tiles(monkeypatch):
-    for name, value in {
-        "FEW_PLAYERS": 0,
-        "CROWD": 3,
-        "TILE_PROBES": 7,
-        "TILE_CANDIDATES": 20,
-        "ROWS_PER_BUCKET": 2,
-    }.items():
-        monkeypatch.setattr(best_match, name, value)
+    monkeypatch.setattr(best_match, "TILE_PROBES", 7)
+    monkeypatch.setattr(best_match, "TILE_CANDIDATES", 20)
 
 
 @pytest.mark.usefixtures("tiny_tiles")
@@ -80,11 +76,38 @@ def test_the_approximate_search_on_odd_names(spark, odd_dir):
     assert_few_good_matches_are_missed(spark, odd_dir, by(provider.link_name_and_club(odd_dir), "player_id"))
 
 
-def test_the_approximate_search_owes_its_recall_to_the_keys(spark, larger_dir, monkeypatch):
+def test_the_approximate_search_owes_its_recall_to_the_keys(spark, larger_dir):
     exact = by(enrichment.link_name_and_club(spark, larger_dir), "player_id")
-    monkeypatch.setattr(best_match, "ROWS_PER_BUCKET", 2)
     assert_few_good_matches_are_missed(spark, larger_dir, exact)
 
 
-def test_an_approximate_cascade_is_exact_while_all_rows_share_a_bucket(spark, odd_dir):
-    assert_same_rows(enrichment.enrich_cascade(spark, odd_dir, approximate=True), provider.enrich_cascade(odd_dir))
+def test_the_keys_bring_few_pairs_together(spark):
+    chance = random.Random(1)
+    clubs = [made_up.word(chance).lower() for _ in range(100)]
+    rows = [(made_up.full_name(chance).lower(), chance.choice(clubs), row_id) for row_id in range(3000)]
+    candidates = local_frame(spark, rows, "match STRING, match_club STRING, row_id BIGINT")
+    probes = candidates.where("row_id < 300").selectExpr("match AS name", "match_club AS club")
+    assert 300 <= best_match.pairs_sharing_a_key(probes, candidates).distinct().count() < 0.01 * 300 * 3000
+
+
+def test_unrelated_provider_rows_change_no_proposal(spark, odd_dir, store_of):
+    season = made_up.odd_season()
+    model = next(pull for pull in season["xg_feed"] if pull["season"] == "2526" and pull["league"] != "XXX-Sixth")
+    season["xg_feed"] += [model | {"row_id": 10**6 + n, "player": f"{n} q{n}", "team": "Qqq"} for n in range(5000)]
+    proposals = (enrichment.link_name_and_club_approx(spark, folder) for folder in (odd_dir, store_of(**season)))
+    assert_same_rows(*map(rows_of, proposals))
+
+
+def test_a_probe_visits_only_the_blocks_that_could_beat_its_floor(spark):
+    rows = [("a" * 12, "club", 89.6), ("b" * 12, "club", 85.0), ("c" * 12, None, 0.0), ("d" * 12, "club", 0.0)]
+    visits = best_match.block_visits(local_frame(spark, rows, "name STRING, club STRING, match_score DOUBLE"), 75)
+    assert dict(visits.groupBy("name").count().collect()) == {"b" * 12: 5, "d" * 12: 8}
+
+
+def test_an_approximate_cascade_differs_only_in_the_links_by_name_and_club(spark, odd_dir):
+    found = by(enrichment.enrich_cascade(spark, odd_dir, approximate=True), "stat_id")
+    weak = {link["player_id"] for link in provider.link_name_and_club(odd_dir) if link["match_score"] < 75}
+    exact = [fact for fact in provider.enrich_cascade(odd_dir) if fact["player_id"] not in weak]
+    differing = [fact for fact in exact if found[fact["stat_id"]]["source_row_id"] != fact["source_row_id"]]
+    assert {fact["stage"] for fact in differing} <= {"name_and_club"}
+    assert len(differing) <= 0.1 * sum(fact["stage"] == "name_and_club" for fact in exact)

@@ -1,176 +1,139 @@
 """Each player's closest provider row: 0.7 * name ratio + 0.3 * partial club ratio, on folded text.
 
-The search works on *probes*, the distinct folded (``name``, ``club``) of the players, and compares them with provider
-rows in *tiles* of bounded size, from which only the winners leave.
-
-In the exact search, a similarity join settles every probe whose name has a near twin at a like club. There is no
-threshold, so for the others no key can rule a row out, and they visit all provider rows: that step grows with
-unsettled probes times provider rows. The approximate search avoids it. A probe visits only the rows that share a word
-of its name or, at a like club, the start or the end of one, and may miss a weak best match.
+The search works on distinct spellings: *probes* (``name``, ``club``) and *candidates* (``match``, ``match_club``, under
+the lowest ``row_id``). The approximate search is an equi-join on keys taken from a row's own name and club. The exact
+search adds a similarity join that finds every near name. The best of both is a score to beat, which a row with a more
+distant name rarely can. Only the probes for which it still could visit other rows: those of the name lengths that leave
+it a chance, in tiles of bounded size. That last step grows with such probes times provider rows.
 """
 
-import math
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import first_label, record, sum_or_zero
+from touchline.functions.expressions import constant, first_label, named, record
 from touchline.functions.match_tiles import CLUB_WEIGHT, NAME_WEIGHT, SCORE_DECIMALS, WINNER_SCHEMA, tile_winners
 from touchline.functions.names import folded, letter_runs
 from touchline.functions.similarity import Comparison, similarity
-from touchline.operators.frames import materialize_all, materialize_measured, materialize_sized
-from touchline.operators.joins import every_part, lookup, one_part
-from touchline.operators.name_join import similar_names
-from touchline.reporting import Tally
+from touchline.operators.frames import collect_at_most, materialize, materialize_all
+from touchline.operators.joins import every_part, lookup, one_part, salted_join
+from touchline.operators.name_join import possibly_similar_names
+from touchline.session import side_by_side
 
 # The scores from which a link is taken to be the same person, or worth a look.
 BANDS = {"recoverable": 90, "uncertain": 75, "absent": 0}
-
-# The name ratio down to which the similarity join looks, and the score that a row it misses cannot exceed.
+# The name ratio down to which the similarity join looks.
 NEAR_NAME = 85
-SETTLED_ABOVE = NEAR_NAME * NAME_WEIGHT + 100 * CLUB_WEIGHT
-# A name on more provider rows than this is never expanded into pairs; its probes are left to the tiles.
-CROWD = 256
-# Up to this many players are matched in one pass over the provider's rows, which costs less than indexing those.
-FEW_PLAYERS = 4096
+# The shortest name of each block of candidates, and a length beyond the last block.
+BLOCK_LENGTHS = [0, 8, 11, 13, 15, 17, 19, 22, 26, 32, 48, 96, 2**31 - 1]
 
 TILE_PROBES = 1024
 TILE_CANDIDATES = 16384
 TILES_PER_TASK = 64
-# Provider rows per bucket of the approximate search. A row has about six keys, so a bucket holds six times this.
-ROWS_PER_BUCKET = 256
-
-
-class _Sides(NamedTuple):
-    """Players and provider rows with their folded texts, materialised and counted."""
-
-    players: DataFrame
-    candidates: DataFrame
-    player_count: int
-    candidate_count: int
-
-    @property
-    def probes(self) -> DataFrame:
-        return self.players.where("name IS NOT NULL").select("name", "club").distinct()
 
+_PROBE, _CANDIDATE = ("name", "club"), ("match", "match_club", "row_id")
 
-def _fold_sides(players: DataFrame, snapshot: DataFrame) -> _Sides:
-    players = players.withColumns({"name": folded("player_name"), "club": folded("team_name")})
-    named_rows = snapshot.where("player IS NOT NULL")
-    candidates = named_rows.withColumns({"match": folded("player"), "match_club": folded("team")})
-    tallies = [Tally(side, rows=F.count("*")) for side in (players, candidates)]
-    stored = materialize_all(*(tally.rows for tally in tallies))
-    return _Sides(*stored, *(tally.figures["rows"] for tally in tallies))
 
-
-def _best_per_probe(pairs: DataFrame, *others: Column) -> DataFrame:
+def _best_per_probe(pairs: DataFrame) -> DataFrame:
     """Scores are rounded before they are compared, so that equal ones tie and the lowest ``row_id`` wins."""
-    per_probe = pairs.withColumn("rounded", F.round("match_score", SCORE_DECIMALS)).groupBy("name", "club")
+    per_probe = pairs.withColumn("rounded", F.round("match_score", SCORE_DECIMALS)).groupBy(*_PROBE)
     best_row = F.min_by("row_id", F.struct(-F.col("rounded"), "row_id"))
-    return per_probe.agg(F.max("rounded").alias("match_score"), best_row.alias("row_id"), *others)
-
-
-def _search_tiles(probes: DataFrame, candidates: DataFrame, tiles: int) -> DataFrame:
-    """Cut each ``bucket`` into ``probe_parts`` by ``candidate_parts`` tiles, and return each probe's best row."""
-    probe_parts, candidate_parts = F.col("probe_parts"), F.col("candidate_parts")
-    tile = ("bucket", "probe_part", "candidate_part")
-    probes = (
-        probes.withColumn("probe_part", one_part(probe_parts, "name", "club"))
-        .withColumn("candidate_part", every_part(candidate_parts))
-        .select(*tile, "name", "club", "floor")
-    )
-    candidates = (
-        candidates.withColumn("candidate_part", one_part(candidate_parts, "row_id"))
-        .withColumn("probe_part", every_part(probe_parts))
-        .select(*tile, "row_id", "match", "match_club")
-    )
-    # Tiles are small in bytes and long to compute, so the number of tasks is not left to their size.
-    tasks = max(min(tiles, probes.sparkSession.sparkContext.defaultParallelism), tiles // TILES_PER_TASK, 1)
-    left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in (probes, candidates))
-    return _best_per_probe(left.cogroup(right).applyInArrow(tile_winners, WINNER_SCHEMA))
+    return per_probe.agg(best_row.alias("row_id"), F.max("rounded").alias("match_score"))
 
 
-def _among_all_rows(probes: DataFrame, probe_count: int, sides: _Sides) -> DataFrame:
-    probe_parts = max(math.ceil(probe_count / TILE_PROBES), 1)
-    candidate_parts = max(math.ceil(sides.candidate_count / TILE_CANDIDATES), 1)
-    layout = {"bucket": F.lit(0), "probe_parts": F.lit(probe_parts), "candidate_parts": F.lit(candidate_parts)}
-    probes, candidates = probes.withColumns(layout), sides.candidates.withColumns(layout)
-    return _search_tiles(probes, candidates, probe_parts * candidate_parts)
+def _scored(pairs: DataFrame) -> DataFrame:
+    names = similarity(Comparison.ratio, "name", "match")
+    score = names * NAME_WEIGHT + similarity(Comparison.partial_ratio, "club", "match_club") * CLUB_WEIGHT
+    return pairs.distinct().select(*_PROBE, "row_id", score.alias("match_score"))
 
 
-def _among_near_names(probes: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each probe's best row among those with a near name, if any, and whether that is proven to be the best of all."""
-    spellings = candidates.groupBy("match").agg((F.count("*") > CROWD).alias("crowded"))
-    near_names = similar_names(probes.select("name").distinct(), spellings, NEAR_NAME)
-    near = lookup(probes, near_names, "name", spread_by="club")
-    uncrowded = near.withColumn("match", F.when(~F.col("crowded"), F.col("match")))
-    pairs = lookup(uncrowded, candidates, "match", spread_by=F.struct("name", "club"))
+def _with_keys(rows: DataFrame, name: str, club: str) -> DataFrame:
+    """Repeat each row for its keys. A word alone is too common for one, so each key has two parts.
 
-    score = F.col("name_ratio") * NAME_WEIGHT + similarity(Comparison.partial_ratio, "club", "match_club") * CLUB_WEIGHT
-    best = _best_per_probe(pairs.withColumn("match_score", score), F.bool_or("crowded").alias("crowded"))
-    settled = (F.col("match_score") > SETTLED_ABOVE) & ~F.col("crowded")
-    return best.withColumn("settled", F.coalesce(settled, F.lit(False))).drop("crowded")
-
-
-def _exact_winners(sides: _Sides) -> DataFrame:
-    if sides.player_count <= FEW_PLAYERS:
-        return _among_all_rows(sides.probes.withColumn("floor", F.lit(0.0)), sides.player_count, sides)
-    near = _among_near_names(sides.probes, sides.candidates)
-    near, figures = materialize_measured(near, unsettled=F.count_if(~F.col("settled")))
-    unsettled = near.where("NOT settled").select("name", "club", F.zeroifnull("match_score").alias("floor"))
-    return near.where("settled").drop("settled").unionByName(_among_all_rows(unsettled, figures["unsettled"], sides))
-
-
-def _in_buckets(rows: DataFrame, name: str, club: str, buckets: int) -> DataFrame:
-    """Repeat each row for each word of its name, and for either end of a word with its club's longest word."""
+    They are either end of a word with the club's longest word, and a whole word with either end of a word beside it.
+    """
 
-    def buckets_of(word: Column) -> Column:
-        start, end = F.left(word, F.lit(3)), F.right(word, F.lit(3))
-        keys = (F.xxhash64(word), F.xxhash64("club_word", start), F.xxhash64(end, "club_word"))
-        return F.array(*(F.pmod(key, buckets) for key in keys))
+    def keys_of(word: Column, place: Column) -> Column:
+        beside = [F.get("words", F.pmod(place + step, F.size("words"))) for step in (-1, 1)]
+        parts = [(F.col("club_word"), word, F.lit(3)), *((word, other, F.lit(1)) for other in beside)]
+        starts = [F.xxhash64(whole, F.left(text, letters)) for whole, text, letters in parts]
+        return F.array(*starts, *(F.xxhash64(F.right(text, letters), whole) for whole, text, letters in parts))
 
     words = F.coalesce(F.nullif(letter_runs(name), F.array()), F.array(name))
     club_words = F.transform(letter_runs(club), lambda word: record(length=F.length(word), word=word))
-    return (
-        rows.withColumn("club_word", F.array_max(club_words)["word"])
-        .withColumn("bucket", F.explode(F.array_distinct(F.flatten(F.transform(words, buckets_of)))))
-        .drop("club_word")
+    described = rows.withColumns({"words": words, "club_word": F.array_max(club_words)["word"]})
+    return described.select(*rows.columns, F.explode(F.array_distinct(F.flatten(F.transform("words", keys_of)))))
+
+
+def pairs_sharing_a_key(probes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each probe beside each candidate that looks related, once per shared key."""
+    keyed_probes, keyed_candidates = _with_keys(probes, *_PROBE), _with_keys(candidates, "match", "match_club")
+    return salted_join(keyed_probes, keyed_candidates, "col", *_PROBE).select(*_PROBE, *_CANDIDATE)
+
+
+def block_visits(best: DataFrame, min_score: float) -> DataFrame:
+    """Repeat each probe for every ``block`` in which a name that is not near could reach its ``floor``."""
+    lengths, length = constant(BLOCK_LENGTHS, "ARRAY<BIGINT>"), F.length("name")
+    closest = F.least(F.greatest(length, F.get(lengths, "block")), F.get(lengths, F.col("block") + 1) - 1)
+    name_ceiling = F.least(F.try_divide(200 * F.least(length, closest), length + closest), F.lit(NEAR_NAME))
+    ceiling = name_ceiling * NAME_WEIGHT + F.when(F.isnull("club"), 0).otherwise(100) * CLUB_WEIGHT
+    floor = F.greatest("match_score", F.lit(float(min_score))).alias("floor")
+    visits = best.select(*_PROBE, floor, every_part(F.lit(len(BLOCK_LENGTHS) - 1)).alias("block"))
+    return visits.where(ceiling > F.col("floor") - 10.0**-SCORE_DECIMALS)
+
+
+def _search_blocks(visits: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Cut each block and its visitors into tiles, and return the winners of every tile."""
+    shorter = F.filter(constant(BLOCK_LENGTHS, "ARRAY<BIGINT>"), lambda shortest: shortest <= F.length("match"))
+    candidates = candidates.withColumn("block", F.size(shorter) - 1)
+    sizes = visits.unionByName(candidates, allowMissingColumns=True).groupBy("block")
+    sizes = sizes.agg(F.ceil(F.count("name") / TILE_PROBES), F.ceil(F.count("match") / TILE_CANDIDATES))
+    layout = {block: parts for block, *parts in collect_at_most(sizes, len(BLOCK_LENGTHS), "blocks") if all(parts)}
+    parts = F.get(constant([layout.get(block) for block in range(len(BLOCK_LENGTHS))], "ARRAY<ARRAY<INT>>"), "block")
+    left = {"probe_part": one_part(parts[0], *_PROBE), "candidate_part": every_part(parts[1])}
+    right = {"probe_part": every_part(parts[0]), "candidate_part": one_part(parts[1], "row_id")}
+    # Tiles are small in bytes and long to compute, so the number of tasks is not left to their size.
+    tiles, tile = sum(across * down for across, down in layout.values()), ("block", *left)
+    tasks = max(min(tiles, visits.sparkSession.sparkContext.defaultParallelism), tiles // TILES_PER_TASK, 1)
+    visits, candidates = (
+        side.where(parts.isNotNull()).select("*", *named(places)).repartition(tasks, *tile).groupBy(*tile)
+        for side, places in ((visits, left), (candidates, right))
     )
+    return visits.cogroup(candidates).applyInArrow(tile_winners, WINNER_SCHEMA)
 
 
-def _likely_winners(sides: _Sides) -> DataFrame:
-    """Keys are hashed into buckets, so that rare ones share a tile and a common one fills many."""
-    buckets = sides.candidate_count // ROWS_PER_BUCKET + 1
-    probes = _in_buckets(sides.probes, "name", "club", buckets).withColumn("floor", F.lit(0.0))
-    candidates = _in_buckets(sides.candidates, "match", "match_club", buckets)
-
-    members = probes.unionByName(candidates, allowMissingColumns=True)
-    layout = members.groupBy("bucket").agg(
-        F.ceil(F.count("name") / TILE_PROBES).alias("probe_parts"),
-        F.ceil(F.count("match") / TILE_CANDIDATES).alias("candidate_parts"),
+def _exact_winners(probes: DataFrame, candidates: DataFrame, min_score: float) -> DataFrame:
+    related, near = side_by_side(
+        probes.sparkSession,
+        lambda: pairs_sharing_a_key(probes, candidates),
+        lambda: possibly_similar_names(probes, candidates, NEAR_NAME),
     )
-    tiles = F.col("probe_parts") * F.col("candidate_parts")
-    layout = materialize_sized(layout.where(tiles > 0), tiles=sum_or_zero(tiles))
-    probes, candidates = (side.join(layout.for_join(), "bucket") for side in (probes, candidates))
-    return _search_tiles(probes, candidates, layout.figures["tiles"])
+    nothing = probes.selectExpr("*", "CAST(NULL AS BIGINT) AS row_id", "0D AS match_score")
+    best = materialize(_best_per_probe(_scored(related.unionByName(near)).unionByName(nothing)))
+    return _best_per_probe(best.unionByName(_search_blocks(block_visits(best, min_score), candidates)))
 
 
-def _with_winners(players: DataFrame, winners: DataFrame) -> DataFrame:
-    # As a field of a struct, a null club equals a null club.
-    probe = F.struct("name", "club")
-    winners = winners.where("match_score > 0").select(probe.alias("probe"), "row_id", "match_score")
-    matched = lookup(players.withColumn("probe", probe), winners, "probe", spread_by="player_id")
-    return matched.drop("probe", "name", "club")
-
-
-def closest_rows(players: DataFrame, snapshot: DataFrame, approximate: bool = False) -> DataFrame:
+def closest_rows(players: DataFrame, snapshot: DataFrame, approximate: bool = False, min_score: float = 0) -> DataFrame:
     """Each (``player_id``, ``player_name``, ``team_name``) with ``match_score``, ``band`` and its best snapshot row.
 
-    Ties go to the lowest ``row_id``. If nothing scores above 0, the score and the snapshot's columns are null.
+    Ties go to the lowest ``row_id``. Without a score above 0 that reaches ``min_score``, the score and the snapshot's
+    columns are null.
     """
-    sides = _fold_sides(players, snapshot)
-    matched = _with_winners(sides.players, _likely_winners(sides) if approximate else _exact_winners(sides))
-    linked = lookup(matched, sides.candidates.drop("match", "match_club"), "row_id", spread_by="player_id")
-    bands = {band: F.zeroifnull("match_score") >= lowest for band, lowest in BANDS.items()}
+    players, offered = materialize_all(
+        players.withColumns({"name": folded("player_name"), "club": folded("team_name")}),
+        snapshot.where("player IS NOT NULL").withColumns({"match": folded("player"), "match_club": folded("team")}),
+    )
+    probes, candidates = materialize_all(
+        players.where("name IS NOT NULL").select(*_PROBE).distinct(),
+        offered.groupBy("match", "match_club").agg(F.min("row_id").alias("row_id")),
+    )
+    if approximate:
+        winners = _best_per_probe(_scored(pairs_sharing_a_key(probes, candidates)))
+    else:
+        winners = _exact_winners(probes, candidates, min_score)
+    # As a field of a struct, a null club equals a null club.
+    probe, score = F.struct(*_PROBE), F.col("match_score")
+    winners = winners.where((score > 0) & (score >= min_score)).select(probe.alias("probe"), "row_id", score)
+    matched = lookup(players.withColumn("probe", probe), winners, "probe", spread_by="player_id").drop("probe", *_PROBE)
+    linked = lookup(matched, offered.drop("match", "match_club"), "row_id", spread_by="player_id")
+    bands = {band: F.zeroifnull(score) >= lowest for band, lowest in BANDS.items()}
     return linked.withColumn("band", first_label(bands))

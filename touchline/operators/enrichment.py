@@ -18,6 +18,7 @@ from touchline.operators.frames import broadcast_if_small, materialize, material
 from touchline.operators.joins import lookup
 from touchline.operators.name_rules import latest_rules
 from touchline.operators.ranking import first_per_key, last_per_key
+from touchline.operators.star import with_team
 from touchline.session import side_by_side
 
 LINK_COLUMNS = ("player_id", "source_row_id", *EXPECTED_GOALS)
@@ -30,8 +31,13 @@ def with_folded(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn("folded", folded(name))
 
 
-def match_exact_names(folded_snapshot: DataFrame, players: DataFrame) -> DataFrame:
-    """One row per folded provider name: its last row, its ``provider_rows``, and the first player so named, or null.
+def name_owners(players: DataFrame) -> DataFrame:
+    """Each ``folded`` name with the first player who bears it."""
+    return with_folded(players, "player_name").groupBy("folded").agg(F.min("player_id").alias("player_id"))
+
+
+def match_exact_names(folded_snapshot: DataFrame, owners: DataFrame) -> DataFrame:
+    """One row per folded provider name: its last row, its ``provider_rows``, and the player who owns it, or null.
 
     Both sides are reduced to one row per name before they meet, so a common name costs no more than a rare one.
     """
@@ -40,7 +46,6 @@ def match_exact_names(folded_snapshot: DataFrame, players: DataFrame) -> DataFra
         *(F.max_by(measure, "row_id").alias(measure) for measure in EXPECTED_GOALS),
         F.count("*").alias("provider_rows"),
     )
-    owners = with_folded(players, "player_name").groupBy("folded").agg(F.min("player_id").alias("player_id"))
     return offered.join(owners, "folded", "left").drop("folded")
 
 
@@ -51,7 +56,7 @@ def as_links(matches: DataFrame) -> DataFrame:
 
 def exact_links(snapshot: DataFrame, players: DataFrame) -> DataFrame:
     """Links between names that agree once accents and case are folded."""
-    return as_links(match_exact_names(with_folded(snapshot, "player"), players))
+    return as_links(match_exact_names(with_folded(snapshot, "player"), name_owners(players)))
 
 
 def apply_links(facts: DataFrame, links: DataFrame) -> DataFrame:
@@ -66,7 +71,7 @@ def apply_links(facts: DataFrame, links: DataFrame) -> DataFrame:
 def unlinked_players(facts: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """The players with a known team who have a regular's row without expected goals."""
     lacking = players.join(facts.where(needs_xg()).select("player_id").distinct(), "player_id", "left_semi")
-    return lacking.join(teams, "team_id").select("player_id", "player_name", "team_name")
+    return with_team(lacking, teams).select("player_id", "player_name", "team_name")
 
 
 def match_name_and_club(

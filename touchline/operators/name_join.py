@@ -4,17 +4,23 @@ A ratio of at least t between names of known lengths allows at most d insertions
 d + 1 pieces and one of them appears unchanged in the other; more exactly, some piece i does after precisely i edits
 (Li et al., "Pass-Join", VLDB 2012). So candidates are keyed by their pieces, and each name looks up the few places
 where such a piece could stand. No pair that reaches the threshold is missed.
+
+More pieces, or pieces of less than the whole name, miss nothing either. So large lengths and allowances are rounded
+to a few binary digits, and a long name tries only a few ways of cutting.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.expressions import record
 from touchline.functions.similarity import Comparison, similarity
 from touchline.operators.frames import computed_once, spread
 from touchline.operators.joins import salted_join
 
-# The lookups of a name grow with the cube of its length. Longer candidates, which are rare, are keyed by length alone.
-LONGEST_CUT_NAME = 64
+# The binary digits that are kept of a length, and of a number of edits.
+_LENGTH_DIGITS, _EDIT_DIGITS = 5, 4
 
 # Each edit changes at most one bit of a letter bitmap, which rejects nearly all chance meetings inside the join.
 _LETTERS_AGREE = """
@@ -23,20 +29,21 @@ _LETTERS_AGREE = """
     AND bit_count(match_any & ~name_any) <= match_spare"""
 
 
-def _is_cut() -> Column:
-    return F.col("match_length") <= LONGEST_CUT_NAME
+def _rounded(number: Column, digits: int, rounding: Callable[[Column], Column]) -> Column:
+    unit = F.pow(2, F.greatest(F.length(F.bin(number)) - digits, F.lit(0)))
+    return (rounding(number / unit) * unit).cast("BIGINT")
 
 
-def _piece_key(text: str, piece: Column, edits: Column, shift: Column | int) -> Column:
+def _piece_key(text: str, piece: Column, shift: Column | int) -> Column:
     """The key of the part of ``text`` where a candidate's ``piece`` stands once it has moved by ``shift`` letters."""
-    length, pieces = F.col("match_length"), edits + 1
+    length, pieces = F.col("cut_length"), F.col("edits") + 1
     start, end = F.floor(piece * length / pieces), F.floor((piece + 1) * length / pieces)
     content = F.substring(text, (start + shift + 1).cast("INT"), (end - start).cast("INT"))
-    return F.when(_is_cut(), F.xxhash64(length, edits, piece, content)).otherwise(length)
+    return F.xxhash64(length, pieces, piece, content).alias("piece_key")
 
 
 def _from_zero_to(last: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.when(_is_cut(), F.col(last)).otherwise(0)))
+    return F.explode(F.sequence(F.lit(0), last))
 
 
 def _partner_lengths(length: Column, threshold: int) -> Column:
@@ -59,43 +66,57 @@ def _described(rows: DataFrame, text: str) -> DataFrame:
     return spread(rows, text).withColumn("_bits", bits).withColumns(description)
 
 
+def _cut(name_length: Column, match_length: Column, threshold: int) -> Column:
+    """How a candidate is cut for a name, and how many letters of each may be missing from the other."""
+    common = _least_common(name_length, match_length, threshold)
+    return record(
+        cut_length=_rounded(match_length, _LENGTH_DIGITS, F.floor),
+        edits=_rounded(name_length + match_length - 2 * common, _EDIT_DIGITS, F.ceil),
+        name_spare=_rounded(name_length - common, _EDIT_DIGITS - 1, F.ceil),
+        match_spare=_rounded(match_length - common, _EDIT_DIGITS - 1, F.ceil),
+    )
+
+
 def _pieces(candidates: DataFrame, threshold: int) -> DataFrame:
     """Cut each candidate once for every number of edits that a partner of some length is allowed."""
     length = F.col("match_length")
-    allowances = F.transform(
-        _partner_lengths(length, threshold), lambda other: length + other - 2 * _least_common(length, other, threshold)
+    cuts = F.transform(
+        _partner_lengths(length, threshold),
+        lambda other: _cut(other, length, threshold).dropFields("name_spare", "match_spare"),
     )
-    key = _piece_key("match", F.col("piece"), F.col("edits"), shift=0)
     return (
         _described(candidates, "match")
-        .withColumn("edits", F.explode(F.array_distinct(allowances)))
+        .select("*", F.inline(F.array_distinct(cuts)))
         .withColumn("piece", _from_zero_to("edits"))
-        .select(*candidates.columns, "match_any", "match_odd", key.alias("piece_key"))
+        .select(*candidates.columns, "match_any", "match_odd", _piece_key("match", F.col("piece"), shift=0))
     )
 
 
 def _lookups(names: DataFrame, threshold: int) -> DataFrame:
-    """One key per partner length and number of letters that may have been inserted and deleted before a piece."""
-    length, partner_length = F.col("name_length"), F.col("match_length")
-    common = _least_common(length, partner_length, threshold)
-    inserted, deleted = F.col("inserted"), F.col("deleted")
-    key = _piece_key("name", inserted + deleted, F.col("name_spare") + F.col("match_spare"), shift=inserted - deleted)
+    """One key per cut and number of letters that may have been inserted and deleted before a piece."""
+    length, inserted, deleted = F.col("name_length"), F.col("inserted"), F.col("deleted")
+    cuts = F.transform(_partner_lengths(length, threshold), lambda other: _cut(length, other, threshold))
+    key = _piece_key("name", inserted + deleted, shift=inserted - deleted)
     return (
         _described(names, "name")
-        .withColumn("match_length", F.explode(_partner_lengths(length, threshold)))
-        .withColumns({"name_spare": length - common, "match_spare": partner_length - common})
+        .select("*", F.inline(F.array_distinct(cuts)))
         .withColumn("inserted", _from_zero_to("name_spare"))
         .withColumn("deleted", _from_zero_to("match_spare"))
-        .select("name", "name_any", "name_odd", "name_spare", "match_spare", key.alias("piece_key"))
+        .select(*names.columns, "name_any", "name_odd", "name_spare", "match_spare", key)
     )
 
 
+def possibly_similar_names(names: DataFrame, candidates: DataFrame, threshold: int) -> DataFrame:
+    """Pairs of rows, with repeats, among which are all whose ``name`` and ``match`` reach ``threshold``."""
+    met = salted_join(_lookups(names, threshold), _pieces(candidates, threshold), "piece_key", *names.columns)
+    return met.where(_LETTERS_AGREE).select(*names.columns, *candidates.columns)
+
+
 def similar_names(names: DataFrame, candidates: DataFrame, threshold: int) -> DataFrame:
     """All pairs of ``names.name`` and ``candidates.match`` whose ``name_ratio`` is at least ``threshold``.
 
-    Both columns hold distinct non-null texts, and the candidates' other columns are carried along.
+    Both columns hold distinct non-null texts, and other columns are carried along. Each pair is measured once.
     """
-    met = salted_join(_lookups(names, threshold), _pieces(candidates, threshold), "piece_key", spread_by="name")
-    ratio = similarity(Comparison.ratio, "name", "match")
-    measured = met.where(_LETTERS_AGREE).select("name", *candidates.columns, ratio.alias("name_ratio"))
-    return computed_once(measured, "name_ratio").where(F.col("name_ratio") >= threshold).distinct()
+    pairs = possibly_similar_names(names, candidates, threshold).distinct()
+    measured = pairs.withColumn("name_ratio", similarity(Comparison.ratio, "name", "match"))
+    return computed_once(measured, "name_ratio").where(F.col("name_ratio") >= threshold)

@@ -30,6 +30,7 @@ __all__ = [
     "homonym_collisions",
     "link_name_and_club",
     "link_name_and_club_approx",
+    "link_name_and_club_from_75",
 ]
 
 
@@ -51,8 +52,9 @@ def _update_facts(season: Season, links: DataFrame, target: Store, **counts: Col
 
 def update_by_exact_names(season: Season, target: Store) -> tuple[DataFrame, int]:
     """Link by folded name and store the facts. Return them with ``source_row_id``, and how many have one."""
+    offered = enrichment.with_folded(_snapshot(season), "player")
     matches, provider_rows = materialize_measured(
-        enrichment.match_exact_names(enrichment.with_folded(_snapshot(season), "player"), season.players),
+        enrichment.match_exact_names(offered, enrichment.name_owners(season.players)),
         linked=sum_or_zero(F.when(F.isnotnull("player_id"), F.col("provider_rows"))),
         unlinked=sum_or_zero(F.when(F.isnull("player_id"), F.col("provider_rows"))),
     )
@@ -66,11 +68,9 @@ def enrich_exact_names(spark: SparkSession, data_dir: str, out_dir: str | None =
     return updated.select("stat_id", "player_id", *EXPECTED_GOALS, "source_row_id")
 
 
-def link_name_and_club(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the closest provider row for each regular without expected goals, and grade how likely it is theirs."""
-    season = Season.at(spark, data_dir)
-    links = closest_rows(_unlinked(season), _snapshot(season, details=()))
-    links, bands = materialize_measured(links.fillna(0, ["match_score"]), **count_each("band", BANDS))
+def _graded_links(season: Season, min_score: float) -> DataFrame:
+    links = closest_rows(_unlinked(season), _snapshot(season, details=()), min_score=min_score)
+    links, bands = materialize_measured(links, **count_each("band", BANDS))
     report("Players without expected goals", bands)
     return links.selectExpr(
         "player_id",
@@ -84,6 +84,16 @@ def link_name_and_club(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def link_name_and_club(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the closest provider row for each regular without expected goals, and grade how likely it is theirs."""
+    return _graded_links(Season.at(spark, data_dir), BANDS["absent"]).fillna(0, ["match_score"])
+
+
+def link_name_and_club_from_75(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the closest provider row for each regular without expected goals, but only if it is worth a look."""
+    return _graded_links(Season.at(spark, data_dir), BANDS["uncertain"])
+
+
 def link_name_and_club_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a provider row for each regular without expected goals, comparing only rows that look related."""
     season = Season.at(spark, data_dir)
