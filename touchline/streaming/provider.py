@@ -1,15 +1,22 @@
-"""Following the pulls from the expected-goals provider."""
+"""Following the pulls from the expected-goals provider.
+
+What a batch needs is kept sorted by a hash of the folded name, its *part*, so that a batch reads only the row groups of
+the names in it, and writes only the rows that it changes.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.domain import EXPECTED_GOALS, LEADERBOARD_PLACES
 from touchline.operators.cleaning import ensure_columns
-from touchline.operators.enrichment import apply_links, as_links, match_exact_names, with_folded
-from touchline.operators.joins import having_key
+from touchline.operators.enrichment import apply_links, as_links, match_exact_names, name_owners, with_folded
+from touchline.operators.frames import collect_at_most
+from touchline.operators.joins import having_key, lookup
 from touchline.operators.landed import SOURCE_KEY, current_totals
 from touchline.operators.ranking import best_first, leaders
+from touchline.operators.upserts import with_upserts
 from touchline.plans.season import Season
 from touchline.sources.store import Store
 from touchline.streaming.runner import CATCH_UP, Pace, consume
@@ -19,6 +26,19 @@ __all__ = ["stream_enrichment", "stream_leaderboard"]
 SCORES_TABLE = "live_scores"
 LEADERBOARD_TABLE = "leaderboard"
 _SHOWN = ("stat_id", "player_name", "team_name", "npxg_p90", "score")
+NAME_PARTS = 4096
+
+
+def _in_name_parts(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("name_part", F.pmod(F.hash("folded"), F.lit(NAME_PARTS)))
+
+
+def _facts_by_name(season: Season, facts: DataFrame, target: Store, table: str) -> DataFrame:
+    """The facts that a provider row can reach, under their owner's folded name. They are stored once per stream."""
+    if not target.has(table):
+        owned = lookup(facts, name_owners(season.players), "player_id", "stat_id", "inner")
+        target.replace(table, _in_name_parts(owned).orderBy("name_part", "stat_id"))
+    return target.read(table)
 
 
 def _follow_facts(
@@ -29,13 +49,18 @@ def _follow_facts(
     A player's values come from the last of the provider's current rows under their name, which need not be in the
     batch. So those rows are kept in a table, and every touched name is decided again from it.
     """
-    provider_rows = f"{job}_provider_rows"
+    provider_rows, owned = f"{job}_provider_rows", _facts_by_name(season, facts, target, f"{job}_facts_by_name")
 
     def relink(changed: DataFrame) -> None:
-        changed = target.upsert(provider_rows, with_folded(changed, "player"), SOURCE_KEY)
-        touched = having_key(target.read(provider_rows, changed.schema), changed, "folded")
-        links = as_links(match_exact_names(touched, season.players))
-        on_change(apply_links(facts, links).where("source_row_id IS NOT NULL"))
+        changed = _in_name_parts(with_folded(changed, "player"))
+        changed = target.upsert(provider_rows, changed, ("name_part", *SOURCE_KEY))
+        parts = collect_at_most(changed.select("name_part").distinct(), NAME_PARTS, "name parts")
+        if parts:
+            in_parts = f"name_part IN ({', '.join(str(part) for (part,) in parts)})"
+            offered = having_key(target.read(provider_rows, changed.schema).where(in_parts), changed, "folded")
+            reached = owned.where(in_parts)
+            links = as_links(match_exact_names(offered, reached.select("folded", "player_id").distinct()))
+            on_change(apply_links(reached, links).where("source_row_id IS NOT NULL"))
 
     pulls = season.store.read_stream("xg_feed", pace.files_per_batch)
     consume(current_totals(pulls, details=EXPECTED_GOALS), relink, target, job, pace)
@@ -67,23 +92,25 @@ def stream_leaderboard(
 ) -> DataFrame:
     """Keep the best young players of each position published as pulls land.
 
-    A batch rescores only the players in it. All scores are kept, because one that falls lets another player back in.
+    A batch rescores only the players in it, and ranks them against the leaders. All scores are only ranked again when
+    a leader's falls, which may let another player back in.
     """
     season, target = Season.at(spark, data_dir), Store.for_output(spark, out_dir)
     initial = season.scores.select("position", *_SHOWN)
 
-    def publish() -> None:
-        scored = target.read(SCORES_TABLE, initial.schema).where("score IS NOT NULL")
-        best = leaders(scored, ["position"], best_first(), places, "position_rank")
+    def publish(contenders: DataFrame) -> None:
+        best = leaders(contenders.where("score IS NOT NULL"), ["position"], best_first(), places, "position_rank")
         target.replace(LEADERBOARD_TABLE, best.select("position", "position_rank", *_SHOWN))
 
     def rescore(changed: DataFrame) -> None:
-        target.upsert(SCORES_TABLE, season.with_facts(changed).scores.select(*initial.columns), ("stat_id",))
-        publish()
+        changed = target.upsert(SCORES_TABLE, season.with_facts(changed).scores.select(*initial.columns), ("stat_id",))
+        board = target.read(LEADERBOARD_TABLE).drop("position_rank")
+        rescored = board.selectExpr("stat_id", "score AS old_score").join(changed, "stat_id")
+        has_fallen = not rescored.where("score IS NULL OR score < old_score").isEmpty()
+        publish(target.read(SCORES_TABLE, initial.schema) if has_fallen else with_upserts(board, [changed], ["stat_id"]))
 
     if not target.has(SCORES_TABLE):
         target.replace(SCORES_TABLE, initial)
+    publish(target.read(SCORES_TABLE, initial.schema))
     _follow_facts(season, season.facts, rescore, target, LEADERBOARD_TABLE, pace)
-    if not target.has(LEADERBOARD_TABLE):
-        publish()
     return target.read(LEADERBOARD_TABLE)
