@@ -234,6 +234,7 @@ def _landed(star: Tables, chance: random.Random) -> Tables:
         "xg_feed": pulls,
         "site_pages": pages,
         "photo_files": photos,
+        "portrait_downloads": [],
         "name_rules": [],
         "scout_requests": [{"query_text": player["player_name"]} for player in star["dim_player"][:20]],
     }

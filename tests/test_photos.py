@@ -1,102 +1,133 @@
 """Cutting out portraits, and photo folders. The portraits are made-up rectangles of colour."""
 
 import struct
+import zlib
 
 import numpy as np
-
-from tests.support.compare import by, rows_of
-from touchline.functions.pixels import photo_of, plain_backdrop
+import pytest
+
+from tests.brute_force import site
+from tests.support import made_up
+from tests.support.compare import assert_same_rows, by, rows_of, sql_rows
+from touchline.functions import pixels
+from touchline.functions.pixels import PHOTO_FIGURES, photo_of
+from touchline.operators import photos
+from touchline.operators.frames import local_frame
 from touchline.plans import profiles
-from touchline.sources.photo_folder import read_portraits
+from touchline.sources import photo_folder
 
 SHIRT = (200, 40, 10)
 
 
 def portrait(height: int, width: int, rows: slice, columns: slice) -> np.ndarray:
-    pixels = np.full((height, width, 3), 245, np.uint8)
-    pixels[rows, columns] = SHIRT
-    return pixels
+    rgb = np.full((height, width, 3), 245, np.uint8)
+    rgb[rows, columns] = SHIRT
+    return rgb
+
+
+def png_file(rgb: np.ndarray) -> bytes:
+    header = struct.pack(">IIBBBBB", rgb.shape[1], len(rgb), 8, 2, 0, 0, 0)
+    chunks = [b"IHDR" + header, b"IDAT" + zlib.compress(b"".join(b"\0" + row.tobytes() for row in rgb)), b"IEND"]
+    return b"\x89PNG\r\n\x1a\n" + b"".join((len(c) - 4).to_bytes(4) + c + zlib.crc32(c).to_bytes(4) for c in chunks)
 
 
-def bitmap_file(pixels: np.ndarray) -> bytes:
-    """A BMP file, for a width that is a multiple of four."""
-    height, width, _ = pixels.shape
-    header = struct.pack("<2sI4xIIiiHH24x", b"BM", 54 + pixels.size, 54, 40, width, height, 1, 24)
-    return header + pixels[::-1].tobytes()
+def figures(rgb: np.ndarray) -> list[int]:
+    made = photo_of(png_file(rgb))
+    return [made[name] for name in PHOTO_FIGURES]
 
 
-def size(photo: dict) -> tuple[int, int]:
-    return photo["width"], photo["height"]
+def decoded_by_java(spark, folder) -> dict[str, np.ndarray]:
+    """The BGR or BGRA pixels of each file, by its name without the extension."""
+    images = spark.read.load(str(folder), "image").select("image.*").collect()
+    return {
+        image.origin.rpartition("/")[2][:-4]: np.frombuffer(image.data, np.uint8).reshape(image.height, image.width, -1)
+        for image in images
+    }
 
 
 def test_backdrop_colour_inside_the_player_stays():
-    pixels = portrait(20, 20, slice(5, 15), slice(5, 15))
-    pixels[8:10, 8:10] = 245
-    assert plain_backdrop(pixels).sum() == 100
+    rgb = portrait(20, 20, slice(5, 15), slice(5, 15))
+    rgb[6:10, 6:10] = rgb[5, 5] = 245
+    rgb[0, 10], rgb[0, 12] = 245 - 24, 245 - 25
+    assert figures(rgb)[0] == 100
 
 
 def test_backdrop_is_followed_round_corners():
-    pixels = portrait(20, 20, slice(5, 20), slice(5, 15))
-    pixels[5:12, 7] = pixels[11, 7:12] = pixels[8:12, 11] = 245
-    assert np.array_equal(plain_backdrop(pixels) == 0, pixels[..., 0] == 245)
+    rgb = portrait(20, 20, slice(5, 20), slice(5, 15))
+    rgb[11:20, 7] = rgb[11, 7:12] = rgb[8:12, 11] = 245
+    assert figures(rgb)[0] == np.sum(rgb[..., 0] != 245)
 
 
 def test_the_margin_stops_at_the_edge():
-    assert size(photo_of(portrait(400, 400, slice(100, 200), slice(100, 200)))) == (156, 144)
-    assert size(photo_of(portrait(200, 400, slice(100, 200), slice(10, 110)))) == (138, 122)
+    assert figures(portrait(400, 400, slice(100, 200), slice(100, 200))) == [10_000, 72, 78, 156, 144, 156, 144]
+    assert figures(portrait(200, 400, slice(100, 200), slice(10, 110))) == [10_000, 0, 78, 138, 122, 138, 122]
+    assert figures(portrait(8, 9, slice(0), slice(0))) == [0, 0, 0, 9, 8, 9, 8]
 
 
 def test_a_large_photo_shrinks_in_proportion():
-    assert size(photo_of(portrait(1400, 700, slice(10, 1400), slice(10, 690)))) == (350, 700)
-    assert size(photo_of(portrait(300, 900, slice(10, 300), slice(10, 890)))) == (600, 200)
-
-
-def test_grey_portraits_own_transparency_and_other_mattes():
-    pixels = portrait(40, 40, slice(10, 20), slice(10, 20))
-    corner = np.pad(np.ones((3, 3)), ((0, 37), (0, 37)))
-    assert size(photo_of(pixels[..., 1:2])) == (14, 14)
-    assert size(photo_of(np.dstack([pixels, corner * 255]).astype(np.uint8))) == (3, 3)
-    assert size(photo_of(pixels, matte=lambda _: corner)) == (3, 3)
-
-
-def test_a_folder_of_portraits_becomes_photos_once(spark, store_of, tmp_path):
-    downloads, photos = tmp_path / "down loads", tmp_path / "new photos"
-    downloads.mkdir()
-    for name in ("Łuvo_Meïk+1.png", "Listed.png"):
-        (downloads / name).write_bytes(bitmap_file(portrait(40, 40, slice(10, 20), slice(10, 20))))
-    (downloads / "Blank.png").write_bytes(bitmap_file(portrait(8, 8, slice(0), slice(0))))
-    (downloads / "Error_Page.png").write_text("<html>not an image</html>")
-    data_dir = store_of(photo_files=[{"file_name": "Listed.png"}])
-
-    def statuses() -> dict[str, str]:
-        outcomes = profiles.cut_out_photos(spark, data_dir, portrait_folder=str(downloads), photo_folder=str(photos))
-        return dict(outcomes.select("file_name", "status").collect())
-
-    others = {"Listed.png": "present", "Blank.png": "no_subject", "Error_Page.png": "unreadable"}
-    assert statuses() == others | {"Łuvo_Meïk+1.png": "cut_out"}
-    assert statuses() == others | {"Łuvo_Meïk+1.png": "present"}
-    assert [path.name for path in photos.iterdir()] == ["Łuvo_Meïk+1.png"]
-
-    (saved,) = rows_of(read_portraits(spark, str(photos)))
-    expected = np.zeros((14, 14, 4), np.uint8)
-    expected[2:12, 2:12] = (*SHIRT, 255)
-    assert bytes(saved["pixels"]) == expected.tobytes()
+    assert figures(portrait(1400, 701, slice(10, 1400), slice(10, 690)))[-2:] == [351, 700]
+    assert figures(portrait(300, 900, slice(10, 300), slice(10, 890)))[-2:] == [600, 200]
+    assert figures(portrait(1, 2000, slice(0), slice(0)))[-2:] == [600, 1]
+
+
+def test_downloads_are_decoded_as_java_decodes_them(spark, larger_dir, tmp_path):
+    downloads = sql_rows(larger_dir, "SELECT download_id::VARCHAR AS name, image FROM portrait_downloads")
+    whole = {row["name"]: row["image"] for row in downloads if b"IEND" in (row["image"] or b"")}
+    for name, image in whole.items():
+        (tmp_path / f"{name}.png").write_bytes(image)
+    expected = decoded_by_java(spark, tmp_path)
+    assert whole
+    assert all(np.array_equal(pixels._decoded(image), expected[name][..., ::-1]) for name, image in whole.items())
+
+
+def test_the_latest_good_download_becomes_the_photo_once(spark, odd_dir, store_of, tmp_path, reported):
+    sources = site.resolve_player_photos(odd_dir)
+    names = [row["player_name"] for row in sources]
+    plain = [row for row in sources if row["image_url"] and names.count(row["player_name"]) == 1]
+    good, kept, cut_short, failed = [row for row in plain if row["player_name"].replace(" ", "").encode().isalpha()][:4]
+    image, blank = (png_file(portrait(40, 40, slice(10, end), slice(10, 20))) for end in (20, 0))
+    fetches = [(good, 2, 200, image), (good, 1, 200, blank), (good, 3, 500, blank), (good, 4, 200, None)]
+    fetches += [(kept, 1, 200, image), (cut_short, 1, 200, image[:-5]), (failed, 1, None, image)]
+    downloads = [
+        {"image_url": row["image_url"], "fetched_at": made_up.day(day), "http_status": status, "image": body}
+        for row, day, status, body in fetches
+    ]
+    data_dir = store_of(**made_up.odd_season() | {"portrait_downloads": made_up.numbered("download_id", downloads)})
+    earlier = tmp_path / f"{kept['player_name'].replace(' ', '_')}.png"
+    earlier.write_bytes(blank)
+
+    outcomes = by(profiles.cut_out_photos(spark, data_dir, photo_folder=str(tmp_path)), "player_name")
+
+    expected = {row["player_name"]: "present" if row["status"] == "present" else "no_download" for row in sources}
+    expected |= {good["player_name"]: "saved", kept["player_name"]: "saved", cut_short["player_name"]: "unreadable"}
+    expected.pop(None, None)
+    assert {name: row["status"] for name, row in outcomes.items()} == expected
+    assert list(outcomes[good["player_name"]].values())[2:] == [1, 100, 8, 8, 14, 14, 14, 14]
+    assert list(outcomes[cut_short["player_name"]].values())[2:] == [6, *[None] * 7]
+    assert "unreadable=1, saved=2" in reported.text
+    assert earlier.read_bytes() == blank
+    assert len(list(tmp_path.iterdir())) == 2
+    saved = decoded_by_java(spark, tmp_path)[good["player_name"].replace(" ", "_")]
+    assert np.array_equal(saved[..., 3], np.pad(np.full((10, 10), 255), 2))
+    assert (saved[2:12, 2:12, 2::-1] == SHIRT).all()
 
 
 def test_a_name_cannot_leave_the_photo_folder(spark, tmp_path):
-    pixels = portrait(8, 8, slice(2, 8), slice(2, 6)).tobytes()
-    rows = [(name, 8, 8, pixels) for name in ("../outside.png", "a/b.png", "x" * 300, None)]
-    portraits = spark.createDataFrame(rows, "file_name STRING, height INT, width INT, pixels BINARY")
-    outcomes = profiles.store_cut_outs(portraits, portraits.limit(0), str(tmp_path / "photos"))
-    assert [row.status for row in outcomes.collect()] == ["unusable_name"] * 4
-    assert list(tmp_path.rglob("*")) == [tmp_path / "photos"]
-
-
-def test_a_folder_can_stand_in_for_the_listing(spark, odd_dir, tmp_path):
-    def missing() -> set[str]:
-        listed = profiles.missing_photos(spark, odd_dir, photo_folder=str(tmp_path))
-        return set(by(listed.select("file_name").distinct(), "file_name"))
-
-    before = missing()
-    (tmp_path / "Łuvo_Meïk.png").write_bytes(b"x")
-    assert before - missing() == {"Łuvo_Meïk.png"}
+    names = [(name, False, 1) for name in ("../outside", "a/b", "x" * 300)]
+    chosen = local_frame(spark, names, "player_name STRING, is_present BOOLEAN, download_id BIGINT")
+    downloads = local_frame(spark, [(1, png_file(portrait(8, 8, slice(2), slice(2))))], "download_id BIGINT, image BINARY")
+    (tmp_path / "photos").mkdir()
+    photo_folder.saving_photos(photos.cut_outs(chosen, downloads), str(tmp_path / "photos")).collect()
+    assert [path.parent.name for path in tmp_path.rglob("*.png")] == ["photos"] * 3
+
+
+@pytest.mark.parametrize("names", [[], ["Łuvo_Meïk.png", "_Padded__Name_.png", "Жан_Бро.png", "X.png", ".hidden.png"]])
+def test_a_folder_stands_in_for_the_listing_whatever_its_names_and_sizes(spark, store_of, tmp_path, monkeypatch, names):
+    monkeypatch.setattr(photo_folder, "LISTING_PAGE", 2)
+    for number, name in enumerate(names):
+        (tmp_path / name).write_bytes(b"x" * (number % 2))
+    data_dir = store_of(**made_up.odd_season() | {"photo_files": [{"file_name": name} for name in names]})
+    listed = photo_folder.list_photo_folder(spark, str(tmp_path)).collect()
+    assert {row.file_name: row.size_bytes for row in listed} == {name: number % 2 for number, name in enumerate(names)}
+    from_folder = profiles.missing_photos(spark, data_dir, photo_folder=str(tmp_path))
+    assert_same_rows(from_folder, rows_of(profiles.missing_photos(spark, data_dir)))

@@ -1,8 +1,7 @@
-"""Turning one decoded portrait into the showcase's photo: no background, a margin around the player, bounded size."""
+"""Turning one PNG portrait into the showcase's photo: no background, a margin around the player, bounded size."""
 
 import struct
 import zlib
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -14,24 +13,58 @@ from touchline.functions.batched import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# From RGB values by (row, column) to how opaque each pixel should be, between 0 and 1.
-Matte = Callable[[np.ndarray], np.ndarray]
-
-# The room left on each side as a share of the player's own width and height, and the largest photo in pixels.
-MARGIN_WIDTH, MARGIN_HEIGHT = 0.28, 0.22
+# How far each channel of the backdrop may be from the top-left pixel.
+BACKDROP_TOLERANCE = 24
+# The room left on each side in percent of the player's own width and height, and the largest photo in pixels.
+MARGIN_WIDTH, MARGIN_HEIGHT = 28, 22
 MAX_WIDTH, MAX_HEIGHT = 600, 700
 
-# Between these distances from the backdrop's colour, a pixel fades in.
-_FADE_FROM, _FADE_TO = 12, 40
-_PHOTO = pa.struct({"width": pa.int32(), "height": pa.int32(), "png": pa.binary()})
-
-
-def _reached_from_outside(passable: np.ndarray) -> np.ndarray:
-    """Flood from the top and the sides, a whole horizontal or vertical run at a time."""
+PHOTO_FIGURES = ("subject_pixels", "crop_left", "crop_top", "crop_width", "crop_height", "width", "height")
+_PHOTO = pa.struct(dict.fromkeys(PHOTO_FIGURES, pa.int32()) | {"subject_pixels": pa.int64(), "png": pa.binary()})
+_SIGNATURE = b"\x89PNG\r\n\x1a\n"
+
+
+def _chunk(content: bytes) -> bytes:
+    return struct.pack(">I", len(content) - 4) + content + struct.pack(">I", zlib.crc32(content))
+
+
+def _decoded(png: bytes) -> np.ndarray:
+    """The pixels of a whole, non-interlaced 8-bit RGB file."""
+    chunks, at = [], len(_SIGNATURE)
+    while b"IEND" not in chunks[-1:]:
+        chunks.append(png[at + 4 : at + 8 + struct.unpack_from(">I", png, at)[0]])
+        at += len(chunks[-1]) + 8
+    width, height, *layout = struct.unpack(">4xIIBBBBB", chunks[0])
+    if png[:at] != _SIGNATURE + b"".join(map(_chunk, chunks)) or layout != [8, 2, 0, 0, 0] or not width * height:
+        raise ValueError("Not a sound 8-bit RGB PNG file.")
+    data = zlib.decompress(b"".join(chunk[4:] for chunk in chunks if chunk.startswith(b"IDAT")))
+    lines = np.frombuffer(data, np.uint8).reshape(height, 1 + 3 * width)
+    pixels = np.pad(lines[:, 1:].reshape(height, width, 3).astype(np.int16), ((1, 0), (1, 0), (0, 0)))
+    # A pixel is stored as its difference to a guess from its left and upper neighbours, so diagonals resolve in turn.
+    for diagonal in range(height + width - 1 if lines[:, 0].any() else 0):
+        y = np.arange(max(diagonal - width + 1, 0), min(diagonal + 1, height))
+        x = diagonal - y
+        left, above, corner = around = np.stack([pixels[y + 1, x], pixels[y, x + 1], pixels[y, x]])
+        closest = np.choose(np.abs(left + above - corner - around).argmin(axis=0), around)
+        guess = np.choose(lines[y, :1], [0, left, above, (left + above) // 2, closest])
+        pixels[y + 1, x + 1] = (pixels[y + 1, x + 1] + guess) % 256
+    return pixels[1:, 1:]
+
+
+def _encoded(rgba: np.ndarray) -> bytes:
+    header = struct.pack(">IIBBBBB", rgba.shape[1], rgba.shape[0], 8, 6, 0, 0, 0)
+    lines = np.insert(rgba.astype(np.uint8).reshape(len(rgba), -1), 0, 0, axis=1).tobytes()
+    return _SIGNATURE + b"".join(map(_chunk, [b"IHDR" + header, b"IDAT" + zlib.compress(lines), b"IEND"]))
+
+
+def _backdrop(rgb: np.ndarray) -> np.ndarray:
+    """Flood the backdrop's colour from the border, a whole horizontal or vertical run at a time."""
+    passable = np.abs(rgb - rgb[0, 0]).max(axis=2) <= BACKDROP_TOLERANCE
     rows, columns = np.indices(passable.shape, sparse=True)
     across = (~passable).cumsum(axis=1) + rows * (columns.size + 1)
     down = (~passable).cumsum(axis=0) + columns * (rows.size + 1)
-    reached, count = passable & ((rows == 0) | (columns == 0) | (columns == columns.size - 1)), -1
+    reached, count = passable.copy(), -1
+    reached[1:-1, 1:-1] = False
     while reached.sum() > count:
         count = reached.sum()
         for runs in (across, down):
@@ -39,71 +72,34 @@ def _reached_from_outside(passable: np.ndarray) -> np.ndarray:
     return reached
 
 
-def plain_backdrop(rgb: np.ndarray) -> np.ndarray:
-    """The matte for a studio portrait. The backdrop's colour is kept where the player encloses it, as in a shirt."""
-    above_shoulders = rgb[: len(rgb) // 2 + 1]
-    backdrop = np.median(np.concatenate([rgb[0], above_shoulders[:, 0], above_shoulders[:, -1]]), axis=0)
-    opacity = ((np.abs(rgb - backdrop).max(axis=2) - _FADE_FROM) / (_FADE_TO - _FADE_FROM)).clip(0, 1)
-    return np.where(_reached_from_outside(opacity < 1), opacity, 1.0)
-
-
-def _with_margin(occupied: np.ndarray, share: float) -> slice:
-    first, last = np.flatnonzero(occupied)[[0, -1]]
-    margin = int((last + 1 - first) * share)
-    return slice(max(first - margin, 0), last + 1 + margin)
-
-
-def _fewer_rows(values: np.ndarray, count: int) -> np.ndarray:
-    """Each new row is the mean of the area that it covers."""
-    edges = np.linspace(0, len(values), count + 1)
-    rows = np.minimum(edges.astype(int), len(values) - 1)
-    totals = values.cumsum(axis=0)[rows] - values[rows] * (rows + 1 - edges)[:, None, None]
-    return np.diff(totals, axis=0) * count / len(values)
-
-
-def _fitted(rgb: np.ndarray, opacity: np.ndarray) -> np.ndarray:
-    """RGBA bytes, shrunk if need be but never enlarged. Invisible pixels lend no colour to their neighbours."""
-    height, width, _ = rgb.shape
-    scale = min(MAX_HEIGHT / height, MAX_WIDTH / width)
-    if scale < 1:
-        weighted = np.dstack([rgb * opacity, opacity])
-        for size in (height, width):
-            weighted = _fewer_rows(weighted, max(round(size * scale), 1)).swapaxes(0, 1)
-        opacity = weighted[..., 3:]
-        rgb = weighted[..., :3] / np.maximum(opacity, 1e-6)
-    return np.dstack([rgb * (opacity > 0), opacity * 255]).round().clip(0, 255).astype(np.uint8)
-
-
-def _png(rgba: np.ndarray) -> bytes:
-    def chunk(content: bytes) -> bytes:
-        return struct.pack(">I", len(content) - 4) + content + struct.pack(">I", zlib.crc32(content))
-
-    height, width, _ = rgba.shape
-    header = struct.pack(">IIBBBBB", width, height, 8, 6, 0, 0, 0)
-    lines = np.insert(rgba.reshape(height, -1), 0, 0, axis=1).tobytes()
-    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR" + header) + chunk(b"IDAT" + zlib.compress(lines)) + chunk(b"IEND")
+def _with_margin(occupied: np.ndarray, percent: int) -> tuple[int, int]:
+    """The start and length of the crop along one axis; all of it if nothing is occupied."""
+    first, end = int(occupied.argmax()), len(occupied) - int(occupied[::-1].argmax())
+    margin = (end - first) * percent // 100
+    return max(first - margin, 0), min(end + margin, len(occupied)) - max(first - margin, 0)
 
 
-def photo_of(pixels: np.ndarray, matte: Matte = plain_backdrop) -> dict | None:
-    """``width``, ``height`` and ``png`` for grey, BGR or BGRA pixels; None if they hold nothing but backdrop."""
-    rgb = np.broadcast_to(pixels[..., 2::-1], (*pixels.shape[:2], 3))
-    already_cut = pixels.shape[2] == 4 and pixels[..., 3].min() < 255
-    opacity = pixels[..., 3] / 255 if already_cut else matte(rgb)
-    if not opacity.any():
+def photo_of(png: bytes) -> dict | None:
+    """The ``PHOTO_FIGURES`` and the ``png`` of the photo; None for bytes that are no whole RGB image."""
+    try:
+        rgb = _decoded(png)
+    except (ValueError, struct.error, zlib.error):
         return None
-    frame = _with_margin(opacity.any(axis=1), MARGIN_HEIGHT), _with_margin(opacity.any(axis=0), MARGIN_WIDTH)
-    rgba = _fitted(rgb[frame], opacity[frame][..., None])
-    return {"width": rgba.shape[1], "height": rgba.shape[0], "png": _png(rgba)}
+    subject = ~_backdrop(rgb)
+    left, wide = _with_margin(subject.any(axis=0), MARGIN_WIDTH)
+    top, high = _with_margin(subject.any(axis=1), MARGIN_HEIGHT)
+    shrunk, whole = min((1, 1), (MAX_WIDTH, wide), (MAX_HEIGHT, high), key=lambda scale: scale[0] / scale[1])
+    width, height = (max((2 * size * shrunk + whole) // (2 * whole), 1) for size in (wide, high))
+    # Each pixel of the photo is the one at its centre, so no backdrop bleeds into the player's outline.
+    rows, columns = top + np.arange(1, 2 * height, 2) * high // (2 * height), np.arange(1, 2 * width, 2) * wide
+    rgba = np.dstack([rgb, 255 * subject])[rows][:, left + columns // (2 * width)]
+    return dict(zip(_PHOTO.names, (subject.sum(), left, top, wide, high, width, height, _encoded(rgba)), strict=True))
 
 
-def photo(height: Column | str, width: Column | str, pixels: Column | str, matte: Matte) -> Column:
-    """``photo_of`` as a struct column, for pixels laid out as Spark's image source gives them. Nulls stay null."""
+def photo(png: Column | str) -> Column:
+    """``photo_of`` as a struct column. Nulls stay null."""
 
-    def cut_out(heights: pa.Array, widths: pa.Array, images: pa.Array) -> pa.Array:
-        photos = [
-            photo_of(np.frombuffer(image, np.uint8).reshape(rows, columns, -1), matte) if image else None
-            for rows, columns, image in zip(heights.to_pylist(), widths.to_pylist(), images.to_pylist(), strict=True)
-        ]
-        return pa.array(photos, _PHOTO)
+    def cut_out(images: pa.Array) -> pa.Array:
+        return pa.array([photo_of(image) if image else None for image in images.to_pylist()], _PHOTO)
 
-    return F.arrow_udf(cut_out, from_arrow_type(_PHOTO))(height, width, pixels)
+    return F.arrow_udf(cut_out, from_arrow_type(_PHOTO))(png)

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import first_label
 from touchline.functions.names import photo_file
-from touchline.functions.pixels import Matte, photo
+from touchline.functions.pixels import photo
 from touchline.functions.populations import is_regular, is_young
-from touchline.operators.frames import broadcast_if_small
-from touchline.operators.joins import lookup
+from touchline.operators.frames import spread
+from touchline.operators.joins import having_key, lookup
 from touchline.operators.name_rules import latest_rules
 from touchline.operators.profiles import PORTRAIT_WEIGHTS, winner, with_ranked_candidates, with_search
+from touchline.operators.ranking import first_per_key, last_per_key
 
 PHOTO_STATUSES = ("present", "no_candidate", "no_link", "no_image", "to_download")
-CUT_OUT_STATUSES = ("present", "unusable_name", "unreadable", "no_subject", "cut_out")
+CUT_OUT_STATUSES = ("present", "no_download", "unreadable", "saved")
 
 
 def _listed(photo_files: DataFrame) -> DataFrame:
@@ -91,21 +92,32 @@ def download_list(sources: DataFrame) -> DataFrame:
 
 
 def _is_file_name(name: Column) -> Column:
-    """Names come from the data. One that would leave the folder, or that file systems refuse, is never written."""
-    return name.isNotNull() & ~name.rlike(r"^[.]|[/\\\x00]") & F.octet_length(name).between(1, 255)
+    """A name that would leave the folder, or that file systems refuse, is replaced by its hash."""
+    return name.isNotNull() & ~name.rlike(r"[/\x00]") & F.octet_length(name).between(1, 255)
 
 
-def cut_outs(portraits: DataFrame, photo_files: DataFrame, matte: Matte) -> DataFrame:
-    """Per portrait, its ``file_name`` and ``status``, and the photo's size and ``png`` if one had to be made."""
-    reasons_to_skip = {
-        "present": F.col("has_photo"),
-        "unusable_name": ~_is_file_name(F.col("file_name")),
-        "unreadable": F.isnull("pixels"),
-    }
-    status = F.coalesce("skipped", F.when(F.isnull("photo"), "no_subject").otherwise("cut_out"))
-    return (
-        portraits.join(broadcast_if_small(_listed(photo_files)), "file_name", "left")
-        .withColumn("skipped", first_label(reasons_to_skip))
-        .withColumn("photo", photo("height", "width", F.when(F.isnull("skipped"), F.col("pixels")), matte))
-        .select("file_name", status.alias("status"), "photo.*", F.length("photo.png").alias("size_bytes"))
+def chosen_downloads(sources: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Per player name, whether the photo ``is_present``, and the latest good download for their first row that has one."""
+    good = downloads.where("http_status = 200 AND image IS NOT NULL").select("image_url", "fetched_at", "download_id")
+    latest = last_per_key(good, ["image_url"], "fetched_at", "download_id")
+    rows = lookup(sources.where("player_name IS NOT NULL"), latest, "image_url", spread_by="stat_id")
+    rows = rows.selectExpr("player_name", "stat_id", "status = 'present' AS is_present", "download_id")
+    return first_per_key(rows, ["player_name"], F.isnull("download_id"), "stat_id").drop("stat_id")
+
+
+def cut_outs(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Per player name, the ``status``, and the figures, ``file_name`` and ``png`` of the photo if one could be made.
+
+    Only the chosen images are decoded, each once, and no others are shuffled.
+    """
+    images = spread(having_key(downloads.select("download_id", "image"), chosen, "download_id"), "download_id")
+    made = lookup(chosen, images.select("download_id", photo("image").alias("photo")), "download_id", "player_name")
+    failures = {"present": F.col("is_present"), "no_download": F.isnull("download_id"), "unreadable": F.isnull("photo")}
+    name = photo_file("player_name")
+    return made.select(
+        "player_name",
+        first_label(failures, otherwise="saved").alias("status"),
+        "download_id",
+        "photo.*",
+        F.when(_is_file_name(name), name).otherwise(F.concat(F.sha2(name, 256), F.lit(".png"))).alias("file_name"),
     )

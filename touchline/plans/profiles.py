@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.pixels import Matte, plain_backdrop
 from touchline.operators import pages, photos, profiles
 from touchline.operators.cleaning import ensure_columns
 from touchline.operators.frames import materialize, materialize_measured
 from touchline.plans.season import Season
 from touchline.reporting import count_each, report
 from touchline.session import side_by_side
-from touchline.sources.photo_folder import list_photo_folder, read_portraits, saving_photos
+from touchline.sources.photo_folder import saving_photos
 from touchline.sources.store import Store
 from touchline.sources.text_files import export_csv
 
@@ -86,12 +85,18 @@ def link_review_queue(spark: SparkSession, data_dir: str, out_dir: str | None =
     return queue
 
 
+def store_profiles(season: Season, players: DataFrame, target: Store) -> DataFrame:
+    """Store ``players`` with the details of their linked profiles, and return them with ``flag`` and ``changed``."""
+    players = ensure_columns(players, profiles.PROFILE_COLUMNS)
+    updated = materialize(profiles.with_profiles(players, profile_links_of(season)))
+    target.replace("dim_player", updated.drop("flag", "changed"))
+    return updated
+
+
 def attach_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the detailed role and market value of each linked profile in the player table."""
     season = Season.at(spark, data_dir)
-    players = ensure_columns(season.store.read_as_stored("dim_player"), profiles.PROFILE_COLUMNS)
-    updated = materialize(profiles.with_profiles(players, profile_links_of(season)))
-    Store.for_output(spark, out_dir).replace("dim_player", updated.drop("flag", "changed"))
+    updated = store_profiles(season, season.store.read_as_stored("dim_player"), Store.for_output(spark, out_dir))
     return updated.select("player_id", "player_name", *profiles.PROFILE_COLUMNS, "flag", "changed")
 
 
@@ -128,26 +133,21 @@ def resolve_player_photos(
     return sources
 
 
-def store_cut_outs(
-    portraits: DataFrame, photo_files: DataFrame, photo_folder: str, matte: Matte = plain_backdrop
+def cut_out_photos(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, photo_folder: str | None = None
 ) -> DataFrame:
-    """Save a photo for each portrait that has none, in ``photo_files`` or in the folder, and say what became of each.
+    """Turn the downloaded portraits into showcase photos: no background, a margin, and at most 600 by 700 pixels.
 
-    ``matte`` tells the player from the background. Pass a segmentation model for portraits without a plain backdrop.
+    Players whose photo is in the stored listing are skipped. New photos go to ``photo_folder``, by default ``photos``
+    in the output store, and never overwrite a file there, so a rerun resumes.
     """
-    spark = portraits.sparkSession
-    Store(spark, photo_folder).create()
-    existing = photo_files.select("file_name").union(list_photo_folder(spark, photo_folder).select("file_name"))
-    outcomes = saving_photos(photos.cut_outs(portraits, existing, matte), photo_folder)
-    outcomes, statuses = materialize_measured(outcomes, **count_each("status", photos.CUT_OUT_STATUSES))
+    season = Season.at(spark, data_dir)
+    sources, downloads = find_portraits(season, season.scored)[0], season.table("portrait_downloads")
+    folder = Store(spark, photo_folder or f"{Store.for_output(spark, out_dir).root}/photos")
+    folder.create()
+    made = photos.cut_outs(materialize(photos.chosen_downloads(sources, downloads)), downloads)
+    outcomes, statuses = materialize_measured(
+        saving_photos(made, folder.root), **count_each("status", photos.CUT_OUT_STATUSES)
+    )
     report("Portraits", statuses)
-    return outcomes
-
-
-def cut_out_photos(spark: SparkSession, data_dir: str, *, portrait_folder: str, photo_folder: str) -> DataFrame:
-    """Turn downloaded portraits into showcase photos: no background, a margin, and at most 600 by 700 pixels.
-
-    Portraits are named as in the download list. Photos that exist are skipped, so a rerun resumes.
-    """
-    listing = Store(spark, data_dir).read("photo_files")
-    return store_cut_outs(read_portraits(spark, portrait_folder), listing, photo_folder)
+    return outcomes.drop("file_name")

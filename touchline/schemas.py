@@ -91,6 +91,13 @@ TABLES: dict[str, Columns] = {
         "http_status": "INT",
         "html": "STRING",
     },
+    "portrait_downloads": {
+        "download_id": "BIGINT",
+        "fetched_at": "TIMESTAMP_NTZ",
+        "image_url": "STRING",
+        "http_status": "INT",
+        "image": "BINARY",
+    },
     "photo_files": {"file_name": "STRING", "size_bytes": "BIGINT", "modified_at": "TIMESTAMP_NTZ"},
     "name_rules": {"rule_id": "BIGINT", **_typed("STRING", "rule_kind player_name other_name")},
     "scout_requests": {"request_id": "BIGINT", "query_text": "STRING", "top_n": "INT", "include_seniors": "BOOLEAN"},

@@ -1,41 +1,37 @@
-"""Folders of player photos and of the downloaded portraits that they are made from."""
+"""Folders of player photos."""
 
 import uuid
 from collections.abc import Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.operators.frames import local_frame, materialize, union_of
 from touchline.sources.filesystem import FileSystem
 
-
-def list_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """List a folder in the columns of ``photo_files`` without opening its files. Spark skips files of zero bytes."""
-    return spark.read.load(folder, "binaryFile").selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "length AS size_bytes",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
-    )
+# The names that are held at once while a folder is listed.
+LISTING_PAGE = 100_000
+_LISTED = "file_name STRING, size_bytes BIGINT, millis BIGINT"
 
 
-def read_portraits(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode a folder of JPEG, PNG, GIF or BMP files, whatever their extension, on the executors.
+def list_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of a folder, in the columns of ``photo_files``.
 
-    Returns ``file_name``, ``height``, ``width`` and ``pixels``, which are null for a file that is no image.
+    The file system is asked page by page. Spark's file sources would leave out empty files and some names.
     """
-    return spark.read.load(folder, "image").selectExpr(
-        "url_decode(replace(substring_index(image.origin, '/', -1), '+', '%2B')) AS file_name",
-        "image.height",
-        "image.width",
-        "IF(image.height > 0, image.data, NULL) AS pixels",
-    )
+    pages = batched(FileSystem(spark, folder).files(folder), LISTING_PAGE)
+    stored = [materialize(local_frame(spark, page, _LISTED)) for page in pages] or [local_frame(spark, [], _LISTED)]
+    modified_at = "CAST(timestamp_millis(millis) AS TIMESTAMP_NTZ) AS modified_at"
+    return union_of(stored).selectExpr("file_name", "size_bytes", modified_at)
 
 
 def saving_photos(photos: DataFrame, folder: str) -> DataFrame:
     """The rows without their ``png``, each of which is written to its ``file_name`` as the rows are computed.
 
-    A file gets its name only once it is whole, so a lost executor leaves no half photo for the next run to skip.
+    A file gets its name only once it is whole, so a lost executor leaves no half photo for the next run to skip. A file
+    that exists is never overwritten.
     """
     address = FileSystem(photos.sparkSession, folder).uri(folder).replace("s3a://", "s3://")
 
@@ -43,6 +39,8 @@ def saving_photos(photos: DataFrame, folder: str) -> DataFrame:
         files, root = fs.FileSystem.from_uri(address)
         for batch in batches:
             for photo in batch.select(["file_name", "png"]).drop_null().to_pylist():
+                if files.get_file_info(f"{root}/{photo['file_name']}").is_file:
+                    continue
                 unfinished = f"{root}/.{uuid.uuid4().hex}"
                 with files.open_output_stream(unfinished) as stream:
                     stream.write(photo["png"])
