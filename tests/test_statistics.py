@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import dense_styles, seasons
 from tests.support.compare import assert_same_rows, by, rows_of
+from touchline.errors import MalformedFileError
 from touchline.operators.backtest import next_share_model
 from touchline.operators.frames import local_frame
 from touchline.operators.statistics import rank_correlation
@@ -67,6 +68,16 @@ def test_an_infinite_feature_counts_as_missing(spark):
     assert [row.ppm for row in rows.where(is_complete()).collect()] == [1.5]
 
 
+def test_a_huge_feature_is_kept_and_an_overflow_is_an_error(spark):
+    def fitted_with(value: float):
+        rows = features(spark, 4).withColumn("ppm", F.when(F.col("stat_id") == 0, value).otherwise(1.0))
+        return fit_space(rows.where(is_complete()))
+
+    assert fitted_with(1e150).row_count == 4
+    with pytest.raises(MalformedFileError, match="variance"):
+        fitted_with(1e300)
+
+
 def test_two_rows_span_no_space(spark):
     assert fit_space(features(spark, 2)).loading_rows() == []
 

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import added, constant, named
-from touchline.operators.frames import materialize, materialize_measured
-from touchline.operators.ranking import best_first, top_per_group
+from touchline.operators.frames import materialize, materialize_measured, union_of
+from touchline.operators.ranking import SHORT_LIST, best_first, leaders, top_per_group
 
 DIRECTION = ("x", "y", "z")
 GRIDS = [2**power for power in range(21)]
@@ -123,19 +123,7 @@ def _index(candidates: DataFrame, grids: list[int], most_wanted: int) -> DataFra
     return index.withColumnsRenamed({axis: f"other_{axis}" for axis in DIRECTION})
 
 
-def nearest(probes: DataFrame, candidates: DataFrame, exact: bool = True) -> DataFrame:
-    """For each probe, the ``wanted`` candidates other than ``own_id`` with the highest cosine, ties to the lower id.
-
-    Probes have ``probe_id``, ``own_id``, a positive ``wanted`` and a direction; candidates ``stat_id`` and a direction.
-    Returns ``probe_id``, ``own_id``, ``neighbour_rank``, ``stat_id`` and ``cosine``. With ``exact`` off, far fewer
-    pairs are ranked; the count is still met, but a few of the farthest true neighbours may be missed.
-    """
-    probes, wanted = materialize_measured(probes, fewest=F.min("wanted"), most=F.max("wanted"))
-    fewest, most = wanted["fewest"] or 1, wanted["most"] or 1
-    # Of the rows that share one direction, only the first few can be anyone's neighbours.
-    first_copies = top_per_group(candidates.select("stat_id", *DIRECTION), DIRECTION, ["stat_id"], most + 1, "copy")
-    candidates = materialize(first_copies.drop("copy"))
-
+def _search(probes: DataFrame, candidates: DataFrame, fewest: int, most: int, exact: bool) -> DataFrame:
     homed = _with_homes(probes, candidates, fewest)
     searches = (_proven_reach(homed) if exact else _likely_reach(homed)).select(*_PROBE, "grid", "reach", "home")
     searches, used = materialize_measured(searches, grids=F.collect_set("grid"))
@@ -146,9 +134,26 @@ def nearest(probes: DataFrame, candidates: DataFrame, exact: bool = True) -> Dat
         .where((F.col("cell") == F.col("home")) | F.expr(_IS_WITHIN_REACH))
         .select("probe_id", "own_id", "wanted", "stat_id", F.expr(_COSINE).alias("cosine"))
     )
-    return wanted_neighbours(top_per_group(pairs, ["probe_id"], best_first("cosine"), most, "neighbour_rank"))
+    ranked = leaders(pairs, ["probe_id"], best_first("cosine"), most, "neighbour_rank")
+    return ranked.where("neighbour_rank <= wanted").select("probe_id", "own_id", "neighbour_rank", "stat_id", "cosine")
 
 
-def wanted_neighbours(ranked: DataFrame) -> DataFrame:
-    """Cut each probe's ranked pairs to the number that it ``wanted``."""
-    return ranked.where("neighbour_rank <= wanted").select("probe_id", "own_id", "neighbour_rank", "stat_id", "cosine")
+def nearest(probes: DataFrame, candidates: DataFrame, exact: bool = True) -> DataFrame:
+    """For each probe, the ``wanted`` candidates other than ``own_id`` with the highest cosine, ties to the lower id.
+
+    Probes have ``probe_id``, ``own_id``, a positive ``wanted`` and a direction; candidates ``stat_id`` and a direction.
+    Returns ``probe_id``, ``own_id``, ``neighbour_rank``, ``stat_id`` and ``cosine``. With ``exact`` off, far fewer
+    pairs are ranked; the count is still met, but a few of the farthest true neighbours may be missed.
+    """
+    wanted, is_short = F.col("wanted"), F.col("wanted") < SHORT_LIST
+    counts = {"fewest": F.min(wanted), "most_short": F.max(F.when(is_short, wanted)), "most": F.max(wanted)}
+    probes, counts = materialize_measured(probes, **counts)
+    fewest, most_short, most = (counts[name] or 1 for name in ("fewest", "most_short", "most"))
+    candidates = candidates.select("stat_id", *DIRECTION)
+    # Of the rows that share one direction, only the first few can be anyone's neighbours.
+    first_copies = materialize(top_per_group(candidates, DIRECTION, ["stat_id"], most_short + 1, "copy").drop("copy"))
+    found = [_search(probes.where(is_short), first_copies, fewest, most_short, exact)]
+    if most > most_short:
+        # Long lists cannot be cut before the shuffle. Searched apart, they do not take that saving from the others.
+        found.append(_search(probes.where(~is_short), candidates, SHORT_LIST, most, exact))
+    return union_of(found)

@@ -1,27 +1,21 @@
 """Answering scouts who ask for players like a named one."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import first_label
 from touchline.functions.names import trigrams
 from touchline.functions.populations import is_young
-from touchline.operators.frames import broadcast_if_small
+from touchline.operators.frames import broadcast_if_small, union_of
 from touchline.operators.joins import lookup
-from touchline.operators.neighbours import DIRECTION, nearest, wanted_neighbours, with_direction
-from touchline.operators.ranking import best_first, last_per_key, leaders
+from touchline.operators.neighbours import DIRECTION, nearest, with_direction
+from touchline.operators.ranking import last_per_key
 from touchline.operators.style_space import AXES
+from touchline.session import side_by_side
 
 DEFAULT_NEIGHBOURS = 5
-# Up to this many requests are answered in one pass over the players, which beats building the grid.
-FEW_REQUESTS = 256
 
 NEIGHBOUR_DETAILS = ("player_name", "team_name", "age", "position", "xg_p90", "xa_p90")
-_PAIR_SCHEMA = "probe_id BIGINT, own_id BIGINT, wanted BIGINT, stat_id BIGINT, cosine DOUBLE"
 
 
 def _hits(texts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -60,33 +54,13 @@ def resolve(requests: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def _scan(probes: list[dict], players: DataFrame) -> DataFrame:
-    """Carry a few probes to the players. Each batch of players gives up only its best rows for each probe."""
-
-    def best_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, young = batch["stat_id"].to_numpy(), batch["young"].to_numpy(False)
-            for probe in probes:
-                cosines = sum(batch[axis].to_numpy() * probe[axis] for axis in DIRECTION)
-                rows = np.flatnonzero((ids != probe["own_id"]) & (young | probe["include_seniors"]))
-                if len(rows) > probe["wanted"]:
-                    rows = rows[cosines[rows] >= np.partition(cosines[rows], -probe["wanted"])[-probe["wanted"]]]
-                    rows = rows[np.lexsort((ids[rows], -cosines[rows]))[: probe["wanted"]]]
-                constants = {name: np.full(len(rows), probe[name]) for name in ("probe_id", "own_id", "wanted")}
-                yield pa.record_batch({**constants, "stat_id": ids[rows], "cosine": cosines[rows]})
-
-    narrow = players.select("stat_id", *DIRECTION, F.coalesce(is_young(), F.lit(False)).alias("young"))
-    pairs = narrow.mapInArrow(best_in_batches, _PAIR_SCHEMA)
-    most_wanted = max((probe["wanted"] for probe in probes), default=1)
-    return wanted_neighbours(leaders(pairs, ["probe_id"], best_first("cosine"), most_wanted, "neighbour_rank"))
-
-
 def _neighbours(probes: DataFrame, players: DataFrame) -> DataFrame:
-    first_probes = probes.take(FEW_REQUESTS + 1)
-    if len(first_probes) <= FEW_REQUESTS:
-        return _scan([probe.asDict() for probe in first_probes], players)
-    among_young = nearest(probes.where("NOT include_seniors"), players.where(is_young()))
-    return among_young.unionByName(nearest(probes.where("include_seniors"), players))
+    searches = side_by_side(
+        probes.sparkSession,
+        lambda: nearest(probes.where("NOT include_seniors"), players.where(is_young())),
+        lambda: nearest(probes.where("include_seniors"), players),
+    )
+    return union_of(searches)
 
 
 def answer(resolved: DataFrame, placed: DataFrame) -> DataFrame:

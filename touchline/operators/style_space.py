@@ -4,6 +4,7 @@ One aggregation reduces the rows to a covariance matrix per group. Its 8 x 8 eig
 constants, so standardising and projecting are plain column arithmetic.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cache
@@ -13,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from touchline.errors import MalformedFileError
 from touchline.functions.expressions import added, all_of, constant, mapped
 from touchline.functions.populations import is_outfield, is_regular
 from touchline.operators.frames import collect_at_most
@@ -34,8 +36,6 @@ AXES = ("pc1", "pc2", "pc3")
 
 _PAIRS = list(combinations_with_replacement(FEATURES, 2))
 _MAX_GROUPS = 1000
-# A value whose square is not finite would spoil the moments for every row, so it counts as missing.
-_LARGEST_FEATURE = 1e140
 _SPACE_TYPE = "STRUCT<means ARRAY<DOUBLE>, deviations ARRAY<DOUBLE>, loadings ARRAY<ARRAY<DOUBLE>>>"
 
 
@@ -59,6 +59,8 @@ class StyleSpace:
             matrix[first, second] = matrix[second, first] = moment.covariance
             if first == second and moment.varies:
                 means[first], deviations[first] = moment.mean, np.sqrt(moment.covariance)
+        if not np.isfinite(matrix).all():
+            raise MalformedFileError("A style feature is so large that its variance cannot be computed.")
         scale = np.divide(1.0, deviations, out=np.zeros_like(deviations), where=deviations > 0)
         variances, vectors = np.linalg.eigh(matrix * np.outer(scale, scale))
         loadings = np.array([_oriented(vector) for vector in vectors.T[::-1][: len(AXES)]])
@@ -94,8 +96,13 @@ def _oriented(vector: np.ndarray) -> np.ndarray:
 
 
 def is_complete() -> Column:
-    """Whether the row has all eight features."""
-    return all_of(F.abs(feature) < _LARGEST_FEATURE for feature in FEATURES)
+    """Whether the row has all eight features. An infinite one would spoil the moments, and counts as missing."""
+    return all_of(F.abs(feature) < math.inf for feature in FEATURES)
+
+
+def with_all_features(metrics: DataFrame) -> DataFrame:
+    """Regular outfield rows of every age in which no feature is null, though one may be infinite."""
+    return metrics.where(is_regular() & is_outfield() & all_of(map(F.isnotnull, FEATURES)))
 
 
 def style_population(metrics: DataFrame) -> DataFrame:

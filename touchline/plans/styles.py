@@ -10,9 +10,19 @@ from touchline.operators.extremes import axis_ends, mark_group_ends
 from touchline.operators.frames import local_frame, materialize, materialize_measured
 from touchline.operators.neighbours import DIRECTION, nearest, with_direction
 from touchline.operators.statistics import correlation_matrix
-from touchline.operators.style_space import AXES, FEATURES, Z_SCORES, StyleSpace, fit_space, place, style_population
+from touchline.operators.style_space import (
+    AXES,
+    FEATURES,
+    Z_SCORES,
+    StyleSpace,
+    fit_space,
+    is_complete,
+    place,
+    style_population,
+    with_all_features,
+)
 from touchline.plans.season import Season
-from touchline.reporting import count_each, report, report_examples
+from touchline.reporting import Tally, count_each, log, report, report_examples
 from touchline.schemas import TABLES, ddl
 from touchline.sources.store import Store
 from touchline.sources.text_files import export_csv
@@ -34,6 +44,7 @@ __all__ = [
 ]
 
 COORDINATES_TABLE = "style_components"
+DOUBTFUL_REQUESTS_TABLE = "doubtful_requests"
 _PROVIDER_RATES = ("xg_p90", "xa_p90", "npxg_p90", "np_goals_p90")
 
 
@@ -41,15 +52,19 @@ def _population(spark: SparkSession, data_dir: str) -> DataFrame:
     return style_population(Season.at(spark, data_dir).metrics)
 
 
-def _fit_and_place(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, StyleSpace]:
+def _fit_and_place(season: Season, *columns: str) -> tuple[DataFrame, StyleSpace]:
     """The population with ``columns``, z-scores and coordinates, and its space. The tables are joined only once."""
-    rows = materialize(_population(spark, data_dir).select("stat_id", *columns, *FEATURES))
+    rows = with_all_features(season.metrics).select("stat_id", *columns, *FEATURES)
+    rows, left_out = materialize_measured(rows, infinite=F.count_if(~is_complete()))
+    if left_out["infinite"]:
+        log.warning("%d rows have an infinite style feature and are left out.", left_out["infinite"])
+        rows = rows.where(is_complete())
     space = fit_space(rows)
     return place(rows, space), space
 
 
-def _coordinates(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    placed, space = _fit_and_place(spark, data_dir, *columns)
+def _coordinates(season: Season, *columns: str) -> DataFrame:
+    placed, space = _fit_and_place(season, *columns)
     for axis, share, loadings in zip(AXES, space.explained_shares, space.loadings.round(3), strict=True):
         report(f"Style axis {axis}", {"explained_share": share, **dict(zip(FEATURES, loadings, strict=True))})
     return (placed if space.has_axes else placed.where("false")).select("stat_id", *columns, *AXES)
@@ -57,7 +72,7 @@ def _coordinates(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame
 
 def style_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the eight style features over the regular outfield players of all ages."""
-    placed, _ = _fit_and_place(spark, data_dir)
+    placed, _ = _fit_and_place(Season.at(spark, data_dir))
     return placed.select("stat_id", *Z_SCORES)
 
 
@@ -67,16 +82,20 @@ def style_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, loadings, "component INT, feature STRING, loading DOUBLE, explained_share DOUBLE")
 
 
+def store_coordinates(season: Season, target: Store) -> DataFrame:
+    """Fit and report the style axes, and store and return each row's place on them."""
+    return target.replace(COORDINATES_TABLE, _coordinates(season, *requests.NEIGHBOUR_DETAILS))
+
+
 def style_components(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Place every regular outfield row on the three style axes, and store the coordinates for later searches."""
-    coordinates = _coordinates(spark, data_dir, *requests.NEIGHBOUR_DETAILS)
-    stored = Store.for_output(spark, out_dir).replace(COORDINATES_TABLE, coordinates)
+    stored = store_coordinates(Season.at(spark, data_dir), Store.for_output(spark, out_dir))
     return stored.select("stat_id", "player_name", "age", "position", *AXES)
 
 
 def component_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the six highest and four lowest young players on the first and the third style axis."""
-    return axis_ends(_coordinates(spark, data_dir, "player_name", "age"))
+    return axis_ends(_coordinates(Season.at(spark, data_dir), "player_name", "age"))
 
 
 def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,15 +114,21 @@ def group_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_group_ends(grouped.select("stat_id", "player_name", "role_group", "pc1", "pc2"), "role_group")
 
 
+def export_clusters(season: Season, target: Store, seed: int = styles.DEFAULT_SEED) -> DataFrame:
+    """Cluster the young players, report the clusters' sizes, and export and return the rows with their features."""
+    labels = [label for group in styles.ROLE_GROUPS.values() for label in group.labels]
+    clusters = styles.cluster_styles(styles.place_in_role_groups(season.metrics), seed)
+    clusters, sizes = materialize_measured(clusters, **count_each("cluster_label", labels))
+    report("Cluster sizes", sizes)
+    export_csv(target, "style_clusters", clusters)
+    return clusters
+
+
 def style_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = styles.DEFAULT_SEED
 ) -> DataFrame:
     """Sort young defenders, midfielders and forwards into three named styles each, and export them."""
-    labels = [label for group in styles.ROLE_GROUPS.values() for label in group.labels]
-    clusters = styles.cluster_styles(_role_groups(spark, data_dir), seed)
-    clusters, sizes = materialize_measured(clusters, **count_each("cluster_label", labels))
-    report("Cluster sizes", sizes)
-    export_csv(Store.for_output(spark, out_dir), "style_clusters", clusters)
+    clusters = export_clusters(Season.at(spark, data_dir), Store.for_output(spark, out_dir), seed)
     return clusters.select(*styles.DESCRIPTION, "shots_p90", "role_group", "cluster_no", "cluster_label")
 
 
@@ -125,9 +150,19 @@ def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("request_id", "match_kind", "hits", "ambiguous", "stat_id", "player_name")
 
 
+def _report_doubtful(resolved: DataFrame, target: Store) -> None:
+    problem = F.when(F.col("ambiguous"), "ambiguous").otherwise("absent").alias("problem")
+    doubtful = resolved.where("hits <> 1").select("request_id", "query_text", problem, "hits")
+    tally = Tally(doubtful, **count_each("problem", ("absent", "ambiguous")))
+    stored = target.replace(DOUBTFUL_REQUESTS_TABLE, tally.rows)
+    tally.report(f"Requested names, all listed in {DOUBTFUL_REQUESTS_TABLE}")
+    report_examples("For example", stored.selectExpr("query_text", "'is'", "problem"))
+
+
 def similar_players(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     *,
     name: str | None = None,
     top_n: int = requests.DEFAULT_NEIGHBOURS,
@@ -137,7 +172,8 @@ def similar_players(
     """Find the players closest in style to the one in each stored request, or to ``name`` if it is given.
 
     ``top_n`` and ``include_seniors`` go with ``name``. With ``stored_coordinates``, the space is not fitted again but
-    read from what ``style_components`` left in the store.
+    read from what ``style_components`` left in the store. All requests whose name is absent or ambiguous are stored as
+    ``doubtful_requests``.
     """
     store = Store(spark, data_dir)
     if name is None:
@@ -147,10 +183,9 @@ def similar_players(
     if stored_coordinates:
         placed = store.read(COORDINATES_TABLE)
     else:
-        placed = _coordinates(spark, data_dir, *requests.NEIGHBOUR_DETAILS)
+        placed = _coordinates(Season.at(spark, data_dir), *requests.NEIGHBOUR_DETAILS)
     resolved = materialize(requests.resolve(asked, placed))
-    problem = F.when(F.col("ambiguous"), "is ambiguous").otherwise("is absent")
-    report_examples("Requested names", resolved.where("hits <> 1").select("query_text", problem))
+    _report_doubtful(resolved, Store.for_output(spark, out_dir))
     return requests.answer(resolved, placed)
 
 
@@ -164,12 +199,12 @@ def _look_alikes(of: DataFrame, among: DataFrame, count: int, exact: bool) -> Da
 
 def similar_players_all(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, top_n: int = 5) -> DataFrame:
     """Store, for every regular outfield row, the young players who are exactly the closest in style."""
-    rows = with_direction(_coordinates(spark, data_dir, "age"), AXES)
+    rows = with_direction(_coordinates(Season.at(spark, data_dir), "age"), AXES)
     neighbours = _look_alikes(rows, rows.where(is_young()), top_n, exact=True)
     return Store.for_output(spark, out_dir).replace("style_neighbours", neighbours)
 
 
 def similar_players_approx(spark: SparkSession, data_dir: str, *, top_n: int = 20) -> DataFrame:
     """List look-alikes of any age for every young player, from a narrower search that may miss a few distant ones."""
-    rows = with_direction(_coordinates(spark, data_dir, "age"), AXES)
+    rows = with_direction(_coordinates(Season.at(spark, data_dir), "age"), AXES)
     return _look_alikes(rows.where(is_young()), rows, top_n, exact=False)
