@@ -10,6 +10,7 @@ from touchline.schemas import TABLES
 
 # These have no single right answer, or need files of their own. Other modules test what they must do.
 JUDGED_BY_THEIR_LAWS = {
+    "analyse_new_season",
     "calibrate_caps_approx",
     "cluster_stability",
     "cluster_summary",
@@ -94,6 +95,7 @@ def test_summary_of_an_empty_season_keeps_its_rows(spark, empty_dir, job):
     [
         "browse_cards",
         "cluster_stability",
+        "cut_out_photos",
         "link_name_and_club_approx",
         "player_crosswalk",
         "rebuild_season_scores",

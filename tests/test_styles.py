@@ -5,13 +5,15 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.brute_force import dense_styles
-from tests.support.compare import assert_same_rows, by, rows_of
-from touchline.operators import kmeans, requests
+from tests.brute_force import dense_styles, site
+from tests.support import made_up
+from tests.support.compare import assert_same_rows, by, pick, rows_of, sql_rows
+from touchline.operators import kmeans
 from touchline.operators.frames import local_frame
 from touchline.operators.neighbours import DIRECTION, nearest, with_direction
 from touchline.operators.styles import ROLE_GROUPS
-from touchline.plans import styles
+from touchline.plans import ingest_sql, study, styles
+from touchline.sources.store import Store
 
 
 def fitted(spark, points: dict[str, np.ndarray]) -> dict[str, kmeans.Model]:
@@ -22,8 +24,7 @@ def fitted(spark, points: dict[str, np.ndarray]) -> dict[str, kmeans.Model]:
     return {model.group: model for model in kmeans.fit_kmeans(frame, "kind", ["a", "b"], "id", [kmeans.Fit(42)])}
 
 
-def test_planted_clusters_are_found_from_a_sample(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SAMPLE_POINTS", 60)
+def test_planted_clusters_are_found(spark):
     chance, centres = np.random.default_rng(0), np.array([[-4.0, 0.0], [0.0, 5.0], [4.0, 0.0]])
     planted = centres[:, None] + chance.normal(0, 0.4, (3, 400, 2))
     copies = np.array([[0.0, 0.0]] * 2000 + [[1.0, 0.0], [2.0, 9.0]])
@@ -48,9 +49,26 @@ def lowest_error(z: np.ndarray) -> float:
     return min(errors)
 
 
-@pytest.mark.parametrize(("season", "sample_points"), [("odd_dir", kmeans.SAMPLE_POINTS), ("larger_dir", 80)])
-def test_styles_obey_the_laws_of_k_means(spark, request, monkeypatch, season, sample_points):
-    monkeypatch.setattr(kmeans, "SAMPLE_POINTS", sample_points)
+def test_every_start_converges_on_all_rows_of_a_large_group(spark):
+    chance = np.random.default_rng(0)
+    points = np.vstack([chance.normal(centre, 1, (5000, 2)) for centre in ([0, 0], [3, 0], [0, 6], [8, 3], [9, 7])])
+    model = fitted(spark, {"large": points})["large"]
+    distances = ((points[:, None] - model.centres) ** 2).sum(axis=2)
+    clusters = distances.argmin(axis=1)
+    assert model.sizes.tolist() == np.bincount(clusters).tolist()
+    assert np.mean(((points[:, None] - model.means) ** 2).sum(axis=2).argmin(axis=1) == clusters) >= 0.99
+    assert model.error == pytest.approx(distances.min(axis=1).sum())
+    assert model.error <= 1.001 * lowest_error(points)
+
+
+def test_reaching_the_step_limit_is_reported(spark, monkeypatch, reported):
+    monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
+    fitted(spark, {"blob": np.random.default_rng(0).normal(size=(200, 2))})
+    assert "had not converged after 1 steps" in reported.text
+
+
+@pytest.mark.parametrize("season", ["odd_dir", "larger_dir"])
+def test_styles_obey_the_laws_of_k_means(spark, request, season):
     data_dir = request.getfixturevalue(season)
     clustered, groups = by(styles.style_clusters(spark, data_dir), "stat_id"), dense_styles.role_groups(data_dir)
     group_of = {row["stat_id"]: name for name, members in groups.items() for row in members}
@@ -132,9 +150,37 @@ def test_the_narrow_search_finds_nine_in_ten_true_neighbours(spark, request, sea
     assert np.mean(good) >= 0.9
 
 
-def test_many_requests_get_the_same_answers_from_the_grid(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(requests, "FEW_REQUESTS", 0)
-    assert_same_rows(styles.similar_players(spark, odd_dir), dense_styles.similar_players(odd_dir))
+def test_every_doubtful_name_is_reported_and_a_huge_request_is_answered(spark, store_of, tmp_path, reported):
+    asked = [{"query_text": f"Nobody {number}"} for number in range(120)]
+    asked += [{"query_text": "Zuvo", "top_n": top_n, "include_seniors": True} for top_n in (2, 2**31 - 1)]
+    data_dir = store_of(**made_up.odd_season() | {"scout_requests": made_up.numbered("request_id", asked)})
+    assert_same_rows(styles.similar_players(spark, data_dir, str(tmp_path)), dense_styles.similar_players(data_dir))
+    doubtful = Store(spark, str(tmp_path)).read(styles.DOUBTFUL_REQUESTS_TABLE)
+    assert sorted(row.query_text for row in doubtful.collect()) == sorted(request["query_text"] for request in asked)
+    assert "absent=120, ambiguous=2" in reported.text
+
+
+def test_the_study_of_a_new_season_equals_its_steps(spark, odd_dir, store_of, tmp_path, reported):
+    found, outputs = by(study.analyse_new_season(spark, odd_dir, str(tmp_path)), "stat_id"), Store(spark, str(tmp_path))
+    stored = {name: rows_of(outputs.read(name)) for name in ("dim_team", "dim_player", "fact_stats")}
+    new_dir = store_of(**made_up.odd_season() | stored)
+
+    def assert_agrees(expected: list[dict], *columns: str) -> None:
+        expected = by(expected, "stat_id")
+        wanted = [{"stat_id": stat_id} | pick(expected.get(stat_id), *columns) for stat_id in found.keys() | expected]
+        assert_same_rows([pick(row, "stat_id", *columns) for row in found.values()], wanted)
+
+    assert_agrees(sql_rows(odd_dir, ingest_sql.LOAD_SEASON_STAR), "player_id", "player_name", "team_name", "age", "position")
+    assert_agrees(sql_rows(odd_dir, ingest_sql.REBUILD_SEASON_SCORES), "score")
+    assert_agrees(dense_styles.style_components(new_dir), *dense_styles.AXES)
+    profiles = by(site.attach_profiles(new_dir), "player_id")
+    assert_agrees([row | profiles[row["player_id"]] for row in found.values()], "flag", "position_detail", "market_value")
+    groups = dense_styles.role_groups(new_dir)
+    assert_agrees([row | {"role_group": name} for name, rows in groups.items() for row in rows], "role_group")
+    assert groups
+    assert all((row["cluster_label"] is None) == (row["role_group"] is None) for row in found.values())
+    assert all(map(outputs.has, ("club_coefficients", "style_clusters")))
+    assert all(subject in reported.text for subject in ("Style axis pc1", "Clubs without points", "Best FW: 1="))
 
 
 def test_one_name_is_answered_from_stored_coordinates(spark, odd_dir, tmp_path, reported):

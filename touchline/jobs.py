@@ -15,13 +15,14 @@ from touchline.plans import (
     rankings,
     scores,
     showcase,
+    study,
     styles,
     upkeep,
 )
 from touchline.streaming import pages, provider, season
 
 _LOADING = (upkeep, ingest, enrichment, profiles)
-_ANALYSING = (scores, rankings, styles, backtest, audits)
+_ANALYSING = (scores, rankings, styles, backtest, audits, study)
 _PUBLISHING = (showcase, exports, publishing)
 _STREAMING = (season, pages, provider)
 

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.domain import EXPECTED_GOALS, OUTFIELD_POSITIONS
-from touchline.functions.expressions import round_half_even
-from touchline.functions.populations import is_young
+from touchline.functions.expressions import constant, round_half_even
+from touchline.functions.names import folded
+from touchline.functions.populations import is_regular, is_young
 from touchline.operators.cleaning import ensure_columns
-from touchline.operators.frames import local_frame, materialize_all
+from touchline.operators.frames import in_new_method, local_frame, materialize_all
 from touchline.operators.joins import lookup
 from touchline.operators.metrics import minutes_share, with_metrics
 from touchline.operators.name_join import similar_names
 from touchline.operators.ranking import first_per_key
 from touchline.operators.scorecard import Scorecard
-from touchline.operators.scoring import by_age, has_role_minutes, reliability, role_columns, scored_only
-from touchline.operators.statistics import fit_plane, name_pairs, rank_correlation, stack_pairs
+from touchline.operators.scoring import AGE_BANDS, by_age, has_role_minutes, reliability, role_columns, scored_only
+from touchline.operators.statistics import fit_plane, name_pairs, pearson, rank_correlation, stack_pairs
+from touchline.operators.style_space import FEATURES
 
 # The name ratio from which two seasons' rows are taken to be one player.
 SAME_PLAYER_RATIO = 85
@@ -38,15 +40,24 @@ PANEL_COLUMNS = (
 # The backtest's own pair, the pull towards the mean, and the score against a target that is free of that pull.
 REVERSION_PAIRS = (("score", "delta_min_pct"), ("prior_min_pct", "delta_min_pct"), ("score", "next_min_pct"))
 
+REPEATED_RATES = [feature for feature in FEATURES if feature.endswith("_p90")]
+# Last season's minutes are banded in steps of this size, up to the last band.
+MINUTES_STEP, LAST_MINUTES_BAND = 300, 1500
+
+
+def as_totals(season: DataFrame) -> DataFrame:
+    """A flat season with the columns of stored facts that it lacks."""
+    return ensure_columns(season, dict.fromkeys(EXPECTED_GOALS, "DOUBLE")).withColumn("points_per_match", F.lit(0.0))
+
 
 def score_prior_season(season: DataFrame, scorecard: Scorecard) -> DataFrame:
     """Score the young players of a flat season. It has no team points or expected goals, so there is no club term."""
-    totals = ensure_columns(season, dict.fromkeys(EXPECTED_GOALS, "DOUBLE")).withColumn("points_per_match", F.lit(0.0))
     defence, attack = F.col("tackles_p90") + F.col("interceptions_p90"), F.col("goals_p90") + F.col("assists_p90")
     scores = (
-        with_metrics(totals, round_half_even)
+        with_metrics(as_totals(season), round_half_even)
         .where(is_young())
         .withColumns({**role_columns(defence, attack), "age_bonus": by_age("bonus")})
+        .transform(in_new_method)
         .withColumn("raw_score", F.when(has_role_minutes(), round_half_even(scorecard.total(), 1)))
         .withColumn("score", round_half_even(F.col("raw_score") * reliability(RELIABILITY_DIVISOR), 1))
     )
@@ -140,3 +151,29 @@ def next_share_model(panel: DataFrame) -> DataFrame:
     fits = fit_plane(_in_scopes(panel), "scope", "next_min_pct", "score", "prior_min_pct", FEWEST_ROWS)
     names = {"row_count": "panel_rows", "first_coef": "score_coef", "second_coef": "prior_coef"}
     return _per_scope(fits.withColumnsRenamed(names), "panel_rows")
+
+
+def _under_unique_names(metrics: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose ``folded`` name no other row has, with their rates and ``columns``."""
+    per_name = metrics.groupBy(folded("player_name").alias("folded"))
+    only = (F.any_value(column).alias(column) for column in (*columns, *REPEATED_RATES))
+    return per_name.agg(F.count("*").alias("rows"), *only).where("rows = 1").drop("rows")
+
+
+def repeatability(prior_metrics: DataFrame, next_metrics: DataFrame) -> DataFrame:
+    """How each rate correlates between the seasons, per position and per band of last season's age and minutes."""
+    minutes = F.least(F.col("minutes") - F.col("minutes") % MINUTES_STEP, F.lit(LAST_MINUTES_BAND))
+    prior = _under_unique_names(prior_metrics, "age", "minutes").where("age IS NOT NULL AND minutes > 0")
+    prior = prior.select(
+        "folded",
+        F.least(F.greatest("age", F.lit(min(AGE_BANDS))), F.lit(max(AGE_BANDS))).alias("age_band"),
+        minutes.cast("INT").alias("minutes_from"),
+        *(F.col(rate).alias(f"prior_{rate}") for rate in REPEATED_RATES),
+    )
+    following = _under_unique_names(next_metrics, "position", "minutes")
+    paired = prior.join(following.where(is_regular() & F.col("position").isin(*OUTFIELD_POSITIONS)), "folded")
+    cell = ("position", "age_band", "minutes_from")
+    stacked = stack_pairs(paired, [(f"prior_{rate}", rate) for rate in REPEATED_RATES], cell)
+    return stacked.groupBy(F.get(constant(REPEATED_RATES, "ARRAY<STRING>"), "pair").alias("metric"), *cell).agg(
+        F.count("*").alias("pair_rows"), F.when(F.count("*") > 2, pearson("x", "y")).alias("pearson_r")
+    )

@@ -23,7 +23,7 @@ def _varies(column: str) -> Column:
     return F.min(column) < F.max(column)
 
 
-def _pearson(x: str, y: str) -> Column:
+def pearson(x: str, y: str) -> Column:
     """Null for a constant column, on which ``F.corr`` fails."""
     correlation = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
     return F.when(_varies(x) & _varies(y), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), correlation)))
@@ -62,7 +62,7 @@ def correlation_matrix(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Pearson's r for every two of ``columns``, each over the rows that have both."""
     pairs = list(combinations(sorted(columns), 2))
     per_pair = stack_pairs(rows, pairs).groupBy("pair")
-    figures = per_pair.agg(F.count("*").alias("pair_rows"), _pearson("x", "y").alias("pearson_r"))
+    figures = per_pair.agg(F.count("*").alias("pair_rows"), pearson("x", "y").alias("pearson_r"))
     return name_pairs(figures, pairs, "metric_a", "metric_b").fillna(0, ["pair_rows"])
 
 
@@ -82,7 +82,7 @@ def rank_correlation(points: DataFrame, group: str, fewest_rows: Column | int =
     ranked = with_average_ranks(points, group, ["x", "y"])
     summary = ranked.groupBy(group).agg(
         F.count("*").alias("row_count"),
-        F.when(usable, _pearson("x_rank", "y_rank")).alias("spearman_r"),
+        F.when(usable, pearson("x_rank", "y_rank")).alias("spearman_r"),
         F.when(usable, F.regr_slope("y", "x")).alias("slope"),
         F.when(usable, F.regr_intercept("y", "x")).alias("intercept"),
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import backtest
 from touchline.operators.frames import materialize
 from touchline.operators.landed import merge_families
+from touchline.operators.metrics import with_metrics
 from touchline.operators.scorecard import Scorecard
 from touchline.plans.ingest import PRIOR_SEASON_EXPORT
 from touchline.plans.season import Season
@@ -18,6 +19,7 @@ __all__ = [
     "fit_next_share",
     "link_seasons",
     "mean_reversion_check",
+    "rate_repeatability",
     "season_backtest",
     "season_panel",
     "survivor_bias",
@@ -83,3 +85,13 @@ def fit_next_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def survivor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the players whom the backtest cannot find again had scored differently from those it finds."""
     return backtest.found_and_lost(season_links_of(Season.at(spark, data_dir)))
+
+
+def rate_repeatability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure, by age, from how many minutes a rate carries over to the next season, to calibrate the reliability.
+
+    Players are paired by folded name, and only where that name is on exactly one row of each season.
+    """
+    season = Season.at(spark, data_dir)
+    prior = backtest.as_totals(merge_families(season.table("stat_families")))
+    return backtest.repeatability(with_metrics(prior), season.metrics)

@@ -1,8 +1,8 @@
-"""Last season's scores in plain SQL; see ``shared_sql``."""
+"""Last season's scores and rates in plain SQL; see ``shared_sql``."""
 
 from touchline.plans.ingest_sql import MERGE_PRIOR_SEASON
-from touchline.plans.scores_sql import METRIC_VALUE, ORDERED_TOTAL, term_points
-from touchline.plans.shared_sql import age, known, rounded_even
+from touchline.plans.scores_sql import METRIC_VALUE, ORDERED_TOTAL, PLAYER_METRICS, term_points
+from touchline.plans.shared_sql import age, folded, known, rounded, rounded_even
 
 
 def _per_90(total: str) -> str:
@@ -35,3 +35,35 @@ SELECT row_id, player_name, position, role_code, years AS age, minutes, min_pct,
        {rounded_even("earned_points", 1)} AS raw_score,
        {rounded_even("raw_score * least(1, 0.5e0 + minutes / 3000)", 1)} AS score
 FROM young JOIN totals USING (row_id) WHERE earned_points IS NOT NULL"""
+
+_RATE_TOTALS = {
+    "goals_p90": "goals",
+    "assists_p90": "assists",
+    "shots_p90": "shots",
+    "tackles_p90": "tackles_won",
+    "interceptions_p90": "interceptions",
+    "fouls_drawn_p90": "fouls_drawn",
+}
+_BOTH_SEASONS = ", ".join(
+    f"{{metric: '{rate}', x: {rounded(f'earlier.{total} / nullif({known("earlier.nineties")}, 0)', 2)}, y: later.{rate}}}"
+    for rate, total in _RATE_TOTALS.items()
+)
+
+
+def _under_unique_names(rows: str) -> str:
+    return f"SELECT *, {folded('player_name')} AS folded FROM ({rows}) QUALIFY count(*) OVER (PARTITION BY folded) = 1"
+
+
+RATE_REPEATABILITY = f"""
+WITH paired AS (
+    SELECT later.position, least(greatest({age("earlier.age")}, 17), 20) AS age_band,
+           least(earlier.minutes // 300 * 300, 1500)::INTEGER AS minutes_from,
+           unnest([{_BOTH_SEASONS}], recursive := true)
+    FROM ({_under_unique_names(MERGE_PRIOR_SEASON)}) AS earlier
+    JOIN ({_under_unique_names(PLAYER_METRICS)}) AS later USING (folded)
+    WHERE {age("earlier.age")} IS NOT NULL AND earlier.minutes > 0
+      AND later.minutes >= 200 AND later.position IN ('FW', 'MF', 'DF')
+)
+SELECT metric, position, age_band, minutes_from, count(*) AS pair_rows,
+       if(count(*) >= 3 AND min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS pearson_r
+FROM paired WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL"""

@@ -49,7 +49,8 @@ def season_load_report(spark: SparkSession, data_dir: str, *, season_file: str |
     return line_outcomes(_season_export(Store(spark, data_dir), season_file))
 
 
-def _load_star(source: Store, target: Store, season_file: str | None) -> Season:
+def load_star(source: Store, target: Store, season_file: str | None) -> Season:
+    """Replace the three tables of ``target`` as one, and return them as a season with the other tables of ``source``."""
     lines = materialize(clean_lines(_season_export(source, season_file)))
     tallies = {name: Tally(table, rows=F.count("*")) for name, table in build_star(lines).items()}
     written = target.replace_together({name: tally.rows for name, tally in tallies.items()})
@@ -64,7 +65,7 @@ def load_season_star(
 
     The lines come from the CSV ``season_file`` if one is named, otherwise from the stored ``season_export``.
     """
-    season = _load_star(Store(spark, data_dir), Store.for_output(spark, out_dir), season_file)
+    season = load_star(Store(spark, data_dir), Store.for_output(spark, out_dir), season_file)
     return star_join(season.facts, season.players, season.teams).selectExpr(
         "stat_id",
         "line_no",
@@ -82,7 +83,8 @@ def load_season_star(
     )
 
 
-def _store_coefficients(season: Season, target: Store) -> DataFrame:
+def store_coefficients(season: Season, target: Store) -> DataFrame:
+    """Store and return the clubs' coefficients, and store and report the clubs that have none."""
     unrated = season.rated_clubs.rows.where("points IS NULL").select("team_id", "team_name")
     written = target.replace_together({"club_coefficients": season.coefficients, "unrated_clubs": unrated})
     report_examples("Clubs without points, all listed in unrated_clubs", written["unrated_clubs"])
@@ -91,7 +93,7 @@ def _store_coefficients(season: Season, target: Store) -> DataFrame:
 
 def club_coefficients(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each club's coefficient, from 0.70 for the strongest of all leagues to 1.15 for the weakest."""
-    return _store_coefficients(Season.at(spark, data_dir), Store.for_output(spark, out_dir))
+    return store_coefficients(Season.at(spark, data_dir), Store.for_output(spark, out_dir))
 
 
 def teams_without_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +119,8 @@ def rebuild_season_scores(
     """Load a new season, store its club coefficients, and rank its scored young players within each position."""
     source, target = Store(spark, data_dir), Store.for_output(spark, out_dir)
     source.require("team_points", "scorecards")
-    season = _load_star(source, target, season_file)
-    season = season.using(club_coefficients=_store_coefficients(season, target))
+    season = load_star(source, target, season_file)
+    season = season.using(club_coefficients=store_coefficients(season, target))
     who = ("stat_id", "player_id", "player_name", "age", "position", "role_code", "team_name")
     shown = season.scored.select(*who, "club_coef", "raw_score", "score")
     return number_rows(shown, best_first(), "position_rank", by=["position"])
