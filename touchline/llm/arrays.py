@@ -66,6 +66,18 @@ def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
         first = last
 
 
+def overlapping(offsets: np.ndarray, size: int, stride: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cover each sequence with windows of up to ``size`` elements, the last of which ends where the sequence does.
+
+    Returns the sequence, start and length of every window. An empty sequence has none.
+    """
+    lengths = np.diff(offsets)
+    counts = (lengths > 0) - (-np.maximum(lengths - size, 0) // stride)
+    sequences = owners(offsets_of(counts))
+    sizes = np.minimum(lengths, size)[sequences]
+    return sequences, offsets[sequences] + np.minimum(ranges(0, counts) * stride, lengths[sequences] - sizes), sizes
+
+
 def merge_spans(group: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unite the spans of each group that overlap or touch. Groups and positions are small natural numbers.
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from touchline.llm.arrays import owners, sums
+from touchline.llm.arrays import offsets_of, owners, ranges, sums
 from touchline.llm.training import Parameters, sigmoid
 
 
@@ -87,7 +87,9 @@ class Pooled:
         total = attention.sum(axis=0)
         return cls(peak + np.log(total), (attention * reading.verdicts).sum(axis=0) / total)
 
-    def per_group(self, offsets: np.ndarray) -> "Pooled":
+    def per_run(self, starts: np.ndarray, lengths: np.ndarray) -> "Pooled":
         """Pool runs of one or more windows, with the result that pooling all their steps at once would have."""
-        total = np.logaddexp.reduceat(self.relevance.astype(np.float64), offsets[:-1])
-        return Pooled(total, sums(np.exp(self.relevance - total[owners(offsets)]) * self.verdicts, offsets))
+        windows, offsets = ranges(starts, lengths), offsets_of(lengths)
+        relevance = self.relevance[windows].astype(np.float64)
+        total = np.logaddexp.reduceat(relevance, offsets[:-1])
+        return Pooled(total, sums(np.exp(relevance - total[owners(offsets)]) * self.verdicts[windows], offsets))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from touchline.llm.arrays import Ragged, merge_spans, offsets_of, owners, portions, ranges, run_offsets
+from touchline.llm.arrays import Ragged, merge_spans, offsets_of, overlapping, owners, portions, ranges, run_offsets
 from touchline.llm.units import is_space
 
 # A non-character, which separates texts and equals nothing in a passage.
@@ -65,13 +65,11 @@ class PassageIndex:
         self._item_ids = pa.array(item_ids, pa.int64())
         codes, places, starts = _normalised(pc.ascii_trim_whitespace(pc.replace_substring(texts, _GAP, "")), 1)
         bounds = places.searchsorted(starts)
-        sizes, step = np.diff(bounds) - 1, max(rule.passage_chars // 2, 1)
-        counts = 1 + -(-np.maximum(sizes - rule.passage_chars, 0) // step)
-        counts[sizes < max(rule.min_chars, rule.gram_chars)] = 0
-        self._items = owners(offsets_of(counts))
-        self._lengths = np.minimum(sizes, rule.passage_chars)[self._items]
-        self._starts = bounds[self._items] + np.minimum(ranges(0, counts) * step, sizes[self._items] - self._lengths)
-        self._codes = np.pad(codes, (0, rule.passage_chars))
+        sizes = np.diff(bounds) - 1
+        items = Ragged.of_slices(codes, bounds[:-1], sizes * (sizes >= max(rule.min_chars, rule.gram_chars)))
+        passages = overlapping(items.offsets, rule.passage_chars, max(rule.passage_chars // 2, 1))
+        self._items, self._starts, self._lengths = passages
+        self._codes = np.pad(items.values, (0, rule.passage_chars))
         self._budgets = rule.budget(self._lengths)
         self._most_edits = int(self._budgets.max(initial=0))
         self._band_bits = self._most_edits.bit_length()

@@ -1,12 +1,12 @@
 """Scoring texts for toxicity with a bidirectional gated recurrent network and attention pooling.
 
 A word enters the network as the sum of learnt vectors for the word and for its character n-grams, so new spellings and
-inflections are recognised too. A text is read in overlapping windows that cover all of it, and attention pools over
-all of them, so an insult counts wherever it stands. The network is fitted on a bounded sample and sent to the
-executors; scoring needs no shuffle.
+inflections are recognised too. A text is read in overlapping windows that cover all of it, and attention pools those
+into overlapping passages. The worst passage gives the score, so no amount of harmless text can hide an insult. The
+network is fitted on a bounded sample and sent to the executors; scoring needs no shuffle.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from numpy.linalg import norm
 from pyspark.sql import DataFrame
 
-from touchline.llm.arrays import Ragged, offsets_of, owners, ranges, sums
+from touchline.llm.arrays import overlapping, owners, ranges, run_offsets, sums
 from touchline.llm.batches import per_text, text_portions, with_fields
 from touchline.llm.gru import Pooled, Reading, initial_parameters
 from touchline.llm.training import Adam, Parameters, SampleBound, labelled_sample, sigmoid
@@ -41,6 +41,7 @@ class Network:
     hidden_size: int = 8
     window_words: int = 48
     overlap_words: int = 8
+    passage_windows: int = 16
     common_features: int = 500
     telling_features: int = 20_000
     least_ratio: float = 15.0
@@ -58,18 +59,16 @@ class _Windows:
         tokens = Tokens.of(texts)
         self.features, self._words, self._size = tokens.known_features(vocabulary), tokens.numbers, network.window_words
         self.worded = np.flatnonzero(self._words.lengths)
-        stride, beyond = self._size - network.overlap_words, self._words.lengths[self.worded] - self._size
-        counts = 1 + -(-np.maximum(beyond, 0) // stride)
-        self.offsets = offsets_of(counts)
-        rows = self.worded[owners(self.offsets)]
-        self._starts, self._ends = self._words.offsets[rows] + ranges(0, counts) * stride, self._words.offsets[rows + 1]
+        stride = self._size - network.overlap_words
+        self.texts, self._starts, self._lengths = overlapping(self._words.offsets, self._size, stride)
+        self.passages = overlapping(run_offsets(self.texts), network.passage_windows, -(-network.passage_windows // 2))
 
     def blocks(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """Some windows at a time, with the word at each step and whether the text reaches that far."""
         for first in range(0, len(self._starts), _WINDOWS_AT_ONCE):
             block = slice(first, first + _WINDOWS_AT_ONCE)
-            places = self._starts[block] + np.arange(self._size)[:, None]
-            yield block, self._words.values.take(places, mode="clip"), places < self._ends[block]
+            steps = np.arange(self._size)[:, None]
+            yield block, self._words.values.take(self._starts[block] + steps, mode="clip"), steps < self._lengths[block]
 
 
 def _scattered(places: np.ndarray, vectors: np.ndarray, size: int) -> np.ndarray:
@@ -91,26 +90,31 @@ class ToxicityModel:
         for block, words, present in windows.blocks():
             yield block, words, Reading(self.parameters, vectors.take(words, axis=0).mT, present, learning=learning)
 
-    def _pool(self, readings: Iterator[tuple[slice, np.ndarray, Reading]], windows: _Windows) -> Pooled:
-        parts = [Pooled.per_window(reading) for _, _, reading in readings]
-        joined = Pooled(*map(np.concatenate, zip(*((part.relevance, part.verdicts) for part in parts))))
-        return joined.per_group(windows.offsets)
+    def _judge(self, readings: Iterable[Reading], windows: _Windows) -> tuple[np.ndarray, Pooled, np.ndarray]:
+        """For each text with words its score and its worst passage, and the numbers of those passages' windows."""
+        parts = [(part.relevance, part.verdicts) for part in map(Pooled.per_window, readings)]
+        per_window, (texts, starts, lengths) = Pooled(*map(np.concatenate, zip(*parts))), windows.passages
+        worst = np.lexsort((per_window.per_run(starts, lengths).verdicts, texts))[run_offsets(texts)[1:] - 1]
+        pooled = per_window.per_run(starts[worst], lengths[worst])
+        return sigmoid(pooled.verdicts + self.parameters["bias"]), pooled, ranges(starts[worst], lengths[worst])
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic; 0 for one without words."""
         windows, scores = _Windows(texts, self.vocabulary, self.network), np.zeros(len(texts))
         if len(windows.worded):
-            scores[windows.worded] = sigmoid(self._pool(self._read(windows), windows).verdicts + self.parameters["bias"])
+            scores[windows.worded] = self._judge((reading for _, _, reading in self._read(windows)), windows)[0]
         return scores
 
     def gradients(self, windows: _Windows, labels: np.ndarray) -> Parameters:
         """The gradients of the summed cross-entropy, for the parameters and for ``embeddings``."""
         readings = list(self._read(windows, learning=True))
-        pooled, texts = self._pool(readings, windows), owners(windows.offsets)
-        errors = sigmoid(pooled.verdicts + self.parameters["bias"]) - labels[windows.worded]
+        scores, pooled, decisive = self._judge([reading for _, _, reading in readings], windows)
+        errors, texts = scores - labels[windows.worded], windows.worded.searchsorted(windows.texts)
+        window_errors = np.bincount(decisive, errors[texts[decisive]], len(texts))
         total, of_words = {"bias": errors.sum(keepdims=True)}, 0
         for block, words, reading in readings:
-            of_verdicts = errors[texts[block]] * np.exp(reading.relevance - pooled.relevance[texts[block]])
+            attention = np.exp(np.minimum(reading.relevance - pooled.relevance[texts[block]], 0))
+            of_verdicts = window_errors[block] * attention
             of_relevance = of_verdicts * (reading.verdicts - pooled.verdicts[texts[block]])
             gradients, of_inputs = reading.gradients(of_relevance, of_verdicts)
             total |= {name: total.get(name, 0) + gradient for name, gradient in gradients.items()}
