@@ -7,12 +7,11 @@ import pyarrow.compute as pc
 from touchline.llm.arrays import Ragged, offsets_of, owners, run_offsets, sums
 from touchline.llm.units import Words
 
-# The kinds of bytes whose shares describe a line. All others, such as those of letters beyond ASCII, form one more.
+# The kinds of bytes whose shares describe a line. Small letters and spaces make up the rest.
 _BYTE_KINDS = (
-    b"abcdefghijklmnopqrstuvwxyz",
+    bytes(range(0x80, 0x100)),
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     b"0123456789",
-    b" \t\v\f\r",
     b".,;:'\"-()",
     b"!?",
     b"|/\\_=~^+",
@@ -23,32 +22,35 @@ _KIND_OF_BYTE = np.array(
     [next((kind for kind, members in enumerate(_BYTE_KINDS, 1) if byte in members), 0) for byte in range(256)], np.uint8
 )
 _SHORT_WORD_BYTES = 3
+# Added to the denominators of shares, because a few bytes or words are weak evidence of anything.
+_PRIOR_BYTES, _PRIOR_WORDS = 32, 8
 
 
 def _own_features(lines: Ragged) -> np.ndarray:
     words, kinds = Words(lines), len(_BYTE_KINDS) + 1
     counts, sizes, of_word = np.diff(words.offsets), words.ends - words.starts, owners(words.offsets)
     cells = np.repeat(np.arange(len(lines)) * kinds, lines.lengths) + _KIND_OF_BYTE.take(lines.values)
-    shares = np.bincount(cells, minlength=len(lines) * kinds).reshape(-1, kinds) / lines.lengths[:, None]
+    of_kinds = np.bincount(cells, minlength=len(lines) * kinds).reshape(-1, kinds)[:, 1:]
     keys = of_word.astype(np.uint64) << 32 | words.hashes >> 32
-    return np.column_stack([
-        np.sqrt(shares),
+    short, lead = sums(sizes <= _SHORT_WORD_BYTES, words.offsets), counts + _PRIOR_WORDS
+    columns = [
+        of_kinds / (lines.lengths[:, None] + _PRIOR_BYTES),
         np.log(lines.lengths),
         np.log(counts),
-        np.log(sums(sizes, words.offsets) / counts),
-        sums(sizes <= _SHORT_WORD_BYTES, words.offsets) / counts,
-        np.diff(run_offsets(keys).searchsorted(words.offsets)) / counts,
-        np.diff(run_offsets(np.sort(keys)).searchsorted(words.offsets)) / counts,
-        np.isin(lines.values[lines.offsets[:-1]], list(_BYTE_KINDS[1])),
+        short / lead,
+        (counts - np.diff(run_offsets(keys).searchsorted(words.offsets))) / lead,
+        (counts - np.diff(run_offsets(np.sort(keys)).searchsorted(words.offsets))) / lead,
+        np.isin(lines.values[lines.offsets[:-1]], list(b"abcdefghijklmnopqrstuvwxyz")),
         np.isin(lines.values[lines.offsets[1:] - 1], list(b".!?")),
-    ])
+    ]
+    return np.column_stack(columns)
 
 
 def describe_lines(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """For each text a row of features per line that is not blank, and the characters of all those lines.
 
-    A line's own features are its shares of kinds of bytes; its length, words and word length; its shares of short
-    words, of words unlike the one before, and of distinct words; and whether it starts and ends like a sentence. They
+    A line's own features are its shares of kinds of bytes; its length and words; its shares of short words, of words
+    equal to the one before, and of words equal to any before; and whether it starts and ends like a sentence. They
     are followed by the differences to the line before and to the line after, which are zero at a text's ends.
     """
     split = pc.split_pattern(texts, "\n")

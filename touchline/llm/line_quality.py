@@ -11,15 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from touchline.llm.arrays import Ragged, ranges, sums
+from touchline.llm.arrays import Ragged, offsets_of, ranges, sums
 from touchline.llm.batches import per_text, text_portions, with_fields
 from touchline.llm.line_features import describe_lines
 from touchline.llm.training import Adam, Parameters, SampleBound, labelled_sample, sigmoid
 
-# Labels are per document, so no training text changes label from line to line. To learn how that looks, runs of this
-# many lines from different documents are strung into chains of this many.
-_RUN_LINES, _CHAIN_LINES = 6, 24
-_STEPS, _LEARNING_RATE, _RIDGE = 150, 0.1, 1e-3
+# For training: the mean lines in a run, the lines in a chain, and the length from which every line takes part.
+_RUN_LINES, _CHAIN_LINES, _TELLING_CHARS = 3, 24, 200
+_STEPS, _LEARNING_RATE, _RIDGE = 150, 0.1, 3e-4
 _SCORED_BYTES = 2 << 20
 
 
@@ -58,6 +57,19 @@ def likelihood_gradients(parameters: Parameters, chains: Ragged, labels: np.ndar
     }
 
 
+def _training_order(lengths: np.ndarray, labels: np.ndarray, offsets: np.ndarray, seed: int) -> np.ndarray:
+    """The lines to learn from, in the order in which they are strung into chains.
+
+    Labels are per text. A short line of a bad text may well be innocent, so it takes part by a chance that follows its
+    length. And no text changes label from line to line, so texts are cut into runs, which are shuffled.
+    """
+    random = np.random.default_rng(seed)
+    runs = np.union1d(offsets, np.flatnonzero(random.random(len(lengths)) < 1 / _RUN_LINES))
+    shuffled = random.permutation(len(runs) - 1)
+    order = ranges(runs[shuffled], np.diff(runs)[shuffled])
+    return order[(labels[order] == 1) | (random.random(len(order)) < (lengths[order] / _TELLING_CHARS) ** 2)]
+
+
 @dataclass(frozen=True)
 class LineModel:
     """A fitted field: the evidence for good that each feature gives, and ``transitions[label, next label]``."""
@@ -77,13 +89,11 @@ class LineModel:
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, seed: int = 7) -> "LineModel":
         """Maximise the penalised likelihood of lines that carry their text's label of 0 or 1."""
-        parts = [describe_lines(texts[part])[0] for part in [slice(0, 0), *text_portions(texts)]]
+        parts, lengths = zip(*(describe_lines(texts[part]) for part in [slice(0, 0), *text_portions(texts)]))
         features, counts = np.vstack([part.values for part in parts]), np.hstack([part.lengths for part in parts])
-        size = max(len(features), 1)
-        runs = np.append(np.flatnonzero(ranges(0, counts) % _RUN_LINES == 0), len(features))
-        shuffled = np.random.default_rng(seed).permutation(len(runs) - 1)
-        order = ranges(runs[shuffled], np.diff(runs)[shuffled])
-        features, labels = features[order], np.repeat(labels, counts)[order]
+        labels = np.repeat(labels, counts)
+        order = _training_order(np.hstack(lengths), labels, offsets_of(counts), seed)
+        features, labels, size = features[order], labels[order], max(len(order), 1)
         centre = features.sum(axis=0, dtype=np.float64) / size
         features -= centre
         scale = np.sqrt(np.einsum("ij,ij->j", features, features) / size) + 0.05
