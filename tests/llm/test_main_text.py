@@ -12,7 +12,7 @@ from tests.support.compare import assert_same_rows
 from touchline.llm.main_text import LineBlocks, extract_main_text
 from touchline.llm.queries import page_texts
 
-A, B, C, OTHER = (" ".join(prose(seed, 50).split()) for seed in range(4))
+A, B, C, OTHER = (" ".join(prose(words, words).split()) for words in (70, 50, 40, 55))
 LINKS = "<ul>" + "".join(f'<li><a href="/{seed}">{prose(seed, 6)}</a>' for seed in range(8)) + "</ul>"
 PARAGRAPHS = f"<p>{A}</p><p>So.</p><p>{B}</p><p>{C}</p>"
 
@@ -26,6 +26,8 @@ LAYOUTS = {
     "nameless": f"""<div>{LINKS}</div><div>{OTHER}</div><div><h1>Title</h1>{PARAGRAPHS}</div>
         <div><div><b>Reader</b><p>{OTHER * 4}</p></div><div><p>{OTHER}</p></div></div><div>© Site</div>""",
     "table": f"<table><tr><td>{LINKS}<td><h1>Title</h1>{PARAGRAPHS}<td>{OTHER}</table>",
+    "data table": f"""<div class="site-header"><h1>Site</h1></div><div><header><h1>Title</h1>2 May</header><p>{A}</p>
+        <table><tr><th>So.<tr><td>{B}<td>{C}</table></div><table><tr><td>{OTHER[:90]}</table>""",
     "sections": f"""<div class="x1">{OTHER}</div><div><h1>Title</h1><section><p>{A}</p></section>
         <section><h2>So.</h2></section>{LINKS}<section><p>{B}</p><p>{C}</p></section></div><div>{OTHER}</div>""",
     "divisions": f"""<div><h1>Title</h1><div>{A}</div><div>So.</div><div>{B}</div><div>{C}</div></div>

@@ -14,15 +14,15 @@ _CONTAINERS = frozenset("article body center details div fieldset main section t
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _UNREAD = frozenset("audio button canvas object select svg template video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_LANDMARKS = ("article", "main")
+LANDMARKS = ("article", "main")
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # Words with which a class, id or role says that an element is not the article.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog disclaimer discussion footer masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo recommended related replies reply search share sharing sidebar signup social
-    sponsor sponsored subscribe teaser toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion footer gdpr header login
+    masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply
+    responses search share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar widget""".split()
 )
 
 _MARKUP = re.compile(
@@ -43,13 +43,15 @@ _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 class Element:
     """An open element, with the nearest ``container`` and ``furniture`` around its text, which may be itself.
 
-    Within an article, the article stays the container. ``style`` is equal for containers that are built alike.
+    Within an article, the article stays the container. ``outer`` is the container around the element itself.
     """
 
     tag: str
-    style: tuple = ()
+    classes: str = ""
+    outer: "Element | None" = None
     container: "Element | None" = None
     furniture: "Element | None" = None
+    is_header: bool = False
     is_unread: bool = False
     is_link: bool = False
     block: str = ""
@@ -63,6 +65,11 @@ class Line:
     link_chars: int = 0
     element: Element | None = None
 
+    @property
+    def is_title(self) -> bool:
+        """Whether the line is a heading of the first rank."""
+        return bool(self.text) and self.element.block == "h1"
+
 
 class _Stripper:
     """Reads tags and text in page order. Like a browser, it takes any sequence of them without complaint."""
@@ -94,11 +101,11 @@ class _Stripper:
         if element.block == element.tag:
             self.end_line()
         if element.container is element:
-            self.lines += [Line()] * (2 if element.tag in _LANDMARKS else 1)
+            self.lines += [Line()] * (2 if element.tag in LANDMARKS else 1)
 
     def start(self, tag: str, attributes: str) -> None:
         """Open an element. A line break is a space, and two in a row end a block."""
-        if tag == "hr" or tag == "br" and self._after_break:
+        if tag == "hr" or (tag == "br" and self._after_break):
             self.end_line()
         elif tag == "br":
             self._pieces.append(" ")
@@ -125,25 +132,28 @@ class _Stripper:
 
 def _child(parent: Element, tag: str, attributes: str, is_block: bool) -> Element:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = _NAME_WORD.findall(" ".join(values.get(name, "") for name in ("class", "id", "role"))) if values else ()
-    is_named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, names)) and tag not in ("html", "body")
-    is_hidden = "hidden" in values or "style" in values and bool(_INVISIBLE.search(values["style"]))
+    naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = set() if tag in ("html", "body", "main", "h1") else set(map(str.lower, _NAME_WORD.findall(naming)))
+    is_named = not _FURNITURE_WORDS.isdisjoint(names - {"header"} if tag in _HEADINGS else names)
+    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     element = Element(
         tag,
-        (parent.container, tag, values.get("class")),
-        parent.container,
-        parent.furniture,
-        is_unread=parent.is_unread or tag in _UNREAD or is_hidden or is_named and not is_block,
-        is_link=parent.is_link or tag == "a" and "href" in values,
+        classes=values.get("class", ""),
+        outer=parent.container,
+        container=parent.container,
+        furniture=parent.furniture,
+        is_header=(tag == "header" or "header" in names) and parent.furniture is parent.container.furniture,
+        is_unread=parent.is_unread or tag in _UNREAD or is_hidden or (is_named and not is_block),
+        is_link=parent.is_link or (tag == "a" and "href" in values),
         block=tag if is_block else parent.block,
     )
     in_article = parent.container.tag == "article"
-    if is_block and is_named or tag in _FURNITURE:
+    if (is_block and is_named) or tag in _FURNITURE:
         element.furniture = element
     if (tag in _CONTAINERS or element.furniture is element) and not in_article:
         element.container = element
     # The header of an article holds its title.
-    if tag in _HEADINGS and in_article and parent.furniture and parent.furniture.tag == "header":
+    if tag in _HEADINGS and in_article and parent.furniture and parent.furniture.is_header:
         element.furniture = parent.container.furniture
     return element
 

@@ -6,19 +6,28 @@ that enclose the most, and runs on to further surges of the same build, past adv
 links, and of what the page itself calls navigation, comments and the like, have no length. There is no shuffle.
 """
 
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.llm.batches import per_text, with_fields
-from touchline.llm.html_lines import Element, Line, strip_markup
+from touchline.llm.html_lines import LANDMARKS, Element, Line, strip_markup
 
 # How much more a stretch counts if it has the page's title, and again if the page marks it as an article.
 _FAVOUR = 10
 
 
+class _Stretch(NamedTuple):
+    """The lines that have length between two dives, and whether the distribution surges there."""
+
+    places: list[int]
+    surges: bool
+
+
 @dataclass(frozen=True)
 class LineBlocks:
     """The lines in a window; the sum from which it surges; and the share of link text from which a line is a menu."""
@@ -27,65 +36,74 @@ class LineBlocks:
     surge_chars: int = 80
     link_share: float = 0.7
 
-    def _lengths(self, lines: list[Line], readable: list[bool]) -> list[int]:
-        def counts(line: Line) -> bool:
-            return line.link_chars < self.link_share * len(line.text) or line.element.block == "h1"
+    def _mislabelled_wrapper(self, lines: list[Line]) -> Element | None:
+        """A form, or a container with a name such as ``has-sidebar``, that holds the title and most of the text."""
+        sizes = Counter({None: self.surge_chars})
+        for line in (line for line in lines if line.text):
+            sizes[line.element.furniture] += len(line.text) - line.link_chars
+        titled = [line.element.furniture for line in lines if line.is_title]
+        if None in titled:
+            return None
+        return max([None, *(each for each in titled if not each.is_header)], key=sizes.get)
 
-        return [len(line.text) if is_read and counts(line) else 0 for line, is_read in zip(lines, readable)]
+    def _length(self, line: Line) -> int:
+        return len(line.text) if line.link_chars < self.link_share * len(line.text) or line.is_title else 0
 
-    def _stretches(self, lengths: list[int]) -> list[tuple[list[int], bool]]:
-        """Between each two dives, the lines that have length, and whether the distribution surges there."""
+    def _stretches(self, lengths: list[int]) -> list[_Stretch]:
         totals = [0, *accumulate(lengths + [0] * self.window_lines)]
-        distribution = [totals[at + self.window_lines] - totals[at] for at in range(len(lengths))]
-        runs = (list(run) for rises, run in groupby(range(len(lengths)), lambda at: distribution[at] > 0) if rises)
+        sums = [totals[at + self.window_lines] - totals[at] for at in range(len(lengths))]
+        runs = (list(run) for is_up, run in groupby(range(len(sums)), lambda at: sums[at] > 0) if is_up)
         return [
-            ([at for at in run if lengths[at]], max(distribution[at] for at in run) >= self.surge_chars) for run in runs
+            _Stretch([at for at in run if lengths[at]], max(sums[at] for at in run) >= self.surge_chars) for run in runs
         ]
 
     def extract(self, html: str) -> str:
         """The blocks of the article in page order, with an empty line between them."""
         lines = strip_markup(html)
         wrapper = self._mislabelled_wrapper(lines)
-        readable = [bool(line.text) and line.element.furniture in (None, wrapper) for line in lines]
-        lengths = self._lengths(lines, readable)
-        stretches = self._stretches(lengths)
+        readable = [line if line.text and line.element.furniture in (None, wrapper) else Line() for line in lines]
+        stretches = self._stretches(list(map(self._length, readable)))
         if not stretches:
             return ""
-
-        def claim(stretch: tuple[list[int], bool]) -> tuple[bool, int]:
-            places, surges = stretch
-            has_title = any(lines[at].element.block == "h1" for at in places)
-            is_article = lines[places[0]].element.container.tag in ("article", "main")
-            size = sum(lengths[at] for at in places)
-            return surges or has_title and is_article, size * _FAVOUR ** (has_title + is_article)
-
-        main, _ = max(stretches, key=claim)
-        model = lines[max(main, key=lengths.__getitem__)].element
+        main = max(stretches, key=lambda stretch: _claim([lines[at] for at in stretch.places], stretch.surges))
+        model = max((lines[at] for at in main.places), key=lambda line: len(line.text)).element
         parts = [places for places, _ in stretches if any(_continues(model, lines[at].element) for at in places)]
         surge, dive = parts[0][0], parts[-1][-1]
-        kept = [at for places, _ in stretches for at in range(max(places[0], surge), min(places[-1], dive) + 1)]
-        before = [places for places, _ in stretches if places[-1] < surge]
-        if before and all(lines[at].element.block != "h1" for at in kept if readable[at]):
-            kept[:0] = [at for at in before[-1] if lines[at].element.block == "h1"]
-        return "\n\n".join(lines[at].text for at in kept if readable[at])
+        between = (range(places[0], places[-1] + 1) for places, _ in stretches if surge <= places[0] <= dive)
+        article = [readable[at] for run in between for at in run if readable[at].text]
+        if not any(line.is_title for line in article):
+            since = max((places[0] for places, _ in stretches if places[0] < surge), default=0)
+            article[:0] = [line for line in lines[since:surge] if _is_title_of(model, line, wrapper)][-1:]
+        return "\n\n".join(line.text for line in article)
 
-    def _mislabelled_wrapper(self, lines: list[Line]) -> Element | None:
-        """A form, or a container with a name such as ``has-sidebar``, that holds the title and most of the text."""
-        sizes: dict[Element | None, int] = {None: self.surge_chars}
-        for line in (line for line in lines if line.text):
-            sizes[line.element.furniture] = sizes.get(line.element.furniture, 0) + len(line.text) - line.link_chars
-        titled = [line.element.furniture for line in lines if line.text and line.element.block == "h1"]
-        if None in titled:
-            return None
-        return max([None, *(each for each in titled if each.tag not in ("header", "nav", "aside"))], key=sizes.get)
+
+def _claim(lines: list[Line], surges: bool) -> tuple[bool, int]:
+    """How well a stretch does as the article. One that is marked and titled as such need not surge."""
+    has_title, is_marked = any(line.is_title for line in lines), lines[0].element.container.tag in LANDMARKS
+    return surges or (has_title and is_marked), sum(len(line.text) for line in lines) * _FAVOUR ** (has_title + is_marked)
+
+
+def _outside(container: Element, *tags: str) -> Element:
+    while container.tag in tags and container.outer.tag not in ("", "body"):
+        container = container.outer
+    return container
 
 
 def _continues(model: Element, other: Element) -> bool:
-    """Whether text lies in the article's container, or in a sibling of the same build, such as its next section."""
-    if other.container is model.container:
+    """Whether text lies in the article's container, in its sections or tables, or in a sibling of the same build."""
+    home, place = model.container, other.container
+    if place is home or _outside(place, "section", "table", "tr", "td") is _outside(home, "section"):
         return True
-    is_recognisable = model.container.style[-1:] != (None,) or model.container.tag in ("section", model.block)
-    return other.container.style == model.container.style and is_recognisable and model.container.tag != "article"
+    is_recognisable = home.tag != "article" and (home.classes or home.tag == model.block == "div")
+    return bool(is_recognisable) and (place.outer, place.tag, place.classes) == (home.outer, home.tag, home.classes)
+
+
+def _is_title_of(model: Element, line: Line, wrapper: Element | None) -> bool:
+    """Whether a line just before the article is a title, in the open or in the header of the article's container."""
+    if not line.is_title:
+        return False
+    around = line.element.furniture
+    return around in (None, wrapper) or (around.is_header and around.outer is model.container)
 
 
 def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks(), *, html_col: str = "html") -> DataFrame:
