@@ -25,8 +25,8 @@ def _link(a: Column | str, b: Column | str) -> list[Column]:
 def components(edges: DataFrame) -> DataFrame:
     """For the undirected edges (``a``, ``b``), each ``id`` with the ``lowest`` id of its component, if that is lower.
 
-    A round hooks the lower neighbours of each node to the lowest of them, and lets the node jump to that neighbour's
-    own lowest. Links never multiply, and paths halve, until only stars are left.
+    A round hooks all neighbours of each node to the lowest among them and the node. That keeps every component
+    connected and halves its paths, until only stars are left.
     """
     links = edges.where("a != b").select(*_link("a", "b")).distinct()
     links, figures = materialize_measured(links, moved=F.count("*"))

@@ -111,7 +111,7 @@ def _near_links(originals: DataFrame, texts: DataFrame, rule: NearDuplicates) ->
     labelled = stars.join(labels, "id", "left").select("hub", "id", "size", F.coalesce("label", "id").alias("label"))
     of_hub = F.min(F.when(F.expr("id = hub"), F.col("label")))
     open_stars = with_summary(labelled, "hub", "id", "members > 2", members=F.count("*"), hub_label=of_hub)
-    members = materialize(open_stars.where("id != hub").withColumn("is_probe", F.expr("label != hub_label")))
+    members = materialize(open_stars.where("id != hub").selectExpr("*", "label NOT IN (hub, hub_label) AS is_probe"))
     return to_hubs.union(_verified(members, texts, rule))
 
 
