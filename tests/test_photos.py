@@ -115,7 +115,8 @@ def test_the_latest_good_download_becomes_the_photo_once(spark, odd_dir, store_o
 def test_a_name_cannot_leave_the_photo_folder(spark, tmp_path):
     names = [(name, False, 1) for name in ("../outside", "a/b", "x" * 300)]
     chosen = local_frame(spark, names, "player_name STRING, is_present BOOLEAN, download_id BIGINT")
-    downloads = local_frame(spark, [(1, png_file(portrait(8, 8, slice(2), slice(2))))], "download_id BIGINT, image BINARY")
+    image = png_file(portrait(8, 8, slice(2), slice(2)))
+    downloads = local_frame(spark, [(1, image)], "download_id BIGINT, image BINARY")
     (tmp_path / "photos").mkdir()
     photo_folder.saving_photos(photos.cut_outs(chosen, downloads), str(tmp_path / "photos")).collect()
     assert [path.parent.name for path in tmp_path.rglob("*.png")] == ["photos"] * 3

@@ -170,11 +170,12 @@ def test_the_study_of_a_new_season_equals_its_steps(spark, odd_dir, store_of, tm
         wanted = [{"stat_id": stat_id} | pick(expected.get(stat_id), *columns) for stat_id in found.keys() | expected]
         assert_same_rows([pick(row, "stat_id", *columns) for row in found.values()], wanted)
 
-    assert_agrees(sql_rows(odd_dir, ingest_sql.LOAD_SEASON_STAR), "player_id", "player_name", "team_name", "age", "position")
+    loaded = sql_rows(odd_dir, ingest_sql.LOAD_SEASON_STAR)
+    assert_agrees(loaded, "player_id", "player_name", "team_name", "age", "position")
     assert_agrees(sql_rows(odd_dir, ingest_sql.REBUILD_SEASON_SCORES), "score")
     assert_agrees(dense_styles.style_components(new_dir), *dense_styles.AXES)
     profiles = by(site.attach_profiles(new_dir), "player_id")
-    assert_agrees([row | profiles[row["player_id"]] for row in found.values()], "flag", "position_detail", "market_value")
+    assert_agrees([row | profiles[row["player_id"]] for row in loaded], "flag", "position_detail", "market_value")
     groups = dense_styles.role_groups(new_dir)
     assert_agrees([row | {"role_group": name} for name, rows in groups.items() for row in rows], "role_group")
     assert groups

@@ -143,10 +143,12 @@ def raw_portrait_address(html: Column | str) -> Column:
     """The address of a page's portrait as it is written. Lazily loaded images keep it in ``data-src``."""
 
     def is_portrait(attributes: Column) -> Column:
-        return (attributes != "") & F.array_contains(F.split(_raw_attribute(attributes, "class"), r"\s+"), PORTRAIT_CLASS)
+        classes = F.split(_raw_attribute(attributes, "class"), r"\s+")
+        return (attributes != "") & F.array_contains(classes, PORTRAIT_CLASS)
 
     def address(attributes: Column) -> Column:
-        return F.get(F.array_remove(F.array(*(_raw_attribute(attributes, name) for name in ("src", "data-src"))), ""), 0)
+        sources = F.array(_raw_attribute(attributes, "src"), _raw_attribute(attributes, "data-src"))
+        return F.get(F.array_remove(sources, ""), 0)
 
     images = F.regexp_extract_all(F.make_valid_utf8(html), F.lit(_IMAGE_OR_OTHER_MARKUP), 2)
     return F.get(F.transform(F.slice(F.filter(images, is_portrait), 1, 1), address), 0)

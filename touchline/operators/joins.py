@@ -26,7 +26,8 @@ def lookup(
     (frequent,) = rows.select(route.alias("route")).freqItems(["route"], max(1 / tasks, 1e-4)).first()
     parts = F.when(F.array_contains(constant(frequent, "ARRAY<BIGINT>"), route), 8 * tasks).otherwise(1)
     dealt = rows.withColumn("_salt", one_part(parts, spread_by))
-    return dealt.join(table.rows.withColumn("_salt", every_part(parts)).hint("merge"), [key, "_salt"], how).drop("_salt")
+    following = table.rows.withColumn("_salt", every_part(parts))
+    return dealt.join(following.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -83,7 +83,9 @@ def _nearest(features: tuple[str, ...]) -> tuple[Column, list[Column]]:
     return distances.alias("_distances"), [error.alias("error"), cluster.alias("cluster")]
 
 
-def assign(rows: DataFrame, group: str, features: Sequence[str], models: Sequence[Model], how: str = "left") -> DataFrame:
+def assign(
+    rows: DataFrame, group: str, features: Sequence[str], models: Sequence[Model], how: str = "left"
+) -> DataFrame:
     """Repeat each row for every model of its group, adding ``model``, ``fit``, the nearest ``cluster`` and ``error``.
 
     In a left join, a row whose group has no model appears once, with nulls.

@@ -97,7 +97,7 @@ def _is_file_name(name: Column) -> Column:
 
 
 def chosen_downloads(sources: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Per player name, whether the photo ``is_present``, and the latest good download for their first row that has one."""
+    """Per player name, whether the photo ``is_present``, and the latest good download of their first row with one."""
     good = downloads.where("http_status = 200 AND image IS NOT NULL").select("image_url", "fetched_at", "download_id")
     latest = last_per_key(good, ["image_url"], "fetched_at", "download_id")
     rows = lookup(sources.where("player_name IS NOT NULL"), latest, "image_url", spread_by="stat_id")

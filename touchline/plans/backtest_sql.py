@@ -44,23 +44,26 @@ _RATE_TOTALS = {
     "interceptions_p90": "interceptions",
     "fouls_drawn_p90": "fouls_drawn",
 }
-_BOTH_SEASONS = ", ".join(
-    f"{{metric: '{rate}', x: {rounded(f'earlier.{total} / nullif({known("earlier.nineties")}, 0)', 2)}, y: later.{rate}}}"
-    for rate, total in _RATE_TOTALS.items()
-)
+
+
+def _in_both_seasons(rate: str) -> str:
+    earlier = rounded(f"earlier.{_RATE_TOTALS[rate]} / nullif({known('earlier.nineties')}, 0)", 2)
+    return f"{{metric: '{rate}', x: {earlier}, y: later.{rate}}}"
 
 
 def _under_unique_names(rows: str) -> str:
-    return f"SELECT *, {folded('player_name')} AS folded FROM ({rows}) QUALIFY count(*) OVER (PARTITION BY folded) = 1"
+    return f"FROM {rows} WHERE name_key IN (SELECT name_key FROM {rows} GROUP BY name_key HAVING count(*) = 1)"
 
 
 RATE_REPEATABILITY = f"""
-WITH paired AS (
+WITH last_season AS MATERIALIZED (SELECT *, {folded("player_name")} AS name_key FROM ({MERGE_PRIOR_SEASON})),
+this_season AS MATERIALIZED (SELECT *, {folded("player_name")} AS name_key FROM ({PLAYER_METRICS})),
+paired AS (
     SELECT later.position, least(greatest({age("earlier.age")}, 17), 20) AS age_band,
            least(earlier.minutes // 300 * 300, 1500)::INTEGER AS minutes_from,
-           unnest([{_BOTH_SEASONS}], recursive := true)
-    FROM ({_under_unique_names(MERGE_PRIOR_SEASON)}) AS earlier
-    JOIN ({_under_unique_names(PLAYER_METRICS)}) AS later USING (folded)
+           unnest([{", ".join(map(_in_both_seasons, _RATE_TOTALS))}], recursive := true)
+    FROM ({_under_unique_names("last_season")}) AS earlier
+    JOIN ({_under_unique_names("this_season")}) AS later USING (name_key)
     WHERE {age("earlier.age")} IS NOT NULL AND earlier.minutes > 0
       AND later.minutes >= 200 AND later.position IN ('FW', 'MF', 'DF')
 )

@@ -50,7 +50,7 @@ def season_load_report(spark: SparkSession, data_dir: str, *, season_file: str |
 
 
 def load_star(source: Store, target: Store, season_file: str | None) -> Season:
-    """Replace the three tables of ``target`` as one, and return them as a season with the other tables of ``source``."""
+    """Replace the three tables of ``target`` as one, and return them as a season with the rest of ``source``."""
     lines = materialize(clean_lines(_season_export(source, season_file)))
     tallies = {name: Tally(table, rows=F.count("*")) for name, table in build_star(lines).items()}
     written = target.replace_together({name: tally.rows for name, tally in tallies.items()})

@@ -23,7 +23,8 @@ def _report_leaders(scored: DataFrame) -> None:
     best = leaders(scored, ["position"], best_first(), LEADERBOARD_PLACES, "place").orderBy("place")
     rows = collect_at_most(best, LEADERBOARD_PLACES * len(OUTFIELD_POSITIONS), "leaders")
     for position in OUTFIELD_POSITIONS:
-        report(f"Best {position}", {row.place: f"{row.player_name} {row.score}" for row in rows if row.position == position})
+        names = {row.place: f"{row.player_name} {row.score}" for row in rows if row.position == position}
+        report(f"Best {position}", names)
 
 
 def analyse_new_season(

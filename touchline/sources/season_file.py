@@ -13,7 +13,7 @@ from touchline.functions.expressions import named
 from touchline.operators.frames import broadcast_if_small, materialize
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import number_rows
-from touchline.schemas import SEASON_FILE_HEADER, TABLES
+from touchline.schemas import SEASON_FILE_HEADER
 from touchline.sources.text_files import CSV_DIALECT, read_cells
 
 # A quote that is still open after this many lines was never meant to span them.
@@ -49,8 +49,8 @@ def _long_records(lines: DataFrame) -> DataFrame:
 def _records(lines: DataFrame) -> DataFrame:
     """The ``line`` and ``value`` of each record after the headers."""
     long_records = _long_records(lines)
-    continuing = long_records.select(F.explode(F.expr("sequence(line + 1, line + array_size(parts) - 1)")).alias("line"))
-    continuing = broadcast_if_small(continuing)
+    further_lines = F.explode(F.expr("sequence(line + 1, line + array_size(parts) - 1)")).alias("line")
+    continuing = broadcast_if_small(long_records.select(further_lines))
     files = lines.groupBy("file").agg(F.min("line").alias("top"), F.expr("min(IF(value != '', line, NULL)) AS header"))
     records = lookup(lines.join(continuing, "line", "left_anti"), files, "file", spread_by="line")
     records = lookup(records, long_records.withColumn("is_open", F.lit(True)), "line", spread_by="line")
@@ -76,4 +76,4 @@ def read_season_file(spark: SparkSession, path: str) -> DataFrame:
         for heading, name in SEASON_FILE_HEADER.items()
     }
     records = number_rows(_records(_numbered_lines(spark, path)), ["line"], "line_no")
-    return records.select("line_no", cells.alias("cells")).select("line_no", *named(known)).select(*TABLES["season_export"])
+    return records.select("line_no", cells.alias("cells")).select("line_no", *named(known))

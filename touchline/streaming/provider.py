@@ -106,8 +106,10 @@ def stream_leaderboard(
         changed = target.upsert(SCORES_TABLE, season.with_facts(changed).scores.select(*initial.columns), ("stat_id",))
         board = target.read(LEADERBOARD_TABLE).drop("position_rank")
         rescored = board.selectExpr("stat_id", "score AS old_score").join(changed, "stat_id")
-        has_fallen = not rescored.where("score IS NULL OR score < old_score").isEmpty()
-        publish(target.read(SCORES_TABLE, initial.schema) if has_fallen else with_upserts(board, [changed], ["stat_id"]))
+        if rescored.where("score IS NULL OR score < old_score").isEmpty():
+            publish(with_upserts(board, [changed], ["stat_id"]))
+        else:
+            publish(target.read(SCORES_TABLE, initial.schema))
 
     if not target.has(SCORES_TABLE):
         target.replace(SCORES_TABLE, initial)
