@@ -38,7 +38,8 @@ def plain_spans(text: str | None) -> list[tuple]:
 
 def test_the_common_kinds_equal_plain_matching_whatever_the_context(frame_of):
     chance = random.Random(1)
-    pieces = ["a@b.c", "_d@e.f", "4111 1111-1111 1111", "10.0.00255.1", "256", "+1 (555) 010-0199", " version ", " order "]
+    pieces = ["a@b.c", "_d@e.f", "4111 1111-1111 1111", "10.0.00255.1", "256", "+1 (555) 010-0199"]
+    pieces += [" version ", " order "]
     pieces += list("0123456789.. --+@(é🙂\n")
     texts = [*ODD_TEXTS[:-2], *("".join(chance.choices(pieces, k=chance.randint(1, 40))) for _ in range(1500))]
     found = find_personal_data(with_clashing_columns(frame_of(list(enumerate(texts))))).collect()
@@ -55,6 +56,8 @@ def test_checksums_confirm_and_context_decides(frame_of):
         "IBAN: DE89370400440532013001": [],
         "card 4111111111111111": [("card", 1.0)],
         "card 4111111111111112": [],
+        "4111111111111111 12/29": [("adjoining_card", 0.6)],
+        "order 12 4111111111111111": [],
         "version 1.2.3.4": [("ip", 0.5)],
         "my SSN is 219-09-9999": [("social_security", 0.75)],
         "my SSN is 000-09-9999": [],
@@ -74,7 +77,7 @@ def test_masks_replace_the_spans_and_nothing_else(frame_of):
         None: None,
         "": "",
         "nothing  here\n": "nothing  here\n",
-        "﻿🙂 a@b.example﻿ and 192.0.2.1.": "﻿🙂 [EMAIL]﻿ and [IP].",
+        "\ufeff🙂 a@b.example\ufeff and 192.0.2.1.": "\ufeff🙂 [EMAIL]\ufeff and [IP].",
         "x192.0.2.1@a.example!": "[EMAIL]!",
         "é a@b.example " * 20_000: "é [EMAIL] " * 20_000,
         **{run: run for run in ("a" * 500_000, "7" * 500_000, "1 " * 200_000, "+1" + "(" * 200_000)},

@@ -30,7 +30,10 @@ def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Co
         step = F.pow(2, power).cast("INT")
         return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - step), F.lit(0))))
 
-    return _given(numbers, lambda all_: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(all_) + 1))), all_, widen))
+    def widened(known: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(known) + 1))), known, widen)
+
+    return _given(numbers, widened)
 
 
 def _digits(text: Column) -> Column:
@@ -115,6 +118,10 @@ class Recognizer:
         return _given(F.regexp_extract_all(text, F.lit(self.pattern), 0), located)
 
 
+_CARD_WORDS = ("card", "visa", "mastercard", "amex", "carte", "kreditkarte", "tarjeta")
+_PHONE_WORDS = ("phone", "tel", "call", "mobile", "fax", "téléphone", "telefon", "teléfono")
+_OTHER_NUMBER_WORDS = ("isbn", "order", "invoice", "tracking", "serial")
+
 # The first four kinds score so that no context takes them under the default threshold. The last three need a context.
 RECOGNIZERS = (
     Recognizer(
@@ -136,15 +143,24 @@ RECOGNIZERS = (
         r"[0-9](?:[ -]?[0-9]){12,}+",
         0.8,
         passes_luhn,
-        supporting=("card", "visa", "mastercard", "amex", "carte", "kreditkarte", "tarjeta"),
-        doubting=("isbn", "order", "tracking", "serial"),
+        supporting=_CARD_WORDS,
+        doubting=_OTHER_NUMBER_WORDS,
     ),
     Recognizer(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
         0.8,
         _is_dialable,
-        supporting=("phone", "tel", "call", "mobile", "fax", "téléphone", "telefon", "teléfono"),
+        supporting=_PHONE_WORDS,
+    ),
+    # A card number that touches another number, such as its expiry date, is lost to the longer match above.
+    Recognizer(
+        "adjoining_card",
+        r"[0-9](?<![0-9]{2})(?:(?<=[0-9][ -].)[0-9]{12,18}+(?![0-9])|[0-9]{12,18}+(?=[ -][0-9]))",
+        0.6,
+        passes_luhn,
+        supporting=_CARD_WORDS,
+        doubting=_OTHER_NUMBER_WORDS,
     ),
     Recognizer(
         "iban",
@@ -159,15 +175,15 @@ RECOGNIZERS = (
         0.4,
         _is_issued,
         supporting=("ssn", "social security", "taxpayer"),
-        doubting=("part", "order", "invoice"),
+        doubting=_OTHER_NUMBER_WORDS,
     ),
     Recognizer(
         "local_phone",
         r"[(0-9](?<![0-9+(].)(?<![0-9)][ .-].)[ ().0-9-]{7,20}[0-9](?![0-9])",
         0.3,
         _is_dialable,
-        supporting=("phone", "tel", "call", "mobile", "fax", "téléphone", "telefon", "teléfono"),
-        doubting=("isbn", "order", "invoice"),
+        supporting=_PHONE_WORDS,
+        doubting=_OTHER_NUMBER_WORDS,
     ),
     Recognizer(
         "birth_date",
