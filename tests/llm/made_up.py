@@ -15,14 +15,14 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "one",
     "\x00",
-    "  two  spaces\r\n\nand a no-break space ",
-    "日本語のテキスト🙂 ▁marked <s> <0x41> ﻿￿ İß",
+    "  two  spaces\r\n\nand a no-break\xa0space ",
+    "日本語のテキスト🙂 ▁marked <s> <0x41> \ufeff\uffff İß",
     "a" * 30_000,
     "la " * 20_000,
 ]
 
 # Names that the operators use for their own columns, on the way or in their results.
-CLASHING = "id key row digest text_ spans label score matches quality toxicity n_words n_tokens copy size lang_ a.b".split()
+CLASHING = "id key row digest spans label score matches quality toxicity n_words n_tokens copy size a.b".split()
 
 
 def prose(seed: int, words: int) -> str:

@@ -36,7 +36,8 @@ def network() -> ToxicityModel:
 
 @pytest.fixture(scope="module")
 def field() -> LineModel:
-    return LineModel.fit(pa.array([prose(seed, 90) if seed % 2 else junk(seed) for seed in range(80)]), np.arange(80) % 2)
+    texts = [prose(seed, 90) if seed % 2 else junk(seed) for seed in range(80)]
+    return LineModel.fit(pa.array(texts), np.arange(80) % 2)
 
 
 def assert_gradients(parameters: dict, gradients: dict, loss) -> None:
@@ -55,13 +56,16 @@ def test_the_networks_gradients_are_those_of_its_loss(network):
     texts, labels = pa.array([insulting(1), prose(2, 130), "ka"]), np.array([0, 1, 1])
     gradients = model.gradients(_Windows(texts, model.vocabulary, model.network), labels)
     assert_gradients(
-        parameters | {"embeddings": model.embeddings}, gradients, lambda: -np.log(abs(1 - labels - model.score(texts))).sum()
+        parameters | {"embeddings": model.embeddings},
+        gradients,
+        lambda: -np.log(abs(1 - labels - model.score(texts))).sum(),
     )
 
 
 def test_an_insult_counts_in_a_new_spelling_and_anywhere_in_a_long_text(network):
     long = prose(900, 30_000)
-    texts = [insulting(901, "ingly").upper(), f"{long} {insulting(902)}", f"{insulting(903)} {long}", long, prose(904, 5)]
+    texts = [insulting(901, "ingly").upper(), f"{long} {insulting(902)}", f"{insulting(903)} {long}"]
+    texts += [long, prose(904, 5)]
     assert (network.score(pa.array(texts)) >= 0.7).tolist() == [True, True, True, False, False]
 
 
@@ -72,7 +76,8 @@ def _chain_score(labels, evidence: np.ndarray, transitions: np.ndarray) -> float
 def test_marginals_and_gradients_equal_those_over_all_labellings():
     chance = np.random.default_rng(1)
     chains, labels = Ragged(chance.normal(size=(10, 3)), np.array([0, 1, 6, 10])), chance.integers(0, 2, 10)
-    parameters = {name: chance.normal(size=size) for name, size in {"weights": 3, "bias": 1, "transitions": (2, 2)}.items()}
+    sizes = {"weights": 3, "bias": 1, "transitions": (2, 2)}
+    parameters = {name: chance.normal(size=size) for name, size in sizes.items()}
 
     def enumerated() -> tuple[float, np.ndarray, np.ndarray]:
         loss, marginals, evidence = 0, [], chains.values @ parameters["weights"] + parameters["bias"]
@@ -115,7 +120,8 @@ def test_without_usable_labels_the_models_are_undecided(frame_of):
 def test_the_sample_is_bounded_and_holds_whole_distinct_texts(frame_of):
     texts = [prose(each % 150, 20 if each % 2 else 200) for each in range(300)]
     docs, labels = frame_of(list(enumerate(texts))), frame_of([(each, 0, each % 2) for each in range(300)], LABELS)
-    sample, found = labelled_sample(with_clashing_columns(docs), labels, "toxic", SampleBound(40, 9000), "doc_id", "text")
+    bound = SampleBound(documents=40, text_bytes=9000)
+    sample, found = labelled_sample(with_clashing_columns(docs), labels, "toxic", bound, "doc_id", "text")
     assert len(set(sample.to_pylist()) & set(texts)) == len(sample)
     assert 25 < found.sum() <= 40
     assert 7000 < sum(len(text.encode()) for text in sample.filter(found == 0).to_pylist()) <= 9000
@@ -134,6 +140,7 @@ def test_held_out_labels_are_predicted_and_never_read(spark, larger_dir, tmp_pat
     assert scored == sorted(query(spark, str(tmp_path)).collect())
     truth = {row["doc_id"]: row[label] for row in table_rows(larger_dir, "FROM labels")}
     for wanted, least_recall in {"toxic": {0: 0.95, 1: 0.7}, "quality": {0: 0.95, 1: 0.95}}[label].items():
-        assert np.mean([row.predicted == wanted for row in scored if row.held_out and truth.get(row.doc_id) == wanted]) >= least_recall
+        held_out = [row for row in scored if row.held_out and truth.get(row.doc_id) == wanted]
+        assert np.mean([row.predicted == wanted for row in held_out]) >= least_recall
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % hold_out[0] == hold_out[1]) for row in scored)
     assert all(row.predicted == (row.score >= 0.7) for row in scored)

@@ -42,7 +42,8 @@ def test_exactly_the_passages_within_the_budget_are_found(monkeypatch, hits_at_o
         return "".join(chance.choices("abcé", k=count))
 
     items = [letters(size) for size in (30, 47, 64, 81, 100, 100)]
-    copies = [corrupted(chance.choice(items), chance, n % 14, chance.choice(["s", "i", "d", "sid"])) for n in range(200)]
+    kinds = ["s", "i", "d", "sid"]
+    copies = [corrupted(chance.choice(items), chance, n % 14, chance.choice(kinds)) for n in range(200)]
     texts = [letters(chance.choice([0, 3, 70])) + copy + letters(chance.choice([0, 40])) for copy in copies]
     found = PassageIndex(range(6), pa.array(items), MatchRule()).search(pa.array(texts))["matches"].to_pylist()
     for text, matches in zip(texts, found, strict=True):
@@ -63,7 +64,8 @@ def test_parts_case_and_white_space_do_not_hide_an_item(frame_of, monkeypatch, a
         103: (f"{short} and {prose(6, 20)} {short} {item}", [1, 2, 2]),
         None: (prose(4, 9), [None]),
     }
-    rows = [*enumerate([*ODD_TEXTS, filler, short[:30], short[30:]]), *((key, text) for key, (text, _) in leaks.items())]
+    rows = list(enumerate([*ODD_TEXTS, filler, short[:30], short[30:]]))
+    rows += [(doc_id, text) for doc_id, (text, _) in leaks.items()]
     found = find_contamination(with_clashing_columns(frame_of([*rows, rows[-2]])), benchmark).collect()
     assert len(found) == len(rows) + 1
     for row in found:

@@ -39,7 +39,7 @@ def test_the_measures_are_those_of_the_libraries_on_whole_texts(spark, vocabular
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     byte_level = tiktoken.Encoding("whole", pat_str=fertility.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     library, chance = SentencePieceProcessor(model_proto=piece_model.content), random.Random(1)
-    texts = [*ODD_TEXTS[1:], prose(1, 300), *("".join(chance.choices("<> \n 's1é🦔a", k=60)) for _ in range(200))]
+    texts = [*ODD_TEXTS[1:], prose(1, 300), *("".join(chance.choices("<> \n\xa0's1é🦔a", k=60)) for _ in range(200))]
     for text, found in zip(texts, pa.table(vocabularies.measure(pa.array(texts))).to_pylist(), strict=True):
         ids = library.encode(text)
         fallbacks = sum(library.is_byte(each) and library.decode([each]) not in "\t\n\r" for each in ids)
@@ -50,8 +50,8 @@ def test_the_measures_are_those_of_the_libraries_on_whole_texts(spark, vocabular
 
 
 def test_repeats_are_counted_within_each_text():
-    counts = pa.table(word_counts(pa.array(["a b c x\n \n \na b c x\na b c x\r\né#", "a b c", "", "a a a a"]))).to_pydict()
-    assert counts == {
+    texts = ["a b c x\n \n \na b c x\na b c x\r\né#", "a b c", "", "a a a a"]
+    assert pa.table(word_counts(pa.array(texts))).to_pydict() == {
         "n_words": [13, 3, 0, 4],
         "word_chars": [14, 3, 0, 4],
         "n_symbols": [1, 0, 0, 0],
@@ -68,8 +68,8 @@ def test_each_language_and_script_has_its_own_bands(frame_of, vocabularies, as_i
     rows += [(400, prose(400, 150), None), (None, prose(401, 50), "rare")]
     # Deliberately corrupted texts, the first of them in so many copies that they would set the median.
     bad = [(1000 + copy, prose(1, 150).replace(" ", " | "), "xx") for copy in range(150)]
-    bad += [(20, prose(2, 150).translate(dense), "xx"), (21, prose(3, 150).replace("a", "🦔"), None), (22, prose(4, 49), "xx")]
-    bad += [(number, text, "xx") for number, text in enumerate(ODD_TEXTS)]
+    bad += [(20, prose(2, 150).translate(dense), "xx"), (21, prose(3, 150).replace("a", "🦔"), None)]
+    bad += [(number, text, "xx") for number, text in enumerate([*ODD_TEXTS, prose(4, 49)])]
     found = by(apply_fertility_rules(with_clashing_columns(frame_of(rows + bad, DOCUMENTS)), vocabularies), "doc_id")
     assert {doc_id for doc_id, row in found.items() if row["kept"]} == {doc_id for doc_id, *_ in rows}
     assert (found[300]["script"], found[0]["script"], found[0]["n_words"]) == ("GREEK", "", 0)

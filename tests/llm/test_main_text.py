@@ -43,12 +43,13 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_and_nothing_else_is_kept(layout):
-    assert LineBlocks().extract(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}").split("\n\n") == ["Title", A, "So.", B, C]
+    text = LineBlocks().extract(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}")
+    assert text.split("\n\n") == ["Title", A, "So.", B, C]
 
 
 def test_references_are_decoded_once_and_white_space_is_one_space():
     page = f"<p> a&amp;lt;b &lt;i&gt;\n\t&#233;&#xE9;&nbsp;1 < 2 &nosuch &#{'9' * 5000};</p>"
-    assert LineBlocks().extract(page) == "a&lt;b <i> éé 1 < 2 &nosuch �"
+    assert LineBlocks().extract(page) == "a&lt;b <i> éé 1 < 2 &nosuch \ufffd"
 
 
 @settings(deadline=None, max_examples=300)
@@ -70,7 +71,8 @@ def test_odd_pages_have_a_result(frame_of):
         f"<p>{A}" * 3000: "\n\n".join([A] * 3000),
     }
     rows = [(None, page, "old") for page in [*cases, ""]]
-    found = extract_main_text(with_clashing_columns(frame_of(rows, "page_id BIGINT, html STRING, text STRING"))).collect()
+    pages = with_clashing_columns(frame_of(rows, "page_id BIGINT, html STRING, text STRING"))
+    found = extract_main_text(pages).collect()
     assert len(found) == len(rows)
     assert all((row.text, row.n_chars, row.key) == (cases[row.html], len(cases[row.html]), "mine") for row in found)
     assert extract_main_text(frame_of([], "html STRING")).collect() == []

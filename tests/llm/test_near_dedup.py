@@ -37,7 +37,8 @@ def lowest_connected(ids, links) -> dict[int, int]:
 
 def classes_by_brute_force(rows: list[tuple]) -> dict[int, int]:
     bags = {doc_id: shingles(text) for doc_id, text in rows}
-    return lowest_connected(bags, [(a, b) for a, b in combinations(bags, 2) if similarity(bags[a], bags[b]) > 0.8 - 1e-9])
+    links = [(a, b) for a, b in combinations(bags, 2) if similarity(bags[a], bags[b]) > 0.8 - 1e-9]
+    return lowest_connected(bags, links)
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -99,5 +100,6 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, as_if_
 
 
 def test_the_query_equals_comparing_all_pairs(spark, sample_dir):
-    expected = classes_by_brute_force([(doc["doc_id"], doc["text"]) for doc in table_rows(sample_dir, "FROM documents")])
+    rows = [(doc["doc_id"], doc["text"]) for doc in table_rows(sample_dir, "FROM documents")]
+    expected = classes_by_brute_force(rows)
     assert {row.doc_id: row.class_id for row in near_duplicates(spark, sample_dir).collect()} == expected

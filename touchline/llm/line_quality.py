@@ -34,7 +34,7 @@ def _messages(evidence: np.ndarray, offsets: np.ndarray, transitions: np.ndarray
     return passed
 
 
-def forward_backward(evidence: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(evidence: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, ...]:
     """The log odds of good that each line gets from the lines before it, and those from the lines after it."""
     backward = _messages(evidence[::-1], len(evidence) - offsets[::-1], transitions.T)[::-1]
     return _messages(evidence, offsets, transitions), backward

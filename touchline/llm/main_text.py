@@ -80,7 +80,8 @@ class LineBlocks:
 def _claim(lines: list[Line], surges: bool) -> tuple[bool, int]:
     """How well a stretch does as the article. One that is marked and titled as such need not surge."""
     has_title, is_marked = any(line.is_title for line in lines), lines[0].element.container.tag in LANDMARKS
-    return surges or (has_title and is_marked), sum(len(line.text) for line in lines) * _FAVOUR ** (has_title + is_marked)
+    size = sum(len(line.text) for line in lines)
+    return surges or (has_title and is_marked), size * _FAVOUR ** (has_title + is_marked)
 
 
 def _outside(container: Element, *tags: str) -> Element:

@@ -89,8 +89,10 @@ class PieceCodec:
         merged = merge_symbols(Ragged(characters, offsets_of(np.fromiter(map(len, segments), np.int64))), self._rules)
         numbers, symbols = pd.factorize(merged.values)
         ids = Ragged.of_lists(list(map(self._ids_of_symbol, symbols.tolist()))).take(numbers).joined(merged.offsets)
-        if self._checked and ids.to_lists() != Ragged.of_lists(self._library.encode(segments, num_threads=1)).to_lists():
-            raise RuntimeError("The merged pieces differ from those of the sentencepiece library.")
+        if self._checked:
+            expected = self._library.encode(segments, num_threads=1)
+            if ids.to_lists() != pa.array(expected, pa.list_(pa.int32())):
+                raise RuntimeError("The merged pieces differ from those of the sentencepiece library.")
         return ids
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -113,15 +115,15 @@ class PieceCodec:
         spoken = np.flatnonzero(kinds != CONTROL)
         opening = np.append(kinds[spoken], CONTROL)[spoken.searchsorted(ids.offsets[:-1])]
         added = np.where((opening == NORMAL) & self._model.adds_space, " ", "").tolist()
-        texts = ("".join(parts[first:last]).removeprefix(space) for first, last, space in zip(bounds, bounds[1:], added))
-        return pa.array(texts, pa.string())
+        texts = ("".join(parts[first:last]) for first, last in zip(bounds, bounds[1:]))
+        return pa.array(map(str.removeprefix, texts, added), pa.string())
 
 
 def _valid_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _STRAY_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, *, text_col: str = "text", round_trip: bool = False) -> DataFrame:

@@ -19,7 +19,7 @@ from touchline.llm.arrays import Ragged, merge_spans, offsets_of, overlapping, o
 from touchline.llm.units import is_space
 
 # A non-character, which separates texts and equals nothing in a passage.
-_GAP = "￿"
+_GAP = "\uffff"
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 1 << 20
 _ALIGNED_AT_ONCE = 2048
@@ -29,9 +29,9 @@ _ALIGNED_AT_ONCE = 2048
 class MatchRule:
     """What counts as a leak: a passage of an item with at most ``error_rate`` edits per character.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, so that a quoted part is found too. A shorter
-    item is one passage, and one under ``min_chars`` is no evidence of a leak. The budget never exceeds what q-grams of
-    ``gram_chars`` can filter without loss, which is one edit less than ``length // gram_chars``.
+    An item is cut into passages of ``passage_chars`` that overlap by half, so that a quoted part is found too. A
+    shorter item is one passage, and one under ``min_chars`` is no evidence of a leak. The budget never exceeds what
+    q-grams of ``gram_chars`` can filter without loss, which is one edit less than ``length // gram_chars``.
     """
 
     passage_chars: int = 100

@@ -162,7 +162,9 @@ def train_toxicity(
     return ToxicityModel.fit(*labelled_sample(docs, labels, label_col, bound, id_col, text_col), network)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, *, threshold: float = 0.7, text_col: str = "text"
+) -> DataFrame:
     """Add ``toxicity`` from 0 to 1, and ``is_toxic`` for a score of ``threshold`` or more.
 
     Texts are read whole, however long. One that is null or has no words scores 0. Every row is kept, repeated or not;
