@@ -64,6 +64,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()
     through groups and through equal scores alike. A group's rows in one range are a *run*, and a row's number is its
     place in its run plus the sizes of the group's earlier runs. Range boundaries come from a sample, so the sorted rows
     are checkpointed before they are counted. They stay in that order, and can be written out without another sort.
+    Drawing that sample reads ``rows`` a second time, so materialise them first if they are costly.
     """
     ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     placed = materialize(

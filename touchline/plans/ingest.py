@@ -122,7 +122,7 @@ def rebuild_season_scores(
     season = load_star(source, target, season_file)
     season = season.using(club_coefficients=store_coefficients(season, target))
     who = ("stat_id", "player_id", "player_name", "age", "position", "role_code", "team_name")
-    shown = season.scored.select(*who, "club_coef", "raw_score", "score")
+    shown = materialize(season.scored.select(*who, "club_coef", "raw_score", "score"))
     return number_rows(shown, best_first(), "position_rank", by=["position"])
 
 

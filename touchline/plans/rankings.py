@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.domain import LEADERBOARD_PLACES
 from touchline.functions.populations import is_regular
+from touchline.operators.frames import materialize
 from touchline.operators.market import value_gaps
 from touchline.operators.ranking import best_first, leaders, number_rows
 from touchline.operators.scoring import young_outfield
@@ -40,7 +41,8 @@ def top_per_position(spark: SparkSession, data_dir: str, *, places: int = LEADER
 def overall_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all scored rows in one list, across positions and leagues."""
     scored = Season.at(spark, data_dir).scored
-    return number_rows(scored.select("stat_id", "player_name", "position", "score"), best_first(), "overall_rank")
+    shown = materialize(scored.select("stat_id", "player_name", "position", "score"))
+    return number_rows(shown, best_first(), "overall_rank")
 
 
 def top_attacking_midfielders(spark: SparkSession, data_dir: str, *, places: int = 12) -> DataFrame:
@@ -67,7 +69,8 @@ def scores_by_detailed_role(spark: SparkSession, data_dir: str, *, role: str = "
     who = ("player_name", "age", "team_name", "role_code", "minutes")
     shown = (*who, "assists_p90", "goals_p90", "shots_p90", "score")
     of_role = Season.at(spark, data_dir).scored.where(F.col("position_detail") == role)
-    return number_rows(of_role.select("stat_id", *shown), best_first(), "place").select("stat_id", "place", *shown)
+    ranked = number_rows(materialize(of_role.select("stat_id", *shown)), best_first(), "place")
+    return ranked.select("stat_id", "place", *shown)
 
 
 def finishing_report(spark: SparkSession, data_dir: str) -> DataFrame:
