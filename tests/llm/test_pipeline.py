@@ -13,36 +13,38 @@ from touchline.sources.store import Store
 
 
 @pytest.fixture
-def store_with(sample_dir, tmp_path):
+def store_with(larger_dir, tmp_path):
     """A store with the sample's labels and benchmark, and the given documents."""
 
     def make(docs) -> str:
         docs.write.parquet(str(tmp_path / "documents.parquet"))
         for table in ("labels.parquet", "benchmark.parquet"):
-            (tmp_path / table).symlink_to(f"{sample_dir}/{table}")
+            (tmp_path / table).symlink_to(f"{larger_dir}/{table}")
         return str(tmp_path)
 
     return make
 
 
-def test_every_stage_takes_effect(spark, sample_dir, frame_of, store_with, piece_model):
+def test_every_stage_takes_effect(spark, larger_dir, frame_of, store_with, piece_model):
     odd = frame_of([*enumerate(ODD_TEXTS, 1000), (1004, "one"), (None, "no id")])
-    docs = with_clashing_columns(Store(spark, sample_dir).read("documents").unionByName(odd, allowMissingColumns=True))
+    sample = Store(spark, larger_dir)
+    labelled = sample.read("documents").join(sample.read("labels"), "doc_id", "left_semi")
+    docs = with_clashing_columns(labelled.unionByName(odd, allowMissingColumns=True))
     folder = store_with(docs)
     tokens = by(corpus_pipeline.run(spark, folder, folder), "doc_id")
     tables = [Store(spark, folder).read(name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.dtypes == docs.dtypes for table in tables)
     polite, distinct, unseen, masked = (by(table, "doc_id") for table in [tables[0].distinct(), *tables[1:]])
 
-    toxic = {row["doc_id"]: row["toxic"] for row in table_rows(sample_dir, "FROM labels")}
+    toxic = {row["doc_id"]: row["toxic"] for row in table_rows(larger_dir, "FROM labels")}
     dropped = [toxic[doc_id] for doc_id in toxic if doc_id not in polite]
-    assert sum(dropped) >= sum(toxic.values()) / 2
+    assert sum(dropped) >= 0.8 * sum(toxic.values())
     assert len(dropped) - sum(dropped) <= 2
 
     classes = classes_by_brute_force([(doc_id, row["text"]) for doc_id, row in polite.items() if doc_id is not None])
     assert distinct == {doc_id: polite[doc_id] for doc_id in [None, *classes.values()]}
 
-    items = [row["text"] for row in table_rows(sample_dir, "FROM benchmark")]
+    items = [row["text"] for row in table_rows(larger_dir, "FROM benchmark")]
     clean = {key: row for key, row in distinct.items() if not any(item in (row["text"] or "") for item in items)}
     assert unseen == clean != distinct
 
@@ -58,6 +60,6 @@ def test_every_stage_takes_effect(spark, sample_dir, frame_of, store_with, piece
         assert tokens[doc_id]["is_lossless"] == ("▁" not in (row["text"] or ""))
 
 
-def test_no_documents_give_no_tokens(spark, sample_dir, store_with):
-    folder = store_with(Store(spark, sample_dir).read("documents").where(F.lit(False)))
+def test_no_documents_give_no_tokens(spark, larger_dir, store_with):
+    folder = store_with(Store(spark, larger_dir).read("documents").where(F.lit(False)))
     assert corpus_pipeline.run(spark, folder).select("doc_id", "token_ids").collect() == []

@@ -34,7 +34,8 @@ class Network:
     """The size of the network and of its windows, and how it is fitted.
 
     The vocabulary holds the ``common_features`` that most texts have, and up to ``telling_features`` whose likelihood
-    ratio for the label is at least ``least_ratio``; rarer features would only let the network learn texts by heart.
+    ratio for the label is so high that at most about ``chance_features`` would reach it by chance. Weaker features
+    would only let the network learn texts by heart.
     """
 
     embedding_size: int = 8
@@ -44,7 +45,7 @@ class Network:
     passage_windows: int = 16
     common_features: int = 500
     telling_features: int = 20_000
-    least_ratio: float = 15.0
+    chance_features: int = 150
     epochs: int = 12
     most_steps: int = 400
     step_bytes: int = 64 << 10
@@ -127,7 +128,8 @@ class ToxicityModel:
         """Train on texts in random order with labels of 0 or 1."""
         random = np.random.default_rng(network.seed)
         features = association(texts, labels)
-        telling = features[features.ratio >= network.least_ratio].nlargest(network.telling_features, "ratio")
+        least_ratio = 2 * np.log(1 + len(features) / network.chance_features)
+        telling = features[features.ratio >= least_ratio].nlargest(network.telling_features, "ratio")
         vocabulary = telling.index.union(features.nlargest(network.common_features, "documents").index)
         embeddings = random.normal(0, 0.01, (len(vocabulary), network.embedding_size)).astype(np.float32)
         embeddings[vocabulary.get_indexer(telling.index), 0] = _HEAD_START * telling.log_odds
