@@ -155,7 +155,7 @@ def next_share_model(panel: DataFrame) -> DataFrame:
 
 def _under_unique_names(metrics: DataFrame, *columns: str) -> DataFrame:
     """The rows whose ``folded`` name no other row has, with their rates and ``columns``."""
-    per_name = metrics.groupBy(folded("player_name").alias("folded"))
+    per_name = metrics.withColumn("folded", folded("player_name")).groupBy("folded")
     only = (F.any_value(column).alias(column) for column in (*columns, *REPEATED_RATES))
     return per_name.agg(F.count("*").alias("rows"), *only).where("rows = 1").drop("rows")
 
