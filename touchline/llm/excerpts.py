@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,19 +36,27 @@ SHARD_EXCERPTS = 1 << 15
 LEAST_HOT_DOCUMENTS = 256
 
 _WINNOWED_BYTES = 1 << 17
-_SPANS = "id BIGINT, digest INT, start INT, length INT"
-_EXCERPTS = f"{_SPANS}, route BIGINT, lead INT, text BINARY"
+SPANS = "id BIGINT, digest INT, start INT, length INT"
+_EXCERPTS = f"{SPANS}, route BIGINT, lead INT, echoes ARRAY<INT>, text BINARY"
 
 # Takes a shard's excerpts in corpus order, and yields the spans that repeat an earlier window.
 Matcher = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
 
-def spans_in(excerpts: pa.RecordBatch, rows: np.ndarray, skip: np.ndarray | int, length: np.ndarray | int):
+def _places(excerpts: pa.RecordBatch, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every start of the given rows, their echoes included, and which of ``rows`` each belongs to."""
+    echoes = Ragged.of_lists(excerpts["echoes"]).take(rows)
+    which = np.concatenate([np.arange(len(rows)), owners(echoes.offsets)])
+    return which, np.asarray(excerpts["start"])[rows[which]] + np.pad(echoes.values, (len(rows), 0))
+
+
+def spans_in(excerpts: pa.RecordBatch, rows: np.ndarray, skip: ArrayLike, length: ArrayLike) -> pa.RecordBatch:
     """The united spans of ``length`` units that begin ``skip`` units into the given rows of sorted excerpts."""
-    ids, digests, starts = columns_of(excerpts, "id", "digest", "start")
-    starts = starts[rows] + skip
-    first, ends = merge_spans(owners(run_offsets(ids, digests))[rows], starts, starts + length)
-    rows, starts = rows[first], starts[first]
+    ids, digests = columns_of(excerpts, "id", "digest")
+    which, starts = _places(excerpts, rows)
+    rows, skip, length = (each[which] for each in np.broadcast_arrays(rows, skip, length))
+    first, ends = merge_spans(owners(run_offsets(ids, digests))[rows], starts + skip, starts + skip + length)
+    rows, starts = rows[first], (starts + skip)[first]
     return pa.record_batch({"id": ids[rows], "digest": digests[rows], "start": starts, "length": ends - starts})
 
 
@@ -98,12 +107,19 @@ class Winnowing:
                 runs = self._runs(self.units(Ragged.of_texts(batch["text"][part])))
                 found.append((runs["route"], np.asarray(batch["id"][part])[runs["row"]]))
             anchors, ids = map(np.concatenate, zip(*found))
-            classes = pd.factorize(anchors)[0]
-            for known, rows in (False, np.unique(first_of_class(classes))), (True, np.bincount(classes)[classes] > 1):
-                yield {"anchor": anchors[rows], "id": ids[rows], "known": np.full(len(ids[rows]), known)}
+            classes, place = pd.factorize(anchors)[0], self._order(ids)
+            first = first_of_class(classes)
+            is_known = np.bincount(classes, place != place[first])[classes] > 0
+            is_known &= ~pd.Index(classes << 32 | owners(run_offsets(ids))).duplicated()
+            for known, chosen in (False, first == np.arange(len(first))), (True, is_known):
+                yield {"anchor": anchors[chosen], "id": ids[chosen], "known": np.full(chosen.sum(), known)}
+
+    def _order(self, ids: np.ndarray) -> np.ndarray:
+        """Numbers for rows in corpus order, which are equal where one row cannot repeat the other."""
+        return np.arange(len(ids)) if self.within_document else ids
 
     def excerpts(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The excerpts of each document in order; only those of its ``seeds``, if the rows have that column."""
+        """The excerpts of each document, or of its ``seeds`` if given. ``lead`` counts the units before the anchor."""
         for batch in batches:
             for part in text_portions(batch["text"], _WINNOWED_BYTES):
                 docs = batch[part]
@@ -113,28 +129,45 @@ class Winnowing:
                     runs = runs.filter(np.isin(runs["route"], docs["seeds"].flatten()))
                 for some in rebatched([runs], SHARD_EXCERPTS):
                     row, first, length = columns_of(some, "row", "first", "length")
-                    texts = slices_of(units, first, length)
-                    yield _excerpts(docs, row, first - units.offsets[row], length, some["route"], some["lead"], texts)
+                    start, no_echoes = first - units.offsets[row], pa.nulls(len(row), pa.list_(pa.int32()))
+                    place = {"id": docs["id"].take(row), "digest": docs["digest"].take(row), "start": start}
+                    anchor = {"length": length, "route": some["route"], "lead": some["lead"], "echoes": no_echoes}
+                    yield pa.record_batch(place | anchor | {"text": slices_of(units, first, length).to_binary()})
 
     def _single_windows(self, excerpts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for some in rebatched([excerpts], max(SHARD_EXCERPTS // self.window, 1)):
             units = self.units(Ragged.of_texts(some["text"]))
             windows = windows_of(units, self.window)
             first, row = windows.values, owners(windows.offsets)
-            start = np.asarray(some["start"])[row] + first - units.offsets[row]
-            route, texts = units.grams(self.window)[first].view(np.int64), slices_of(units, first, self.window)
-            yield _excerpts(some, row, start, np.full_like(first, self.window), route, np.zeros_like(first), texts)
-
-    def _settle_copies(self, excerpts: pa.RecordBatch) -> tuple[dict, pa.RecordBatch]:
-        """The spans of the excerpts that equal an earlier one, as rows without text, and the other excerpts."""
-        first = first_of_class(excerpts["text"].dictionary_encode().indices.to_numpy())
-        place = np.arange(len(excerpts)) if self.within_document else np.asarray(excerpts["id"])
-        is_copy = place > place[first]
+            yield _replaced(
+                some.drop_columns("text").take(row),
+                start=np.asarray(some["start"])[row] + first - units.offsets[row],
+                length=np.full_like(first, self.window),
+                route=units.grams(self.window)[first].view(np.int64),
+                lead=np.zeros_like(first),
+                text=slices_of(units, first, self.window).to_binary(),
+            )
+
+    def _settle_copies(self, excerpts: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        """The spans of the excerpts that repeat an earlier one, as rows without text, and the distinct excerpts.
+
+        Where a text cannot repeat itself, its equal excerpts share the fate of the first, and travel as its ``echoes``.
+        """
+        ids, digests, starts = columns_of(excerpts, "id", "digest", "start")
+        first, rows = first_of_class(excerpts["text"].dictionary_encode().indices.to_numpy()), np.arange(len(ids))
+        is_copy = self._order(ids) > self._order(ids)[first]
         spans = whole_spans(excerpts, is_copy)
-        blanks = {"route": spans["id"], "lead": pa.nulls(len(spans)), "text": pa.nulls(len(spans))}
-        return dict(zip(spans.schema.names, spans.columns)) | blanks, excerpts.filter(~is_copy)
+        settled = _replaced(spans, route=spans["id"], **dict.fromkeys(("lead", "echoes", "text"), pa.nulls(len(spans))))
+
+        which, places = _places(excerpts, rows[~is_copy])
+        senders = np.where(digests == digests[first], first, rows)[~is_copy][which]
+        shifts = places - starts[senders]
+        sent, order = senders[shifts == 0], np.argsort(senders, kind="stable")
+        order = order[shifts[order] != 0]
+        echoes = Ragged(shifts[order].astype(np.int32), senders[order].searchsorted(np.append(sent, len(rows))))
+        return settled, _replaced(excerpts.take(sent), echoes=echoes.to_lists())
 
-    def combined(self, excerpts: Iterable[pa.RecordBatch], hot_anchors: np.ndarray) -> Iterator[dict | pa.RecordBatch]:
+    def combined(self, excerpts: Iterable[pa.RecordBatch], hot_anchors: np.ndarray) -> Iterator[pa.RecordBatch]:
         """What a task sends on: the spans that it can settle alone, and the other excerpts, hot ones as windows."""
         for some in rebatched(excerpts, SHARD_EXCERPTS):
             settled, distinct = self._settle_copies(some)
@@ -166,10 +199,8 @@ class Winnowing:
             }
 
 
-def _excerpts(source: pa.RecordBatch, row, start, length, route, lead, texts: Ragged) -> pa.RecordBatch:
-    """Excerpts of the given rows of ``source``. ``lead`` counts the units before the anchor."""
-    place = {"id": source["id"].take(row), "digest": source["digest"].take(row), "start": start, "length": length}
-    return pa.record_batch(place | {"route": route, "lead": lead, "text": texts.to_binary()})
+def _replaced(batch: pa.RecordBatch, **columns: ArrayLike) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | columns)
 
 
 class Corpus:
@@ -184,9 +215,10 @@ class Corpus:
         keyed = self._texts.withColumn("key", F.coalesce("id", F.xxhash64("text")))
         self._dealt = keyed.repartition(self.tasks, "key").withColumn("digest", F.hash("text"))
 
-    def _seeds(self) -> tuple[DataFrame, int]:
+    def seeds(self) -> tuple[DataFrame, int]:
         """For each document, its anchors that occur more than once in the corpus; and their total."""
-        named = self._texts.where("id IS NOT NULL")
+        # What a task sends depends on its batches. In a fixed order, a rerun after a lost executor sends the same.
+        named = self._texts.where("id IS NOT NULL").sortWithinPartitions("id", "text")
         anchors = map_batches(named, self.winnowing.anchors, "anchor BIGINT, id BIGINT, known BOOLEAN")
         # Known seeds need not meet, so an anchor brings at most one row per batch to its task.
         meetings = F.count("*").over(Window.partitionBy("anchor", F.when(F.col("known"), F.col("id"))))
@@ -195,13 +227,13 @@ class Corpus:
         seeds, figures = materialize_measured(seeds, total=sum_or_zero(F.size("seeds")))
         return seeds, figures["total"]
 
-    def _hot_anchors(self, seeds: DataFrame, total: int) -> np.ndarray:
+    def hot_anchors(self, seeds: DataFrame, total: int) -> list[int]:
         """The anchors with more than a task's share of the seeds, of which there are fewer than tasks."""
         counts = seeds.select(F.explode("seeds").alias("anchor")).groupBy("anchor").count()
         hot = counts.where(F.col("count") > max(total / self.tasks, LEAST_HOT_DOCUMENTS))
-        return np.array([row.anchor for row in collect_at_most(hot, self.tasks, "hot anchors")], np.int64)
+        return [row.anchor for row in collect_at_most(hot, self.tasks, "hot anchors")]
 
-    def excerpts(self, seeds: DataFrame | None = None, hot_anchors: Iterable[int] = ()) -> DataFrame:
+    def excerpts(self, seeds: DataFrame | None, hot_anchors: list[int]) -> DataFrame:
         """The excerpts of ``seeds``, or all of them. Rows without text are spans already known to be repeats."""
         winnowing, hot = self.winnowing, np.array(hot_anchors, np.int64)
 
@@ -216,16 +248,16 @@ class Corpus:
 
     def repeats(self, matcher: Matcher) -> DataFrame:
         """The spans that ``matcher`` finds in the excerpts of all seeds."""
-        seeds, total = self._seeds()
+        seeds, total = self.seeds()
         shards = max(math.ceil(total / self.tasks / SHARD_EXCERPTS), 1)
-        routed = self.excerpts(seeds, self._hot_anchors(seeds, total)).repartition(self.tasks, "route")
+        routed = self.excerpts(seeds, self.hot_anchors(seeds, total)).repartition(self.tasks, "route")
         routed = routed.withColumn("shard", F.when(F.isnull("text"), -1).otherwise(F.pmod("route", F.lit(shards))))
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for (shard,), rows in groups_of(batches, "shard"):
                 yield from rows if shard < 0 else matcher(rows)
 
-        return map_batches(routed.sortWithinPartitions("shard", "id", "digest", "start"), match, _SPANS)
+        return map_batches(routed.sortWithinPartitions("shard", "id", "digest", "start"), match, SPANS)
 
     def without(self, spans: DataFrame) -> DataFrame:
         """Each row's ``id``, ``n_units``, ``n_removed``, united ``spans``, and the bytes that are ``kept``."""
