@@ -14,15 +14,18 @@ from tests.support.compare import assert_same_rows, rows_of
 from touchline.llm import excerpts, queries, queries_sql, suffix_arrays, suffix_dedup
 from touchline.llm.substring_dedup import remove_repeated_words
 from touchline.llm.suffix_dedup import remove_repeated_bytes
+from touchline.llm.suffix_index import SuffixIndex
 from touchline.llm.units import Words
+from touchline.sources.store import Store
 
 WORD = re.compile(r"[^ \t-\r]+")
 
 
-def _summary(units: list | bytes, removed: set[int]) -> tuple[int, list[dict], list]:
+def _summary(units: list | bytes, removed: set[int]) -> tuple[dict, list]:
     runs = [list(run) for is_gone, run in groupby(range(len(units)), removed.__contains__) if is_gone]
     spans = [{"start": run[0], "end": run[-1] + 1} for run in runs]
-    return len(removed), spans, [unit for place, unit in enumerate(units) if place not in removed]
+    kept = [unit for place, unit in enumerate(units) if place not in removed]
+    return {"n_removed": len(removed), "spans": spans}, kept
 
 
 def words_by_brute_force(rows: list[tuple], size: int = 13) -> list[dict]:
@@ -32,8 +35,8 @@ def words_by_brute_force(rows: list[tuple], size: int = 13) -> list[dict]:
         windows = [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
         removed = {at + step for at, window in enumerate(windows) if window in seen for step in range(size)}
         seen.update(windows)
-        n_removed, spans, kept = _summary(words, removed)
-        results.append({"doc_id": doc_id, "n_words": len(words), "n_removed": n_removed, "spans": spans, "kept_text": kept})
+        losses, kept = _summary(words, removed)
+        results.append({"doc_id": doc_id, "n_words": len(words), **losses, "kept_text": kept})
     return results
 
 
@@ -45,8 +48,8 @@ def bytes_by_brute_force(rows: list[tuple], size: int = 100) -> list[dict]:
             if data[at : at + size] in seen:
                 removed.update(range(at, at + size))
             seen.add(data[at : at + size])
-        n_removed, spans, kept = _summary(data, removed)
-        results.append({"doc_id": doc_id, "n_bytes": len(data), "n_removed": n_removed, "spans": spans, "kept": bytes(kept)})
+        losses, kept = _summary(data, removed)
+        results.append({"doc_id": doc_id, "n_bytes": len(data), **losses, "kept": bytes(kept)})
     return results
 
 
@@ -63,7 +66,7 @@ def tiny_shards(monkeypatch) -> None:
     def every_other_anchor(corpus, seeds, total) -> list[int]:
         return [anchor for row in seeds.collect() for anchor in row.seeds if anchor % 2]
 
-    monkeypatch.setattr(excerpts.Corpus, "_hot_anchors", every_other_anchor)
+    monkeypatch.setattr(excerpts.Corpus, "hot_anchors", every_other_anchor)
 
 
 def test_repeated_words_equal_brute_force(frame_of):
@@ -109,8 +112,8 @@ def test_what_is_kept_keeps_its_white_space(frame_of):
 def test_a_line_in_every_document_is_spread_and_the_texts_are_shuffled_once(frame_of):
     docs = frame_of([(each, f"{prose(each, 15)} {prose(-1, 11)} {prose(-each - 2000, 15)}") for each in range(2, 1200)])
     corpus = excerpts.Corpus(docs, excerpts.Winnowing(Words, 13, 5, within_document=False), "doc_id", "text")
-    seeds, total = corpus._seeds()
-    routes = corpus.excerpts(seeds, corpus._hot_anchors(seeds, total)).groupBy("route").count()
+    seeds, total = corpus.seeds()
+    routes = corpus.excerpts(seeds, corpus.hot_anchors(seeds, total)).groupBy("route").count()
     assert routes.agg(F.max("count")).first()[0] <= excerpts.LEAST_HOT_DOCUMENTS < total
     result = remove_repeated_words(docs)
     result.collect()
@@ -132,6 +135,15 @@ def test_levels_merge_like_a_binary_counter_and_stay_sorted(monkeypatch):
         assert sorted(sum(held, [])) == sorted(seen)
 
 
+def test_a_stored_index_gives_batch_by_batch_what_one_run_gives(spark, frame_of, tmp_path):
+    rows, store = sorted(overlapping_texts(5)), Store(spark, str(tmp_path))
+    results = [SuffixIndex(store, shards=5).add(frame_of(batch)) for batch in (rows[:30], [], rows[30:60], rows[60:])]
+    assert_same_rows([row for result in results for row in rows_of(result)], bytes_by_brute_force(rows))
+    texts = [text.encode() for _, text in rows if text]
+    distinct = {text[at : at + 100] for text in texts for at in range(len(text) - 99)}
+    assert store.read("suffix_level_2").agg(F.sum(F.length("starts"))).first()[0] == 8 * len(distinct)
+
+
 def test_the_word_query_equals_its_sql(spark, larger_dir):
     assert_same_rows(queries.repeated_words(spark, larger_dir), table_rows(larger_dir, queries_sql.REPEATED_WORDS))
 

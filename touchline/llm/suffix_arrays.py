@@ -1,5 +1,6 @@
 """Suffix arrays sorted to a fixed depth, and a family of them that grows like a binary counter."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,16 +63,17 @@ class Levels:
     """An index of all strings seen so far. Level ``n`` is absent, or holds what was new in ``2 ** n`` batches.
 
     A batch therefore meets a logarithmic number of arrays, and a suffix is merged a logarithmic number of times.
+    The strings of ``older`` arrays count as seen too.
     """
 
-    def __init__(self, depth: int, arrays: dict[int, SuffixArray] | None = None):
-        self.depth = depth
-        self.arrays = arrays or {}
+    def __init__(self, depth: int, older: Sequence[SuffixArray] = ()):
+        self.depth, self._older = depth, older
+        self.arrays: dict[int, SuffixArray] = {}
 
     def add(self, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Index a batch, and say for each of its ``starts`` whether the string from there has been seen before."""
         batch = SuffixArray.build(text, starts, self.depth)
-        for array in self.arrays.values():
+        for array in [*self._older, *self.arrays.values()]:
             batch = batch.without(array)
         is_repeat = np.ones(len(text), bool)
         is_repeat[batch.starts] = False
