@@ -25,12 +25,17 @@ PLAIN_RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", _is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(_digits(text)) <= 15),
 }
+# The only other kinds that the sample documents hold.
+ADJOINING_RULES = {
+    "adjoining_card": (r"(?<=[0-9][ -])[0-9]+|[0-9]+(?=[ -][0-9])", _is_card),
+    "adjoining_phone": (r"\+1 \([0-9]{3}\) [0-9]{3}-[0-9]{4}(?=[ .]+[0-9])", bool),
+}
 
 
-def plain_spans(text: str | None) -> list[tuple]:
+def plain_spans(text: str | None, rules: dict = PLAIN_RULES) -> list[tuple]:
     return [
         (kind, *match.span())
-        for kind, (pattern, is_valid) in PLAIN_RULES.items()
+        for kind, (pattern, is_valid) in rules.items()
         for match in re.finditer(pattern, text or "")
         if is_valid(match[0])
     ]
@@ -58,6 +63,7 @@ def test_checksums_confirm_and_context_decides(frame_of):
         "card 4111111111111112": [],
         "4111111111111111 12/29": [("adjoining_card", 0.6)],
         "order 12 4111111111111111": [],
+        "+1 (555) 010-0199 192.0.2.1": [("ip", 0.8), ("adjoining_phone", 0.6)],
         "version 1.2.3.4": [("ip", 0.5)],
         "my SSN is 219-09-9999": [("social_security", 0.75)],
         "my SSN is 000-09-9999": [],
@@ -90,12 +96,15 @@ def test_masks_replace_the_spans_and_nothing_else(frame_of):
 
 
 def test_the_query_digests_the_plain_matches_without_python(spark, larger_dir):
+    def listed(spans: list[tuple]) -> str:
+        return ",".join(":".join(map(str, span)) for span in spans)
+
     def expected(doc: dict) -> dict:
         spans = plain_spans(doc["text"])
-        listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind in PLAIN_RULES}
-        digest = hashlib.sha256(listed.encode()).hexdigest()
-        return {"doc_id": doc["doc_id"], **counts, "base_sha256": digest, "spans": listed}
+        digest = hashlib.sha256(listed(spans).encode()).hexdigest()
+        spans += plain_spans(doc["text"], ADJOINING_RULES)
+        return {"doc_id": doc["doc_id"], **counts, "base_sha256": digest, "spans": listed(spans)}
 
     result = personal_data(spark, larger_dir)
     assert_same_rows(result, list(map(expected, table_rows(larger_dir, "FROM documents"))))

@@ -6,16 +6,16 @@ the score. Every pattern scans in linear time and without recursion, however lon
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import record
-from touchline.llm.batches import text_of, with_fields
+from touchline.llm.batches import spare_name, text_of, with_fields
 
 CONTEXT_CHARS = 40
 _SUPPORT, _DOUBT = 0.35, -0.3
-_SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, score: DOUBLE>>"
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -96,26 +96,14 @@ class Recognizer:
                 score += F.when(context.rlike(rf"(?iU)\b(?:{'|'.join(words)})\b"), change).otherwise(0.0)
         return F.round(F.least(score, F.lit(1.0)), 2)
 
-    def _located(self, matches: Column, gaps: Column) -> Column:
-        """Each match lies between two gaps, so its end is the running length of gaps and matches."""
+    def confirmed(self, candidates: Column) -> Column:
+        """The scored spans of the candidates that the validator accepts."""
 
-        def span(end: Column, at: Column) -> Column:
-            before, after = F.right(gaps[at], F.lit(CONTEXT_CHARS)), F.left(gaps[at + 1], F.lit(CONTEXT_CHARS))
-            score = self._scored(F.concat_ws(" ", before, after))
-            found = record(kind=F.lit(self.kind), start=end - F.length(matches[at]), end=end, score=score)
-            return F.when(self.is_valid(matches[at]), found)
+        def span(found: Column) -> Column:
+            score = self._scored(found["context"])
+            return record(kind=F.lit(self.kind), start=found["start"], end=found["end"], score=score)
 
-        lengths = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
-        return F.filter(F.transform(_running(lengths, lambda a, b: a + b), span), lambda found: found.isNotNull())
-
-    def spans(self, text: Column) -> Column:
-        """The leftmost matches that do not overlap, less those that the validator rejects."""
-
-        def located(matches: Column) -> Column:
-            found = _given(F.split(text, self.pattern), lambda gaps: self._located(matches, gaps))
-            return F.when(F.size(matches) > 0, found).otherwise(F.array().cast(_SPANS))
-
-        return _given(F.regexp_extract_all(text, F.lit(self.pattern), 0), located)
+        return F.transform(F.filter(candidates, lambda found: self.is_valid(found["match"])), span)
 
 
 _CARD_WORDS = ("card", "visa", "mastercard", "amex", "carte", "kreditkarte", "tarjeta")
@@ -153,7 +141,7 @@ RECOGNIZERS = (
         _is_dialable,
         supporting=_PHONE_WORDS,
     ),
-    # A card number that touches another number, such as its expiry date, is lost to the longer match above.
+    # A number that touches another, as a card does its expiry date, is lost to the longer matches above.
     Recognizer(
         "adjoining_card",
         r"[0-9](?<![0-9]{2})(?:(?<=[0-9][ -].)[0-9]{12,18}+(?![0-9])|[0-9]{12,18}+(?=[ -][0-9]))",
@@ -162,6 +150,12 @@ RECOGNIZERS = (
         supporting=_CARD_WORDS,
         doubting=_OTHER_NUMBER_WORDS,
     ),
+    Recognizer(
+        "adjoining_phone",
+        r"\+[0-9]{1,3}[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}-?[0-9]{4}(?=[ .]++[0-9])",
+        0.6,
+        supporting=_PHONE_WORDS,
+    ),
     Recognizer(
         "iban",
         r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
@@ -195,6 +189,17 @@ RECOGNIZERS = (
 )
 
 
+def _located(matches: Column, gaps: Column) -> Column:
+    """Each match with its place and context. It lies between two gaps, and ends at their running length."""
+
+    def candidate(end: Column, at: Column) -> Column:
+        around = F.right(gaps[at], F.lit(CONTEXT_CHARS)), F.left(gaps[at + 1], F.lit(CONTEXT_CHARS))
+        return record(match=matches[at], start=end - F.length(matches[at]), end=end, context=F.concat_ws(" ", *around))
+
+    lengths = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
+    return F.transform(_running(lengths, lambda a, b: a + b), candidate)
+
+
 def find_personal_data(
     docs: DataFrame, *, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
@@ -204,8 +209,17 @@ def find_personal_data(
     a null or empty one has no spans. Every row is kept, repeated or not; other columns pass through, and one with the
     name of the result is replaced.
     """
-    spans = _given(text_of(text_col), lambda text: F.concat(*(recognizer.spans(text) for recognizer in recognizers)))
-    return with_fields(docs, record(personal_data=F.filter(spans, lambda span: span["score"] >= min_score)))
+    steps = text, matches, candidates = [spare_name(docs, step) for step in ("text", "matches", "candidates")]
+    proposed = (F.regexp_extract_all(text, F.lit(kind.pattern), 0) for kind in recognizers)
+    gaps = (F.when(F.size(F.get(matches, at)) > 0, F.split(text, kind.pattern)) for at, kind in enumerate(recognizers))
+    spans = F.concat(*(kind.confirmed(F.get(candidates, at)) for at, kind in enumerate(recognizers)))
+    located = (
+        docs.withColumn(text, text_of(text_col))
+        .withColumn(matches, F.array(*proposed))
+        .withColumn(candidates, F.zip_with(matches, F.array(*gaps), _located))
+    )
+    accepted = F.filter(spans, lambda span: span["score"] >= min_score)
+    return with_fields(located, record(personal_data=accepted)).drop(*steps)
 
 
 def masked(text: Column | str, spans: Column) -> Column:
@@ -219,7 +233,7 @@ def masked(text: Column | str, spans: Column) -> Column:
     def joined(wide: Column, ordered: Column, reaches: Column) -> Column:
         def piece(span: Column, at: Column) -> Column:
             reached = F.coalesce(F.get(reaches, at - 1), F.lit(0))
-            mask = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            mask = F.concat(F.lit("["), F.translate(span["kind"], ascii_lowercase, ascii_uppercase), F.lit("]"))
             return F.when(span["start"] >= reached, F.concat(between(wide, reached, span["start"]), mask))
 
         rest = between(wide, F.array_max(reaches), F.shiftright(F.length(wide), 2))
