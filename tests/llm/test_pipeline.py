@@ -26,7 +26,7 @@ def store_with(larger_dir, tmp_path):
 
 
 def test_every_stage_takes_effect(spark, larger_dir, frame_of, store_with, piece_model):
-    odd = frame_of([*enumerate(ODD_TEXTS, 1000), (1004, "one"), (None, "no id")])
+    odd = frame_of([*enumerate(ODD_TEXTS, 1000), (1004, "one"), (None, "the one")])
     sample = Store(spark, larger_dir)
     labelled = sample.read("documents").join(sample.read("labels"), "doc_id", "left_semi")
     docs = with_clashing_columns(labelled.unionByName(odd, allowMissingColumns=True))

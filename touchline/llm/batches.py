@@ -7,7 +7,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ from touchline.llm.arrays import offsets_of, portions, run_offsets
 PORTION_BYTES = 1 << 19
 # What a row counts for beside its text, which bounds the rows of a portion of empty texts.
 _ROW_BYTES = 256
+# An Arrow batch is held several times over outside the JVM's heap, where Spark's default of 64 MiB would add up.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "5500k"
 
 
 def text_of(column: str | Column) -> Column:
@@ -31,7 +33,12 @@ def text_portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]
 
 
 def per_text(kernel: Callable[[pa.Array], dict], fields: str, text: str | Column, size: int = PORTION_BYTES) -> Column:
-    """A struct of ``fields`` for each text. ``kernel`` takes a portion of texts and returns the fields by name."""
+    """A struct of ``fields`` for each text. ``kernel`` takes a portion of texts and returns the fields by name.
+
+    If the session has no size of its own for Arrow batches, it is given a small one.
+    """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_BYTES))
     result = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(result)
 
@@ -44,12 +51,17 @@ def per_text(kernel: Callable[[pa.Array], dict], fields: str, text: str | Column
     return F.arrow_udf(apply, result)(text_of(text))
 
 
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a passing column, which is longer than any that the rows have."""
+    return stem + "_" * max(map(len, rows.columns))
+
+
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a costly struct as columns, replacing those of the same names.
 
     The struct passes through a generator, because Spark would otherwise copy its expression into each later filter.
     """
-    scratch = "_" * (1 + max(map(len, rows.columns)))
+    scratch = spare_name(rows, "fields")
     rows = rows.withColumn(scratch, F.explode(F.array(fields)))
     return rows.withColumns({name: F.col(scratch)[name] for name in rows.schema[scratch].dataType.names}).drop(scratch)
 
