@@ -24,6 +24,7 @@ from touchline.llm.pieces import PieceCodec
 from touchline.llm.segments import encode_by_segment
 from touchline.llm.text_statistics import block_entropy, main_scripts, word_counts
 from touchline.operators.frames import broadcast_if_small, materialize
+from touchline.schemas import ddl
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # The pattern with which the public byte-level rank files were made.
@@ -36,7 +37,7 @@ ENTROPY_BLOCK_TOKENS = 32
 
 MEASURES = ("chars_per_piece", "chars_per_token", "fallback_share", "token_entropy")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_FIELDS = ", ".join([*(f"{name} BIGINT" for name in _COUNTS), "script STRING", *(f"{name} DOUBLE" for name in MEASURES)])
+_FIELDS = ddl(dict.fromkeys(_COUNTS, "BIGINT") | {"script": "STRING"} | dict.fromkeys(MEASURES, "DOUBLE"))
 
 
 class Vocabularies:
@@ -67,11 +68,12 @@ class Vocabularies:
         """The word counts, script and fertility of each text."""
         tokens = encode_by_segment(Ragged.of_texts(texts), _PATTERN_CUTS, self._byte_level_ids).lengths
         pieces, chars = self._codec.encode(texts), np.asarray(pc.utf8_length(texts))
+        fallbacks = sums(self._is_fallback[pieces.values], pieces.offsets)
         return word_counts(texts) | {
             "script": main_scripts(texts),
             "chars_per_piece": chars / np.maximum(pieces.lengths, 1),
             "chars_per_token": chars / np.maximum(tokens, 1),
-            "fallback_share": sums(self._is_fallback.take(pieces.values), pieces.offsets) / np.maximum(pieces.lengths, 1),
+            "fallback_share": fallbacks / np.maximum(pieces.lengths, 1),
             "token_entropy": block_entropy(pieces, ENTROPY_BLOCK_TOKENS),
         }
 

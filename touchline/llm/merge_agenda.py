@@ -5,13 +5,15 @@ from heapq import heappop, heappush
 import numpy as np
 import pandas as pd
 
-from touchline.llm.arrays import Ragged
+from touchline.llm.arrays import Ragged, offsets_of, portions
 
 _NO_SYMBOL, _NO_PAIR = -1, -1
 _NO_RANK = 1 << 30
 _PLACE = 0xFFFFFFFF
 # Taking one entry from a heap costs as much as looking at this many in a vectorised pass.
 _HEAP_COST = 1000
+# The symbols of one agenda: few enough to stay in the processor's cache.
+_AGENDA_SYMBOLS = 1 << 15
 
 
 class MergeRules:
@@ -55,11 +57,10 @@ class _Agenda:
         return self.entries[before], self.entries[left]
 
 
-def merge_symbols(segments: Ragged, rules: MergeRules) -> Ragged:
-    """In each segment, merge the pair with the best score, the leftmost among equals, until no rule applies.
+def _work_off(segments: Ragged, rules: MergeRules) -> Ragged:
+    """All segments take their best entries in step.
 
-    All segments take their best entries in step. The few that outlast the others finish the same agenda from a heap,
-    which keeps the cost of a very long segment at n log n.
+    The few that outlast the others finish the same agenda from a heap, so a very long one costs only n log n.
     """
     bounds = segments.offsets + np.arange(len(segments) + 1)
     agenda = _Agenda(np.insert(segments.values.astype(np.int64), segments.offsets[1:], _NO_SYMBOL), rules)
@@ -78,3 +79,13 @@ def merge_symbols(segments: Ragged, rules: MergeRules) -> Ragged:
                     heappush(heap, new)
     left = np.flatnonzero(agenda.symbols != _NO_SYMBOL)
     return Ragged(agenda.symbols[left], left.searchsorted(bounds))
+
+
+def merge_symbols(segments: Ragged, rules: MergeRules) -> Ragged:
+    """In each segment, merge the pair with the best score, the leftmost among equals, until no rule applies."""
+    # Segments of like length share an agenda, because they finish together.
+    order = np.argsort(segments.lengths)
+    parts = [slice(0, 0), *portions(offsets_of(segments.lengths[order]), _AGENDA_SYMBOLS)]
+    merged = [_work_off(segments.take(order[part]), rules) for part in parts]
+    lengths = np.concatenate([each.lengths for each in merged])
+    return Ragged(np.concatenate([each.values for each in merged]), offsets_of(lengths)).take(np.argsort(order))

@@ -38,14 +38,14 @@ def word_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     return {
         "n_words": np.diff(words.offsets),
         "word_chars": np.asarray(pc.utf8_length(texts)) - spaces,
-        "n_symbols": sums(_IS_SYMBOL.take(data.values), data.offsets),
+        "n_symbols": sums(_IS_SYMBOL[data.values], data.offsets),
         "n_dup_lines": _repeated_lines(texts),
         "n_repeat_words": _repeated_words(words),
     }
 
 
 def main_scripts(texts: pa.Array) -> pa.Array:
-    """The script with the most letters in each text, as the first word of their Unicode names; empty without letters."""
+    """The script with the most letters in each text, by their Unicode names; empty for a text without letters."""
     codes = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32)
     seen = np.zeros(int(codes.max(initial=0)) + 1, bool)
     seen[codes] = True
@@ -54,7 +54,7 @@ def main_scripts(texts: pa.Array) -> pa.Array:
     scripts, numbers = np.unique(["", *names], return_inverse=True)
     script_of = np.zeros(len(seen), np.uint16)
     script_of[letters] = numbers[1:]
-    found, offsets = script_of.take(codes), offsets_of(pc.utf8_length(texts))
+    found, offsets = script_of[codes], offsets_of(pc.utf8_length(texts))
     counts = [np.zeros(len(texts)), *(sums(found == number, offsets) for number in range(1, len(scripts)))]
     return pa.array(scripts[np.argmax(counts, axis=0)].tolist(), pa.string())
 
@@ -69,5 +69,8 @@ def block_entropy(ids: Ragged, block: int) -> np.ndarray:
     starts = ids.offsets[text] + (np.arange(len(text)) - per_text[text]) * ids.lengths[text] // blocks[text]
     bounds = np.append(starts, len(ids.values))
     runs = run_offsets(np.sort(owners(bounds) << 32 | ids.values))
-    lost, most = (sums(np.diff(each) * np.log2(np.diff(each)), each.searchsorted(ids.offsets)) for each in (runs, bounds))
-    return (most - lost) / np.maximum(most, 1)
+
+    def bits(groups: np.ndarray) -> np.ndarray:
+        return sums(np.diff(groups) * np.log2(np.diff(groups)), groups.searchsorted(ids.offsets))
+
+    return (bits(bounds) - bits(runs)) / np.maximum(bits(bounds), 1)
