@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cache
-from itertools import product
+from itertools import batched, product
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +26,7 @@ MAX_STEPS = 300
 TOLERANCE = 0.005
 # Centres that keep their direction go this many times as far. Any factor under two still lowers the error.
 _STRIDE = 1.8
+_TRIES_PER_CENTRE = 3
 _MAX_GROUPS = 1000
 
 
@@ -115,21 +116,36 @@ def _measure(points: DataFrame, group: str, features: Sequence[str], models: Seq
     return [model.measured(totals[index]) for index, model in enumerate(models)]
 
 
+def _drawn(
+    points: DataFrame, group: str, features: Sequence[str], models: Sequence[Model], seed: Column, centre: int
+) -> list[Model]:
+    """Each model with a new ``centre``: the point that wins a race at its weight times its squared distance.
+
+    Until they are drawn, the later centres repeat it.
+    """
+    speed = F.get("weights", "fit") * (F.col("error") if centre else 1)
+    attempt = F.col("model") % _TRIES_PER_CENTRE if centre else F.lit(0)
+    lead = speed / -F.ln(uniform("point_id", seed, "start", F.lit(centre), attempt))
+    races = assign(points, group, features, models, "inner").groupBy("model")
+    winners = races.agg(F.array(*(F.max_by(feature, lead) for feature in features)))
+    winners = dict(collect_at_most(winners, len(models), "centres"))
+    return [
+        replace(model, centres=np.vstack([model.centres[:centre], [winners[index]] * (CLUSTERS - centre)]))
+        for index, model in enumerate(models)
+    ]
+
+
 def _starts(points: DataFrame, group: str, features: Sequence[str], fits: Sequence[Fit]) -> list[Model]:
-    """Each centre is the point that wins a race whose speeds are weight times squared distance to the earlier ones."""
+    """Greedy k-means++: each further centre is the best of a few draws. The models come back measured."""
     groups = sorted(name for (name,) in collect_at_most(points.select(group).distinct(), _MAX_GROUPS, "groups"))
     blank = np.zeros((CLUSTERS, len(features)))
     models = [Model(*which, blank) for which in product(groups, range(len(fits)), range(STARTS))]
     seed = F.get(constant([fit.seed for fit in fits], "ARRAY<BIGINT>"), "fit")
-    for drawn in range(CLUSTERS):
-        speed = F.get("weights", "fit") * (F.col("error") if drawn else 1)
-        lead = speed / -F.ln(uniform("point_id", seed, "start", F.lit(drawn)))
-        races = assign(points, group, features, models, "inner").groupBy("model")
-        winners = races.agg(F.array(*(F.max_by(feature, lead) for feature in features)))
-        for index, point in collect_at_most(winners, len(models), "centres"):
-            # Until they are drawn, the later centres repeat this one.
-            centres = np.vstack([models[index].centres[:drawn], [point] * (CLUSTERS - drawn)])
-            models[index] = replace(models[index], centres=centres)
+    models = _drawn(points, group, features, models, seed, centre=0)
+    for centre in range(1, CLUSTERS):
+        tries = [model for model in models for _ in range(_TRIES_PER_CENTRE)]
+        tries = _measure(points, group, features, _drawn(points, group, features, tries, seed, centre))
+        models = [min(rivals, key=lambda model: model.error) for rivals in batched(tries, _TRIES_PER_CENTRE)]
     return models
 
 
@@ -147,7 +163,7 @@ def fit_kmeans(rows: DataFrame, group: str, features: Sequence[str], row_id: str
     """
     weights = F.array(*(F.sum(F.lit(fit.weight)) for fit in fits))
     points = materialize(rows.groupBy(group, *features).agg(F.min(row_id).alias("point_id"), weights.alias("weights")))
-    models = _measure(points, group, features, _starts(points, group, features, fits))
+    models = _starts(points, group, features, fits)
     for _ in range(MAX_STEPS):
         moved = [model.advanced() for model in models if not model.converged]
         if not moved:
