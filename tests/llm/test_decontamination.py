@@ -15,14 +15,22 @@ from touchline.llm.queries import benchmark_leaks
 ITEMS = "item_id BIGINT, text STRING"
 
 
-def fewest_edits(passage: str, text: str) -> int:
-    """The edit distance from the passage to the closest part of the text."""
+def fewest_edits(item: str, text: str, rule: MatchRule) -> int | None:
+    """The fewest edits of any passage of the item, of any length and offset, that is in the text within its budget."""
     letters, places = np.array(list(text), "U1"), np.arange(len(text) + 1)
-    row = np.zeros_like(places)
-    for letter in passage:
-        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (letters != letter)))
-        row = np.minimum.accumulate(row - places) + places
-    return int(row.min())
+    # One row for each start in the item so far.
+    rows, within = np.empty((0, len(places)), int), []
+    for end, letter in enumerate(item, 1):
+        rows = np.vstack([rows, np.zeros_like(places)])
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(rows[:, 1:] + 1, rows[:, :-1] + (letters != letter))])
+        rows = np.minimum.accumulate(rows - places, axis=1) + places
+        edits, lengths = rows.min(axis=1), end - np.arange(end)
+        within += edits[(lengths >= min(rule.passage_chars, len(item))) & (edits <= rule.budget(lengths))].tolist()
+    return min(within, default=None)
+
+
+def matches_of(items: list[str], texts: list[str], rule: MatchRule = MatchRule()) -> list[list[dict]]:
+    return PassageIndex(range(len(items)), pa.array(items), rule).search(pa.array(texts))["matches"].to_pylist()
 
 
 def corrupted(text: str, chance: random.Random, edits: int, kinds: str) -> str:
@@ -33,8 +41,9 @@ def corrupted(text: str, chance: random.Random, edits: int, kinds: str) -> str:
     return text
 
 
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(passage_chars=100)])
 @pytest.mark.parametrize("hits_at_once", [50, 1 << 20])
-def test_exactly_the_passages_within_the_budget_are_found(monkeypatch, hits_at_once):
+def test_exactly_the_passages_within_the_budget_are_found(monkeypatch, hits_at_once, rule):
     monkeypatch.setattr(qgram_filter, "_HITS_AT_ONCE", hits_at_once)
     chance = random.Random(hits_at_once)
 
@@ -45,14 +54,44 @@ def test_exactly_the_passages_within_the_budget_are_found(monkeypatch, hits_at_o
     kinds = ["s", "i", "d", "sid"]
     copies = [corrupted(chance.choice(items), chance, n % 14, chance.choice(kinds)) for n in range(200)]
     texts = [letters(chance.choice([0, 3, 70])) + copy + letters(chance.choice([0, 40])) for copy in copies]
-    found = PassageIndex(range(6), pa.array(items), MatchRule()).search(pa.array(texts))["matches"].to_pylist()
+    found = matches_of(items, texts, rule)
     for text, matches in zip(texts, found, strict=True):
-        edits = {number: fewest_edits(item, text) for number, item in enumerate(items)}
-        expected = {number: n for number, n in edits.items() if n <= MatchRule().budget(len(items[number]))}
+        edits = {number: fewest_edits(item, text, rule) for number, item in enumerate(items)}
+        expected = {number: n for number, n in edits.items() if n is not None}
         assert {match["item_id"]: match["edits"] for match in matches} == expected
     assert 50 < sum(map(bool, found)) < 180
 
 
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(passage_chars=100)])
+def test_a_quote_of_the_least_length_is_found_at_every_offset(rule):
+    item, size = prose(1, 60), rule.passage_chars
+    texts = [f"{prose(-2, 9)}{item[at : at + size]}{prose(-3, 9)}" for at in range(len(item) - size + 1)]
+    assert [[match["edits"] for match in found] for found in matches_of([item], texts, rule)] == [[0]] * len(texts)
+
+
+def test_thirteen_words_are_found_at_every_offset():
+    words = prose(1, 200).split()
+    assert all(matches_of([" ".join(words)], [" ".join(words[at : at + 13]) for at in range(len(words) - 12)]))
+
+
+def test_a_long_passage_may_have_its_edits_in_one_place():
+    item = prose(1, 60)
+    # Made-up damage in the middle, so that only the whole quote is within the error rate.
+    texts = [item[25:70] + "#" * edits + item[70 + edits : 125] for edits in (10, 12)]
+    assert [[match["edits"] for match in found] for found in matches_of([item], texts)] == [[10], []]
+
+
+def test_edited_parts_are_found_exactly_and_whatever_else_is_in_the_batch():
+    chance, item = random.Random(7), prose(7, 30).lower().replace("\n", " ")
+    quotes = [item[at : at + chance.randint(45, 130)] for at in range(len(item) - 45)]
+    texts = [corrupted(quote, chance, chance.randrange(14), chance.choice(["i", "d", "sid"])) for quote in quotes]
+    found = matches_of([item], texts)
+    for text, matches in zip(texts, found, strict=True):
+        assert min((match["edits"] for match in matches), default=None) == fewest_edits(item, text, MatchRule())
+        assert [matches] == matches_of([item], [text])
+    assert 30 < sum(map(bool, found)) < len(texts) - 30
+
+
 def test_parts_case_and_white_space_do_not_hide_an_item(frame_of, monkeypatch, as_if_large):
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", 500)
     item, short, filler = prose(1, 60), prose(2, 9), prose(3, 30_000)

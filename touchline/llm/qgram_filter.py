@@ -1,9 +1,9 @@
 """Finding passages in texts within an edit budget: a q-gram filter over diagonal bands, then banded alignment.
 
 A passage of ``m`` characters shares at least ``m + 1 - q * (k + 1)`` q-grams with any text within ``k`` edits of it
-(the q-gram lemma), and they lie on ``k + 1`` neighbouring diagonals. So counting them in overlapping bands of
-diagonals loses no match. See Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All e-Matches over a
-Given Length" (2006).
+(the q-gram lemma), and its alignment lies on ``k + 1`` neighbouring diagonals. So counting them in a window that slides
+along overlapping bands of diagonals loses no match. See Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for
+Finding All e-Matches over a Given Length" (2006).
 """
 
 import math
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from touchline.llm.arrays import Ragged, merge_spans, offsets_of, overlapping, owners, portions, ranges, run_offsets
+from touchline.llm.arrays import Ragged, merge_spans, offsets_of, owners, portions, ranges, run_offsets
 from touchline.llm.units import is_space
 
 # A non-character, which separates texts and equals nothing in a passage.
@@ -23,18 +23,21 @@ _GAP = "\uffff"
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 1 << 20
 _ALIGNED_AT_ONCE = 2048
+# The consecutive starts of passages that are looked at together in one band.
+_TILE = 64
 
 
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as a leak: a passage of an item with at most ``error_rate`` edits per character.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, so that a quoted part is found too. A
-    shorter item is one passage, and one under ``min_chars`` is no evidence of a leak. The budget never exceeds what
-    q-grams of ``gram_chars`` can filter without loss, which is one edit less than ``length // gram_chars``.
+    A passage is any stretch of an item with ``passage_chars`` or more, at any offset. The default is the length of
+    thirteen short words. A shorter item is one passage, and one under ``min_chars`` is no evidence of a leak. The
+    budget never exceeds what q-grams of ``gram_chars`` can filter without loss, which is one edit less than
+    ``length // gram_chars``.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 56
     error_rate: float = 0.1
     gram_chars: int = 8
     min_chars: int = 30
@@ -43,37 +46,62 @@ class MatchRule:
         """The edits allowed in a passage of that length."""
         return np.minimum(np.floor(length * self.error_rate + 1e-9).astype(np.int64), length // self.gram_chars - 1)
 
+    def lengths(self) -> np.ndarray:
+        """The lengths that have to be searched: the shortest for each budget, below twice ``passage_chars``.
 
-def _normalised(texts: pa.Array, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        A longer passage within the error rate has a half that is within it too.
+        """
+        lengths = np.arange(self.passage_chars, 2 * self.passage_chars)
+        return lengths[run_offsets(self.budget(lengths))[:-1]]
+
+
+def _normalised(texts: pa.Array, gap: int, grid: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The lower-cased code points of the texts between gaps, with each run of white space as one space.
 
-    Also returns where each of them stood before the runs were shortened, and where each text started.
+    Gaps are widened so that each text starts at a multiple of ``grid``, and its bands do not depend on its neighbours.
+    Also returns where each code point stood before the runs were shortened, and where each text started.
     """
     lowered = pc.utf8_lower(texts)
     codes = np.frombuffer((_GAP * gap).join(["", *lowered.to_pylist(), ""]).encode("utf-32-le"), np.uint32)
     spaces = is_space(codes)
     kept = np.flatnonzero(~(spaces & np.roll(spaces, 1)))
     starts = gap + offsets_of(np.asarray(pc.utf8_length(lowered)) + gap)
+    bounds = kept.searchsorted(starts)
+    widened = np.repeat(bounds, -np.diff(bounds, prepend=0) % grid)
+    kept = np.insert(kept, widened, kept[widened - 1])
     return np.where(spaces, np.uint32(0x20), codes)[kept], kept, starts
 
 
+def _in_parts(columns: np.ndarray) -> Iterator[np.ndarray]:
+    return (columns[:, at : at + _ALIGNED_AT_ONCE] for at in range(0, columns.shape[1], _ALIGNED_AT_ONCE))
+
+
+def _united(found: Iterable[np.ndarray]) -> np.ndarray:
+    """Rows of item, start, end and edits, with the overlapping spans of an item as one that has their fewest edits."""
+    spans = np.concatenate([np.empty((4, 0), np.int64), *found], axis=1)
+    items, starts, ends, edits = spans[:, np.lexsort((spans[1], spans[0]))]
+    first, ends = merge_spans(items, starts, ends)
+    return np.stack([items[first], starts[first], ends, np.minimum.reduceat(edits, first)])
+
+
 class PassageIndex:
-    """The q-grams of the passages of some benchmark items. Its tables are built in the task that first needs them."""
+    """The q-grams of some benchmark items, by position. Its tables are built in the task that first needs them."""
 
     def __init__(self, item_ids: Iterable[int | None], texts: pa.Array, rule: MatchRule):
         self.rule = rule
         self._item_ids = pa.array(item_ids, pa.int64())
-        codes, places, starts = _normalised(pc.ascii_trim_whitespace(pc.replace_substring(texts, _GAP, "")), 1)
-        bounds = places.searchsorted(starts)
-        sizes = np.diff(bounds) - 1
-        items = Ragged.of_slices(codes, bounds[:-1], sizes * (sizes >= max(rule.min_chars, rule.gram_chars)))
-        passages = overlapping(items.offsets, rule.passage_chars, max(rule.passage_chars // 2, 1))
-        self._items, self._starts, self._lengths = passages
-        self._codes = np.pad(items.values, (0, rule.passage_chars))
-        self._budgets = rule.budget(self._lengths)
-        self._most_edits = int(self._budgets.max(initial=0))
+        self._longest = int(rule.lengths()[-1])
+        self._most_edits = int(rule.budget(self._longest))
         self._band_bits = self._most_edits.bit_length()
-        self._slot_bits = min(math.ceil(math.log2(len(codes) + 1)) + 6, 24)
+        # Bands overlap by the largest budget, so every alignment lies wholly in one of them.
+        self._width = (1 << self._band_bits) + self._most_edits
+        texts = pc.ascii_trim_whitespace(pc.replace_substring(texts, _GAP, ""))
+        self._codes, places, starts = _normalised(texts, 1, 1 << self._band_bits)
+        self._starts, self._ends = places.searchsorted(starts[:-1]), places.searchsorted(starts[1:] - 1)
+        # One row for each length that is searched, and one column for each item.
+        self._lengths = np.minimum(rule.lengths()[:, None], self._ends - self._starts)
+        self._budgets = rule.budget(self._lengths)
+        self._slot_bits = min(math.ceil(math.log2(len(self._codes) + 1)) + 6, 24)
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """A hash of the q-gram from each position. A collision can only add to a count, and so loses nothing."""
@@ -84,64 +112,119 @@ class PassageIndex:
             hashes *= _MULTIPLIER
         return hashes >> (32 - self._slot_bits)
 
+    def _needed(self, items: np.ndarray, gram_chars: int) -> np.ndarray:
+        """The q-grams that the lemma asks of each length of passage of these items."""
+        return self._lengths[:, items] + 1 - gram_chars * (self._budgets[:, items] + 1)
+
     @cached_property
-    def _postings(self) -> tuple[np.ndarray, Ragged, np.ndarray]:
-        """For each slot its list (0 is empty); each list's passages; and the q-gram's offset in each of those."""
-        counts = self._lengths - self.rule.gram_chars + 1
-        slots = self._slots(self._codes)[ranges(self._starts, counts)]
+    def _postings(self) -> tuple[np.ndarray, Ragged, int]:
+        """For each slot its list (0 is empty); each list's positions in the items; and the fewest hits of any match."""
+        sizes = self._ends - self._starts
+        items = np.flatnonzero(sizes >= max(self.rule.min_chars, self.rule.gram_chars))
+        positions = ranges(self._starts[items], sizes[items] - self.rule.gram_chars + 1)
+        slots = self._slots(self._codes)[positions]
         order = np.argsort(slots)
         runs = run_offsets(slots[order])
         lists = np.zeros(1 << self._slot_bits, np.min_scalar_type(len(runs)))
         lists[slots[order[runs[:-1]]]] = np.arange(1, len(runs))
-        return lists, Ragged(owners(offsets_of(counts))[order], np.append(0, runs)), ranges(0, counts)[order]
+        fewest = int(self._needed(items, self.rule.gram_chars).min(initial=self._longest))
+        return lists, Ragged(positions[order], np.append(0, runs)), fewest
 
-    def _crowded_bands(self, codes: np.ndarray) -> Iterator[np.ndarray]:
-        """``passage << 32 | band`` wherever that band and the next hold as many q-grams as the lemma asks."""
-        lists, passages, gram_offsets = self._postings
+    def _hits(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """The sorted ``band << 32 | position in the items`` of shared q-grams, in portions that overlap by a match."""
+        lists, postings, _ = self._postings
         listed = lists.take(self._slots(codes))
         places = np.flatnonzero(listed)
-        firsts, counts = passages.offsets[listed[places]], passages.lengths[listed[places]]
-        needed = self._lengths + 1 - self.rule.gram_chars * (self._budgets + 1)
+        firsts, counts = postings.offsets[listed[places]], postings.lengths[listed[places]]
         for part in portions(offsets_of(counts), _HITS_AT_ONCE):
-            part = slice(part.start, part.stop + self.rule.passage_chars + self._most_edits)
-            hits = ranges(firsts[part], counts[part])
-            diagonals = np.repeat(places[part] + self.rule.passage_chars, counts[part]) - gram_offsets[hits]
-            keys = np.sort(passages.values[hits] << 32 | diagonals >> self._band_bits)
-            last = np.arange(len(keys)) + needed[keys >> 32] - 1
-            yield keys[(last < len(keys)) & (keys.take(last, mode="clip") - keys <= 1)]
-
-    def _align(self, codes: np.ndarray, bands: np.ndarray) -> np.ndarray:
-        """Rows of passage, start, end and edits: the best alignment in each band, if it is within the budget."""
-        passages, width = bands >> 32, 2 * ((1 << self._band_bits) + self._most_edits)
-        origins = ((bands & 0xFFFFFFFF) << self._band_bits) - self.rule.passage_chars - self._most_edits
-        text = codes.take(origins + np.arange(self.rule.passage_chars + width)[:, None], mode="clip")
+            part = slice(part.start, part.stop + self._longest + self._most_edits)
+            positions = postings.values[ranges(firsts[part], counts[part])]
+            diagonals = np.repeat(places[part] + len(self._codes), counts[part]) - positions
+            keys = diagonals >> self._band_bits << 32 | positions
+            in_overlap = diagonals & ((1 << self._band_bits) - 1) < self._most_edits
+            yield np.sort(np.concatenate([keys, keys.compress(in_overlap) - (1 << 32)]))
+
+    def _crowded_tiles(self, hits: np.ndarray) -> np.ndarray:
+        """Rows of band, item and first start, for tiles that cover each passage with as many hits as the lemma asks."""
+        ahead = hits[self._postings[2] - 1 :]
+        firsts = np.flatnonzero(ahead - hits[: len(ahead)] < self._longest)
+        items = self._ends.searchsorted(hits[firsts] & 0xFFFFFFFF)
+        lasts = firsts + self._needed(items, self.rule.gram_chars) - 1
+        # How far before its first hit a passage can start and still hold the last one that it needs.
+        slack = self._lengths[:, items] - self.rule.gram_chars - (hits.take(lasts, mode="clip") - hits[firsts])
+        slack = slack.max(axis=0, where=lasts < len(hits), initial=-1)
+        keys, items, slack = (each[slack >= 0] for each in (hits[firsts], items, slack))
+        bands, positions = keys >> 32, keys & 0xFFFFFFFF
+        starts = np.maximum(positions - slack, self._starts[items])
+        first, ends = merge_spans(owners(run_offsets(bands, items)), starts, positions + 1)
+        counts = -((starts[first] - ends) // _TILE)
+        first = np.repeat(first, counts)
+        return np.stack([bands[first], items[first], starts[first] + _TILE * ranges(0, counts)])
+
+    def _origins(self, bands: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Where in the texts the lowest diagonal of each band meets that position of the items."""
+        return (bands << self._band_bits) - len(self._codes) + starts
+
+    def _candidates(self, codes: np.ndarray, tiles: np.ndarray) -> np.ndarray:
+        """Rows of band, item and start for the passages in the tiles that meet the lemma for 4-grams too.
+
+        A few common words can fill the count of long q-grams, but not this one, which spares aligning them. Only the low
+        byte of each letter is compared, which can only add to a count.
+        """
+        bands, items, starts = tiles
+        steps = np.arange(_TILE + self._longest + self._width)[:, None]
+        text = codes.take(self._origins(bands, starts) + steps, mode="clip").astype(np.uint8)
+        item = self._codes.take(starts + steps[: -self._width], mode="clip").astype(np.uint8)
+        shared = np.zeros((len(item) - 2, len(items)), bool)
+        for diagonal in range(self._width):
+            same = text[diagonal : diagonal + len(item)] == item
+            pairs = same[:-1] & same[1:]
+            shared[1:] |= pairs[:-2] & pairs[2:]
+        hopeful = shared.sum(axis=0) >= self._needed(items, 4).min(axis=0)
+        (bands, items, starts), before = tiles[:, hopeful], shared[:, hopeful].cumsum(axis=0)
+        ends = steps[:_TILE, None] + self._lengths[:, items]
+        counts = before[np.maximum(ends - 3, steps[:_TILE, None]), np.arange(len(items))] - before[:_TILE, None]
+        shifts, tile = ((counts >= self._needed(items, 4)) & (starts + ends <= self._ends[items])).any(axis=1).nonzero()
+        return np.stack([bands[tile], items[tile], starts[tile] + shifts])
+
+    def _align(self, codes: np.ndarray, candidates: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of item, start, end and edits: each passage's best alignment in its band, if it is within the budget."""
+        (bands, items, starts), width = candidates, self._width
+        origins, lengths = self._origins(bands, starts), self._lengths[:, items]
+        lengths = lengths * (starts + lengths <= self._ends[items])
+        text = codes.take(origins + np.arange(self._longest + width)[:, None], mode="clip")
         # A cell holds edits * width + the diagonal on which its alignment began.
-        diagonals = np.arange(width, dtype=np.int32)[:, None]
-        cells, final = np.repeat(diagonals, len(bands), axis=1), np.zeros((width, len(bands)), np.int32)
-        for done in range(self._lengths[passages].max()):
-            differs = text[done : done + width] != self._codes[self._starts[passages] + done]
-            stepped = cells + differs * np.int32(width)
-            np.minimum(stepped[:-1], cells[1:] + width, out=stepped[:-1])
-            cells = np.minimum.accumulate(stepped - diagonals * width) + diagonals * width
-            np.copyto(final, cells, where=self._lengths[passages] == done + 1)
-        edits, began = np.divmod(final.min(axis=0), width)
-        ends = origins + self._lengths[passages] + final.argmin(axis=0)
-        return np.stack([passages, origins + began, ends, edits])[:, edits <= self._budgets[passages]]
+        edit = np.min_scalar_type((self._longest + width) * width).type(width)
+        cells = np.repeat(np.arange(width, dtype=edit.dtype)[:, None], len(items), axis=1)
+        for length in range(1, lengths.max() + 1):
+            differs = text[length - 1 : length - 1 + width] != self._codes.take(starts + length - 1, mode="clip")
+            stepped = cells + differs * edit
+            np.minimum(stepped[:-1], cells[1:] + edit, out=stepped[:-1])
+            cells = stepped
+            for inserted in (1 << bit for bit in range(self._band_bits)):
+                np.minimum(cells[inserted:], cells[:-inserted] + inserted * edit, out=cells[inserted:])
+            if len(whole := np.flatnonzero((lengths == length).any(axis=0))):
+                edits, began = np.divmod(cells[:, whole].min(axis=0), width)
+                ends = origins[whole] + length + cells[:, whole].argmin(axis=0)
+                found = np.stack([items[whole], origins[whole] + began, ends, edits])
+                yield found[:, edits <= self.rule.budget(length)]
 
     def search(self, texts: pa.Array) -> dict:
         """For each text, the united spans in which each item is found, with the fewest edits of a passage there."""
-        # No alignment can afford to cross a gap.
-        codes, places, text_starts = _normalised(texts, self._most_edits + 1)
-        bands = np.unique(np.concatenate([np.empty(0, np.int64), *self._crowded_bands(codes)]))
-        found = [self._align(codes, bands[at : at + _ALIGNED_AT_ONCE]) for at in range(0, len(bands), _ALIGNED_AT_ONCE)]
-        passages, starts, ends, edits = np.concatenate([np.empty((4, 0), np.int64), *found], axis=1)
-        rows = text_starts.searchsorted(places[(starts + ends) // 2], "right") - 1
-        sizes = np.diff(text_starts)[rows] - self._most_edits - 1
-        starts = np.maximum(places.take(starts, mode="clip") - text_starts[rows], 0)
-        ends = np.minimum(places.take(ends - 1, mode="clip") + 1 - text_starts[rows], sizes)
-        order = np.lexsort((starts, self._items[passages], rows))
-        rows, items, starts, ends, edits = (each[order] for each in (rows, self._items[passages], starts, ends, edits))
-        first, ends = merge_spans(owners(run_offsets(rows, items)), starts, ends)
-        fields = [self._item_ids.take(items[first]), starts[first], ends, np.minimum.reduceat(edits, first)]
+        # No alignment can afford to reach the middle of a gap.
+        gap = 2 * self._most_edits + 1
+        codes, places, text_starts = _normalised(texts, gap, 1 << self._band_bits)
+        found = _united(
+            _united(self._align(codes, candidates))
+            for hits in self._hits(codes)
+            for tiles in _in_parts(self._crowded_tiles(hits))
+            for candidates in _in_parts(self._candidates(codes, tiles))
+        )
+        rows = text_starts.searchsorted(places[(found[1] + found[2]) // 2], "right") - 1
+        order = np.argsort(rows, kind="stable")
+        rows, (items, starts, ends, edits) = rows[order], found[:, order]
+        starts = np.maximum(places[starts] - text_starts[rows], 0)
+        ends = np.minimum(places[ends - 1] + 1 - text_starts[rows], np.diff(text_starts)[rows] - gap)
+        fields = [self._item_ids.take(items), starts, ends, edits]
         matches = pa.StructArray.from_arrays(fields, ["item_id", "start", "end", "edits"])
-        return {"matches": pa.ListArray.from_arrays(rows[first].searchsorted(np.arange(len(texts) + 1)), matches)}
+        return {"matches": pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(texts) + 1)), matches)}
