@@ -114,6 +114,26 @@ def test_parts_case_and_white_space_do_not_hide_an_item(frame_of, monkeypatch, a
     assert (leaks[100][0][match.start : match.end], match.edits) == (short, 0)
 
 
+def test_a_block_is_searched_before_the_next_is_fetched(spark, frame_of, monkeypatch):
+    searched, searched_at_fetch = spark.sparkContext.accumulator(0), []
+
+    class CountingIndex(PassageIndex):
+        def search(self, texts):
+            searched.add(len(texts))
+            return super().search(texts)
+
+    def fetched(*block):
+        searched_at_fetch.append(searched.value)
+        return CountingIndex(*block)
+
+    items = [(number, prose(number, 40)[:150]) for number in range(3)]
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 200)
+    monkeypatch.setattr(decontamination, "PassageIndex", fetched)
+    found = find_contamination(frame_of(items), frame_of(items, ITEMS)).collect()
+    assert {row.doc_id: [match.item_id for match in row.matches] for row in found} == {0: [0], 1: [1], 2: [2]}
+    assert (searched_at_fetch, searched.value) == ([0, 3, 6], 9)
+
+
 def test_empty_tables_leave_everything_clean(frame_of):
     assert not find_contamination(frame_of([(1, prose(1, 50))]), frame_of([], ITEMS)).first().contaminated
     assert find_contamination(frame_of([]), frame_of([(1, prose(1, 50))], ITEMS)).collect() == []

@@ -1,6 +1,7 @@
 """Finding benchmark items in a corpus, even where they were lightly edited or only partly quoted.
 
-The benchmark goes to the documents, in blocks of bounded size with one pass each. Only the matches are shuffled.
+The benchmark goes to the documents, in blocks of bounded size with one pass each. A block's matches are stored before
+the next block is fetched, so only one is held at a time. Only the matches are shuffled.
 """
 
 import math
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import sum_or_zero
 from touchline.llm.batches import per_text, text_of, with_fields
 from touchline.llm.qgram_filter import MatchRule, PassageIndex
-from touchline.operators.frames import broadcast_if_small, union_of
+from touchline.operators.frames import broadcast_if_small, materialize, union_of
 
 # The benchmark text that is sent to the executors for one pass. An item counts for this much more than its text.
 BLOCK_CHARS = 1 << 19
@@ -49,7 +50,7 @@ def find_contamination(
     key = F.struct(F.xxhash64(id_col).alias("of_id"), F.xxhash64(text_col).alias("of_text")).alias("key")
     texts = docs.select(key, F.col(text_col).alias("text"))
     searches = (per_text(block.search, f"matches {_MATCHES}", "text") for block in _blocks(items, rule))
-    found = union_of(with_fields(texts, search).select("key", F.explode("matches")) for search in searches)
+    found = union_of(materialize(with_fields(texts, search).select("key", F.explode("matches"))) for search in searches)
     found = broadcast_if_small(found.groupBy("key").agg(F.array_sort(F.collect_set("col")).alias("found")))
     others = docs.drop("contaminated", "matches").select(key, F.struct("*").alias("row"))
     return others.join(found, "key", "left").select(
