@@ -2,6 +2,7 @@
 
 import struct
 import zlib
+from collections.abc import Callable
 
 import numpy as np
 import pytest
@@ -10,7 +11,6 @@ from tests.brute_force import site
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, by, rows_of, sql_rows
 from touchline.functions import pixels
-from touchline.functions.pixels import PHOTO_FIGURES, photo_of
 from touchline.operators import photos
 from touchline.operators.frames import local_frame
 from touchline.plans import profiles
@@ -31,9 +31,16 @@ def png_file(rgb: np.ndarray) -> bytes:
     return b"\x89PNG\r\n\x1a\n" + b"".join((len(c) - 4).to_bytes(4) + c + zlib.crc32(c).to_bytes(4) for c in chunks)
 
 
-def figures(rgb: np.ndarray) -> list[int]:
-    made = photo_of(png_file(rgb))
-    return [made[name] for name in PHOTO_FIGURES]
+@pytest.fixture
+def figures(spark) -> Callable[[np.ndarray], list[int]]:
+    """The figures of the photo that is made from these pixels."""
+
+    def measure(rgb: np.ndarray) -> list[int]:
+        images = local_frame(spark, [(1, png_file(rgb))], "download_id BIGINT, image BINARY")
+        (made,) = photos.photos_of(images).collect()
+        return [made.photo[name] for name in photos.PHOTO_FIGURES]
+
+    return measure
 
 
 def decoded_by_java(spark, folder) -> dict[str, np.ndarray]:
@@ -45,31 +52,40 @@ def decoded_by_java(spark, folder) -> dict[str, np.ndarray]:
     }
 
 
-def test_backdrop_colour_inside_the_player_stays():
+def test_backdrop_colour_inside_the_player_stays(figures):
     rgb = portrait(20, 20, slice(5, 15), slice(5, 15))
     rgb[6:10, 6:10] = rgb[5, 5] = 245
     rgb[0, 10], rgb[0, 12] = 245 - 24, 245 - 25
     assert figures(rgb)[0] == 100
 
 
-def test_backdrop_is_followed_round_corners():
+def test_backdrop_is_followed_round_corners(figures):
     rgb = portrait(20, 20, slice(5, 20), slice(5, 15))
     rgb[11:20, 7] = rgb[11, 7:12] = rgb[8:12, 11] = 245
     assert figures(rgb)[0] == np.sum(rgb[..., 0] != 245)
 
 
-def test_the_margin_stops_at_the_edge():
+def test_the_margin_stops_at_the_edge(figures):
     assert figures(portrait(400, 400, slice(100, 200), slice(100, 200))) == [10_000, 72, 78, 156, 144, 156, 144]
     assert figures(portrait(200, 400, slice(100, 200), slice(10, 110))) == [10_000, 0, 78, 138, 122, 138, 122]
     assert figures(portrait(8, 9, slice(0), slice(0))) == [0, 0, 0, 9, 8, 9, 8]
 
 
-def test_a_large_photo_shrinks_in_proportion():
+def test_a_large_photo_shrinks_in_proportion(figures):
     assert figures(portrait(1400, 701, slice(10, 1400), slice(10, 690)))[-2:] == [351, 700]
     assert figures(portrait(300, 900, slice(10, 300), slice(10, 890)))[-2:] == [600, 200]
     assert figures(portrait(1, 2000, slice(0), slice(0)))[-2:] == [600, 1]
 
 
+def test_a_photo_is_framed_from_its_bounding_box_without_python(spark):
+    bounds = "image_width BIGINT, image_height BIGINT, left BIGINT, right BIGINT, top BIGINT, bottom BIGINT"
+    boxes = local_frame(spark, [(400, 200, 10, 110, 100, 200), (701, 1400, 10, 690, 10, 1400)], bounds)
+    boxes = boxes.selectExpr("struct(*) AS box")
+    framed = boxes.select(*photos.framing(boxes.box))
+    assert list(map(list, framed.collect())) == [[0, 78, 138, 122, 138, 122], [0, 0, 701, 1400, 351, 700]]
+    assert "Python" not in framed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_downloads_are_decoded_as_java_decodes_them(spark, larger_dir, tmp_path):
     downloads = sql_rows(larger_dir, "SELECT download_id::VARCHAR AS name, image FROM portrait_downloads")
     whole = {row["name"]: row["image"] for row in downloads if b"IEND" in (row["image"] or b"")}

@@ -1,7 +1,8 @@
-"""Turning one PNG portrait into the showcase's photo: no background, a margin around the player, bounded size."""
+"""The two steps of making a photo that need its pixels: finding the player in a PNG portrait, and drawing a crop."""
 
 import struct
 import zlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +16,9 @@ ship_with_tasks(__name__)
 
 # How far each channel of the backdrop may be from the top-left pixel.
 BACKDROP_TOLERANCE = 24
-# The room left on each side in percent of the player's own width and height, and the largest photo in pixels.
-MARGIN_WIDTH, MARGIN_HEIGHT = 28, 22
-MAX_WIDTH, MAX_HEIGHT = 600, 700
 
-PHOTO_FIGURES = ("subject_pixels", "crop_left", "crop_top", "crop_width", "crop_height", "width", "height")
-_PHOTO = pa.struct(dict.fromkeys(PHOTO_FIGURES, pa.int32()) | {"subject_pixels": pa.int64(), "png": pa.binary()})
+_BOUNDS = dict.fromkeys(("image_width", "image_height", "left", "right", "top", "bottom"), pa.int64())
+_SUBJECT = pa.struct({"subject_pixels": pa.int64(), **_BOUNDS, "rgba": pa.binary()})
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 
@@ -72,34 +70,46 @@ def _backdrop(rgb: np.ndarray) -> np.ndarray:
     return reached
 
 
-def _with_margin(occupied: np.ndarray, percent: int) -> tuple[int, int]:
-    """The start and length of the crop along one axis; all of it if nothing is occupied."""
-    first, end = int(occupied.argmax()), len(occupied) - int(occupied[::-1].argmax())
-    margin = (end - first) * percent // 100
-    return max(first - margin, 0), min(end + margin, len(occupied)) - max(first - margin, 0)
+def _extent(occupied: np.ndarray) -> tuple[int, int]:
+    """The start and end of what is occupied along one axis; all of it if nothing is."""
+    return int(occupied.argmax()), len(occupied) - int(occupied[::-1].argmax())
 
 
-def photo_of(png: bytes) -> dict | None:
-    """The ``PHOTO_FIGURES`` and the ``png`` of the photo; None for bytes that are no whole RGB image."""
+def _subject_of(png: bytes) -> dict | None:
     try:
         rgb = _decoded(png)
     except (ValueError, struct.error, zlib.error):
         return None
-    subject = ~_backdrop(rgb)
-    left, wide = _with_margin(subject.any(axis=0), MARGIN_WIDTH)
-    top, high = _with_margin(subject.any(axis=1), MARGIN_HEIGHT)
-    shrunk, whole = min((1, 1), (MAX_WIDTH, wide), (MAX_HEIGHT, high), key=lambda scale: scale[0] / scale[1])
-    width, height = (max((2 * size * shrunk + whole) // (2 * whole), 1) for size in (wide, high))
+    mask = ~_backdrop(rgb)
+    bounds = *mask.shape[::-1], *_extent(mask.any(axis=0)), *_extent(mask.any(axis=1))
+    rgba = zlib.compress(np.dstack([rgb, 255 * mask]).astype(np.uint8).tobytes(), 1)
+    return dict(zip(_SUBJECT.names, (mask.sum(), *bounds, rgba), strict=True))
+
+
+def subject(png: Column | str) -> Column:
+    """The player's ``subject_pixels`` and bounding box (ends exclusive), the image's size, and its packed ``rgba``.
+
+    Null for bytes that are no whole RGB image.
+    """
+
+    def find_subject(images: pa.Array) -> pa.Array:
+        return pa.array([_subject_of(image) if image else None for image in images.to_pylist()], _SUBJECT)
+
+    return F.arrow_udf(find_subject, from_arrow_type(_SUBJECT))(png)
+
+
+def _drawn(rgba: bytes, image_width: int, left: int, top: int, wide: int, high: int, width: int, height: int) -> bytes:
     # Each pixel of the photo is the one at its centre, so no backdrop bleeds into the player's outline.
-    rows, columns = top + np.arange(1, 2 * height, 2) * high // (2 * height), np.arange(1, 2 * width, 2) * wide
-    rgba = np.dstack([rgb, 255 * subject])[rows][:, left + columns // (2 * width)]
-    return dict(zip(_PHOTO.names, (subject.sum(), left, top, wide, high, width, height, _encoded(rgba)), strict=True))
+    rows = top + np.arange(1, 2 * height, 2) * high // (2 * height)
+    columns = left + np.arange(1, 2 * width, 2) * wide // (2 * width)
+    return _encoded(np.frombuffer(zlib.decompress(rgba), np.uint8).reshape(-1, image_width, 4)[rows][:, columns])
 
 
-def photo(png: Column | str) -> Column:
-    """``photo_of`` as a struct column. Nulls stay null."""
+def rendered(found: Column, crop: Sequence[Column], size: Sequence[Column]) -> Column:
+    """The PNG of a ``subject``, cut to ``crop`` (left, top, width, height) and scaled to ``size``. Nulls stay null."""
 
-    def cut_out(images: pa.Array) -> pa.Array:
-        return pa.array([photo_of(image) if image else None for image in images.to_pylist()], _PHOTO)
+    def render(*columns: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in columns), strict=True)
+        return pa.array([_drawn(*row) if row[0] else None for row in rows], pa.binary())
 
-    return F.arrow_udf(cut_out, from_arrow_type(_PHOTO))(png)
+    return F.arrow_udf(render, "BINARY")(found["rgba"], found["image_width"], *crop, *size)

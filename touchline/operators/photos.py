@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import first_label
 from touchline.functions.names import photo_file
-from touchline.functions.pixels import photo
+from touchline.functions.pixels import rendered, subject
 from touchline.functions.populations import is_regular, is_young
-from touchline.operators.frames import spread
+from touchline.operators.frames import computed_once, spread
 from touchline.operators.joins import having_key, lookup
 from touchline.operators.name_rules import latest_rules
 from touchline.operators.profiles import PORTRAIT_WEIGHTS, winner, with_ranked_candidates, with_search
@@ -15,6 +15,11 @@ from touchline.operators.ranking import first_per_key, last_per_key
 
 PHOTO_STATUSES = ("present", "no_candidate", "no_link", "no_image", "to_download")
 CUT_OUT_STATUSES = ("present", "no_download", "unreadable", "saved")
+PHOTO_FIGURES = ("subject_pixels", "crop_left", "crop_top", "crop_width", "crop_height", "width", "height")
+
+# The room left on each side in percent of the player's own width and height, and the largest photo in pixels.
+MARGIN_WIDTH, MARGIN_HEIGHT = 28, 22
+MAX_WIDTH, MAX_HEIGHT = 600, 700
 
 
 def _listed(photo_files: DataFrame) -> DataFrame:
@@ -105,13 +110,45 @@ def chosen_downloads(sources: DataFrame, downloads: DataFrame) -> DataFrame:
     return first_per_key(rows, ["player_name"], F.isnull("download_id"), "stat_id").drop("stat_id")
 
 
+def _with_margin(first: Column, end: Column, limit: Column, percent: int) -> tuple[Column, Column]:
+    """The start and length of the crop along one axis."""
+    margin = F.call_function("div", (end - first) * percent, F.lit(100))
+    start = F.greatest(first - margin, F.lit(0))
+    return start, F.least(end + margin, limit) - start
+
+
+def _fitted(side: Column, wide: Column, high: Column) -> Column:
+    """One side of a crop after shrinking it in proportion to fit, rounded half up to one pixel or more."""
+    limits = (MAX_WIDTH, wide), (MAX_HEIGHT, high)
+    shrunk = (F.call_function("div", 2 * side * most + whole, 2 * whole) for most, whole in limits)
+    return F.greatest(F.least(side, *shrunk), F.lit(1))
+
+
+def framing(box: Column) -> list[Column]:
+    """The crop's left, top, width and height and the photo's width and height, from the bounds of a ``subject``."""
+    left, wide = _with_margin(box["left"], box["right"], box["image_width"], MARGIN_WIDTH)
+    top, high = _with_margin(box["top"], box["bottom"], box["image_height"], MARGIN_HEIGHT)
+    figures = left, top, wide, high, _fitted(wide, wide, high), _fitted(high, wide, high)
+    return [figure.cast("INT").alias(name) for figure, name in zip(figures, PHOTO_FIGURES[1:], strict=True)]
+
+
+def photos_of(images: DataFrame) -> DataFrame:
+    """Each ``download_id`` with its ``photo``: the ``PHOTO_FIGURES`` and ``png``, or null for an unreadable image."""
+    subjects = computed_once(images.select("download_id", subject("image").alias("subject")), "subject")
+    found = F.col("subject")
+    figures = framing(found)
+    png = rendered(found, figures[:4], figures[4:]).alias("png")
+    photo = F.struct(found["subject_pixels"].alias("subject_pixels"), *figures, png)
+    return subjects.select("download_id", F.when(found.isNotNull(), photo).alias("photo"))
+
+
 def cut_outs(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
     """Per player name, the ``status``, and the figures, ``file_name`` and ``png`` of the photo if one could be made.
 
     Only the chosen images are decoded, each once, and no others are shuffled.
     """
     images = spread(having_key(downloads.select("download_id", "image"), chosen, "download_id"), "download_id")
-    made = lookup(chosen, images.select("download_id", photo("image").alias("photo")), "download_id", "player_name")
+    made = lookup(chosen, photos_of(images), "download_id", "player_name")
     failures = {"present": F.col("is_present"), "no_download": F.isnull("download_id"), "unreadable": F.isnull("photo")}
     name = photo_file("player_name")
     return made.select(
