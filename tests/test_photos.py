@@ -15,6 +15,7 @@ from touchline.operators import photos
 from touchline.operators.frames import local_frame
 from touchline.plans import profiles
 from touchline.sources import photo_folder
+from touchline.sources.filesystem import FileSystem
 
 SHIRT = (200, 40, 10)
 
@@ -148,3 +149,17 @@ def test_a_folder_stands_in_for_the_listing_whatever_its_names_and_sizes(spark,
     assert {row.file_name: row.size_bytes for row in listed} == {name: number % 2 for number, name in enumerate(names)}
     from_folder = profiles.missing_photos(spark, data_dir, photo_folder=str(tmp_path))
     assert_same_rows(from_folder, rows_of(profiles.missing_photos(spark, data_dir)))
+
+
+def test_executors_list_a_mounted_folder_as_hadoop_does(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(photo_folder, "LISTING_PAGE", 2)
+    folder = tmp_path / "100% photos"
+    (folder / "inner").mkdir(parents=True)
+    for number, name in enumerate(["empty.png", "_padded.png", ".hidden.png", "Жан Бро.png", "inner/deep.png"]):
+        (folder / name).write_bytes(b"x" * number)
+    with monkeypatch.context() as patch:
+        patch.delattr(FileSystem, "files")
+        listed = sorted(photo_folder.list_photo_folder(spark, str(folder)).collect())
+    monkeypatch.setattr(FileSystem, "mounted_path", lambda *_: None)
+    assert listed == sorted(photo_folder.list_photo_folder(spark, str(folder)).collect())
+    assert len(listed) == 4

@@ -24,6 +24,11 @@ class FileSystem:
         """The full address of ``path``, with its scheme."""
         return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
 
+    def mounted_path(self, path: str) -> str | None:
+        """The operating system's own path for ``path``; None on a file system that is not mounted."""
+        address = self._hadoop.makeQualified(self._path(path)).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
