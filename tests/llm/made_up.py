@@ -1,6 +1,7 @@
 """Made-up texts for the corpus operators."""
 
 import random
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -65,7 +66,10 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
 def table_rows(data_dir: str, query: str) -> list[dict]:
     """The result of a DuckDB query over the corpus tables in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in ("documents", "labels", "benchmark", "pages"):
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{data_dir}/{name}.parquet')")
+        for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
+            path = Path(data_dir, f"{name}.parquet")
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         rows = connection.execute(query).fetchall()
         return [dict(zip([column for column, *_ in connection.description], row, strict=True)) for row in rows]

@@ -3,6 +3,8 @@
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from touchline.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges, sums
 
@@ -14,6 +16,16 @@ def is_space(codes: np.ndarray) -> np.ndarray:
     return (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
 
 
+def ascii_lowered(texts: pa.Array) -> Ragged:
+    """The bytes of the texts, with A to Z in lower case and all else as it was."""
+    return Ragged.of_texts(pc.ascii_lower(texts))
+
+
+def bytes_except(excluded: bytes) -> np.ndarray:
+    """For each of the 256 bytes, whether it is not among ``excluded``."""
+    return ~np.isin(np.arange(256), list(excluded))
+
+
 def _lanes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position as one integer."""
     return np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
@@ -32,11 +44,12 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
 
 
 class Words:
-    """The runs of bytes between ASCII white space. ``offsets`` says which of them belong to which text."""
+    """The runs of ``word_bytes``, by default all but ASCII white space. ``offsets`` says which belong to which text."""
 
-    def __init__(self, texts: Ragged):
+    def __init__(self, texts: Ragged, word_bytes: np.ndarray | None = None):
         self.texts = texts
-        solid = np.concatenate([[False], ~is_space(texts.values), [False]])
+        in_word = ~is_space(texts.values) if word_bytes is None else word_bytes.take(texts.values)
+        solid = np.concatenate([[False], in_word, [False]])
         joined = solid[:-1] & solid[1:]
         joined[texts.offsets] = False
         self.starts = np.flatnonzero(solid[1:] & ~joined)
