@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.collocations import find_collocations
 from touchline.llm.decontamination import find_contamination
 from touchline.llm.fertility import Vocabularies, apply_fertility_rules
+from touchline.llm.hard_negatives import mine_hard_negatives
+from touchline.llm.licenses import find_licenses, labels_of
 from touchline.llm.line_quality import score_quality, train_quality
 from touchline.llm.main_text import extract_main_text
 from touchline.llm.near_dedup import near_duplicate_classes
@@ -22,6 +25,8 @@ from touchline.sources.store import Store
 TOXICITY_HOLD_OUT = 3, 1
 QUALITY_HOLD_OUT = 4, 2
 COUNTED_KINDS = ("email", "ip", "card", "phone")
+# Every so many vectors are anchors, and every so many move on to the next of the labels.
+ANCHOR_EVERY, RELABEL_EVERY, LABELS = 100, 7, 10
 
 
 def _texts(spark: SparkSession, data_dir: str, table: str = "documents", key: str = "doc_id") -> DataFrame:
@@ -127,5 +132,34 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has one of the three base phrases, and the labels and the score of all that it states."""
+    base = F.filter("license_matches", lambda match: match["form"] == "phrase")
+    return find_licenses(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("BIGINT").alias("n_base"),
+        F.array_min(base["first_word"]).cast("BIGINT").alias("first_word"),
+        F.array_max(base["first_word"]).cast("BIGINT").alias("last_word"),
+        F.array_join(labels_of(base), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("licenses", base["label"])), ",").alias("labels"),
+        F.col("license_score").alias("score"),
+        _listed(F.col("license_matches"), "label", "form", "start", "end").alias("matches"),
+    )
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of two to five words in each language of the documents."""
+    return find_collocations(_texts(spark, data_dir))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five hard negatives for each of the five best positives of every hundredth embedding, under noisy labels."""
+    vec_id, label = F.col("vec_id"), F.col("label").cast("BIGINT")
+    noisy = F.when(vec_id % RELABEL_EVERY == 0, (label + 1) % LABELS).otherwise(label)
+    vectors = Store(spark, data_dir).read("embeddings").withColumn("label", noisy)
+    return mine_hard_negatives(vectors, is_anchor=vec_id % ANCHOR_EVERY == 0)
+
+
 def _listed(structs: Column, *fields: str) -> Column:
     return F.array_join(F.transform(structs, lambda struct: F.concat_ws(":", *(struct[name] for name in fields))), ",")

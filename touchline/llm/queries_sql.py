@@ -44,3 +44,82 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0
     coalesce(n_covered, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM lined LEFT JOIN covered USING (doc_id)
 """
+
+_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+BASE_LICENSE_PHRASES = rf"""
+WITH worded AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents
+),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS place FROM worded),
+windows AS (
+    SELECT doc_id, place, string_agg(word || ' ', '') OVER ahead AS run FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+),
+phrases(phrase, label) AS (
+    VALUES ('under the mit license ', 'mit'), ('apache license version 2 ', 'apache-2'), ('cc by nc ', 'cc-by-nc')
+),
+found AS (
+    SELECT doc_id, count(*) AS places, min(place) AS first_word, max(place) AS last_word,
+        string_agg(DISTINCT label, ',' ORDER BY label) AS labels
+    FROM windows JOIN phrases ON starts_with(run, phrase) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_base, first_word, last_word,
+    coalesce(labels, '') AS base_labels
+FROM worded LEFT JOIN found USING (doc_id)
+"""
+
+STRONGEST_PHRASES = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+),
+worded AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM worded GROUP BY lang),
+counts AS (
+    SELECT lang, words[first : first + size - 1] AS words, count(*) AS f
+    FROM (SELECT *, generate_subscripts(words, 1) AS first FROM worded), range(1, 6) AS sizes(size)
+    WHERE first + size - 1 <= len(words) GROUP BY ALL HAVING f >= 100
+),
+candidates AS (SELECT *, array_to_string(words, ' ') AS phrase FROM counts WHERE len(words) > 1),
+whole AS (
+    FROM candidates c WHERE NOT EXISTS (
+        FROM candidates longer
+        WHERE longer.lang = c.lang AND longer.phrase != c.phrase AND longer.f >= c.f
+            AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' ')
+    )
+),
+scored AS (
+    SELECT c.lang, phrase, c.f AS a, head.f AS l, rest.f AS r, n,
+        (1000::HUGEINT * c.f * n // (head.f::HUGEINT * rest.f))::BIGINT AS score, cut
+    FROM (SELECT *, unnest(range(1, len(words))) AS cut FROM whole) c
+    JOIN totals USING (lang)
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:cut]
+    JOIN counts rest ON rest.lang = c.lang AND rest.words = c.words[cut + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM scored QUALIFY rank <= 2000
+"""
+
+HARD_NEGATIVES = """
+WITH usable AS (
+    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
+        [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_alike,
+        list_dot_product(a.vector, b.vector)::BIGINT AS score
+    FROM usable a JOIN usable b ON a.vec_id != b.vec_id WHERE a.vec_id % 100 = 0
+),
+positives AS (
+    FROM scored WHERE is_alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.is_alike AND 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
+QUALIFY rank <= 5
+"""
