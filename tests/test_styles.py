@@ -4,13 +4,16 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import dense_styles, site
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, by, pick, rows_of, sql_rows
-from touchline.operators import kmeans
+from touchline.functions.cell_tree import CellTree
+from touchline.operators import kmeans, point_cloud
 from touchline.operators.frames import local_frame
 from touchline.operators.neighbours import DIRECTION, nearest, with_direction
+from touchline.operators.point_cloud import PointCloud
 from touchline.operators.styles import ROLE_GROUPS
 from touchline.plans import ingest_sql, study, styles
 from touchline.sources.store import Store
@@ -61,6 +64,51 @@ def test_every_start_converges_on_all_rows_of_a_large_group(spark):
     assert model.error <= 1.001 * lowest_error(points)
 
 
+def test_a_cell_tree_gives_exact_totals_without_looking_at_most_points():
+    chance = np.random.default_rng(1)
+    points, weights = chance.normal(size=(15_001, 3)), chance.exponential(size=(15_001, 2))
+    points[:5000] = points[0]
+    centres, weightings = chance.normal(size=(3, 3)) + chance.normal(0, 0.05, (4, 3, 3)), np.array([0, 1, 1, 0])
+    centres[3, 2] = centres[3, 0]
+    tree = CellTree.from_row(CellTree.grow(points, weights)[0].stored())
+    totals, looked_at = tree.totals(centres, weightings)
+    for model, weight, found in zip(centres, weights.T[weightings], totals, strict=True):
+        clusters = ((points[:, None] - model) ** 2).sum(axis=2).argmin(axis=1)
+        powers = np.column_stack([weight, weight[:, None] * points, weight * (points**2).sum(axis=1)])
+        assert found == pytest.approx(np.array([powers[clusters == cluster].sum(axis=0) for cluster in range(3)]))
+    assert 0 < looked_at < 0.25 * len(points)
+
+
+@pytest.fixture
+def blob(spark):
+    """Two groups without any clusters, of which one holds nine rows in ten, and a third of those on one point."""
+    axes = [f"IF(id % 3 = 0, 0.5, xxhash64(id, {axis}) / 5e18) AS {name}" for axis, name in enumerate("ab")]
+    return spark.range(0, 60_000, numPartitions=5).selectExpr("id", "IF(id % 10 = 0, 'few', 'many') AS kind", *axes)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_step_is_one_job_of_even_tasks_over_all_rows(spark, blob):
+    cloud, tracker = PointCloud(blob, "kind", ["a", "b"], "id", [F.lit(1)], 1), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("lloyd", "one step")
+    totals = cloud.totals(dict.fromkeys(["few", "many"], (np.eye(3, 2)[None], np.array([0]))))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    (job,) = tracker.getJobIdsForGroup("lloyd")
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks == 8
+    assert {name: sums[..., 0].sum() for name, sums in totals.items()} == {"few": 6000, "many": 54_000}
+    assert cloud.points_looked_at < 0.1 * cloud.points_passed == 6000
+
+
+def test_the_clusters_do_not_depend_on_the_partitions_or_need_a_fine_overview(blob, configure, monkeypatch):
+    monkeypatch.setattr(point_cloud, "SITES_PER_ROUND", 4)
+    whole = kmeans.fit_kmeans(blob, "kind", ["a", "b"], "id", [kmeans.Fit(-7)])
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for model, dealt in zip(whole, kmeans.fit_kmeans(blob, "kind", ["a", "b"], "id", [kmeans.Fit(-7)]), strict=True):
+        assert model.sizes.tolist() == dealt.sizes.tolist()
+        assert model.centres == pytest.approx(dealt.centres)
+        assert model.centres == pytest.approx(model.means, abs=kmeans.TOLERANCE)
+
+
 def test_reaching_the_step_limit_is_reported(spark, monkeypatch, reported):
     monkeypatch.setattr(kmeans, "MAX_STEPS", 1)
     fitted(spark, {"blob": np.random.default_rng(0).normal(size=(200, 2))})

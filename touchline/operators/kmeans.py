@@ -1,23 +1,24 @@
 """K-means for several groups, starts and resamples at once, all of them on every row.
 
-Fitting each with MLlib would scan the rows once per model and iteration. Here every model is one row of centres, and
-one join and one aggregation draw a next centre for all of them (k-means++) or advance all of them by a Lloyd step.
+Fitting each with MLlib would scan the rows once per model and iteration. Here the rows are stored once, as a
+``PointCloud``. Every start is seeded on its k-means|| overview, in which all rows are summed, and then takes exact
+Lloyd steps on the rows themselves until it has converged. One job advances all starts of all groups by a step.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
-from itertools import batched, product
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import added, constant, uniform
-from touchline.operators.frames import collect_at_most, local_frame, materialize
-from touchline.reporting import log
+from touchline.functions.cell_tree import cluster_totals
+from touchline.functions.expressions import added
+from touchline.operators.frames import local_frame
+from touchline.operators.point_cloud import PerGroup, PointCloud
+from touchline.reporting import log, report
 
 CLUSTERS = 3
 STARTS = 10
@@ -27,7 +28,6 @@ TOLERANCE = 0.005
 # Centres that keep their direction go this many times as far. Any factor under two still lowers the error.
 _STRIDE = 1.8
 _TRIES_PER_CENTRE = 3
-_MAX_GROUPS = 1000
 
 
 class Fit(NamedTuple):
@@ -45,34 +45,15 @@ class Model:
     fit: int
     start: int
     centres: np.ndarray
-    means: np.ndarray | None = None
-    sizes: np.ndarray | None = None
-    error: float = 0.0
-    last_step: np.ndarray | float = 0.0
-
-    def measured(self, totals: Sequence[Row]) -> "Model":
-        """The model with the totals of its clusters taken in. An empty cluster keeps its centre."""
-        means, sizes = self.centres.copy(), np.zeros(CLUSTERS)
-        for total in totals:
-            means[total.cluster], sizes[total.cluster] = np.array(total.sums) / total.size, total.size
-        return replace(self, means=means, sizes=sizes, error=sum(total.error for total in totals))
-
-    def advanced(self) -> "Model":
-        """The model with its centres moved to the means of their rows, or past them on a steady course."""
-        step = self.means - self.centres
-        stride = _STRIDE if np.sum(step * self.last_step) > 0 else 1.0
-        return replace(self, centres=self.centres + stride * step, last_step=step)
+    means: np.ndarray
+    sizes: np.ndarray
+    error: float
 
     def ordered_by(self, feature: int) -> "Model":
         """The model with its clusters in ascending order of one feature's mean, the empty ones last."""
         order = np.lexsort((self.means[:, feature], self.sizes == 0))
         return replace(self, centres=self.centres[order], means=self.means[order], sizes=self.sizes[order])
 
-    @property
-    def converged(self) -> bool:
-        """Whether the centres are, within the tolerance, the means of their own rows."""
-        return bool(np.linalg.norm(self.means - self.centres, axis=1).max() <= TOLERANCE)
-
 
 @cache
 def _nearest(features: tuple[str, ...]) -> tuple[Column, list[Column]]:
@@ -101,59 +82,69 @@ def assign(
     return joined.select("*", distances).select("*", *outcome).drop("_centres", "_distances")
 
 
-@cache
-def _cluster_totals(features: tuple[str, ...]) -> list[Column]:
-    weight = F.get("weights", "fit")
-    sums = F.array(*(F.sum(weight * F.col(feature)) for feature in features))
-    return [F.sum(weight).alias("size"), F.sum(weight * F.col("error")).alias("error"), sums.alias("sums")]
-
-
-def _measure(points: DataFrame, group: str, features: Sequence[str], models: Sequence[Model]) -> list[Model]:
-    clusters = assign(points, group, features, models, "inner").groupBy("model", "cluster")
-    totals = defaultdict(list)
-    for total in collect_at_most(clusters.agg(*_cluster_totals(tuple(features))), CLUSTERS * len(models), "clusters"):
-        totals[total.model].append(total)
-    return [model.measured(totals[index]) for index, model in enumerate(models)]
-
-
-def _drawn(
-    points: DataFrame, group: str, features: Sequence[str], models: Sequence[Model], seed: Column, centre: int
-) -> list[Model]:
-    """Each model with a new ``centre``: the point that wins a race at its weight times its squared distance.
-
-    Until they are drawn, the later centres repeat it.
-    """
-    speed = F.get("weights", "fit") * (F.col("error") if centre else 1)
-    attempt = F.col("model") % _TRIES_PER_CENTRE if centre else F.lit(0)
-    lead = speed / -F.ln(uniform("point_id", seed, "start", F.lit(centre), attempt))
-    races = assign(points, group, features, models, "inner").groupBy("model")
-    winners = races.agg(F.array(*(F.max_by(feature, lead) for feature in features)))
-    winners = dict(collect_at_most(winners, len(models), "centres"))
-    return [
-        replace(model, centres=np.vstack([model.centres[:centre], [winners[index]] * (CLUSTERS - centre)]))
-        for index, model in enumerate(models)
-    ]
-
-
-def _starts(points: DataFrame, group: str, features: Sequence[str], fits: Sequence[Fit]) -> list[Model]:
-    """Greedy k-means++: each further centre is the best of a few draws. The models come back measured."""
-    groups = sorted(name for (name,) in collect_at_most(points.select(group).distinct(), _MAX_GROUPS, "groups"))
-    blank = np.zeros((CLUSTERS, len(features)))
-    models = [Model(*which, blank) for which in product(groups, range(len(fits)), range(STARTS))]
-    seed = F.get(constant([fit.seed for fit in fits], "ARRAY<BIGINT>"), "fit")
-    models = _drawn(points, group, features, models, seed, centre=0)
-    for centre in range(1, CLUSTERS):
-        tries = [model for model in models for _ in range(_TRIES_PER_CENTRE)]
-        tries = _measure(points, group, features, _drawn(points, group, features, tries, seed, centre))
-        models = [min(rivals, key=lambda model: model.error) for rivals in batched(tries, _TRIES_PER_CENTRE)]
-    return models
-
-
-def _best_of_each(models: Sequence[Model]) -> list[Model]:
-    best = {}
-    for model in sorted(models, key=lambda model: (np.count_nonzero(model.sizes == 0), model.error, model.start)):
-        best.setdefault((model.group, model.fit), model)
-    return list(best.values())
+def _first_centres(moments: np.ndarray, chance: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ among the weighted sites of an overview: each further centre is the best of a few draws."""
+    weights, sites = moments[:, 0], moments[:, 1:-1] / moments[:, :1]
+    centres, distances = [], np.full(len(sites), np.inf)
+    for tries in [1] + [_TRIES_PER_CENTRE] * (CLUSTERS - 1):
+        speeds = weights * distances if centres else weights
+        drawn = sites[(speeds / chance.exponential(size=(tries, len(sites)))).argmax(axis=1)]
+        outcomes = np.minimum(distances, ((drawn[:, None] - sites) ** 2).sum(axis=2))
+        best = (outcomes @ weights).argmin()
+        centres, distances = [*centres, drawn[best]], outcomes[best]
+    return np.array(centres)
+
+
+class _Starts:
+    """All starts of all fits of one group, as arrays whose first axis runs through the starts of each fit in turn."""
+
+    def __init__(self, overview: np.ndarray, fits: Sequence[Fit]):
+        chances = [np.random.default_rng(fit.seed % 2**64) for fit in fits]
+        self.fits = np.repeat(np.arange(len(fits)), STARTS)
+        self.centres = np.array([_first_centres(overview[:, fit], chances[fit]) for fit in self.fits])
+        self._totals = np.zeros((*self.centres.shape[:2], overview.shape[-1]))
+        self.resume()
+
+    def resume(self) -> None:
+        """Set every start moving from where it is."""
+        self.moving = np.arange(len(self.fits))
+        self._steps, self._last_steps = np.zeros((2, *self.centres.shape))
+
+    def advance(self) -> tuple[np.ndarray, np.ndarray]:
+        """Move the centres to the means of their rows, or past them on a steady course, and return what has moved."""
+        steps = self._steps[self.moving]
+        is_steady = (steps * self._last_steps[self.moving]).sum(axis=(1, 2), keepdims=True) > 0
+        self.centres[self.moving] += np.where(is_steady, _STRIDE, 1) * steps
+        self._last_steps[self.moving] = steps
+        return self.centres[self.moving], self.fits[self.moving]
+
+    def take_in(self, totals: np.ndarray, tolerance: float) -> None:
+        """Note the moments of the moving starts' clusters. An empty cluster keeps its centre."""
+        centres, sizes = self.centres[self.moving], totals[..., :1]
+        steps = np.divide(totals[..., 1:-1], sizes, out=centres.copy(), where=sizes > 0) - centres
+        self._totals[self.moving], self._steps[self.moving] = totals, steps
+        self.moving = self.moving[np.linalg.norm(steps, axis=2).max(axis=1) > tolerance]
+
+    def best(self, group: str, fit: int) -> Model:
+        """The start of a fit with the fewest empty clusters and then the least error."""
+        sizes, sums, squares = self._totals[..., 0], self._totals[..., 1:-1], self._totals[..., -1]
+        errors = (squares + (self.centres * (sizes[..., None] * self.centres - 2 * sums)).sum(axis=2)).sum(axis=1)
+        at = int(min(np.flatnonzero(self.fits == fit), key=lambda at: (np.count_nonzero(sizes[at] == 0), errors[at])))
+        centres = self.centres[at]
+        return Model(group, fit, at % STARTS, centres, centres + self._steps[at], sizes[at], float(errors[at]))
+
+
+def _converge(groups: Mapping[str, _Starts], measure: Callable[[Mapping], PerGroup], tolerance: float) -> int:
+    """Take Lloyd steps until no start moves, and return how many that took."""
+    for starts in groups.values():
+        starts.resume()
+    for step in range(MAX_STEPS):
+        moved = {name: starts.advance() for name, starts in groups.items() if len(starts.moving)}
+        if not moved:
+            return step
+        for name, totals in measure(moved).items():
+            groups[name].take_in(totals, tolerance)
+    return MAX_STEPS
 
 
 def fit_kmeans(rows: DataFrame, group: str, features: Sequence[str], row_id: str, fits: Sequence[Fit]) -> list[Model]:
@@ -161,14 +152,17 @@ def fit_kmeans(rows: DataFrame, group: str, features: Sequence[str], row_id: str
 
     A cluster is only empty in a group that has fewer distinct points than clusters.
     """
-    weights = F.array(*(F.sum(F.lit(fit.weight)) for fit in fits))
-    points = materialize(rows.groupBy(group, *features).agg(F.min(row_id).alias("point_id"), weights.alias("weights")))
-    models = _starts(points, group, features, fits)
-    for _ in range(MAX_STEPS):
-        moved = [model.advanced() for model in models if not model.converged]
-        if not moved:
-            break
-        models = [model for model in models if model.converged] + _measure(points, group, features, moved)
-    if unfinished := sum(not model.converged for model in models):
-        log.warning("%d of %d k-means starts had not converged after %d steps.", unfinished, len(models), MAX_STEPS)
-    return _best_of_each(models)
+    cloud = PointCloud(rows, group, features, row_id, [F.lit(fit.weight) for fit in fits], fits[0].seed)
+    overview = cloud.overview()
+    sites = {name: moments[:, 0, 1:-1] / moments[:, 0, :1] for name, moments in overview.items()}
+
+    def on_overview(models: Mapping) -> PerGroup:
+        return {name: cluster_totals(sites[name], overview[name], *models[name]) for name in models}
+
+    groups = {name: _Starts(moments, fits) for name, moments in overview.items()}
+    _converge(groups, on_overview, tolerance=1e-9)
+    steps = _converge(groups, cloud.totals, TOLERANCE)
+    report("K-means", {"steps": steps, "rows_passed": cloud.points_passed, "rows_looked_at": cloud.points_looked_at})
+    if unfinished := sum(len(starts.moving) for starts in groups.values()):
+        log.warning("%d k-means starts had not converged after %d steps.", unfinished, steps)
+    return [starts.best(name, fit) for name, starts in groups.items() for fit in range(len(fits))]
