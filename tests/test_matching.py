@@ -1,15 +1,19 @@
 """The similarity joins against comparing every pair."""
 
 import random
+import string
 
+import pyarrow as pa
 import pytest
 
 from tests.brute_force import measures, provider
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, by, rows_of, sql_rows
+from touchline.functions import letter_index
 from touchline.operators import best_match, joins
 from touchline.operators.frames import local_frame
-from touchline.operators.name_join import similar_names
+from touchline.operators.gram_join import pairs_sharing_rare_grams, prefix_keys
+from touchline.operators.name_join import SHORT_NAME, piece_lookups, similar_names
 from touchline.plans import enrichment, ingest_sql
 
 
@@ -35,7 +39,7 @@ def assert_join_is_complete(spark, threshold: int) -> None:
     assert_same_rows(found, [pair for pair in every_pair if pair["name_ratio"] >= threshold])
 
 
-@pytest.mark.parametrize("threshold", [70, 85, 100])
+@pytest.mark.parametrize("threshold", [60, 70, 85, 100])
 def test_similarity_join_misses_no_pair(spark, threshold):
     assert_join_is_complete(spark, threshold)
 
@@ -46,6 +50,30 @@ def test_salted_similarity_join_misses_no_pair(spark, monkeypatch):
     assert_join_is_complete(spark, 85)
 
 
+def test_names_of_two_thousand_letters_are_joined_exactly_with_few_keys(spark):
+    chance = random.Random(1)
+    stored = [" ".join(made_up.full_name(chance) for _ in range(300))[:2000] for _ in range(3)]
+
+    def marked(name: str, letters: int) -> str:
+        """The name with evenly spread letters replaced, which breaks as many grams as can be."""
+        return "".join("#" if at % 6 == 0 and at < 6 * letters else letter for at, letter in enumerate(name))
+
+    near = {marked(stored[0], 300): (stored[0], 85.0), stored[1][:1479]: (stored[1], 200 * 1479 / 3479)}
+    names = local_frame(spark, zip([*near, marked(stored[0], 301), stored[1][:1478]]), "name STRING")
+    candidates = local_frame(spark, zip(stored), "match STRING")
+    assert {row.name: row[1:] for row in similar_names(names, candidates, 85).collect()} == near
+    keys = prefix_keys(names, candidates, 85).groupBy("digest", "length").count().collect()
+    assert all(row["count"] < 0.7 * row.length for row in keys)
+    assert piece_lookups(local_frame(spark, [("x" * SHORT_NAME,)], "name STRING"), 85).count() < 30 * SHORT_NAME
+
+
+def test_rare_grams_bring_few_long_names_together(spark):
+    chance = random.Random(2)
+    stored = ["".join(chance.choices(string.ascii_lowercase, range(26, 0, -1), k=80)) for _ in range(400)]
+    candidates = local_frame(spark, zip(stored), "match STRING")
+    assert 400 <= pairs_sharing_rare_grams(candidates.toDF("name"), candidates, 85).count() < 0.01 * 400**2
+
+
 @pytest.fixture
 def tiny_tiles(monkeypatch):
     monkeypatch.setattr(best_match, "TILE_PROBES", 7)
@@ -98,10 +126,42 @@ def test_unrelated_provider_rows_change_no_proposal(spark, odd_dir, store_of):
     assert_same_rows(*map(rows_of, proposals))
 
 
-def test_a_probe_visits_only_the_blocks_that_could_beat_its_floor(spark):
-    rows = [("a" * 12, "club", 89.6), ("b" * 12, "club", 85.0), ("c" * 12, None, 0.0), ("d" * 12, "club", 0.0)]
-    visits = best_match.block_visits(local_frame(spark, rows, "name STRING, club STRING, match_score DOUBLE"), 75)
-    assert dict(visits.groupBy("name").count().collect()) == {"b" * 12: 5, "d" * 12: 8}
+def test_only_probes_that_a_distant_name_could_win_search_the_index(spark):
+    rows = [("a", "club", 89.6), ("b", "club", 85.0), ("c", None, 0.0), ("d", "club", 0.0)]
+    probes = best_match.unsettled(local_frame(spark, rows, "name STRING, club STRING, match_score DOUBLE"), 75)
+    assert dict(probes.select("name", "floor").collect()) == {"b": 85, "d": 75}
+
+
+def searched_tile(players: list[tuple], candidates: list[tuple], floor: float) -> list[dict]:
+    asked = pa.Table.from_pylist([{"name": name, "club": club, "floor": floor} for name, club in players])
+    offered = [{"match": name, "match_club": club, "row_id": row_id} for row_id, (name, club) in enumerate(candidates)]
+    return letter_index.tile_winners(asked, pa.Table.from_pylist(offered), known_from=85).to_pylist()
+
+
+@pytest.mark.parametrize("floor", [0.0, 60.0])
+@pytest.mark.parametrize("alphabet", ["abc", "abcdefghij 😀", "".join(map(chr, range(0x400, 0x480)))])
+def test_the_index_finds_every_winner_that_the_similarity_join_leaves(monkeypatch, alphabet, floor):
+    monkeypatch.setattr(letter_index, "NODE_NAMES", 3)
+    monkeypatch.setattr(letter_index, "_NODES_AT_ONCE", 5)
+    chance = random.Random(len(alphabet))
+    texts = ["".join(chance.choices(alphabet, k=chance.choice([0, 1, 4, 6, 9, 12, 70]))) for _ in range(150)]
+    rows = list(dict.fromkeys((name, chance.choice([None, "", *texts[:6]])) for name in texts))
+    players, candidates = rows[:30], rows[30:]
+    found = {(row["name"], row["club"]): row["row_id"] for row in searched_tile(players, candidates, floor)}
+    for name, club in players:
+        scores = [round(0.7 * measures.ratio(name, a) + 0.3 * measures.partial(club, b), 6) for a, b in candidates]
+        best = scores.index(max(scores))
+        if measures.ratio(name, candidates[best][0]) < 85:
+            assert found.get((name, club)) == (best if scores[best] >= floor else None)
+
+
+def test_the_share_of_names_compared_is_small_and_falls_with_size():
+    chance, shares = random.Random(1), []
+    for size in (2000, 20_000):
+        clubs = [made_up.word(chance).lower() for _ in range(size // 20)]
+        rows = [(made_up.full_name(chance).lower(), chance.choice(clubs)) for _ in range(size + 100)]
+        shares.append(searched_tile(rows[:100], rows[100:], 0.0)[-1]["names_compared"] / (100 * size))
+    assert shares[1] < shares[0] < 0.1
 
 
 def test_an_approximate_cascade_differs_only_in_the_links_by_name_and_club(spark, odd_dir):

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.brute_force import measures, provider
-from touchline.functions.match_tiles import tile_winners
+from touchline.functions.letter_index import tile_winners
 from touchline.functions.similarity import Comparison
 
 texts = st.text("abc é😀\0", max_size=20)
@@ -59,7 +59,7 @@ def test_tile_finds_each_players_best_row(players, candidates):
     )
     right = pa.Table.from_pylist(snapshot, pa.schema({"row_id": "int64", "player": "string", "team": "string"}))
 
-    winners = tile_winners(left, right.rename_columns(["row_id", "match", "match_club"])).to_pylist()
+    *winners, _ = tile_winners(left, right.rename_columns(["row_id", "match", "match_club"])).to_pylist()
 
     assert {(winner["name"], winner["club"]) for winner in winners} == players
     for winner in winners:

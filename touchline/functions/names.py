@@ -75,9 +75,9 @@ def letter_runs(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def trigrams(text: Column | str) -> Column:
-    """Every run of three characters in a text."""
-    return F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), 1)
+def grams(text: Column | str, size: int) -> Column:
+    """Every run of ``size`` characters in a text. Each match takes one character, so that none starts inside one."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
 
 
 def sorted_words(text: Column | str) -> Column:

@@ -3,32 +3,43 @@
 The search works on distinct spellings: *probes* (``name``, ``club``) and *candidates* (``match``, ``match_club``, under
 the lowest ``row_id``). The approximate search is an equi-join on keys taken from a row's own name and club. The exact
 search adds a similarity join that finds every near name. The best of both is a score to beat, which a row with a more
-distant name rarely can. Only the probes for which it still could visit other rows: those of the name lengths that leave
-it a chance, in tiles of bounded size. That last step grows with such probes times provider rows.
+distant name rarely can. Only the probes for which it still could search further, through an index of clubs and letter
+counts (``letter_index``), in tiles of bounded size. Few names are compared there, but its bounds grow with such probes
+times provider rows.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import constant, first_label, named, record
-from touchline.functions.match_tiles import CLUB_WEIGHT, NAME_WEIGHT, SCORE_DECIMALS, WINNER_SCHEMA, tile_winners
+from touchline.functions.expressions import first_label, record, sum_or_zero
+from touchline.functions.letter_index import (
+    CLUB_WEIGHT,
+    EFFORT,
+    NAME_WEIGHT,
+    SCORE_DECIMALS,
+    WINNER_SCHEMA,
+    tile_winners,
+)
 from touchline.functions.names import folded, letter_runs
 from touchline.functions.similarity import Comparison, similarity
-from touchline.operators.frames import collect_at_most, materialize, materialize_all
+from touchline.operators.frames import materialize, materialize_all, materialize_measured
 from touchline.operators.joins import every_part, lookup, one_part, salted_join
 from touchline.operators.name_join import possibly_similar_names
+from touchline.reporting import report
 from touchline.session import side_by_side
 
 # The scores from which a link is taken to be the same person, or worth a look.
 BANDS = {"recoverable": 90, "uncertain": 75, "absent": 0}
 # The name ratio down to which the similarity join looks.
 NEAR_NAME = 85
-# The shortest name of each block of candidates, and a length beyond the last block.
-BLOCK_LENGTHS = [0, 8, 11, 13, 15, 17, 19, 22, 26, 32, 48, 96, 2**31 - 1]
 
-TILE_PROBES = 1024
-TILE_CANDIDATES = 16384
-TILES_PER_TASK = 64
+TILE_PROBES = 8192
+TILE_CANDIDATES = 1 << 17
+TILES_PER_TASK = 8
+# Fewer probes than this are not worth building a part of the index a second time.
+_LEAST_TILE_PROBES = 128
 
 _PROBE, _CANDIDATE = ("name", "club"), ("match", "match_club", "row_id")
 
@@ -70,46 +81,46 @@ def pairs_sharing_a_key(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     return salted_join(keyed_probes, keyed_candidates, "col", *_PROBE).select(*_PROBE, *_CANDIDATE)
 
 
-def block_visits(best: DataFrame, min_score: float) -> DataFrame:
-    """Repeat each probe for every ``block`` in which a name that is not near could reach its ``floor``."""
-    lengths, length = constant(BLOCK_LENGTHS, "ARRAY<BIGINT>"), F.length("name")
-    closest = F.least(F.greatest(length, F.get(lengths, "block")), F.get(lengths, F.col("block") + 1) - 1)
-    name_ceiling = F.least(F.try_divide(200 * F.least(length, closest), length + closest), F.lit(NEAR_NAME))
-    ceiling = name_ceiling * NAME_WEIGHT + F.when(F.isnull("club"), 0).otherwise(100) * CLUB_WEIGHT
-    floor = F.greatest("match_score", F.lit(float(min_score))).alias("floor")
-    visits = best.select(*_PROBE, floor, every_part(F.lit(len(BLOCK_LENGTHS) - 1)).alias("block"))
-    return visits.where(ceiling > F.col("floor") - 10.0**-SCORE_DECIMALS)
-
-
-def _search_blocks(visits: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Cut each block and its visitors into tiles, and return the winners of every tile."""
-    shorter = F.filter(constant(BLOCK_LENGTHS, "ARRAY<BIGINT>"), lambda shortest: shortest <= F.length("match"))
-    candidates = candidates.withColumn("block", F.size(shorter) - 1)
-    sizes = visits.unionByName(candidates, allowMissingColumns=True).groupBy("block")
-    sizes = sizes.agg(F.ceil(F.count("name") / TILE_PROBES), F.ceil(F.count("match") / TILE_CANDIDATES))
-    layout = {block: parts for block, *parts in collect_at_most(sizes, len(BLOCK_LENGTHS), "blocks") if all(parts)}
-    parts = F.get(constant([layout.get(block) for block in range(len(BLOCK_LENGTHS))], "ARRAY<ARRAY<INT>>"), "block")
-    left = {"probe_part": one_part(parts[0], *_PROBE), "candidate_part": every_part(parts[1])}
-    right = {"probe_part": every_part(parts[0]), "candidate_part": one_part(parts[1], "row_id")}
+def unsettled(best: DataFrame, min_score: float) -> DataFrame:
+    """The probes for which a name that is not near could still reach the ``floor``, their best score so far."""
+    ceiling = NEAR_NAME * NAME_WEIGHT + F.when(F.isnull("club"), 0).otherwise(100) * CLUB_WEIGHT
+    floors = best.select(*_PROBE, F.greatest("match_score", F.lit(float(min_score))).alias("floor"))
+    return floors.where(ceiling > F.col("floor") - 10.0**-SCORE_DECIMALS)
+
+
+def _index_parts(candidates: DataFrame) -> tuple[DataFrame, int]:
+    """The candidates in ranges of even size (``part``), which keep small clubs whole and cut through large ones."""
+    count = candidates.count()
+    ranges = candidates.repartitionByRange(1 + count // TILE_CANDIDATES, "match_club", F.length("match"), "row_id")
+    return materialize(ranges.withColumn("part", F.spark_partition_id())), count
+
+
+def _search_index(probes: DataFrame, index: DataFrame, candidates: int) -> DataFrame:
+    """Take each block of probes to each part of the index, report the effort, and return every tile's winners."""
+    count, cores = probes.count(), probes.sparkSession.sparkContext.defaultParallelism
+    parts = 1 + candidates // TILE_CANDIDATES
+    blocks = max(1 + count // TILE_PROBES, min(cores // parts, count // _LEAST_TILE_PROBES))
+    probes = probes.select("*", one_part(F.lit(blocks), *_PROBE).alias("block"), every_part(F.lit(parts)).alias("part"))
+    index = index.withColumn("block", every_part(F.lit(blocks)))
     # Tiles are small in bytes and long to compute, so the number of tasks is not left to their size.
-    tiles, tile = sum(across * down for across, down in layout.values()), ("block", *left)
-    tasks = max(min(tiles, visits.sparkSession.sparkContext.defaultParallelism), tiles // TILES_PER_TASK, 1)
-    visits, candidates = (
-        side.where(parts.isNotNull()).select("*", *named(places)).repartition(tasks, *tile).groupBy(*tile)
-        for side, places in ((visits, left), (candidates, right))
-    )
-    return visits.cogroup(candidates).applyInArrow(tile_winners, WINNER_SCHEMA)
+    tasks = max(min(2 * blocks * parts, 4 * cores), blocks * parts // TILES_PER_TASK)
+    probes, index = (side.repartition(tasks, "block", "part").groupBy("block", "part") for side in (probes, index))
+    winners = probes.cogroup(index).applyInArrow(partial(tile_winners, known_from=NEAR_NAME), WINNER_SCHEMA)
+    winners, effort = materialize_measured(winners, **{figure: sum_or_zero(figure) for figure in EFFORT})
+    report("Search for distant names", {"probes": count, "candidates": candidates, **effort})
+    return winners.where("name IS NOT NULL").drop(*EFFORT)
 
 
 def _exact_winners(probes: DataFrame, candidates: DataFrame, min_score: float) -> DataFrame:
-    related, near = side_by_side(
+    related, near, index = side_by_side(
         probes.sparkSession,
         lambda: pairs_sharing_a_key(probes, candidates),
         lambda: possibly_similar_names(probes, candidates, NEAR_NAME),
+        lambda: _index_parts(candidates),
     )
     nothing = probes.selectExpr("*", "CAST(NULL AS BIGINT) AS row_id", "0D AS match_score")
     best = materialize(_best_per_probe(_scored(related.unionByName(near)).unionByName(nothing)))
-    return _best_per_probe(best.unionByName(_search_blocks(block_visits(best, min_score), candidates)))
+    return _best_per_probe(best.unionByName(_search_index(unsettled(best, min_score), *index)))
 
 
 def closest_rows(players: DataFrame, snapshot: DataFrame, approximate: bool = False, min_score: float = 0) -> DataFrame:

@@ -1,15 +1,39 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import constant
+from touchline.functions.expressions import constant, named
 from touchline.operators.frames import Sized, broadcast_if_small, materialize_sized, sized, task_count
 
 # The probes of one key that a single task of ``salted_join`` takes on.
 BLOCK_ROWS = 1024
 
 
+class Bucketed(NamedTuple):
+    """A stored table: the ``even`` rows, which lie in buckets of ``key``, and those of any ``hot`` keys."""
+
+    key: str
+    even: DataFrame
+    hot: DataFrame | None
+
+    def join(self, table: DataFrame) -> DataFrame:
+        """Inner-join a table with one row per key. If it lies in the same buckets, only its rows of hot keys move."""
+        joined = self.even.join(table, self.key)
+        if self.hot is None:
+            return joined
+        return joined.union(lookup(self.hot, having_key(table, self.hot, self.key), self.key, F.struct("*"), "inner"))
+
+
+def all_rows(table: DataFrame | Bucketed) -> DataFrame:
+    """The table as one DataFrame."""
+    if isinstance(table, Bucketed):
+        return table.even if table.hot is None else table.even.union(table.hot)
+    return table
+
+
 def lookup(
     rows: DataFrame, table: DataFrame | Sized, key: str, spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
@@ -60,3 +84,24 @@ def salted_join(probes: DataFrame, index: DataFrame, key: str, *spread_by: str)
     dealt = stored.rows.join(hot_keys, key, "left").withColumn("_salt", one_part(blocks, *spread_by)).drop("_blocks")
     visiting = index.join(hot_keys, key, "left").withColumn("_salt", every_part(blocks)).drop("_blocks")
     return visiting.join(dealt.hint("merge"), [key, "_salt"]).drop("_salt")
+
+
+def tiled_join(probes: DataFrame, index: DataFrame, key: str, index_rows: str) -> DataFrame:
+    """``salted_join`` for keys that may be hot in the index too. Each probe has the ``index_rows`` of its key.
+
+    Both sides of a key are dealt into blocks of about ``BLOCK_ROWS``, and each pair of blocks is a tile of its own.
+    Index rows that no probe asks for are dropped first.
+    """
+    stored = materialize_sized(probes)
+    if stored.is_small:
+        return index.join(stored.for_join(), key)
+    across, down = F.col("_across"), F.col("_down")
+    sizes = {"_across": F.ceil(F.count("*") / BLOCK_ROWS), "_down": F.ceil(F.max(index_rows) / BLOCK_ROWS)}
+    layout = materialize_sized(stored.rows.groupBy(key).agg(*named(sizes)))
+    left = {"_column": one_part(across, *probes.columns), "_row": every_part(down)}
+    right = {"_column": every_part(across), "_row": one_part(down, *index.columns)}
+    dealt, visiting = (
+        lookup(side, layout, key, F.struct("*"), "inner").select(*side.columns, *named(tile))
+        for side, tile in ((stored.rows, left), (index, right))
+    )
+    return visiting.join(dealt.hint("merge"), [key, *left]).drop(*left)

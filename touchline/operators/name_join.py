@@ -5,22 +5,22 @@ d + 1 pieces and one of them appears unchanged in the other; more exactly, some
 (Li et al., "Pass-Join", VLDB 2012). So candidates are keyed by their pieces, and each name looks up the few places
 where such a piece could stand. No pair that reaches the threshold is missed.
 
-More pieces, or pieces of less than the whole name, miss nothing either. So large lengths and allowances are rounded
-to a few binary digits, and a long name tries only a few ways of cutting.
+Those places grow with the square of the length, so only short names are looked up like this. A long one is keyed by its
+rarest q-grams (``gram_join``), which are few for its length but too common to tell short names apart.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import record
 from touchline.functions.similarity import Comparison, similarity
-from touchline.operators.frames import computed_once, spread
+from touchline.operators.frames import computed_once, spread, union_of
+from touchline.operators.gram_join import least_common, pairs_sharing_rare_grams, shortest_partner
 from touchline.operators.joins import salted_join
+from touchline.session import side_by_side
 
-# The binary digits that are kept of a length, and of a number of edits.
-_LENGTH_DIGITS, _EDIT_DIGITS = 5, 4
+# The longest name that is looked up by pieces.
+SHORT_NAME = 48
 
 # Each edit changes at most one bit of a letter bitmap, which rejects nearly all chance meetings inside the join.
 _LETTERS_AGREE = """
@@ -29,11 +29,6 @@ _LETTERS_AGREE = """
     AND bit_count(match_any & ~name_any) <= match_spare"""
 
 
-def _rounded(number: Column, digits: int, rounding: Callable[[Column], Column]) -> Column:
-    unit = F.pow(2, F.greatest(F.length(F.bin(number)) - digits, F.lit(0)))
-    return (rounding(number / unit) * unit).cast("BIGINT")
-
-
 def _piece_key(text: str, piece: Column, shift: Column | int) -> Column:
     """The key of the part of ``text`` where a candidate's ``piece`` stands once it has moved by ``shift`` letters."""
     length, pieces = F.col("cut_length"), F.col("edits") + 1
@@ -47,11 +42,7 @@ def _from_zero_to(last: str) -> Column:
 
 
 def _partner_lengths(length: Column, threshold: int) -> Column:
-    return F.sequence(F.ceil(length * threshold / (200 - threshold)), F.floor(length * (200 - threshold) / threshold))
-
-
-def _least_common(length: Column, other_length: Column, threshold: int) -> Column:
-    return F.ceil((length + other_length) * threshold / 200)
+    return F.sequence(shortest_partner(length, threshold), F.floor(length * (200 - threshold) / threshold))
 
 
 def _described(rows: DataFrame, text: str) -> DataFrame:
@@ -68,13 +59,9 @@ def _described(rows: DataFrame, text: str) -> DataFrame:
 
 def _cut(name_length: Column, match_length: Column, threshold: int) -> Column:
     """How a candidate is cut for a name, and how many letters of each may be missing from the other."""
-    common = _least_common(name_length, match_length, threshold)
-    return record(
-        cut_length=_rounded(match_length, _LENGTH_DIGITS, F.floor),
-        edits=_rounded(name_length + match_length - 2 * common, _EDIT_DIGITS, F.ceil),
-        name_spare=_rounded(name_length - common, _EDIT_DIGITS - 1, F.ceil),
-        match_spare=_rounded(match_length - common, _EDIT_DIGITS - 1, F.ceil),
-    )
+    common = least_common(name_length, match_length, threshold)
+    spare = {"name_spare": name_length - common, "match_spare": match_length - common}
+    return record(cut_length=match_length, edits=name_length + match_length - 2 * common, **spare)
 
 
 def _pieces(candidates: DataFrame, threshold: int) -> DataFrame:
@@ -92,7 +79,7 @@ def _pieces(candidates: DataFrame, threshold: int) -> DataFrame:
     )
 
 
-def _lookups(names: DataFrame, threshold: int) -> DataFrame:
+def piece_lookups(names: DataFrame, threshold: int) -> DataFrame:
     """One key per cut and number of letters that may have been inserted and deleted before a piece."""
     length, inserted, deleted = F.col("name_length"), F.col("inserted"), F.col("deleted")
     cuts = F.transform(_partner_lengths(length, threshold), lambda other: _cut(length, other, threshold))
@@ -108,8 +95,19 @@ def _lookups(names: DataFrame, threshold: int) -> DataFrame:
 
 def possibly_similar_names(names: DataFrame, candidates: DataFrame, threshold: int) -> DataFrame:
     """Pairs of rows, with repeats, among which are all whose ``name`` and ``match`` reach ``threshold``."""
-    met = salted_join(_lookups(names, threshold), _pieces(candidates, threshold), "piece_key", *names.columns)
-    return met.where(_LETTERS_AGREE).select(*names.columns, *candidates.columns)
+    is_short, match_length = F.length("name") <= SHORT_NAME, F.length("match")
+
+    def of_short_names() -> DataFrame:
+        pieces = _pieces(candidates.where(shortest_partner(match_length, threshold) <= SHORT_NAME), threshold)
+        met = salted_join(piece_lookups(names.where(is_short), threshold), pieces, "piece_key", *names.columns)
+        return met.where(_LETTERS_AGREE).select(*names.columns, *candidates.columns)
+
+    def of_long_names() -> list[DataFrame]:
+        long, partners = names.where(~is_short), match_length >= shortest_partner(F.lit(SHORT_NAME + 1), threshold)
+        return [] if long.isEmpty() else [pairs_sharing_rare_grams(long, candidates.where(partners), threshold)]
+
+    short_pairs, long_pairs = side_by_side(names.sparkSession, of_short_names, of_long_names)
+    return union_of([short_pairs, *long_pairs])
 
 
 def similar_names(names: DataFrame, candidates: DataFrame, threshold: int) -> DataFrame:

@@ -4,37 +4,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import first_label
-from touchline.functions.names import trigrams
+from touchline.functions.names import grams
 from touchline.functions.populations import is_young
-from touchline.operators.frames import broadcast_if_small, union_of
-from touchline.operators.joins import lookup
+from touchline.operators.frames import materialize, union_of
+from touchline.operators.joins import lookup, tiled_join
 from touchline.operators.neighbours import DIRECTION, nearest, with_direction
-from touchline.operators.ranking import last_per_key
+from touchline.operators.ranking import first_per_key, last_per_key
 from touchline.operators.style_space import AXES
 from touchline.session import side_by_side
 
 DEFAULT_NEIGHBOURS = 5
+ANCHOR_CHARS = 3
 
 NEIGHBOUR_DETAILS = ("player_name", "team_name", "age", "position", "xg_p90", "xa_p90")
 
 
-def _hits(texts: DataFrame, rows: DataFrame) -> DataFrame:
-    """Per ``text``, the number of ``hits`` and the ``first_hit``, among equal names if there are any (``is_exact``).
+def _rarest_anchors(texts: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each text with the ``anchor`` in it that the fewest ``names`` have. A text with one that none has is left out."""
+    anchors = F.when(F.length("text") < ANCHOR_CHARS, F.array("text")).otherwise(grams("text", ANCHOR_CHARS))
+    texts = texts.withColumn("digest", F.sha2("text", 256))
+    anchors = texts.select("digest", F.explode(F.array_distinct(anchors)).alias("anchor"))
+    counts = postings.groupBy("anchor").agg(F.count("*").alias("names"))
+    counted = lookup(anchors, counts, "anchor", spread_by="digest").fillna(0, ["names"])
+    rarest = first_per_key(counted, ["digest"], "names", "anchor").where("names > 0")
+    return texts.join(rarest, "digest").drop("digest")
+
 
-    Containment is an equi-join: a text can only be in a name that has its first three characters, or its first one if
-    it is shorter.
+def containing_names(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """Each distinct ``text`` beside each row whose ``name`` contains it.
+
+    Containment is an equi-join: a name is posted under every run of up to three characters in it, and a text meets only
+    the postings of its rarest. If the texts cannot be broadcast, both sides of an anchor are dealt into blocks.
     """
-    names = (
-        rows.where("player_name IS NOT NULL")
-        .groupBy(F.lower("player_name").alias("name"))
-        .agg(F.count("*").alias("hits"), F.min(F.struct("stat_id", "player_name")).alias("first_hit"))
-    )
-    name_anchors = F.array_distinct(F.concat(F.array(F.lit("")), F.split("name", ""), trigrams("name")))
-    text_anchor = F.left("text", F.when(F.length("text") < 3, 1).otherwise(3))
+    runs = F.concat(F.array(F.lit("")), *(grams("name", size + 1) for size in range(ANCHOR_CHARS)))
+    postings = names.withColumn("anchor", F.explode(F.array_distinct(runs)))
+    met = tiled_join(_rarest_anchors(texts, postings), postings, "anchor", index_rows="names")
+    return met.where(F.contains("name", "text")).select("text", *names.columns)
+
+
+def _hits(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per ``text``, the number of ``hits`` and the ``first_hit``, among equal names if there are any (``is_exact``)."""
+    per_name = rows.where("player_name IS NOT NULL").groupBy(F.lower("player_name").alias("name"))
+    names = per_name.agg(F.count("*").alias("hits"), F.min(F.struct("stat_id", "player_name")).alias("first_hit"))
     kinds = (
-        names.withColumn("anchor", F.explode(name_anchors))
-        .join(broadcast_if_small(texts.withColumn("anchor", text_anchor)), "anchor")
-        .where(F.contains("name", "text"))
+        containing_names(texts, materialize(names))
         .groupBy("text", (F.col("name") == F.col("text")).alias("is_exact"))
         .agg(F.sum("hits").alias("hits"), F.min("first_hit").alias("first_hit"))
     )
