@@ -25,8 +25,9 @@ STARTS = 10
 MAX_STEPS = 300
 # A model has converged when no centre would move further than this, in standard deviations.
 TOLERANCE = 0.005
-# Centres that keep their direction go this many times as far. Any factor under two still lowers the error.
-_STRIDE = 1.8
+# A pass tries these moves, as multiples of Lloyd's step and of the last move, and takes the one with the least error.
+# The first never raises the error. The others cross a flat valley in half the passes.
+_MOVES = np.array([(1, 0), (2, 0.7), (4, 2)])
 _TRIES_PER_CENTRE = 3
 
 
@@ -95,6 +96,12 @@ def _first_centres(moments: np.ndarray, chance: np.random.Generator) -> np.ndarr
     return np.array(centres)
 
 
+def _errors(centres: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The squared distances of all rows from their centres, from the moments of the clusters."""
+    sizes, sums, squares = totals[..., :1], totals[..., 1:-1], totals[..., -1]
+    return (squares + (centres * (sizes * centres - 2 * sums)).sum(axis=-1)).sum(axis=-1)
+
+
 class _Starts:
     """All starts of all fits of one group, as arrays whose first axis runs through the starts of each fit in turn."""
 
@@ -108,27 +115,30 @@ class _Starts:
     def resume(self) -> None:
         """Set every start moving from where it is."""
         self.moving = np.arange(len(self.fits))
-        self._steps, self._last_steps = np.zeros((2, *self.centres.shape))
+        self._steps, self._last_moves = np.zeros((2, *self.centres.shape))
+
+    def _moves(self) -> np.ndarray:
+        return np.einsum("mj,jsca->smca", _MOVES, [self._steps[self.moving], self._last_moves[self.moving]])
 
-    def advance(self) -> tuple[np.ndarray, np.ndarray]:
-        """Move the centres to the means of their rows, or past them on a steady course, and return what has moved."""
-        steps = self._steps[self.moving]
-        is_steady = (steps * self._last_steps[self.moving]).sum(axis=(1, 2), keepdims=True) > 0
-        self.centres[self.moving] += np.where(is_steady, _STRIDE, 1) * steps
-        self._last_steps[self.moving] = steps
-        return self.centres[self.moving], self.fits[self.moving]
+    def proposals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The centres after each move of each moving start, and the fits to which they belong."""
+        centres = self.centres[self.moving, None] + self._moves()
+        return np.concatenate(centres), np.repeat(self.fits[self.moving], len(_MOVES))
 
     def take_in(self, totals: np.ndarray, tolerance: float) -> None:
-        """Note the moments of the moving starts' clusters. An empty cluster keeps its centre."""
-        centres, sizes = self.centres[self.moving], totals[..., :1]
-        steps = np.divide(totals[..., 1:-1], sizes, out=centres.copy(), where=sizes > 0) - centres
-        self._totals[self.moving], self._steps[self.moving] = totals, steps
-        self.moving = self.moving[np.linalg.norm(steps, axis=2).max(axis=1) > tolerance]
+        """Make the best move of each start, given the moments of its proposals. An empty cluster keeps its centre."""
+        moving, moves = self.moving, self._moves()
+        totals = totals.reshape(*moves.shape[:3], -1)
+        best = np.arange(len(moving)), _errors(self.centres[moving, None] + moves, totals).argmin(axis=1)
+        centres, totals = self.centres[moving] + moves[best], totals[best]
+        steps = np.divide(totals[..., 1:-1], totals[..., :1], out=centres.copy(), where=totals[..., :1] > 0) - centres
+        self.centres[moving], self._last_moves[moving] = centres, moves[best]
+        self._totals[moving], self._steps[moving] = totals, steps
+        self.moving = moving[np.linalg.norm(steps, axis=2).max(axis=1) > tolerance]
 
     def best(self, group: str, fit: int) -> Model:
         """The start of a fit with the fewest empty clusters and then the least error."""
-        sizes, sums, squares = self._totals[..., 0], self._totals[..., 1:-1], self._totals[..., -1]
-        errors = (squares + (self.centres * (sizes[..., None] * self.centres - 2 * sums)).sum(axis=2)).sum(axis=1)
+        sizes, errors = self._totals[..., 0], _errors(self.centres, self._totals)
         at = int(min(np.flatnonzero(self.fits == fit), key=lambda at: (np.count_nonzero(sizes[at] == 0), errors[at])))
         centres = self.centres[at]
         return Model(group, fit, at % STARTS, centres, centres + self._steps[at], sizes[at], float(errors[at]))
@@ -139,7 +149,7 @@ def _converge(groups: Mapping[str, _Starts], measure: Callable[[Mapping], PerGro
     for starts in groups.values():
         starts.resume()
     for step in range(MAX_STEPS):
-        moved = {name: starts.advance() for name, starts in groups.items() if len(starts.moving)}
+        moved = {name: starts.proposals() for name, starts in groups.items() if len(starts.moving)}
         if not moved:
             return step
         for name, totals in measure(moved).items():
