@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from itertools import batched
 from pathlib import Path
 
@@ -14,8 +15,9 @@ from touchline.errors import ConfigurationError, MalformedFileError, MissingColu
 from touchline.operators.style_space import FEATURES
 from touchline.plans import backtest, exports, ingest, ingest_sql, profiles, showcase, styles, upkeep
 from touchline.schemas import SEASON_FILE_HEADER
-from touchline.sources.season_file import read_season_file
+from touchline.sources.season_file import read_prior_season, read_season_file
 from touchline.sources.store import Store
+from touchline.sources.text_files import write_csv
 
 
 def parts(spark, root: Path, name: str) -> list[Path]:
@@ -179,6 +181,28 @@ def test_closed_and_stray_quotes_cost_no_line(spark, tmp_path, configure):
     assert players == {1: 'Two\n\n"lines"\n', 2: 'Kid 6" tall', 3: "x\ny", 4: "Last, First"}
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
+def test_values_of_any_length_are_read_as_the_csv_module_wrote_them(spark, tmp_path, configure, line_end):
+    configure("spark.sql.files.maxPartitionBytes", "700")
+    chance, pieces = random.Random(1), ['"', '"', ",", "\n", "\n", "\r\n", "é", " ", "x"]
+    rows = [["".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(3)] for _ in range(300)]
+    rows[150][1] = "looks,like,a record\n" * 300
+    with (tmp_path / "season.csv").open("w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([["Player", "Squad", "Comp"], *rows])
+    read = read_season_file(spark, str(tmp_path)).select("line_no", "player", "squad", "comp").fillna("")
+    assert sorted(map(list, read.collect())) == [[number, *row] for number, row in enumerate(rows, 1)]
+
+
+@pytest.mark.usefixtures("many_parts")
+def test_one_large_prior_season_file_is_read_by_several_tasks(spark, odd_dir, tmp_path, configure):
+    flat = ingest.merge_prior_season(spark, odd_dir)
+    write_csv(flat.coalesce(1), str(tmp_path / "prior"))
+    configure("spark.sql.files.maxPartitionBytes", "1k")
+    read = rows_of(read_prior_season(spark, str(tmp_path / "prior")).selectExpr("*", "spark_partition_id() AS task"))
+    assert len({row.pop("task") for row in read}) > 3
+    assert_same_rows(read, rows_of(flat))
+
+
 def test_a_season_file_needs_its_key_columns(spark, tmp_path):
     (tmp_path / "season.csv").write_text("Player,Pos\nKavo Ten,FW\n")
     with pytest.raises(MissingColumnError, match="Squad, Comp"):

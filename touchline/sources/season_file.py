@@ -1,65 +1,24 @@
-"""The season's raw CSV export.
+"""The CSV files of a season: the raw export of a new one, and the flat file of an earlier one.
 
-The file is read as lines, in parallel pieces, and every line is accounted for. Spark's own reader would either cut
-values at their line breaks, or read each file in one task and let one unclosed quote swallow all that follows.
+Both are read in parallel splits however large a file is; see ``csv_records``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from touchline.errors import MalformedFileError
 from touchline.functions.expressions import named
-from touchline.operators.frames import broadcast_if_small, materialize
-from touchline.operators.joins import lookup
-from touchline.operators.ranking import number_rows
-from touchline.schemas import SEASON_FILE_HEADER
-from touchline.sources.text_files import CSV_DIALECT, read_cells
-
-# A quote that is still open after this many lines was never meant to span them.
-MAX_RECORD_LINES = 16
+from touchline.operators.frames import computed_once
+from touchline.schemas import PRIOR_SEASON_FILE, SEASON_FILE_HEADER, Columns, ddl
+from touchline.sources.csv_records import read_records
+from touchline.sources.text_files import AS_WRITTEN, CSV_DIALECT, read_cells
 
 _REQUIRED_HEADINGS = ("Player", "Squad", "Comp")
-# A quoted value ends at its closing quote. Text may follow that on a line of its own, as in "Kid" Ten.
-_VALUE = r'(?>"(?:[^"\n]|"")*+"[^,"\n]*+|"(?:[^"]|"")*+"|(?!")[^,\n]*+)'
-_RECORD = rf"\A{_VALUE}(?:,{_VALUE})*+\z"
-
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS piece",
-        "monotonically_increasing_id() AS place",
-        "value",
-    )
-    return number_rows(lines, ["file", "piece", "place"], "line").drop("piece", "place")
-
 
-def _long_records(lines: DataFrame) -> DataFrame:
-    """For each line that leaves a quote open, the ``parts``: the fewest lines from it that form a record, if any do."""
-    opening = lines.where(~F.col("value").rlike(_RECORD)).select("file", F.col("line").alias("first"))
-    ahead = opening.withColumn("line", F.explode(F.sequence("first", F.col("first") + MAX_RECORD_LINES - 1)))
-    following = lines.join(broadcast_if_small(ahead), ["file", "line"]).groupBy(F.col("first").alias("line"))
-    texts = following.agg(F.sort_array(F.collect_list(F.struct("line", "value")))["value"].alias("texts"))
-    attempts = F.transform("texts", lambda _, last: F.slice("texts", 1, last + 1))
-    whole = F.filter(attempts, lambda parts: F.array_join(parts, "\n").rlike(_RECORD))
-    return materialize(texts.select("line", F.get(whole, 0).alias("parts")))
 
-
-def _records(lines: DataFrame) -> DataFrame:
-    """The ``line`` and ``value`` of each record after the headers."""
-    long_records = _long_records(lines)
-    further_lines = F.explode(F.expr("sequence(line + 1, line + array_size(parts) - 1)")).alias("line")
-    continuing = broadcast_if_small(long_records.select(further_lines))
-    files = lines.groupBy("file").agg(F.min("line").alias("top"), F.expr("min(IF(value != '', line, NULL)) AS header"))
-    records = lookup(lines.join(continuing, "line", "left_anti"), files, "file", spread_by="line")
-    records = lookup(records, long_records.withColumn("is_open", F.lit(True)), "line", spread_by="line")
-    unclosed = records.where("is_open AND parts IS NULL").selectExpr("count(*)", "min((file, line - top + 1))")
-    count, first = unclosed.first()
-    if count:
-        raise MalformedFileError(f"A quote is never closed on {count} line(s), first on line {first[1]} of {first[0]}")
-    value = F.coalesce(F.array_join("parts", "\n"), "value")
-    return records.where("line > header AND trim(value) != ''").select("line", value.alias("value"))
+def _with_cells(records: DataFrame, columns: Columns, options: dict) -> DataFrame:
+    """Later filters must not reach below the cells, or they would parse headers and the pieces of long records."""
+    cells = F.from_csv("value", ddl(columns), {name: str(value) for name, value in options.items()})
+    return computed_once(records.select("line_no", cells.alias("cells")), "cells")
 
 
 def read_season_file(spark: SparkSession, path: str) -> DataFrame:
@@ -69,11 +28,14 @@ def read_season_file(spark: SparkSession, path: str) -> DataFrame:
     name order. A quote that is never closed fails the read, which names its line.
     """
     headings = read_cells(spark, path, _REQUIRED_HEADINGS, line_breaks=False).columns
-    schema = StructType([StructField(str(place), StringType()) for place in range(len(headings))])
-    cells = F.from_csv("value", schema.toDDL(), {name: str(value) for name, value in CSV_DIALECT.items()})
+    places = {str(place): "STRING" for place in range(len(headings))}
     known = {
         name: F.col("cells")[str(headings.index(heading))] if heading in headings else F.lit(None).cast("STRING")
         for heading, name in SEASON_FILE_HEADER.items()
     }
-    records = number_rows(_records(_numbered_lines(spark, path)), ["line"], "line_no")
-    return records.select("line_no", cells.alias("cells")).select("line_no", *named(known))
+    return _with_cells(read_records(spark, path), places, CSV_DIALECT).select("line_no", *named(known))
+
+
+def read_prior_season(spark: SparkSession, path: str) -> DataFrame:
+    """Read the typed columns of a flat season, in the order in which they are exported. A bad cell fails the read."""
+    return _with_cells(read_records(spark, path), PRIOR_SEASON_FILE, AS_WRITTEN).select("cells.*")

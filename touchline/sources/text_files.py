@@ -26,6 +26,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# For reading an export. A null marker that no text equals keeps an empty cell (null) apart from a quoted empty text.
+AS_WRITTEN = {**CSV_DIALECT, "nullValue": "\0", "mode": "FAILFAST"}
 
 
 def write_csv(rows: DataFrame, path: str, byte_order_mark: bool = False) -> None:
@@ -45,9 +47,8 @@ def export_csv(store: Store, name: str, rows: DataFrame, byte_order_mark: bool =
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back what ``write_csv`` wrote, line breaks inside values included."""
-    # A null marker that no text equals keeps an empty cell (null) apart from a quoted empty text.
-    return spark.read.csv(path, schema, multiLine=True, lineSep="\n", nullValue="\0", mode="FAILFAST", **CSV_DIALECT)
+    """Read back the parts that ``write_csv`` wrote, each in one task again, line breaks inside values included."""
+    return spark.read.csv(path, schema, multiLine=True, lineSep="\n", **AS_WRITTEN)
 
 
 def _headings(columns: list[str]) -> list[str]:
