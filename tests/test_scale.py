@@ -6,14 +6,19 @@ from types import SimpleNamespace
 
 import pytest
 
+from tests.support import made_up
+from tests.support.compare import assert_same_rows, sql_rows
 from touchline.errors import ConfigurationError
 from touchline.jobs import JOBS
-from touchline.operators import frames
-from touchline.operators.frames import broadcast_if_small, collect_at_most
+from touchline.operators import frames, joins
+from touchline.operators.frames import broadcast_if_small, collect_at_most, local_frame
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import average_ranks, best_first, leaders, number_rows
+from touchline.operators.requests import containing_names
 from touchline.operators.star import star_join
+from touchline.plans.upkeep_sql import BUCKET_SEASON
 from touchline.session import shared_dir
+from touchline.sources.store import Store
 
 
 @pytest.fixture
@@ -76,6 +81,37 @@ def test_lookup_spreads_a_hot_key(spark, hot_key):
     assert Counter(found.collect()) == Counter(rows.join(table, "key", "left").collect())
 
 
+@pytest.mark.usefixtures("unaided")
+def test_requests_for_a_common_letter_or_beginning_are_spread_over_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BLOCK_ROWS", 64)
+    names = [f"kavo {number:x}😀" for number in range(6000)]
+    texts = {"", "k", "av", "kavo", "😀", "f😀", "1f😀", "kavo zz", *(f"kavo {number:x}" for number in range(300, 900))}
+    met = containing_names(local_frame(spark, zip(texts), "text STRING"), local_frame(spark, zip(names), "name STRING"))
+    found = met.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in found) == sorted((text, name) for text in texts for name in names if text in name)
+    assert max(Counter(row.task for row in found if row.text == "k").values()) < 0.25 * len(names)
+
+
+@pytest.mark.usefixtures("unaided")
+def test_bucketed_facts_meet_their_players_without_a_shuffle_also_after_an_update(spark, store_of, plan_of):
+    data_dir = store_of(**made_up.odd_season())
+    assert "hashpartitioning(player_id" in plan_of(JOBS["player_metrics"](spark, data_dir))
+    JOBS["bucket_season"](spark, data_dir, data_dir, buckets=4)
+    JOBS["enrich_overrides"](spark, data_dir, data_dir)
+    plan = plan_of(JOBS["player_scores"](spark, data_dir))
+    assert plan.count("Bucketed: true") == 2
+    assert "hashpartitioning(player_id" not in plan
+
+
+@pytest.mark.usefixtures("unaided")
+def test_a_player_with_a_third_of_the_facts_fills_no_bucket(spark, store_of):
+    season = made_up.sound_season()
+    facts = [season["fact_stats"][number % 160 if number % 3 else 0] for number in range(4500)]
+    data_dir = store_of(**season | {"fact_stats": made_up.numbered("stat_id", facts)})
+    assert_same_rows(JOBS["bucket_season"](spark, data_dir, data_dir, buckets=8), sql_rows(data_dir, BUCKET_SEASON))
+    assert Store(spark, data_dir).read_for_join("fact_stats").even.count() < 3000
+
+
 @pytest.mark.usefixtures("unaided")
 def test_a_hot_club_is_spread_over_the_tasks(spark):
     facts = spark.range(40000).selectExpr("id AS stat_id", "IF(id % 3 = 0, 0, id) AS player_id")

@@ -1,14 +1,17 @@
 """Replacing, upserting and copying tables."""
 
+import threading
 from contextlib import suppress
 
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
-from touchline.errors import ConfigurationError, MissingTableError
+from touchline.errors import ConfigurationError, MissingTableError, WriteConflictError
 from touchline.operators.frames import local_frame
 from touchline.plans import upkeep
+from touchline.session import side_by_side
 from touchline.sources import store as store_module
+from touchline.sources.buckets import Buckets
 from touchline.sources.filesystem import FileSystem
 from touchline.sources.store import Store
 
@@ -33,20 +36,78 @@ def test_related_tables_are_replaced_together_or_not_at_all(spark, store):
     assert not store.has("second")
 
 
-@pytest.mark.parametrize("markers_before_the_stop", [0, 1, 2])
-def test_a_stop_while_committing_leaves_the_tables_of_one_load(spark, store, monkeypatch, markers_before_the_stop):
-    names, touch, written = ("teams", "players", "facts"), FileSystem.touch, []
+@pytest.mark.parametrize("files_before_the_stop", range(5))
+def test_a_stop_while_committing_leaves_one_load_and_blocks_no_other(spark, store, monkeypatch, files_before_the_stop):
+    names, create, created = ("teams", "players", "facts"), FileSystem.create_once, []
 
-    def touch_until_stopped(files: FileSystem, path: str) -> None:
-        if len(written) == markers_before_the_stop:
+    def create_until_stopped(files: FileSystem, path: str) -> bool:
+        if len(created) == files_before_the_stop:
             raise OSError("planted failure")
-        written.append(touch(files, path))
+        created.append(path)
+        return create(files, path)
 
     store.replace_together(dict.fromkeys(names, spark.range(1)))
-    monkeypatch.setattr(FileSystem, "touch", touch_until_stopped)
-    with suppress(OSError):
+    with monkeypatch.context() as patch, suppress(OSError):
+        patch.setattr(FileSystem, "create_once", create_until_stopped)
         store.replace_together(dict.fromkeys(names, spark.range(2)))
-    assert {store.read(name).count() for name in names} == {2 if written else 1}
+    assert {store.read(name).count() for name in names} == {2 if len(created) > len(names) else 1}
+    store.replace_together(dict.fromkeys(names, spark.range(3)))
+    assert {store.read(name).count() for name in names} == {3}
+
+
+@pytest.mark.parametrize("attempt", range(5))
+def test_of_writers_that_commit_at_the_same_time_exactly_one_succeeds(spark, store, attempt):
+    all_written = threading.Barrier(6)
+
+    def write() -> str | None:
+        with suppress(WriteConflictError):
+            with Store(spark, store.root).new_version("export") as path:
+                all_written.wait()
+            return path
+
+    assert list(filter(None, side_by_side(spark, *[write] * 6))) == [store.path("export")]
+
+
+@pytest.mark.parametrize("behind_mount_table", [False, True])
+def test_a_change_made_since_the_table_was_read_is_not_overruled(spark, store, tmp_path, behind_mount_table):
+    if behind_mount_table:
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tables.link./mounted", tmp_path.as_uri())
+        store = Store(spark, "viewfs://tables/mounted/store")
+    store.replace("numbers", spark.range(1))
+    stale = store.read("numbers")
+    Store(spark, store.root).upsert("numbers", spark.range(5, 6), ("id",))
+    with pytest.raises(WriteConflictError, match="numbers"):
+        store.output(f"{store.root}/").replace_together({"another": stale, "numbers": stale})
+    assert not store.has("another")
+    store.replace("numbers", store.read("numbers").selectExpr("id + 10 AS id"))
+    assert sorted(row.id for row in store.read("numbers").collect()) == [10, 15]
+
+
+def test_a_writer_that_stalls_after_its_claim_is_fenced_off(spark, store, monkeypatch):
+    create = FileSystem.create_once
+
+    def overtaken(files: FileSystem, path: str) -> bool:
+        if path.endswith("_COMMITTED"):
+            monkeypatch.undo()
+            Store(spark, store.root).replace("numbers", spark.range(2))
+        return create(files, path)
+
+    monkeypatch.setattr(FileSystem, "create_once", overtaken)
+    with pytest.raises(WriteConflictError):
+        store.replace("numbers", spark.range(1))
+    assert store.read("numbers").count() == 2
+
+
+def test_a_table_keeps_its_buckets_and_any_reader_finds_all_its_rows(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "it's 100% here"))
+    rows = spark.range(9000).selectExpr("id", "int(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END) AS key")
+    store.replace_together({"numbers": rows.limit(5)}, Buckets("key", 4))
+    store.replace("numbers", rows)
+    stored = store.read_for_join("numbers")
+    assert (len(stored.even.inputFiles()), stored.hot.count()) == (4, 6001)
+    for read in (store.read("numbers"), spark.read.parquet(store.path("numbers")).select("id", "key")):
+        assert sorted(read.collect()) == sorted(rows.collect())
+    assert not any(table.name.startswith("touchline") for table in spark.catalog.listTables())
 
 
 def test_small_upserts_are_merged_without_rewriting_the_table(spark, store, monkeypatch):

@@ -19,3 +19,7 @@ class MissingColumnError(TouchlineError):
 
 class MalformedFileError(TouchlineError):
     """A landed file cannot be read without losing some of it."""
+
+
+class WriteConflictError(TouchlineError):
+    """Another job changed a table after this one had read it or begun to write it."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.functions.expressions import all_of
 from touchline.operators.cleaning import STATISTICS, stage
 from touchline.operators.frames import Sized, sized_by_estimate
-from touchline.operators.joins import lookup
+from touchline.operators.joins import Bucketed, all_rows, lookup
 from touchline.operators.ranking import number_rows
 from touchline.schemas import TABLES
 from touchline.session import side_by_side
@@ -64,9 +64,13 @@ def with_team(rows: DataFrame, teams: DataFrame | Sized, spread_by: str = "playe
     return lookup(rows, teams, "team_id", spread_by, "inner")
 
 
-def star_join(facts: DataFrame, players: DataFrame, teams: DataFrame | Sized) -> DataFrame:
+def star_join(facts: DataFrame | Bucketed, players: DataFrame, teams: DataFrame | Sized) -> DataFrame:
     """Each fact with its player and the player's team. The players stay lazy, so that filters reach their scan."""
-    return with_team(lookup(facts, sized_by_estimate(players), "player_id", "stat_id", "inner"), teams, "stat_id")
+    if isinstance(facts, Bucketed) and facts.key == "player_id":
+        paired = facts.join(players)
+    else:
+        paired = lookup(all_rows(facts), sized_by_estimate(players), "player_id", "stat_id", "inner")
+    return with_team(paired, teams, "stat_id")
 
 
 def roster(facts: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:

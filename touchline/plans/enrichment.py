@@ -64,7 +64,8 @@ def update_by_exact_names(season: Season, target: Store) -> tuple[DataFrame, int
 
 def enrich_exact_names(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update the facts of every player whose name the provider has, apart from accents and case."""
-    updated, _ = update_by_exact_names(Season.at(spark, data_dir), Store.for_output(spark, out_dir))
+    season = Season.at(spark, data_dir)
+    updated, _ = update_by_exact_names(season, season.store.output(out_dir))
     return updated.select("stat_id", "player_id", *EXPECTED_GOALS, "source_row_id")
 
 
@@ -111,7 +112,7 @@ def enrich_name_and_club(
         **count_each("outcome", ("linked", "blocked", "no_candidate")),
     )
     report("Players without expected goals", outcomes)
-    updated, _ = _update_facts(season, matches, Store.for_output(spark, out_dir))
+    updated, _ = _update_facts(season, matches, season.store.output(out_dir))
     shown = updated.select("stat_id", "player_id", "outcome", *EXPECTED_GOALS, "source_row_id")
     return shown.fillna("untouched", ["outcome"])
 
@@ -120,7 +121,7 @@ def enrich_overrides(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Apply the pairs of names that were confirmed by hand, and return what became of each."""
     season = Season.at(spark, data_dir)
     overrides = materialize(enrichment.match_overrides(season.table("name_rules"), _snapshot(season), season.players))
-    _update_facts(season, enrichment.as_links(overrides), Store.for_output(spark, out_dir))
+    _update_facts(season, enrichment.as_links(overrides), season.store.output(out_dir))
     return enrichment.with_updated_counts(overrides, season.facts).select(
         "player_name", "other_name", "status", "player_id", "source_row_id", "facts_updated", *EXPECTED_GOALS
     )
@@ -139,7 +140,7 @@ def enrich_cascade(
     season = Season.at(spark, data_dir)
     cascade = cascade_of(season, approximate)
     per_stage = count_each("stage", enrichment.STAGES)
-    updated, _ = _update_facts(season, cascade.links, Store.for_output(spark, out_dir), **per_stage)
+    updated, _ = _update_facts(season, cascade.links, season.store.output(out_dir), **per_stage)
     report("Not linked", {"blocked_players": cascade.blocked_players, "missed_overrides": cascade.missed_overrides})
     return updated.fillna("none", ["stage"]).select("stat_id", "player_id", "stage", "source_row_id", *EXPECTED_GOALS)
 

@@ -115,7 +115,8 @@ def refresh_and_publish(
 
     Returns one row per stage with its status and row count; the gate's count is that of its blocking failures.
     """
-    season, target = Season.at(spark, data_dir), Store.for_output(spark, out_dir)
+    season = Season.at(spark, data_dir)
+    target = season.store.output(out_dir)
     sources = () if skip_refresh else ("stat_families", "xg_feed")
     season.store.require(*SCORING_TABLES, *sources, "site_pages", "photo_files", "name_rules")
 

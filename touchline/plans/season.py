@@ -9,6 +9,7 @@ from touchline.domain import EXPECTED_GOALS
 from touchline.operators.cleaning import ensure_columns
 from touchline.operators.clubs import coefficient_table, rate_clubs
 from touchline.operators.frames import Sized, materialize_sized, spread
+from touchline.operators.joins import Bucketed, all_rows
 from touchline.operators.metrics import with_metrics
 from touchline.operators.scorecard import Scorecard
 from touchline.operators.scoring import SCORE_COLUMNS, scored_only, with_factors, with_scores, young_outfield
@@ -24,7 +25,7 @@ CURRENT_SCORECARD = "current"
 class Season:
     """Lazy access to the tables of a store and to the chain metrics -> factors -> scores built on them."""
 
-    def __init__(self, store: Store, tables: Mapping[str, DataFrame] | None = None):
+    def __init__(self, store: Store, tables: Mapping[str, DataFrame | Bucketed] | None = None):
         self.store = store
         self._tables = dict(tables or {})
 
@@ -47,12 +48,15 @@ class Season:
         """The same season with the files of ``folder``, if one is named, in place of the stored photo listing."""
         return self.using(photo_files=list_photo_folder(self.store.spark, folder)) if folder else self
 
-    def table(self, name: str) -> DataFrame:
-        """A stored table under its declared schema, or its replacement."""
+    def _as_laid_out(self, name: str) -> DataFrame | Bucketed:
         if name not in self._tables:
-            self._tables[name] = self.store.read(name)
+            self._tables[name] = self.store.read_for_join(name)
         return self._tables[name]
 
+    def table(self, name: str) -> DataFrame:
+        """A stored table under its declared schema, or its replacement."""
+        return all_rows(self._as_laid_out(name))
+
     @property
     def facts(self) -> DataFrame:
         """Season totals, one row per player and spell at a club."""
@@ -102,13 +106,13 @@ class Season:
     @cached_property
     def metrics(self) -> DataFrame:
         """Facts of all ages with their player, team and rates. It needs neither points nor scorecards."""
-        return with_metrics(star_join(self.facts, self.players, self.teams))
+        return with_metrics(star_join(self._as_laid_out("fact_stats"), self.players, self.teams))
 
     @cached_property
     def rated_metrics(self) -> DataFrame:
         """``metrics`` with ``club_coef``, which comes with the teams and so costs the facts no join of its own."""
         teams = self.rated_clubs.select("team_id", "team_name", "competition", "club_coef")
-        return with_metrics(star_join(self.facts, self.players, teams))
+        return with_metrics(star_join(self._as_laid_out("fact_stats"), self.players, teams))
 
     @cached_property
     def factors(self) -> DataFrame:

@@ -6,15 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.errors import ConfigurationError
 from touchline.operators.frames import local_frame
+from touchline.plans.season import Season
+from touchline.reporting import report
 from touchline.schemas import HAND_KEPT_TABLES, TABLES, ddl
+from touchline.sources.buckets import Buckets
 from touchline.sources.migration import copy_tables
-from touchline.sources.store import Store
+from touchline.sources.store import SPLIT_BYTES, Store
 from touchline.sources.text_files import read_spreadsheet
 from touchline.standard_scorecards import standard_terms
 
-__all__ = ["copy_store_tables", "import_table", "install_scorecards", "superseded_versions"]
+__all__ = ["bucket_season", "copy_store_tables", "import_table", "install_scorecards", "superseded_versions"]
 
 COPIED_TABLES = ("dim_team", "dim_player", "team_points", "club_coefficients", "fact_stats")
+BUCKETED_TABLES = ("dim_player", "fact_stats")
+# The highest power of two within the default of spark.sql.sources.bucketing.maxBuckets.
+MAX_BUCKETS = 1 << 16
+
+
+def bucket_season(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int | None = None
+) -> DataFrame:
+    """Store players and facts in the same buckets of ``player_id``, so that no later job shuffles to join them.
+
+    Jobs that replace either table keep its buckets. Their number is by default the power of two that gives every core
+    one, and none more than a file split of facts. Returns each fact with its player, as joined from the new files.
+    """
+    if buckets is not None and buckets < 1:
+        raise ConfigurationError("At least one bucket is needed.")
+    source = Store(spark, data_dir)
+    tables, target = {name: source.read_as_stored(name) for name in BUCKETED_TABLES}, source.output(out_dir)
+    least = max(spark.sparkContext.defaultParallelism, source.size("fact_stats") // SPLIT_BYTES + 1)
+    layout = Buckets("player_id", buckets or min(1 << (least - 1).bit_length(), MAX_BUCKETS))
+    target.replace_together(tables, layout)
+    report("Players and facts stored", {"buckets": layout.count})
+    joined = Season(target, {"dim_team": source.read("dim_team")}).metrics
+    return joined.select("stat_id", "player_id", "player_name", "team_name", "minutes")
 
 
 def copy_store_tables(

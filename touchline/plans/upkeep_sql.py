@@ -1,4 +1,4 @@
-"""The report of copying a store in plain SQL; see ``shared_sql``."""
+"""The results of the upkeep jobs in plain SQL; see ``shared_sql``."""
 
 
 def _copied(table: str) -> str:
@@ -11,3 +11,7 @@ def _copied(table: str) -> str:
 COPY_STORE_TABLES = f"""
 {" UNION ALL ".join(map(_copied, ("dim_team", "dim_player", "team_points", "fact_stats")))}
 UNION ALL SELECT 'club_coefficients', 'absent', NULL, NULL, NULL"""
+
+BUCKET_SEASON = """
+SELECT stat_id, player_id, player_name, team_name, minutes
+FROM fact_stats JOIN dim_player USING (player_id) JOIN dim_team USING (team_id)"""

@@ -1,7 +1,8 @@
 """The few folder operations that DataFrames do not offer, on whatever file system Spark itself would use."""
 
-from collections.abc import Iterator
+from pathlib import Path
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -17,17 +18,16 @@ class FileSystem:
         return self._hadoop.exists(self._path(path))
 
     def is_file(self, path: str) -> bool:
-        """Whether what is at ``path`` is a file and not a folder."""
-        return self._hadoop.getFileStatus(self._path(path)).isFile()
+        """Whether a file, and not a folder or nothing, is at ``path``."""
+        return self._hadoop.isFile(self._path(path))
 
-    def uri(self, path: str) -> str:
-        """The full address of ``path``, with its scheme."""
-        return self._hadoop.makeQualified(self._path(path)).toUri().toASCIIString()
+    def qualified(self, path: str) -> str:
+        """``path`` in full, with its scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
 
-    def mounted_path(self, path: str) -> str | None:
-        """The operating system's own path for ``path``; None on a file system that is not mounted."""
-        address = self._hadoop.makeQualified(self._path(path)).toUri()
-        return address.getPath() if address.getScheme() == "file" else None
+    def address(self, path: str) -> str:
+        """Where tasks find an existing ``path`` without Hadoop's settings: as a URI for Arrow, past any mount table."""
+        return self._hadoop.resolvePath(self._path(path)).toUri().toASCIIString().replace("s3a://", "s3://")
 
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
@@ -35,14 +35,6 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
 
-    def files(self, folder: str) -> Iterator[tuple[str, int, int]]:
-        """The name, bytes and time of change in milliseconds of every file in a folder, fetched as they are needed."""
-        listing = self._hadoop.listStatusIterator(self._path(folder))
-        while listing.hasNext():
-            status = listing.next()
-            if status.isFile():
-                yield status.getPath().getName(), status.getLen(), status.getModificationTime()
-
     def extent(self, path: str) -> tuple[int, int]:
         """The number of files at or under ``path``, and their bytes."""
         summary = self._hadoop.getContentSummary(self._path(path))
@@ -52,6 +44,27 @@ class FileSystem:
         """Create a folder with its parents, and say whether it now exists."""
         return self._hadoop.mkdirs(self._path(path))
 
-    def touch(self, path: str) -> None:
-        """Create an empty file that must not exist yet."""
-        self._hadoop.create(self._path(path), False).close()
+    def create_once(self, path: str) -> bool:
+        """Create an empty file unless something is there, and say whether this call did. Of rival calls, one does."""
+        target = self._hadoop.makeQualified(self._path(path))
+        try:
+            if target.toUri().getScheme() == "file":
+                # On a mounted folder Hadoop would look first and create afterwards, which two can do at once.
+                self._hadoop.mkdirs(target.getParent())
+                Path(target.toUri().getPath()).touch(exist_ok=False)
+            else:
+                self._hadoop.create(target, False).close()
+        except (FileExistsError, Py4JJavaError):
+            if not self.exists(path):
+                raise
+            return False
+        return True
+
+    def fence(self, path: str) -> bool:
+        """Put a folder at ``path``, so that no file can ever be created there. Say no if one already was."""
+        try:
+            return self.make_folder(path)
+        except Py4JJavaError:
+            if not self.is_file(path):
+                raise
+            return False

@@ -1,63 +1,31 @@
 """Folders of player photos."""
 
-import os
 import uuid
 from collections.abc import Iterator
-from contextlib import suppress
-from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators.frames import local_frame, materialize, spread, union_of
+from touchline.errors import ConfigurationError
+from touchline.operators.frames import materialize
 from touchline.sources.filesystem import FileSystem
+from touchline.sources.folder_source import FolderListing
 
-# The names that are held at once while a folder is listed.
-LISTING_PAGE = 100_000
-_LISTED = "file_name STRING, size_bytes BIGINT, millis BIGINT"
-
-
-def _listed_on_executors(spark: SparkSession, path: str) -> DataFrame:
-    """One task streams the names, as a folder can only be read in order. All tasks then ask for sizes and times."""
-    root, page_size = os.fsencode(path), LISTING_PAGE
-
-    def read_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with os.scandir(root) as entries:
-            for page in batched((entry.name for entry in entries if entry.is_file()), page_size):
-                yield pa.record_batch({"name": pa.array(page, pa.binary())})
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            files = []
-            for name in batch["name"].to_pylist():
-                # A photo that was still being written has been renamed since.
-                with suppress(FileNotFoundError):
-                    status = os.stat(os.path.join(root, name))
-                    files.append((name.decode(errors="replace"), status.st_size, status.st_mtime_ns // 1_000_000))
-            if files:
-                yield pa.record_batch(list(map(pa.array, zip(*files))), ["file_name", "size_bytes", "millis"])
-
-    names = spark.range(1, numPartitions=1).mapInArrow(read_names, "name BINARY")
-    return materialize(spread(names, "name").mapInArrow(describe, _LISTED))
-
-
-def _listed_by_hadoop(spark: SparkSession, folder: str) -> DataFrame:
-    pages = batched(FileSystem(spark, folder).files(folder), LISTING_PAGE)
-    stored = [materialize(local_frame(spark, page, _LISTED)) for page in pages]
-    return union_of(stored or [local_frame(spark, [], _LISTED)])
+# Every task reads past all names, so beyond this many they would add more work than they share.
+MAX_LISTING_TASKS = 32
 
 
 def list_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of a folder, in the columns of ``photo_files``.
-
-    A mounted folder is listed by the executors, which must all see it. Any other file system needs the session's Hadoop
-    settings, and is asked page by page. Spark's file sources would leave out empty files and some names.
-    """
-    mounted = FileSystem(spark, folder).mounted_path(folder)
-    files = _listed_on_executors(spark, mounted) if mounted else _listed_by_hadoop(spark, folder)
+    """Every file of a folder as it is now, in the columns of ``photo_files``. All executors must reach it."""
+    files = FileSystem(spark, folder)
+    if not files.exists(folder):
+        raise ConfigurationError(f"There is no photo folder at {folder}.")
+    spark.dataSource.register(FolderListing)
+    tasks = min(spark.sparkContext.defaultParallelism, MAX_LISTING_TASKS)
+    listed = spark.read.load(format=FolderListing.name(), address=files.address(folder), tasks=tasks)
     modified_at = "CAST(timestamp_millis(millis) AS TIMESTAMP_NTZ) AS modified_at"
-    return files.selectExpr("file_name", "size_bytes", modified_at)
+    return materialize(listed.selectExpr("file_name", "size_bytes", modified_at))
 
 
 def saving_photos(photos: DataFrame, folder: str) -> DataFrame:
@@ -66,7 +34,7 @@ def saving_photos(photos: DataFrame, folder: str) -> DataFrame:
     A file gets its name only once it is whole, so a lost executor leaves no half photo for the next run to skip. A file
     that exists is never overwritten.
     """
-    address = FileSystem(photos.sparkSession, folder).uri(folder).replace("s3a://", "s3://")
+    address = FileSystem(photos.sparkSession, folder).address(folder)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(address)

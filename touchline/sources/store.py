@@ -4,78 +4,70 @@ A table that was landed from outside is ``<root>/<name>.parquet``, a file or a f
 new folder ``<root>/<name>/v<number>-<run>``, which becomes the current version when a marker file is added to it.
 So a job may replace the very table it is reading, a stopped job leaves nothing that a reader would pick up, and no
 step renames or deletes, which object stores cannot do atomically. Tables that are written as a set share one marker
-in ``<root>/_sets``, so they become current in the same instant.
+in ``<root>/_sets``, so they become current in the same instant. ``versions`` keeps rival writers apart.
 """
 
-import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
-from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from touchline.errors import ConfigurationError, MissingTableError
+from touchline.errors import ConfigurationError, MissingTableError, WriteConflictError
+from touchline.operators.joins import Bucketed, all_rows
 from touchline.operators.upserts import with_upserts
 from touchline.schemas import TABLES, ddl
 from touchline.session import shared_dir, side_by_side
+from touchline.sources.buckets import Buckets
 from touchline.sources.filesystem import FileSystem
+from touchline.sources.versions import History, Version
 
-_MARKER = "_COMMITTED"
-_VERSION_NAME = re.compile(
-    r"v(?P<number>\d{8})-(?P<run>[0-9a-f]+)(?P<in_set>-set)?(?:-from(?P<first>\d+))?(?:-upsert-(?P<key>[\w+]+))?"
-)
 # The default of spark.sql.files.maxPartitionBytes.
-_SPLIT_BYTES = 128 << 20
+SPLIT_BYTES = 128 << 20
 
 # Readers lay upserts over the last whole table. Beyond this many, some of them are merged.
 MAX_UPSERTS = 8
 
 
-class _Version(NamedTuple):
-    """A folder that is current once ``marker`` exists, and stands for all versions from ``first`` to ``number``."""
-
-    path: str
-    marker: str
-    first: int
-    number: int
-    upsert_key: list[str]
-
-    @classmethod
-    def parse(cls, path: str) -> "_Version | None":
-        root, _, folder = path.rsplit("/", 2)
-        parts = _VERSION_NAME.fullmatch(folder)
-        if not parts:
-            return None
-        marker = f"{root}/_sets/{parts['run']}" if parts["in_set"] else f"{path}/{_MARKER}"
-        first, key = (int(parts["first"] or parts["number"]), parts["key"].split("+")) if parts["key"] else (0, [])
-        return cls(path, marker, first, int(parts["number"]), key)
+def _declared(name: str) -> str | None:
+    return ddl(TABLES[name]) if name in TABLES else None
 
 
 class Store:
-    """The tables and exports under one root folder. Each name has one writer at a time."""
+    """The tables and exports under one root folder.
+
+    A write raises ``WriteConflictError`` if another writer has changed the table since it began, or since this object
+    first read the table. The object then starts afresh, so that the work can be done again.
+    """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.file_format = file_format
         self._files = FileSystem(spark, self.root)
+        self._history = History(self._files, self.root)
+        self._numbers_read: dict[str, int] = {}
 
     @classmethod
     def for_output(cls, spark: SparkSession, out_dir: str | None, file_format: str = "parquet") -> "Store":
         """The store at ``out_dir``, or a new one in the cluster's shared folder for a run that names none."""
         return cls(spark, out_dir or f"{shared_dir(spark)}/output-{uuid.uuid4().hex}", file_format)
 
+    def output(self, out_dir: str | None) -> "Store":
+        """``for_output`` for a job that updates what it reads. If that is this store, it knows what was read."""
+        target = self.for_output(self.spark, out_dir, self.file_format)
+        return self if target.is_same_as(self) else target
+
     def exists(self) -> bool:
         """Whether the root folder is there."""
         return self._files.exists(self.root)
 
     def is_same_as(self, other: "Store") -> bool:
         """Whether both have the same root, however it is spelt."""
-        return self._files.uri(self.root) == other._files.uri(other.root)
+        return self._files.qualified(self.root) == other._files.qualified(other.root)
 
     def create(self) -> None:
         """Make the root folder, or fail if it cannot be one."""
@@ -104,21 +96,30 @@ class Store:
         """The folder of the newest version."""
         return self._existing_versions(name)[-1].path
 
+    def size(self, name: str) -> int:
+        """The bytes of the newest version."""
+        return self._files.extent(self.path(name))[1]
+
     def leaves_cores_idle(self, name: str) -> bool:
         """Whether a table has too few files, and too few bytes, for every core to get a piece to scan."""
         files, size = self._files.extent(self.path(name))
-        return max(files, size // _SPLIT_BYTES) < self.spark.sparkContext.defaultParallelism
+        return max(files, size // SPLIT_BYTES) < self.spark.sparkContext.defaultParallelism
 
     def superseded(self) -> Iterator[tuple[str, str]]:
         """The name and folder of each earlier version that its current table is no longer made of."""
         for name in self._files.names(self.root):
             current = self._versions(name)
-            earlier = (version for version in self._written(name) if current and version.number < current[-1].number)
+            earlier = (each for each in self._history.begun(name) if current and each.number < current[-1].number)
             yield from ((name, version.path) for version in earlier if version not in current)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table with the given or the declared schema; one that has neither is read as stored."""
-        return self._read(name, schema or (ddl(TABLES[name]) if name in TABLES else None))
+        return self._read(name, schema or _declared(name))
+
+    def read_for_join(self, name: str) -> DataFrame | Bucketed:
+        """``read``, but a table that is stored in buckets comes with its hot keys apart."""
+        whole, *upserts = versions = self._noted_versions(name)
+        return self._laid_over(versions, _declared(name)) if upserts else self._load(whole, _declared(name))
 
     def read_as_stored(self, name: str) -> DataFrame:
         """Read a table with the columns and types that its files really have."""
@@ -136,30 +137,43 @@ class Store:
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return self.spark.readStream.load(path, self.file_format, ddl(TABLES[name]), **options)
 
-    def _next_version(self, name: str, kind: str = "", run: str | None = None) -> _Version:
-        number = max((version.number for version in self._versions(name)), default=0) + 1
-        return _Version.parse(f"{self.root}/{name}/v{number:08d}-{run or uuid.uuid4().hex[:8]}{kind}")
+    @contextmanager
+    def _drafts(self, kinds: Mapping[str, str]) -> Iterator[list[Version]]:
+        """Yield a new version of the given kind for each table, and commit them if the block ends without an error."""
+        run = f"{uuid.uuid4().hex}-set" if len(kinds) > 1 else uuid.uuid4().hex[:8]
+        drafts = [self._history.draft(name, self._base(name), run + kind) for name, kind in kinds.items()]
+        yield [draft.version for draft in drafts]
+        try:
+            self._history.commit(drafts)
+        except WriteConflictError:
+            self._numbers_read.clear()
+            raise
+        self._numbers_read |= {name: version.number for name, _, version in drafts if name in self._numbers_read}
+
+    def _base(self, name: str) -> int:
+        if name in self._numbers_read:
+            return self._numbers_read[name]
+        return max((version.number for version in self._history.current(name)), default=0)
 
     @contextmanager
-    def new_version(self, name: str, kind: str = "") -> Iterator[str]:
+    def new_version(self, name: str) -> Iterator[str]:
         """Yield a fresh folder for the block to fill. It becomes current only if the block ends without an error."""
-        version = self._next_version(name, kind)
-        yield version.path
-        self._files.touch(version.marker)
+        with self._drafts({name: ""}) as (version,):
+            yield version.path
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the whole table and return it as read back."""
-        with self.new_version(name) as path:
-            return self._write(rows, path)
-
-    def replace_together(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write related tables side by side. Once all are written, one marker makes all of them current."""
-        run = uuid.uuid4().hex
-        versions = [self._next_version(name, "-set", run) for name in tables]
-        writes = [partial(self._write, rows, new.path) for rows, new in zip(tables.values(), versions, strict=True)]
-        written = dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
-        self._files.touch(versions[0].marker)
-        return written
+        """Store ``rows`` as the whole table, in the buckets that it has now, and return it as read back."""
+        return self.replace_together({name: rows})[name]
+
+    def replace_together(self, tables: Mapping[str, DataFrame], buckets: Buckets | None = None) -> dict[str, DataFrame]:
+        """``replace`` related tables side by side, or move them to new ``buckets``. One marker makes all current."""
+        kinds = {}
+        for name in tables:
+            layout = buckets or next((version.buckets for version in self._history.current(name)), None)
+            kinds[name] = f"-{layout.count}by-{layout.key}" if layout else ""
+        with self._drafts(kinds) as versions:
+            writes = [partial(self._write, rows, new) for rows, new in zip(tables.values(), versions, strict=True)]
+            return dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
 
     def upsert(self, name: str, changed: DataFrame, key: tuple[str, ...]) -> DataFrame:
         """Replace or add the rows of ``changed`` by ``key``, writing only those, and return them as read back.
@@ -167,8 +181,8 @@ class Store:
         Doing it twice changes nothing.
         """
         earlier_versions = len(self._versions(name))
-        with self.new_version(name, f"-upsert-{'+'.join(key)}" if earlier_versions else "") as path:
-            written = self._write(changed.sortWithinPartitions(*key), path)
+        with self._drafts({name: f"-upsert-{'+'.join(key)}" if earlier_versions else ""}) as (version,):
+            written = self._write(changed.sortWithinPartitions(*key), version)
         if earlier_versions >= MAX_UPSERTS:
             self._compact(name, changed.schema, key)
         return written
@@ -178,42 +192,44 @@ class Store:
 
         So the whole table is only rewritten once the changes have grown to its size.
         """
-        versions = self._versions(name)
+        versions = self._noted_versions(name)
         sizes = [self._files.extent(version.path)[1] for version in versions]
         oldest = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
-        with self.new_version(name, f"-from{versions[oldest].first}-upsert-{'+'.join(key)}" if oldest else "") as path:
-            self._write(self._laid_over(versions[oldest:], schema).sortWithinPartitions(*key), path)
-
-    def _write(self, rows: DataFrame, path: str) -> DataFrame:
-        rows.write.save(path, self.file_format)
-        return self.spark.read.load(path, self.file_format, rows.schema)
+        kind = f"-from{versions[oldest].first}-upsert-{'+'.join(key)}" if oldest else ""
+        with self._drafts({name: kind}) as (merged,):
+            self._write(self._laid_over(versions[oldest:], schema).sortWithinPartitions(*key), merged)
+
+    def _write(self, rows: DataFrame, version: Version) -> DataFrame:
+        if version.buckets:
+            version.buckets.write(rows, version.path, self.file_format)
+        else:
+            rows.write.save(version.path, self.file_format)
+        return self._laid_over([version], rows.schema)
+
+    def _load(self, version: Version, schema: StructType | str | None) -> DataFrame | Bucketed:
+        if version.buckets:
+            return version.buckets.read(self.spark, version.path, self.file_format, schema)
+        return self.spark.read.load(version.path, self.file_format, schema, mergeSchema=True)
 
     def _read(self, name: str, schema: StructType | str | None) -> DataFrame:
-        return self._laid_over(self._existing_versions(name), schema)
+        return self._laid_over(self._noted_versions(name), schema)
 
-    def _laid_over(self, versions: list[_Version], schema: StructType | str | None) -> DataFrame:
-        whole, *upserts = (self.spark.read.load(v.path, self.file_format, schema, mergeSchema=True) for v in versions)
+    def _laid_over(self, versions: list[Version], schema: StructType | str | None) -> DataFrame:
+        whole, *upserts = (all_rows(self._load(version, schema)) for version in versions)
         return with_upserts(whole, upserts, versions[-1].upsert_key) if upserts else whole
 
-    def _written(self, name: str) -> list[_Version]:
-        """Every version that was ever begun, finished or not, the newest first."""
-        folder = f"{self.root}/{name}"
-        versions = (_Version.parse(f"{folder}/{entry}") for entry in reversed(self._files.names(folder)))
-        return [version for version in versions if version]
-
-    def _versions(self, name: str) -> list[_Version]:
+    def _versions(self, name: str) -> list[Version]:
         """The newest whole version, which may be the landed table, followed by the upserts made since."""
-        versions = []
-        for version in self._written(name):
-            is_merged = versions and version.number >= versions[0].first
-            if not is_merged and self._files.exists(version.marker):
-                versions.insert(0, version)
-                if not version.upsert_key:
-                    return versions
-        landed = self.landing_path(name)
-        return [_Version(landed, landed, 0, 0, []), *versions] if self._files.exists(landed) else []
-
-    def _existing_versions(self, name: str) -> list[_Version]:
+        written, landed = self._history.current(name), self.landing_path(name)
+        is_whole = written and not written[0].upsert_key
+        return written if is_whole or not self._files.exists(landed) else [Version(landed, landed), *written]
+
+    def _noted_versions(self, name: str) -> list[Version]:
+        versions = self._existing_versions(name)
+        self._numbers_read.setdefault(name, versions[-1].number)
+        return versions
+
+    def _existing_versions(self, name: str) -> list[Version]:
         versions = self._versions(name)
         if not versions:
             raise self._missing(name)
