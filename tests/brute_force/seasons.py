@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from functools import cache
+from itertools import product
 from statistics import fmean, variance
 
 import numpy as np
@@ -123,3 +124,40 @@ def survivor_bias(data_dir: str) -> list[dict]:
             }
         )
     return rows
+
+
+def best_non_negative_fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The intercept and coefficients of the best plain fit, over every subset of features, that has no negative one."""
+    design, fits = np.column_stack([np.ones(len(y)), x]), []
+    for used in map(np.array, product([True], *({False, varies} for varies in np.ptp(x, axis=0) > 0))):
+        fits.append(np.zeros(len(used)))
+        fits[-1][used] = np.linalg.lstsq(design[:, used], y)[0]
+    return min((fit for fit in fits if all(fit[1:] >= 0)), key=lambda fit: ((design @ fit - y) ** 2).sum())
+
+
+def _held_out_error(x: np.ndarray, y: np.ndarray) -> float:
+    squares = 0.0
+    for held in (np.arange(len(y)) % 5 == fold for fold in range(5)):
+        fit = best_non_negative_fit(x[~held], y[~held])
+        squares += ((fit[0] + x[held] @ fit[1:] - y[held]) ** 2).sum()
+    return math.sqrt(squares / len(y))
+
+
+def learn_score_weights(data_dir: str) -> list[dict]:
+    query = f"FROM ({backtest_sql.BACKTEST_SCORES}) JOIN ({backtest_sql.UNWEIGHTED_POINTS}) USING (row_id)"
+    scored = by(sql_rows(data_dir, query), "row_id")
+    panel = sorted((row | scored[row["row_id"]] for row in season_panel(data_dir)), key=lambda row: row["row_id"])
+    terms, learned = sql_rows(data_dir, "FROM scorecards WHERE scorecard = 'backtest' ORDER BY term_id"), []
+    for role in {term["role_code"] for term in terms}:
+        rows, own = ([each for each in table if each["role_code"] == role] for table in (panel, terms))
+        figures = [[None] * 5] * len(own)
+        if len(rows) >= 10:
+            x, raw, y = (np.array([row[name] for row in rows]) for name in ("features", "raw_score", "next_min_pct"))
+            intercept, *slopes = best_non_negative_fit(x, y).tolist()
+            errors = _held_out_error(x, y), _held_out_error(raw[:, None], y)
+            figures = [(intercept, slope, slope / sum(slopes) if any(slopes) else None, *errors) for slope in slopes]
+        names = "panel_rows", "intercept", "coefficient", "learned_weight", "learned_rmse", "hand_rmse"
+        for term, values in zip(own, figures, strict=True):
+            described = pick(term, "term_id", "role_code", "metric", "weight")
+            learned.append(described | dict(zip(names, (len(rows), *values), strict=True)))
+    return learned

@@ -6,16 +6,18 @@ from collections.abc import Callable
 
 import numpy as np
 import pytest
+from pyarrow import fs
 
 from tests.brute_force import site
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, by, rows_of, sql_rows
+from touchline.errors import ConfigurationError
 from touchline.functions import pixels
 from touchline.operators import photos
 from touchline.operators.frames import local_frame
-from touchline.plans import profiles
-from touchline.sources import photo_folder
-from touchline.sources.filesystem import FileSystem
+from touchline.plans import profiles, showcase, showcase_sql
+from touchline.sources import folder_source, photo_folder
+from touchline.sources.store import Store
 
 SHIRT = (200, 40, 10)
 
@@ -141,7 +143,7 @@ def test_a_name_cannot_leave_the_photo_folder(spark, tmp_path):
 
 @pytest.mark.parametrize("names", [[], ["Łuvo_Meïk.png", "_Padded__Name_.png", "Жан_Бро.png", "X.png", ".hidden.png"]])
 def test_a_folder_stands_in_for_the_listing_whatever_its_names_and_sizes(spark, store_of, tmp_path, monkeypatch, names):
-    monkeypatch.setattr(photo_folder, "LISTING_PAGE", 2)
+    monkeypatch.setattr(folder_source, "PAGE_FILES", 2)
     for number, name in enumerate(names):
         (tmp_path / name).write_bytes(b"x" * (number % 2))
     data_dir = store_of(**made_up.odd_season() | {"photo_files": [{"file_name": name} for name in names]})
@@ -151,15 +153,51 @@ def test_a_folder_stands_in_for_the_listing_whatever_its_names_and_sizes(spark,
     assert_same_rows(from_folder, rows_of(profiles.missing_photos(spark, data_dir)))
 
 
-def test_executors_list_a_mounted_folder_as_hadoop_does(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(photo_folder, "LISTING_PAGE", 2)
+def test_several_tasks_list_a_folder_behind_a_mount_table_as_a_bulk_listing_does(spark, tmp_path):
     folder = tmp_path / "100% photos"
     (folder / "inner").mkdir(parents=True)
-    for number, name in enumerate(["empty.png", "_padded.png", ".hidden.png", "Жан Бро.png", "inner/deep.png"]):
+    names = ["empty.png", "_padded.png", ".hidden.png", "Жан Бро.png", *(f"{number}.png" for number in range(400))]
+    for number, name in enumerate([*names, "inner/deep.png"]):
         (folder / name).write_bytes(b"x" * number)
-    with monkeypatch.context() as patch:
-        patch.delattr(FileSystem, "files")
-        listed = sorted(photo_folder.list_photo_folder(spark, str(folder)).collect())
-    monkeypatch.setattr(FileSystem, "mounted_path", lambda *_: None)
-    assert listed == sorted(photo_folder.list_photo_folder(spark, str(folder)).collect())
-    assert len(listed) == 4
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.photos.link./mounted", tmp_path.as_uri())
+
+    listed = photo_folder.list_photo_folder(spark, "viewfs://photos/mounted/100% photos")
+    listed = listed.selectExpr("file_name", "size_bytes", "unix_millis(timestamp(modified_at))", "spark_partition_id()")
+
+    rows = listed.collect()
+    assert sorted(row[:3] for row in rows) == sorted(folder_source.bulk_listing(fs.LocalFileSystem(), str(folder)))
+    assert sorted(row.file_name for row in rows) == sorted(names)
+    assert len({row[3] for row in rows}) == min(spark.sparkContext.defaultParallelism, photo_folder.MAX_LISTING_TASKS)
+    with pytest.raises(ConfigurationError, match="no photo folder"):
+        photo_folder.list_photo_folder(spark, str(tmp_path / "nowhere"))
+
+
+def test_the_rebuilt_showcase_names_exactly_the_photos_that_exist(spark, larger_dir, tmp_path, reported):
+    cards = rows_of(showcase.rebuild_showcase(spark, larger_dir, str(tmp_path)))
+    listed = {row["file_name"] for row in sql_rows(larger_dir, "FROM photo_files")}
+    sizes = {path.name: struct.unpack(">II", path.read_bytes()[16:24]) for path in (tmp_path / "photos").iterdir()}
+
+    def expected(card: dict) -> dict:
+        file = card["name"] and f"{card['name'].replace(' ', '_')}.png"
+        status = "present" if file in listed else "saved" if file in sizes else "missing"
+        photo = {"photo": None if status == "missing" else f"data/photos/{file}", "photo_status": status}
+        return card | photo | dict(zip(("photo_width", "photo_height"), sizes.get(file, (None, None)), strict=True))
+
+    assert_same_rows(cards, list(map(expected, sql_rows(larger_dir, showcase_sql.EXPORT_PLAYER_CARDS))))
+    saved = [card["name"] for card in cards if card["photo_status"] == "saved"]
+    cut_out = profiles.cut_out_photos(spark, larger_dir).where("status = 'saved'")
+    assert set(saved) == {row.player_name for row in cut_out.collect()} != set()
+    assert f"saved={len(saved)}, missing=" in reported.text
+
+
+def test_a_stopped_rebuild_leaves_no_cards_and_its_rerun_rewrites_no_photo(spark, sample_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(showcase, "write_player_cards", lambda *_: 1 / 0)
+        showcase.rebuild_showcase(spark, sample_dir, str(tmp_path))
+    written = {path: path.stat().st_mtime_ns for path in (tmp_path / "photos").iterdir()}
+    assert written
+    assert not Store(spark, str(tmp_path)).has("cards")
+
+    cards = showcase.rebuild_showcase(spark, sample_dir, str(tmp_path)).where("photo_status = 'saved'").collect()
+    assert {tmp_path / card.photo.removeprefix("data/") for card in cards} == written.keys()
+    assert {path: path.stat().st_mtime_ns for path in (tmp_path / "photos").iterdir()} == written

@@ -18,6 +18,7 @@ JUDGED_BY_THEIR_LAWS = {
     "import_table",
     "install_scorecards",
     "link_name_and_club_approx",
+    "rebuild_showcase",
     "refresh_and_publish",
     "run_sql",
     "similar_players_approx",
@@ -42,6 +43,7 @@ def test_every_job_has_a_test():
         ("quality_violations", "rule", 11),
         ("resolve_player_photos", "status", 5),
         ("resolve_requests", "match_kind", 3),
+        ("roll_over_season", "status", 4),
         ("score_drift", "cause", 2),
         ("season_load_report", "outcome", 5),
     ],
@@ -85,7 +87,9 @@ def empty_dir(store_of):
     return store_of(**{name: [] for name in TABLES} | {"scorecards": made_up.scorecards()})
 
 
-@pytest.mark.parametrize("job", ["calibrate_caps", "metric_correlations", "quality_gate", "season_backtest"])
+@pytest.mark.parametrize(
+    "job", ["calibrate_caps", "learn_score_weights", "metric_correlations", "quality_gate", "season_backtest"]
+)
 def test_summary_of_an_empty_season_keeps_its_rows(spark, empty_dir, job):
     assert_same_rows(JOBS[job](spark, empty_dir), EXPECTED[job](empty_dir))
 
@@ -94,11 +98,13 @@ def test_summary_of_an_empty_season_keeps_its_rows(spark, empty_dir, job):
     "job",
     [
         "browse_cards",
+        "bucket_season",
         "cluster_stability",
         "cut_out_photos",
         "link_name_and_club_approx",
         "player_crosswalk",
         "rebuild_season_scores",
+        "roll_over_season",
         "similar_players",
         "similar_players_all",
         "stream_leaderboard",

@@ -24,6 +24,7 @@ PROVIDER_CODES = tuple(league.provider_code for league in LEAGUES)
 LEAGUE_BY_CODE = {code: league for league in LEAGUES for code in (league.export_code, league.provider_code)}
 DEFAULT_MATCHDAYS = 38
 
+NEXT_SEASON = "2627"
 STORED_SEASON = "2526"
 PRIOR_SEASON = "2425"
 

@@ -1,6 +1,6 @@
 """Does last season's score say anything about this season's playing time?"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.domain import EXPECTED_GOALS, OUTFIELD_POSITIONS
@@ -50,7 +50,7 @@ def as_totals(season: DataFrame) -> DataFrame:
     return ensure_columns(season, dict.fromkeys(EXPECTED_GOALS, "DOUBLE")).withColumn("points_per_match", F.lit(0.0))
 
 
-def score_prior_season(season: DataFrame, scorecard: Scorecard) -> DataFrame:
+def score_prior_season(season: DataFrame, scorecard: Scorecard, *further: Column) -> DataFrame:
     """Score the young players of a flat season. It has no team points or expected goals, so there is no club term."""
     defence, attack = F.col("tackles_p90") + F.col("interceptions_p90"), F.col("goals_p90") + F.col("assists_p90")
     scores = (
@@ -62,7 +62,7 @@ def score_prior_season(season: DataFrame, scorecard: Scorecard) -> DataFrame:
         .withColumn("score", round_half_even(F.col("raw_score") * reliability(RELIABILITY_DIVISOR), 1))
     )
     shown = ("row_id", "player_name", "position", "role_code", "age", "minutes", "min_pct", "raw_score", "score")
-    return scored_only(scores).select(*shown)
+    return scored_only(scores).select(*shown, *further)
 
 
 def _stored_names(facts: DataFrame, players: DataFrame) -> DataFrame:
@@ -90,11 +90,11 @@ def link_to_stored_season(prior_scores: DataFrame, facts: DataFrame, players: Da
     return lookup(prior, same.unionByName(nearest), "name", spread_by="row_id").drop("name", "match", "first_stat_id")
 
 
-def build_panel(linked: DataFrame) -> DataFrame:
+def build_panel(linked: DataFrame, *further: str) -> DataFrame:
     """The linked rows with both seasons' shares and their difference, rounded so that equal changes tie."""
     before, after = F.col("min_pct"), F.col("share")
     shares = {"prior_min_pct": before, "next_min_pct": F.round(after, 6), "delta_min_pct": F.round(after - before, 6)}
-    return linked.where(after.isNotNull()).withColumns(shares).select(*PANEL_COLUMNS)
+    return linked.where(after.isNotNull()).withColumns(shares).select(*PANEL_COLUMNS, *further)
 
 
 def _in_scopes(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from touchline.operators.ranking import first_per_key, last_per_key
 
 PHOTO_STATUSES = ("present", "no_candidate", "no_link", "no_image", "to_download")
 CUT_OUT_STATUSES = ("present", "no_download", "unreadable", "saved")
+CARD_PHOTO_STATUSES = ("present", "saved", "missing")
 PHOTO_FIGURES = ("subject_pixels", "crop_left", "crop_top", "crop_width", "crop_height", "width", "height")
 
 # The room left on each side in percent of the player's own width and height, and the largest photo in pixels.
@@ -158,3 +159,19 @@ def cut_outs(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
         "photo.*",
         F.when(_is_file_name(name), name).otherwise(F.concat(F.sha2(name, 256), F.lit(".png"))).alias("file_name"),
     )
+
+
+def one_per_file(made: DataFrame) -> DataFrame:
+    """The ``width``, ``height`` and ``png`` for each ``file_name``. Of names that share a file, the first gets it."""
+    photos = made.where("status = 'saved'").select("file_name", "player_name", "width", "height", "png")
+    return first_per_key(photos, ["file_name"], "player_name").drop("player_name")
+
+
+def with_photo_origin(cards: DataFrame, photo_files: DataFrame, saved: DataFrame) -> DataFrame:
+    """Add to cards whether their photo was listed, has been ``saved`` or is missing, and the size of a saved one."""
+    listed = photo_files.select("file_name").distinct().withColumn("photo_status", F.lit("present"))
+    new = saved.join(listed, "file_name", "left_anti")
+    new = new.selectExpr("file_name", "'saved' AS photo_status", "width AS photo_width", "height AS photo_height")
+    files = new.unionByName(listed, allowMissingColumns=True)
+    found = lookup(cards.withColumn("file_name", photo_file("name")), files, "file_name", spread_by="rank")
+    return found.drop("file_name").fillna("missing", ["photo_status"])

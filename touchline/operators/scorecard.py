@@ -99,6 +99,16 @@ class Scorecard:
         """The unrounded sum of the terms of the row's role; null for a role without terms."""
         return _total(self.terms, minimum)
 
+    def unweighted_points(self) -> Column:
+        """The array of the points that each term of the row's role would earn at weight 1."""
+        points = _by_role(self.terms, lambda own: F.array(*(replace(term, weight=1.0).points() for term in own)))
+        return points.cast("ARRAY<DOUBLE>")
+
+    def settings(self, first_id: int) -> list[tuple]:
+        """The terms as rows of the ``scorecards`` table, numbered in their order from ``first_id``."""
+        numbered = enumerate(self.terms, first_id)
+        return [(term_id, self.name, term.role_code, term.metric, term.cap, term.weight) for term_id, term in numbered]
+
     def rows_per_term(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``term`` (a struct) of its role, with its ``metric_value`` and ``points``."""
         settings = {}

@@ -2,21 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.operators import backtest
-from touchline.operators.frames import materialize
+from touchline.operators import backtest, learned_weights
+from touchline.operators.frames import local_frame, materialize
 from touchline.operators.landed import merge_families
 from touchline.operators.metrics import with_metrics
 from touchline.operators.scorecard import Scorecard
 from touchline.plans.ingest import PRIOR_SEASON_EXPORT
 from touchline.plans.season import Season
-from touchline.reporting import log
-from touchline.schemas import PRIOR_SEASON_FILE, ddl
+from touchline.reporting import log, report
+from touchline.schemas import TABLES, ddl
+from touchline.sources.season_file import read_prior_season
 from touchline.sources.store import Store
-from touchline.sources.text_files import export_csv, read_csv
+from touchline.sources.text_files import export_csv
 
 __all__ = [
     "backtest_scores",
     "fit_next_share",
+    "learn_score_weights",
     "link_seasons",
     "mean_reversion_check",
     "rate_repeatability",
@@ -26,6 +28,7 @@ __all__ = [
 ]
 
 BACKTEST_SCORECARD = "backtest"
+LEARNED_SCORECARD_TABLE = "learned_scorecard"
 
 
 def _prior_scores(season: Season, flat_season: DataFrame | None = None) -> DataFrame:
@@ -65,7 +68,7 @@ def season_backtest(
     if prior_season_file is None:
         export_csv(target, PRIOR_SEASON_EXPORT, merge_families(season.table("stat_families")))
         prior_season_file = target.path(PRIOR_SEASON_EXPORT)
-    linked = materialize(season_links_of(season, read_csv(spark, prior_season_file, ddl(PRIOR_SEASON_FILE))))
+    linked = materialize(season_links_of(season, read_prior_season(spark, prior_season_file)))
     panel_rows = export_csv(target, "backtest_panel", backtest.build_panel(linked))
     if panel_rows < backtest.SMALL_SAMPLE:
         log.warning("Only %d players were found in both seasons, too few to conclude anything.", panel_rows)
@@ -82,6 +85,29 @@ def fit_next_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.next_share_model(season_panel(spark, data_dir))
 
 
+def learn_score_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Learn each role's weights from next season's playing-time share, and test them against the hand-set ones.
+
+    The share is regressed on the terms of the backtest scorecard, with no negative coefficient, and those are scaled
+    to total 1. Both errors are measured on five held-out folds, and a role with under ten players gets no result. The
+    weights are stored as ``learned_scorecard``, whose rows can be added to ``scorecards``; that table is not changed.
+    """
+    season = Season.at(spark, data_dir)
+    scorecard = Scorecard.load(season.table("scorecards"), BACKTEST_SCORECARD)
+    features = scorecard.unweighted_points().alias("features")
+    scores = backtest.score_prior_season(merge_families(season.table("stat_families")), scorecard, features)
+    linked = backtest.link_to_stored_season(scores, season.facts, season.players)
+    terms = learned_weights.learn_weights(backtest.build_panel(linked, "role_code", "raw_score", "features"), scorecard)
+    for role, term in {term.role_code: term for term in terms}.items():
+        report(f"Held-out error of {role}", {"learned": term.learned_rmse, "hand_set": term.hand_rmse})
+
+    (last_id,) = season.table("scorecards").selectExpr("coalesce(max(term_id), 0)").first()
+    settings = learned_weights.with_learned_weights(scorecard, terms).settings(last_id + 1)
+    target = Store.for_output(spark, out_dir)
+    target.replace(LEARNED_SCORECARD_TABLE, local_frame(spark, settings, ddl(TABLES["scorecards"])))
+    return local_frame(spark, terms, learned_weights.LEARNED_TERMS)
+
+
 def survivor_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether the players whom the backtest cannot find again had scored differently from those it finds."""
     return backtest.found_and_lost(season_links_of(Season.at(spark, data_dir)))

@@ -9,7 +9,7 @@ def _per_90(total: str) -> str:
     return rounded_even(f"{total} / nullif({known('nineties')}, 0)", 2)
 
 
-BACKTEST_SCORES = f"""
+_BACKTEST_TERMS = f"""
 WITH young AS (
     SELECT row_id, player_name, position, {age("age")} AS years, minutes,
            {rounded_even("minutes * 100e0 / nullif(matches_played * 90e0, 0)", 1)} AS min_pct,
@@ -26,11 +26,16 @@ WITH young AS (
     FROM ({MERGE_PRIOR_SEASON})
     WHERE years <= 20 AND minutes >= CASE position WHEN 'FW' THEN 300 WHEN 'MF' THEN 400 WHEN 'DF' THEN 500 END
 ), earned AS (
-    SELECT row_id, term_id, {METRIC_VALUE} AS metric_value, {term_points()} AS points
+    SELECT row_id, term_id, weight, {METRIC_VALUE} AS metric_value, {term_points()} AS points
     FROM young JOIN scorecards USING (role_code) WHERE scorecard = 'backtest'
 ), totals AS (
     SELECT row_id, {ORDERED_TOTAL} AS earned_points FROM earned GROUP BY row_id
-)
+)"""
+
+UNWEIGHTED_POINTS = f"""{_BACKTEST_TERMS}
+SELECT row_id, list(points / weight ORDER BY term_id) AS features FROM earned GROUP BY row_id"""
+
+BACKTEST_SCORES = f"""{_BACKTEST_TERMS}
 SELECT row_id, player_name, position, role_code, years AS age, minutes, min_pct,
        {rounded_even("earned_points", 1)} AS raw_score,
        {rounded_even("raw_score * least(1, 0.5e0 + minutes / 3000)", 1)} AS score

@@ -5,15 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.domain import PRIOR_SEASON, PROVIDER_CODES, STORED_SEASON
-from touchline.operators.cleaning import clean_lines, line_outcomes
+from touchline.domain import NEXT_SEASON, PRIOR_SEASON, PROVIDER_CODES, STORED_SEASON
+from touchline.errors import ConfigurationError
+from touchline.operators.careers import STATUSES, Careers
+from touchline.operators.cleaning import clean_lines, ensure_columns, line_outcomes
 from touchline.operators.clubs import likely_points, unrated_clubs
-from touchline.operators.frames import materialize
+from touchline.operators.frames import materialize, materialize_measured
 from touchline.operators.landed import current_totals, merge_families
 from touchline.operators.ranking import best_first, number_rows
 from touchline.operators.star import build_star, star_join
 from touchline.plans.season import Season
-from touchline.reporting import Tally, report, report_examples
+from touchline.reporting import Tally, count_each, report, report_examples
+from touchline.schemas import TABLES
 from touchline.sources.provider_feed import read_provider_feed
 from touchline.sources.season_file import read_season_file
 from touchline.sources.store import Store
@@ -27,12 +30,14 @@ __all__ = [
     "most_discounted_clubs",
     "provider_snapshot",
     "rebuild_season_scores",
+    "roll_over_season",
     "season_load_report",
     "suggest_club_points",
     "teams_without_points",
 ]
 
 PRIOR_SEASON_EXPORT = "prior_season"
+CAREER_TABLES = ("career_players", "career_facts")
 
 
 def _season_export(store: Store, season_file: str | None) -> DataFrame:
@@ -83,6 +88,40 @@ def load_season_star(
     )
 
 
+def _careers_so_far(store: Store) -> Careers:
+    if store.has(CAREER_TABLES[0]):
+        return Careers(*map(store.read, CAREER_TABLES))
+    facts = ensure_columns(store.read_as_stored("fact_stats"), TABLES["fact_stats"])
+    return Careers.of_season(STORED_SEASON, store.read("dim_player"), facts, store.read("dim_team"))
+
+
+def roll_over_season(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    season_file: str | None = None,
+    season: str = NEXT_SEASON,
+) -> DataFrame:
+    """Add a new season to the earlier ones under lasting player ids, and show who stayed, moved, arrived or left.
+
+    A player is known by exactly the same name and year of birth, and then keeps their id, role and market value. All
+    players, and all facts by season, are stored together as ``career_players`` and ``career_facts``. These start from
+    the stored season, which is not changed, and each later season is added to them. The newest may be added again.
+    """
+    source = Store(spark, data_dir)
+    earlier = _careers_so_far(source)
+    (newest,) = earlier.players.agg(F.max("last_season")).first()
+    if season <= STORED_SEASON or season < (newest or season):
+        raise ConfigurationError(f"Season {season} cannot follow season {newest or STORED_SEASON}.")
+    loaded = Careers.of_season(season, **build_star(materialize(clean_lines(_season_export(source, season_file)))))
+    merged = dict(zip(CAREER_TABLES, earlier.followed_by(season, loaded), strict=True))
+    written = Careers(*source.output(out_dir).replace_together(merged).values())
+    moves, statuses = materialize_measured(written.moves(season), **count_each("status", STATUSES))
+    report(f"Players of season {season}", statuses)
+    return moves
+
+
 def store_coefficients(season: Season, target: Store) -> DataFrame:
     """Store and return the clubs' coefficients, and store and report the clubs that have none."""
     unrated = season.rated_clubs.rows.where("points IS NULL").select("team_id", "team_name")

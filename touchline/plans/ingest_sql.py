@@ -80,6 +80,27 @@ REBUILD_SEASON_SCORES = over_tables(
     **_NEW_STAR,
 )
 
+ROLL_OVER_SEASON = f"""
+WITH stored AS (
+    SELECT player_id, player_name, birth_year, position_detail, market_value, team_name,
+           (SELECT count(*) FROM fact_stats f WHERE f.player_id = p.player_id) AS facts,
+           player_id = min(player_id) OVER (PARTITION BY player_name, birth_year) AS is_first
+    FROM dim_player p LEFT JOIN dim_team USING (team_id)
+), loaded AS (
+    SELECT player_id, player_name, birth_year, team_name, position, age, count(*) AS facts, true AS is_first
+    FROM ({LOAD_SEASON_STAR}) GROUP BY ALL
+), highest AS (
+    SELECT coalesce(max(player_id), 0) FROM (SELECT player_id FROM dim_player UNION SELECT player_id FROM fact_stats)
+)
+SELECT coalesce(s.player_id, (FROM highest) + row_number() OVER (PARTITION BY s.player_id ORDER BY n.player_id))
+           AS player_id,
+       player_name, birth_year, position_detail, market_value,
+       CASE WHEN s.player_id IS NULL THEN 'arrived' WHEN n.player_id IS NULL THEN 'left'
+            WHEN s.team_name IS NOT DISTINCT FROM n.team_name THEN 'stayed' ELSE 'moved' END AS status,
+       s.team_name AS old_team, n.team_name AS new_team, position AS new_position, age AS new_age,
+       coalesce(s.facts, 0) AS old_facts, coalesce(n.facts, 0) AS new_facts
+FROM stored s FULL JOIN loaded n USING (player_name, birth_year, is_first)"""
+
 CLUB_COEFFICIENTS = scores_sql.CLUB_COEFFICIENTS
 
 MOST_DISCOUNTED_CLUBS = f"FROM ({CLUB_COEFFICIENTS}) ORDER BY club_coef, team_id LIMIT 5"

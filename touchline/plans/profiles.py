@@ -96,7 +96,7 @@ def store_profiles(season: Season, players: DataFrame, target: Store) -> DataFra
 def attach_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the detailed role and market value of each linked profile in the player table."""
     season = Season.at(spark, data_dir)
-    updated = store_profiles(season, season.store.read_as_stored("dim_player"), Store.for_output(spark, out_dir))
+    updated = store_profiles(season, season.store.read_as_stored("dim_player"), season.store.output(out_dir))
     return updated.select("player_id", "player_name", *profiles.PROFILE_COLUMNS, "flag", "changed")
 
 
@@ -133,6 +133,19 @@ def resolve_player_photos(
     return sources
 
 
+def new_photos(season: Season) -> DataFrame:
+    """For each scored name, what becomes of its portrait, with the photo itself if one can be made."""
+    sources, downloads = find_portraits(season, season.scored)[0], season.table("portrait_downloads")
+    return photos.cut_outs(materialize(photos.chosen_downloads(sources, downloads)), downloads)
+
+
+def folder_for_photos(target: Store, photo_folder: str | None) -> str:
+    """Make the folder that new photos go to: the one that is named, or else ``photos`` in the output store."""
+    folder = Store(target.spark, photo_folder or f"{target.root}/photos")
+    folder.create()
+    return folder.root
+
+
 def cut_out_photos(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, photo_folder: str | None = None
 ) -> DataFrame:
@@ -141,13 +154,8 @@ def cut_out_photos(
     Players whose photo is in the stored listing are skipped. New photos go to ``photo_folder``, by default ``photos``
     in the output store, and never overwrite a file there, so a rerun resumes.
     """
-    season = Season.at(spark, data_dir)
-    sources, downloads = find_portraits(season, season.scored)[0], season.table("portrait_downloads")
-    folder = Store(spark, photo_folder or f"{Store.for_output(spark, out_dir).root}/photos")
-    folder.create()
-    made = photos.cut_outs(materialize(photos.chosen_downloads(sources, downloads)), downloads)
-    outcomes, statuses = materialize_measured(
-        saving_photos(made, folder.root), **count_each("status", photos.CUT_OUT_STATUSES)
-    )
+    folder = folder_for_photos(Store.for_output(spark, out_dir), photo_folder)
+    saved = saving_photos(new_photos(Season.at(spark, data_dir)), folder)
+    outcomes, statuses = materialize_measured(saved, **count_each("status", photos.CUT_OUT_STATUSES))
     report("Portraits", statuses)
     return outcomes.drop("file_name")

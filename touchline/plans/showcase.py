@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.names import file_key, folded, initials, search_key, slug
-from touchline.operators import cards
+from touchline.operators import cards, photos
+from touchline.operators.frames import materialize, materialize_measured
 from touchline.operators.scoring import scored_only
+from touchline.plans.profiles import folder_for_photos, new_photos
 from touchline.plans.scores import register_score_view, registered_scores
 from touchline.plans.season import Season
-from touchline.reporting import Tally
+from touchline.reporting import Tally, count_each, report
+from touchline.sources.photo_folder import saving_photos
 from touchline.sources.store import Store
 from touchline.sources.text_files import read_cards, write_card_arrays, write_cards
 
@@ -23,6 +26,7 @@ __all__ = [
     "lookup_card_slugs",
     "name_keys",
     "peer_percentiles",
+    "rebuild_showcase",
 ]
 
 
@@ -63,15 +67,38 @@ def write_player_cards(spark: SparkSession, photo_files: DataFrame, path: str) -
     return tally.report(f"Wrote {path}")["cards"]
 
 
+def _exported_cards(season: Season, photo_files: DataFrame, target: Store) -> DataFrame:
+    register_score_view(season.score_view)
+    with target.new_version("cards") as path:
+        write_player_cards(target.spark, photo_files, path)
+    return read_cards(target.spark, path)
+
+
 def export_player_cards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, photo_folder: str | None = None
 ) -> DataFrame:
     """Export one nested JSON card per scored player in rank order, and return the cards as read back."""
     season = Season.at(spark, data_dir).with_photos_in(photo_folder)
-    register_score_view(season.score_view)
-    with Store.for_output(spark, out_dir).new_version("cards") as path:
-        write_player_cards(spark, season.table("photo_files"), path)
-    return read_cards(spark, path)
+    return _exported_cards(season, season.table("photo_files"), Store.for_output(spark, out_dir))
+
+
+def rebuild_showcase(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, photo_folder: str | None = None
+) -> DataFrame:
+    """Cut out the missing portraits, and then export cards that already point to the new photos.
+
+    Photos are saved as by ``cut_out_photos``. The cards are replaced only once all photos are written, so none names a
+    file that is not there, and a stopped run can be repeated. Returns the cards as read back, each with whether its
+    photo was present, saved or is missing, and the size of a saved one.
+    """
+    season, target = Season.at(spark, data_dir), Store.for_output(spark, out_dir)
+    folder, listed = folder_for_photos(target, photo_folder), season.table("photo_files").select("file_name")
+    saved = materialize(saving_photos(photos.one_per_file(new_photos(season)), folder))
+    exported = _exported_cards(season, listed.union(saved.select("file_name")), target)
+    per_status = count_each("photo_status", photos.CARD_PHOTO_STATUSES)
+    described, statuses = materialize_measured(photos.with_photo_origin(exported, listed, saved), **per_status)
+    report("Cards by photo", statuses)
+    return described
 
 
 def export_card_arrays(
