@@ -1,6 +1,7 @@
 """Extracting articles from made-up pages of many builds."""
 
 import html
+import random
 import re
 
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.made_up import prose, table_rows, with_clashing_columns
 from tests.support.compare import assert_same_rows
 from touchline.llm.main_text import LineBlocks, extract_main_text
+from touchline.llm.page_rows import FULL_LINE
 from touchline.llm.queries import page_texts
 
 A, B, C, OTHER = (" ".join(prose(words, words).split()) for words in (70, 50, 40, 55))
@@ -35,6 +37,20 @@ LAYOUTS = {
     "breaks": f"<div>{LINKS}</div><div><h1>Title</h1>{A}<br><br>So.<BR/>\n<BR/>{B.replace(' ', '<br>')}<hr>{C}</div>",
     "unclosed": f"<ARTICLE><H1>Title</H1><p><b>{A}<br><p>So.<ul><li>{B}<li>{C}</ul></ARTICLE><footer>{OTHER}",
     "wrapped": f'<form><div>{LINKS}</div><div><h1>Title</h1>{PARAGRAPHS}</div><div id="sidebar">{OTHER}</div></form>',
+    "lead and body": f"""<div><h1>Title</h1><div class="lead">{A}</div>
+        <div class="body"><p>So.</p><p>{B}</p><p>{C}</p></div></div>""",
+    "head and body": f"""{LINKS}<div><div class="entry-header"><h1>Title</h1><p>{A}</p></div>
+        <div><div><p>So.</p><p>{B}</p></div><div><div><p>{C}</p></div></div></div></div><div>© Site</div>""",
+    "parts": f"""<div>{LINKS}</div><div class="part"><h1>Title</h1><p>{A}</p><p>So.</p><p>{B}</p></div>
+        <div class="promo">{OTHER}</div><div class="part"><p>{C}</p></div><div>{OTHER}</div>""",
+    "named wrapper": f"""<div class="content has-sidebar"><div class="sidebar-left"><article><h2>Title</h2>{PARAGRAPHS}
+        </article></div><div class="sidebar">{OTHER}</div></div>""",
+    "named article": f'<h1>Blog</h1><article class="post tag-social"><h2>Title</h2>{PARAGRAPHS}</article>',
+    "named sections": f"""<article><h1>Title</h1><p class="notice">{A}</p><h2 id="related-work">So.</h2><p>{B}</p>
+        <section id="discussion"><p>{C}</p></section><div class="related"><a href="/">{OTHER}</a></div>
+        <div id="comments"><h2>Comments</h2><p>{OTHER * 9}</p></div></article>""",
+    "no title": f"""<div><p>Site</p>{LINKS}</div><div><h2>Title</h2><p>{A}</p></div><div><div><p>So.</p></div></div>
+        <div><p>{B}</p><p>{C}</p></div><div><p>© Site</p><p>Imprint</p></div><div id="footer">{OTHER}</div>""",
     "hidden": f"""<head><title>{OTHER}</title><style>p {{}}</style></head><div><h1><a href="/">Title</a></h1>
         <p title="a > b">{A}<script>x = "</p>{OTHER}"</script></p><!-- <p>{OTHER}</p> --><p hidden>{OTHER}</p>
         <p>S<i>o</i>.<button>Like</button></p><p style="display: none">{OTHER}<p>{B}<svg><text>x</text></svg><p>{C}""",
@@ -47,6 +63,42 @@ def test_the_article_and_nothing_else_is_kept(layout):
     assert text.split("\n\n") == ["Title", A, "So.", B, C]
 
 
+def test_inline_text_is_never_dropped_for_its_name():
+    page = '<p>We met <a class="social-link" href="/">Ada</a> today<pre>x <span class="hljs-comment"># why</span></pre>'
+    assert LineBlocks().extract(page) == "We met Ada today\n\nx # why"
+
+
+def plain_line_blocks(page: str, window: int, share: float) -> str:
+    """The method itself, for pages of nothing but divisions and paragraphs."""
+    lines = re.sub("</?div>", "\n" * window, page).replace("<p>", "").replace("</p>", "\n").split("\n")
+    sums = [sum(min(len(line), FULL_LINE) for line in lines[at : at + window]) for at in range(len(lines))]
+    high = [at for at, total in enumerate(sums) if total >= share * max(sums)]
+    surge, dive = high[0], high[-1]
+    while sums[surge]:
+        surge -= 1
+    while sums[dive]:
+        dive += 1
+    return "\n\n".join(filter(None, lines[surge:dive]))
+
+
+@pytest.mark.parametrize("method", [LineBlocks(), LineBlocks(1, 0.6), LineBlocks(5, 0.02)], ids=repr)
+def test_pages_without_landmarks_or_names_are_cut_as_by_the_plain_method(method):
+    chance, cut = random.Random(1), 0
+    for _ in range(300):
+        sizes = [chance.choice([3, 10, 40, 900]) for _ in range(chance.randint(1, 7))]
+        boxes = [[f"<p>{'x' * chance.randint(1, size)}</p>" for _ in range(chance.randint(2, 6))] for size in sizes]
+        page = "".join(f"<div>{''.join(box)}</div>" for box in boxes)
+        assert method.extract(page) == plain_line_blocks(page, method.window_lines, method.surge_share)
+        cut += method.extract(page).count("x") < page.count("x")
+    assert 50 < cut < 290
+
+
+def test_the_surge_level_decides_where_the_article_ends():
+    page = f'<div class="ad">{OTHER}</div><article><h1>Title</h1><p>{A}</p></article><div>{B}</div>'
+    texts = [LineBlocks(surge_share=share).extract(page).split("\n\n") for share in (0, 0.02, 0.15, 1.01)]
+    assert texts == [[OTHER, "Title", A, B], ["Title", A, B], ["Title", A], [""]]
+
+
 def test_references_are_decoded_once_and_white_space_is_one_space():
     page = f"<p> a&amp;lt;b &lt;i&gt;\n\t&#233;&#xE9;&nbsp;1 < 2 &nosuch &#{'9' * 5000};</p>"
     assert LineBlocks().extract(page) == "a&lt;b <i> éé 1 < 2 &nosuch \ufffd"
@@ -65,7 +117,8 @@ def test_odd_pages_have_a_result(frame_of):
         "": "",
         f"<nav>{LINKS}</nav>{LINKS}": "",
         "just 🙂 words": "just 🙂 words",
-        "<div><p>first</p></div><div><p>again</p></div>": "first",
+        "<article><p>first</p></article><article><p>again</p></article>": "first",
+        "<div><h1>a</h1>" * 20_000: "\n\n".join("a" * 20_000),
         "<div>" * 30_000 + A: A,
         '<a b="' * 30_000: "",
         f"<p>{A}" * 3000: "\n\n".join([A] * 3000),

@@ -1,29 +1,32 @@
-"""Stripping a page's markup, which leaves one line per block of text and blank lines where only markup stood."""
+"""Stripping a page's markup, which leaves one line per block of text, and the range of lines that each element held."""
 
 import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 # Elements by what they do to the text. Any other element is inline.
 _RAW = "script|style|title|textarea|noscript|iframe"
-_BLOCKS = frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary th ul".split()
-)
-_CONTAINERS = frozenset("article body center details div fieldset main section table td tr".split())
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+CONTAINERS = frozenset("article body center details div fieldset form main section td".split())
+FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_OTHER_BLOCKS = "address blockquote caption dd dl dt figcaption figure li ol p pre summary table th tr ul".split()
+_BLOCKS = HEADINGS.union(CONTAINERS, FURNITURE, _OTHER_BLOCKS)
 _UNREAD = frozenset("audio button canvas object select svg template video".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-LANDMARKS = ("article", "main")
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
-
-# Words with which a class, id or role says that an element is not the article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion footer gdpr header login
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies reply
-    responses search share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar widget""".split()
-)
+# The accessibility roles that stand for an element.
+_ROLES = {
+    "alertdialog": "dialog",
+    "article": "article",
+    "banner": "header",
+    "complementary": "aside",
+    "contentinfo": "footer",
+    "dialog": "dialog",
+    "main": "main",
+    "navigation": "nav",
+    "search": "form",
+}
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -33,7 +36,6 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits, and from eight on it names no character anyway.
 _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
@@ -41,34 +43,29 @@ _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """An open element, with the nearest ``container`` and ``furniture`` around its text, which may be itself.
+    """A block-level element of some ``kind``, with its class and id as ``names``, around the lines up to ``end``."""
 
-    Within an article, the article stays the container. ``outer`` is the container around the element itself.
-    """
+    kind: str
+    names: str
+    parent: "Element | None"
+    first: int
+    end: int = 0
 
-    tag: str
-    classes: str = ""
-    outer: "Element | None" = None
-    container: "Element | None" = None
-    furniture: "Element | None" = None
-    is_header: bool = False
-    is_unread: bool = False
-    is_link: bool = False
-    block: str = ""
 
+class Line(NamedTuple):
+    """The text of a block, how much of it is links, and the innermost element around it."""
 
-@dataclass(frozen=True)
-class Line:
-    """The text of a block, how much of it is links, and the element in which it began. Blank for mere markup."""
+    text: str
+    link_chars: int
+    element: Element
 
-    text: str = ""
-    link_chars: int = 0
-    element: Element | None = None
 
-    @property
-    def is_title(self) -> bool:
-        """Whether the line is a heading of the first rank."""
-        return bool(self.text) and self.element.block == "h1"
+class _Open(NamedTuple):
+    tag: str
+    block_tag: str
+    block: Element
+    is_unread: bool = False
+    is_link: bool = False
 
 
 class _Stripper:
@@ -76,90 +73,67 @@ class _Stripper:
 
     def __init__(self):
         self.lines: list[Line] = []
-        page = Element("")
-        page.container = page
-        self._open, self._open_tags = [page], Counter()
-        self._pieces, self._link_chars, self._began_in, self._after_break = [], 0, None, False
+        self.elements = [Element("body", "", None, 0)]
+        self._open, self._open_tags = [_Open("", "", self.elements[0])], Counter([""])
+        self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def text(self, raw: str) -> None:
         """Add to the current line."""
-        element = self._open[-1]
-        if raw and not element.is_unread:
+        if raw and not self._open[-1].is_unread:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
             self._pieces.append(text)
             if text and not text.isspace():
-                self._began_in, self._after_break = self._began_in or element, False
-                self._link_chars += len(text.strip()) * element.is_link
-
-    def end_line(self) -> None:
-        """Close the current line, if it has any text."""
-        if self._began_in:
-            self.lines.append(Line(" ".join("".join(self._pieces).split()), self._link_chars, self._began_in))
-        self._pieces, self._link_chars, self._began_in = [], 0, None
+                self._after_break = False
+                self._link_chars += len(" ".join(text.split())) if self._open[-1].is_link else 0
 
-    def _boundary(self, element: Element) -> None:
-        if element.block == element.tag:
-            self.end_line()
-        if element.container is element:
-            self.lines += [Line()] * (2 if element.tag in LANDMARKS else 1)
+    def _end_line(self) -> None:
+        if text := " ".join("".join(self._pieces).split()):
+            self.lines.append(Line(text, self._link_chars, self._open[-1].block))
+        self._pieces, self._link_chars = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
         """Open an element. A line break is a space, and two in a row end a block."""
         if tag == "hr" or (tag == "br" and self._after_break):
-            self.end_line()
+            self._end_line()
         elif tag == "br":
             self._pieces.append(" ")
             self._after_break = True
         elif tag not in _VOID and not (tag in _UNREAD and attributes.endswith("/")):
-            is_block = tag in _BLOCKS or tag in _CONTAINERS or tag in _FURNITURE
-            if is_block and (self._open[-1].block == "p" or self._open[-1].block == tag in ("li", "dd", "dt", "td")):
-                self.end(self._open[-1].block)
-            self._open.append(_child(self._open[-1], tag, attributes, is_block))
-            self._open_tags[tag] += 1
-            self._boundary(self._open[-1])
+            around = self._open[-1].block_tag
+            if tag in _BLOCKS and (around == "p" or around == tag in ("li", "dd", "dt", "td")):
+                self.end(around)
+            self._push(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
+
+    def _push(self, tag: str, attributes: dict[str, str]) -> None:
+        _, block_tag, block, is_unread, is_link = self._open[-1]
+        if tag in _BLOCKS:
+            self._end_line()
+            names = " ".join(attributes[name] for name in ("class", "id") if name in attributes)
+            block_tag, block = tag, Element(_ROLES.get(attributes.get("role"), tag), names, block, len(self.lines))
+            self.elements.append(block)
+        is_unread |= tag in _UNREAD or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+        self._open.append(_Open(tag, block_tag, block, is_unread, is_link or (tag == "a" and "href" in attributes)))
+        self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:
         """Close the innermost element of that name, with all that was left open inside it."""
+        if tag == "p":
+            self._end_line()
         while self._open_tags[tag]:
-            element = self._open.pop()
-            self._open_tags[element.tag] -= 1
-            self._boundary(element)
-            if element.tag == tag:
+            closed = self._open[-1]
+            if closed.tag == closed.block_tag:
+                self._end_line()
+                closed.block.end = len(self.lines)
+            self._open_tags[self._open.pop().tag] -= 1
+            if closed.tag == tag:
                 return
-        if tag == "p":
-            self.end_line()
-
-
-def _child(parent: Element, tag: str, attributes: str, is_block: bool) -> Element:
-    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = set() if tag in ("html", "body", "main", "h1") else set(map(str.lower, _NAME_WORD.findall(naming)))
-    is_named = not _FURNITURE_WORDS.isdisjoint(names - {"header"} if tag in _HEADINGS else names)
-    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    element = Element(
-        tag,
-        classes=values.get("class", ""),
-        outer=parent.container,
-        container=parent.container,
-        furniture=parent.furniture,
-        is_header=(tag == "header" or "header" in names) and parent.furniture is parent.container.furniture,
-        is_unread=parent.is_unread or tag in _UNREAD or is_hidden or (is_named and not is_block),
-        is_link=parent.is_link or (tag == "a" and "href" in values),
-        block=tag if is_block else parent.block,
-    )
-    in_article = parent.container.tag == "article"
-    if (is_block and is_named) or tag in _FURNITURE:
-        element.furniture = element
-    if (tag in _CONTAINERS or element.furniture is element) and not in_article:
-        element.container = element
-    # The header of an article holds its title.
-    if tag in _HEADINGS and in_article and parent.furniture and parent.furniture.is_header:
-        element.furniture = parent.container.furniture
-    return element
-
-
-def strip_markup(html: str) -> list[Line]:
-    """The lines of a page in order, with character references decoded and white space as single spaces."""
+
+
+def strip_markup(html: str) -> tuple[list[Line], list[Element]]:
+    """A page's lines, with references decoded and white space as single spaces, and its elements in opening order.
+
+    The first element is the page itself.
+    """
     stripper, done = _Stripper(), 0
     for markup in _MARKUP.finditer(html):
         stripper.text(html[done : markup.start()])
@@ -169,5 +143,5 @@ def strip_markup(html: str) -> list[Line]:
         elif markup["tag"]:
             stripper.start(markup["tag"].lower(), markup["attributes"])
     stripper.text(html[done:])
-    stripper.end_line()
-    return stripper.lines
+    stripper.end("")
+    return stripper.lines, stripper.elements

@@ -1,118 +1,50 @@
 """Extracting the main text of web pages by their line-block distribution.
 
-Without its markup, a page is lines of text among blank lines. The text lengths summed over a sliding window of lines
-*surge* where prose begins and *dive* to zero where it ends. The article is the text between the surge and the dive
-that enclose the most, and runs on to further surges of the same build, past adverts and other interruptions. Lines of
-links, and of what the page itself calls navigation, comments and the like, have no length. There is no shuffle.
+Without its markup, a page is lines of text among blank rows (``page_rows``). Their lengths, summed over a sliding
+window, rise and fall in hills. A hill *surges* if it reaches a share of the page's highest sum, and the distribution
+*dives* where the sums fall to zero. The article is all text from the foot of the first surge to the dive after the
+last, so nothing is lost to a short paragraph, a table or a picture on the way. There is no shuffle.
 """
 
-from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.llm.batches import per_text, with_fields
-from touchline.llm.html_lines import LANDMARKS, Element, Line, strip_markup
-
-# How much more a stretch counts if it has the page's title, and again if the page marks it as an article.
-_FAVOUR = 10
-
-
-class _Stretch(NamedTuple):
-    """The lines that have length between two dives, and whether the distribution surges there."""
-
-    places: list[int]
-    surges: bool
+from touchline.llm.page_rows import Page
 
 
 @dataclass(frozen=True)
 class LineBlocks:
-    """The lines in a window; the sum from which it surges; and the share of link text from which a line is a menu."""
+    """The rows in a window, and the share of the highest window sum from which the distribution surges."""
 
-    window_lines: int = 2
-    surge_chars: int = 80
-    link_share: float = 0.7
+    window_lines: int = 3
+    surge_share: float = 0.15
 
-    def _mislabelled_wrapper(self, lines: list[Line]) -> Element | None:
-        """A form, or a container with a name such as ``has-sidebar``, that holds the title and most of the text."""
-        sizes = Counter({None: self.surge_chars})
-        for line in (line for line in lines if line.text):
-            sizes[line.element.furniture] += len(line.text) - line.link_chars
-        titled = [line.element.furniture for line in lines if line.is_title]
-        if None in titled:
-            return None
-        return max([None, *(each for each in titled if not each.is_header)], key=sizes.get)
-
-    def _length(self, line: Line) -> int:
-        return len(line.text) if line.link_chars < self.link_share * len(line.text) or line.is_title else 0
-
-    def _stretches(self, lengths: list[int]) -> list[_Stretch]:
-        totals = [0, *accumulate(lengths + [0] * self.window_lines)]
-        sums = [totals[at + self.window_lines] - totals[at] for at in range(len(lengths))]
-        runs = (list(run) for is_up, run in groupby(range(len(sums)), lambda at: sums[at] > 0) if is_up)
-        return [
-            _Stretch([at for at in run if lengths[at]], max(sums[at] for at in run) >= self.surge_chars) for run in runs
-        ]
+    def surge_and_dive(self, lengths: Sequence[float]) -> slice:
+        """The rows from the first surge to the last dive; none if nothing surges."""
+        # The sum at each place is that of the window which ends at the row before, so there is a dive at either end.
+        sums = np.convolve([0, *lengths, 0], np.ones(self.window_lines))
+        surges, dives = np.flatnonzero((sums > 0) & (sums >= self.surge_share * sums.max())), np.flatnonzero(sums == 0)
+        if not len(surges):
+            return slice(0)
+        return slice(dives[dives < surges[0]][-1], dives[dives > surges[-1]][0] - self.window_lines)
 
     def extract(self, html: str) -> str:
         """The blocks of the article in page order, with an empty line between them."""
-        lines = strip_markup(html)
-        wrapper = self._mislabelled_wrapper(lines)
-        readable = [line if line.text and line.element.furniture in (None, wrapper) else Line() for line in lines]
-        stretches = self._stretches(list(map(self._length, readable)))
-        if not stretches:
-            return ""
-        main = max(stretches, key=lambda stretch: _claim([lines[at] for at in stretch.places], stretch.surges))
-        model = max((lines[at] for at in main.places), key=lambda line: len(line.text)).element
-        parts = [places for places, _ in stretches if any(_continues(model, lines[at].element) for at in places)]
-        surge, dive = parts[0][0], parts[-1][-1]
-        between = (range(places[0], places[-1] + 1) for places, _ in stretches if surge <= places[0] <= dive)
-        article = [readable[at] for run in between for at in run if readable[at].text]
-        if not any(line.is_title for line in article):
-            since = max((places[0] for places, _ in stretches if places[0] < surge), default=0)
-            article[:0] = [line for line in lines[since:surge] if _is_title_of(model, line, wrapper)][-1:]
-        return "\n\n".join(line.text for line in article)
-
-
-def _claim(lines: list[Line], surges: bool) -> tuple[bool, int]:
-    """How well a stretch does as the article. One that is marked and titled as such need not surge."""
-    has_title, is_marked = any(line.is_title for line in lines), lines[0].element.container.tag in LANDMARKS
-    size = sum(len(line.text) for line in lines)
-    return surges or (has_title and is_marked), size * _FAVOUR ** (has_title + is_marked)
-
-
-def _outside(container: Element, *tags: str) -> Element:
-    while container.tag in tags and container.outer.tag not in ("", "body"):
-        container = container.outer
-    return container
-
-
-def _continues(model: Element, other: Element) -> bool:
-    """Whether text lies in the article's container, in its sections or tables, or in a sibling of the same build."""
-    home, place = model.container, other.container
-    if place is home or _outside(place, "section", "table", "tr", "td") is _outside(home, "section"):
-        return True
-    is_recognisable = home.tag != "article" and (home.classes or home.tag == model.block == "div")
-    return bool(is_recognisable) and (place.outer, place.tag, place.classes) == (home.outer, home.tag, home.classes)
-
-
-def _is_title_of(model: Element, line: Line, wrapper: Element | None) -> bool:
-    """Whether a line just before the article is a title, in the open or in the header of the article's container."""
-    if not line.is_title:
-        return False
-    around = line.element.furniture
-    return around in (None, wrapper) or (around.is_header and around.outer is model.container)
+        rows = Page(html).rows(gap=self.window_lines)
+        return "\n\n".join(row.text for row in rows[self.surge_and_dive([row.length for row in rows])] if row.text)
 
 
 def extract_main_text(pages: DataFrame, method: LineBlocks = LineBlocks(), *, html_col: str = "html") -> DataFrame:
     """Add the ``text`` of each page's article, and its ``n_chars`` in code points.
 
     Pages are read whole, however long or ill-formed. One that is null, empty or without an article gives the empty
-    text, and of equal candidates the first wins. Every row is kept, repeated or not; other columns pass through, and
-    any with the names of the results are replaced.
+    text, and of equal articles the first is taken. Every row is kept, repeated or not, and no rows give none. Other
+    columns pass through, and any with the names of the results are replaced.
     """
 
     def main_text(html: pa.Array) -> dict:
