@@ -62,6 +62,24 @@ def test_exactly_the_passages_within_the_budget_are_found(monkeypatch, hits_at_o
     assert 50 < sum(map(bool, found)) < 180
 
 
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(20, 0.25, quotable_chars=1)])
+def test_short_items_of_every_length_get_their_whole_budget(rule):
+    chance = random.Random(3)
+    items = ["".join(chance.choices("abcdé", k=size)) for size in range(rule.quotable_chars, 34)]
+    copies = [corrupted(item * 2, chance, n, chance.choice(["s", "sid"])) for item in items[4:] for n in (1, 4, 7)]
+    texts = [*items, *copies, "".join("q" if at % 8 == 7 else letter for at, letter in enumerate(items[-4]))]
+    for text, matches in zip(texts, matches_of(items, texts, rule), strict=True):
+        edits = {number: fewest_edits(item, text, rule) for number, item in enumerate(items)}
+        found = {match["item_id"]: match["edits"] for match in sorted(matches, key=lambda match: -match["edits"])}
+        assert found == {number: n for number, n in edits.items() if n is not None}
+    assert len(items) - 4 in found
+
+
+def test_an_item_too_short_to_quote_matches_only_a_whole_text():
+    found = matches_of(["B", " a  b", "", "What is the capital of Peru?"], ["b\n", "A \t B", "a b c", "", "be"])
+    assert [[match["item_id"] for match in matches] for matches in found] == [[0], [1], [], [], []]
+
+
 @pytest.mark.parametrize("rule", [MatchRule(), MatchRule(passage_chars=100)])
 def test_a_quote_of_the_least_length_is_found_at_every_offset(rule):
     item, size = prose(1, 60), rule.passage_chars
@@ -93,7 +111,7 @@ def test_edited_parts_are_found_exactly_and_whatever_else_is_in_the_batch():
 
 
 def test_parts_case_and_white_space_do_not_hide_an_item(frame_of, monkeypatch, as_if_large):
-    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 500)
+    monkeypatch.setattr(decontamination, "SCAN_CHARS", 500)
     item, short, filler = prose(1, 60), prose(2, 9), prose(3, 30_000)
     benchmark = frame_of([(1, item), (2, short), (2, short), (3, None), (4, ""), (5, "Ka"), (None, prose(4, 9))], ITEMS)
     leaks = {
@@ -114,7 +132,7 @@ def test_parts_case_and_white_space_do_not_hide_an_item(frame_of, monkeypatch, a
     assert (leaks[100][0][match.start : match.end], match.edits) == (short, 0)
 
 
-def test_a_block_is_searched_before_the_next_is_fetched(spark, frame_of, monkeypatch):
+def test_a_shipment_is_searched_before_the_next_is_fetched(spark, frame_of, monkeypatch):
     searched, searched_at_fetch = spark.sparkContext.accumulator(0), []
 
     class CountingIndex(PassageIndex):
@@ -127,13 +145,28 @@ def test_a_block_is_searched_before_the_next_is_fetched(spark, frame_of, monkeyp
         return CountingIndex(*block)
 
     items = [(number, prose(number, 40)[:150]) for number in range(3)]
-    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 200)
+    monkeypatch.setattr(decontamination, "SCAN_CHARS", 200)
     monkeypatch.setattr(decontamination, "PassageIndex", fetched)
     found = find_contamination(frame_of(items), frame_of(items, ITEMS)).collect()
     assert {row.doc_id: [match.item_id for match in row.matches] for row in found} == {0: [0], 1: [1], 2: [2]}
     assert (searched_at_fetch, searched.value) == ([0, 3, 6], 9)
 
 
+def test_five_million_characters_of_benchmark_take_one_scan(spark, frame_of):
+    scanned, chance = spark.sparkContext.accumulator(0), random.Random(1)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    items = [(number, chance.randbytes(500).hex()) for number in range(5300)]
+    docs = frame_of([(number, f"{prose(number, 20)} {text[100:200]}") for number, text in items[::100]])
+    found = find_contamination(docs.mapInArrow(counted, docs.schema), frame_of(items, ITEMS)).collect()
+    assert all([match.item_id for match in row.matches] == [row.doc_id] for row in found)
+    assert scanned.value == len(found) == 53
+
+
 def test_empty_tables_leave_everything_clean(frame_of):
     assert not find_contamination(frame_of([(1, prose(1, 50))]), frame_of([], ITEMS)).first().contaminated
     assert find_contamination(frame_of([]), frame_of([(1, prose(1, 50))], ITEMS)).collect() == []

@@ -1,32 +1,44 @@
 """Finding benchmark items in a corpus, even where they were lightly edited or only partly quoted.
 
-The benchmark goes to the documents, in blocks of bounded size with one pass each. A block's matches are stored before
-the next block is fetched, so only one is held at a time. Only the matches are shuffled.
+The benchmark is measured and sent to the documents, which are scanned once and not shuffled. Only one that is too large
+for a task is cut into shipments with a scan each. A shipment's matches are then stored before the next is fetched, so
+only one is held at a time, and only the matches are shuffled.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import sum_or_zero
-from touchline.llm.batches import per_text, text_of, with_fields
+from touchline.llm.batches import per_text, spare_name, text_of, with_fields
 from touchline.llm.qgram_filter import MatchRule, PassageIndex
-from touchline.operators.frames import broadcast_if_small, materialize, union_of
+from touchline.operators.frames import broadcast_if_small, computed_once, materialize, union_of
 
-# The benchmark text that is sent to the executors for one pass. An item counts for this much more than its text.
-BLOCK_CHARS = 1 << 19
+# The benchmark text that is searched in one scan, for which a task needs some hundreds of megabytes.
+SCAN_CHARS = 1 << 23
+# An item counts for this much more than its text.
 _ITEM_CHARS = 16
 _MATCHES = "ARRAY<STRUCT<item_id: BIGINT, start: INT, end: INT, edits: INT>>"
 
 
-def _blocks(items: DataFrame, rule: MatchRule) -> Iterator[PassageIndex]:
-    (size,) = items.agg(sum_or_zero(F.length("text") + _ITEM_CHARS)).first()
-    blocks = max(math.ceil(size / BLOCK_CHARS), 1)
-    for block in range(blocks):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().toArrow()
-        yield PassageIndex(some["item_id"].to_pylist(), some["text"].combine_chunks(), rule)
+def _search(items: DataFrame, rule: MatchRule, text_col: str) -> Column:
+    shipment = items.distinct().toArrow()
+    index = PassageIndex(shipment["item_id"].to_pylist(), shipment["text"].combine_chunks(), rule)
+    return per_text(index.search, f"matches {_MATCHES}", text_col)
+
+
+def _with_stored_matches(docs: DataFrame, searches: Iterable[Column], key: Column, name: str) -> DataFrame:
+    """Add the matches of any ``searches`` as ``name``, which is null for a row without any."""
+    scans = (computed_once(docs.select(key.alias("key"), search.alias("found")), "found") for search in searches)
+    stored = [materialize(scan.select("key", F.explode("found.matches"))) for scan in scans]
+    if not stored:
+        return docs.withColumn(name, F.lit(None).cast(_MATCHES))
+    joined_on = spare_name(docs, "key")
+    found = union_of(stored).groupBy(F.col("key").alias(joined_on)).agg(F.collect_set("col").alias(name))
+    return docs.withColumn(joined_on, key).join(broadcast_if_small(found), joined_on, "left").drop(joined_on)
 
 
 def find_contamination(
@@ -42,19 +54,17 @@ def find_contamination(
     A match has the ``item_id``, its ``start`` and ``end`` in code points from 0 (end exclusive), and the fewest
     ``edits`` of a passage in it. Overlapping matches of one item are united. Case and the kind and amount of white
     space are ignored, and texts are searched whole. A null or empty text matches nothing, nor does such an item; with
-    an empty benchmark all is clean. Equal items are each reported. Every row is kept, with a null or repeated id too;
-    other columns pass through, and any with the names of the results are replaced.
+    an empty benchmark all is clean. Equal items are each reported. Every row is kept, with a null or repeated id too,
+    and no rows give none. Other columns pass through, and any with the names of the results are replaced.
     """
     items = benchmark.select(F.col("item_id").cast("BIGINT"), text_of("text").alias("text"))
+    (size,) = items.agg(sum_or_zero(F.length("text") + _ITEM_CHARS)).first()
+    scans = max(math.ceil(size / SCAN_CHARS), 1)
+    shipment = F.pmod(F.xxhash64("item_id", "text"), F.lit(scans))
+    searches = (_search(items.where(shipment == number), rule, text_col) for number in range(scans))
     # The id spreads copies of one text over the tasks, and the text tells apart rows of one id.
-    key = F.struct(F.xxhash64(id_col).alias("of_id"), F.xxhash64(text_col).alias("of_text")).alias("key")
-    texts = docs.select(key, F.col(text_col).alias("text"))
-    searches = (per_text(block.search, f"matches {_MATCHES}", "text") for block in _blocks(items, rule))
-    found = union_of(materialize(with_fields(texts, search).select("key", F.explode("matches"))) for search in searches)
-    found = broadcast_if_small(found.groupBy("key").agg(F.array_sort(F.collect_set("col")).alias("found")))
-    others = docs.drop("contaminated", "matches").select(key, F.struct("*").alias("row"))
-    return others.join(found, "key", "left").select(
-        "row.*",
-        F.isnotnull("found").alias("contaminated"),
-        F.coalesce("found", F.array().cast(_MATCHES)).alias("matches"),
-    )
+    key = F.struct(F.xxhash64(id_col).alias("of_id"), F.xxhash64(text_col).alias("of_text"))
+    earlier = spare_name(docs, "earlier")
+    found = with_fields(_with_stored_matches(docs, islice(searches, scans - 1), key, earlier), next(searches))
+    matches = F.sort_array(F.concat("matches", F.coalesce(earlier, F.array())))
+    return found.withColumn("matches", matches).withColumn("contaminated", F.size("matches") > 0).drop(earlier)

@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,19 +33,24 @@ class MatchRule:
     """What counts as a leak: a passage of an item with at most ``error_rate`` edits per character.
 
     A passage is any stretch of an item with ``passage_chars`` or more, at any offset. The default is the length of
-    thirteen short words. A shorter item is one passage, and one under ``min_chars`` is no evidence of a leak. The
-    budget never exceeds what q-grams of ``gram_chars`` can filter without loss, which is one edit less than
-    ``length // gram_chars``.
+    thirteen short words. A shorter item is one passage. One under ``quotable_chars``, such as the answer "B", is in
+    nearly every text by chance, and so leaks only through a text that is nothing else. ``gram_chars`` changes the cost
+    and never the result.
     """
 
     passage_chars: int = 56
     error_rate: float = 0.1
     gram_chars: int = 8
-    min_chars: int = 30
+    quotable_chars: int = 5
 
     def budget(self, length: np.ndarray | int) -> np.ndarray:
         """The edits allowed in a passage of that length."""
-        return np.minimum(np.floor(length * self.error_rate + 1e-9).astype(np.int64), length // self.gram_chars - 1)
+        return np.floor(length * self.error_rate + 1e-9).astype(np.int64)
+
+    def gram_size(self, length: np.ndarray) -> np.ndarray:
+        """A q of which the budget leaves a passage at least one q-gram. Powers of two keep the smaller ones few."""
+        longest = np.maximum(length // (self.budget(length) + 1), 1)
+        return np.where(longest >= self.gram_chars, self.gram_chars, 1 << np.log2(longest).astype(np.int64))
 
     def lengths(self) -> np.ndarray:
         """The lengths that have to be searched: the shortest for each budget, below twice ``passage_chars``.
@@ -84,6 +90,19 @@ def _united(found: Iterable[np.ndarray]) -> np.ndarray:
     return np.stack([items[first], starts[first], ends, np.minimum.reduceat(edits, first)])
 
 
+class _Table(NamedTuple):
+    """The q-grams of some items: each slot's list (0 is empty), each list's positions, and a match's fewest hits."""
+
+    q: int
+    lists: np.ndarray
+    postings: Ragged
+    fewest: int
+
+
+def _as_whole(text: str, most_words: int) -> bytes:
+    return b" ".join(text.encode().split(maxsplit=most_words))
+
+
 class PassageIndex:
     """The q-grams of some benchmark items, by position. Its tables are built in the task that first needs them."""
 
@@ -98,16 +117,17 @@ class PassageIndex:
         texts = pc.ascii_trim_whitespace(pc.replace_substring(texts, _GAP, ""))
         self._codes, places, starts = _normalised(texts, 1, 1 << self._band_bits)
         self._starts, self._ends = places.searchsorted(starts[:-1]), places.searchsorted(starts[1:] - 1)
+        self._is_quotable = self._ends - self._starts >= max(rule.quotable_chars, 1)
         # One row for each length that is searched, and one column for each item.
         self._lengths = np.minimum(rule.lengths()[:, None], self._ends - self._starts)
         self._budgets = rule.budget(self._lengths)
         self._slot_bits = min(math.ceil(math.log2(len(self._codes) + 1)) + 6, 24)
 
-    def _slots(self, codes: np.ndarray) -> np.ndarray:
+    def _slots(self, codes: np.ndarray, q: int) -> np.ndarray:
         """A hash of the q-gram from each position. A collision can only add to a count, and so loses nothing."""
-        count = max(len(codes) - self.rule.gram_chars + 1, 0)
+        count = max(len(codes) - q + 1, 0)
         hashes = np.zeros(count, np.uint32)
-        for step in range(self.rule.gram_chars):
+        for step in range(q):
             hashes += codes[step : step + count]
             hashes *= _MULTIPLIER
         return hashes >> (32 - self._slot_bits)
@@ -116,26 +136,45 @@ class PassageIndex:
         """The q-grams that the lemma asks of each length of passage of these items."""
         return self._lengths[:, items] + 1 - gram_chars * (self._budgets[:, items] + 1)
 
-    @cached_property
-    def _postings(self) -> tuple[np.ndarray, Ragged, int]:
-        """For each slot its list (0 is empty); each list's positions in the items; and the fewest hits of any match."""
-        sizes = self._ends - self._starts
-        items = np.flatnonzero(sizes >= max(self.rule.min_chars, self.rule.gram_chars))
-        positions = ranges(self._starts[items], sizes[items] - self.rule.gram_chars + 1)
-        slots = self._slots(self._codes)[positions]
+    def _table(self, items: np.ndarray, q: int) -> _Table:
+        positions = ranges(self._starts[items], self._ends[items] - self._starts[items] - q + 1).astype(np.int32)
+        slots = self._slots(self._codes, q)[positions]
         order = np.argsort(slots)
         runs = run_offsets(slots[order])
         lists = np.zeros(1 << self._slot_bits, np.min_scalar_type(len(runs)))
         lists[slots[order[runs[:-1]]]] = np.arange(1, len(runs))
-        fewest = int(self._needed(items, self.rule.gram_chars).min(initial=self._longest))
-        return lists, Ragged(positions[order], np.append(0, runs)), fewest
+        return _Table(q, lists, Ragged(positions[order], np.append(0, runs)), int(self._needed(items, q).min()))
 
-    def _hits(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+    @cached_property
+    def _tables(self) -> list[_Table]:
+        """One for each q that is needed. Short items, which need few hits, do not weaken the filter of the others."""
+        is_short = self._ends - self._starts < self.rule.passage_chars
+        kinds = (2 * self.rule.gram_size(self._lengths).min(axis=0) + is_short) * self._is_quotable
+        return [self._table(np.flatnonzero(kinds == kind), kind // 2) for kind in np.unique(kinds).tolist() if kind]
+
+    @cached_property
+    def _unquotable(self) -> dict[bytes, list[int]]:
+        items = {}
+        for item in np.flatnonzero(~self._is_quotable & (self._ends > self._starts)):
+            spelling = self._codes[self._starts[item] : self._ends[item]].tobytes().decode("utf-32-le")
+            items.setdefault(spelling.encode(), []).append(item)
+        return items
+
+    def _whole_texts(self, texts: pa.Array) -> np.ndarray:
+        """Rows of text, item, start, end and edits for the texts that are an item too short to be quoted."""
+        found = [
+            (row, item, 0, len(text), 0)
+            for row, text in enumerate(pc.utf8_lower(texts).to_pylist() if self._unquotable else ())
+            for item in self._unquotable.get(_as_whole(text, self.rule.quotable_chars), ())
+        ]
+        return np.array(found, np.int64).reshape(-1, 5).T
+
+    def _hits(self, codes: np.ndarray, table: _Table) -> Iterator[np.ndarray]:
         """The sorted ``band << 32 | position in the items`` of shared q-grams, in portions that overlap by a match."""
-        lists, postings, _ = self._postings
-        listed = lists.take(self._slots(codes))
+        listed, postings = table.lists.take(self._slots(codes, table.q)), table.postings
         places = np.flatnonzero(listed)
-        firsts, counts = postings.offsets[listed[places]], postings.lengths[listed[places]]
+        firsts = postings.offsets[listed[places]]
+        counts = postings.offsets[1:][listed[places]] - firsts
         for part in portions(offsets_of(counts), _HITS_AT_ONCE):
             part = slice(part.start, part.stop + self._longest + self._most_edits)
             positions = postings.values[ranges(firsts[part], counts[part])]
@@ -144,14 +183,14 @@ class PassageIndex:
             in_overlap = diagonals & ((1 << self._band_bits) - 1) < self._most_edits
             yield np.sort(np.concatenate([keys, keys.compress(in_overlap) - (1 << 32)]))
 
-    def _crowded_tiles(self, hits: np.ndarray) -> np.ndarray:
+    def _crowded_tiles(self, hits: np.ndarray, table: _Table) -> np.ndarray:
         """Rows of band, item and first start, for tiles that cover each passage with as many hits as the lemma asks."""
-        ahead = hits[self._postings[2] - 1 :]
+        ahead = hits[table.fewest - 1 :]
         firsts = np.flatnonzero(ahead - hits[: len(ahead)] < self._longest)
         items = self._ends.searchsorted(hits[firsts] & 0xFFFFFFFF)
-        lasts = firsts + self._needed(items, self.rule.gram_chars) - 1
+        lasts = firsts + self._needed(items, table.q) - 1
         # How far before its first hit a passage can start and still hold the last one that it needs.
-        slack = self._lengths[:, items] - self.rule.gram_chars - (hits.take(lasts, mode="clip") - hits[firsts])
+        slack = self._lengths[:, items] - table.q - (hits.take(lasts, mode="clip") - hits[firsts])
         slack = slack.max(axis=0, where=lasts < len(hits), initial=-1)
         keys, items, slack = (each[slack >= 0] for each in (hits[firsts], items, slack))
         bands, positions = keys >> 32, keys & 0xFFFFFFFF
@@ -168,8 +207,8 @@ class PassageIndex:
     def _candidates(self, codes: np.ndarray, tiles: np.ndarray) -> np.ndarray:
         """Rows of band, item and start for the passages in the tiles that meet the lemma for 4-grams too.
 
-        A few common words can fill the count of long q-grams, but not this one, which spares aligning them. Only the low
-        byte of each letter is compared, which can only add to a count.
+        A few common words can fill the count of long q-grams, but not this one, which spares aligning them. Only the
+        low byte of each letter is compared, which can only add to a count.
         """
         bands, items, starts = tiles
         steps = np.arange(_TILE + self._longest + self._width)[:, None]
@@ -214,17 +253,18 @@ class PassageIndex:
         # No alignment can afford to reach the middle of a gap.
         gap = 2 * self._most_edits + 1
         codes, places, text_starts = _normalised(texts, gap, 1 << self._band_bits)
-        found = _united(
+        items, starts, ends, edits = _united(
             _united(self._align(codes, candidates))
-            for hits in self._hits(codes)
-            for tiles in _in_parts(self._crowded_tiles(hits))
+            for table in self._tables
+            for hits in self._hits(codes, table)
+            for tiles in _in_parts(self._crowded_tiles(hits, table))
             for candidates in _in_parts(self._candidates(codes, tiles))
         )
-        rows = text_starts.searchsorted(places[(found[1] + found[2]) // 2], "right") - 1
-        order = np.argsort(rows, kind="stable")
-        rows, (items, starts, ends, edits) = rows[order], found[:, order]
+        rows = text_starts.searchsorted(places[(starts + ends) // 2], "right") - 1
         starts = np.maximum(places[starts] - text_starts[rows], 0)
         ends = np.minimum(places[ends - 1] + 1 - text_starts[rows], np.diff(text_starts)[rows] - gap)
+        found = np.hstack([[rows, items, starts, ends, edits], self._whole_texts(texts)])
+        rows, items, starts, ends, edits = found[:, np.argsort(found[0], kind="stable")]
         fields = [self._item_ids.take(items), starts, ends, edits]
         matches = pa.StructArray.from_arrays(fields, ["item_id", "start", "end", "edits"])
         return {"matches": pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(texts) + 1)), matches)}
