@@ -25,33 +25,51 @@ PLAIN_RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", _is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 9 <= len(_digits(text)) <= 15),
 }
-# The only other kinds that the sample documents hold.
-ADJOINING_RULES = {
-    "adjoining_card": (r"(?<=[0-9][ -])[0-9]+|[0-9]+(?=[ -][0-9])", _is_card),
-    "adjoining_phone": (r"\+1 \([0-9]{3}\) [0-9]{3}-[0-9]{4}(?=[ .]+[0-9])", bool),
-}
+CARD_GROUPS = [[size] for size in range(13, 20)] + [[4, 4, 4, 4], [4, 6, 4], [4, 6, 5]]
 
 
-def plain_spans(text: str | None, rules: dict = PLAIN_RULES) -> list[tuple]:
+def plain_spans(text: str | None) -> list[tuple]:
     return [
         (kind, *match.span())
-        for kind, (pattern, is_valid) in rules.items()
+        for kind, (pattern, is_valid) in PLAIN_RULES.items()
         for match in re.finditer(pattern, text or "")
         if is_valid(match[0])
     ]
 
 
+def plain_adjoining_spans(text: str | None) -> list[tuple]:
+    """Cards and phones within longer runs, by trying every start and end."""
+    shapes = {
+        "card": lambda part: list(map(len, re.split("[ -]", part))) in CARD_GROUPS and not set(" -") <= set(part),
+        "phone": lambda part: part[0] == "+"
+        and len(re.findall("[0-9]+", part)) < 10
+        and (part[1] not in "17" or len(_digits(part)) == 11),
+    }
+    spans = []
+    for kind, has_shape in shapes.items():
+        pattern, is_valid = PLAIN_RULES[kind]
+        for run in (match for match in re.finditer(pattern, text or "") if not is_valid(match[0])):
+            groups = [group.span() for group in re.compile(r"\+?[0-9]+").finditer(text, *run.span())]
+            for start, _ in groups:
+                ends = [end for _, end in groups if is_valid(text[start:end]) and has_shape(text[start:end])]
+                spans += [(f"adjoining_{kind}", start, end) for end in ends[-1:]]
+    return spans
+
+
 def test_the_common_kinds_equal_plain_matching_whatever_the_context(frame_of):
     chance = random.Random(1)
     pieces = ["a@b.c", "_d@e.f", "4111 1111-1111 1111", "10.0.00255.1", "256", "+1 (555) 010-0199"]
-    pieces += [" version ", " order "]
+    pieces += [" version ", " order ", " card 3782 822463 10005 "]
     pieces += list("0123456789.. --+@(é🙂\n")
     texts = [*ODD_TEXTS[:-2], *("".join(chance.choices(pieces, k=chance.randint(1, 40))) for _ in range(1500))]
     found = find_personal_data(with_clashing_columns(frame_of(list(enumerate(texts))))).collect()
     assert len(found) == len(texts)
     for row in found:
         assert [span[:3] for span in row.personal_data if span.kind in COUNTED_KINDS] == plain_spans(row.text)
-    assert {span.kind for row in found for span in row.personal_data} == set(COUNTED_KINDS)
+    kinds = {span.kind for row in found for span in row.personal_data}
+    assert kinds == {*COUNTED_KINDS, "adjoining_card", "adjoining_phone"}
+    for row in find_personal_data(frame_of(list(enumerate(texts))), min_score=0).collect():
+        assert [span[:3] for span in row.personal_data if "adjoining" in span.kind] == plain_adjoining_spans(row.text)
 
 
 def test_checksums_confirm_and_context_decides(frame_of):
@@ -62,6 +80,9 @@ def test_checksums_confirm_and_context_decides(frame_of):
         "card 4111111111111111": [("card", 1.0)],
         "card 4111111111111112": [],
         "4111111111111111 12/29": [("adjoining_card", 0.6)],
+        "card 4111 1111 1111 1111 12/29": [("adjoining_card", 0.95)],
+        "IBAN BE68 5390 0754 7034 BIC GKCCBEBB": [("adjoining_iban", 0.95)],
+        "411 111 111 111 111 1 12": [],
         "order 12 4111111111111111": [],
         "+1 (555) 010-0199 192.0.2.1": [("ip", 0.8), ("adjoining_phone", 0.6)],
         "version 1.2.3.4": [("ip", 0.5)],
@@ -84,6 +105,10 @@ def test_masks_replace_the_spans_and_nothing_else(frame_of):
         "": "",
         "nothing  here\n": "nothing  here\n",
         "\ufeff🙂 a@b.example\ufeff and 192.0.2.1.": "\ufeff🙂 [EMAIL]\ufeff and [IP].",
+        "card 4111 1111 1111 1111 12/29": "card [ADJOINING_CARD] 12/29",
+        "7 4111-1111-1111-1111 3782 822463 10005": "7 [ADJOINING_CARD] [ADJOINING_CARD]",
+        "IBAN BE68 5390 0754 7034 BIC GKCCBEBB": "IBAN [ADJOINING_IBAN] BIC GKCCBEBB",
+        "call +44 20 7946 0958 2024 2025": "call [ADJOINING_PHONE] 2024 2025",
         "x192.0.2.1@a.example!": "[EMAIL]!",
         "é a@b.example " * 20_000: "é [EMAIL] " * 20_000,
         **{run: run for run in ("a" * 500_000, "7" * 500_000, "1 " * 200_000, "+1" + "(" * 200_000)},
@@ -103,7 +128,7 @@ def test_the_query_digests_the_plain_matches_without_python(spark, larger_dir):
         spans = plain_spans(doc["text"])
         counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind in PLAIN_RULES}
         digest = hashlib.sha256(listed(spans).encode()).hexdigest()
-        spans += plain_spans(doc["text"], ADJOINING_RULES)
+        spans += plain_adjoining_spans(doc["text"])
         return {"doc_id": doc["doc_id"], **counts, "base_sha256": digest, "spans": listed(spans)}
 
     result = personal_data(spark, larger_dir)

@@ -1,11 +1,13 @@
 """Finding and masking personal data, with built-in column expressions only and no shuffle.
 
 A regular expression proposes spans, a validator such as a checksum confirms them, and the words nearby raise or lower
-the score. Every pattern scans in linear time and without recursion, however long a run of letters or digits is.
+the score. Where a number touches another, as a card does its expiry date, the whole proposal fails, and its groups of
+digits are tried against the validator in turn. Every pattern scans in linear time and without recursion, however long a
+run of letters or digits is.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +17,7 @@ from touchline.functions.expressions import record
 from touchline.llm.batches import spare_name, text_of, with_fields
 
 CONTEXT_CHARS = 40
-_SUPPORT, _DOUBT = 0.35, -0.3
+_SUPPORT, _DOUBT, _ADJOINING = 0.35, -0.3, -0.2
 
 
 def _given(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -78,6 +80,36 @@ def _is_date(text: Column) -> Column:
     return text.rlike(f"^(?:[0-9]{{4}}-{month}-{day}|(?:{day}[./]{month}|{month}/{day})[./][0-9]{{4}})$")
 
 
+@dataclass(frozen=True)
+class Parts:
+    """The ``shape`` of a run of up to ``most_groups`` that may count on its own within a proposal that fails."""
+
+    shape: str
+    most_groups: int
+
+    def within(self, found: Column, is_valid: Callable[[Column], Column]) -> Column:
+        """As candidates, the longest valid run from each group of digits or capitals."""
+
+        def from_each(groups: Column, ends: Column) -> Column:
+            def longest(first: Column) -> Column:
+                def run(count: Column) -> Column:
+                    match = F.ltrim(F.array_join(F.slice(groups, first + 1, count), ""), F.lit(" -"))
+                    end = found["start"] + ends[first + count - 1]
+                    return record(match=match, start=end - F.length(match), end=end, context=found["context"])
+
+                runs = F.transform(F.sequence(F.least(F.size(groups) - first, F.lit(self.most_groups)), F.lit(1)), run)
+                shaped = F.filter(runs, lambda part: part["match"].rlike(f"^(?:{self.shape})$"))
+                return F.get(F.filter(shaped, lambda part: is_valid(part["match"])), 0)
+
+            return F.array_compact(F.transform(groups, lambda _, first: longest(first)))
+
+        def located(groups: Column) -> Column:
+            ends = _running(F.transform(groups, lambda group: F.length(group)), lambda a, b: a + b)
+            return _given(ends, lambda bound: from_each(groups, bound))
+
+        return _given(F.regexp_extract_all(found["match"], F.lit("[^0-9A-Z]*+[0-9A-Z]++"), 0), located)
+
+
 @dataclass(frozen=True)
 class Recognizer:
     """One kind of personal data. ``supporting`` and ``doubting`` are words, or alternatives of a regular expression."""
@@ -88,6 +120,7 @@ class Recognizer:
     is_valid: Callable[[Column], Column] = F.isnotnull
     supporting: Sequence[str] = ()
     doubting: Sequence[str] = ()
+    parts: Parts | None = None
 
     def _scored(self, context: Column) -> Column:
         score = F.lit(self.score)
@@ -105,6 +138,14 @@ class Recognizer:
 
         return F.transform(F.filter(candidates, lambda found: self.is_valid(found["match"])), span)
 
+    def adjoining(self, candidates: Column) -> Column:
+        """The spans that the validator accepts within the candidates that it refuses, under a kind of their own."""
+        refused = F.filter(candidates, lambda found: ~self.is_valid(found["match"]))
+        refused = F.filter(refused, lambda found: found["match"].rlike(self.parts.shape))
+        parts = F.flatten(F.transform(refused, lambda found: self.parts.within(found, self.is_valid)))
+        weaker = replace(self, kind=f"adjoining_{self.kind}", score=self.score + _ADJOINING, is_valid=F.isnotnull)
+        return weaker.confirmed(parts)
+
 
 _CARD_WORDS = ("card", "visa", "mastercard", "amex", "carte", "kreditkarte", "tarjeta")
 _PHONE_WORDS = ("phone", "tel", "call", "mobile", "fax", "téléphone", "telefon", "teléfono")
@@ -133,6 +174,8 @@ RECOGNIZERS = (
         passes_luhn,
         supporting=_CARD_WORDS,
         doubting=_OTHER_NUMBER_WORDS,
+        # One in ten runs of digits passes by chance, so only the ways in which cards are printed are tried.
+        parts=Parts(r"[0-9]{13,19}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})", 4),
     ),
     Recognizer(
         "phone",
@@ -140,21 +183,8 @@ RECOGNIZERS = (
         0.8,
         _is_dialable,
         supporting=_PHONE_WORDS,
-    ),
-    # A number that touches another, as a card does its expiry date, is lost to the longer matches above.
-    Recognizer(
-        "adjoining_card",
-        r"[0-9](?<![0-9]{2})(?:(?<=[0-9][ -].)[0-9]{12,18}+(?![0-9])|[0-9]{12,18}+(?=[ -][0-9]))",
-        0.6,
-        passes_luhn,
-        supporting=_CARD_WORDS,
-        doubting=_OTHER_NUMBER_WORDS,
-    ),
-    Recognizer(
-        "adjoining_phone",
-        r"\+[0-9]{1,3}[ -]?\(?[0-9]{3}\)?[ -]?[0-9]{3}-?[0-9]{4}(?=[ .]++[0-9])",
-        0.6,
-        supporting=_PHONE_WORDS,
+        # Numbers under the country codes 1 and 7 have ten more digits. Of the others, as much as may be is taken.
+        parts=Parts(r"\+(?:[17](?:[^0-9]*+[0-9]){10}|[^17].*)", 9),
     ),
     Recognizer(
         "iban",
@@ -162,6 +192,7 @@ RECOGNIZERS = (
         0.8,
         passes_mod_97,
         supporting=("iban", "account", "bank", "compte", "konto", "cuenta"),
+        parts=Parts("[A-Z]{2}[0-9]{2}.*", 9),
     ),
     Recognizer(
         "social_security",
@@ -203,16 +234,19 @@ def _located(matches: Column, gaps: Column) -> Column:
 def find_personal_data(
     docs: DataFrame, *, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
-    """Add ``personal_data``: spans of ``kind``, ``start``, ``end`` and ``score``, by recognizer and then by start.
+    """Add ``personal_data``: spans of ``kind``, ``start``, ``end`` and ``score``, by kind and then by start.
 
     Positions are code points from 0, end exclusive, and spans of different kinds may overlap. Texts are searched whole;
-    a null or empty one has no spans. Every row is kept, repeated or not; other columns pass through, and one with the
-    name of the result is replaced.
+    a null or empty one has no spans. Every row is kept, repeated or not, and no rows give none. Other columns pass
+    through, and one with the name of the result is replaced.
     """
     steps = text, matches, candidates = [spare_name(docs, step) for step in ("text", "matches", "candidates")]
     proposed = (F.regexp_extract_all(text, F.lit(kind.pattern), 0) for kind in recognizers)
     gaps = (F.when(F.size(F.get(matches, at)) > 0, F.split(text, kind.pattern)) for at, kind in enumerate(recognizers))
-    spans = F.concat(*(kind.confirmed(F.get(candidates, at)) for at, kind in enumerate(recognizers)))
+    spans = F.concat(
+        *(kind.confirmed(F.get(candidates, at)) for at, kind in enumerate(recognizers)),
+        *(kind.adjoining(F.get(candidates, at)) for at, kind in enumerate(recognizers) if kind.parts),
+    )
     located = (
         docs.withColumn(text, text_of(text_col))
         .withColumn(matches, F.array(*proposed))
