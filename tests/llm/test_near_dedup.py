@@ -57,7 +57,24 @@ def test_a_signature_does_not_depend_on_the_rest_of_the_batch():
     assert np.array_equal(signatures(Bags.of(pa.array(texts), 5), 160), alone)
 
 
+def test_pages_from_one_template_are_not_compared_with_each_other(frame_of, monkeypatch):
+    pairs, verified = [], near_dedup._verified
+
+    def counted(members, *others):
+        per_star = members.groupBy("hub").agg(F.count_if("is_probe") * F.count_if("is_target"))
+        pairs.append(sum(count for _, count in per_star.collect()))
+        return verified(members, *others)
+
+    monkeypatch.setattr(near_dedup, "_verified", counted)
+    monkeypatch.setattr(near_dedup, "CROWDED_STAR", 20)
+    texts = [f"{prose(0, 200)} {prose(seed, 35)}" for seed in range(1, 601)]
+    found = near_duplicate_classes(frame_of(list(enumerate([*texts, edited(texts[7], 1, 2)])))).collect()
+    assert [row[:2] for row in found if not row.is_representative] == [(600, 7)]
+    assert sum(pairs) < 40 * len(texts)
+
+
 def test_a_loose_cloud_and_a_chain_lose_no_link_in_small_tiles(frame_of, monkeypatch, as_if_large):
+    monkeypatch.setattr(near_dedup, "CROWDED_STAR", 3)
     monkeypatch.setattr(near_dedup, "TILE_BYTES", 30_000)
     texts = [edited(prose(1, 150), seed, 1 + seed % 4) for seed in range(70)] + [prose(2, 120)]
     for step in range(12):

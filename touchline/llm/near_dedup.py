@@ -4,7 +4,8 @@
 2. Texts that agree in a band of their signatures share a bucket. The member with the most bucket mates is its *hub*,
    and all buckets of one hub form its *star*.
 3. Every member of a star is verified against the hub. That settles a group of near copies in linear time.
-4. The members that this leaves apart from the hub are verified against the rest of the star, so no link is lost.
+4. The members that this leaves apart from the hub are verified against the rest of the star, so no link is lost. Where
+   they are many, as among pages from one template, those with too many shingles of their own are ruled out first.
 5. The classes are the connected components of the verified links.
 
 Verification runs in tiles of bounded size that yield a spanning forest, so no task holds a whole group, no pairs are
@@ -19,16 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import Ragged
-from touchline.llm.batches import columns_of, groups_of, map_batches, per_text, rebatched, text_of
+from touchline.llm.arrays import Ragged, owners
+from touchline.llm.batches import columns_of, groups_of, map_batches, per_text, rebatched, text_of, text_portions
 from touchline.llm.groups import components, with_summary
 from touchline.llm.prob_minhash import Bags, band_keys, probability_jaccard, signatures, similarity_bounds
-from touchline.operators.frames import broadcast_if_small, materialize, materialize_all, task_count
-from touchline.operators.joins import every_part, one_part
+from touchline.operators.frames import broadcast_if_small, materialize, materialize_all, materialize_sized, task_count
+from touchline.operators.joins import every_part, lookup, one_part
 
 # The text on each side of a tile. A text counts for at least _LEAST_BYTES, which also bounds the number of texts.
 TILE_BYTES = 2 << 20
 _LEAST_BYTES = 2048
+# The members of a star that may be left apart from its hub before their shingles are counted.
+CROWDED_STAR = 256
 # Bounds are summed in single precision, and similarities in double.
 _BOUND_SLACK, _SIMILARITY_SLACK = 1e-3, 1e-9
 
@@ -51,6 +54,13 @@ class NearDuplicates:
         keys = band_keys(registers, self.bands)
         return {"buckets": Ragged(keys.ravel(), np.arange(len(texts) + 1) * self.bands).to_lists()}
 
+    def shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """A row for each distinct shingle of each text, with its ``weight`` and the text's ``id`` and ``label``."""
+        for rows in (batch[part] for batch in batches for part in text_portions(batch["text"])):
+            bags = Bags.of(rows["text"], self.shingle_words)
+            of_texts = {name: rows[name].take(owners(bags.offsets)) for name in ("id", "label")}
+            yield of_texts | {"shingle": bags.shingles, "weight": bags.weights}
+
     def _spanning_links(self, tile: pa.RecordBatch) -> pa.RecordBatch:
         """Verified links from the probes of a tile to its targets, except between texts that are already connected."""
         ids, labels, is_target = columns_of(tile, "id", "label", "is_target")
@@ -73,8 +83,8 @@ class NearDuplicates:
 
 
 def _verified(members: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataFrame:
-    """Links from each member that ``is_probe`` (``a``) to the members of its star other than the hub (``b``)."""
-    sides = F.array_compact(F.array(F.when(F.col("is_probe"), False), F.when(F.expr("id != hub"), True)))
+    """Links from each member that ``is_probe`` (``a``) to each of the same star that ``is_target`` (``b``)."""
+    sides = F.array_compact(F.array(F.when(F.col("is_probe"), False), F.when(F.col("is_target"), True)))
     members, is_target = members.withColumn("is_target", F.explode(sides)), F.col("is_target")
     share = F.least(F.greatest("size", F.lit(_LEAST_BYTES)) / TILE_BYTES, F.lit(1))
     blocks = {"probes": F.ceil(F.sum(F.when(~is_target, share))), "targets": F.ceil(F.sum(F.when(is_target, share)))}
@@ -89,6 +99,34 @@ def _verified(members: DataFrame, texts: DataFrame, rule: NearDuplicates) -> Dat
     return map_batches(tiles, rule.verify, "a BIGINT, b BIGINT")
 
 
+def within_reach(members: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataFrame:
+    """The members of stars as two smaller stars each, in which all pairs that may be similar still meet.
+
+    If the share w of a text's weight is in shingles that a text of another label has too, call 1 / w - 1 its excess.
+    Two texts whose excesses add up to more than that of the threshold are not similar, so of any two that are, at
+    least one is *close*: it has no more than half of it.
+    """
+    shingles = "id BIGINT, label BIGINT, shingle BIGINT, weight DOUBLE"
+    shingles = map_batches(members.select("id", "label").distinct().join(texts, "id"), rule.shingles, shingles)
+    shared = with_summary(shingles, "shingle", "id", "low != high", low=F.min("label"), high=F.max("label"))
+    excess, allowed = F.col("excess"), 1 / (rule.threshold - _BOUND_SLACK) - 1
+    hopeful = members.join(shared.groupBy("id").agg((1 / F.sum("weight") - 1).alias("excess")), "id")
+    halves = hopeful.where(excess <= allowed).withColumn("of_close", F.explode(F.array(F.lit(True), F.lit(False))))
+    of_close, is_close = F.col("of_close"), excess <= allowed / 2
+    roles = {"is_probe": F.col("is_probe") & (is_close == of_close), "is_target": of_close | is_close}
+    return halves.withColumns({"hub": F.xxhash64("hub", of_close), **roles}).select(*members.columns)
+
+
+def _thinned(members: DataFrame, texts: DataFrame, rule: NearDuplicates) -> DataFrame:
+    sizes = members.where("is_probe").groupBy("hub").count()
+    crowded = materialize_sized(sizes.where(F.col("count") > CROWDED_STAR), stars=F.count("*"))
+    if not crowded.figures["stars"]:
+        return members
+    marked = lookup(members, crowded, "hub", spread_by="id")
+    small, large = (marked.where(F.isnull("count") == is_small).select(*members.columns) for is_small in (True, False))
+    return materialize(small.union(within_reach(large, texts, rule)))
+
+
 def _bucket_mates(originals: DataFrame) -> DataFrame:
     """Each text in each bucket that it shares, with its ``mates`` over all its buckets."""
     banded = originals.select("id", "size", F.explode("buckets").alias("bucket"))
@@ -103,7 +141,8 @@ def _near_links(originals: DataFrame, texts: DataFrame, rule: NearDuplicates) ->
         stars.select(F.col("best.id").alias("hub"), "best", "id", "size").distinct(),
         texts.join(broadcast_if_small(mates.select("id").distinct()), "id", "left_semi"),
     )
-    to_hubs = materialize(_verified(stars.selectExpr("*", "id AS label", "id = hub AS is_probe"), texts, rule))
+    around_hubs = stars.selectExpr("*", "id AS label", "id = hub AS is_probe", "id != hub AS is_target")
+    to_hubs = materialize(_verified(around_hubs, texts, rule))
 
     # Texts with one label are known to be connected: it is the best hub that they were verified against.
     linked = stars.join(to_hubs.toDF("hub", "id"), ["hub", "id"], "left_semi")
@@ -111,8 +150,9 @@ def _near_links(originals: DataFrame, texts: DataFrame, rule: NearDuplicates) ->
     labelled = stars.join(labels, "id", "left").select("hub", "id", "size", F.coalesce("label", "id").alias("label"))
     of_hub = F.min(F.when(F.expr("id = hub"), F.col("label")))
     open_stars = with_summary(labelled, "hub", "id", "members > 2", members=F.count("*"), hub_label=of_hub)
-    members = materialize(open_stars.where("id != hub").selectExpr("*", "label NOT IN (hub, hub_label) AS is_probe"))
-    return to_hubs.union(_verified(members, texts, rule))
+    roles = "label NOT IN (hub, hub_label) AS is_probe", "TRUE AS is_target"
+    members = materialize(open_stars.where("id != hub").selectExpr("hub", "id", "size", "label", *roles))
+    return to_hubs.union(_verified(_thinned(members, texts, rule), texts, rule))
 
 
 def near_duplicate_classes(
@@ -123,7 +163,7 @@ def near_duplicate_classes(
     Two texts are linked if the probability Jaccard similarity of their lower-cased word shingles, weighted by count,
     reaches the threshold, and a class is all that links connect. Texts are read whole; one with fewer words than a
     shingle matches only the same words, so null, empty and blank texts form one class. Rows that share an id are one
-    document. A row without an id has no class and represents itself. Other columns are not read.
+    document. A row without an id has no class and represents itself. No rows give none. Other columns are not read.
     """
     rows = docs.select(F.col(id_col).cast("BIGINT").alias("id"), text_of(text_col).alias("text"))
     texts = rows.where("id IS NOT NULL")
