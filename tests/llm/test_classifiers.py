@@ -1,6 +1,8 @@
 """The toxicity network and the line field: their mathematics, their accuracy on held-out labels, and odd rows."""
 
-from itertools import product
+import re
+from functools import partial
+from itertools import pairwise, product
 from zlib import crc32
 
 import numpy as np
@@ -9,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import ODD_TEXTS, prose, table_rows, with_clashing_columns
-from touchline.llm import queries
+from touchline.llm import line_quality, queries
 from touchline.llm.arrays import Ragged
 from touchline.llm.line_quality import LineModel, forward_backward, likelihood_gradients, score_quality, train_quality
 from touchline.llm.toxicity import Network, ToxicityModel, _Windows, score_toxicity, train_toxicity
 from touchline.llm.training import SampleBound, in_fold, labelled_sample, sigmoid
+from touchline.llm.word_features import Tokens
 
 LABELS = "doc_id BIGINT, quality INT, toxic INT"
 
@@ -62,6 +65,40 @@ def test_the_networks_gradients_are_those_of_its_loss(network):
     )
 
 
+def plain_toxicity(model: ToxicityModel, text: str) -> float:
+    """The network one word, one direction and one window at a time."""
+    sizes, weights = model.network, model.parameters
+
+    def spans(count: int, size: int, stride: int) -> list[slice]:
+        return [slice(start, start + size) for start in [*range(0, count - size, stride), max(count - size, 0)]]
+
+    def states(inputs: list[np.ndarray], direction: int):
+        state = np.zeros(sizes.hidden_size)
+        for vector in inputs:
+            driven = np.split(weights["input"][direction] @ vector + weights["gate_bias"][direction, :, 0], 3)
+            recalled = np.split(weights["recurrent"][direction] @ state, 3)
+            reset, update = (1 / (1 + np.exp(-driven[gate] - recalled[gate])) for gate in (0, 1))
+            state = (1 - update) * state + update * np.tanh(driven[2] + reset * recalled[2])
+            yield state
+
+    words = re.findall("[0-9a-z\x80-\U0010ffff]+", text.lower())
+    features = {word: Tokens.of(pa.array([word])).known_features(model.vocabulary).values for word in set(words)}
+    inputs, windows = [model.embeddings[features[word]].sum(axis=0) for word in words], []
+    for span in spans(len(words), sizes.window_words, sizes.window_words - sizes.overlap_words):
+        windows.append(np.hstack([list(states(inputs[span], 0)), list(states(inputs[span][::-1], 1))[::-1]]))
+    verdicts = []
+    for span in spans(len(windows), sizes.passage_windows, sizes.passage_windows // 2):
+        passage = np.vstack(windows[span])
+        verdicts.append(weights["heads"][1] @ np.average(passage, 0, np.exp(passage @ weights["heads"][0])))
+    return 1 / (1 + np.exp(-max(verdicts) - weights["bias"][0]))
+
+
+def test_the_network_equals_its_plain_loops(network):
+    texts = ["Ka", prose(1, 48), prose(2, 49), insulting(3), f"{prose(4, 900)} {insulting(5)}", prose(6, 700)]
+    expected = [plain_toxicity(network, text) for text in texts]
+    assert network.score(pa.array(texts)) == pytest.approx(expected, rel=1e-3, abs=1e-6)
+
+
 def test_an_insult_counts_in_a_new_spelling_and_anywhere_in_a_long_text(network):
     long = prose(900, 30_000)
     texts = [insulting(901, "ingly").upper(), f"{long} {insulting(902)}", f"{insulting(903)} {long}"]
@@ -94,6 +131,59 @@ def test_marginals_and_gradients_equal_those_over_all_labellings():
     assert_gradients(parameters, likelihood_gradients(parameters, chains, labels), lambda: enumerated()[0])
 
 
+def plain_features(line: bytes) -> list[float]:
+    kinds = [range(0x80, 0x100), range(65, 91), b"0123456789", b".,;:'\"-()", b"!?", b"|/\\_=~^+", b"#*$%&@", b"<>[]{}"]
+    words = line.split()
+    short, doubled = sum(len(word) <= 3 for word in words), sum(a == b for a, b in pairwise(words))
+    return [
+        *(sum(byte in kind for byte in line) / (len(line) + 32) for kind in kinds),
+        *np.log([len(line), len(words)]),
+        *(count / (len(words) + 8) for count in (short, doubled, len(words) - len(set(words)))),
+        line[:1].islower(),
+        line[-1] in b".!?",
+    ]
+
+
+def plain_quality(model: LineModel, text: str) -> float:
+    """The field one line at a time, with probabilities in place of log odds."""
+    lines = [line.strip() for line in text.encode().split(b"\n") if line.strip()]
+    own, steps = np.array(list(map(plain_features, lines))), np.exp(model.transitions)
+    features = np.hstack([own, np.vstack([own[:1], own[:-1]]) - own, np.vstack([own[1:], own[-1:]]) - own])
+    odds, forward, backward = np.exp(features @ model.weights + model.bias), [np.ones(2)], [np.ones(2)]
+    for earlier, later in zip(odds[:-1], odds[:0:-1], strict=True):
+        forward.append(forward[-1] * [1, earlier] @ steps / forward[-1].sum())
+        backward.append(steps @ (backward[-1] * [1, later]) / backward[-1].sum())
+    bad, good = (np.array(forward) * backward[::-1]).T
+    return np.average(good * odds / (bad + good * odds), weights=[len(line.decode()) for line in lines])
+
+
+@pytest.mark.parametrize("block_lines", [1, 3, 256])
+def test_the_blocked_scan_equals_one_line_at_a_time(field, monkeypatch, block_lines):
+    monkeypatch.setattr(line_quality, "_BLOCK_LINES", block_lines)
+    texts = ["one", f" {junk(1)}\n\n{prose(2, 300)}\r\n", prose(3, 3000).replace(", ", " | 7\n").replace(". ", ".\n")]
+    expected = [plain_quality(field, text) for text in texts]
+    assert field.score(pa.array(["", *texts]))[0] == pytest.approx([0, *expected], abs=1e-5)
+
+
+def test_a_text_of_very_many_lines_takes_few_steps(field, monkeypatch):
+    steps, add = [], np.logaddexp
+    monkeypatch.setattr(np, "logaddexp", lambda *terms: steps.append(1) or add(*terms))
+    assert len(field.score(pa.array(["ab\n" * 200_000]))[1].values) == 200_000
+    assert len(steps) < 3000
+
+
+def test_both_queries_equal_the_plain_versions_of_their_models(spark, sample_dir):
+    docs, labels = (spark.read.parquet(f"{sample_dir}/{table}.parquet") for table in ("documents", "labels"))
+    field = train_quality(docs, labels.where(~in_fold("doc_id", *queries.QUALITY_HOLD_OUT)))
+    texts = {row.doc_id: row.text for row in docs.collect()}
+    for query, plain in (
+        (queries.quality_scores, partial(plain_quality, field)),
+        (queries.toxicity_scores, partial(plain_toxicity, queries.toxicity_model(spark, sample_dir))),
+    ):
+        found = {row.doc_id: row.score for row in query(spark, sample_dir).collect()}
+        assert found == pytest.approx({doc_id: plain(text) for doc_id, text in texts.items()}, abs=1e-4)
+
+
 def test_lines_are_labelled_one_by_one_and_weighted_by_length(field):
     lines = [text.replace("\n", " ") for text in (prose(200, 60), prose(201, 60), junk(202), prose(203, 60))]
     (quality,), good = field.score(pa.array(["\n\n".join(lines)]))

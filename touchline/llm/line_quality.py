@@ -20,11 +20,35 @@ from touchline.llm.training import Adam, Parameters, SampleBound, labelled_sampl
 _RUN_LINES, _CHAIN_LINES, _TELLING_CHARS = 3, 24, 200
 _STEPS, _LEARNING_RATE, _RIDGE = 150, 0.1, 3e-4
 _SCORED_BYTES = 2 << 20
+_BLOCK_LINES = 256
+
+
+def _transfers(evidence: np.ndarray, firsts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For whole blocks from the lines ``firsts``, the log weight by (label there, label after the block, block)."""
+    weights = np.where(np.eye(2), 0, -np.inf)[..., None]
+    for step in range(_BLOCK_LINES if len(firsts) else 1):
+        via_good = weights[:, 1:] + evidence[firsts + step]
+        weights = np.logaddexp(weights[:, :1] + transitions[0][:, None], via_good + transitions[1][:, None])
+    return weights
 
 
 def _messages(evidence: np.ndarray, offsets: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """For each line, the log odds of being good that the lines before it pass on. All chains advance together."""
-    passed, lines, ends = np.zeros(len(evidence)), offsets[:-1] + 1, offsets[1:]
+    """For each line, the log odds of being good that the lines before it pass on.
+
+    Chains are cut into blocks, which all advance together. What enters a block is first carried over those before it
+    in one step each, so a text of a million lines takes some thousand steps.
+    """
+    counts, passed = -(-np.diff(offsets) // _BLOCK_LINES), np.zeros(len(evidence))
+    places = ranges(0, counts)
+    firsts, chain_ends = np.repeat(offsets[:-1], counts) + places * _BLOCK_LINES, np.repeat(offsets[1:], counts)
+    followed = firsts + _BLOCK_LINES < chain_ends
+    entries, places = firsts[followed], places[followed]
+    transfers = _transfers(evidence, entries, transitions)
+    for blocks in (np.flatnonzero(places == place) for place in range(counts.max(initial=0) - 1)):
+        to_bad, to_good = np.logaddexp(transfers[0][:, blocks], transfers[1][:, blocks] + passed[entries[blocks]])
+        passed[entries[blocks] + _BLOCK_LINES] = to_good - to_bad
+
+    lines, ends = firsts + 1, np.minimum(firsts + _BLOCK_LINES, chain_ends)
     while (going := lines < ends).any():
         lines, ends = lines[going], ends[going]
         belief = passed[lines - 1] + evidence[lines - 1]
@@ -129,7 +153,7 @@ def score_quality(docs: DataFrame, model: LineModel, *, threshold: float = 0.7,
     """Add ``quality`` from 0 to 1, ``is_good`` from ``threshold`` on, and ``line_quality`` for the non-blank lines.
 
     Texts are read whole, however long. One that is null or blank has no good line and scores 0. Every row is kept,
-    repeated or not; other columns pass through, and any with the names of the results are replaced.
+    repeated or not, and no rows give none. Other columns pass through, unless they have the names of the results.
     """
 
     def quality(texts: pa.Array) -> dict:
