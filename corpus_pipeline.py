@@ -1,12 +1,14 @@
 """From raw documents to training tokens: drop the toxic, the copies and the benchmark leaks, mask people, tokenise.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the store with the documents, labels and benchmark. All
-but the last return the columns of their input. A null text counts as empty and stays null.
+but the last return the columns of their input. A null text counts as empty and stays null, texts are read whole
+however long they are, and no rows give none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.batches import use_small_batches
 from touchline.llm.decontamination import find_contamination
 from touchline.llm.near_dedup import drop_near_duplicates
 from touchline.llm.piece_model import PieceModel
@@ -24,32 +26,56 @@ def _with_row(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a network trained on the store's labels finds toxic."""
+    """Drop the documents that a network trained on the store's labels finds toxic anywhere in their text.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty table stays empty.
+    """
+    use_small_batches(spark)
     return score_toxicity(_with_row(docs), toxicity_model(spark, sf_dir)).where("NOT is_toxic").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of exact and near copies."""
+    """Keep the document with the lowest id of each group of exact and near copies, judged on whole texts.
+
+    Null, empty and blank texts are one group, a repeated row stays once, and an empty table stays empty.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the store's benchmark."""
+    """Drop the documents that hold a passage of the store's benchmark anywhere in their text.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty table stays empty.
+    """
+    use_small_batches(spark)
     checked = find_contamination(_with_row(docs), Store(spark, sf_dir).read("benchmark"))
     return checked.where("NOT contaminated").select("row.*")
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and recount the characters of the texts that change."""
-    changed = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("BIGINT"))
+    """Replace personal data by the name of its kind, and recount ``n_chars``, if there is one, where a text changes.
+
+    Every row stays, repeated or not and however long. Null and empty texts are unchanged, as is an empty table.
+    """
+    changed = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     row = F.when(F.size("personal_data") > 0, changed).otherwise(F.col("row"))
     return mask_personal_data(_with_row(docs)).select(row.alias("row")).select("row.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and ``is_lossless``: whether decoding the ids gives the text back."""
-    encoded = encode_pieces(docs, PieceModel.read(spark), round_trip=True)
-    return encoded.withColumn("is_lossless", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+    """Add ``token_ids``, ``n_tokens``, and ``is_lossless``: whether decoding the ids gives the whole text back.
+
+    Only columns of those three names are replaced. Every row stays, repeated or not; a null or empty text has no
+    tokens, and an empty table stays empty.
+    """
+    use_small_batches(spark)
+    rows = _with_row(docs.drop("token_ids", "n_tokens", "is_lossless"))
+    is_lossless = (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("is_lossless")
+    encoded = encode_pieces(rows, PieceModel.read(spark), round_trip=True)
+    return encoded.select("row.*", "token_ids", "n_tokens", is_lossless)
 
 
 STAGES = [

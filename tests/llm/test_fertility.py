@@ -3,13 +3,15 @@
 import base64
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
 from sentencepiece import SentencePieceProcessor
 
+from tests.brute_force.measures import rounded
 from tests.llm.made_up import ODD_TEXTS, prose, table_rows, with_clashing_columns
 from tests.support.compare import assert_same_rows, by, pick, rows_of
 from touchline.llm import fertility
@@ -78,9 +80,31 @@ def test_each_language_and_script_has_its_own_bands(frame_of, vocabularies, as_i
     assert apply_fertility_rules(frame_of([]), vocabularies, lang_col=None).collect() == []
 
 
+def plain_rejections(rows: list[dict]) -> dict[int, str]:
+    """The measures of each text that lie outside the band of its language and script, or else of its script."""
+    groups, bands = defaultdict(dict), {}
+    for row in (row for row in rows if not row["base_failed"]):
+        groups[row["script"], row["lang"]][row["text"]] = groups[row["script"], None][row["lang"], row["text"]] = row
+    for (script, lang), members in groups.items():
+        for measure in fertility.MEASURES if lang is None or len(members) >= 20 else ():
+            low, median, high = np.quantile([rounded(row[measure], 3) for row in members.values()], [0.25, 0.5, 0.75])
+            margin = {"fallback_share": 0.1, "token_entropy": 0.05}.get(measure, 0.2 * median)
+            bands.setdefault((script, lang), []).append((measure, median, max(3 * (high - low), margin)))
+
+    def outside(row: dict) -> str:
+        own = bands.get((row["script"], row["lang"])) or bands.get((row["script"], None), [])
+        return ",".join(measure for measure, median, reach in own if abs(row[measure] - median) > reach)
+
+    return {row["doc_id"]: outside(row) for row in rows}
+
+
 def test_the_query_equals_its_sql_and_agrees_with_the_labels(spark, larger_dir):
     found, expected = rows_of(fertility_verdicts(spark, larger_dir)), table_rows(larger_dir, WORD_COUNTS)
     assert_same_rows([pick(row, *expected[0]) for row in found], expected)
+    docs = by(table_rows(larger_dir, "FROM documents"), "doc_id")
+    rejections = plain_rejections([row | docs[row["doc_id"]] for row in found])
+    assert {row["doc_id"]: row["out_of_band"] for row in found} == rejections
+    assert all(row["kept"] == (not row["base_failed"] and not rejections[row["doc_id"]]) for row in found)
     quality = {row["doc_id"]: row["quality"] for row in table_rows(larger_dir, "FROM labels")}
     outcomes = Counter((quality.get(row["doc_id"]), row["kept"]) for row in found if not row["base_failed"])
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]

@@ -118,7 +118,7 @@ def test_odd_pages_have_a_result(frame_of):
         f"<nav>{LINKS}</nav>{LINKS}": "",
         "just 🙂 words": "just 🙂 words",
         "<article><p>first</p></article><article><p>again</p></article>": "first",
-        "<div><h1>a</h1>" * 20_000: "\n\n".join("a" * 20_000),
+        "<div><h1>a</h1><p>b</p>" * 20_000: "\n\n".join("ab" * 20_000),
         "<div>" * 30_000 + A: A,
         '<a b="' * 30_000: "",
         f"<p>{A}" * 3000: "\n\n".join([A] * 3000),

@@ -63,3 +63,11 @@ def test_every_stage_takes_effect(spark, larger_dir, frame_of, store_with, piece
 def test_no_documents_give_no_tokens(spark, larger_dir, store_with):
     folder = store_with(Store(spark, larger_dir).read("documents").where(F.lit(False)))
     assert corpus_pipeline.run(spark, folder).select("doc_id", "token_ids").collect() == []
+
+
+def test_the_last_stages_need_no_character_count_and_keep_a_callers_columns(spark, frame_of, larger_dir):
+    # A made-up address.
+    docs = frame_of([(1, "to a@b.example", "mine", 7)] * 2, "doc_id BIGINT, text STRING, decoded STRING, n_tokens INT")
+    tokens = corpus_pipeline.tokenise(spark, corpus_pipeline.mask_people(spark, docs, larger_dir), larger_dir)
+    assert tokens.columns == ["doc_id", "text", "decoded", "token_ids", "n_tokens", "is_lossless"]
+    assert [(row.text, row.decoded, row.is_lossless) for row in tokens.collect()] == [("to [EMAIL]", "mine", True)] * 2

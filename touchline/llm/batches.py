@@ -22,6 +22,11 @@ _ROW_BYTES = 256
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "5500k"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Give a session a small size for its Arrow batches, unless it has one of its own. No result depends on it."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
+
+
 def text_of(column: str | Column) -> Column:
     """A text as every operator reads it: null is empty, and invalid UTF-8 becomes the replacement character."""
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
@@ -33,12 +38,7 @@ def text_portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]
 
 
 def per_text(kernel: Callable[[pa.Array], dict], fields: str, text: str | Column, size: int = PORTION_BYTES) -> Column:
-    """A struct of ``fields`` for each text. ``kernel`` takes a portion of texts and returns the fields by name.
-
-    If the session has no size of its own for Arrow batches, it is given a small one.
-    """
-    settings = SparkSession.active().conf
-    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, _BATCH_BYTES))
+    """A struct of ``fields`` for each text. ``kernel`` takes a portion of texts and returns the fields by name."""
     result = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(result)
 

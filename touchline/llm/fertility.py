@@ -139,7 +139,7 @@ def apply_fertility_rules(
 
     A text is kept if it passes the base rules and no measure lies outside its band; a band includes its ends. Texts
     are read whole. A null or empty one has no words and so fails, and a null language takes the bands of its script.
-    Null and repeated ids are returned as they are, and other columns are not read.
+    Null and repeated ids are returned as they are, no rows give none, and other columns are not read.
     """
     lang = (F.col(lang_col) if lang_col else F.lit(None)).cast("STRING")
     rows = docs.select(*named({"id": F.col(id_col), "lang": lang, "text": F.col(text_col)}))

@@ -132,6 +132,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, *, text_col: str = "text",
     Texts are encoded whole, however long. A null or empty text has no ids and decodes to the empty text. Every row is
     kept, repeated or not; other columns pass through, and any with the names of the results are replaced. Among
     pairs of equal score the leftmost merges first. The job fails if the library would have given other ids.
+    A table without rows gives none.
     """
     codec = PieceCodec(model)
 

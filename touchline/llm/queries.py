@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.llm.batches import use_small_batches
 from touchline.llm.collocations import find_collocations
 from touchline.llm.decontamination import find_contamination
 from touchline.llm.fertility import Vocabularies, apply_fertility_rules
@@ -29,12 +30,18 @@ COUNTED_KINDS = ("email", "ip", "card", "phone")
 ANCHOR_EVERY, RELABEL_EVERY, LABELS = 100, 7, 10
 
 
-def _texts(spark: SparkSession, data_dir: str, table: str = "documents", key: str = "doc_id") -> DataFrame:
+def _table(spark: SparkSession, data_dir: str, table: str = "documents", key: str = "doc_id") -> DataFrame:
     """A table of texts, dealt over the cores if it has too few files to occupy them."""
     store = Store(spark, data_dir)
     return spread(store.read(table), key) if store.leaves_cores_idle(table) else store.read(table)
 
 
+def _texts(spark: SparkSession, data_dir: str, table: str = "documents", key: str = "doc_id") -> DataFrame:
+    """A table for a query that takes each text on its own, and so gains nothing from large batches."""
+    use_small_batches(spark)
+    return _table(spark, data_dir, table, key)
+
+
 def _training_tables(spark: SparkSession, data_dir: str, hold_out: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
     store = Store(spark, data_dir)
     return store.read("documents"), store.read("labels").where(~in_fold("doc_id", *hold_out))
@@ -68,7 +75,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to runs of 13 words in earlier ones, and a digest of the words that it keeps."""
     single_spaced = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
-    return remove_repeated_words(_texts(spark, data_dir)).select(
+    return remove_repeated_words(_table(spark, data_dir)).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
 
@@ -107,7 +114,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("personal_data", lambda span: span["kind"].isin(*kinds))
 
-    return find_personal_data(_texts(spark, data_dir)).select(
+    return find_personal_data(_table(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("BIGINT").alias(f"n_{kind}") for kind in COUNTED_KINDS),
         F.sha2(_listed(of_kinds(*COUNTED_KINDS), "kind", "start", "end"), 256).alias("base_sha256"),
@@ -123,7 +130,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to earlier strings of 100 bytes, and a digest of the bytes that it keeps."""
-    return remove_repeated_bytes(_texts(spark, data_dir)).select(
+    return remove_repeated_bytes(_table(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -150,7 +157,7 @@ def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of two to five words in each language of the documents."""
-    return find_collocations(_texts(spark, data_dir))
+    return find_collocations(_table(spark, data_dir))
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:

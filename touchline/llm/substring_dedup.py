@@ -67,7 +67,7 @@ def remove_repeated_words(
     Returns one row per input row: the id, ``n_words``, ``n_removed``, ``spans`` (maximal removed runs, in words from 0,
     end exclusive) and ``kept_text``, which keeps the white space around what is left. Other columns are not read.
     A null text is empty, and texts are read whole. Rows that share an id take nothing from each other, so repeated
-    rows get the same result. A row without an id neither loses words nor causes any loss.
+    rows get the same result. A row without an id neither loses words nor causes any loss. No rows give none.
     """
     corpus = Corpus(docs, Winnowing(Words, min_words, anchor_words, within_document=False), id_col, text_col)
     extend = partial(_extend_shard, window=min_words, anchor=anchor_words, at_once=2 * excerpts.SHARD_EXCERPTS)

@@ -76,6 +76,7 @@ def remove_repeated_bytes(
     end exclusive) and ``kept``, which is binary because a cut may fall inside a character. Other columns are not read.
     A null text is empty, and texts are read whole. Repeated rows are one document and get the same result; different
     texts with one id are ordered by their hashes. A row without an id neither loses bytes nor causes any loss.
+    A table without rows gives none.
     """
     corpus = Corpus(docs, Winnowing(Bytes, min_bytes, anchor_bytes, within_document=True), id_col, text_col)
     spans = corpus.repeats(partial(_scan_shard, winnowing=corpus.winnowing, batch_size=BATCH_EXCERPTS))

@@ -169,8 +169,8 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``toxicity`` from 0 to 1, and ``is_toxic`` for a score of ``threshold`` or more.
 
-    Texts are read whole, however long. One that is null or has no words scores 0. Every row is kept, repeated or not;
-    other columns pass through, and any with the names of the results are replaced.
+    Texts are read whole, however long. One that is null or has no words scores 0. Every row is kept, repeated or not,
+    and no rows give none. Other columns pass through, and any with the names of the results are replaced.
     """
 
     def toxicity(texts: pa.Array) -> dict:
