@@ -143,6 +143,7 @@ def searched_tile(players: list[tuple], candidates: list[tuple], floor: float) -
 def test_the_index_finds_every_winner_that_the_similarity_join_leaves(monkeypatch, alphabet, floor):
     monkeypatch.setattr(letter_index, "NODE_NAMES", 3)
     monkeypatch.setattr(letter_index, "_NODES_AT_ONCE", 5)
+    monkeypatch.setattr(letter_index, "_WAITING_PAIRS", 200)
     chance = random.Random(len(alphabet))
     texts = ["".join(chance.choices(alphabet, k=chance.choice([0, 1, 4, 6, 9, 12, 70]))) for _ in range(150)]
     rows = list(dict.fromkeys((name, chance.choice([None, "", *texts[:6]])) for name in texts))

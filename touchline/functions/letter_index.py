@@ -6,7 +6,9 @@ reach the player's *floor*, the best score known so far, for the search to go on
 
 1. A *node* is a few names of one club and of like length. It has the club's ceiling and the most of each letter.
 2. A name in it has its own letter counts.
-3. Only then are the names compared, the most promising first, and only after that the clubs.
+3. Only then are the two names compared letter by letter.
+
+The few pairs that are left are scored in full, the most promising first.
 """
 
 from collections.abc import Iterator
@@ -32,9 +34,16 @@ WINNER_SCHEMA = f"name STRING, club STRING, row_id BIGINT, match_score DOUBLE, {
 NODE_NAMES = 48
 # Covers single-precision bounds and the rounding of scores, so that no possible winner is cut.
 _SLACK = 1e-3
-_NODES_AT_ONCE, _WAITING_PAIRS = 64, 1 << 19
-# Waiting pairs are compared in waves: those with a ceiling this near their player's highest, whose scores raise floors.
-_WAVES = (2, 6, 12, np.inf)
+_NODES_AT_ONCE, _WAITING_PAIRS, _HEAD_LETTERS = 64, 1 << 18, 32
+# Pairs are scored in waves, by how far their ceiling is under their player's highest. Each wave raises the floors.
+_WAVES = (1, 6, np.inf)
+
+
+def _spelt_out(names: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code points of all names end to end, the name of each, and the lengths of the names."""
+    lengths = np.asarray(pc.utf8_length(names))
+    letters = np.frombuffer("".join(names.to_numpy(zero_copy_only=False)).encode("utf-32-le"), np.int32)
+    return letters, np.repeat(np.arange(len(names)), lengths), lengths
 
 
 class LetterCounts(NamedTuple):
@@ -47,10 +56,8 @@ class LetterCounts(NamedTuple):
     @classmethod
     def of(cls, names: pa.Array) -> "LetterCounts":
         """Count the letters of names that are not null."""
-        lengths = np.asarray(pc.utf8_length(names))
-        letters = np.frombuffer("".join(names.to_pylist()).encode("utf-32-le"), np.int32)
-        owners, places = np.repeat(np.arange(len(names)), lengths), np.arange(len(letters))
-        keys = np.sort(owners << 32 | letters)
+        letters, owners, lengths = _spelt_out(names)
+        keys, places = np.sort(owners << 32 | letters), np.arange(len(letters))
         occurrences = places - np.maximum.accumulate(np.where(np.diff(keys, prepend=-1), places, 0))
         tokens = keys << 32 | occurrences
         kinds, counts = np.unique_counts(tokens)
@@ -76,6 +83,39 @@ class LetterCounts(NamedTuple):
         return common
 
 
+class _Spellings:
+    """Names laid out so that any pairs are quickly compared in the order of their letters.
+
+    Only the low bytes of the first letters are kept, and the rest is taken to agree, so the result is a ceiling too.
+    """
+
+    def __init__(self, players: pa.Array, candidates: pa.Array):
+        (asked, self._asked_lengths), (self._offered, self._offered_lengths) = map(self._heads, (players, candidates))
+        self._masks = np.zeros((len(players), 256), np.uint32)
+        for place, letters in enumerate(asked):
+            self._masks[np.arange(len(players)), letters] |= (place < self._asked_lengths).astype(np.uint32) << place
+
+    @staticmethod
+    def _heads(names: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        letters, _, lengths = _spelt_out(pc.utf8_slice_codeunits(names, 0, _HEAD_LETTERS))
+        heads = np.zeros((_HEAD_LETTERS, len(names)), np.uint8)
+        heads.T[np.arange(_HEAD_LETTERS) < lengths[:, None]] = letters
+        return heads, np.asarray(pc.utf8_length(names))
+
+    def ceilings(self, players: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """The most that each pair's names can add to its score. A pair drops out when its candidate's letters end."""
+        asked, offered = self._asked_lengths[players], self._offered_lengths[candidates]
+        order = np.argsort(np.minimum(offered, _HEAD_LETTERS).astype(np.uint8), kind="stable")
+        tables, columns, unmatched = players[order] << 8, candidates[order], np.full(len(order), 2**32 - 1, np.uint32)
+        for letters, first in zip(self._offered, offered[order].searchsorted(range(_HEAD_LETTERS), "right")):
+            state = unmatched[first:]
+            matched = state & self._masks.take(tables[first:] + letters.take(columns[first:]))
+            np.bitwise_or(state + matched, state - matched, out=state)
+        common = np.maximum(np.maximum(asked, offered) - _HEAD_LETTERS, 0.0)
+        common[order] += np.bitwise_count(~unmatched)
+        return _ratio(common, (asked + offered).astype(float), NAME_WEIGHT)
+
+
 def _ratio(common: np.ndarray, total: np.ndarray, weight: float) -> np.ndarray:
     """Computed in place. The tiny term keeps texts without any length at 0."""
     common *= 200 * weight
@@ -90,6 +130,7 @@ class _Search:
         self._name_ceiling = known_from * NAME_WEIGHT
         self._names = Comparison(candidates["match"], players["name"])
         self._clubs = Comparison(candidates["match_club"], players["club"])
+        self._spellings = _Spellings(players["name"], candidates["match"])
         letters = LetterCounts.of(pa.concat_arrays([players["name"], candidates["match"]]))
         self._asked, self._offered = letters.take(slice(len(players))), letters.take(slice(len(players), None))
         clubs = candidates["match_club"].dictionary_encode(null_encoding="encode").indices.to_numpy()
@@ -114,44 +155,57 @@ class _Search:
         return of_club, np.minimum(_ratio(common, lengths, NAME_WEIGHT), self._name_ceiling)
 
     def _hopeful_pairs(self) -> Iterator[tuple[np.ndarray, ...]]:
-        """Node by node, the candidate, player, club ceiling and whole ceiling of the pairs that may reach the floor."""
+        """Node by node, the candidate, player and club ceiling of the pairs whose letter counts may reach the floor."""
         for first in range(0, len(self._starts), _NODES_AT_ONCE):
             nodes = slice(first, first + _NODES_AT_ONCE)
             of_clubs, of_names = self._node_ceilings(nodes)
             for start, end, of_club, of_name in zip(self._starts[nodes], self._ends[nodes], of_clubs, of_names):
                 players = np.flatnonzero(of_club + of_name >= self._floors)
                 names, visitors = self._offered.take(slice(start, end)), self._asked.take(players)
-                ceilings = _ratio(names.in_common(visitors), names.lengths[:, None] + visitors.lengths, NAME_WEIGHT)
-                ceilings += of_club[players]
-                hopeful = np.flatnonzero(ceilings >= self._floors[players].astype(np.float32))
-                members, columns = np.divmod(hopeful, max(len(players), 1))
-                self.effort["names_bounded"] += ceilings.size
-                yield start + members, players[columns], of_club[players[columns]], ceilings.ravel()[hopeful]
+                per_letter = (self._floors[players].astype(np.float32) - of_club[players]) / (200 * NAME_WEIGHT)
+                needed = names.lengths[:, None] * per_letter
+                needed += visitors.lengths * per_letter - np.minimum(visitors.other, names.other.max())
+                common = np.bitwise_count(names.bits[:, None] & visitors.bits)
+                members, columns = np.divmod(np.flatnonzero(common >= needed), max(len(players), 1))
+                self.effort["names_bounded"] += needed.size
+                yield start + members, players[columns], of_club[players[columns]], common[members, columns]
+
+    def _waves(self, players: np.ndarray, ceilings: np.ndarray) -> Iterator[np.ndarray]:
+        """The numbers of the pairs, each player's highest first, less those that the floors have passed meanwhile."""
+        left, highest = np.flatnonzero(ceilings >= self._floors[players]), np.zeros(len(self._floors), ceilings.dtype)
+        np.maximum.at(highest, players[left], ceilings[left])
+        waves = np.searchsorted(_WAVES, highest[players[left]] - ceilings[left])
+        for pairs in (left[waves == wave] for wave in range(len(_WAVES))):
+            if len(pairs := pairs[ceilings[pairs] >= self._floors[players[pairs]]]):
+                yield pairs
+
+    def _scored(self, candidates: np.ndarray, players: np.ndarray) -> tuple[np.ndarray, ...]:
+        scores = self._names.ratio(candidates, players) * NAME_WEIGHT
+        scores += self._clubs.partial_ratio(candidates, players) * CLUB_WEIGHT
+        np.maximum.at(self._floors, players, scores - _SLACK)
+        best = scores >= self._floors[players]
+        return players[best], candidates[best], scores[best]
 
     def _compare(self, waiting: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
-        candidates, players, of_club, ceilings = map(np.concatenate, zip(*waiting, strict=True))
-        highest = np.zeros(len(self._floors), ceilings.dtype)
-        np.maximum.at(highest, players, ceilings)
-        waves = np.searchsorted(_WAVES, highest[players] - ceilings)
-        for wave in range(len(_WAVES)):
-            pairs = np.flatnonzero((waves == wave) & (ceilings >= self._floors[players]))
+        candidates, players, of_club, common = map(np.concatenate, zip(*waiting, strict=True))
+        common = common + np.minimum(self._offered.other[candidates], self._asked.other[players])
+        by_letters = _ratio(common, self._offered.lengths[candidates] + self._asked.lengths[players], NAME_WEIGHT)
+        for pairs in self._waves(players, by_letters + of_club):
             self.effort["names_compared"] += len(pairs)
-            scores = self._names.ratio(candidates[pairs], players[pairs]) * NAME_WEIGHT
-            pairs, scores = (each[scores + of_club[pairs] >= self._floors[players[pairs]]] for each in (pairs, scores))
-            scores += self._clubs.partial_ratio(candidates[pairs], players[pairs]) * CLUB_WEIGHT
-            np.maximum.at(self._floors, players[pairs], scores - _SLACK)
-            best = scores >= self._floors[players[pairs]]
-            yield players[pairs[best]], candidates[pairs[best]], scores[best]
-
-    def contenders(self) -> Iterator[tuple[np.ndarray, ...]]:
-        """Players, candidates and scores, among which is each player's best. The first few pairs set early floors."""
-        waiting, count, limit = [], 0, 16 * len(self._floors)
+            in_order = self._spellings.ceilings(players[pairs], candidates[pairs])
+            for chosen in self._waves(players[pairs], in_order + of_club[pairs]):
+                yield self._scored(candidates[pairs[chosen]], players[pairs[chosen]])
+
+    def contenders(self) -> tuple[np.ndarray, ...]:
+        """Players, candidates and scores, among which is each player's best."""
+        found, waiting, count = [(np.empty(0, int), np.empty(0, int), np.empty(0))], [], 0
         for node, pairs in enumerate(self._hopeful_pairs(), 1):
             waiting.append(pairs)
             count += len(pairs[0])
-            if count >= limit or node == len(self._starts):
-                yield from self._compare(waiting)
-                waiting, count, limit = [], 0, min(8 * limit, _WAITING_PAIRS)
+            if count >= _WAITING_PAIRS or node == len(self._starts):
+                found += self._compare(waiting)
+                waiting, count = [], 0
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def tile_winners(players: pa.Table, candidates: pa.Table, *, known_from: float = 100) -> pa.Table:
@@ -165,7 +219,7 @@ def tile_winners(players: pa.Table, candidates: pa.Table, *, known_from: float =
     candidates = candidates.append_column("length", pc.utf8_length(candidates["match"]))
     candidates = candidates.sort_by([(column, "ascending") for column in ("match_club", "length", "row_id")])
     search = _Search(*(pa.concat_batches(side.to_batches()) for side in (players, candidates)), known_from)
-    rows, columns, scores = map(np.concatenate, zip(*search.contenders(), strict=True))
+    rows, columns, scores = search.contenders()
     ids = candidates["row_id"].to_numpy()[columns]
     order = np.lexsort((ids, -scores.round(SCORE_DECIMALS)))
     won = order[np.unique(rows[order], return_index=True)[1]]

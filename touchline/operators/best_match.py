@@ -102,9 +102,12 @@ def _search_index(probes: DataFrame, index: DataFrame, candidates: int) -> DataF
     blocks = max(1 + count // TILE_PROBES, min(cores // parts, count // _LEAST_TILE_PROBES))
     probes = probes.select("*", one_part(F.lit(blocks), *_PROBE).alias("block"), every_part(F.lit(parts)).alias("part"))
     index = index.withColumn("block", every_part(F.lit(blocks)))
-    # Tiles are small in bytes and long to compute, so the number of tasks is not left to their size.
-    tasks = max(min(2 * blocks * parts, 4 * cores), blocks * parts // TILES_PER_TASK)
-    probes, index = (side.repartition(tasks, "block", "part").groupBy("block", "part") for side in (probes, index))
+    # Tiles are small in bytes and long to compute, so they are dealt out in turn and not by their size or a hash.
+    tasks = max(min(blocks * parts, cores), blocks * parts // TILES_PER_TASK)
+    probes, index = (
+        side.withColumn("tile", F.col("block") * parts + F.col("part")).repartitionById(tasks, "tile").groupBy("tile")
+        for side in (probes, index)
+    )
     winners = probes.cogroup(index).applyInArrow(partial(tile_winners, known_from=NEAR_NAME), WINNER_SCHEMA)
     winners, effort = materialize_measured(winners, **{figure: sum_or_zero(figure) for figure in EFFORT})
     report("Search for distant names", {"probes": count, "candidates": candidates, **effort})
