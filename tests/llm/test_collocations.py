@@ -11,7 +11,7 @@ from tests.support.compare import assert_same_rows
 from touchline.errors import ConfigurationError
 from touchline.llm import collocations, phrase_sieve
 from touchline.llm.collocations import Collocations, find_collocations, phrase_counts
-from touchline.llm.phrase_sieve import Sieve
+from touchline.llm.phrase_sieve import fit_sieve
 from touchline.llm.queries import strongest_phrases
 from touchline.llm.queries_sql import STRONGEST_PHRASES
 
@@ -88,7 +88,7 @@ def test_scores_are_exact_beyond_64_bits(frame_of, monkeypatch):
 
 def test_windows_without_a_frequent_phrase_shrink_to_their_first_word(frame_of):
     texts = frame_of([(prose(seed, 300), "en") for seed in range(20)], DOCS)
-    stretches = Sieve.fit(texts, 50).stretches(texts, 5).collect()
+    stretches = fit_sieve(texts, 50).stretches(texts, 5).collect()
     assert sum(row.windows * row.occurrences for row in stretches) == 6000
     assert not any(" " in row.stretch for row in stretches)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from touchline.errors import ConfigurationError
 from touchline.functions.expressions import record
 from touchline.llm.batches import text_of
-from touchline.llm.phrase_sieve import BLANKS, Sieve
+from touchline.llm.phrase_sieve import BLANKS, fit_sieve
 from touchline.operators.frames import materialize, materialize_sized
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import leaders
@@ -62,7 +62,7 @@ def phrase_counts(
     language = F.coalesce(F.make_valid_utf8(F.col(lang_col).cast("STRING")), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(language.alias("lang"), text_of(text_col).alias("text"))
     columns = [f"word_{place}" for place in range(max_words)]
-    windows = _window_counts(Sieve.fit(texts, min_count).stretches(texts, max_words), columns)
+    windows = _window_counts(fit_sieve(texts, min_count).stretches(texts, max_words), columns)
     prefixes = windows.rollup("lang", *columns).agg(F.sum("occurrences").alias("occurrences"))
     is_padded = F.coalesce(*reversed(columns)).eqNullSafe(_PAD)
     frequent = prefixes.where((F.col("occurrences") >= min_count) & F.isnotnull("lang") & ~is_padded)

@@ -76,36 +76,6 @@ class Sieve:
     stripes: int
     bitmaps: dict[int, bytes]
 
-    @classmethod
-    def fit(cls, texts: DataFrame, min_count: int) -> "Sieve":
-        """Count all pairs and triples of the rows of (``lang``, ``text``). Every task sums its own first."""
-        stripes = STRIPES
-
-        def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-            grams = []
-            for pieces in _in_portions(batches):
-                grams += [cells[whole] for cells, whole in pieces.cells(stripes)]
-                if sum(map(len, grams)) >= _GRAMS_AT_ONCE:
-                    yield _by_stripe(grams)
-                    grams = []
-            if grams:
-                yield _by_stripe(grams)
-
-        def frequent_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-            bitmaps = {}
-            for (stripe,), parts in groups_of(batches, "stripe"):
-                totals = np.zeros(1 << _STRIPE_BITS, np.int64)
-                for part in parts:
-                    cells, counts = (Ragged.of_texts(part[name]).values for name in ("cells", "counts"))
-                    np.add.at(totals, cells.view(np.uint16), counts.view(np.uint32).astype(np.int64))
-                if (frequent := totals >= min_count).any():
-                    bitmaps[int(stripe)] = pa.compress(np.packbits(frequent, bitorder="little"), asbytes=True)
-            yield {"stripe": list(bitmaps), "bitmap": list(bitmaps.values())}
-
-        counted = map_batches(texts, count_cells, "stripe INT, cells BINARY, counts BINARY")
-        dealt = counted.repartition(task_count(texts.sparkSession), "stripe").sortWithinPartitions("stripe")
-        return cls(stripes, dict(map_batches(dealt, frequent_cells, "stripe INT, bitmap BINARY").collect()))
-
     def _unpacked(self) -> np.ndarray:
         bitmap = np.zeros((self.stripes, (1 << _STRIPE_BITS) // 8), np.uint8)
         for stripe, packed in self.bitmaps.items():
@@ -145,3 +115,33 @@ class Sieve:
                 yield summed.rename_columns({"count_all": "occurrences"})
 
         return map_batches(texts, cut, "lang STRING, stretch STRING, windows INT, occurrences BIGINT")
+
+
+def fit_sieve(texts: DataFrame, min_count: int) -> Sieve:
+    """Count all pairs and triples of the rows of (``lang``, ``text``). Every task sums its own first."""
+    stripes = STRIPES
+
+    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        grams = []
+        for pieces in _in_portions(batches):
+            grams += [cells[whole] for cells, whole in pieces.cells(stripes)]
+            if sum(map(len, grams)) >= _GRAMS_AT_ONCE:
+                yield _by_stripe(grams)
+                grams = []
+        if grams:
+            yield _by_stripe(grams)
+
+    def frequent_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        bitmaps = {}
+        for (stripe,), parts in groups_of(batches, "stripe"):
+            totals = np.zeros(1 << _STRIPE_BITS, np.int64)
+            for part in parts:
+                cells, counts = (Ragged.of_texts(part[name]).values for name in ("cells", "counts"))
+                np.add.at(totals, cells.view(np.uint16), counts.view(np.uint32).astype(np.int64))
+            if (frequent := totals >= min_count).any():
+                bitmaps[int(stripe)] = pa.compress(np.packbits(frequent, bitorder="little"), asbytes=True)
+        yield {"stripe": list(bitmaps), "bitmap": list(bitmaps.values())}
+
+    counted = map_batches(texts, count_cells, "stripe INT, cells BINARY, counts BINARY")
+    dealt = counted.repartition(task_count(texts.sparkSession), "stripe").sortWithinPartitions("stripe")
+    return Sieve(stripes, dict(map_batches(dealt, frequent_cells, "stripe INT, bitmap BINARY").collect()))
