@@ -19,6 +19,8 @@ LOSSES = 30
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
     settings = {"spark.checkpoint.dir": checkpoints, "spark.stage.maxConsecutiveAttempts": str(2 * LOSSES)}
+    # Workers must not find the package in the working folder, as a cluster's would not.
+    settings["spark.executorEnv.PYTHONSAFEPATH"] = "1"
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -15,9 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from touchline.errors import ConfigurationError
-from touchline.functions import cell_tree
 from touchline.functions.batched import ship_with_tasks
-from touchline.functions.cell_tree import CellTree, moments_of, nearest_of
+from touchline.functions.cell_tree import CELL_POINTS, STORED_COLUMNS, CellTree, moments_of, nearest_of
 from touchline.functions.expressions import added, constant, uniform
 from touchline.operators.frames import materialize_measured
 from touchline.operators.ranking import top_per_group
@@ -47,7 +46,7 @@ def _z_order(features: Sequence[str]) -> Column:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by ``group``, as blocks of one group and of at most one tree's points."""
-    size, waiting = cell_tree.CELL_POINTS[0], []
+    size, waiting = CELL_POINTS[0], []
     for batch in batches:
         rows = pa.concat_batches([*waiting, batch])
         while (end := pc.sum(pc.equal(rows["group"][:size], rows["group"][0])).as_py()) < len(rows):
@@ -87,7 +86,7 @@ class PointCloud:
         arrays = {"point": features, "weights": weights, "clocks": clocks}
         arrays = [F.array(*columns).cast("ARRAY<DOUBLE>").alias(name) for name, columns in arrays.items()]
         points = ordered.select(F.col(group).alias("group"), *arrays)
-        trees = _mapped(points, _grown, f"group STRING, clocks BINARY, {cell_tree.STORED_COLUMNS}")
+        trees = _mapped(points, _grown, f"group STRING, clocks BINARY, {STORED_COLUMNS}")
         self._trees, figures = materialize_measured(trees, groups=F.approx_count_distinct("group"))
         if figures["groups"] > MAX_GROUPS:
             raise ConfigurationError(f"More than {MAX_GROUPS} groups.")
