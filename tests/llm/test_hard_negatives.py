@@ -47,6 +47,7 @@ def clumps(chance: np.random.Generator, count: int, width: int, spread: float) -
 def test_small_tiles_and_a_third_of_copies_give_the_exact_triplets(frame_of, monkeypatch, as_if_large, rule):
     monkeypatch.setattr(hard_negatives, "BLOCK_COMPONENTS", 32 * 40)
     monkeypatch.setattr(hard_negatives, "LIST_COMPONENTS", 32 * 150)
+    monkeypatch.setattr(hard_negatives, "BLOCKS_PER_SHUFFLE", 2)
     monkeypatch.setattr(shared_lists, "CLUSTER_ANCHORS", 3)
     monkeypatch.setattr(shared_lists, "FIRST_STRETCH", 2)
     chance = np.random.default_rng(1)
@@ -58,6 +59,17 @@ def test_small_tiles_and_a_third_of_copies_give_the_exact_triplets(frame_of, mon
     assert mined(frame_of(rows, VECTORS), 9, rule) == expected != []
 
 
+def test_all_blocks_of_anchors_read_one_shuffle_of_the_candidates(frame_of, monkeypatch, capsys):
+    monkeypatch.setattr(hard_negatives, "BLOCK_COMPONENTS", 32 * 15)
+    rows = [(vec_id, [1.0, vec_id / 200], "ab"[vec_id % 3 == 0]) for vec_id in range(200)]
+    found = mine_hard_negatives(frame_of(rows, VECTORS), F.col("vec_id") % 4 == 0, label_col="topic")
+    assert sorted(map(tuple, found.collect())) == plain_triplets(rows, set(range(0, 200, 4)), Mining())
+    found.explain()
+    plan, blocks = capsys.readouterr().out.split("== Initial Plan ==")[0], 4
+    assert plan.count("MapInArrow") == blocks
+    assert plan.count("- Exchange hashpartitioning(shard") == blocks + 1
+
+
 def test_the_bound_ends_most_walks_early_among_clumps():
     chance = np.random.default_rng(2)
     vectors = clumps(chance, 20_000, 32, 0.1)

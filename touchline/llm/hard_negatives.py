@@ -3,25 +3,31 @@
 The anchors are dealt into blocks and clustered there. A block meets the candidates in shards, each a task that streams
 them past its ``shared_lists.Search`` and returns only the best of each anchor, which Spark then merges. That is done
 twice: for the positives, and for the range of scores that each positive sets. Both searches are exact.
+
+The candidates are not copied for each block. They are shuffled into their shards once, and many blocks read that same
+shuffle, each with its own anchors put in front.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.errors import ConfigurationError
-from touchline.functions.expressions import record, sum_or_zero
+from touchline.functions.expressions import constant, record, sum_or_zero
 from touchline.llm.batches import groups_of, map_batches, rebatched
 from touchline.llm.shared_lists import Search, Vectors, cluster_directions
-from touchline.operators.frames import computed_once, materialize, materialize_measured
+from touchline.operators.frames import collect_at_most, computed_once, materialize, materialize_measured, union_of
 from touchline.operators.joins import every_part, one_part
 from touchline.operators.ranking import first_per_key, top_per_group
 
 # In vector components: the anchors that a task holds, the candidates that it sorts at once, and those that it streams.
 BLOCK_COMPONENTS, LIST_COMPONENTS, SHARD_COMPONENTS = 1 << 21, 1 << 20, 1 << 27
+# The blocks that read one shuffle of the candidates. Each is a branch of the same plan, which must stay small.
+BLOCKS_PER_SHUFFLE = 64
 # A row costs memory beside its components, so a narrower vector counts as this wide.
 _LEAST_WIDTH = 32
 _HIGHEST = 2**63 - 1
@@ -45,6 +51,12 @@ class Mining:
             raise ConfigurationError("The numbers of positives and of negatives, and the scale, must be positive.")
 
 
+def _shard_keys(spark: SparkSession, tasks: int) -> list[int]:
+    """Numbers that a shuffle by their hash sends to different ``tasks``, where consecutive ones would collide."""
+    per_task = spark.range(0, 32 * tasks, numPartitions=1).groupBy(one_part(F.lit(tasks), "id")).agg(F.min("id"))
+    return sorted(key for _, key in collect_at_most(per_task, tasks, "shards"))
+
+
 class _Index:
     """The stored rows and their clustered anchors, with the number of blocks and of shards that their size asks for."""
 
@@ -55,19 +67,34 @@ class _Index:
         )
         width, cores = size["width"] or _LEAST_WIDTH, rows.sparkSession.sparkContext.defaultParallelism
         self._blocks = 1 + size["anchors"] * width // BLOCK_COMPONENTS
-        self._shards = max(1 + size["components"] // SHARD_COMPONENTS, cores // self._blocks)
+        # Branches of a single partition each would all be united into one task.
+        least_tasks = max(cores // min(self._blocks, BLOCKS_PER_SHUFFLE), 2)
+        self._tasks = max(1 + size["components"] // SHARD_COMPONENTS, least_tasks)
+        self._shards = constant(_shard_keys(rows.sparkSession, self._tasks), "ARRAY<BIGINT>")
         self._list_rows = max(LIST_COMPONENTS // width, 1)
         anchors = self._rows.where("is_anchor").withColumn("block", one_part(F.lit(self._blocks), "id"))
         schema = anchors.withColumn("cluster", F.lit(None).cast("BIGINT")).schema
         self.anchors = materialize(anchors.groupBy("block").applyInArrow(_clustered, schema))
 
-    def best(self, anchors: DataFrame, count: int, same_label: bool) -> DataFrame:
-        """For each of the anchors' ``quests``, the ``id``, ``score`` and ``rank`` of its best ``count`` rows."""
-        list_rows, shards, blocks = self._list_rows, F.lit(self._shards), F.lit(self._blocks)
+    def _tiles(self, block: DataFrame) -> DataFrame:
+        """Shard by shard, the anchors of a block and then the candidates.
+
+        Both already lie in the same partitions, so Spark drops the shuffle of their union and reuses the candidates'.
+        """
+        own_shard = F.get(self._shards, one_part(F.size(self._shards), "id"))
+        asking, offered = (
+            side.withColumn("shard", shard).repartition(self._tasks, "shard").withColumn("is_candidate", F.lit(offers))
+            for side, shard, offers in ((block, F.explode(self._shards), False), (self._rows, own_shard, True))
+        )
+        both = asking.unionByName(offered, allowMissingColumns=True).repartition(self._tasks, "shard")
+        return both.sortWithinPartitions("shard", "is_candidate", "cluster")
+
+    def _best_of_blocks(self, anchors: DataFrame, blocks: Sequence[int], count: int, same_label: bool) -> DataFrame:
+        list_rows = self._list_rows
 
         def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             search = None
-            for (is_candidate,), rows in groups_of(batches, "is_candidate"):
+            for (_, is_candidate), rows in groups_of(batches, "shard", "is_candidate"):
                 if not is_candidate:
                     search = Search(pa.concat_batches(list(rows)), count, same_label)
                 elif search:
@@ -75,17 +102,18 @@ class _Index:
                         search.visit(candidates)
                     yield search.found()
 
-        asking = anchors.select("*", every_part(shards).alias("shard"), F.lit(False).alias("is_candidate"))
-        offered = self._rows.select("*", every_part(blocks).alias("block"), one_part(shards, "id").alias("shard"))
-        tiles = (
-            asking.unionByName(offered.withColumn("is_candidate", F.lit(True)), allowMissingColumns=True)
-            .repartitionById(self._blocks * self._shards, (F.col("block") * shards + F.col("shard")).cast("INT"))
-            .sortWithinPartitions("is_candidate", "cluster")
-        )
         quest = anchors.schema["quests"].dataType.elementType.simpleString()
-        found = map_batches(tiles, search_tiles, f"anchor_id BIGINT, quest {quest}, id BIGINT, score BIGINT")
+        schema = f"anchor_id BIGINT, quest {quest}, id BIGINT, score BIGINT"
+        tiles = (self._tiles(anchors.where(F.col("block") == block)) for block in blocks)
+        found = union_of(map_batches(of_block, search_tiles, schema) for of_block in tiles)
         return top_per_group(found, ["anchor_id", "quest"], [F.desc("score"), "id"], count, "rank")
 
+    def best(self, anchors: DataFrame, count: int, same_label: bool) -> DataFrame:
+        """For each of the stored anchors' ``quests``, the ``id``, ``score`` and ``rank`` of its best ``count`` rows."""
+        *earlier, last = batched(range(self._blocks), BLOCKS_PER_SHUFFLE)
+        stored = [materialize(self._best_of_blocks(anchors, blocks, count, same_label)) for blocks in earlier]
+        return union_of([*stored, self._best_of_blocks(anchors, last, count, same_label)])
+
 
 def _clustered(anchors: pa.Table) -> pa.Table:
     anchors = anchors.sort_by("id").combine_chunks()
@@ -142,7 +170,8 @@ def mine_hard_negatives(
     index = _Index(_on_grid(named, rule.scale))
     any_score = F.array(record(low=F.lit(-_HIGHEST), high=F.lit(_HIGHEST)))
     positives = index.best(index.anchors.withColumn("quests", any_score), rule.positives, same_label=True)
-    negatives = index.best(index.anchors.join(_ranges_below(positives, rule), "id"), rule.negatives, same_label=False)
+    ranged = materialize(index.anchors.join(_ranges_below(positives, rule), "id"))
+    negatives = index.best(ranged, rule.negatives, same_label=False)
     return negatives.selectExpr(
         "anchor_id", "quest.positive_id", "rank", "id AS negative_id", "quest.positive_score", "score AS negative_score"
     )
