@@ -13,7 +13,7 @@ from touchline.errors import ConfigurationError
 from touchline.llm import hard_negatives, queries, shared_lists
 from touchline.llm.hard_negatives import Mining, mine_hard_negatives
 from touchline.llm.queries_sql import HARD_NEGATIVES
-from touchline.llm.shared_lists import Search, Vectors, cluster_directions
+from touchline.llm.shared_lists import Search, Vectors, cluster_anchors, cluster_directions
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>, topic STRING"
 
@@ -86,6 +86,24 @@ def test_the_bound_ends_most_walks_early_among_clumps():
     assert search.scored_pairs < 0.2 * scores.size
 
 
+@pytest.mark.parametrize(("largest", "kind"), [(700, np.float32), (10**6, np.float64), (10**8, np.int64)])
+def test_positives_are_exact_in_every_precision_and_sought_within_their_label(largest, kind):
+    chance = np.random.default_rng(3)
+    vectors, labels = chance.integers(-largest, largest, (3000, 16)), chance.choice(list("abcd"), 3000)
+    labels[::100] = "r"
+    rows = pa.record_batch({"id": np.arange(3000), "label": labels, "vector": list(vectors)})
+    anchors = rows[:400].append_column("cluster", pa.array(cluster_anchors(Vectors(rows[:400]))))
+    anchors = anchors.append_column("quests", pa.array([[{"low": 1 - 2**63, "high": 2**63 - 1}]] * 400))
+    search = Search(anchors.sort_by("cluster"), 3, same_label=True)
+    search.visit(rows)
+    eligible = (labels[:400, None] == labels) & ~np.eye(400, 3000, dtype=bool)
+    expected = np.sort(np.where(eligible, vectors[:400] @ vectors.T, -(2**62)), axis=1)[:, :-4:-1]
+    found = search.found()
+    assert np.array_equal(found["score"].reshape(-1, 3)[np.argsort(found["anchor_id"][::3])], expected)
+    assert search.anchors.exact_type(Vectors(rows)) is kind
+    assert search.scored_pairs <= eligible.sum() + 400
+
+
 def test_odd_rows_are_left_out_padded_or_counted_once(frame_of):
     large = 2**30 / 256
     sound = [(0, [1.0, 1.0], "a"), (1, [1.0], "a"), (2, [0.5, 0.4, 9.0], "b"), (3, [], "a"), (4, [], "b")]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from touchline.errors import ConfigurationError
 from touchline.functions.expressions import constant, record, sum_or_zero
 from touchline.llm.batches import groups_of, map_batches, rebatched
-from touchline.llm.shared_lists import Search, Vectors, cluster_directions
+from touchline.llm.shared_lists import Search, Vectors, cluster_anchors
 from touchline.operators.frames import collect_at_most, computed_once, materialize, materialize_measured, union_of
 from touchline.operators.joins import every_part, one_part
 from touchline.operators.ranking import first_per_key, top_per_group
@@ -117,7 +117,7 @@ class _Index:
 
 def _clustered(anchors: pa.Table) -> pa.Table:
     anchors = anchors.sort_by("id").combine_chunks()
-    return anchors.append_column("cluster", [cluster_directions(Vectors(anchors.to_batches()[0]).directions)])
+    return anchors.append_column("cluster", [cluster_anchors(Vectors(anchors.to_batches()[0]))])
 
 
 def _on_grid(rows: DataFrame, scale: int) -> DataFrame:

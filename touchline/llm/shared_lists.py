@@ -4,9 +4,12 @@ If no member of a cluster is more than the angle ``b`` from its centre, and a ca
 at least ``c - b`` apart. That bounds the candidate's score for the whole cluster, so the candidates are sorted by it
 once. Each member walks down the list, and stops where the bound certifies that nothing further on can be among its
 best. See Abuzaid et al., "To Index or Not to Index: Optimizing Exact Maximum Inner Product Search" (2019).
+
+A label with many anchors has clusters of its own, so that their lists of possible positives hold that label alone.
 """
 
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +19,12 @@ from touchline.llm.arrays import offsets_of, owners, ranges, run_offsets
 
 CLUSTER_ANCHORS = 48
 # The first and the longest stretch of a list that the members of a cluster take in one matrix product.
-FIRST_STRETCH, LONGEST_STRETCH = 128, 4096
+FIRST_STRETCH, LONGEST_STRETCH = 128, 2048
 
 _CLUSTERING_STEPS = 4
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE, _CLUSTERS_AT_ONCE = 256, 16
+# The whole numbers up to which single and double precision are exact, with room for the rounding of lengths.
+_EXACT_UP_TO = {np.float32: 2.0**23, np.float64: 2.0**52}
 # Covers the rounding of angles, which near zero is the square root of that of their cosines.
 _ANGLE_SLACK = 1e-6
 
@@ -41,11 +46,10 @@ class Vectors:
         """The vectors at unit length. A zero vector stays, at a right angle to everything."""
         return _unit(self.floats)
 
-    def scores(self, rows: np.ndarray, others: "Vectors", other_rows: np.ndarray) -> np.ndarray:
-        """Exact inner products. Floating point is faster, and is used where no sum can leave its whole numbers."""
-        if self.norms[rows].max() * others.norms[other_rows].max() < 2.0**52:
-            return (self.floats[rows] @ others.floats[other_rows].T).astype(np.int64)
-        return self.values[rows] @ others.values[other_rows].T
+    def exact_type(self, others: "Vectors") -> type:
+        """The fastest type of number in which no inner product with the ``others``, nor a part of one, is rounded."""
+        largest = max(self.norms.max(initial=0), 1) * max(others.norms.max(initial=0), 1)
+        return next((kind for kind, limit in _EXACT_UP_TO.items() if largest < limit), np.int64)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -53,8 +57,14 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return np.divide(vectors, norms, out=np.zeros_like(vectors), where=norms > 0)
 
 
-def _angles(directions: np.ndarray, centre: np.ndarray) -> np.ndarray:
-    return np.arccos(np.clip(directions @ centre, -1, 1))
+def _angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
+
+
+def _highest_cosines(to_centre: np.ndarray, radius: float) -> np.ndarray:
+    """For candidates with these cosines to a centre, the most that they have with anything within ``radius`` of it."""
+    to_centre = np.clip(to_centre, -1, np.cos(radius))
+    return to_centre * np.cos(radius) + np.sqrt(1 - to_centre * to_centre) * np.sin(radius) + _ANGLE_SLACK
 
 
 def cluster_directions(directions: np.ndarray) -> np.ndarray:
@@ -74,6 +84,26 @@ def cluster_directions(directions: np.ndarray) -> np.ndarray:
     return clusters
 
 
+def cluster_anchors(anchors: Vectors) -> np.ndarray:
+    """A cluster for each anchor. Labels with too few anchors to fill one are clustered together."""
+    labels = anchors.labels.dictionary_encode().indices.to_numpy()
+    pools = np.where(np.bincount(labels)[labels] >= CLUSTER_ANCHORS, labels, -1)
+    order, clusters = np.argsort(pools, kind="stable"), np.empty(len(pools), np.int64)
+    offsets = run_offsets(pools[order])
+    for first, end in zip(offsets, offsets[1:]):
+        clusters[order[first:end]] = first + cluster_directions(anchors.directions[order[first:end]])
+    return clusters
+
+
+class _Candidates(NamedTuple):
+    """A block of candidates as a walk reads it, with the anchors' vectors in the same type of number."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    values: np.ndarray
+    anchor_values: np.ndarray
+
+
 class Search:
     """The best ``count`` candidates so far for each *quest* of some anchors: a range of scores to be searched.
 
@@ -83,41 +113,57 @@ class Search:
 
     def __init__(self, anchors: pa.RecordBatch, count: int, same_label: bool):
         self.anchors, self.scored_pairs = Vectors(anchors), 0
-        self._same_label, self._labels = same_label, anchors["label"].dictionary_encode()
+        labels = anchors["label"].dictionary_encode()
+        self._same_label, self._labels, self._label_names = same_label, labels.indices.to_numpy(), labels.dictionary
         self._quests, self._offsets = anchors["quests"].flatten(), offsets_of(anchors["quests"].value_lengths())
         self._lows, self._highs = (np.asarray(self._quests.field(name)) for name in ("low", "high"))
         self._scores = np.repeat(self._lows[:, None] - 1, count, axis=1)
         self._ids = np.full_like(self._scores, np.iinfo(np.int64).min)
         self._clusters = run_offsets(np.asarray(anchors["cluster"]), np.arange(len(anchors)) // _ROWS_AT_ONCE)
+        starts, directions = self._clusters[:-1], self.anchors.directions
+        self._centres = _unit(np.add.reduceat(directions, starts))
+        to_centres = np.einsum("ij,ij->i", directions, self._centres[owners(self._clusters)])
+        self._radii = _angles(np.minimum.reduceat(to_centres, starts))
 
     def visit(self, rows: pa.RecordBatch) -> None:
         """Take in a block of candidates. What earlier blocks gave lets the walks end sooner."""
-        candidates = Vectors(rows, self.anchors.values.shape[1])
-        labels = pc.index_in(candidates.labels, self._labels.dictionary).fill_null(-1).to_numpy()
-        for first, end in zip(self._clusters, self._clusters[1:]):
-            directions = self.anchors.directions[first:end]
-            centre = _unit(directions.sum(axis=0))
-            apart = _angles(candidates.directions, centre) - _angles(directions, centre).max()
-            bounds = candidates.norms * (np.cos(np.maximum(apart, 0)) + _ANGLE_SLACK)
-            self._walk(first, end, candidates, labels, bounds)
-
-    def _walk(self, first: int, end: int, candidates: Vectors, labels: np.ndarray, bounds: np.ndarray) -> None:
-        shared_list, stretch = np.argsort(-bounds), FIRST_STRETCH
+        vectors = Vectors(rows, self.anchors.values.shape[1])
+        labels = pc.index_in(vectors.labels, self._label_names).fill_null(-1).to_numpy()
+        kind = self.anchors.exact_type(vectors)
+        candidates = _Candidates(vectors.ids, labels, vectors.values.astype(kind), self.anchors.values.astype(kind))
+        several = np.split(self._centres, range(_CLUSTERS_AT_ONCE, len(self._centres), _CLUSTERS_AT_ONCE))
+        to_centres = (cosines for centres in several for cosines in centres @ vectors.directions.T)
+        for first, end, radius, cosines in zip(self._clusters, self._clusters[1:], self._radii, to_centres):
+            listed = self._eligible(np.unique(self._labels[first:end]), labels)
+            bounds = vectors.norms[listed] * _highest_cosines(cosines[listed], radius)
+            order = np.argsort(-bounds)
+            self._walk(first, end, candidates, listed[order], bounds[order])
+
+    def _eligible(self, own_labels: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The candidates whose label suits any member of a cluster."""
+        if self._same_label:
+            return np.flatnonzero(np.isin(labels, own_labels))
+        return np.flatnonzero(labels != own_labels[0]) if len(own_labels) == 1 else np.arange(len(labels))
+
+    def _walk(self, first: int, end: int, candidates: _Candidates, shared_list: np.ndarray, bounds: np.ndarray) -> None:
+        """Floors and ceilings are only rounded where they lie beyond every score, so all comparisons stay exact."""
         quests, starts = slice(*self._offsets[[first, end]]), self._offsets[first:end] - self._offsets[first]
-        ceilings, own_labels = np.maximum.reduceat(self._highs[quests], starts), self._labels.indices.to_numpy()
-        while len(shared_list):
+        kind, place, stretch = candidates.values.dtype, 0, FIRST_STRETCH
+        ceilings = np.maximum.reduceat(self._highs[quests], starts).astype(kind)
+        while place < len(shared_list):
             floors = np.minimum.reduceat(self._scores[quests, -1], starts)
-            walking = np.flatnonzero(self.anchors.norms[first:end] * bounds[shared_list[0]] >= floors)
+            walking = np.flatnonzero(self.anchors.norms[first:end] * bounds[place] >= floors)
             if not len(walking):
                 return
-            members, visited = first + walking, shared_list[:stretch]
-            scores = self.anchors.scores(members, candidates, visited)
-            hopeful = (scores >= floors[walking, None]) & (scores <= ceilings[walking, None])
-            hopeful &= (own_labels[members, None] == labels[visited]) == self._same_label
-            rows, columns = np.divmod(np.flatnonzero(hopeful), len(visited))
-            self._offer(members[rows], candidates.ids[visited[columns]], scores[rows, columns])
+            visited = shared_list[place : place + stretch]
+            scores = candidates.anchor_values[first + walking] @ candidates.values.take(visited, axis=0).T
+            rows, columns = np.divmod(np.flatnonzero(scores >= floors[walking, None].astype(kind)), len(visited))
+            members, others, found = first + walking[rows], visited[columns], scores[rows, columns]
+            fits = (self._labels[members] == candidates.labels[others]) == self._same_label
+            if (fits := fits & (found <= ceilings[walking[rows]])).any():
+                self._offer(members[fits], candidates.ids[others[fits]], found[fits].astype(np.int64))
             self.scored_pairs += scores.size
-            shared_list, stretch = shared_list[stretch:], min(2 * stretch, LONGEST_STRETCH)
+            place, stretch = place + stretch, min(2 * stretch, LONGEST_STRETCH)
 
     def _offer(self, members: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Merge candidates into the quests of their anchors: higher scores first, and then lower ids."""
