@@ -120,6 +120,15 @@ def test_a_line_in_every_document_is_spread_and_the_texts_are_shuffled_once(fram
     assert "ReusedExchange" in result._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_larger_corpus_gets_more_tasks_than_the_session_has(frame_of, monkeypatch):
+    rows = overlapping_texts(5)
+    monkeypatch.setattr(excerpts, "TASK_BYTES", sum(len((text or "").encode()) for _, text in rows) // 24 + 1)
+    monkeypatch.setattr(excerpts, "task_count", lambda spark: 2)
+    result = remove_repeated_bytes(frame_of(rows))
+    assert_same_rows(result, bytes_by_brute_force(rows))
+    assert 12 < result.select(F.spark_partition_id()).distinct().count() <= 24
+
+
 def test_levels_merge_like_a_binary_counter_and_stay_sorted(monkeypatch):
     monkeypatch.setattr(suffix_arrays, "_SCANNED_AT_ONCE", 5)
     chance, levels, seen = random.Random(1), suffix_arrays.Levels(6), set()

@@ -30,6 +30,8 @@ from touchline.llm.batches import columns_of, groups_of, map_batches, rebatched,
 from touchline.llm.units import Bytes, Words, slices_of, windows_of
 from touchline.operators.frames import collect_at_most, materialize_measured, task_count
 
+# The most text for one task, which sends and receives some times as much in excerpts.
+TASK_BYTES = 32 << 20
 # The excerpts that a task compares with each other before the shuffle, and that a shard holds on average after it.
 SHARD_EXCERPTS = 1 << 15
 # An anchor is hot if it alone has more documents than this, and more than an average task has seeds.
@@ -204,13 +206,14 @@ def _replaced(batch: pa.RecordBatch, **columns: ArrayLike) -> pa.RecordBatch:
 
 
 class Corpus:
-    """Documents dealt to tasks by id. ``digest`` tells apart different texts that share an id."""
+    """Documents dealt by id to as many tasks as their bytes need. ``digest`` tells apart the texts of one id."""
 
     def __init__(self, docs: DataFrame, winnowing: Winnowing, id_col: str, text_col: str):
         if not 1 <= winnowing.anchor <= winnowing.window:
             raise ConfigurationError("An anchor must have at least one unit, and at most as many as a window.")
         self.winnowing = winnowing
-        self.tasks = task_count(docs.sparkSession)
+        (size,) = docs.agg(sum_or_zero(F.octet_length(text_col))).first()
+        self.tasks = max(task_count(docs.sparkSession), math.ceil(size / TASK_BYTES))
         self._texts = docs.select(F.col(id_col).cast("BIGINT").alias("id"), text_of(text_col).alias("text"))
         keyed = self._texts.withColumn("key", F.coalesce("id", F.xxhash64("text")))
         self._dealt = keyed.repartition(self.tasks, "key").withColumn("digest", F.hash("text"))
