@@ -1,8 +1,10 @@
 """Cutting out portraits, and photo folders. The portraits are made-up rectangles of colour."""
 
+import errno
 import struct
 import zlib
 from collections.abc import Callable
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -153,6 +155,55 @@ def test_a_folder_stands_in_for_the_listing_whatever_its_names_and_sizes(spark,
     assert_same_rows(from_folder, rows_of(profiles.missing_photos(spark, data_dir)))
 
 
+def bulk_listing(folder) -> list[tuple[str, int, int]]:
+    listed = fs.LocalFileSystem().get_file_info(fs.FileSelector(str(folder)))
+    return sorted((file.base_name, file.size, file.mtime_ns // 1_000_000) for file in listed if file.is_file)
+
+
+def test_several_tasks_find_by_name_what_a_listing_holds_and_nothing_beside_it(spark, tmp_path):
+    folder = tmp_path / "100% photos"
+    (folder / "inner").mkdir(parents=True)
+    names = ["empty.png", "_padded.png", ".hidden.png", "Жан: Бро.png", *(f"{number}.png" for number in range(400))]
+    elsewhere = ["inner/deep.png", "../outside.png"]
+    for number, name in enumerate(names + elsewhere):
+        (folder / name).write_bytes(b"x" * number)
+    absent = [None, "", ".", "..", "inner", "nobody.png", "1.png\0", "x" * 300, "é" * 5000]
+    wanted = local_frame(spark, zip(names + elsewhere + absent + names[:1] * 400), "file_name STRING")
+
+    found = photo_folder.find_photos(wanted, str(folder))
+    found = found.selectExpr("file_name", "size_bytes", "unix_millis(timestamp(modified_at))", "spark_partition_id()")
+
+    rows = found.collect()
+    assert sorted(row[:3] for row in rows) == bulk_listing(folder)
+    assert len({row[3] for row in rows}) >= 8
+    assert photo_folder.find_photos(wanted.limit(0), str(folder)).collect() == []
+
+
+def test_a_store_that_refuses_an_answer_fails_the_search_by_name(spark, tmp_path, monkeypatch):
+    def refuse(path: str) -> None:
+        raise PermissionError(errno.EACCES, "Access denied", path)
+
+    stores = SimpleNamespace(from_uri=lambda address: (SimpleNamespace(get_file_info=refuse), "photos"))
+    monkeypatch.setattr(photo_folder, "fs", SimpleNamespace(FileSystem=stores))
+    with pytest.raises(Exception, match="Access denied"):
+        photo_folder.find_photos(local_frame(spark, [("X.png",)], "file_name STRING"), str(tmp_path))
+
+
+def test_a_folder_that_is_not_mounted_gives_the_same_players_without_a_listing(spark, odd_dir, tmp_path, monkeypatch):
+    folder = str(tmp_path)
+    everyone = rows_of(profiles.missing_photos(spark, odd_dir, photo_folder=folder))
+    for name in sorted({row["file_name"] for row in everyone})[::2]:
+        if len(name.encode()) <= 255 and "/" not in name:
+            (tmp_path / name).touch()
+    expected = rows_of(profiles.missing_photos(spark, odd_dir, photo_folder=folder))
+    assert 0 < len(expected) < len(everyone)
+
+    monkeypatch.setattr(photo_folder, "_is_mounted", lambda address: False)
+    assert_same_rows(profiles.missing_photos(spark, odd_dir, photo_folder=folder), expected)
+    with pytest.raises(ConfigurationError, match="not mounted"):
+        photo_folder.list_photo_folder(spark, folder)
+
+
 def test_several_tasks_list_a_folder_behind_a_mount_table_as_a_bulk_listing_does(spark, tmp_path):
     folder = tmp_path / "100% photos"
     (folder / "inner").mkdir(parents=True)
@@ -165,7 +216,7 @@ def test_several_tasks_list_a_folder_behind_a_mount_table_as_a_bulk_listing_does
     listed = listed.selectExpr("file_name", "size_bytes", "unix_millis(timestamp(modified_at))", "spark_partition_id()")
 
     rows = listed.collect()
-    assert sorted(row[:3] for row in rows) == sorted(folder_source.bulk_listing(fs.LocalFileSystem(), str(folder)))
+    assert sorted(row[:3] for row in rows) == bulk_listing(folder)
     assert sorted(row.file_name for row in rows) == sorted(names)
     assert len({row[3] for row in rows}) == min(spark.sparkContext.defaultParallelism, photo_folder.MAX_LISTING_TASKS)
     with pytest.raises(ConfigurationError, match="no photo folder"):

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.domain import EXPECTED_GOALS
+from touchline.functions.names import photo_file
 from touchline.operators.cleaning import ensure_columns
 from touchline.operators.clubs import coefficient_table, rate_clubs
 from touchline.operators.frames import Sized, materialize_sized, spread
@@ -14,7 +15,7 @@ from touchline.operators.metrics import with_metrics
 from touchline.operators.scorecard import Scorecard
 from touchline.operators.scoring import SCORE_COLUMNS, scored_only, with_factors, with_scores, young_outfield
 from touchline.operators.star import star_join
-from touchline.sources.photo_folder import list_photo_folder
+from touchline.sources.photo_folder import photos_in
 from touchline.sources.store import Store
 
 STAR_TABLES = ("dim_team", "dim_player", "fact_stats")
@@ -46,7 +47,10 @@ class Season:
 
     def with_photos_in(self, folder: str | None) -> "Season":
         """The same season with the files of ``folder``, if one is named, in place of the stored photo listing."""
-        return self.using(photo_files=list_photo_folder(self.store.spark, folder)) if folder else self
+        if not folder:
+            return self
+        wanted = self.players.select(photo_file("player_name").alias("file_name"))
+        return self.using(photo_files=photos_in(wanted, folder))
 
     def _as_laid_out(self, name: str) -> DataFrame | Bucketed:
         if name not in self._tables:

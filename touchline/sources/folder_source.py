@@ -1,4 +1,4 @@
-"""A Spark data source whose rows are the files of one folder, listed by the executors.
+"""A Spark data source whose rows are the files of one mounted folder, listed by the executors.
 
 Spark's file sources list on the driver, and leave out empty files and names that begin with ``_`` or a dot.
 """
@@ -19,6 +19,7 @@ from touchline.functions.batched import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+LISTING = "file_name STRING, size_bytes BIGINT, millis BIGINT"
 # The rows that a task hands over at once.
 PAGE_FILES = 10_000
 _PREFIX_BYTES = 8
@@ -46,27 +47,17 @@ def _mounted_files(folder: str, prefixes: _Prefixes) -> Iterator[tuple[str, int,
                     yield entry.name.decode(errors="replace"), status.st_size, status.st_mtime_ns // 1_000_000
 
 
-def bulk_listing(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, int, int]]:
-    """The files of a store whose listing comes with their sizes and times, such as HDFS or S3."""
-    listed = files.get_file_info(fs.FileSelector(folder))
-    return ((file.base_name, file.size, file.mtime_ns // 1_000_000) for file in listed if file.is_file)
-
-
 @dataclass
 class _FolderReader(DataSourceReader):
     address: str
     tasks: int
 
     def partitions(self) -> list[_Prefixes]:
-        """A bulk listing cannot start at a prefix, so more tasks would only repeat it."""
-        shares = self.tasks if self.address.startswith("file:") else 1
-        return [_Prefixes(share, shares) for share in range(shares)]
+        return [_Prefixes(share, self.tasks) for share in range(self.tasks)]
 
     def read(self, partition: _Prefixes) -> Iterator[pa.RecordBatch]:
-        files, folder = fs.FileSystem.from_uri(self.address)
-        is_mounted = isinstance(files, fs.LocalFileSystem)
-        listed = _mounted_files(folder, partition) if is_mounted else bulk_listing(files, folder)
-        for page in batched(listed, PAGE_FILES):
+        _, folder = fs.FileSystem.from_uri(self.address)
+        for page in batched(_mounted_files(folder, partition), PAGE_FILES):
             yield pa.record_batch(list(map(pa.array, zip(*page))), ["file_name", "size_bytes", "millis"])
 
 
@@ -80,7 +71,7 @@ class FolderListing(DataSource):
 
     def schema(self) -> str:
         """A file's name, bytes and time of change in milliseconds."""
-        return "file_name STRING, size_bytes BIGINT, millis BIGINT"
+        return LISTING
 
     def reader(self, schema: StructType) -> DataSourceReader:
         """The reader of the folder that the options name."""

@@ -1,31 +1,94 @@
-"""Folders of player photos."""
+"""Folders of player photos.
 
+A mounted folder is listed by several tasks. The listing of a folder on HDFS or an object store cannot be split, so
+there the tasks ask for each wanted name instead. That costs the same however many other files the folder holds.
+"""
+
+import errno
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.errors import ConfigurationError
-from touchline.operators.frames import materialize
+from touchline.operators.frames import materialize, spread
 from touchline.sources.filesystem import FileSystem
-from touchline.sources.folder_source import FolderListing
+from touchline.sources.folder_source import LISTING, FolderListing
 
 # Every task reads past all names, so beyond this many they would add more work than they share.
 MAX_LISTING_TASKS = 32
+# The answers of a store that one task waits for at the same time.
+REQUESTS_AT_ONCE = 16
+# The longest key of an object store.
+_PATH_BYTES = 1024
 
 
-def list_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file of a folder as it is now, in the columns of ``photo_files``. All executors must reach it."""
+def _address(spark: SparkSession, folder: str) -> str:
     files = FileSystem(spark, folder)
     if not files.exists(folder):
         raise ConfigurationError(f"There is no photo folder at {folder}.")
+    return files.address(folder)
+
+
+def _is_mounted(address: str) -> bool:
+    return address.startswith("file:")
+
+
+def _as_photo_files(found: DataFrame) -> DataFrame:
+    modified_at = "CAST(timestamp_millis(millis) AS TIMESTAMP_NTZ) AS modified_at"
+    return materialize(found.selectExpr("file_name", "size_bytes", modified_at))
+
+
+def list_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file of a folder as it is now, in the columns of ``photo_files``. All executors must have it mounted."""
+    address = _address(spark, folder)
+    if not _is_mounted(address):
+        raise ConfigurationError(f"{folder} is not mounted, so its photos can only be found by name.")
     spark.dataSource.register(FolderListing)
     tasks = min(spark.sparkContext.defaultParallelism, MAX_LISTING_TASKS)
-    listed = spark.read.load(format=FolderListing.name(), address=files.address(folder), tasks=tasks)
-    modified_at = "CAST(timestamp_millis(millis) AS TIMESTAMP_NTZ) AS modified_at"
-    return materialize(listed.selectExpr("file_name", "size_bytes", modified_at))
+    return _as_photo_files(spark.read.load(format=FolderListing.name(), address=address, tasks=tasks))
+
+
+def find_photos(wanted: DataFrame, folder: str) -> DataFrame:
+    """Each ``file_name`` of ``wanted`` that is now a file of the folder, once, in the columns of ``photo_files``.
+
+    A null name is absent, and so is one that leads to another folder or that the store could not hold. Any other
+    refusal fails the task, so that a store which cannot be reached does not pass for one without photos.
+    """
+    address, name = _address(wanted.sparkSession, folder), F.col("file_name")
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(address)
+
+        def described(file_name: str) -> dict | None:
+            path = f"{root.rstrip('/')}/{file_name}"
+            try:
+                file = files.get_file_info(path)
+            except OSError as error:
+                if error.errno in (errno.ENAMETOOLONG, errno.EINVAL) or len(path.encode()) > _PATH_BYTES:
+                    return None
+                raise
+            if not file.is_file:
+                return None
+            return {"file_name": file_name, "size_bytes": file.size, "millis": file.mtime_ns // 1_000_000}
+
+        with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
+            for batch in batches:
+                if found := list(filter(None, pool.map(described, batch["file_name"].to_pylist()))):
+                    yield pa.RecordBatch.from_pylist(found)
+
+    names = wanted.select(name).where(F.is_valid_utf8(name) & ~name.rlike(r"[/\x00]")).distinct()
+    return _as_photo_files(spread(names, "file_name").mapInArrow(ask, LISTING))
+
+
+def photos_in(wanted: DataFrame, folder: str) -> DataFrame:
+    """Files of a folder on any store, among them all that have a ``file_name`` of ``wanted``."""
+    spark = wanted.sparkSession
+    return list_photo_folder(spark, folder) if _is_mounted(_address(spark, folder)) else find_photos(wanted, folder)
 
 
 def saving_photos(photos: DataFrame, folder: str) -> DataFrame:
