@@ -12,7 +12,7 @@ from tests.support.compare import assert_same_rows, by, pick, rows_of, sql_rows
 from touchline.functions.cell_tree import CellTree
 from touchline.operators import kmeans, point_cloud
 from touchline.operators.frames import local_frame
-from touchline.operators.neighbours import DIRECTION, nearest, with_direction
+from touchline.operators.neighbours import DIRECTION, NeighbourIndex, nearest, with_direction
 from touchline.operators.point_cloud import PointCloud
 from touchline.operators.styles import ROLE_GROUPS
 from touchline.plans import ingest_sql, study, styles
@@ -179,6 +179,19 @@ def test_neighbours_are_exact_among_copies_zero_vectors_and_a_dense_clump(spark)
         assert_same_rows(found, dense_styles.neighbour_table(rows, rows[:few], 4))
 
 
+def test_one_index_serves_later_probes_with_short_and_long_lists(spark):
+    vectors = np.random.default_rng(2).normal(size=(1300, 3))
+    rows = [(index, *vector) for index, vector in enumerate(vectors.tolist())]
+    frame = local_frame(spark, rows, "stat_id BIGINT, pc1 DOUBLE, pc2 DOUBLE, pc3 DOUBLE")
+    placed, units = with_direction(frame, dense_styles.AXES), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    index = NeighbourIndex(placed, fewest=2, most_short=9, most=1100)
+
+    for own, wanted in (0, 2), (1, 9), (2, 1100):
+        columns = "stat_id AS probe_id", "stat_id AS own_id", f"{wanted} AS wanted", *DIRECTION
+        found = index.search(placed.where(f"stat_id = {own}").selectExpr(*columns)).orderBy("neighbour_rank").collect()
+        assert [row.stat_id for row in found] == np.argsort(-units @ units[own])[1 : wanted + 1].tolist()
+
+
 @pytest.mark.parametrize("season", ["odd_dir", "larger_dir"])
 def test_the_narrow_search_finds_nine_in_ten_true_neighbours(spark, request, season):
     data_dir = request.getfixturevalue(season)

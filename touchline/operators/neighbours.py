@@ -10,6 +10,7 @@ does not grow with the data.
 import math
 from collections.abc import Sequence
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,18 +64,25 @@ def _in_cells(rows: DataFrame, grids: list[int]) -> DataFrame:
     return rows.withColumn("grid", F.explode(constant(grids, "ARRAY<BIGINT>"))).withColumn("cell", _own_cell())
 
 
-def _possible_homes(candidates: DataFrame, fewest_wanted: int) -> tuple[DataFrame, int]:
-    """The cells with enough ``members`` for some probe, with the box around those; and the finest grid among them."""
+class _Homes(NamedTuple):
+    """Some ``candidates``, the stored ``cells`` that can be a probe's home among them, and the ``finest`` such grid."""
+
+    candidates: DataFrame
+    cells: DataFrame
+    finest: int
+
+
+def _possible_homes(candidates: DataFrame, fewest_wanted: int) -> _Homes:
+    """The cells with enough ``members`` for some probe, with the box around those."""
     box = {f"{end}_{axis}": extreme(axis) for axis in DIRECTION for end, extreme in (("min", F.min), ("max", F.max))}
     occupied = _in_cells(candidates.where(~F.expr(_IS_ZERO)), GRIDS)
     cells = occupied.groupBy("grid", "cell").agg(F.count("*").alias("members"), *named(box))
     cells, figures = materialize_measured(cells.where(F.col("members") > fewest_wanted), finest=F.max("grid"))
-    return cells, figures["finest"] or 0
+    return _Homes(candidates, cells, figures["finest"] or 0)
 
 
-def _with_homes(probes: DataFrame, candidates: DataFrame, fewest_wanted: int) -> DataFrame:
+def _with_homes(probes: DataFrame, cells: DataFrame, finest: int) -> DataFrame:
     """Add the ``home_grid``, its ``members``, and how far the ``farthest`` of them may be; null without a home."""
-    cells, finest = _possible_homes(candidates, fewest_wanted)
     coarse = _in_cells(probes, [grid for grid in GRIDS if grid <= COARSE_GRID])
     coarse = coarse.join(F.broadcast(cells.where(F.col("grid") <= COARSE_GRID)), ["grid", "cell"], "left")
     fine = _in_cells(probes, [grid for grid in GRIDS if COARSE_GRID < grid <= finest])
@@ -123,13 +131,13 @@ def _index(candidates: DataFrame, grids: list[int], most_wanted: int) -> DataFra
     return index.withColumnsRenamed({axis: f"other_{axis}" for axis in DIRECTION})
 
 
-def _search(probes: DataFrame, candidates: DataFrame, fewest: int, most: int, exact: bool) -> DataFrame:
-    homed = _with_homes(probes, candidates, fewest)
+def _search(probes: DataFrame, homes: _Homes, most: int, exact: bool) -> DataFrame:
+    homed = _with_homes(probes, homes.cells, homes.finest)
     searches = (_proven_reach(homed) if exact else _likely_reach(homed)).select(*_PROBE, "grid", "reach", "home")
     searches, used = materialize_measured(searches, grids=F.collect_set("grid"))
     pairs = (
         _visits(searches)
-        .join(_index(candidates, sorted(used["grids"]), most).hint("merge"), "cell")
+        .join(_index(homes.candidates, sorted(used["grids"]), most).hint("merge"), "cell")
         .where("stat_id <> own_id")
         .where((F.col("cell") == F.col("home")) | F.expr(_IS_WITHIN_REACH))
         .select("probe_id", "own_id", "wanted", "stat_id", F.expr(_COSINE).alias("cosine"))
@@ -138,6 +146,30 @@ def _search(probes: DataFrame, candidates: DataFrame, fewest: int, most: int, ex
     return ranked.where("neighbour_rank <= wanted").select("probe_id", "own_id", "neighbour_rank", "stat_id", "cosine")
 
 
+def list_lengths(wanted: Column) -> dict[str, Column]:
+    """The aggregates of the probes' ``wanted`` for which a ``NeighbourIndex`` is built."""
+    lengths = {"fewest": F.min(wanted), "most_short": F.max(F.when(wanted < SHORT_LIST, wanted)), "most": F.max(wanted)}
+    return {name: F.coalesce(length, F.lit(1)) for name, length in lengths.items()}
+
+
+class NeighbourIndex:
+    """Candidates counted into their cells. That takes only the ``list_lengths``, and not yet the probes themselves."""
+
+    def __init__(self, candidates: DataFrame, fewest: int, most_short: int, most: int):
+        candidates = candidates.select("stat_id", *DIRECTION)
+        # Of the rows that share one direction, only the first few can be anyone's neighbours.
+        first_copies = top_per_group(candidates, DIRECTION, ["stat_id"], most_short + 1, "copy").drop("copy")
+        is_short = F.col("wanted") < SHORT_LIST
+        self._tiers = [(is_short, _possible_homes(materialize(first_copies), fewest), most_short)]
+        if most > most_short:
+            # Long lists cannot be cut before the shuffle. Searched apart, they do not take that saving from the others.
+            self._tiers.append((~is_short, _possible_homes(candidates, SHORT_LIST), most))
+
+    def search(self, probes: DataFrame, exact: bool = True) -> DataFrame:
+        """``nearest`` for any of the probes whose lengths the index was built for. They are read more than once."""
+        return union_of(_search(probes.where(of_tier), homes, most, exact) for of_tier, homes, most in self._tiers)
+
+
 def nearest(probes: DataFrame, candidates: DataFrame, exact: bool = True) -> DataFrame:
     """For each probe, the ``wanted`` candidates other than ``own_id`` with the highest cosine, ties to the lower id.
 
@@ -145,15 +177,5 @@ def nearest(probes: DataFrame, candidates: DataFrame, exact: bool = True) -> Dat
     Returns ``probe_id``, ``own_id``, ``neighbour_rank``, ``stat_id`` and ``cosine``. With ``exact`` off, far fewer
     pairs are ranked; the count is still met, but a few of the farthest true neighbours may be missed.
     """
-    wanted, is_short = F.col("wanted"), F.col("wanted") < SHORT_LIST
-    counts = {"fewest": F.min(wanted), "most_short": F.max(F.when(is_short, wanted)), "most": F.max(wanted)}
-    probes, counts = materialize_measured(probes, **counts)
-    fewest, most_short, most = (counts[name] or 1 for name in ("fewest", "most_short", "most"))
-    candidates = candidates.select("stat_id", *DIRECTION)
-    # Of the rows that share one direction, only the first few can be anyone's neighbours.
-    first_copies = materialize(top_per_group(candidates, DIRECTION, ["stat_id"], most_short + 1, "copy").drop("copy"))
-    found = [_search(probes.where(is_short), first_copies, fewest, most_short, exact)]
-    if most > most_short:
-        # Long lists cannot be cut before the shuffle. Searched apart, they do not take that saving from the others.
-        found.append(_search(probes.where(~is_short), candidates, SHORT_LIST, most, exact))
-    return union_of(found)
+    probes, lengths = materialize_measured(probes, **list_lengths(F.col("wanted")))
+    return NeighbourIndex(candidates, **lengths).search(probes, exact)

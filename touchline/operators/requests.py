@@ -1,14 +1,16 @@
 """Answering scouts who ask for players like a named one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import first_label
+from touchline.functions.expressions import first_label, named
 from touchline.functions.names import grams
 from touchline.functions.populations import is_young
 from touchline.operators.frames import materialize, union_of
 from touchline.operators.joins import lookup, tiled_join
-from touchline.operators.neighbours import DIRECTION, nearest, with_direction
+from touchline.operators.neighbours import DIRECTION, NeighbourIndex, list_lengths, with_direction
 from touchline.operators.ranking import first_per_key, last_per_key
 from touchline.operators.style_space import AXES
 from touchline.session import side_by_side
@@ -67,26 +69,34 @@ def resolve(requests: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours(probes: DataFrame, players: DataFrame) -> DataFrame:
-    searches = side_by_side(
-        probes.sparkSession,
-        lambda: nearest(probes.where("NOT include_seniors"), players.where(is_young())),
-        lambda: nearest(probes.where("include_seniors"), players),
-    )
-    return union_of(searches)
+def _with_defaults(requests: DataFrame) -> DataFrame:
+    return requests.fillna({"top_n": DEFAULT_NEIGHBOURS, "include_seniors": False}).where("top_n > 0")
 
 
-def answer(resolved: DataFrame, placed: DataFrame) -> DataFrame:
-    """For each resolved request, the rows closest in style to its player; young ones unless it asks for all."""
+def style_indexes(requests: DataFrame, placed: DataFrame) -> dict[bool, NeighbourIndex]:
+    """The young players' index and, if any request ``include_seniors``, everyone's. Names need not be resolved yet."""
+    seniors = F.bool_or("include_seniors").alias("seniors")
+    lengths = _with_defaults(requests).agg(seniors, *named(list_lengths(F.col("top_n")))).first().asDict()
     players = with_direction(placed, AXES)
-    probes = (
-        resolved.select("request_id", "stat_id", "top_n", "include_seniors")
-        .fillna({"top_n": DEFAULT_NEIGHBOURS, "include_seniors": False})
-        .where("top_n > 0")
-        .join(players.select("stat_id", *DIRECTION), "stat_id")
+    among = {False: players.where(is_young())} | ({True: players} if lengths.pop("seniors") else {})
+    built = side_by_side(placed.sparkSession, *(partial(NeighbourIndex, rows, **lengths) for rows in among.values()))
+    return dict(zip(among, built, strict=True))
+
+
+def _neighbours(probes: DataFrame, indexes: dict[bool, NeighbourIndex]) -> DataFrame:
+    seniors = F.col("include_seniors")
+    searches = (partial(index.search, probes.where(seniors == included)) for included, index in indexes.items())
+    return union_of(side_by_side(probes.sparkSession, *searches))
+
+
+def answer(resolved: DataFrame, placed: DataFrame, indexes: dict[bool, NeighbourIndex]) -> DataFrame:
+    """For each resolved request, the rows closest in style to its player; young ones unless it asks for all."""
+    probes = materialize(
+        _with_defaults(resolved.select("request_id", "stat_id", "top_n", "include_seniors"))
+        .join(with_direction(placed, AXES).select("stat_id", *DIRECTION), "stat_id")
         .withColumnsRenamed({"request_id": "probe_id", "stat_id": "own_id", "top_n": "wanted"})
     )
-    described = _neighbours(probes, players).join(placed.select("stat_id", *NEIGHBOUR_DETAILS), "stat_id")
+    described = _neighbours(probes, indexes).join(placed.select("stat_id", *NEIGHBOUR_DETAILS), "stat_id")
     return described.select(
         F.col("probe_id").alias("request_id"),
         "neighbour_rank",

@@ -24,6 +24,7 @@ from touchline.operators.style_space import (
 from touchline.plans.season import Season
 from touchline.reporting import Tally, count_each, log, report, report_examples
 from touchline.schemas import TABLES, ddl
+from touchline.session import side_by_side
 from touchline.sources.store import Store
 from touchline.sources.text_files import export_csv
 
@@ -184,9 +185,15 @@ def similar_players(
         placed = store.read(COORDINATES_TABLE)
     else:
         placed = _coordinates(Season.at(spark, data_dir), *requests.NEIGHBOUR_DETAILS)
-    resolved = materialize(requests.resolve(asked, placed))
-    _report_doubtful(resolved, Store.for_output(spark, out_dir))
-    return requests.answer(resolved, placed)
+    resolved, indexes = side_by_side(
+        spark, lambda: materialize(requests.resolve(asked, placed)), lambda: requests.style_indexes(asked, placed)
+    )
+    answers, _ = side_by_side(
+        spark,
+        lambda: requests.answer(resolved, placed, indexes),
+        lambda: _report_doubtful(resolved, Store.for_output(spark, out_dir)),
+    )
+    return answers
 
 
 def _look_alikes(of: DataFrame, among: DataFrame, count: int, exact: bool) -> DataFrame:
