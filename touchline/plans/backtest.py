@@ -11,6 +11,7 @@ from touchline.plans.ingest import PRIOR_SEASON_EXPORT
 from touchline.plans.season import Season
 from touchline.reporting import log, report
 from touchline.schemas import TABLES, ddl
+from touchline.session import side_by_side
 from touchline.sources.season_file import read_prior_season
 from touchline.sources.store import Store
 from touchline.sources.text_files import export_csv
@@ -69,10 +70,14 @@ def season_backtest(
         export_csv(target, PRIOR_SEASON_EXPORT, merge_families(season.table("stat_families")))
         prior_season_file = target.path(PRIOR_SEASON_EXPORT)
     linked = materialize(season_links_of(season, read_prior_season(spark, prior_season_file)))
-    panel_rows = export_csv(target, "backtest_panel", backtest.build_panel(linked))
+    panel_rows, summary = side_by_side(
+        spark,
+        lambda: export_csv(target, "backtest_panel", backtest.build_panel(linked)),
+        lambda: backtest.backtest_summary(linked),
+    )
     if panel_rows < backtest.SMALL_SAMPLE:
         log.warning("Only %d players were found in both seasons, too few to conclude anything.", panel_rows)
-    return backtest.backtest_summary(linked)
+    return summary
 
 
 def mean_reversion_check(spark: SparkSession, data_dir: str) -> DataFrame:
