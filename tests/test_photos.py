@@ -155,6 +155,25 @@ def test_a_folder_stands_in_for_the_listing_whatever_its_names_and_sizes(spark,
     assert_same_rows(from_folder, rows_of(profiles.missing_photos(spark, data_dir)))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_audit_finds_the_player_of_a_misnamed_file(spark, store_of, tmp_path):
+    names = ["Łuvo Meïk", "Luvo Meik", "Kavo Ten", "Kavo Ten", "Dres Bolal, Jr.", None]
+    data_dir = store_of(dim_player=[{"player_id": number, "player_name": name} for number, name in enumerate(names)])
+    expected = [
+        ("Luvo_Meik.png", 3, "in_use", "Luvo_Meik.png"),
+        ("luvo meik.JPG", 3, "misnamed", "Łuvo_Meïk.png"),
+        ("Kavo_Ten.png", 3, "in_use", "Kavo_Ten.png"),
+        ("Kavo_Ten.jpg", 3, "spare", "Kavo_Ten.png"),
+        ("Dres_Bolal,_Jr..png", 0, "empty", "Dres_Bolal,_Jr..png"),
+        ("Drés_Bolal,_Jr..png", 3, "misnamed", "Dres_Bolal,_Jr..png"),
+        ("notes", 3, "unclaimed", None),
+    ]
+    for name, size, *_ in expected:
+        (tmp_path / name).write_bytes(b"x" * size)
+    found = profiles.audit_photo_files(spark, data_dir, photo_folder=str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def bulk_listing(folder) -> list[tuple[str, int, int]]:
     listed = fs.LocalFileSystem().get_file_info(fs.FileSelector(str(folder)))
     return sorted((file.base_name, file.size, file.mtime_ns // 1_000_000) for file in listed if file.is_file)

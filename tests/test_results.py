@@ -23,6 +23,7 @@ JUDGED_BY_THEIR_LAWS = {
     "run_sql",
     "similar_players_approx",
     "style_clusters",
+    "style_silhouettes",
     "superseded_versions",
 }
 
@@ -97,6 +98,7 @@ def test_summary_of_an_empty_season_keeps_its_rows(spark, empty_dir, job):
 @pytest.mark.parametrize(
     "job",
     [
+        "audit_photo_files",
         "browse_cards",
         "bucket_season",
         "cluster_stability",
@@ -109,6 +111,7 @@ def test_summary_of_an_empty_season_keeps_its_rows(spark, empty_dir, job):
         "similar_players_all",
         "stream_leaderboard",
         "style_clusters",
+        "style_silhouettes",
     ],
 )
 def test_empty_season_gives_no_rows(spark, empty_dir, job):

@@ -14,6 +14,7 @@ from touchline.operators import kmeans, point_cloud
 from touchline.operators.frames import local_frame
 from touchline.operators.neighbours import DIRECTION, NeighbourIndex, nearest, with_direction
 from touchline.operators.point_cloud import PointCloud
+from touchline.operators.silhouettes import with_silhouettes
 from touchline.operators.styles import ROLE_GROUPS
 from touchline.plans import ingest_sql, study, styles
 from touchline.sources.store import Store
@@ -159,6 +160,30 @@ def test_summary_and_stability_describe_the_same_clusters(spark, odd_dir):
     assert 0.4 < np.mean([row["stability"] for row in stability.values()]) < 1
 
 
+def test_silhouettes_equal_those_from_all_pairs(spark, larger_dir):
+    found = by(styles.style_silhouettes(spark, larger_dir), "stat_id")
+    clusters = by(styles.style_clusters(spark, larger_dir).where("cluster_no IS NOT NULL"), "stat_id")
+    assert found.keys() == clusters.keys() != set()
+    for rows in dense_styles.role_groups(larger_dir).values():
+        z, labels = dense_styles.z_scores(rows), np.array([clusters[row["stat_id"]]["cluster_label"] for row in rows])
+        for row, label, distances in zip(rows, labels, ((z[:, None] - z) ** 2).sum(axis=2), strict=True):
+            own = distances[labels == label]
+            beyond, following = min((distances[labels == other].mean(), other) for other in set(labels) - {label})
+            within = own.sum() / (len(own) - 1) if len(own) > 1 else beyond
+            expected = [label, following, pytest.approx((beyond - within) / max(within, beyond))]
+            assert [found[row["stat_id"]][name] for name in ("cluster_label", "next_label", "silhouette")] == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_silhouettes_of_a_lone_row_of_copies_and_of_a_single_cluster(spark):
+    points = [("a", 1, 0.0), ("a", 1, 0.0), ("a", 2, 5.0), ("b", 1, 1.0), ("b", 1, 1.0), ("b", 2, 1.0), ("c", 1, 3.0)]
+    rows = [(index, *point) for index, point in enumerate(points)]
+    frame = local_frame(spark, rows, "id INT, kind STRING, cluster INT, x DOUBLE")
+    found = with_silhouettes(frame, "kind", "cluster", ["x"], "id").orderBy("id").collect()
+    assert [row.silhouette for row in found] == [1, 1, 0, 0, 0, 0, None]
+    assert [row.next_cluster for row in found] == [2, 2, 1, 2, 2, 1, None]
+
+
 def test_neighbours_are_exact_among_copies_zero_vectors_and_a_dense_clump(spark):
     chance = np.random.default_rng(1)
     clump = np.array([1.0, 2.0, 3.0]) + chance.normal(0, 1e-2, (300, 3))

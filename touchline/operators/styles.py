@@ -10,6 +10,7 @@ from touchline.functions.populations import is_regular, is_young
 from touchline.operators.frames import materialize
 from touchline.operators.kmeans import CLUSTERS, Fit, assign, fit_kmeans
 from touchline.operators.ranking import top_per_group
+from touchline.operators.silhouettes import with_silhouettes
 from touchline.operators.style_space import FEATURES, Z_SCORES, fit_spaces, is_complete, place_by_group
 
 
@@ -77,6 +78,20 @@ def describe_styles(clusters: DataFrame) -> DataFrame:
     return figures.join(first.groupBy(*cluster).agg(F.array_join(names, ", ").alias("first_names")), cluster, "left")
 
 
+def style_fit(placed: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each clustered row with its style, the ``next_label`` that it comes closest to, and its ``silhouette``."""
+    clustered = _clustered(placed.where("role_group IS NOT NULL"), [Fit(seed)])
+    return with_silhouettes(clustered, "role_group", "cluster_no", Z_SCORES, "stat_id").select(
+        "stat_id",
+        "player_name",
+        "role_group",
+        "cluster_no",
+        _label(F.col("cluster_no")).alias("cluster_label"),
+        _label(F.col("next_cluster")).alias("next_label"),
+        "silhouette",
+    )
+
+
 def style_stability(placed: DataFrame, seed: int = DEFAULT_SEED, reseeds: int = 5, resamples: int = 5) -> DataFrame:
     """For each clustered row, how often it keeps its style when the clusters are fitted again.
 

@@ -5,15 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import pages, photos, profiles
 from touchline.operators.cleaning import ensure_columns
 from touchline.operators.frames import materialize, materialize_measured
+from touchline.operators.photo_audit import audit_files
 from touchline.plans.season import Season
 from touchline.reporting import count_each, report
 from touchline.session import side_by_side
-from touchline.sources.photo_folder import saving_photos
+from touchline.sources.photo_folder import list_photo_folder, saving_photos
 from touchline.sources.store import Store
 from touchline.sources.text_files import export_csv
 
 __all__ = [
     "attach_profiles",
+    "audit_photo_files",
     "best_search_name",
     "cut_out_photos",
     "diagnose_missing_photos",
@@ -106,6 +108,16 @@ def missing_photos(spark: SparkSession, data_dir: str, *, photo_folder: str | No
     return photos.without_photo(season.metrics, season.table("photo_files"))
 
 
+def audit_photo_files(spark: SparkSession, data_dir: str, *, photo_folder: str | None = None) -> DataFrame:
+    """Tell the photos in use from those that are empty, misnamed, spare or of no player. No file is changed.
+
+    The files are those of the stored listing, or of a mounted ``photo_folder`` if one is named.
+    """
+    season = Season.at(spark, data_dir)
+    files = list_photo_folder(spark, photo_folder) if photo_folder else season.table("photo_files")
+    return audit_files(files, season.players)
+
+
 def diagnose_missing_photos(spark: SparkSession, data_dir: str, *, photo_folder: str | None = None) -> DataFrame:
     """Say, for each young regular without a photo, at which step the search for their profile failed."""
     missing = missing_photos(spark, data_dir, photo_folder=photo_folder)

@@ -42,6 +42,7 @@ __all__ = [
     "style_components",
     "style_features",
     "style_loadings",
+    "style_silhouettes",
 ]
 
 COORDINATES_TABLE = "style_components"
@@ -145,6 +146,11 @@ def cluster_stability(
     return styles.style_stability(_role_groups(spark, data_dir), seed, reseeds, resamples)
 
 
+def style_silhouettes(spark: SparkSession, data_dir: str, *, seed: int = styles.DEFAULT_SEED) -> DataFrame:
+    """Say how typical each young player is of their style: near 1 a pure case, near 0 halfway to the next style."""
+    return styles.style_fit(_role_groups(spark, data_dir), seed)
+
+
 def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve the name in each scout's request to one row of the style space, flagging unknown and ambiguous names."""
     resolved = requests.resolve(Store(spark, data_dir).read("scout_requests"), _population(spark, data_dir))
