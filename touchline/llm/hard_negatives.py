@@ -20,7 +20,7 @@ from touchline.errors import ConfigurationError
 from touchline.functions.expressions import constant, record, sum_or_zero
 from touchline.llm.batches import groups_of, map_batches, rebatched
 from touchline.llm.shared_lists import Search, Vectors, cluster_anchors
-from touchline.operators.frames import collect_at_most, computed_once, materialize, materialize_measured, union_of
+from touchline.operators.frames import collect_at_most, materialize, materialize_measured, union_of
 from touchline.operators.joins import every_part, one_part
 from touchline.operators.ranking import first_per_key, top_per_group
 
@@ -122,10 +122,10 @@ def _clustered(anchors: pa.Table) -> pa.Table:
 
 def _on_grid(rows: DataFrame, scale: int) -> DataFrame:
     """The rows that take part, once for each id. If two squared lengths fit in 64 bits, so does the inner product."""
-    scaled = rows.withColumn("vector", F.transform("vector", lambda x: x.cast("DOUBLE") * scale))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    usable = computed_once(scaled.dropna(subset=["id", "label"]), "vector").where(squared_length < float(_HIGHEST))
-    whole = usable.withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
+    vector, factor = F.col("vector").cast("ARRAY<DOUBLE>"), float(scale)
+    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x * factor) + 1, 2))
+    usable = rows.dropna(subset=["id", "label"]).where(squared_length < float(_HIGHEST))
+    whole = usable.withColumn("vector", F.transform(vector, lambda x: F.floor(x * factor)))
     return first_per_key(whole, ["id"], "label", "vector", ~F.col("is_anchor"))
 
 
