@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.made_up import ODD_TEXTS, overlapping_texts, prose, table_rows, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
-from touchline.llm import excerpts, queries, queries_sql, suffix_arrays, suffix_dedup
+from touchline.llm import excerpts, queries, queries_sql, suffix_arrays, suffix_dedup, suffix_index
 from touchline.llm.substring_dedup import remove_repeated_words
 from touchline.llm.suffix_dedup import remove_repeated_bytes
 from touchline.llm.suffix_index import SuffixIndex
@@ -153,6 +153,21 @@ def test_a_stored_index_gives_batch_by_batch_what_one_run_gives(spark, frame_of,
     assert store.read("suffix_level_2").agg(F.sum(F.length("starts"))).first()[0] == 8 * len(distinct)
 
 
+def test_a_stored_index_splits_its_shards_as_it_grows(spark, frame_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(suffix_index, "SHARD_BYTES", 40_000)
+    texts = [prose(seed, 150) for seed in range(40)]
+    rows = list(enumerate([*texts[:4], *texts[2:20], *(text[37:] for text in texts[::3]), *texts[20:]]))
+    store, found, shards = Store(spark, str(tmp_path)), [], []
+    for batch in (rows[:4], rows[4:22], rows[22:]):
+        found += rows_of(SuffixIndex(store, shards=1).add(frame_of(batch)))
+        shards.append(store.read("suffix_index").first().shards)
+    assert_same_rows(found, bytes_by_brute_force(rows))
+    assert shards[0] < shards[1] < shards[2]
+    for level in (0, 1):
+        cells = store.read(f"suffix_level_{level}").select(F.length("text") + F.length("starts")).collect()
+        assert max(size for (size,) in cells) < 2 * suffix_index.SHARD_BYTES
+
+
 def test_the_word_query_equals_its_sql(spark, larger_dir):
     assert_same_rows(queries.repeated_words(spark, larger_dir), table_rows(larger_dir, queries_sql.REPEATED_WORDS))
 

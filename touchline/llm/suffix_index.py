@@ -1,57 +1,110 @@
 """The family of suffix arrays kept between runs, for a corpus that arrives in batches.
 
 Each level is a table with one suffix array per shard. Adding a batch reads every level, but writes only the one into
-which the batch and the lowest levels merge.
+which the batch and the lowest levels merge. The number of shards doubles as the index grows. A level that was written
+for fewer is cut up as it is read, which keeps the order of its suffixes and needs no sorting.
 """
 
+from collections.abc import Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from touchline.llm.batches import rebatched
+from touchline.functions.expressions import added, sum_or_zero
+from touchline.llm.arrays import Ragged, offsets_of, owners
+from touchline.llm.batches import map_batches, rebatched
 from touchline.llm.excerpts import SPANS, Corpus, Winnowing
 from touchline.llm.suffix_arrays import Levels, SuffixArray
 from touchline.llm.suffix_dedup import BATCH_EXCERPTS, add_every_suffix, kept_bytes
 from touchline.llm.units import Bytes
-from touchline.operators.frames import local_frame, materialize, union_of
+from touchline.operators.frames import local_frame, materialize_measured, union_of
 from touchline.sources.store import Store
 
+# The mean size of a shard over all levels, beyond which the shards double.
+SHARD_BYTES = 8 << 20
+
 _STATE_TABLE, _LEVEL_TABLE = "suffix_index", "suffix_level_{}"
-_STATE = "batches BIGINT, shards INT, min_bytes INT, anchor_bytes INT, hot_anchors ARRAY<BIGINT>"
-_LEVEL = "shard BIGINT, level INT, text BINARY, starts BINARY"
+_STATE = "level_bytes ARRAY<BIGINT>, shards INT, min_bytes INT, anchor_bytes INT, hot_anchors ARRAY<BIGINT>"
+_CELLS = ("text", "starts", "routes", "lengths")
+_LEVEL = f"shard BIGINT, level INT, {' BINARY, '.join(_CELLS)} BINARY"
+
+
+class _Shard(NamedTuple):
+    """A suffix array over excerpts that lie end to end, with the route and the length of each."""
+
+    array: SuffixArray
+    routes: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of_row(cls, row: dict, depth: int) -> "_Shard":
+        starts, routes, lengths = (np.frombuffer(row[cell], np.int64) for cell in _CELLS[1:])
+        return cls(SuffixArray(np.frombuffer(row["text"], np.uint8), starts, depth), routes, lengths)
+
+    def to_row(self, shard: int, level: int) -> dict:
+        numbers = (values.astype(np.int64) for values in (self.array.starts, self.routes, self.lengths))
+        cells = {cell: [values.tobytes()] for cell, values in zip(_CELLS, (self.array.text, *numbers), strict=True)}
+        return {"shard": [shard], "level": [level], **cells}
+
+    def merged(self, newer: "_Shard") -> "_Shard":
+        routes, lengths = np.append(self.routes, newer.routes), np.append(self.lengths, newer.lengths)
+        return _Shard(self.array.merged(newer.array), routes, lengths)
+
+    def dealt(self, shards: int) -> Iterator[tuple[int, "_Shard"]]:
+        """Its part of each of ``shards``, without the excerpts in which no suffix starts because all were repeats."""
+        texts, starts = Ragged(self.array.text, offsets_of(self.lengths)), self.array.starts
+        excerpts = owners(texts.offsets)[starts]
+        targets = self.routes[excerpts] % shards
+        numbers, counts = np.unique(targets, return_counts=True)
+        for shard, suffixes in zip(numbers.tolist(), np.split(np.argsort(targets, kind="stable"), counts.cumsum())):
+            used, renumbered = np.unique(excerpts[suffixes], return_inverse=True)
+            kept = texts.take(used)
+            moved = starts[suffixes] + (kept.offsets[:-1] - texts.offsets[used])[renumbered]
+            yield shard, _Shard(SuffixArray(kept.values, moved, self.array.depth), self.routes[used], kept.lengths)
+
+
+def _resharded(stored: DataFrame, depth: int, shards: int) -> DataFrame:
+    def cut_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            yield from (part.to_row(shard, row["level"]) for shard, part in _Shard.of_row(row, depth).dealt(shards))
+
+    return map_batches(stored, cut_up, _LEVEL)
 
 
-def _add_to_shard(depth: int, new_level: int, schema: pa.Schema, excerpts: pa.Table, stored: pa.Table) -> pa.Table:
+def _add_to_shard(
+    depth: int, shards: int, new_level: int, schema: pa.Schema, excerpts: pa.Table, stored: pa.Table
+) -> pa.Table:
     """The repeated spans of a shard's new excerpts, and one more row with its array for ``new_level``."""
-    arrays = {
-        row["level"]: SuffixArray(np.frombuffer(row["text"], np.uint8), np.frombuffer(row["starts"], np.int64), depth)
-        for row in stored.to_pylist()
-    }
-    levels = Levels(depth, older=list(arrays.values()))
-    in_order = excerpts.sort_by([(column, "ascending") for column in ("id", "digest", "start")]).to_batches()
-    spans = [pa.table(add_every_suffix(levels, batch)) for batch in rebatched(in_order, BATCH_EXCERPTS)]
-    carried = [*(array for level, array in arrays.items() if level < new_level), *levels.arrays.values()]
+    older = {row["level"]: _Shard.of_row(row, depth) for row in stored.to_pylist()}
+    levels = Levels(depth, older=[part.array for part in older.values()])
+    in_order = excerpts.sort_by([(column, "ascending") for column in ("id", "digest", "start")])
+    rows = [add_every_suffix(levels, batch) for batch in rebatched(in_order.to_batches(), BATCH_EXCERPTS)]
+    carried = [part for level, part in older.items() if level < new_level]
+    if levels.arrays:
+        # The highest level has the earliest excerpts.
+        whole = reduce(SuffixArray.merged, (levels.arrays[level] for level in sorted(levels.arrays, reverse=True)))
+        carried.append(_Shard(whole, np.asarray(in_order["route"]), np.asarray(pc.binary_length(in_order["text"]))))
     if carried:
-        merged, shard = reduce(SuffixArray.merged, carried), (excerpts if len(excerpts) else stored)["shard"][:1]
-        content = {"text": [merged.text.tobytes()], "starts": [merged.starts.tobytes()]}
-        spans.append(pa.table({"shard": shard, "level": [new_level], **content}))
-    return pa.concat_tables([schema.empty_table(), *spans], promote_options="permissive").cast(schema)
+        rows += [part.to_row(shard, new_level) for shard, part in reduce(_Shard.merged, carried).dealt(shards)]
+    return pa.concat_tables([schema.empty_table(), *map(pa.table, rows)], promote_options="permissive").cast(schema)
 
 
 class SuffixIndex:
     """Every string of ``min_bytes`` in the batches so far, stored in ``store``.
 
-    The first batch fixes the settings, and which anchors are hot. A task holds one shard of every level, about twelve
-    bytes for each byte of distinct text, so choose ``shards`` for the size that the corpus will reach.
+    The first batch fixes the settings, and which anchors are hot: the strings of any other anchor stay together. A task
+    holds one shard of every level at a time. There are ``shards`` at first, and more as ``SHARD_BYTES`` demands.
     """
 
-    def __init__(self, store: Store, shards: int, *, min_bytes: int = 100, anchor_bytes: int = 24):
-        self._store, self._initial_state = store, (0, shards, min_bytes, anchor_bytes, None)
+    def __init__(self, store: Store, shards: int = 8, *, min_bytes: int = 100, anchor_bytes: int = 24):
+        self._store, self._initial_state = store, ([], shards, min_bytes, anchor_bytes, None)
 
     def add(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Index a batch, and return what ``remove_repeated_bytes`` would for it if all earlier batches came first.
@@ -60,22 +113,30 @@ class SuffixIndex:
         """
         store, spark = self._store, self._store.spark
         state = store.read(_STATE_TABLE).first() if store.has(_STATE_TABLE) else self._initial_state
-        batches, shards, min_bytes, anchor_bytes, hot_anchors = state
+        level_bytes, shards, min_bytes, anchor_bytes, hot_anchors = state
         corpus = Corpus(docs, Winnowing(Bytes, min_bytes, anchor_bytes, within_document=True), id_col, text_col)
         if hot_anchors is None:
             hot_anchors = corpus.hot_anchors(*corpus.seeds())
-        excerpts = materialize(corpus.excerpts(None, hot_anchors))
+        with_suffixes = F.length("text") + 8 * (F.length("text") - min_bytes + 1)
+        excerpts, batch = materialize_measured(corpus.excerpts(None, hot_anchors), size=sum_or_zero(with_suffixes))
+        while sum(filter(None, level_bytes)) + batch["size"] > shards * SHARD_BYTES:
+            shards *= 2
 
-        # The levels in use are the set bits of the batch count, and a new batch carries up to its lowest clear bit.
-        in_use = [level for level in range(batches.bit_length()) if batches >> level & 1]
-        new_level = (~batches & batches + 1).bit_length() - 1
+        # As in a binary counter, a batch carries the lowest levels up to the first that is vacant.
+        in_use = [level for level, size in enumerate(level_bytes) if size is not None]
+        new_level = [*level_bytes, None].index(None)
         stored = union_of([local_frame(spark, [], _LEVEL), *(store.read(_LEVEL_TABLE.format(n)) for n in in_use)])
+        stored = _resharded(stored, min_bytes, shards)
         routed = excerpts.where("text IS NOT NULL").withColumn("shard", F.pmod("route", F.lit(shards)))
         schema = StructType.fromDDL(f"{SPANS}, {_LEVEL}")
-        add = partial(_add_to_shard, min_bytes, new_level, to_arrow_schema(schema))
-        outcome = materialize(routed.groupBy("shard").cogroup(stored.groupBy("shard")).applyInArrow(add, schema))
+        add = partial(_add_to_shard, min_bytes, shards, new_level, to_arrow_schema(schema))
+        outcome, written = materialize_measured(
+            routed.groupBy("shard").cogroup(stored.groupBy("shard")).applyInArrow(add, schema),
+            size=sum_or_zero(added([F.length(cell) for cell in _CELLS])),
+        )
 
-        state = local_frame(spark, [(batches + 1, shards, min_bytes, anchor_bytes, hot_anchors)], _STATE)
+        level_bytes = [*[None] * new_level, written["size"], *level_bytes[new_level + 1 :]]
+        state = local_frame(spark, [(level_bytes, shards, min_bytes, anchor_bytes, hot_anchors)], _STATE)
         level = outcome.where("level IS NOT NULL").select(*stored.columns)
         store.replace_together({_LEVEL_TABLE.format(new_level): level, _STATE_TABLE: state})
         spans = outcome.unionByName(excerpts, allowMissingColumns=True).where("text IS NULL")
