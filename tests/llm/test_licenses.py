@@ -62,7 +62,7 @@ def an_instance(markup: str, chance: random.Random) -> str:
 
 def stated(texts: list[str], templates=TEMPLATES) -> list[list[str]]:
     found = Scanner(templates).scan(pa.array(texts))["license_matches"].to_pylist()
-    return [sorted({match["label"] for match in matches if not match["is_nested"]}) for matches in found]
+    return [sorted({one["label"] for one in of_text if not one["is_nested"] | one["is_denied"]}) for of_text in found]
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -84,6 +84,24 @@ def test_the_automaton_accepts_what_the_regular_expression_does(seed, monkeypatc
     assert set(map(tuple, found[:3].T.tolist())) == expected != set()
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_match_begins_after_its_context(seed):
+    chance = random.Random(seed)
+    templates = [(random_template(chance), random_template(chance)) for _ in range(30)]
+    text = chance.choices("abc", k=60)
+    automaton = TokenAutomaton([f"a {context} ^ {wording} b" for (context, _), (wording, _) in templates])
+    spaced = "".join(f"{word} " for word in text)
+    expected = {
+        (number, first, end)
+        for number, ((_, before), (_, after)) in enumerate(templates)
+        for first in range(len(text))
+        if re.search(f"a {before}$", spaced[: 2 * first])
+        for end in range(first, len(text) + 1)
+        if re.fullmatch(f"{after}b ", spaced[2 * first : 2 * end])
+    }
+    assert set(map(tuple, automaton.matches(words_of(pa.array([spaced])))[:3].T.tolist())) == expected != set()
+
+
 def test_every_template_finds_its_own_instances():
     chance = random.Random(1)
     texts = [f"{prose(1, 5)} {an_instance(template.markup, chance)} {prose(2, 5)}" for template in TEMPLATES * 4]
@@ -108,6 +126,45 @@ def test_the_longest_statement_decides():
     assert stated(list(cases)) == list(cases.values())
 
 
+def test_every_licence_of_an_spdx_expression_is_found():
+    cases = {
+        "SPDX-License-Identifier: MIT AND (Apache-2.0 OR GPL-3.0-only)": ["apache-2", "gpl-3", "mit"],
+        "SPDX-License-Identifier: GPL-2.0-or-later WITH Zuvo-note OR LGPL-2.1 OR Zlib": ["gpl-2", "lgpl-2.1", "zlib"],
+        "SPDX-License-Identifier: ISC\nWritten at MIT.": ["isc"],
+        "Zuvo or MIT": [],
+    }
+    assert stated(list(cases)) == list(cases.values())
+
+
+def test_a_denied_licence_is_not_stated():
+    cases = {
+        "This file is not licensed under the MIT license.": [],
+        "No longer available under the terms of the GNU GPL v3; now released under the MIT licence.": ["mit"],
+        "It has not been released into the public domain. All rights reserved.": ["all-rights-reserved"],
+        "This text ends in not covered by the": [],
+        "GNU GPL": ["gpl"],
+    }
+    assert stated(list(cases)) == list(cases.values())
+
+
+def test_the_strictest_terms_count_and_every_label_has_some(frame_of):
+    cases = {
+        None: "unstated",
+        "All rights reserved.": "reserved",
+        "All rights reserved. Released under the MIT license.": "permissive",
+        "SPDX-License-Identifier: CC0-1.0 AND MPL-2.0": "share-alike",
+        "GNU GPL; pictures CC BY-NC-ND 4.0": "non-commercial",
+        "Not published under CC BY-NC, but under CC0": "public-domain",
+        "under the MIT license and the Zuvo terms": "unknown",
+    }
+    instances = [an_instance(template.markup, random.Random(1)) for template in TEMPLATES]
+    docs = frame_of(list(enumerate([*cases, *instances])))
+    scanned = find_licenses(docs, [*TEMPLATES, Template("zuvo", "name", "Zuvo terms")])
+    terms = dict(scanned.select("text", "license_terms").collect())
+    assert {text: terms[text] for text in cases} == cases
+    assert not {terms[text] for text in instances} & {"unknown", "unstated"}
+
+
 def test_a_template_of_the_spdx_list_can_be_used():
     markup = """<<beginOptional>>Zuvo Licence<<endOptional>> <<var;name="copyright";original="(c) <year>";match=".+">>
         Use this <<var;name="thing";original="work";match="work|source code">> [freely] <but> kindly."""
@@ -116,7 +173,7 @@ def test_a_template_of_the_spdx_list_can_be_used():
     assert found == [["zuvo"], ["zuvo"], []]
 
 
-@pytest.mark.parametrize("markup", ["a [b", "a } b", "a <b", "[a] <b>", "{a|}", ""])
+@pytest.mark.parametrize("markup", ["a [b", "a } b", "a <b", "[a] <b>", "{a|}", "", "a ^", "[a ^ b] c"])
 def test_a_faulty_template_is_refused(markup):
     with pytest.raises(ConfigurationError):
         TokenAutomaton([markup])

@@ -27,7 +27,7 @@ class Template(NamedTuple):
             return f"{{{wordings[1]}}}" if wordings else "<variable>"
 
         parts = _SPDX_TAG.split(template)
-        texts = [re.sub(r"[][{}|<>]", " ", text) for text in parts[::3]]
+        texts = [re.sub(r"[][{}|<>^]", " ", text) for text in parts[::3]]
         regions = [*map(region, parts[1::3], parts[2::3]), ""]
         return cls(label, "text", " ".join(map("".join, zip(texts, regions, strict=True))))
 
@@ -59,6 +59,8 @@ following conditions are met: <bullet:1> Redistributions of source code must ret
 list of conditions and the following disclaimer. <bullet:1> Redistributions in binary form must reproduce the above
 copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
 provided with the distribution."""
+_BSD_ADVERTISING = """<bullet:1> All advertising materials mentioning features or use of this software must display the
+following {acknowledgement|acknowledgment}: This product includes software developed by <holder>"""
 _BSD_ENDORSEMENT = """<bullet:1> {Neither the {name|names} of <holder> nor the names of {its|their} contributors may
 | The {name|names} of <holder> may not} be used to endorse or promote products derived from this software without
 specific prior written permission."""
@@ -79,6 +81,16 @@ INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS
 ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
 THIS SOFTWARE."""
 
+_ZLIB = """[zlib License] [Copyright <holder>]
+This software is provided 'as-is', without any express or implied warranty. In no event will <holder> be held liable for
+any damages arising from the use of this software. Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:
+<bullet:1> The origin of this software must not be misrepresented; you must not claim that you wrote the original
+software. If you use this software in a product, an {acknowledgment|acknowledgement} in the product documentation would
+be appreciated but is not required. <bullet:1> Altered source versions must be plainly marked as such, and must not be
+misrepresented as being the original software. <bullet:1> This notice may not be removed or altered from any source
+distribution."""
+
 # The notices that the long licences ask to be put at the head of a work.
 _APACHE_NOTICE = """[Copyright <holder>] [All rights reserved.]
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this {file|work|software} except in
@@ -105,19 +117,36 @@ _TAGS = {
     "apache-2": "Apache-2.0",
     "bsd-2-clause": "BSD-2-Clause",
     "bsd-3-clause": "BSD-3-Clause",
+    "bsd-4-clause": "BSD-4-Clause",
     "isc": "ISC",
+    "zlib": "Zlib",
     "mpl-2": "MPL-2.0",
     "cc0": "CC0-1.0",
     "unlicense": "Unlicense",
 }
 
+# What turns the statement that follows it into its opposite.
+DENIAL = """{not|never|no longer} [be|been] {licensed|released|distributed|published|available|covered|placed|dedicated}
+{under|by|in|into|to} [the terms of] [the|a]"""
+
+# What the licences ask of those who reuse a work, from the least to the most, each with a pattern of its labels.
+TERMS = {
+    "public-domain": "public-domain|cc0|unlicense",
+    "permissive": "mit|apache-2|bsd-.*|isc|zlib|cc-by",
+    "share-alike": "[al]?gpl.*|mpl-2|cc-by-sa",
+    "no-derivatives": "cc-by-nd",
+    "non-commercial": "cc-by-nc.*",
+}
+RESERVED = "all-rights-reserved"
+
 
 def _version(number: str) -> str:
     return f"{{version {number}|v {number}|v{number}}}"
 
 
 def _tag(label: str, identifier: str) -> Template:
-    return Template(label, "tag", f"SPDX-License-Identifier: {identifier}")
+    """The identifier at any place of an expression, such as ``MIT AND (Apache-2.0 OR GPL-3.0-only)``."""
+    return Template(label, "tag", f"SPDX-License-Identifier: [<others> {{AND|OR}}] ^ {identifier}")
 
 
 def _gnu(short: str, kind: str, *versions: str) -> list[Template]:
@@ -147,13 +176,15 @@ TEMPLATES = (
     Template("mit", "text", _MIT),
     Template("bsd-2-clause", "text", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"),
     Template("bsd-3-clause", "text", f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+    Template("bsd-4-clause", "text", f"{_BSD_CONDITIONS} {_BSD_ADVERTISING} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     Template("isc", "text", _ISC),
+    Template("zlib", "text", _ZLIB),
     Template("apache-2", "notice", _APACHE_NOTICE),
     Template("mpl-2", "notice", _MOZILLA_NOTICE),
     Template("unlicense", "notice", _UNLICENSE_NOTICE),
     Template("public-domain", "notice", "{released|dedicated|placed} {in|into|to} the public domain"),
     Template(
-        "all-rights-reserved",
+        RESERVED,
         "notice",
         "{All rights reserved|Tous droits réservés|Alle Rechte vorbehalten|Todos los derechos reservados}",
     ),

@@ -12,15 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.expressions import first_label
 from touchline.llm.batches import per_text, with_fields
-from touchline.llm.license_templates import TEMPLATES, Template
+from touchline.llm.license_templates import DENIAL, RESERVED, TEMPLATES, TERMS, Template
 from touchline.llm.token_automata import TokenAutomaton, words_of
 
 # The doubt about a statement halves with every so many words of its wording.
 HALVING_WORDS = 4
 
 _MATCHES = """license_matches ARRAY<STRUCT<
-    label: STRING, form: STRING, first_word: INT, start: INT, end: INT, wording: INT, is_nested: BOOLEAN>>"""
+    label: STRING, form: STRING, first_word: INT, start: INT, end: INT, wording: INT,
+    is_nested: BOOLEAN, is_denied: BOOLEAN>>"""
 
 
 def _covered(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray, wording: np.ndarray) -> np.ndarray:
@@ -37,11 +39,17 @@ def _inside_longer(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return _covered(alike, *spans, alike)[span_of.ravel()]
 
 
+def _denied(starts: np.ndarray, text_starts: np.ndarray, denials: np.ndarray) -> np.ndarray:
+    """Whether each match starts inside or right after a denial of its own text. ``denials`` are in text order."""
+    first, end = np.column_stack([(-1, -1), denials])[:, denials[0].searchsorted(starts)]
+    return (first >= text_starts) & (starts <= end)
+
+
 class Scanner:
     """A catalogue of templates, compiled."""
 
     def __init__(self, templates: Sequence[Template]):
-        self._automaton = TokenAutomaton([template.markup for template in templates])
+        self._automaton = TokenAutomaton([*(template.markup for template in templates), DENIAL])
         self._labels = pa.array([template.label for template in templates], pa.string())
         self._forms = pa.array([template.form for template in templates], pa.string())
 
@@ -50,7 +58,9 @@ class Scanner:
         words = words_of(texts)
         found = self._automaton.matches(words)
         found = found[:, ~_covered(*found)]
-        templates, firsts, ends, wording = found[:, np.lexsort(found[:2])]
+        found = found[:, np.lexsort(found[:2])]
+        is_denial = found[0] == len(self._labels)
+        templates, firsts, ends, wording = found[:, ~is_denial]
         rows = words.offsets.searchsorted(firsts, "right") - 1
         continuations = np.flatnonzero(words.texts.values >> 6 == 0b10)
 
@@ -66,6 +76,7 @@ class Scanner:
             "end": code_points(words.ends[ends - 1]),
             "wording": wording,
             "is_nested": _inside_longer(firsts, ends),
+            "is_denied": _denied(firsts, words.offsets[rows], found[1:3, is_denial]),
         }
         offsets, matches = firsts.searchsorted(words.offsets), pa.record_batch(fields).to_struct_array()
         return {"n_words": np.diff(words.offsets), "license_matches": pa.ListArray.from_arrays(offsets, matches)}
@@ -76,22 +87,37 @@ def labels_of(matches: Column) -> Column:
     return F.array_sort(F.array_distinct(matches["label"]))
 
 
+def strictest_terms(licenses: Column) -> Column:
+    """The most that any of the licences asks, or ``unknown`` beside a label that ``TERMS`` lacks.
+
+    "All rights reserved" often stands beside a licence, and so counts only where none is granted.
+    """
+
+    def has(pattern: str, is_match: bool = True) -> Column:
+        return F.exists(licenses, lambda label: label.rlike(f"^(?:{pattern})$") == is_match)
+
+    unknown = has("|".join([*TERMS.values(), RESERVED]), is_match=False)
+    granted = {terms: has(pattern) for terms, pattern in reversed(TERMS.items())}
+    return first_label({"unknown": unknown, **granted, "reserved": has(RESERVED)}, otherwise="unstated")
+
+
 def find_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, *, text_col: str = "text") -> DataFrame:
-    """Add ``licenses``, ``license_score``, ``n_words`` and the ``license_matches`` that are the evidence.
+    """Add ``licenses``, their strictest ``license_terms``, ``license_score``, ``n_words`` and ``license_matches``.
 
     A match has its template's ``label`` and ``form``, its ``first_word``, its ``start`` and ``end`` in code points (all
     from 0, end exclusive) and the words of ``wording`` that it followed. Matches are in text order, ties in the order
     of the templates. One that lies inside a longer match ``is_nested``: "all rights reserved" at the head of a BSD
-    licence says nothing of its own. ``licenses`` are the labels of the others, and the score, from 0 to 1, grows with
-    the longest wording.
+    licence says nothing of its own. One that follows "not licensed under" or the like ``is_denied``. ``licenses`` are
+    the labels of the others, and the score, from 0 to 1, grows with the longest wording that is not denied.
 
     Texts are scanned whole; a null or empty one has no words and no licence, and scores 0. Every row is kept, repeated
     or not, and no rows give none. Other columns pass through, and any with the names of the results are replaced.
     """
-    matches = F.col("license_matches")
-    return with_fields(docs, per_text(Scanner(templates).scan, f"n_words BIGINT, {_MATCHES}", text_col)).withColumns(
+    affirmed = F.filter("license_matches", lambda match: ~match["is_denied"])
+    scanned = with_fields(docs, per_text(Scanner(templates).scan, f"n_words BIGINT, {_MATCHES}", text_col)).withColumns(
         {
-            "licenses": labels_of(F.filter(matches, lambda match: ~match["is_nested"])),
-            "license_score": 1 - F.pow(0.5, F.zeroifnull(F.array_max(matches["wording"])) / HALVING_WORDS),
+            "licenses": labels_of(F.filter(affirmed, lambda match: ~match["is_nested"])),
+            "license_score": 1 - F.pow(0.5, F.zeroifnull(F.array_max(affirmed["wording"])) / HALVING_WORDS),
         }
     )
+    return scanned.withColumn("license_terms", strictest_terms(F.col("licenses")))

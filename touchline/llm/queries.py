@@ -151,6 +151,7 @@ def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(labels_of(base), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("licenses", base["label"])), ",").alias("labels"),
         F.col("license_score").alias("score"),
+        F.col("license_terms").alias("terms"),
         _listed(F.col("license_matches"), "label", "form", "start", "end").alias("matches"),
     )
 

@@ -6,6 +6,8 @@ The markup has three kinds of regions, which may nest. Everything else is mandat
 - ``{license|licence}`` is replaced by any one of its wordings.
 - ``<holder>`` is replaced by up to ``FREE_WORDS`` words of any kind, and ``<holder:5>`` by up to five.
 
+What stands before a ``^`` outside all regions is context: it must be there, but the match begins after it.
+
 Every word of a template is a state, as in Glushkov's construction, so a step always reads exactly one word.
 """
 
@@ -49,6 +51,7 @@ class _States:
     def __init__(self):
         self.words: list[bytes | None] = []
         self.following: list[set[int]] = []
+        self.context: list[int] = []
 
     def _reading(self, word: bytes | None) -> _Region:
         self.words.append(word)
@@ -69,6 +72,16 @@ class _States:
             rest = self._joined(self._reading(None), rest)._replace(may_be_empty=True)
         return rest
 
+    def template(self, markup: str) -> _Region:
+        """Add the states of a whole template."""
+        context, _, wording = markup.rpartition("^")
+        first_state, before = len(self.words), self.region(iter(_MARKUP.findall(context)))
+        self.context += range(first_state, len(self.words))
+        matched = self.region(iter(_MARKUP.findall(wording)))
+        if matched.may_be_empty:
+            raise ConfigurationError(f"A template needs mandatory wording: {markup!r}")
+        return self._joined(before, matched)
+
     def region(self, symbols: Iterator[str], closer: str = "") -> _Region:
         """Add the states of the wordings up to ``closer``."""
         wordings = [_Region()]
@@ -107,9 +120,7 @@ class TokenAutomaton:
     def __init__(self, templates: Sequence[str]):
         states, openings, accepted = _States(), {}, {}
         for number, markup in enumerate(templates):
-            whole = states.region(iter(_MARKUP.findall(markup)))
-            if whole.may_be_empty:
-                raise ConfigurationError(f"A template needs mandatory wording: {markup!r}")
+            whole = states.template(markup)
             accepted |= {state: number for state in whole.last if states.words[state]}
             for state in states.first_wording(whole.first):
                 openings.setdefault(states.words[state], []).append(state)
@@ -117,6 +128,7 @@ class TokenAutomaton:
         self._vocabulary = pa.array(list(numbers), pa.binary())
         self._reads = np.array([numbers.get(word, _ANY_WORD) for word in states.words], np.int32)
         self._accepts = np.array([accepted.get(state, -1) for state in range(len(states.words))], np.int32)
+        self._is_context = np.isin(np.arange(len(states.words)), states.context)
         self._following = Ragged.of_lists(list(map(sorted, states.following)))
         # The last list is that of all words outside the vocabulary.
         self._openings = Ragged.of_lists([*(openings.get(word, []) for word in numbers), []])
@@ -130,19 +142,22 @@ class TokenAutomaton:
     def _run(self, tokens: np.ndarray, starts: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Advance the attempts from all ``starts`` together. Of two that meet, the one with more wording goes on."""
         states, wording, step = self._openings.take(tokens[starts]), np.zeros(len(starts), np.int64), 0
+        firsts = starts
         while len(starts):
-            starts, wording = np.repeat(starts, states.lengths), np.repeat(wording, states.lengths)
+            starts, firsts, wording = (np.repeat(values, states.lengths) for values in (starts, firsts, wording))
             reads = self._reads[states.values]
             wording += reads != _ANY_WORD
+            firsts += self._is_context[states.values]
             alive = np.flatnonzero((reads == tokens[starts + step]) | (reads == _ANY_WORD))
             if step:
-                alive = alive[np.lexsort((-wording[alive], states.values[alive], starts[alive]))]
-                alive = alive[run_offsets(starts[alive], states.values[alive])[:-1]]
-            starts, wording, reached, step = starts[alive], wording[alive], states.values[alive], step + 1
-            done = self._accepts[reached] >= 0
-            yield np.stack([self._accepts[reached[done]], starts[done], starts[done] + step, wording[done]])
+                alive = alive[np.lexsort((-wording[alive], states.values[alive], firsts[alive], starts[alive]))]
+                alive = alive[run_offsets(starts[alive], firsts[alive], states.values[alive])[:-1]]
+            starts, firsts, wording, reached = (values[alive] for values in (starts, firsts, wording, states.values))
+            done, step = self._accepts[reached] >= 0, step + 1
+            yield np.stack([self._accepts[reached[done]], firsts[done], starts[done] + step, wording[done]])
             in_text = starts + step < offsets[offsets.searchsorted(starts, "right")]
-            starts, wording, states = starts[in_text], wording[in_text], self._following.take(reached[in_text])
+            starts, firsts, wording = starts[in_text], firsts[in_text], wording[in_text]
+            states = self._following.take(reached[in_text])
 
     def matches(self, words: Words) -> np.ndarray:
         """Rows of template, first word, end word and words of wording, for every way in which a template fits."""
