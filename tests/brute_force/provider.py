@@ -38,6 +38,10 @@ def link_name_and_club(data_dir: str) -> list[dict]:
     return links
 
 
+def refresh_provider_links(data_dir: str) -> list[dict]:
+    return link_name_and_club(data_dir)
+
+
 def link_name_and_club_from_75(data_dir: str) -> list[dict]:
     blank = dict.fromkeys(("row_id", "provider_name", "provider_team", "match_score"))
     return [link | blank if link["match_score"] < 75 else link for link in link_name_and_club(data_dir)]

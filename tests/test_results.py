@@ -106,6 +106,7 @@ def test_summary_of_an_empty_season_keeps_its_rows(spark, empty_dir, job):
         "link_name_and_club_approx",
         "player_crosswalk",
         "rebuild_season_scores",
+        "refresh_provider_links",
         "roll_over_season",
         "similar_players",
         "similar_players_all",

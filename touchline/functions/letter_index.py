@@ -29,7 +29,9 @@ SCORE_DECIMALS = 6
 
 # How many pairs of a player and a node, of letter counts and of names a search has looked at.
 EFFORT = ("nodes_bounded", "names_bounded", "names_compared")
-WINNER_SCHEMA = f"name STRING, club STRING, row_id BIGINT, match_score DOUBLE, {' BIGINT, '.join(EFFORT)} BIGINT"
+WINNER_SCHEMA = (
+    f"name STRING, club STRING, row_id BIGINT, last_tie BIGINT, match_score DOUBLE, {' BIGINT, '.join(EFFORT)} BIGINT"
+)
 
 NODE_NAMES = 48
 # Covers single-precision bounds and the rounding of scores, so that no possible winner is cut.
@@ -211,8 +213,8 @@ class _Search:
 def tile_winners(players: pa.Table, candidates: pa.Table, *, known_from: float = 100) -> pa.Table:
     """Each player's best candidate, ties to the lowest ``row_id``, provided that it reaches the player's ``floor``.
 
-    If the floors already stand for all names with a ratio of ``known_from`` or more, those may be passed over. A last
-    row, without a name, has the ``EFFORT`` of the search.
+    ``last_tie`` is the highest id with that score. If the floors already stand for all names with a ratio of
+    ``known_from`` or more, those may be passed over. A last row, without a name, has the ``EFFORT`` of the search.
     """
     if not players.num_rows or not candidates.num_rows:
         return pa.table({})
@@ -221,8 +223,8 @@ def tile_winners(players: pa.Table, candidates: pa.Table, *, known_from: float =
     search = _Search(*(pa.concat_batches(side.to_batches()) for side in (players, candidates)), known_from)
     rows, columns, scores = search.contenders()
     ids = candidates["row_id"].to_numpy()[columns]
-    order = np.lexsort((ids, -scores.round(SCORE_DECIMALS)))
-    won = order[np.unique(rows[order], return_index=True)[1]]
-    winners = players.select(["name", "club"]).take(rows[won])
-    winners = winners.append_column("row_id", [ids[won]]).append_column("match_score", [scores[won]])
+    orders = (np.lexsort((tie_break, -scores.round(SCORE_DECIMALS))) for tie_break in (ids, ~ids))
+    won, last = (order[np.unique(rows[order], return_index=True)[1]] for order in orders)
+    asked = {column: players[column].take(rows[won]) for column in ("name", "club")}
+    winners = pa.table(asked | {"row_id": ids[won], "last_tie": ids[last], "match_score": scores[won]})
     return pa.concat_tables([winners, pa.Table.from_pylist([search.effort])], promote_options="default")

@@ -8,6 +8,7 @@ counts (``letter_index``), in tiles of bounded size. Few names are compared ther
 times provider rows.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -41,20 +42,26 @@ TILES_PER_TASK = 8
 # Fewer probes than this are not worth building a part of the index a second time.
 _LEAST_TILE_PROBES = 128
 
-_PROBE, _CANDIDATE = ("name", "club"), ("match", "match_club", "row_id")
+PROBE, SPELLING = ("name", "club"), ("match", "match_club")
+_CANDIDATE = (*SPELLING, "row_id")
+
+# From probes and candidates to each probe's best ``match_score``, with the lowest ``row_id`` that has it and the
+# highest (``last_tie``).
+Search = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def _best_per_probe(pairs: DataFrame) -> DataFrame:
     """Scores are rounded before they are compared, so that equal ones tie and the lowest ``row_id`` wins."""
-    per_probe = pairs.withColumn("rounded", F.round("match_score", SCORE_DECIMALS)).groupBy(*_PROBE)
+    per_probe = pairs.withColumn("rounded", F.round("match_score", SCORE_DECIMALS)).groupBy(*PROBE)
     best_row = F.min_by("row_id", F.struct(-F.col("rounded"), "row_id"))
-    return per_probe.agg(best_row.alias("row_id"), F.max("rounded").alias("match_score"))
+    last_tie = F.max_by("last_tie", F.struct("rounded", "last_tie"))
+    return per_probe.agg(best_row.alias("row_id"), last_tie.alias("last_tie"), F.max("rounded").alias("match_score"))
 
 
 def _scored(pairs: DataFrame) -> DataFrame:
     names = similarity(Comparison.ratio, "name", "match")
     score = names * NAME_WEIGHT + similarity(Comparison.partial_ratio, "club", "match_club") * CLUB_WEIGHT
-    return pairs.distinct().select(*_PROBE, "row_id", score.alias("match_score"))
+    return pairs.distinct().select(*PROBE, "row_id", F.col("row_id").alias("last_tie"), score.alias("match_score"))
 
 
 def _with_keys(rows: DataFrame, name: str, club: str) -> DataFrame:
@@ -77,14 +84,14 @@ def _with_keys(rows: DataFrame, name: str, club: str) -> DataFrame:
 
 def pairs_sharing_a_key(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     """Each probe beside each candidate that looks related, once per shared key."""
-    keyed_probes, keyed_candidates = _with_keys(probes, *_PROBE), _with_keys(candidates, "match", "match_club")
-    return salted_join(keyed_probes, keyed_candidates, "col", *_PROBE).select(*_PROBE, *_CANDIDATE)
+    keyed_probes, keyed_candidates = _with_keys(probes, *PROBE), _with_keys(candidates, "match", "match_club")
+    return salted_join(keyed_probes, keyed_candidates, "col", *PROBE).select(*PROBE, *_CANDIDATE)
 
 
 def unsettled(best: DataFrame, min_score: float) -> DataFrame:
     """The probes for which a name that is not near could still reach the ``floor``, their best score so far."""
     ceiling = NEAR_NAME * NAME_WEIGHT + F.when(F.isnull("club"), 0).otherwise(100) * CLUB_WEIGHT
-    floors = best.select(*_PROBE, F.greatest("match_score", F.lit(float(min_score))).alias("floor"))
+    floors = best.select(*PROBE, F.greatest("match_score", F.lit(float(min_score))).alias("floor"))
     return floors.where(ceiling > F.col("floor") - 10.0**-SCORE_DECIMALS)
 
 
@@ -100,7 +107,7 @@ def _search_index(probes: DataFrame, index: DataFrame, candidates: int) -> DataF
     count, cores = probes.count(), probes.sparkSession.sparkContext.defaultParallelism
     parts = 1 + candidates // TILE_CANDIDATES
     blocks = max(1 + count // TILE_PROBES, min(cores // parts, count // _LEAST_TILE_PROBES))
-    probes = probes.select("*", one_part(F.lit(blocks), *_PROBE).alias("block"), every_part(F.lit(parts)).alias("part"))
+    probes = probes.select("*", one_part(F.lit(blocks), *PROBE).alias("block"), every_part(F.lit(parts)).alias("part"))
     index = index.withColumn("block", every_part(F.lit(blocks)))
     # Tiles are small in bytes and long to compute, so they are dealt out in turn and not by their size or a hash.
     tasks = max(min(blocks * parts, cores), blocks * parts // TILES_PER_TASK)
@@ -114,40 +121,48 @@ def _search_index(probes: DataFrame, index: DataFrame, candidates: int) -> DataF
     return winners.where("name IS NOT NULL").drop(*EFFORT)
 
 
-def _exact_winners(probes: DataFrame, candidates: DataFrame, min_score: float) -> DataFrame:
+def challenged(winners: DataFrame, candidates: DataFrame, min_score: float = 0) -> DataFrame:
+    """The ``winners`` of a search after they have met more candidates. Exact for the scores from ``min_score``."""
+    probes = winners.select(*PROBE)
     related, near, index = side_by_side(
         probes.sparkSession,
         lambda: pairs_sharing_a_key(probes, candidates),
         lambda: possibly_similar_names(probes, candidates, NEAR_NAME),
         lambda: _index_parts(candidates),
     )
-    nothing = probes.selectExpr("*", "CAST(NULL AS BIGINT) AS row_id", "0D AS match_score")
-    best = materialize(_best_per_probe(_scored(related.unionByName(near)).unionByName(nothing)))
+    best = materialize(_best_per_probe(_scored(related.unionByName(near)).unionByName(winners)))
     return _best_per_probe(best.unionByName(_search_index(unsettled(best, min_score), *index)))
 
 
-def closest_rows(players: DataFrame, snapshot: DataFrame, approximate: bool = False, min_score: float = 0) -> DataFrame:
+def exact_winners(probes: DataFrame, candidates: DataFrame, min_score: float = 0) -> DataFrame:
+    """The search that equals comparing all pairs. A probe whose best score is under ``min_score`` has no row."""
+    nothing = dict.fromkeys(("row_id", "last_tie"), F.lit(None).cast("BIGINT")) | {"match_score": F.lit(0.0)}
+    return challenged(probes.withColumns(nothing), candidates, min_score).where(F.col("match_score") >= min_score)
+
+
+def approximate_winners(probes: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The search among the candidates that look related. A probe without any has no row."""
+    return _best_per_probe(_scored(pairs_sharing_a_key(probes, candidates)))
+
+
+def closest_rows(players: DataFrame, snapshot: DataFrame, search: Search = exact_winners) -> DataFrame:
     """Each (``player_id``, ``player_name``, ``team_name``) with ``match_score``, ``band`` and its best snapshot row.
 
-    Ties go to the lowest ``row_id``. Without a score above 0 that reaches ``min_score``, the score and the snapshot's
-    columns are null.
+    Ties go to the lowest ``row_id``. Where the search finds no score above 0, the score and the snapshot's columns are
+    null.
     """
     players, offered = materialize_all(
         players.withColumns({"name": folded("player_name"), "club": folded("team_name")}),
         snapshot.where("player IS NOT NULL").withColumns({"match": folded("player"), "match_club": folded("team")}),
     )
     probes, candidates = materialize_all(
-        players.where("name IS NOT NULL").select(*_PROBE).distinct(),
+        players.where("name IS NOT NULL").select(*PROBE).distinct(),
         offered.groupBy("match", "match_club").agg(F.min("row_id").alias("row_id")),
     )
-    if approximate:
-        winners = _best_per_probe(_scored(pairs_sharing_a_key(probes, candidates)))
-    else:
-        winners = _exact_winners(probes, candidates, min_score)
     # As a field of a struct, a null club equals a null club.
-    probe, score = F.struct(*_PROBE), F.col("match_score")
-    winners = winners.where((score > 0) & (score >= min_score)).select(probe.alias("probe"), "row_id", score)
-    matched = lookup(players.withColumn("probe", probe), winners, "probe", spread_by="player_id").drop("probe", *_PROBE)
+    probe, score = F.struct(*PROBE), F.col("match_score")
+    winners = search(probes, candidates).where(score > 0).select(probe.alias("probe"), "row_id", score)
+    matched = lookup(players.withColumn("probe", probe), winners, "probe", spread_by="player_id").drop("probe", *PROBE)
     linked = lookup(matched, offered.drop("match", "match_club"), "row_id", spread_by="player_id")
     bands = {band: F.zeroifnull(score) >= lowest for band, lowest in BANDS.items()}
     return linked.withColumn("band", first_label(bands))

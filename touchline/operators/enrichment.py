@@ -13,7 +13,7 @@ from touchline.domain import COVERAGE_TARGET, EXPECTED_GOALS
 from touchline.functions.expressions import first_label, named
 from touchline.functions.names import folded
 from touchline.functions.populations import has_xg, is_regular, needs_xg
-from touchline.operators.best_match import closest_rows
+from touchline.operators.best_match import Search, closest_rows, exact_winners
 from touchline.operators.frames import broadcast_if_small, materialize, materialize_measured, union_of
 from touchline.operators.joins import lookup
 from touchline.operators.name_rules import latest_rules
@@ -75,13 +75,13 @@ def unlinked_players(facts: DataFrame, players: DataFrame, teams: DataFrame) ->
 
 
 def match_name_and_club(
-    unlinked: DataFrame, snapshot: DataFrame, name_rules: DataFrame, approximate: bool = False
+    unlinked: DataFrame, snapshot: DataFrame, name_rules: DataFrame, search: Search = exact_winners
 ) -> DataFrame:
     """The link columns and an ``outcome`` for each unlinked player. Blocked names are not even searched."""
     blocks = latest_rules(name_rules, "block").select("player_name", F.lit(True).alias("blocked"))
     flagged = lookup(unlinked, blocks, "player_name", spread_by="player_id")
     searched = flagged.withColumn("player_name", F.when(F.isnull("blocked"), F.col("player_name")))
-    closest = closest_rows(searched, snapshot, approximate).withColumnRenamed("row_id", "source_row_id")
+    closest = closest_rows(searched, snapshot, search).withColumnRenamed("row_id", "source_row_id")
     outcome = first_label({"blocked": F.col("blocked"), "no_candidate": F.isnull("source_row_id")}, otherwise="linked")
     return closest.select(*LINK_COLUMNS, outcome.alias("outcome"))
 
@@ -120,7 +120,7 @@ def link_cascade(
     teams: DataFrame,
     snapshot: DataFrame,
     name_rules: DataFrame,
-    approximate: bool = False,
+    search: Search = exact_winners,
 ) -> Cascade:
     """Exact names, then name and club for those who still or newly lack expected goals, then the overrides."""
     snapshot = materialize(snapshot)
@@ -131,7 +131,7 @@ def link_cascade(
         lambda: materialize_measured(pairs, overrides=F.count_if(F.col("status") != "applied")),
     )
     remaining = unlinked_players(apply_links(facts, exact), players, teams)
-    similar = match_name_and_club(remaining, snapshot, name_rules, approximate)
+    similar = match_name_and_club(remaining, snapshot, name_rules, search)
     similar, blocked = materialize_measured(similar, players=F.count_if(F.col("outcome") == "blocked"))
     offers = union_of(
         as_links(matches).withColumns({"stage": F.lit(stage), "precedence": F.lit(STAGES.index(stage))})

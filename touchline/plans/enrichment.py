@@ -1,20 +1,25 @@
 """Jobs that link stored players to the expected-goals provider and update their facts.
 
 With ``approximate``, a player is only compared with the provider rows that look related. Use it when so many players
-lack expected goals that checking each against every row would take too long.
+lack expected goals that checking each against every row would take too long. With ``remember``, the search stays exact,
+but keeps its findings in the output store, so that the next run only searches what has changed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.domain import EXPECTED_GOALS
+from touchline.errors import ConfigurationError
 from touchline.functions.expressions import sum_or_zero
 from touchline.operators import enrichment
-from touchline.operators.best_match import BANDS, closest_rows
+from touchline.operators.best_match import BANDS, Search, approximate_winners, closest_rows, exact_winners
 from touchline.operators.frames import materialize, materialize_measured
 from touchline.operators.landed import current_totals
+from touchline.operators.link_memory import LinkMemory
 from touchline.plans.season import Season
 from touchline.reporting import Tally, count_each, report
 from touchline.sources.provider_feed import read_provider_feed
@@ -31,8 +36,11 @@ __all__ = [
     "link_name_and_club",
     "link_name_and_club_approx",
     "link_name_and_club_from_75",
+    "refresh_provider_links",
 ]
 
+MEMORY_TABLES = ("link_memory_winners", "link_memory_searched")
+
 
 def _snapshot(season: Season, details: Sequence[str] = EXPECTED_GOALS) -> DataFrame:
     return current_totals(read_provider_feed(season.store).pulls, details=details)
@@ -42,6 +50,24 @@ def _unlinked(season: Season) -> DataFrame:
     return enrichment.unlinked_players(season.facts, season.players, season.teams)
 
 
+def _fresh_search(approximate: bool) -> Search:
+    return approximate_winners if approximate else exact_winners
+
+
+@contextmanager
+def _searching(target: Store, *, remember: bool, approximate: bool = False) -> Iterator[Search]:
+    """Yield the search that the options ask for. Its memory is stored only if the block ends without an error."""
+    if not remember:
+        yield _fresh_search(approximate)
+        return
+    if approximate:
+        raise ConfigurationError("Only the exact search can be remembered.")
+    is_stored = all(map(target.has, MEMORY_TABLES))
+    memory = LinkMemory(*map(target.read, MEMORY_TABLES)) if is_stored else LinkMemory.empty(target.spark)
+    yield memory.search
+    target.replace_together(dict(zip(MEMORY_TABLES, (memory.winners, memory.searched), strict=True)))
+
+
 def _update_facts(season: Season, links: DataFrame, target: Store, **counts: Column) -> tuple[DataFrame, int]:
     """Store the facts with ``links`` applied. Return them with the links' columns, and how many were overwritten."""
     updated = enrichment.apply_links(season.facts_to_update, links)
@@ -69,8 +95,8 @@ def enrich_exact_names(spark: SparkSession, data_dir: str, out_dir: str | None =
     return updated.select("stat_id", "player_id", *EXPECTED_GOALS, "source_row_id")
 
 
-def _graded_links(season: Season, min_score: float) -> DataFrame:
-    links = closest_rows(_unlinked(season), _snapshot(season, details=()), min_score=min_score)
+def _graded_links(season: Season, snapshot: DataFrame, search: Search) -> DataFrame:
+    links = closest_rows(_unlinked(season), snapshot, search)
     links, bands = materialize_measured(links, **count_each("band", BANDS))
     report("Players without expected goals", bands)
     return links.selectExpr(
@@ -87,32 +113,48 @@ def _graded_links(season: Season, min_score: float) -> DataFrame:
 
 def link_name_and_club(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the closest provider row for each regular without expected goals, and grade how likely it is theirs."""
-    return _graded_links(Season.at(spark, data_dir), BANDS["absent"]).fillna(0, ["match_score"])
+    season = Season.at(spark, data_dir)
+    return _graded_links(season, _snapshot(season, details=()), exact_winners).fillna(0, ["match_score"])
 
 
 def link_name_and_club_from_75(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the closest provider row for each regular without expected goals, but only if it is worth a look."""
-    return _graded_links(Season.at(spark, data_dir), BANDS["uncertain"])
+    season = Season.at(spark, data_dir)
+    return _graded_links(season, _snapshot(season, details=()), partial(exact_winners, min_score=BANDS["uncertain"]))
+
+
+def update_provider_links(season: Season, snapshot: DataFrame, target: Store) -> DataFrame:
+    """Store and return the graded links to ``snapshot``, starting from what the last search in ``target`` found."""
+    with _searching(target, remember=True) as search:
+        return target.replace("provider_links", _graded_links(season, snapshot, search).fillna(0, ["match_score"]))
+
+
+def refresh_provider_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the result of ``link_name_and_club`` as a table, searching only what has changed since the last run."""
+    season = Season.at(spark, data_dir)
+    return update_provider_links(season, _snapshot(season, details=()), season.store.output(out_dir))
 
 
 def link_name_and_club_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a provider row for each regular without expected goals, comparing only rows that look related."""
     season = Season.at(spark, data_dir)
-    proposals = closest_rows(_unlinked(season), _snapshot(season, details=()), approximate=True)
+    proposals = closest_rows(_unlinked(season), _snapshot(season, details=()), approximate_winners)
     return proposals.select("player_id", "player_name", "row_id", "match_score")
 
 
 def enrich_name_and_club(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, approximate: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, approximate: bool = False, remember: bool = False
 ) -> DataFrame:
     """Fill missing expected goals from each player's closest provider row, however distant, unless blocked."""
     season = Season.at(spark, data_dir)
-    matches, outcomes = materialize_measured(
-        enrichment.match_name_and_club(_unlinked(season), _snapshot(season), season.table("name_rules"), approximate),
-        **count_each("outcome", ("linked", "blocked", "no_candidate")),
-    )
+    target = season.store.output(out_dir)
+    with _searching(target, remember=remember, approximate=approximate) as search:
+        matches, outcomes = materialize_measured(
+            enrichment.match_name_and_club(_unlinked(season), _snapshot(season), season.table("name_rules"), search),
+            **count_each("outcome", ("linked", "blocked", "no_candidate")),
+        )
     report("Players without expected goals", outcomes)
-    updated, _ = _update_facts(season, matches, season.store.output(out_dir))
+    updated, _ = _update_facts(season, matches, target)
     shown = updated.select("stat_id", "player_id", "outcome", *EXPECTED_GOALS, "source_row_id")
     return shown.fillna("untouched", ["outcome"])
 
@@ -127,20 +169,25 @@ def enrich_overrides(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def _cascade(season: Season, search: Search) -> enrichment.Cascade:
+    rules = season.table("name_rules")
+    return enrichment.link_cascade(season.facts, season.players, season.teams, _snapshot(season), rules, search)
+
+
 def cascade_of(season: Season, approximate: bool) -> enrichment.Cascade:
     """All three ways of linking, run on a stored season."""
-    rules = season.table("name_rules")
-    return enrichment.link_cascade(season.facts, season.players, season.teams, _snapshot(season), rules, approximate)
+    return _cascade(season, _fresh_search(approximate))
 
 
 def enrich_cascade(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, approximate: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, approximate: bool = False, remember: bool = False
 ) -> DataFrame:
     """Enrich by exact names, then by name and club, then by the overrides, and store the facts once."""
     season = Season.at(spark, data_dir)
-    cascade = cascade_of(season, approximate)
-    per_stage = count_each("stage", enrichment.STAGES)
-    updated, _ = _update_facts(season, cascade.links, season.store.output(out_dir), **per_stage)
+    target = season.store.output(out_dir)
+    with _searching(target, remember=remember, approximate=approximate) as search:
+        cascade = _cascade(season, search)
+    updated, _ = _update_facts(season, cascade.links, target, **count_each("stage", enrichment.STAGES))
     report("Not linked", {"blocked_players": cascade.blocked_players, "missed_overrides": cascade.missed_overrides})
     return updated.fillna("none", ["stage"]).select("stat_id", "player_id", "stage", "source_row_id", *EXPECTED_GOALS)
 
