@@ -16,6 +16,8 @@ from touchline.llm.queries import page_texts
 
 A, B, C, OTHER = (" ".join(prose(words, words).split()) for words in (70, 50, 40, 55))
 LINKS = "<ul>" + "".join(f'<li><a href="/{seed}">{prose(seed, 6)}</a>' for seed in range(8)) + "</ul>"
+BAR = '<div><a href="/">Home</a> | <a href="/news">News</a> | <a href="/about">About us</a></div>'
+RIGHTS = '<div>Copyright 2031 Site. <a href="/terms">Terms</a></div>'
 PARAGRAPHS = f"<p>{A}</p><p>So.</p><p>{B}</p><p>{C}</p>"
 
 LAYOUTS = {
@@ -51,6 +53,10 @@ LAYOUTS = {
         <div id="comments"><h2>Comments</h2><p>{OTHER * 9}</p></div></article>""",
     "no title": f"""<div><p>Site</p>{LINKS}</div><div><h2>Title</h2><p>{A}</p></div><div><div><p>So.</p></div></div>
         <div><p>{B}</p><p>{C}</p></div><div><p>© Site</p><p>Imprint</p></div><div id="footer">{OTHER}</div>""",
+    "masthead": f"<header><h1>Site</h1><p>Daily</p></header><div><h2>Title</h2>{PARAGRAPHS}</div><div>Imprint</div>",
+    "named masthead": f"""<div><div id="header"><h1>Site</h1><p>Daily</p></div>{BAR}
+        <div><h2>Title</h2>{PARAGRAPHS}</div><div>{OTHER[:90]}</div></div>""",
+    "bars": f"{BAR}<h2>Title</h2>{PARAGRAPHS}{RIGHTS}{BAR}",
     "hidden": f"""<head><title>{OTHER}</title><style>p {{}}</style></head><div><h1><a href="/">Title</a></h1>
         <p title="a > b">{A}<script>x = "</p>{OTHER}"</script></p><!-- <p>{OTHER}</p> --><p hidden>{OTHER}</p>
         <p>S<i>o</i>.<button>Like</button></p><p style="display: none">{OTHER}<p>{B}<svg><text>x</text></svg><p>{C}""",
@@ -68,6 +74,21 @@ def test_inline_text_is_never_dropped_for_its_name():
     assert LineBlocks().extract(page) == "We met Ada today\n\nx # why"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<header><h1>Title</h1></header><div><h2>One</h2><p>{A}</p><h2>Two</h2><p>{B}</p></div>",
+        f"<header><h1>Title</h1><p>{C}</p></header><div><h2>One</h2><p>{A}</p><p>{B}</p></div>",
+        f"<article><header><h1>Title</h1></header><div><h2>One</h2>{PARAGRAPHS}</div><p>Photo © Kavo</p></article>",
+        f'<h1>Title</h1><p>{A}</p><p><a href="a">Ada</a>, <a href="b">Bo</a> and <a href="c">Cy</a>.</p><p>{B}</p>',
+    ],
+    ids=["sections", "lead", "landmark", "sentence of links"],
+)
+def test_what_only_resembles_a_masthead_a_menu_or_a_notice_stays(page):
+    blocks = re.split("<[^>]*>", re.sub(r"</?a\b.*?>", "", page))
+    assert LineBlocks().extract(page) == "\n\n".join(filter(None, blocks))
+
+
 def plain_line_blocks(page: str, window: int, share: float) -> str:
     """The method itself, for pages of nothing but divisions and paragraphs."""
     lines = re.sub("</?div>", "\n" * window, page).replace("<p>", "").replace("</p>", "\n").split("\n")

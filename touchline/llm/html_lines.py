@@ -53,10 +53,11 @@ class Element:
 
 
 class Line(NamedTuple):
-    """The text of a block, how much of it is links, and the innermost element around it."""
+    """The text of a block, how much of it is in how many links, and the innermost element around it."""
 
     text: str
     link_chars: int
+    links: int
     element: Element
 
 
@@ -75,7 +76,7 @@ class _Stripper:
         self.lines: list[Line] = []
         self.elements = [Element("body", "", None, 0)]
         self._open, self._open_tags = [_Open("", "", self.elements[0])], Counter([""])
-        self._pieces, self._link_chars, self._after_break = [], 0, False
+        self._pieces, self._link_chars, self._links, self._after_break = [], 0, 0, False
 
     def text(self, raw: str) -> None:
         """Add to the current line."""
@@ -88,8 +89,8 @@ class _Stripper:
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._link_chars, self._open[-1].block))
-        self._pieces, self._link_chars = [], 0
+            self.lines.append(Line(text, self._link_chars, self._links, self._open[-1].block))
+        self._pieces, self._link_chars, self._links = [], 0, 0
 
     def start(self, tag: str, attributes: str) -> None:
         """Open an element. A line break is a space, and two in a row end a block."""
@@ -112,7 +113,9 @@ class _Stripper:
             block_tag, block = tag, Element(_ROLES.get(attributes.get("role"), tag), names, block, len(self.lines))
             self.elements.append(block)
         is_unread |= tag in _UNREAD or "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-        self._open.append(_Open(tag, block_tag, block, is_unread, is_link or (tag == "a" and "href" in attributes)))
+        opens_link = tag == "a" and "href" in attributes
+        self._links += opens_link and not is_unread
+        self._open.append(_Open(tag, block_tag, block, is_unread, is_link or opens_link))
         self._open_tags[tag] += 1
 
     def end(self, tag: str) -> None:

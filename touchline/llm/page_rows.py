@@ -7,17 +7,19 @@ name alone removes nothing: the box must also be full of links, or stand where s
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, takewhile
 from typing import NamedTuple
 
-from touchline.llm.html_lines import CONTAINERS, FURNITURE, HEADINGS, Element, strip_markup
+from touchline.llm.html_lines import CONTAINERS, FURNITURE, HEADINGS, Element, Line, strip_markup
 
 # No line counts for more than FULL_LINE, and a title for that much. From PARAGRAPH on, a line is taken for prose.
 FULL_LINE, PARAGRAPH = 400, 80
 # What is left of a length for each reason to doubt its line.
 DOUBT = 0.1
-# So many lines in a row with this share of link text are a menu.
+# So many lines in a row with this share of link text are a menu, and so is one line of so many links and no words.
 MENU_LINES, MENU_LINK_SHARE = 3, 0.7
+_SEPARATOR = re.compile(" ?[|·•/›»>] ?")
+_RIGHTS = re.compile(r"©|^copyright\b.*[0-9]{4}|all rights reserved", re.IGNORECASE)
 _NAMED_LINK_SHARE, _LEAST_FRAME_SHARE = 1 / 3, 1 / 4
 _LANDMARKS = ("article", "main")
 
@@ -63,6 +65,12 @@ def _doubts(element: Element) -> frozenset[str]:
     return _DOUBTED.intersection(map(str.lower, _NAME_WORD.findall(element.names)))
 
 
+def _is_menu_bar(line: Line) -> bool:
+    if line.links < MENU_LINES:
+        return False
+    return len(_SEPARATOR.sub(" ", line.text)) <= line.link_chars + line.links
+
+
 class Page:
     """The lines and elements of a page, and the evidence about them. Every step takes time in proportion to those."""
 
@@ -76,12 +84,26 @@ class Page:
         self._in_menu = list(self._menus())
         self._menu_lines = _Totals(self._in_menu)
         self._furniture, self._trust = self._surroundings()
+        self._margins = set(self._closing_notices())
         self._titles = list(self._title_lines())
+        if own_title := self._title_under_masthead():
+            self._margins.update(range(own_title))
+            self._titles = [own_title]
 
     def _menus(self) -> Iterator[bool]:
         for is_link, run in groupby(self._lines, lambda line: line.link_chars >= MENU_LINK_SHARE * len(line.text)):
             run = list(run)
-            yield from (is_link and len(run) >= MENU_LINES and line.element.kind != "h1" for line in run)
+            is_menu = is_link and len(run) >= MENU_LINES
+            yield from ((is_menu or _is_menu_bar(line)) and line.element.kind != "h1" for line in run)
+
+    def _closing_notices(self) -> Iterator[int]:
+        """The short statements of rights with which a page ends, after its last landmark and among its menus."""
+
+        def is_notice(at: int) -> bool:
+            return self._in_menu[at] or (not self._is_paragraph[at] and bool(_RIGHTS.search(self._lines[at].text)))
+
+        first = max((element.end for element in self._elements if element.kind in _LANDMARKS), default=0)
+        return takewhile(is_notice, reversed(range(first, len(self._lines))))
 
     def _surroundings(self) -> tuple[dict[Element, Element | None], dict[Element, float]]:
         """For each element, the navigation, footer or the like that it is in, and the trust that names leave it.
@@ -99,6 +121,8 @@ class Page:
 
     def _is_readable(self, at: int) -> bool:
         """Not in a menu or in furniture. A header without a menu may be the article's, with its heading and lead."""
+        if at in self._margins:
+            return False
         around = self._furniture[self._lines[at].element]
         if around and around.kind == "header" and not self._menu_lines[around]:
             return self._is_heading[at] or self._is_paragraph[at]
@@ -112,6 +136,26 @@ class Page:
         own = first_rank.union(at for at in readable if self._is_heading[at] and at in openings)
         return (at for at, after in zip(readable, [*readable[1:], None]) if at in first_rank and after not in own)
 
+    def _title_under_masthead(self) -> int | None:
+        """The article's own heading, where the only one of the first rank is the site's name in the page's header.
+
+        It is the next line to be read, and opens a box with most of the prose in which no other heading has its rank.
+        """
+        if len(self._titles) != 1:
+            return None
+        top = self._lines[self._titles[0]].element
+        while top.parent.end - top.parent.first < len(self._lines):
+            top = top.parent
+        if top.parent.kind in _LANDMARKS or not {top.kind, *self._doubts[top]} & {"header", "masthead"}:
+            return None
+        at = next(filter(self._is_readable, range(top.end, len(self._lines))), None)
+        boxes, prose = (e for e in self._elements if e.first == at and e.kind in ("div", "td")), _Totals(self._prose)
+        box = next((box for box in boxes if 2 * prose[box] > prose[self._page]), None)
+        if not box or not self._is_heading[at] or any(self._is_paragraph[top.first : top.end]):
+            return None
+        kinds = [line.element.kind for line in self._lines[at : box.end]]
+        return at if kinds.count(kinds[0]) == 1 else None
+
     def _frame(self) -> range | None:
         """The lines of the heaviest landmark, or of the smallest container that has prose to go with a title."""
         weights = _Totals(
