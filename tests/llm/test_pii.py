@@ -19,6 +19,7 @@ def _is_card(text: str) -> bool:
     return 13 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
 
 
+ACCENTED_MAIL = r"(?<![\w.%+-])[\w.%+-]+@[a-z0-9é-]+(\.[a-z0-9é-]+)+"
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda text: max(map(int, text.split("."))) <= 255),
@@ -67,7 +68,10 @@ def test_the_common_kinds_equal_plain_matching_whatever_the_context(frame_of):
     for row in found:
         assert [span[:3] for span in row.personal_data if span.kind in COUNTED_KINDS] == plain_spans(row.text)
     kinds = {span.kind for row in found for span in row.personal_data}
-    assert kinds == {*COUNTED_KINDS, "adjoining_card", "adjoining_phone"}
+    assert kinds == {*COUNTED_KINDS, "adjoining_card", "adjoining_phone", "international_email"}
+    for row in found:
+        accented = [mail.span() for mail in re.finditer(ACCENTED_MAIL, row.text or "") if "é" in mail[0]]
+        assert [span[1:3] for span in row.personal_data if span.kind == "international_email"] == accented
     for row in find_personal_data(frame_of(list(enumerate(texts))), min_score=0).collect():
         assert [span[:3] for span in row.personal_data if "adjoining" in span.kind] == plain_adjoining_spans(row.text)
 
@@ -85,6 +89,16 @@ def test_checksums_confirm_and_context_decides(frame_of):
         "411 111 111 111 111 1 12": [],
         "order 12 4111111111111111": [],
         "+1 (555) 010-0199 192.0.2.1": [("ip", 0.8), ("adjoining_phone", 0.6)],
+        "zoë@kavo.example, kavo@bücher.example": [("international_email", 0.8)] * 2,
+        "kavo [at] ten [dot] example, kavo(at)ten.example": [("spelt_email", 0.7)] * 2,
+        "we met (at) noon. Then": [],
+        "2001:db8::ff00:42:8329: down, [2001:DB8:0:0:0:0:2:1]:80, fe80::1": [("ipv6", 0.8)] * 3,
+        "face::add at 2031:05:02 10:20:30, 2001::db8::1, 2001:1:2:3:4:5:6:7:8": [],
+        "card 4111.1111.1111.1111": [("typeset_card", 0.95)],
+        "3782\xa0822463\xa010005 but not 4111.1111.1111.1112": [("typeset_card", 0.6)],
+        "iban gb82 west 1234 5698 7654 32 now": [("informal_iban", 0.7)],
+        "IBAN: DE89-3704-0044-0532-0130-00": [("informal_iban", 0.7)],
+        "iban de89 3704 0044 0532 0130 01": [],
         "version 1.2.3.4": [("ip", 0.5)],
         "my SSN is 219-09-9999": [("social_security", 0.75)],
         "my SSN is 000-09-9999": [],
@@ -113,6 +127,8 @@ def test_masks_replace_the_spans_and_nothing_else(frame_of):
         "é a@b.example " * 20_000: "é [EMAIL] " * 20_000,
         **{run: run for run in ("a" * 500_000, "7" * 500_000, "1 " * 200_000, "+1" + "(" * 200_000)},
         "a@b" + ".c" * 200_000: "[EMAIL]",
+        "an joël.ten@kavo.example!": "an [INTERNATIONAL_EMAIL]!",
+        **{run: run for run in ("é" * 200_000 + " @ [at] iban " + "a" * 200_000, "2001:" * 100_000)},
     }
     rows = [*enumerate(cases), (2, "nothing  here\n")]
     found = mask_personal_data(frame_of(rows)).select("doc_id", "text").collect()

@@ -8,6 +8,8 @@ run of letters or digits is.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -67,6 +69,20 @@ def _is_address(text: Column) -> Column:
     return F.forall(F.split(text, r"\."), lambda part: part.rlike("^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})$"))
 
 
+def _is_long_address(text: Column) -> Column:
+    """Eight groups, or fewer around one gap. Without a digit, it is more likely a name in a program."""
+    is_whole, is_shortened = text.rlike("^[^:]+(?::[^:]+){7}$"), text.rlike("^[^:]+(?::[^:]+)*:(?::[^:]+)+$")
+    return (is_whole | is_shortened) & text.rlike("[0-9]")
+
+
+def _is_beyond_ascii(text: Column) -> Column:
+    return F.octet_length(text) > F.length(text)
+
+
+def _is_informal_account(text: Column) -> Column:
+    return text.rlike("[^A-Z0-9 ]") & passes_mod_97(F.regexp_replace(text, "[^A-Za-z0-9]", ""))
+
+
 def _is_dialable(text: Column) -> Column:
     return F.length(_digits(text)).between(9, 15)
 
@@ -112,7 +128,10 @@ class Parts:
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data. ``supporting`` and ``doubting`` are words, or alternatives of a regular expression."""
+    """One kind of personal data. ``supporting`` and ``doubting`` are words, or alternatives of a regular expression.
+
+    If there are ``clues``, only a text that contains one of them is searched, which is far cheaper to find out.
+    """
 
     kind: str
     pattern: str
@@ -121,6 +140,14 @@ class Recognizer:
     supporting: Sequence[str] = ()
     doubting: Sequence[str] = ()
     parts: Parts | None = None
+    clues: Sequence[str] = ()
+
+    def proposed(self, text: str) -> Column:
+        """The matches of the pattern in a column."""
+        matches = F.regexp_extract_all(text, F.lit(self.pattern), 0)
+        if not self.clues:
+            return matches
+        return F.when(reduce(or_, map(F.col(text).contains, self.clues)), matches).otherwise(F.array())
 
     def _scored(self, context: Column) -> Column:
         score = F.lit(self.score)
@@ -150,6 +177,12 @@ class Recognizer:
 _CARD_WORDS = ("card", "visa", "mastercard", "amex", "carte", "kreditkarte", "tarjeta")
 _PHONE_WORDS = ("phone", "tel", "call", "mobile", "fax", "téléphone", "telefon", "teléfono")
 _OTHER_NUMBER_WORDS = ("isbn", "order", "invoice", "tracking", "serial")
+# Digits, and the letters and accents of the Latin, Greek and Cyrillic scripts.
+_ALPHABETS = r"A-Za-z0-9\u00C0-\u052F"
+# The no-break and thin spaces that are set between groups of digits.
+_GROUP_SPACES = r"\u00A0\u2009\u202F"
+# How cards are printed after their first four digits and a separator, which is the first group of the pattern.
+_CARD_GROUPS = r"(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})"
 
 # The first four kinds score so that no context takes them under the default threshold. The last three need a context.
 RECOGNIZERS = (
@@ -175,7 +208,7 @@ RECOGNIZERS = (
         supporting=_CARD_WORDS,
         doubting=_OTHER_NUMBER_WORDS,
         # One in ten runs of digits passes by chance, so only the ways in which cards are printed are tried.
-        parts=Parts(r"[0-9]{13,19}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})", 4),
+        parts=Parts("[0-9]{13,19}|[0-9]{4}([ -])" + _CARD_GROUPS, 4),
     ),
     Recognizer(
         "phone",
@@ -194,6 +227,42 @@ RECOGNIZERS = (
         supporting=("iban", "account", "bank", "compte", "konto", "cuenta"),
         parts=Parts("[A-Z]{2}[0-9]{2}.*", 9),
     ),
+    Recognizer(
+        "international_email",
+        rf"(?<![{_ALPHABETS}._%+-])[{_ALPHABETS}._%+-]++@[{_ALPHABETS}-]++(?:\.[{_ALPHABETS}-]++)++",
+        0.8,
+        _is_beyond_ascii,
+        clues=("@",),
+    ),
+    Recognizer(
+        "spelt_email",
+        r"(?<![\w.%+-])[\w.%+-]++ ?[\[(](?:at|AT)[\])] ?[\w-]++(?:(?:\.| ?[\[(](?:dot|DOT)[\])] ?)[\w-]++)++",
+        0.7,
+        clues=("[at]", "(at)", "[AT]", "(AT)"),
+    ),
+    Recognizer(
+        "ipv6",
+        r"[23fF](?<![0-9A-Za-z].)(?<![0-9A-Fa-f:]:.)[0-9A-Fa-f]{3}(?:::?[0-9A-Fa-f]{1,4}+){1,7}+(?!:?[0-9A-Za-z])",
+        0.8,
+        _is_long_address,
+        clues=(":",),
+    ),
+    Recognizer(
+        "typeset_card",
+        rf"[0-9](?<![0-9]{{2}})[0-9]{{3}}([.{_GROUP_SPACES}]){_CARD_GROUPS}(?![0-9])",
+        0.6,
+        passes_luhn,
+        supporting=_CARD_WORDS,
+        doubting=_OTHER_NUMBER_WORDS,
+    ),
+    Recognizer(
+        "informal_iban",
+        rf"\b[A-Za-z]{{2}}[0-9]{{2}}(?:[ {_GROUP_SPACES}-]?[A-Za-z]{{4}})?"
+        rf"(?:[ {_GROUP_SPACES}-]?[A-Za-z]?[0-9]){{10,30}}+",
+        0.7,
+        _is_informal_account,
+        clues=("iban", "Iban", "IBAN"),
+    ),
     Recognizer(
         "social_security",
         r"[0-9](?<![0-9-]{2})[0-9]{2}-[0-9]{2}-[0-9]{4}(?!-?[0-9])",
@@ -241,7 +310,7 @@ def find_personal_data(
     through, and one with the name of the result is replaced.
     """
     steps = text, matches, candidates = [spare_name(docs, step) for step in ("text", "matches", "candidates")]
-    proposed = (F.regexp_extract_all(text, F.lit(kind.pattern), 0) for kind in recognizers)
+    proposed = (kind.proposed(text) for kind in recognizers)
     gaps = (F.when(F.size(F.get(matches, at)) > 0, F.split(text, kind.pattern)) for at, kind in enumerate(recognizers))
     spans = F.concat(
         *(kind.confirmed(F.get(candidates, at)) for at, kind in enumerate(recognizers)),
