@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import ODD_TEXTS, prose, table_rows, with_clashing_columns
+from tests.support.memory import with_peak_bytes
 from touchline.llm import line_quality, queries
 from touchline.llm.arrays import Ragged
 from touchline.llm.line_quality import LineModel, forward_backward, likelihood_gradients, score_quality, train_quality
@@ -234,3 +235,15 @@ def test_held_out_labels_are_predicted_and_never_read(spark, larger_dir, tmp_pat
         assert np.mean([row.predicted == wanted for row in held_out]) >= least_recall
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % hold_out[0] == hold_out[1]) for row in scored)
     assert all(row.predicted == (row.score >= 0.7) for row in scored)
+
+
+def test_the_network_is_fitted_on_an_executor_as_it_would_be_locally(frame_of):
+    texts = [insulting(seed) if seed % 3 == 0 else prose(seed, 400) for seed in range(120)]
+    docs = frame_of(list(enumerate(texts)))
+    labels, brief = frame_of([(each, 0, int(each % 3 == 0)) for each in range(120)], LABELS), Network(epochs=1)
+    sample = labelled_sample(docs, labels, "toxic", SampleBound(), "doc_id", "text")
+    local, local_bytes = with_peak_bytes(lambda: ToxicityModel.fit(*sample, brief))
+    trained, driver_bytes = with_peak_bytes(lambda: train_toxicity(docs, labels, network=brief))
+    assert trained.vocabulary.equals(local.vocabulary)
+    assert trained.score(pa.array(texts)) == pytest.approx(local.score(pa.array(texts)), abs=1e-5)
+    assert driver_bytes < local_bytes / 3

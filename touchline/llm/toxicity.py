@@ -3,7 +3,7 @@
 A word enters the network as the sum of learnt vectors for the word and for its character n-grams, so new spellings and
 inflections are recognised too. A text is read in overlapping windows that cover all of it, and attention pools those
 into overlapping passages. The worst passage gives the score, so no amount of harmless text can hide an insult. The
-network is fitted on a bounded sample and sent to the executors; scoring needs no shuffle.
+network is fitted on a bounded sample by one executor and sent to all; scoring needs no shuffle.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from touchline.llm.arrays import overlapping, owners, ranges, run_offsets, sums
 from touchline.llm.batches import per_text, text_portions, with_fields
 from touchline.llm.gru import Pooled, Reading, initial_parameters
-from touchline.llm.training import Adam, Parameters, SampleBound, labelled_sample, sigmoid
+from touchline.llm.training import Adam, Parameters, SampleBound, fitted_in_task, sample_rows, sigmoid
 from touchline.llm.word_features import Tokens, association
 
 _SCORED_BYTES = 2 << 20
@@ -161,7 +161,13 @@ def train_toxicity(
 
     Null labels and blank texts are left out, and copies count once. With nothing to learn from, scores stay near 0.5.
     """
-    return ToxicityModel.fit(*labelled_sample(docs, labels, label_col, bound, id_col, text_col), network)
+
+    def fit(texts: pa.Array, wanted: np.ndarray) -> Parameters:
+        model = ToxicityModel.fit(texts, wanted, network)
+        return {"vocabulary": model.vocabulary.to_numpy(), "embeddings": model.embeddings, **model.parameters}
+
+    arrays = fitted_in_task(sample_rows(docs, labels, label_col, bound, id_col, text_col), fit)
+    return ToxicityModel(network, pd.Index(arrays.pop("vocabulary")), arrays.pop("embeddings"), arrays)
 
 
 def score_toxicity(

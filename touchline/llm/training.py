@@ -1,6 +1,8 @@
 """What the classifiers share: a held-out fold, a training sample of bounded size, and an optimiser."""
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,15 @@ def in_fold(doc_id: Column | str, folds: int, fold: int) -> Column:
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that a model is fitted on, for each of the two labels. The sample is all that leaves the cluster."""
+    """The most that a model is fitted on, for each of the two labels. No more than that is ever in one place."""
 
     documents: int = 3000
     text_bytes: int = 12 << 20
 
 
-def labelled_sample(
+def sample_rows(
     docs: DataFrame, labels: DataFrame, label_col: str, bound: SampleBound, id_col: str, text_col: str
-) -> tuple[pa.Array, np.ndarray]:
+) -> DataFrame:
     """Whole, distinct, non-blank texts with their labels of 0 or 1, drawn by a hash of the id so that reruns agree."""
     drawn = labels.select(id_col, F.col(label_col).cast("INT").alias("label"), F.xxhash64(id_col).alias("draw"))
     drawn = drawn.join(docs.select(id_col), id_col, "left_semi").distinct()
@@ -40,10 +42,36 @@ def labelled_sample(
     so_far = F.sum("size").over(Window.partitionBy("label").orderBy("draw"))
     sizes = sizes.orderBy("draw").limit(2 * bound.documents).withColumn("so_far", so_far)
     fitting = sizes.where(F.col("so_far") <= bound.text_bytes).select("draw")
-    sample = rows.join(F.broadcast(fitting), "draw").toArrow().sort_by("draw")
+    return rows.join(F.broadcast(fitting), "draw")
+
+
+def _as_drawn(sample: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    sample = sample.sort_by("draw")
     return sample["text"].combine_chunks(), np.asarray(sample["label"])
 
 
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label_col: str, bound: SampleBound, id_col: str, text_col: str
+) -> tuple[pa.Array, np.ndarray]:
+    """The texts and labels of ``sample_rows``, in the order of their draw."""
+    return _as_drawn(sample_rows(docs, labels, label_col, bound, id_col, text_col).toArrow())
+
+
+def fitted_in_task(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], Parameters]) -> Parameters:
+    """The arrays that ``fit`` makes of the texts and labels of ``sample_rows``, computed on an executor.
+
+    Fitting takes many times the memory of its sample, which the driver's process would keep for the rest of a job.
+    """
+
+    def fit_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            np.savez(packed := BytesIO(), **fit(*_as_drawn(pa.Table.from_batches(batches))))
+            yield pa.record_batch({"arrays": [packed.getvalue()]})
+
+    fitted = sample.repartition(1).mapInArrow(fit_and_pack, "arrays BINARY").collect()
+    return dict(np.load(BytesIO(fitted[0].arrays))) if fitted else fit(pa.array([], pa.string()), np.empty(0, np.int32))
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
