@@ -1,7 +1,7 @@
 """Running Python helpers on executors, one Arrow batch at a time."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,6 +16,22 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+ship_with_tasks(__name__)
+
+
+def tables_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``rows``, and a last one of fewer."""
+    waiting, count = [], 0
+    for batch in batches:
+        while count + len(batch) >= rows:
+            yield pa.Table.from_batches([*waiting, batch[: rows - count]])
+            batch, waiting, count = batch[rows - count :], [], 0
+        waiting.append(batch)
+        count += len(batch)
+    if count:
+        yield pa.Table.from_batches(waiting)
+
+
 def map_texts(function: Callable[[str], object], result_type: DataType, text: Column | str) -> Column:
     """Apply ``function`` once to each distinct text of a batch. Nulls stay null, and invalid bytes are replaced."""
     arrow_type = to_arrow_type(result_type)

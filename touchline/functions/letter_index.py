@@ -11,14 +11,15 @@ reach the player's *floor*, the best score known so far, for the search to go on
 The few pairs that are left are scored in full, the most promising first.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from touchline.functions.batched import ship_with_tasks
+from touchline.functions.batched import ship_with_tasks, tables_of
 from touchline.functions.similarity import Comparison
 
 ship_with_tasks(__name__)
@@ -213,8 +214,9 @@ class _Search:
 def tile_winners(players: pa.Table, candidates: pa.Table, *, known_from: float = 100) -> pa.Table:
     """Each player's best candidate, ties to the lowest ``row_id``, provided that it reaches the player's ``floor``.
 
-    ``last_tie`` is the highest id with that score. If the floors already stand for all names with a ratio of
-    ``known_from`` or more, those may be passed over. A last row, without a name, has the ``EFFORT`` of the search.
+    ``last_tie`` is the highest id with that score, and ``player`` the place among the players. If the floors already
+    stand for all names with a ratio of ``known_from`` or more, those may be passed over. A last row, without a name,
+    has the ``EFFORT`` of the search.
     """
     if not players.num_rows or not candidates.num_rows:
         return pa.table({})
@@ -225,6 +227,33 @@ def tile_winners(players: pa.Table, candidates: pa.Table, *, known_from: float =
     ids = candidates["row_id"].to_numpy()[columns]
     orders = (np.lexsort((tie_break, -scores.round(SCORE_DECIMALS))) for tie_break in (ids, ~ids))
     won, last = (order[np.unique(rows[order], return_index=True)[1]] for order in orders)
-    asked = {column: players[column].take(rows[won]) for column in ("name", "club")}
+    asked = {"player": rows[won]} | {column: players[column].take(rows[won]) for column in ("name", "club")}
     winners = pa.table(asked | {"row_id": ids[won], "last_tie": ids[last], "match_score": scores[won]})
     return pa.concat_tables([winners, pa.Table.from_pylist([search.effort])], promote_options="default")
+
+
+def swept_winners(
+    batches: Iterable[pa.RecordBatch], *, tile_players: int, tile_candidates: int, known_from: float
+) -> Iterator[pa.RecordBatch]:
+    """The ``tile_winners`` of a block of players, who come first, against any number of candidates, who follow.
+
+    Only the players and one tile's candidates are held, and each tile starts from the floors that those before reached.
+    """
+    batches, asked = iter(batches), []
+    for batch in batches:
+        asked.append(batch.select(["name", "club", "floor"])[: batch["match"].null_count])
+        if len(asked[-1]) < len(batch):
+            break
+    else:
+        return
+    players = pa.Table.from_batches(asked)
+    players, floors = players.drop_columns("floor"), players["floor"].to_numpy().copy()
+    offered = (part.select(["match", "match_club", "row_id"]) for part in chain([batch[len(asked[-1]) :]], batches))
+    for candidates in tables_of(offered, tile_candidates):
+        for first in range(0, len(players), tile_players):
+            some = slice(first, first + tile_players)
+            tile = players[some].append_column("floor", pa.array(floors[some]))
+            winners = tile_winners(tile, candidates, known_from=known_from)
+            places, scores = (winners[column].drop_null().to_numpy() for column in ("player", "match_score"))
+            np.maximum.at(floors[some], places, scores)
+            yield from winners.drop_columns("player").to_batches()

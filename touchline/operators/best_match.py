@@ -1,19 +1,23 @@
 """Each player's closest provider row: 0.7 * name ratio + 0.3 * partial club ratio, on folded text.
 
 The search works on distinct spellings: *probes* (``name``, ``club``) and *candidates* (``match``, ``match_club``, under
-the lowest ``row_id``). The approximate search is an equi-join on keys taken from a row's own name and club. The exact
-search adds a similarity join that finds every near name. The best of both is a score to beat, which a row with a more
-distant name rarely can. Only the probes for which it still could search further, through an index of clubs and letter
-counts (``letter_index``), in tiles of bounded size. Few names are compared there, but its bounds grow with such probes
-times provider rows.
+the lowest ``row_id``). The approximate search is an equi-join on keys taken from a row's own name and club. Its pairs
+grow with both sides, so they are never shuffled: the task that forms them keeps only each probe's best.
+
+The exact search tries to beat that score through an index of clubs and letter counts (``letter_index``). While the
+probes are few, a similarity join finds every near name first, and only the probes that a distant name could still win
+go on. Each task holds a block of probes and reads its part of the index past them once, in tiles of bounded size. Few
+names are compared there, but the time for the bounds grows with the probes times the provider rows.
 """
 
 from collections.abc import Callable
 from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.best_pairs import LEADER_SCHEMA, leading_pairs
 from touchline.functions.expressions import first_label, record, sum_or_zero
 from touchline.functions.letter_index import (
     CLUB_WEIGHT,
@@ -21,11 +25,10 @@ from touchline.functions.letter_index import (
     NAME_WEIGHT,
     SCORE_DECIMALS,
     WINNER_SCHEMA,
-    tile_winners,
+    swept_winners,
 )
 from touchline.functions.names import folded, letter_runs
-from touchline.functions.similarity import Comparison, similarity
-from touchline.operators.frames import materialize, materialize_all, materialize_measured
+from touchline.operators.frames import materialize, materialize_all, materialize_measured, union_of
 from touchline.operators.joins import every_part, lookup, one_part, salted_join
 from touchline.operators.name_join import possibly_similar_names
 from touchline.reporting import report
@@ -35,12 +38,17 @@ from touchline.session import side_by_side
 BANDS = {"recoverable": 90, "uncertain": 75, "absent": 0}
 # The name ratio down to which the similarity join looks.
 NEAR_NAME = 85
+# The pieces of more probes are too many to broadcast, and that join would shuffle each candidate some twenty times.
+FEW_PROBES = 4096
 
 TILE_PROBES = 8192
 TILE_CANDIDATES = 1 << 17
-TILES_PER_TASK = 8
-# Fewer probes than this are not worth building a part of the index a second time.
-_LEAST_TILE_PROBES = 128
+# A task holds the probes of this many tiles, some 30 MB. The index is shuffled once for each such block.
+TILES_PER_BLOCK = 64
+# Every probe visits every part of the index, so the parts follow the cores and not the number of candidates.
+PARTS_PER_CORE = 4
+# A part is worth a core of its own from this share of a tile.
+_LEAST_PART = 1 / 8
 
 PROBE, SPELLING = ("name", "club"), ("match", "match_club")
 _CANDIDATE = (*SPELLING, "row_id")
@@ -59,9 +67,8 @@ def _best_per_probe(pairs: DataFrame) -> DataFrame:
 
 
 def _scored(pairs: DataFrame) -> DataFrame:
-    names = similarity(Comparison.ratio, "name", "match")
-    score = names * NAME_WEIGHT + similarity(Comparison.partial_ratio, "club", "match_club") * CLUB_WEIGHT
-    return pairs.distinct().select(*PROBE, "row_id", F.col("row_id").alias("last_tie"), score.alias("match_score"))
+    """The best scores that each task finds for a probe. No pair leaves its task."""
+    return pairs.mapInArrow(leading_pairs, LEADER_SCHEMA)
 
 
 def _with_keys(rows: DataFrame, name: str, club: str) -> DataFrame:
@@ -88,34 +95,40 @@ def pairs_sharing_a_key(probes: DataFrame, candidates: DataFrame) -> DataFrame:
     return salted_join(keyed_probes, keyed_candidates, "col", *PROBE).select(*PROBE, *_CANDIDATE)
 
 
-def unsettled(best: DataFrame, min_score: float) -> DataFrame:
-    """The probes for which a name that is not near could still reach the ``floor``, their best score so far."""
-    ceiling = NEAR_NAME * NAME_WEIGHT + F.when(F.isnull("club"), 0).otherwise(100) * CLUB_WEIGHT
-    floors = best.select(*PROBE, F.greatest("match_score", F.lit(float(min_score))).alias("floor"))
+def unsettled(best: DataFrame, min_score: float, known_from: float = NEAR_NAME) -> DataFrame:
+    """The probes for which a name ratio under ``known_from`` could reach the ``floor``, their best score so far.
+
+    A full score is always settled, as only an equal name ties with it, and equal names share a key.
+    """
+    ceiling = known_from * NAME_WEIGHT + F.when(F.isnull("club"), 0).otherwise(100) * CLUB_WEIGHT
+    floor = F.greatest("match_score", F.lit(float(min_score))).alias("floor")
+    floors = best.where("match_score < 100").select(*PROBE, floor)
     return floors.where(ceiling > F.col("floor") - 10.0**-SCORE_DECIMALS)
 
 
-def _index_parts(candidates: DataFrame) -> tuple[DataFrame, int]:
-    """The candidates in ranges of even size (``part``), which keep small clubs whole and cut through large ones."""
-    count = candidates.count()
-    ranges = candidates.repartitionByRange(1 + count // TILE_CANDIDATES, "match_club", F.length("match"), "row_id")
-    return materialize(ranges.withColumn("part", F.spark_partition_id())), count
+def _index_parts(candidates: DataFrame) -> tuple[DataFrame, int, int]:
+    """The candidates in ranges of even size (``part``), how many they are, and how many ranges.
+
+    The ranges keep small clubs whole and cut through large ones.
+    """
+    count, cores = candidates.count(), candidates.sparkSession.sparkContext.defaultParallelism
+    tiles = max(count, 1) / TILE_CANDIDATES
+    parts = min(ceil(tiles / _LEAST_PART), cores * min(ceil(tiles / cores), PARTS_PER_CORE))
+    ranges = candidates.repartitionByRange(parts, "match_club", F.length("match"), "row_id")
+    return materialize(ranges.withColumn("part", F.spark_partition_id() % parts)), count, parts
 
 
-def _search_index(probes: DataFrame, index: DataFrame, candidates: int) -> DataFrame:
+def _search_index(probes: DataFrame, index: DataFrame, candidates: int, parts: int, known_from: float) -> DataFrame:
     """Take each block of probes to each part of the index, report the effort, and return every tile's winners."""
-    count, cores = probes.count(), probes.sparkSession.sparkContext.defaultParallelism
-    parts = 1 + candidates // TILE_CANDIDATES
-    blocks = max(1 + count // TILE_PROBES, min(cores // parts, count // _LEAST_TILE_PROBES))
+    count = probes.count()
+    blocks = 1 + count // (TILE_PROBES * TILES_PER_BLOCK)
     probes = probes.select("*", one_part(F.lit(blocks), *PROBE).alias("block"), every_part(F.lit(parts)).alias("part"))
-    index = index.withColumn("block", every_part(F.lit(blocks)))
-    # Tiles are small in bytes and long to compute, so they are dealt out in turn and not by their size or a hash.
-    tasks = max(min(blocks * parts, cores), blocks * parts // TILES_PER_TASK)
-    probes, index = (
-        side.withColumn("tile", F.col("block") * parts + F.col("part")).repartitionById(tasks, "tile").groupBy("tile")
-        for side in (probes, index)
-    )
-    winners = probes.cogroup(index).applyInArrow(partial(tile_winners, known_from=NEAR_NAME), WINNER_SCHEMA)
+    both = probes.unionByName(index.withColumn("block", every_part(F.lit(blocks))), allowMissingColumns=True)
+    # The work is small in bytes and long to compute, so it is dealt out in turn and not by its size or a hash.
+    dealt = both.withColumn("task", F.col("block") * parts + F.col("part")).repartitionById(blocks * parts, "task")
+    ordered = dealt.sortWithinPartitions(F.isnotnull("match"), "match_club", F.length("match"), "row_id")
+    sweep = partial(swept_winners, tile_players=TILE_PROBES, tile_candidates=TILE_CANDIDATES, known_from=known_from)
+    winners = ordered.select(*PROBE, "floor", *_CANDIDATE).mapInArrow(sweep, WINNER_SCHEMA)
     winners, effort = materialize_measured(winners, **{figure: sum_or_zero(figure) for figure in EFFORT})
     report("Search for distant names", {"probes": count, "candidates": candidates, **effort})
     return winners.where("name IS NOT NULL").drop(*EFFORT)
@@ -124,14 +137,16 @@ def _search_index(probes: DataFrame, index: DataFrame, candidates: int) -> DataF
 def challenged(winners: DataFrame, candidates: DataFrame, min_score: float = 0) -> DataFrame:
     """The ``winners`` of a search after they have met more candidates. Exact for the scores from ``min_score``."""
     probes = winners.select(*PROBE)
+    are_few = probes.count() <= FEW_PROBES
     related, near, index = side_by_side(
         probes.sparkSession,
         lambda: pairs_sharing_a_key(probes, candidates),
-        lambda: possibly_similar_names(probes, candidates, NEAR_NAME),
+        lambda: [possibly_similar_names(probes, candidates, NEAR_NAME)] if are_few else [],
         lambda: _index_parts(candidates),
     )
-    best = materialize(_best_per_probe(_scored(related.unionByName(near)).unionByName(winners)))
-    return _best_per_probe(best.unionByName(_search_index(unsettled(best, min_score), *index)))
+    best = materialize(_best_per_probe(_scored(union_of([related, *near])).unionByName(winners)))
+    known_from = NEAR_NAME if are_few else 100
+    return _best_per_probe(best.unionByName(_search_index(unsettled(best, min_score, known_from), *index, known_from)))
 
 
 def exact_winners(probes: DataFrame, candidates: DataFrame, min_score: float = 0) -> DataFrame:
