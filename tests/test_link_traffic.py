@@ -14,6 +14,7 @@ from touchline.operators import best_match
 
 EXACT_JOBS = [
     "enrich_name_and_club",
+    "enrich_cascade",
 ]
 
 
