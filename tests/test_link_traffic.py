@@ -1,6 +1,7 @@
 """What the searches by name send between tasks. All names are made up."""
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -11,11 +12,14 @@ from tests.support.expected import EXPECTED
 from touchline.functions import best_pairs
 from touchline.jobs import JOBS
 from touchline.operators import best_match
+from touchline.operators.frames import local_frame
+from touchline.operators.name_join import similar_names
 
 EXACT_JOBS = [
     "enrich_name_and_club",
     "enrich_cascade",
     "contested_provider_rows",
+    "player_crosswalk",
 ]
 
 
@@ -62,3 +66,16 @@ def test_a_task_keeps_the_best_pairs_with_both_ends_of_their_ties(monkeypatch, h
         own = [row for row in kept if (row["name"], row["club"]) == (name, club)]
         best = [row for row in own if round(row["match_score"], 6) == max(scores)]
         assert (min(row["row_id"] for row in best), max(row["last_tie"] for row in best)) == (ties[0], ties[-1])
+
+
+def steps_from_join_to_python(frame, capsys) -> str:
+    frame.explain()
+    return re.search(r"Arrow(.*?)Join", capsys.readouterr().out, re.DOTALL)[1]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_names_that_share_a_piece_are_measured_before_any_shuffle(spark, capsys):
+    names = local_frame(spark, [("kavo tenuri",), ("kavo tanuri",)], "name STRING")
+    found = similar_names(names, names.toDF("match"), 85)
+    assert "Exchange" not in steps_from_join_to_python(found, capsys)
+    assert found.count() == 4

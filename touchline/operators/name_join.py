@@ -113,8 +113,9 @@ def possibly_similar_names(names: DataFrame, candidates: DataFrame, threshold: i
 def similar_names(names: DataFrame, candidates: DataFrame, threshold: int) -> DataFrame:
     """All pairs of ``names.name`` and ``candidates.match`` whose ``name_ratio`` is at least ``threshold``.
 
-    Both columns hold distinct non-null texts, and other columns are carried along. Each pair is measured once.
+    Both columns hold distinct non-null texts, and other columns are carried along. Chance pairs grow with both sides,
+    so each is measured in the task that forms it, and only those that reach the threshold are shuffled.
     """
-    pairs = possibly_similar_names(names, candidates, threshold).distinct()
+    pairs = possibly_similar_names(names, candidates, threshold)
     measured = pairs.withColumn("name_ratio", similarity(Comparison.ratio, "name", "match"))
-    return computed_once(measured, "name_ratio").where(F.col("name_ratio") >= threshold)
+    return computed_once(measured, "name_ratio").where(F.col("name_ratio") >= threshold).distinct()
