@@ -79,3 +79,13 @@ def test_names_that_share_a_piece_are_measured_before_any_shuffle(spark, capsys)
     found = similar_names(names, names.toDF("match"), 85)
     assert "Exchange" not in steps_from_join_to_python(found, capsys)
     assert found.count() == 4
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_that_share_a_key_are_scored_before_any_shuffle(spark, capsys):
+    probes = local_frame(spark, [("kavo ten", "ombra")], "name STRING, club STRING")
+    rows = [("kavo tur", "ombra", 1), ("kavo tan", "ombra", 2), ("kavo tin", "ombra", 3)]
+    candidates = local_frame(spark, rows, "match STRING, match_club STRING, row_id BIGINT")
+    found = best_match.approximate_winners(probes, candidates)
+    assert "Exchange" not in steps_from_join_to_python(found, capsys)
+    assert found.collect() == [("kavo ten", "ombra", 2, 3, 91.25)]
