@@ -21,6 +21,7 @@ EXACT_JOBS = [
     "contested_provider_rows",
     "player_crosswalk",
     "refresh_provider_links",
+    "link_name_and_club",
 ]
 
 
@@ -90,3 +91,10 @@ def test_rows_that_share_a_key_are_scored_before_any_shuffle(spark, capsys):
     found = best_match.approximate_winners(probes, candidates)
     assert "Exchange" not in steps_from_join_to_python(found, capsys)
     assert found.collect() == [("kavo ten", "ombra", 2, 3, 91.25)]
+
+
+@pytest.mark.usefixtures("many_probes", "as_if_large")
+def test_the_search_stays_exact_with_several_blocks_of_probes(spark, odd_dir, monkeypatch, configure):
+    monkeypatch.setattr(best_match, "TILES_PER_BLOCK", 2)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    assert_same_rows(JOBS["link_name_and_club"](spark, odd_dir), EXPECTED["link_name_and_club"](odd_dir))
