@@ -34,3 +34,20 @@ def test_any_mixture_of_filters_is_decoded(size):
     for kinds in ([3], [4], range(5)):
         rgb = chance.choice([0, 1, 2, 3, 128, 255], (*size, 3))
         assert np.array_equal(pixels._decoded(filtered_png(rgb, chance.choice(kinds, size[0]))), rgb)
+
+
+def test_an_unknown_filter_makes_a_portrait_unreadable():
+    assert pixels._subject_of(filtered_png(np.zeros((3, 3, 3), int), np.array([1, 5, 2]))) is None
+
+
+@pytest.mark.parametrize("size", [(1, 1), (1, 7), (2, 2), (40, 25)])
+@pytest.mark.parametrize("shades", [(0, 24, 25), (255, 231, 230), (3, 0, 255)])
+def test_flooding_by_runs_equals_flooding_by_pixels(size, shades):
+    kinds = np.random.default_rng(3).integers(0, 3, size)
+    kinds[0, 0] = 0
+    reached = np.pad(np.zeros(size, bool), 1, constant_values=True)
+    for _ in range(kinds.size):
+        beside = reached[:-2, 1:-1] | reached[2:, 1:-1] | reached[1:-1, :-2] | reached[1:-1, 2:]
+        reached[1:-1, 1:-1] = beside & (kinds < 2)
+    rgb = np.dstack([np.array(shades, np.uint8)[kinds]] * 3)
+    assert np.array_equal(pixels._backdrop(rgb), reached[1:-1, 1:-1])
