@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import site
 from tests.support.made_up import result_row, search_page
+from tests.support.memory import with_peak_bytes
 from touchline.functions.markup import raw_portrait_address, read_search_page, search_results, with_entities_decoded
 from touchline.operators.frames import local_frame
 
@@ -132,3 +134,14 @@ def test_a_page_that_is_not_valid_utf8_is_still_read(spark):
     page = search_page(result_row("Kavo Tén")).encode("cp1252")
     found = spark.range(1).select(search_results(F.lit(page).cast("STRING")).alias("found")).first().found
     assert found.candidates[0].site_name == "Kavo T\N{REPLACEMENT CHARACTER}n"
+
+
+def test_a_larger_batch_of_pages_takes_no_more_python_objects(spark, monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda function, _: lambda _: function)
+    read, peaks = search_results("html"), []
+    for count in (200, 1600):
+        pages = pa.array(search_page(result_row(f"Kavo {number}")).ljust(4000) for number in range(count))
+        rows, peak = with_peak_bytes(lambda pages=pages: sum(map(len, read(iter([pages])))))
+        assert rows == count
+        peaks.append(peak)
+    assert peaks[1] < 2 * peaks[0]

@@ -2,14 +2,20 @@
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# Texts and results are many times larger as Python objects, so only about this much text is turned into them at once.
+PORTION_BYTES = 1 << 18
+
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need not install this package."""
@@ -32,13 +38,23 @@ def tables_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
         yield pa.Table.from_batches(waiting)
 
 
+def _portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of whole texts that each begin within one stretch of ``PORTION_BYTES``."""
+    sizes = np.array([size or 0 for size in pc.binary_length(texts).to_pylist()], np.int64)
+    firsts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // PORTION_BYTES, prepend=-1))
+    return (texts[first:end] for first, end in pairwise([*firsts, len(texts)]))
+
+
 def map_texts(function: Callable[[str], object], result_type: DataType, text: Column | str) -> Column:
-    """Apply ``function`` once to each distinct text of a batch. Nulls stay null, and invalid bytes are replaced."""
+    """Apply ``function`` once to each distinct text of a portion. Nulls stay null, and invalid bytes are replaced."""
     arrow_type = to_arrow_type(result_type)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        encoded = texts.dictionary_encode()
-        return pa.array([function(value) for value in encoded.dictionary.to_pylist()], arrow_type).take(encoded.indices)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for portion in _portions(texts):
+                encoded = portion.dictionary_encode()
+                results = pa.array([function(value) for value in encoded.dictionary.to_pylist()], arrow_type)
+                yield results.take(encoded.indices)
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, result_type)(F.make_valid_utf8(text))
