@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import site
 from tests.support.made_up import result_row, search_page
 from tests.support.memory import with_peak_bytes
+from touchline.functions.batched import PORTION_BYTES
 from touchline.functions.markup import raw_portrait_address, read_search_page, search_results, with_entities_decoded
 from touchline.operators.frames import local_frame
 
@@ -145,3 +146,12 @@ def test_a_larger_batch_of_pages_takes_no_more_python_objects(spark, monkeypatch
         assert rows == count
         peaks.append(peak)
     assert peaks[1] < 2 * peaks[0]
+
+
+def test_pages_keep_their_own_results_across_portions(spark):
+    widths = [None, 0, 3 * PORTION_BYTES, None, None, PORTION_BYTES // 2, PORTION_BYTES, 0, PORTION_BYTES, None]
+    names = [None if width is None else f"Kavo {number}" for number, width in enumerate(widths)]
+    rows = [(name, name and search_page(result_row(name)).rjust(width)) for name, width in zip(names, widths)]
+    pages = local_frame(spark, rows, "name STRING, html STRING").coalesce(1)
+    found = pages.select("name", search_results("html")["candidates"][0]["site_name"])
+    assert found.collect() == [(name, name) for name in names]
