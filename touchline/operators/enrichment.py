@@ -15,7 +15,7 @@ from touchline.functions.names import folded
 from touchline.functions.populations import has_xg, is_regular, needs_xg
 from touchline.operators.best_match import Search, closest_rows, exact_winners
 from touchline.operators.frames import broadcast_if_small, materialize, materialize_measured, union_of
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, possibly_having_key
 from touchline.operators.name_rules import latest_rules
 from touchline.operators.ranking import first_per_key, last_per_key
 from touchline.operators.star import with_team
@@ -88,10 +88,12 @@ def match_name_and_club(
 
 def match_overrides(name_rules: DataFrame, snapshot: DataFrame, players: DataFrame) -> DataFrame:
     """Each hand-confirmed pair of names with the first row found on either side, and its ``status``."""
+    rules = latest_rules(name_rules, "override")
     offered = snapshot.selectExpr("player AS other_name", "row_id AS source_row_id", *EXPECTED_GOALS)
-    offered = first_per_key(offered, ["other_name"], "source_row_id")
-    owners = players.groupBy("player_name").agg(F.min("player_id").alias("player_id"))
-    pairs = latest_rules(name_rules, "override").join(owners, "player_name", "left")
+    offered = first_per_key(possibly_having_key(offered, rules, "other_name"), ["other_name"], "source_row_id")
+    bearers = possibly_having_key(players, rules, "player_name")
+    owners = bearers.groupBy("player_name").agg(F.min("player_id").alias("player_id"))
+    pairs = rules.join(owners, "player_name", "left")
     pairs = lookup(pairs, offered, "other_name", spread_by="player_name")
 
     misses = {"missing_in_provider": F.isnull("source_row_id"), "missing_in_players": F.isnull("player_id")}

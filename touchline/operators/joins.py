@@ -10,6 +10,8 @@ from touchline.operators.frames import Sized, broadcast_if_small, materialize_si
 
 # The probes of one key that a single task of ``salted_join`` takes on.
 BLOCK_ROWS = 1024
+# A sieve has at most this many words of 64 bits, so it can be broadcast however many keys it stands for.
+SIEVE_WORDS = 1 << 20
 
 
 class Bucketed(NamedTuple):
@@ -59,6 +61,19 @@ def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return lookup(rows, keys.select(key).distinct(), key, F.struct("*"), "inner")
 
 
+def possibly_having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Every row whose ``key`` is among ``keys``, and a few others by chance. The rows never move.
+
+    The keys are reduced to a sieve of one bit each. It lets 1.5% of the other rows pass per million keys, so it spares
+    an exact join that follows the rows which nobody asks for.
+    """
+    hashed = F.xxhash64(F.col(key).try_cast(dict(rows.dtypes)[key]))
+    word = F.pmod(F.shiftright(hashed, 6), SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("BIGINT"), hashed.bitwiseAND(63).cast("INT"))
+    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def one_part(parts: Column, *of: Column | str) -> Column:
     """The part, counted from 0, to which a row is dealt by the columns ``of``."""
     return F.pmod(F.hash(*of), parts)
