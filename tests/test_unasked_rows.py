@@ -69,3 +69,11 @@ def test_overrides_move_only_the_names_that_they_mention(spark, with_shuffled_ro
     outcomes = sorted((row["player_id"], row["source_row_id"], row["status"]) for row in found)
     assert outcomes == [(0, 1, "applied"), (2, None, "missing_in_provider")]
     assert shuffled < FEW
+
+
+def test_contested_links_move_only_the_players_who_contest(spark, with_shuffled_rows, players):
+    rows = [(0, 7, "exact"), (1, 7, "override"), (2, 8, "exact")]
+    links = local_frame(spark, rows, "player_id BIGINT, source_row_id BIGINT, stage STRING")
+    found, shuffled = with_shuffled_rows(lambda: enrichment.contested_links(links, links, players))
+    assert sorted(found) == [(7, 2, 0, "kavo ten", "exact"), (7, 2, 1, "cbbbc", "override")]
+    assert shuffled < FEW

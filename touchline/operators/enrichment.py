@@ -145,9 +145,11 @@ def link_cascade(
 
 def contested_links(links: DataFrame, facts: DataFrame, players: DataFrame) -> DataFrame:
     """The links whose provider row also went to another player. At most one of its ``claimants`` can be right."""
+    links = links.select("player_id", "source_row_id", "stage")
     links = materialize(links.join(facts.select("player_id").distinct(), "player_id", "left_semi"))
     claims = links.groupBy("source_row_id").agg(F.count("*").alias("claimants")).where("claimants > 1")
-    contested = links.join(broadcast_if_small(claims), "source_row_id").join(players, "player_id")
+    contested = materialize(links.join(broadcast_if_small(claims), "source_row_id"))
+    contested = contested.join(possibly_having_key(players, contested, "player_id"), "player_id")
     return contested.select("source_row_id", "claimants", "player_id", "player_name", "stage")
 
 
