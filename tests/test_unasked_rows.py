@@ -77,3 +77,11 @@ def test_contested_links_move_only_the_players_who_contest(spark, with_shuffled_
     found, shuffled = with_shuffled_rows(lambda: enrichment.contested_links(links, links, players))
     assert sorted(found) == [(7, 2, 0, "kavo ten", "exact"), (7, 2, 1, "cbbbc", "override")]
     assert shuffled < FEW
+
+
+def test_candidates_move_only_under_keys_that_a_probe_has(spark, with_shuffled_rows, snapshot):
+    probes = local_frame(spark, [("kavo ten", "ombra")], "name STRING, club STRING")
+    candidates = snapshot.selectExpr("player AS match", "team AS match_club", "row_id")
+    found, shuffled = with_shuffled_rows(lambda: best_match.approximate_winners(probes, candidates))
+    assert found == [("kavo ten", "ombra", 0, 0, 100)]
+    assert shuffled < FEW

@@ -89,7 +89,7 @@ def salted_join(probes: DataFrame, index: DataFrame, key: str, *spread_by: str)
 
     Few probes are broadcast, and the index does not move. Otherwise a key costs the product of its two sides, long
     before it has the bytes to look skewed. So the probes of a key are dealt by ``spread_by`` into blocks of about
-    ``BLOCK_ROWS``, and its index rows visit every block.
+    ``BLOCK_ROWS``, and its index rows visit every block. Index rows that no probe asks for are sieved out first.
     """
     stored = materialize_sized(probes)
     if stored.is_small:
@@ -97,7 +97,8 @@ def salted_join(probes: DataFrame, index: DataFrame, key: str, *spread_by: str)
     sizes = stored.rows.groupBy(key).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("_blocks"))
     hot_keys, blocks = broadcast_if_small(sizes.where("_blocks > 1")), F.coalesce("_blocks", F.lit(1))
     dealt = stored.rows.join(hot_keys, key, "left").withColumn("_salt", one_part(blocks, *spread_by)).drop("_blocks")
-    visiting = index.join(hot_keys, key, "left").withColumn("_salt", every_part(blocks)).drop("_blocks")
+    asked_for = possibly_having_key(index, stored.rows, key)
+    visiting = asked_for.join(hot_keys, key, "left").withColumn("_salt", every_part(blocks)).drop("_blocks")
     return visiting.join(dealt.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
