@@ -85,3 +85,19 @@ def test_candidates_move_only_under_keys_that_a_probe_has(spark, with_shuffled_r
     found, shuffled = with_shuffled_rows(lambda: best_match.approximate_winners(probes, candidates))
     assert found == [("kavo ten", "ombra", 0, 0, 100)]
     assert shuffled < FEW
+
+
+def test_a_refresh_moves_the_spellings_only_to_find_the_new_ones(spark, with_shuffled_rows, snapshot):
+    probes = local_frame(spark, [("kavo ten", "ombra")], "name STRING, club STRING")
+    candidates = snapshot.selectExpr("player AS match", "team AS match_club", "row_id")
+    first = LinkMemory.empty(spark)
+    first.search(probes, candidates)
+    memory = LinkMemory(materialize(first.winners), materialize(first.searched))
+
+    def refreshed() -> DataFrame:
+        memory.search(probes, candidates)
+        return memory.winners
+
+    found, shuffled = with_shuffled_rows(refreshed)
+    assert found == [(("kavo ten", "ombra"), ("kavo ten", "ombra"), 100)]
+    assert shuffled < 2 * MANY + FEW

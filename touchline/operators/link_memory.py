@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.best_match import PROBE, SPELLING, challenged, exact_winners
 from touchline.operators.frames import local_frame, materialize, materialize_measured
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, possibly_having_key
 from touchline.reporting import report
 from touchline.session import side_by_side
 
@@ -37,7 +37,7 @@ class LinkMemory:
     def _recalled(self, probes: DataFrame, offered: DataFrame) -> DataFrame:
         """Each probe with its remembered winner under its present row id, and whether that still ``holds``."""
         known = probes.withColumn("probe", F.struct(*PROBE)).join(self.winners, "probe", "left")
-        found = lookup(known, offered, "spelling", spread_by="probe")
+        found = lookup(known, possibly_having_key(offered, self.winners, "spelling"), "spelling", spread_by="probe")
         holds = F.isnotnull("row_id") | F.col("match_score").eqNullSafe(0)
         return found.select(*PROBE, "row_id", F.col("row_id").alias("last_tie"), "match_score", holds.alias("holds"))
 
@@ -60,6 +60,7 @@ class LinkMemory:
         )
         winners = materialize(defended.unionByName(found))
         sole = winners.where("row_id = last_tie OR match_score = 0").withColumn("probe", F.struct(*PROBE))
-        self.winners = lookup(sole, offered, "row_id", spread_by="probe").select(*self.winners.columns)
+        chosen = possibly_having_key(offered, sole, "row_id")
+        self.winners = lookup(sole, chosen, "row_id", spread_by="probe").select(*self.winners.columns)
         self.searched = offered.select("spelling")
         return winners
