@@ -101,3 +101,14 @@ def test_a_refresh_moves_the_spellings_only_to_find_the_new_ones(spark, with_shu
     found, shuffled = with_shuffled_rows(refreshed)
     assert found == [(("kavo ten", "ombra"), ("kavo ten", "ombra"), 100)]
     assert shuffled < 2 * MANY + FEW
+
+
+def test_only_the_winning_provider_rows_move_to_their_players(spark, with_shuffled_rows, snapshot):
+    asking = local_frame(spark, [(5, "Kavo Ten", "Ombra")], "player_id BIGINT, player_name STRING, team_name STRING")
+
+    def search(probes: DataFrame, _: DataFrame) -> DataFrame:
+        return probes.selectExpr("*", "0L AS row_id", "100D AS match_score")
+
+    found, shuffled = with_shuffled_rows(lambda: best_match.closest_rows(asking, snapshot, search))
+    assert [(row["player_id"], row["player"], row["band"]) for row in found] == [(5, "kavo ten", "recoverable")]
+    assert shuffled < MANY + FEW

@@ -28,8 +28,8 @@ from touchline.functions.letter_index import (
     swept_winners,
 )
 from touchline.functions.names import folded, letter_runs
-from touchline.operators.frames import materialize, materialize_all, materialize_measured, union_of
-from touchline.operators.joins import every_part, lookup, one_part, salted_join
+from touchline.operators.frames import materialize, materialize_all, materialize_measured, materialize_sized, union_of
+from touchline.operators.joins import every_part, lookup, one_part, possibly_having_key, salted_join
 from touchline.operators.name_join import possibly_similar_names
 from touchline.reporting import report
 from touchline.session import side_by_side
@@ -177,7 +177,9 @@ def closest_rows(players: DataFrame, snapshot: DataFrame, search: Search = exact
     # As a field of a struct, a null club equals a null club.
     probe, score = F.struct(*PROBE), F.col("match_score")
     winners = search(probes, candidates).where(score > 0).select(probe.alias("probe"), "row_id", score)
+    winners = materialize_sized(winners)
     matched = lookup(players.withColumn("probe", probe), winners, "probe", spread_by="player_id").drop("probe", *PROBE)
-    linked = lookup(matched, offered.drop("match", "match_club"), "row_id", spread_by="player_id")
+    chosen = possibly_having_key(offered.drop("match", "match_club"), winners.rows, "row_id")
+    linked = lookup(matched, chosen, "row_id", spread_by="player_id")
     bands = {band: F.zeroifnull(score) >= lowest for band, lowest in BANDS.items()}
     return linked.withColumn("band", first_label(bands))
