@@ -112,3 +112,11 @@ def test_only_the_winning_provider_rows_move_to_their_players(spark, with_shuffl
     found, shuffled = with_shuffled_rows(lambda: best_match.closest_rows(asking, snapshot, search))
     assert [(row["player_id"], row["player"], row["band"]) for row in found] == [(5, "kavo ten", "recoverable")]
     assert shuffled < MANY + FEW
+
+
+def test_only_the_players_without_expected_goals_move_to_the_search(spark, with_shuffled_rows, players):
+    facts = local_frame(spark, [(0, 900, None), (1, 900, 1.5)], "player_id BIGINT, minutes BIGINT, xg DOUBLE")
+    teams = local_frame(spark, [(1, "Ombra", "xx Liga")], "team_id BIGINT, team_name STRING, competition STRING")
+    found, shuffled = with_shuffled_rows(lambda: enrichment.unlinked_players(facts, players, teams))
+    assert found == [(0, "kavo ten", "Ombra")]
+    assert shuffled < FEW

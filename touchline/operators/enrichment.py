@@ -70,7 +70,8 @@ def apply_links(facts: DataFrame, links: DataFrame) -> DataFrame:
 
 def unlinked_players(facts: DataFrame, players: DataFrame, teams: DataFrame) -> DataFrame:
     """The players with a known team who have a regular's row without expected goals."""
-    lacking = players.join(facts.where(needs_xg()).select("player_id").distinct(), "player_id", "left_semi")
+    in_need = materialize(facts.where(needs_xg()).select("player_id").distinct())
+    lacking = possibly_having_key(players, in_need, "player_id").join(in_need, "player_id", "left_semi")
     return with_team(lacking, teams).select("player_id", "player_name", "team_name")
 
 
