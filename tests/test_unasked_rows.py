@@ -120,3 +120,22 @@ def test_only_the_players_without_expected_goals_move_to_the_search(spark, with_
     found, shuffled = with_shuffled_rows(lambda: enrichment.unlinked_players(facts, players, teams))
     assert found == [(0, "kavo ten", "Ombra")]
     assert shuffled < FEW
+
+
+def test_portraits_are_found_without_reading_pages_that_nobody_needs(spark, odd_dir, monkeypatch):
+    read = {}
+
+    def noting(reader: Callable) -> Callable:
+        def noted(fetches: DataFrame) -> DataFrame:
+            read[reader.__name__] = set(fetches.agg(F.collect_set("page_key")).first()[0])
+            return reader(fetches)
+
+        return noted
+
+    for reader in (pages.current_searches, pages.portraits):
+        monkeypatch.setattr(pages, reader.__name__, noting(reader))
+    expected = EXPECTED["resolve_player_photos"](odd_dir)
+    assert_same_rows(JOBS["resolve_player_photos"](spark, odd_dir), expected)
+    lacking = [row for row in expected if row["status"] != "present"]
+    assert set() < read["current_searches"] <= {(row["search_name"] or "").replace(" ", "+") for row in lacking}
+    assert set() < read["portraits"] <= {row["profile_path"] for row in lacking}

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import first_label
-from touchline.functions.names import photo_file
+from touchline.functions.names import photo_file, search_key
 from touchline.functions.pixels import rendered, subject
 from touchline.functions.populations import is_regular, is_young
-from touchline.operators.frames import computed_once, spread
-from touchline.operators.joins import having_key, lookup
+from touchline.operators import pages
+from touchline.operators.frames import computed_once, materialize, spread
+from touchline.operators.joins import having_key, lookup, possibly_having_key
 from touchline.operators.name_rules import latest_rules
 from touchline.operators.profiles import PORTRAIT_WEIGHTS, winner, with_ranked_candidates, with_search
 from touchline.operators.ranking import first_per_key, last_per_key
@@ -62,20 +63,25 @@ def search_diagnosis(missing: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def photo_sources(
-    scored: DataFrame, photo_files: DataFrame, name_rules: DataFrame, searches: DataFrame, portraits: DataFrame
-) -> DataFrame:
+def _fetches_for(fetches: DataFrame, rows: DataFrame, page_key: Column) -> DataFrame:
+    """Every fetch of the pages that ``rows`` ask for, and few others."""
+    return possibly_having_key(fetches, rows.select(page_key.alias("page_key")), "page_key")
+
+
+def photo_sources(scored: DataFrame, photo_files: DataFrame, name_rules: DataFrame, fetches: DataFrame) -> DataFrame:
     """For each scored row, the portrait to download or the reason why there is none.
 
     Players whose photo exists are not searched, and an alias replaces a name that the site knows differently.
+    Reading a page is the costly step, so the searches and profiles that nobody needs are left unread.
     """
     rows = with_photo_status(scored.select("stat_id", "player_name", "team_name"), photo_files)
-    rows = (
+    rows = materialize(
         lookup(rows, latest_rules(name_rules, "alias"), "player_name", spread_by="stat_id")
         .withColumn("search_name", F.coalesce("other_name", "player_name"))
         .withColumn("wanted", F.when(~F.col("has_photo"), F.col("search_name")))
     )
-    winners = (
+    searches = pages.current_searches(_fetches_for(fetches, rows, search_key("wanted")))
+    winners = materialize(
         with_ranked_candidates(with_search(rows, searches, "wanted", "stat_id"), "wanted", PORTRAIT_WEIGHTS)
         .withColumn("best", winner())
         .select("stat_id", "player_name", "search_name", "has_photo", "best.match_score", "best.candidate.profile_path")
@@ -87,6 +93,7 @@ def photo_sources(
         "no_image": F.isnull("image_url"),
     }
     status = first_label(nothing_to_download, otherwise="to_download").alias("status")
+    portraits = pages.portraits(_fetches_for(fetches, winners, F.col("profile_path")))
     found = lookup(winners, portraits, "profile_path", spread_by="stat_id")
     return found.select("stat_id", "player_name", "search_name", status, "match_score", "profile_path", "image_url")
 

@@ -126,10 +126,7 @@ def diagnose_missing_photos(spark: SparkSession, data_dir: str, *, photo_folder:
 
 def find_portraits(season: Season, scored: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """The photo status of each scored row, materialised, and the count per status."""
-    portraits = pages.portraits(season.fetches)
-    sources = photos.photo_sources(
-        scored, season.table("photo_files"), season.table("name_rules"), _searches(season), portraits
-    )
+    sources = photos.photo_sources(scored, season.table("photo_files"), season.table("name_rules"), season.fetches)
     sources, statuses = materialize_measured(sources, **count_each("status", photos.PHOTO_STATUSES))
     report("Photos", statuses)
     return sources, statuses
